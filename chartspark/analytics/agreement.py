@@ -11,6 +11,7 @@ from chartspark.operators.entries import home_market, rank_cutoff, weekly_entrie
 from chartspark.operators.joins import lookup
 from chartspark.operators.names import canonical_names
 from chartspark.sites import CHART_DEPTH, SITE_NAMES, SONG
+from chartspark.workspace import materialize
 
 _CHART_WEEK = ("chart_id", "week")
 
@@ -58,6 +59,7 @@ def feed_agreement(entries: DataFrame, rules: DataFrame) -> DataFrame:
             ).alias("feeds"),
         )
     )
+    songs = materialize(songs, "feed-ranks")
     pair = [*_CHART_WEEK, "feed_a", "feed_b"]
     shared = (
         _feed_pairs(songs)
@@ -116,11 +118,11 @@ def _order_counts(cells: Column) -> Column:
         ahead = np.zeros((len(tables), CHART_DEPTH + 1), np.int64)
         concordant, discordant = np.zeros((2, len(tables)), np.int64)
         for rank in np.unique(rank_a):
-            here = rank_a == rank
+            here = np.flatnonzero(rank_a == rank)
             owner, other_rank, count = table[here], rank_b[here], songs[here]
-            up_to = ahead.cumsum(axis=1)
-            np.add.at(concordant, owner, count * up_to[owner, other_rank - 1])
-            np.add.at(discordant, owner, count * (up_to[owner, -1] - up_to[owner, other_rank]))
+            up_to, cell = ahead[owner].cumsum(axis=1), np.arange(len(owner))
+            np.add.at(concordant, owner, count * up_to[cell, other_rank - 1])
+            np.add.at(discordant, owner, count * (up_to[:, -1] - up_to[cell, other_rank]))
             ahead[owner, other_rank] += count
         return pa.StructArray.from_arrays([concordant, discordant], ["concordant", "discordant"])
 

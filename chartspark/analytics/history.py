@@ -1,95 +1,83 @@
 """How songs move through a feed from week to week.
 
 A feed's weeks are those that it has rows for, so a missed load causes no exits or re-entries.
-Every window here runs over one row per week, which the calendar bounds however hot a song or chart.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartspark.operators.aggregates import listing_sites, weekly_ranks
+from chartspark.operators.aggregates import listing_sites
 from chartspark.operators.entries import weekly_entries
-from chartspark.operators.joins import lookup
 from chartspark.operators.names import canonical_names
+from chartspark.operators.series import (
+    along,
+    each_week,
+    feed_index,
+    peak_so_far,
+    song_series,
+    with_feed_calendar,
+)
 from chartspark.sites import FEED, SONG
 
 
-def along_series() -> WindowSpec:
-    """One song's weeks on one feed, in order."""
-    return Window.partitionBy(*FEED, *SONG).orderBy("week")
-
-
-def feed_weeks(entries: DataFrame) -> DataFrame:
-    """Each feed's weeks, numbered as `week_no`, with the feed's `final_week`."""
-    feed = Window.partitionBy(*FEED)
-    return (
-        weekly_entries(entries)
-        .select(*FEED, "week")
-        .distinct()
-        .withColumn("week_no", F.row_number().over(feed.orderBy("week")))
-        .withColumn("final_week", F.max("week").over(feed))
-    )
-
-
 def rank_movement(entries: DataFrame) -> DataFrame:
     """Every placing with its last rank, its movement, its peak so far and its weeks on the chart."""
-    series = along_series()
     rank, last_rank = F.col("music_rank"), F.col("last_rank")
-    stayed = F.lag("week_no").over(series) == F.col("week_no") - 1
-    tracked = _numbered_ranks(entries).withColumns(
-        {
-            "last_rank": F.when(stayed, F.lag(rank).over(series)),
-            "peak_rank": F.min(rank).over(series.rowsBetween(Window.unboundedPreceding, 0)),
-            "weeks_on_chart": F.row_number().over(series),
-        }
-    )
     movement = (
-        F.when(F.col("weeks_on_chart") == 1, "new")
+        F.when(F.col("index") == 0, "new")
         .when(last_rank.isNull(), "re_entry")
         .when(rank < last_rank, "up")
         .when(rank > last_rank, "down")
         .otherwise("same")
     )
-    return tracked.select(
-        *FEED, "week", *SONG, rank, last_rank, movement.alias("movement"), "peak_rank", "weeks_on_chart"
+    return (
+        each_week(with_feed_calendar(song_series(entries), entries))
+        .withColumn("last_rank", F.when(_stayed(F.col("index")), along("ranks", -1)))
+        .select(
+            *FEED,
+            "week",
+            *SONG,
+            rank,
+            last_rank,
+            movement.alias("movement"),
+            peak_so_far().alias("peak_rank"),
+            (F.col("index") + 1).alias("weeks_on_chart"),
+        )
     )
 
 
 def song_chart_runs(entries: DataFrame) -> DataFrame:
     """Each song's unbroken stays on a feed, with their length, peak and weeks at number one."""
-    # Within one stay, the feed's week number and the song's own advance together.
-    weeks_missed = F.col("week_no") - F.row_number().over(along_series())
+    starts = F.filter(F.sequence(F.lit(0), F.size("weeks") - 1), lambda index: ~_stayed(index))
+    start, end = F.col("start"), F.coalesce(F.get("starts", F.col("nth") + 1), F.size("weeks"))
+    last_week = F.get("weeks", end - 1)
     return (
-        _numbered_ranks(entries)
-        .withColumn("weeks_missed", weeks_missed)
-        .groupBy(*FEED, *SONG, "weeks_missed")
-        .agg(
-            F.min("week").alias("first_week"),
-            F.max("week").alias("last_week"),
-            F.count("*").cast("int").alias("weeks"),
-            F.min("music_rank").alias("peak_rank"),
-            F.count_if(F.col("music_rank") == 1).cast("int").alias("weeks_at_one"),
-            F.bool_or(F.col("week") == F.col("final_week")).alias("still_charting"),
+        with_feed_calendar(song_series(entries), entries)
+        .withColumn("starts", starts)
+        .select("*", F.posexplode("starts").alias("nth", "start"))
+        .withColumn("ranks", F.slice("ranks", start + 1, end - start))
+        .select(
+            *FEED,
+            *SONG,
+            F.get("weeks", start).alias("first_week"),
+            last_week.alias("last_week"),
+            F.size("ranks").alias("weeks"),
+            F.array_min("ranks").alias("peak_rank"),
+            (F.size("ranks") - F.size(F.array_remove("ranks", 1))).alias("weeks_at_one"),
+            (last_week == F.element_at("feed_weeks", -1)).alias("still_charting"),
         )
-        .drop("weeks_missed")
     )
 
 
 def chart_turnover(entries: DataFrame) -> DataFrame:
     """Per feed and week, how many songs entered, left and stayed, and how far those moved."""
-    series = along_series()
+    move = F.abs(F.col("music_rank") - along("ranks", -1))
     by_last_listing = (
-        weekly_ranks(entries)
-        .withColumns(
-            {
-                "last_listed": F.lag("week").over(series),
-                "move": F.abs(F.col("music_rank") - F.lag("music_rank").over(series)),
-            }
-        )
-        .groupBy(*FEED, "week", "last_listed")
-        .agg(F.count("*").alias("songs"), F.sum("move").alias("moves"))
+        each_week(song_series(entries))
+        .groupBy(*FEED, "week", along("weeks", -1).alias("last_listed"))
+        .agg(F.count("*").alias("songs"), F.sum(move).alias("moves"))
     )
     # Only the songs listed most recently can have been on the feed's previous week.
     feed = Window.partitionBy(*FEED).orderBy("week")
@@ -135,5 +123,8 @@ def song_career_summary(entries: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def _numbered_ranks(entries: DataFrame) -> DataFrame:
-    return lookup(weekly_ranks(entries), feed_weeks(entries), [*FEED, "week"])
+def _stayed(index: Column) -> Column:
+    """Whether a series' listing at `index` follows one in the feed's previous week."""
+    week, before = F.get("weeks", index), F.get("weeks", index - 1)
+    next_monday = F.datediff(week, before) == 7
+    return (index > 0) & (next_monday | (F.get("feed_weeks", feed_index(before) + 1) == week))

@@ -11,7 +11,7 @@ from chartspark.functions.text import usable_id
 from chartspark.operators import graph
 from chartspark.operators.entries import dated, require_present
 from chartspark.operators.joins import lookup
-from chartspark.operators.names import RULE_FIELDS, canonical_names, matching_rules
+from chartspark.operators.names import RULE_FIELDS, canonical_names, rule_matches
 from chartspark.operators.similarity import similar_sets
 from chartspark.sites import SITES, SONG
 from chartspark.workspace import materialize
@@ -20,14 +20,14 @@ from chartspark.workspace import materialize
 def name_rule_usage(entries: DataFrame, rules: DataFrame) -> DataFrame:
     """How many leaderboard entries each rule matches and wins: `active`, `shadowed` or `unused`."""
     listings = leaderboard_entries(entries).groupBy("site", *SONG).count()
+    winner = F.min("rule_id").over(Window.partitionBy("site", *SONG, "field"))
     usage = (
-        matching_rules(listings, rules, *RULE_FIELDS)
-        .select("count", F.explode(F.array(*(f"{field}_rules.rule_id" for field in RULE_FIELDS))).alias("ids"))
-        .select("count", F.posexplode("ids").alias("rules_ahead", "rule_id"))
+        rule_matches(listings, rules)
+        .withColumn("wins", F.col("rule_id") == winner)
         .groupBy("rule_id")
         .agg(
             F.sum("count").alias("matched_rows"),
-            F.sum(F.when(F.col("rules_ahead") == 0, F.col("count"))).alias("applied_rows"),
+            F.sum(F.when(F.col("wins"), F.col("count"))).alias("applied_rows"),
         )
     )
     status = (

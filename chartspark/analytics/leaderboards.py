@@ -17,7 +17,7 @@ from chartspark.operators.entries import (
     weekly_entries,
 )
 from chartspark.operators.names import canonical_names
-from chartspark.operators.ranking import rank_within, top_k_with_ties, window_rank
+from chartspark.operators.ranking import rank_overall, top_k_with_ties, window_rank
 from chartspark.sites import SONG
 from chartspark.workspace import materialize
 
@@ -144,4 +144,4 @@ def artist_leaderboard(entries: DataFrame) -> DataFrame:
             F.sum(F.col("points") / F.size("artists")).alias("shared_points"),
         )
     )
-    return rank_within(materialize(artists, "artists"), market_year, "points", "artist_rank")
+    return rank_overall(materialize(artists, "artists"), "points", "artist_rank", by=market_year)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartspark.functions.dates import is_monday, parse_chart_date
@@ -45,12 +45,14 @@ def snapshot_audit(entries: DataFrame) -> DataFrame:
     """Each stored snapshot's repeated rows, missing or contested ranks, blank names and date key."""
     rank = F.col("music_rank")
     blank = F.coalesce((F.col("music_name") == "") | (F.col("artist_name") == ""), F.lit(True))
+    # Telling one rank's few songs apart by digest keeps the aggregation hashed; text would sort.
+    song = F.xxhash64(F.isnull("music_name"), *SONG)
     listings = entries.groupBy(*_SNAPSHOT, rank, *SONG, "music_id").agg(F.count("*").alias("rows"))
     ranks = listings.groupBy(*_SNAPSHOT, rank).agg(
         F.sum("rows").alias("rows"),
         F.count("*").alias("distinct_rows"),
         F.sum(F.col("rows") * blank.cast("int")).alias("blank_names"),
-        (F.min(F.struct(*SONG)) != F.max(F.struct(*SONG))).alias("contested"),
+        (F.min(song) != F.max(song)).alias("contested"),
     )
     monday = is_monday(parse_chart_date(F.col("basedt")))
     date_status = F.when(monday, "monday").when(~monday, "other_day").otherwise("invalid")
@@ -74,7 +76,7 @@ def stale_snapshots(entries: DataFrame, percent: int = 80) -> DataFrame:
     earlier weeks of their placings.
     """
 
-    def enough(shared: str):
+    def enough(shared: str) -> Column:
         return F.col(shared) * 100 >= F.col("placings") * percent
 
     sightings = (

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from chartspark.functions.dates import format_chart_date, shift_date
 from chartspark.operators.artists import explode_artists
-from chartspark.operators.entries import dated, require_present, weekly_entries
-from chartspark.sites import FEED, SONG
+from chartspark.operators.entries import dated, require_present
+from chartspark.operators.series import song_series
+from chartspark.sites import SONG
 
 ALL_SITES = "all"
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -52,14 +53,12 @@ def catalog_reach(sketches: DataFrame, trailing_months: int = 24) -> DataFrame:
 
 def longevity_quantiles(entries: DataFrame) -> DataFrame:
     """How many weeks songs last on a feed, by site, market and how high they peaked."""
-    peak = F.min("music_rank")
+    peak = F.array_min("ranks")
     band = F.when(peak == 1, "number_one").when(peak <= 10, "top10").otherwise("rest")
-    quantiles = F.percentile_approx("life", list(QUANTILES.values()))
+    quantiles = F.percentile_approx(F.size("ranks"), list(QUANTILES.values()))
     return (
-        weekly_entries(entries)
-        .groupBy(*FEED, *SONG)
-        .agg(F.count_distinct("week").cast("int").alias("life"), band.alias("peak_band"))
-        .groupBy("site", "country_code", "peak_band")
+        song_series(entries)
+        .groupBy("site", "country_code", band.alias("peak_band"))
         .agg(
             F.count("*").alias("lives"),
             *(quantiles[index].alias(name) for index, name in enumerate(QUANTILES)),

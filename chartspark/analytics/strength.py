@@ -3,7 +3,7 @@
 In each snapshot every two songs with different ranks play one game. Strengths are those of the
 Bradley-Terry model, fitted per chart by the update of Hunter, "MM Algorithms for Generalized
 Bradley-Terry Models" (2004), with one won and one lost game against a song of strength 1 as prior.
-Games never become rows: each snapshot's are summed in one array operation.
+Games never become rows: they are summed by array operations of a bounded size.
 """
 
 from __future__ import annotations
@@ -60,29 +60,26 @@ def _updated(strength, wins, pressure):
     return (wins + 1) / (2 / (strength + 1) + pressure)
 
 
-def _pressure(meets: np.ndarray, strength: np.ndarray) -> np.ndarray:
-    return (meets / np.add.outer(strength, strength)).sum(axis=1)
-
-
 def _fit_in_tasks(placings: DataFrame, updates: int) -> DataFrame:
     def fit(chart: pd.DataFrame) -> pd.DataFrame:
-        song = chart.groupby(_CHART_SONG, sort=False).ngroup().to_numpy()
-        songs, rank = chart[_CHART_SONG].drop_duplicates(), chart["music_rank"].to_numpy()
-        games, wins = np.zeros((2, len(songs)), np.int64)
-        fields = []
-        for rows in chart.groupby("snapshot").indices.values():
-            beats = np.less.outer(rank[rows], rank[rows])
-            fields.append((song[rows], beats | beats.T))
-            wins[song[rows]] += beats.sum(axis=1)
-            games[song[rows]] += beats.sum(axis=1) + beats.sum(axis=0)
-
-        strength = np.ones(len(songs))
+        song = chart.groupby(list(SONG)).ngroup().to_numpy()
+        songs = chart[_CHART_SONG].iloc[np.unique(song, return_index=True)[1]]
+        rank, size = chart["music_rank"].to_numpy(), len(songs)
+        results = [
+            np.add.outer(song[rows] * size, song[rows])[np.less.outer(rank[rows], rank[rows])]
+            for rows in chart.groupby("snapshot").indices.values()
+        ]
+        # The same two songs meet week after week, so equal results are counted only once.
+        result, times = np.unique(np.concatenate(results), return_counts=True)
+        winner, loser = np.divmod(result, size)
+
+        def for_both(values: np.ndarray) -> np.ndarray:
+            return np.bincount(winner, values, size) + np.bincount(loser, values, size)
+
+        wins, strength = np.bincount(winner, times, size), np.ones(size)
         for _ in range(updates):
-            pressure = np.zeros(len(songs))
-            for players, meets in fields:
-                pressure[players] += _pressure(meets, strength[players])
-            strength = _updated(strength, wins, pressure)
-        return songs.assign(games=games, wins=wins, strength=strength)
+            strength = _updated(strength, wins, for_both(times / (strength[winner] + strength[loser])))
+        return songs.assign(games=for_both(times).astype(int), wins=wins.astype(int), strength=strength)
 
     return placings.groupBy("chart_id").applyInPandas(fit, _RATING_COLUMNS)
 
@@ -141,7 +138,7 @@ def _table_results(ranks: Column, sides: Column, strengths: Column) -> Column:
             beats = np.less.outer(rank[at], rank[at]) & np.equal.outer(side[at], -side[at])
             meets = beats | beats.T
             games[at], wins[at] = meets.sum(axis=1), beats.sum(axis=1)
-            pressure[at] = _pressure(meets, strength[at])
+            pressure[at] = (meets / np.add.outer(strength[at], strength[at])).sum(axis=1)
         seats = pa.StructArray.from_arrays([games, wins, pressure], ["games", "wins", "pressure"])
         return pa.ListArray.from_arrays(offsets, seats)
 

@@ -102,8 +102,8 @@ def top_one_monthly_chart(
     wins = monthly_win_counts(weekly_winners(entries))
     leaders = top_k_with_ties(wins, ["month_start"], "top1_count", 1)
 
-    # Every date has a winner, so the months with winners come from a scan of two columns.
-    active_months = rank_cutoff(entries).select("month_start").distinct()
+    # The two scalars read the same shuffles as the leaders, so the entries are scanned once.
+    active_months = wins.select("month_start").distinct()
     anchor = calendar.first_month(active_months)
     periods = calendar.half_year_bucket(active_months, anchor, months)
     nearest = calendar.nearest_period(periods, as_of, months)

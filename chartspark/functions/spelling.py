@@ -55,6 +55,7 @@ def romanize(text: Column) -> Column:
             letters(_FINALS, syllable % _FINAL_COUNT),
         )
         return F.coalesce(
+            F.when(code < _INITIAL_BASE, character),
             composed,
             letters(_INITIALS, code - _INITIAL_BASE),
             letters(_VOWELS, code - _VOWEL_BASE),

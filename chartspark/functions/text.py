@@ -78,9 +78,16 @@ def join_artists(names: Column) -> Column:
 
 def credit_pieces(credit: Column) -> Column:
     """The distinct, trimmed, non-empty names in a comma-joined credit, as they are spelled."""
-    return F.array_remove(F.array_distinct(F.split(F.trim(credit), " *, *")), "")
+    return _split_names(credit, F.trim)
 
 
 def credit_artists(credit: Column) -> Column:
     """The distinct artists of a credit, in the form in which names are compared."""
-    return credit_pieces(normalize_name(credit))
+    return _split_names(credit, normalize_name)
+
+
+def _split_names(credit: Column, clean: Callable[[Column], Column]) -> Column:
+    """Most credits name one artist, and skipping the split for those halves the work."""
+    joint = credit.contains(",")
+    names = F.when(joint, F.array_distinct(F.split(clean(credit), " *, *")))
+    return F.array_remove(names.when(~joint, F.array(clean(credit))), "")

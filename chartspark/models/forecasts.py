@@ -11,13 +11,17 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartspark.analytics.history import along_series
 from chartspark.models import training
 from chartspark.models.training import Features, Prediction
-from chartspark.operators.aggregates import weekly_ranks
-from chartspark.operators.entries import weekly_entries
-from chartspark.operators.joins import lookup
-from chartspark.sites import FEED, SONG
+from chartspark.operators.series import (
+    along,
+    each_week,
+    feed_index,
+    peak_so_far,
+    song_series,
+    with_feed_calendar,
+)
+from chartspark.sites import SONG
 from chartspark.workspace import materialize
 
 _PLACING = ("chart_id", "country_code", *SONG, "week", "music_rank")
@@ -61,25 +65,18 @@ def _known_by(cutoff: date) -> Column:
 
 
 def _placings_with_history(entries: DataFrame) -> DataFrame:
-    series, next_week = along_series(), F.date_add("week", 7)
-    snapshots = (
-        weekly_entries(entries)
-        .groupBy(*FEED, "week")
-        .agg(F.max("music_rank").alias("depth"))
-        .withColumn(
-            "next_week_loaded", F.lead("week").over(Window.partitionBy(*FEED).orderBy("week")) == next_week
-        )
+    next_week, snapshot = F.date_add("week", 7), feed_index(F.col("week"))
+    placings = each_week(with_feed_calendar(song_series(entries), entries)).select(
+        *_PLACING,
+        *(along("ranks", -back).alias(f"rank_{back}") for back in _WEEKS_BACK),
+        (F.col("index") + 1).alias("weeks"),
+        peak_so_far().alias("peak"),
+        (F.datediff("week", along("weeks", -1)) > 7).alias("returned"),
+        F.get("feed_depths", snapshot).alias("depth"),
+        F.when(along("weeks", 1) == next_week, along("ranks", 1)).alias("next_rank"),
+        (F.get("feed_weeks", snapshot + 1) == next_week).alias("next_week_loaded"),
     )
-    tracked = weekly_ranks(entries).withColumns(
-        {
-            **{f"rank_{back}": F.lag("music_rank", back).over(series) for back in _WEEKS_BACK},
-            "weeks": F.row_number().over(series),
-            "peak": F.min("music_rank").over(series),
-            "returned": F.datediff("week", F.lag("week").over(series)) > 7,
-            "next_rank": F.when(F.lead("week").over(series) == next_week, F.lead("music_rank").over(series)),
-        }
-    )
-    return materialize(lookup(tracked, snapshots, [*FEED, "week"]), "placings")
+    return materialize(placings, "placings")
 
 
 def _features() -> Features:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chartspark.functions import spelling
 from chartspark.models.training import Features, Prediction, chance_quality, fit_chance, with_chance
-from chartspark.workspace import materialize
+from chartspark.workspace import materialize, spread
 
 MATCH_THRESHOLD = 0.5
 _HOLD_OUT_EVERY = 5
@@ -38,7 +38,8 @@ def profiled_pairs(pairs: DataFrame) -> DataFrame:
         listing_profile(F.col(f"{side}_title"), F.col(f"{side}_artist")).alias(side)
         for side in ("left", "right")
     )
-    return materialize(pairs.select("pair_id", split.alias("split"), "same_song", *profiles), "pairs")
+    profiled = spread(pairs, "pair_id").select("pair_id", split.alias("split"), "same_song", *profiles)
+    return materialize(profiled, "pairs")
 
 
 def train_matcher(profiled: DataFrame) -> LogisticRegressionModel:

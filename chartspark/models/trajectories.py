@@ -6,12 +6,10 @@ from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartspark.operators.aggregates import weekly_ranks
-from chartspark.operators.entries import weekly_entries
-from chartspark.operators.joins import lookup
+from chartspark.operators.series import song_series, with_feed_calendar
 from chartspark.sites import FEED, SONG
 from chartspark.workspace import materialize
 
@@ -26,21 +24,22 @@ def song_shapes(entries: DataFrame, weeks: int = 12) -> DataFrame:
 
     A Monday's value is the song's peak in that time divided by its rank, or 0 if it was absent.
     """
-    age = F.datediff("week", "debut_week") / 7
-    peak = F.min("music_rank")
-    ranks = (F.min(F.when(age == week, F.col("music_rank"))) for week in range(weeks))
-    shapes = (
-        weekly_ranks(entries)
-        .withColumn("debut_week", F.min("week").over(Window.partitionBy(*FEED, *SONG)))
-        .where(age < weeks)
-        .groupBy(*FEED, *SONG, "debut_week")
-        .agg(
-            peak.alias("peak_rank"),
-            F.array(*(F.coalesce(peak / rank, F.lit(0.0)) for rank in ranks)).alias("shape"),
-        )
+    debut = F.col("debut_week")
+
+    def rank_in(week: Column) -> Column:
+        return F.get("ranks", F.array_position("weeks", F.date_add(debut, 7 * week)).cast("int") - 1)
+
+    def height(rank: Column) -> Column:
+        return F.coalesce(F.col("peak_rank") / rank, F.lit(0.0))
+
+    return (
+        with_feed_calendar(song_series(entries), entries)
+        .withColumn("debut_week", F.get("weeks", 0))
+        .where(F.datediff(F.array_max("feed_weeks"), debut) >= 7 * (weeks - 1))
+        .withColumn("opening", F.transform(F.sequence(F.lit(0), F.lit(weeks - 1)), rank_in))
+        .withColumn("peak_rank", F.array_min("opening"))
+        .select(*FEED, *SONG, debut, "peak_rank", F.transform("opening", height).alias("shape"))
     )
-    feeds = weekly_entries(entries).groupBy(*FEED).agg(F.max("week").alias("week"))
-    return lookup(shapes, feeds, FEED).where(age >= weeks - 1).drop("week")
 
 
 def trajectory_clusters(entries: DataFrame, k: int = 5, weeks: int = 12, seed: int = 1) -> Trajectories:

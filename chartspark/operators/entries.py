@@ -93,7 +93,12 @@ def require_present(rows: DataFrame, *columns: str, allow_empty: bool = True) ->
     return rows.where(reduce(and_, checks))
 
 
+def ranked_songs(entries: DataFrame) -> DataFrame:
+    """The entries that have both names and a rank of at least 1."""
+    return require_present(entries, *SONG).where(F.col("music_rank") >= 1)
+
+
 def weekly_entries(entries: DataFrame) -> DataFrame:
-    """The entries that a week-by-week history can use: named, ranked and keyed by a Monday."""
-    usable = require_present(entries, *SONG).where(F.col("music_rank") >= 1)
-    return usable.where(is_monday(F.col("chart_date"))).withColumn("week", F.col("chart_date"))
+    """The entries that a week-by-week history can use: ranked songs keyed by a Monday, the `week`."""
+    week = F.col("chart_date")
+    return ranked_songs(entries).where(is_monday(week)).withColumn("week", week)

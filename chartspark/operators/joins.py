@@ -7,7 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 50_000
+# With the short keys and names of chart data, this many rows take about 100 MB.
+MAX_BROADCAST_ROWS = 750_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -26,7 +27,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 def broadcast_if_small(
     source: DataFrame, max_rows: int = MAX_BROADCAST_ROWS
 ) -> Callable[[DataFrame], DataFrame]:
-    """Count a hand-kept table once and return the join hint for it and for what derives from it.
+    """Count a stored table once and return the join hint for it and for what derives from it.
 
     Up to `max_rows` the hint is a broadcast; beyond that Spark is left to shuffle.
     """

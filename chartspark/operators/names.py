@@ -6,7 +6,7 @@ A rule belongs to one site and one field. It matches a whole value (`exact`) or
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from chartspark.functions.text import replace_text
@@ -15,34 +15,9 @@ from chartspark.operators.joins import broadcast_if_small
 # The column that each rule field rewrites.
 RULE_FIELDS = {"title": "music_name", "artist": "artist_name"}
 
-
-def matching_rules(rows: DataFrame, rules: DataFrame, *fields: str) -> DataFrame:
-    """Add `<field>_rules` for each field: the rules that match the row, the winner first.
-
-    The rules are folded into one list per join key, so no row is multiplied and only the few
-    substring rules of a site are tried one by one.
-    """
-    hint = broadcast_if_small(rules)
-    listed = F.collect_list(F.struct("rule_id", "from_value", "only_title", "to_value"))
-    for field in fields:
-        column = RULE_FIELDS[field]
-        own = rules.where(F.col("field") == field)
-        exact = (
-            own.where(F.col("match_kind") == "exact")
-            .groupBy("site", F.col("from_value").alias(column))
-            .agg(listed.alias("_exact"))
-        )
-        partial = (
-            own.where(F.col("match_kind") == "substring")
-            .groupBy("site")
-            .agg(listed.alias("_partial"))
-        )
-        rows = (
-            rows.join(hint(exact), ["site", column], "left")
-            .join(hint(partial), "site", "left")
-            .select(*rows.columns, _matches(column).alias(f"{field}_rules"))
-        )
-    return rows
+# Substring rules have no join key. Up to this many become part of the generated code; more are
+# joined as one list per site and tried by the interpreter, which is several times slower.
+MAX_INLINED_RULES = 16
 
 
 def canonical_names(rows: DataFrame, rules: DataFrame) -> DataFrame:
@@ -58,24 +33,77 @@ def canonical_artists(rows: DataFrame, rules: DataFrame) -> DataFrame:
     return _rewrite(rows, rules, "artist")
 
 
-def _matches(column: str) -> Column:
-    def applies(rule: Column) -> Column:
-        title_fits = rule["only_title"].isNull() | (rule["only_title"] == F.col("music_name"))
-        return F.col(column).contains(rule["from_value"]) & title_fits
+def rule_matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """One row per row and rule that matches it, winner or not, with `field` and `rule_id`."""
+    hint = broadcast_if_small(rules)
+    fields = (F.struct(F.lit(field), F.col(name).alias("value")) for field, name in RULE_FIELDS.items())
+    values = rows.select("*", F.inline(F.array(*fields)).alias("field", "value"))
+    value, wanted, only_title = F.col("value"), F.col("from_value"), F.col("only_title")
+    exact, partial = (
+        values.join(hint(_of_kind(rules, kind)), ["site", "field"]).where(found)
+        for kind, found in {"exact": value == wanted, "substring": value.contains(wanted)}.items()
+    )
+    matches = exact.union(partial).where(only_title.isNull() | (only_title == F.col("music_name")))
+    return matches.select(*rows.columns, "field", "rule_id")
+
 
-    candidates = F.concat(F.coalesce("_exact", F.array()), F.coalesce("_partial", F.array()))
-    return F.sort_array(F.filter(candidates, applies))
+def _of_kind(rules: DataFrame, kind: str) -> DataFrame:
+    return rules.where(F.col("match_kind") == kind)
 
 
 def _rewrite(rows: DataFrame, rules: DataFrame, *fields: str) -> DataFrame:
-    def rewritten(field: str) -> Column:
-        value, winner = F.col(RULE_FIELDS[field]), F.get(f"{field}_rules", 0)
-        return (
-            F.when(winner.isNull(), value)
-            .when(winner["from_value"] == value, winner["to_value"])
-            .otherwise(replace_text(value, winner["from_value"], winner["to_value"]))
-        )
-
-    matched = matching_rules(rows, rules, *fields)
-    renamed = matched.withColumns({RULE_FIELDS[field]: rewritten(field) for field in fields})
-    return renamed.select(*rows.columns)
+    """Every matching rule offers its id and a new value, and the lowest offer is taken."""
+    hint, partial = broadcast_if_small(rules), _of_kind(rules, "substring")
+    inlined = partial.take(MAX_INLINED_RULES + 1)
+    joined, rewritten = rows, {}
+    for field in fields:
+        column = RULE_FIELDS[field]
+        joined = joined.join(hint(_exact_rules(rules, field)), ["site", column], "left")
+        offers = _exact_offers(F.col(f"_exact_{field}"))
+        if len(inlined) <= MAX_INLINED_RULES:
+            offers += [_substring_offer(rule, column) for rule in inlined if rule.field == field]
+        else:
+            joined = joined.join(hint(_rules_by_site(partial, field)), "site", "left")
+            offers.append(_best_substring_offer(F.col(f"_partial_{field}"), column))
+        rewritten[column] = F.coalesce(F.least(*offers)["to_value"], column)
+    return joined.withColumns(rewritten).select(*rows.columns)
+
+
+def _exact_rules(rules: DataFrame, field: str) -> DataFrame:
+    """One row per site and value: its first general rule, and its rules for single titles."""
+    offer, general = F.struct("rule_id", "to_value"), F.isnull("only_title")
+    limited = F.collect_list(F.when(~general, F.struct(offer.alias("offer"), "only_title")))
+    folded = F.struct(
+        F.min(F.when(general, offer)).alias("general"), F.sort_array(limited).alias("limited")
+    )
+    return (
+        _of_kind(rules, "exact")
+        .where(F.col("field") == field)
+        .groupBy("site", F.col("from_value").alias(RULE_FIELDS[field]))
+        .agg(folded.alias(f"_exact_{field}"))
+    )
+
+
+def _exact_offers(folded: Column) -> list[Column]:
+    limited = folded["limited"]
+    position = F.array_position(limited["only_title"], F.col("music_name")).cast("int")
+    return [folded["general"], F.get(limited["offer"], position - 1)]
+
+
+def _substring_offer(rule: Row | Column, column: str) -> Column:
+    site, rule_id, old, new, only_title = (
+        F.lit(rule[name]) for name in ("site", "rule_id", "from_value", "to_value", "only_title")
+    )
+    value = F.col(column)
+    title_fits = only_title.isNull() | (only_title == F.col("music_name"))
+    offer = F.struct(rule_id.cast("long").alias("rule_id"), replace_text(value, old, new).alias("to_value"))
+    return F.when((site == F.col("site")) & value.contains(old) & title_fits, offer)
+
+
+def _rules_by_site(rules: DataFrame, field: str) -> DataFrame:
+    listed = F.collect_list(F.struct(*rules.columns)).alias(f"_partial_{field}")
+    return rules.where(F.col("field") == field).groupBy("site").agg(listed)
+
+
+def _best_substring_offer(listed: Column, column: str) -> Column:
+    return F.array_min(F.transform(listed, lambda rule: _substring_offer(rule, column)))

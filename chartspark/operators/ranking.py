@@ -39,39 +39,50 @@ def top_k_with_ties(
 def rank_within(
     rows: DataFrame, by: Sequence[str], measure: str, name: str = "rank", dense: bool = False
 ) -> DataFrame:
-    """Rank all rows of groups of any size, without sorting a group in one task.
+    """Rank all rows of groups of any size by a measure with few values, such as mean points.
 
-    A rank is one plus the number of rows (if `dense`, of values) ahead, so it follows from a
-    histogram. Each distinct value is read as four 16-bit digits. Another value is ahead of it if
-    it has a higher digit after the same leading ones, which a running sum over at most 65,536
-    counts finds for each digit. The ranks are then looked up by value.
+    A rank is one plus the number of rows (if `dense`, of values) ahead, so it follows from each
+    group's histogram. Only that is sorted; the rows look their rank up by value.
     """
-    keyed = rows.withColumn("_value", _unsigned_order(rows, measure))
     tied = F.lit(1) if dense else F.count("*")
-    histogram = keyed.groupBy(*by, "_value").agg(tied.alias("_tied"))
+    histogram = rows.groupBy(*by, measure).agg(tied.alias("_tied"))
+    rank = (_ahead(by, measure) + 1).cast("int").alias(name)
+    return lookup(rows, histogram.select(*by, measure, rank), [*by, measure])
+
+
+def rank_overall(
+    rows: DataFrame, measure: str, name: str = "rank", by: Sequence[str] = ()
+) -> DataFrame:
+    """Rank all rows, or those of a few huge groups, by a measure with any number of values.
 
+    Even the histogram is never sorted in one task. Each value is read as four 16-bit digits.
+    Another value is ahead of it if it has a higher digit after the same leading ones, and for each
+    digit a running sum over at most 65,536 counts finds those.
+    """
+    keyed = rows.withColumn("_value", _unsigned_order(rows, measure))
     prefixes = [F.shiftrightunsigned("_value", bits) for bits in range(0, 64, _DIGIT_BITS)]
-    digits = histogram.select("*", F.posexplode(F.array(*prefixes)).alias("_digit", "_prefix"))
+    digits = F.posexplode(F.array(*prefixes)).alias("_digit", "_prefix")
     digit = [*by, "_digit", "_prefix"]
-    siblings = Window.partitionBy(*by, "_digit", F.shiftrightunsigned("_prefix", _DIGIT_BITS))
-    higher = F.sum("_tied").over(siblings.orderBy(F.desc("_prefix"))) - F.col("_tied")
+    siblings = [*by, "_digit", F.shiftrightunsigned("_prefix", _DIGIT_BITS)]
+
+    values = keyed.groupBy(*by, "_value").agg(F.count("*").alias("_tied")).select("*", digits)
     ahead = (
-        digits.groupBy(*digit)
+        values.groupBy(*digit)
         .agg(F.sum("_tied").alias("_tied"))
-        .select(*digit, higher.alias("_ahead"))
+        .select(*digit, _ahead(siblings, "_prefix").alias("_ahead"))
     )
-
     ranks = (
-        lookup(digits, ahead, digit)
+        lookup(values, ahead, digit)
         .groupBy(*by, "_value")
         .agg((F.sum("_ahead") + 1).cast("int").alias(name))
     )
     return lookup(keyed, ranks, [*by, "_value"]).drop("_value")
 
 
-def rank_overall(rows: DataFrame, measure: str, name: str = "rank") -> DataFrame:
-    """Rank all rows against each other."""
-    return rank_within(rows, (), measure, name)
+def _ahead(among: Sequence[Column | str], value: str) -> Column:
+    """In a histogram, the summed `_tied` of the higher values."""
+    downwards = Window.partitionBy(*among).orderBy(F.desc_nulls_last(value))
+    return F.sum("_tied").over(downwards) - F.col("_tied")
 
 
 def _unsigned_order(rows: DataFrame, measure: str) -> Column:

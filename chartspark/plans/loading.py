@@ -6,7 +6,9 @@ What became of every run and batch is logged with the table; see `warehouse.load
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from chartspark.plans.common import (
     stored_table,
     write_report,
 )
-from chartspark.sites import BILLBOARD, BUGS, GENIE, SITES, SPOTIFY, Site
+from chartspark.sites import BILLBOARD, BUGS, GENIE, SITES, SPOTIFY, OnEmpty, Site
 from chartspark.sources import loads
 from chartspark.sources.tables import read_pages, read_table
 from chartspark.warehouse import loading, repairs
@@ -117,12 +119,16 @@ def append_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return _load_batches(open_warehouse(spark, out_dir), data_dir, BUGS).rows()
 
 
-def replace_period(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Reload periods of the billboard and genie tables from the staged batches."""
+def replace_period(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, on_empty: OnEmpty | None = None
+) -> DataFrame:
+    """Reload periods of the billboard and genie tables from the staged batches.
+
+    Unless `on_empty` says otherwise, an empty batch fails on billboard and clears on genie.
+    """
     warehouse = open_warehouse(spark, out_dir)
-    return rows_by_site(
-        run_together(spark, lambda site: _load_batches(warehouse, data_dir, site), (BILLBOARD, GENIE))
-    )
+    sites = [replace(site, on_empty=on_empty or site.on_empty) for site in (BILLBOARD, GENIE)]
+    return rows_by_site(run_together(spark, partial(_load_batches, warehouse, data_dir), sites))
 
 
 def upsert_by_key(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -143,10 +149,10 @@ def incremental_summary_refresh(
 ) -> DataFrame:
     """Store the leaderboard, load the staged batches, and update it from their changes alone."""
     warehouse = open_warehouse(spark, out_dir)
-    run_together(spark, lambda site: stored_table(warehouse, data_dir, site), SITES)
+    run_together(spark, partial(stored_table, warehouse, data_dir), SITES)
     leaderboard = Leaderboard(warehouse, read_rules(spark, data_dir))
     leaderboard.refresh()
-    run_together(spark, lambda site: _load_batches(warehouse, data_dir, site), SITES)
+    run_together(spark, partial(_load_batches, warehouse, data_dir), SITES)
     leaderboard.refresh()
     return leaderboard.movements()
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chartspark.operators.entries import conform_entries
 from chartspark.sites import SITES, Site
 from chartspark.sources.schemas import SCHEMAS
+from chartspark.workspace import spread
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,14 +22,8 @@ def read_entries(spark: SparkSession, data_dir: str, sites: Iterable[Site] = SIT
 
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved pages, spread over all cores.
-
-    Markup compresses so well that a week of pages can fit in fewer splits than there are cores.
-    Only then are the pages shuffled; an archive is parsed where it is read.
-    """
-    pages = read_table(spark, data_dir, "chart_pages")
-    cores = spark.sparkContext.defaultParallelism
-    return pages if pages.rdd.getNumPartitions() >= cores else pages.repartition(cores, "page_id")
+    """The saved pages. Markup compresses so well that a week of them can fit in a single split."""
+    return spread(read_table(spark, data_dir, "chart_pages"), "page_id")
 
 
 def stream_table(

@@ -18,7 +18,7 @@ from chartspark.operators.entries import dated, home_market, rank_cutoff, requir
 from chartspark.operators.ranking import rank_overall
 from chartspark.sites import SONG
 from chartspark.streaming.runner import keep_current
-from chartspark.warehouse.table import PartitionedTable, by_hash, by_week
+from chartspark.warehouse.table import PartitionedTable, by_hash, by_period
 
 MILESTONES = (100, 10, 1)
 
@@ -87,7 +87,7 @@ class LiveWeeklyChart(_CurrentTable):
         return self._follow(weekly, every)
 
     def _partition(self) -> Column:
-        return by_week(F.col("week"))
+        return by_period(F.col("week"), "month")
 
 
 class SongMilestones(_CurrentTable):

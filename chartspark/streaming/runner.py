@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from chartspark.warehouse.table import PartitionedTable
-from chartspark.workspace import find_paths, read_folders, save, scratch_folder
+from chartspark.workspace import Folders, read_folders, save, scratch_folder
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -63,24 +64,28 @@ def keep_current(
 
 
 class DeliveryLog:
-    """An append-only table with one folder per micro-batch, which a repeated one overwrites."""
+    """An append-only table with one folder per micro-batch, which a repeated one does not add to."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._folders = Folders(spark, path)
 
     def write(self, rows: DataFrame, delivery: int) -> DataFrame:
-        """Store one micro-batch's rows and read them back."""
+        """Store one micro-batch's rows, unless an earlier attempt has, and read them back."""
         folder = f"{self.path}/delivery={delivery}"
-        rows.to(self.schema).write.parquet(folder, mode="overwrite")
+        if not self._folders.find(folder):
+            attempt = f"{self.path}/_attempt-{uuid.uuid4().hex}"
+            rows.to(self.schema).write.parquet(attempt)
+            self._folders.move(attempt, folder)
         return self.spark.read.schema(self.schema).parquet(folder)
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the micro-batches before one that is being handled."""
         folders = [
             folder
-            for folder in find_paths(self.spark, f"{self.path}/delivery=*")
+            for folder in self._folders.find(f"{self.path}/delivery=*")
             if before is None or int(folder.rpartition("=")[2]) < before
         ]
         return read_folders(self.spark.read.schema(self.schema), folders)

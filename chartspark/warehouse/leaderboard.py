@@ -7,17 +7,19 @@ in the same step as the totals, so no load is ever counted twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartspark.analytics.views import integrated_chart
 from chartspark.operators.entries import conform_entries, union_sources
 from chartspark.operators.joins import lookup
-from chartspark.operators.ranking import rank_overall, rank_within
+from chartspark.operators.ranking import rank_overall
 from chartspark.sites import SITES, SONG
 from chartspark.warehouse.raw import Warehouse
-from chartspark.warehouse.table import ADDED, REMOVED, PartitionedTable, by_hash
+from chartspark.warehouse.table import PartitionedTable, by_hash
 from chartspark.workspace import save, scratch_folder
 
 # Counting entries tells a song that totals zero from one that is gone, and from one without ranks.
@@ -51,11 +53,11 @@ class Leaderboard:
         log = self.table.report(_COUNTED, StructType.fromDDL("input string"))
         counted = {row.input for row in log.collect()}
         if not counted or not counted <= inputs:
-            totals = _sum_by_song(self._tally(self.warehouse.entries(), ADDED))
+            totals = _sum_by_song(self._tally(self.warehouse.raw_tables().values()))
             self.table.create(totals, self._as_counted(inputs))
         elif fresh := inputs - counted:
-            changes = {table.site: table.changes(sorted(fresh)) for table in raw_tables}
-            self._add(changes, fresh)
+            added, removed = zip(*(table.changes(fresh) for table in raw_tables))
+            self._add(_sum_by_song(self._tally(added), _negated(self._tally(removed))), fresh)
 
     def standings(self) -> DataFrame:
         """Each song's `total_score` and `total_rank`."""
@@ -63,24 +65,20 @@ class Leaderboard:
 
     def movements(self, refreshes: int | None = None) -> DataFrame:
         """Each song's standing now and before the last `refreshes` (by default, all of them)."""
-        updates = self.table.writes()[1:]
-        undone = self.table.changes(updates[::-1][:refreshes]).withColumns(
-            {tally: -F.col("change") * F.col(tally) for tally in _TALLIES}
-        )
+        added, removed = self.table.changes(self.table.writes()[:0:-1][:refreshes])
         now = self.table.read()
-        before = _sum_by_song(now.unionByName(undone.drop("change"))).where(F.col("entries") > 0)
-        sides = {"old": before, "new": now}
-        both = union_sources(*(_scores(t).withColumn("side", F.lit(s)) for s, t in sides.items()))
+        before = _sum_by_song(now, _negated(added), removed).where(F.col("entries") > 0)
+        both = _scores(before).withColumn("side", F.lit("old"))
+        both = both.union(_scores(now).withColumn("side", F.lit("new")))
+
+        def on_side(side: str, value: str) -> Column:
+            only_there = F.when(F.col("side") == side, F.col(f"total_{value}"))
+            return F.max(only_there).alias(f"{side}_{value}")
+
         paired = (
-            rank_within(both, ["side"], "total_score", "total_rank")
+            rank_overall(both, "total_score", "total_rank", by=["side"])
             .groupBy(*SONG)
-            .agg(
-                *(
-                    F.max(F.when(F.col("side") == side, F.col(f"total_{value}"))).alias(f"{side}_{value}")
-                    for value in ("score", "rank")
-                    for side in sides
-                )
-            )
+            .agg(*(on_side(side, value) for value in ("score", "rank") for side in ("old", "new")))
         )
         change = (
             F.when(F.col("old_rank").isNull(), "added")
@@ -90,24 +88,21 @@ class Leaderboard:
         )
         return paired.withColumn("change", change)
 
-    def _add(self, changes: dict, inputs: set[str]) -> None:
-        def tally(sign: int) -> DataFrame:
-            rows = {site: changed.where(F.col("change") == sign) for site, changed in changes.items()}
-            return self._tally(conform_entries(rows), sign)
-
+    def _add(self, difference: DataFrame, inputs: set[str]) -> None:
         with scratch_folder(self.spark, "leaderboard") as folder:
-            difference = save(_sum_by_song(tally(ADDED).unionByName(tally(REMOVED))), folder)
+            difference = save(difference, folder)
             songs = difference.select(*SONG)
             stored = lookup(self.table.read(), songs, SONG, "left_semi")
-            totals = _sum_by_song(stored.unionByName(difference)).where(F.col("entries") > 0)
+            totals = _sum_by_song(stored, difference).where(F.col("entries") > 0)
             self.table.replace(songs, totals, self._as_counted(inputs))
 
-    def _tally(self, entries: DataFrame, sign: int) -> DataFrame:
+    def _tally(self, rows_per_site: Iterable[DataFrame]) -> DataFrame:
+        entries = conform_entries(dict(zip(SITES, rows_per_site)))
         return integrated_chart(entries, self.rules).select(
             *SONG,
-            F.lit(sign).alias("entries"),
-            (F.col("score").isNotNull().cast("int") * sign).alias("ranked_entries"),
-            (F.coalesce("score", F.lit(0)) * sign).alias("points"),
+            F.lit(1).alias("entries"),
+            F.col("score").isNotNull().cast("int").alias("ranked_entries"),
+            F.coalesce("score", F.lit(0)).alias("points"),
         )
 
     def _rules_id(self) -> str:
@@ -119,8 +114,13 @@ class Leaderboard:
         return {_COUNTED: self.spark.range(1, numPartitions=1).select(listed)}
 
 
-def _sum_by_song(tallies: DataFrame) -> DataFrame:
-    return tallies.groupBy(*SONG).agg(*(F.sum(tally).alias(tally) for tally in _TALLIES))
+def _sum_by_song(*tallies: DataFrame) -> DataFrame:
+    sums = (F.sum(tally).alias(tally) for tally in _TALLIES)
+    return union_sources(*tallies).groupBy(*SONG).agg(*sums)
+
+
+def _negated(tallies: DataFrame) -> DataFrame:
+    return tallies.withColumns({tally: -F.col(tally) for tally in _TALLIES})
 
 
 def _scores(totals: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from chartspark.functions.dates import parse_chart_date
 from chartspark.operators.entries import conform_entries, union_sources
 from chartspark.sites import SITES, Site
 from chartspark.sources.schemas import raw_schema
-from chartspark.warehouse.table import PartitionedTable, by_week
+from chartspark.warehouse.table import PartitionedTable, by_period
 from chartspark.workspace import run_together
 
 RAW_NAMESPACE = "raw_data"
@@ -20,6 +20,8 @@ NAMESPACES = (RAW_NAMESPACE, "analytics", "adhoc")
 
 _GRAIN_NAMES = {"D": "daily", "W": "weekly", "M": "monthly"}
 _BASEDT_LENGTH = 8
+# From how many rows of history on a table is partitioned by each calendar unit.
+_ROWS_FOR_UNIT = {"week": 10_000_000, "month": 1_000_000, "quarter": 0}
 
 # The load that wrote a row, so that an older load never undoes a newer one. History has none.
 VERSION = StructField(
@@ -33,10 +35,11 @@ def unversioned(history: DataFrame) -> DataFrame:
 
 
 class ChartTable(PartitionedTable):
-    """One site's raw table, partitioned by week.
+    """One site's raw table, partitioned by time so that a load rewrites only what it touches.
 
-    The partition is derived from `basedt` and not `basedt` itself, because folder names cannot
-    tell null from empty text and because every malformed key would get a folder of its own.
+    A large table has one partition per week; a small one has fewer, to avoid tiny files. The
+    partition is derived from `basedt` and is not `basedt` itself, because folder names cannot tell
+    null from empty text and because every malformed key would get a folder of its own.
     """
 
     def __init__(self, spark: SparkSession, root: str, site: Site, grain: str = "W") -> None:
@@ -52,7 +55,7 @@ class ChartTable(PartitionedTable):
             spark,
             f"{root}/{RAW_NAMESPACE}/{self.name}",
             raw_schema(site).add(VERSION),
-            by_week(parse_chart_date(F.col("basedt"))),
+            _by_chart_date("month"),
             catalog_names=(self.name, f"{RAW_NAMESPACE}.{self.name}"),
         )
 
@@ -60,6 +63,15 @@ class ChartTable(PartitionedTable):
         """The table in its declared columns."""
         return self.read().drop(VERSION.name)
 
+    def partition(self) -> Column:
+        """Every writer keeps to the unit that the stored partitions are named after."""
+        stored = self.partitions()
+        return _by_chart_date(stored[0].partition("-")[0]) if stored else super().partition()
+
+    def partition_for_new(self, rows: DataFrame) -> Column:
+        size = rows.count()
+        return _by_chart_date(next(u for u, least in _ROWS_FOR_UNIT.items() if size >= least))
+
 
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -131,6 +143,10 @@ def period_counts(entries: DataFrame) -> DataFrame:
     )
 
 
+def _by_chart_date(unit: str) -> Column:
+    return by_period(parse_chart_date(F.col("basedt")), unit)
+
+
 def _broken_constraint(site: Site) -> Column:
     limits = {"basedt": _BASEDT_LENGTH, **site.length_limits}
     missing = (F.when(F.col(name).isNull(), f"{name} is null") for name in site.required_columns)

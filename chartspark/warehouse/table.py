@@ -1,36 +1,38 @@
-"""A partitioned Parquet table whose writes can be repeated safely after a stop.
+"""A partitioned Parquet table that is changed by staging new partitions and swapping them in.
 
-Parquet has no transactions, so each write first stages its rows and its report in a folder of its
-own. Only then does it touch the table, by a plain append or a dynamic partition overwrite. A job
-that stops before the stage is complete has changed nothing; one that stops after it is finished by
-the next writer. A table has one writer at a time.
+Parquet has no transactions, so each write puts its rows and its reports in a folder of its own and
+only then renames the rows into the table. A job that stops before the stage is complete has changed
+nothing; one that stops after that is finished by the next writer. A table has one writer at a time.
+
+Partitions left by earlier runs are never deleted. They move to `_writes/<id>/replaced`, which
+nothing reads again and which the storage's retention rules can expire.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from chartspark.operators.joins import lookup
-from chartspark.workspace import find_paths, hadoop_path, read_folders, write_marker
+from chartspark.functions.dates import period_start
+from chartspark.operators.joins import MAX_BROADCAST_ROWS, lookup
+from chartspark.workspace import Folders, read_folders
 
 Reports = Mapping[str, DataFrame]
 
-# What a write does to a row of a partition that it touches.
-REMOVED, KEPT, ADDED = -1, 0, 1
-
 _HASH_BUCKETS = 16
-_BOOKKEEPING = [StructField("write_id", StringType()), StructField("part", StringType())]
-_CHANGE = StructField("change", IntegerType())
+_CREATE, _APPEND, _REPLACE = "create", "append", "replace"
+# Staged rows go into the table, or stay behind as the record of what the write changed.
+_LIVE, _ADDED, _REMOVED = "live", "added", "removed"
 
 
-def by_week(day: Column) -> Column:
-    """Partition by calendar week, with one more partition for rows without a date."""
-    return F.coalesce(F.trunc(day, "week").cast("string"), F.lit("undated"))
+def by_period(day: Column, unit: str) -> Column:
+    """Partition by calendar unit, like `week-2025-06-02`, with `week-undated` for the rest."""
+    start = period_start(day, unit).cast("string")
+    return F.concat(F.lit(f"{unit}-"), F.coalesce(start, F.lit("undated")))
 
 
 def by_hash(*keys: str) -> Column:
@@ -55,65 +57,78 @@ class PartitionedTable:
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.partition = partition
         self.catalog_names = catalog_names
+        self._partition = partition
+        self._folders = Folders(spark, path)
+        self._written_here: set[str] = set()
 
-    def exists(self) -> bool:
-        return bool(self.writes())
+    def partition(self) -> Column:
+        return self._partition
+
+    def partition_for_new(self, rows: DataFrame) -> Column:
+        """How to partition the table when it is created from `rows`."""
+        return self._partition
+
+    def partitions(self) -> list[str]:
+        return self._partitions_in(self.path)
 
     def writes(self) -> list[str]:
-        """The ids of the writes that made the table what it is, oldest first."""
-        return self._writes_with("_STAGED")
+        """The ids of the writes since the table was last created, oldest first."""
+        staged = self._writes_with("_STAGED")
+        created = max((write for write in staged if write.endswith(_CREATE)), default="")
+        return [write for write in staged if write >= created]
+
+    def exists(self) -> bool:
+        return bool(self.writes())
 
     def read(self) -> DataFrame:
-        return self._stored().select(*self.schema.names)
+        return self._stored().drop("part")
 
     def read_near(self, keys: DataFrame) -> DataFrame:
         """Only the partitions in which rows with these keys can lie."""
-        return self._stored(self._partitions_of(keys)).select(*self.schema.names)
+        return self._stored(self._count_by_partition(keys)).drop("part")
 
     def report(self, name: str, schema: StructType) -> DataFrame:
         """Everything that the table's writes have reported under `name`."""
         return self._read_staged(self.writes(), name, schema)
 
-    def changes(self, writes: Sequence[str]) -> DataFrame:
-        """The rows that these writes added (`change` is 1) or removed (-1)."""
-        added, removed = (
-            self._read_staged(writes, f"rows/change={change}", self.schema).withColumn(
-                "change", F.lit(change)
-            )
-            for change in (ADDED, REMOVED)
+    def changes(self, writes: Collection[str]) -> tuple[DataFrame, DataFrame]:
+        """The rows that these appends and replacements added, and the rows that they removed."""
+        added, removed = (f"rows/role={role}/part=all" for role in (_ADDED, _REMOVED))
+        return (
+            self._read_staged(writes, added, self.schema),
+            self._read_staged(writes, removed, self.schema),
         )
-        return added.unionByName(removed)
 
     def create(self, rows: DataFrame, reports: Reports | None = None) -> None:
-        """Write the table anew, in place of any earlier one and its reports."""
-        write = _write_id(0)
-        writer = _partition_writer(self._stamped(rows, write))
-        writer.option("partitionOverwriteMode", "static").parquet(self.path, mode="overwrite")
-        self._write_reports(write, reports)
-        self._finish(write)
-        write_marker(self.spark, f"{self._folder(write)}/_STAGED")
+        """Start the table anew, in place of any earlier rows and reports."""
+        self.recover()
+        staged = self._clustered(rows, self.partition_for_new(rows)).withColumn("role", F.lit(_LIVE))
+        self._commit(_CREATE, staged, self.partitions(), reports)
 
     def append(self, rows: DataFrame, reports: Reports | None = None) -> None:
         """Add rows by column name, without rewriting any stored file."""
-        write = self._next_write()
-        self._commit(write, self._stamped(rows, write), reports)
+        self.recover()
+        self._commit(_APPEND, self._additions(rows, self.partition()), (), reports)
 
     def replace(self, keys: DataFrame, rows: DataFrame, reports: Reports | None = None) -> None:
-        """Delete the stored rows that equal a row of `keys` in its columns, and add `rows`.
+        """Delete the stored rows that equal one of the distinct `keys`, and add `rows`.
 
         Only the partitions of `keys` are read and rewritten, so `rows` must lie in them too.
         """
-        write = self._next_write()
-        touched = self._partitions_of(keys)
+        self.recover()
+        touched, partition = self._count_by_partition(keys), self.partition()
         stray = F.raise_error(F.lit("A new row lies outside the partitions that are replaced."))
-        added = self._stamped(rows, write).withColumn(
-            "part", F.when(F.col("part").isin(touched), F.col("part")).otherwise(stray)
-        )
-        removals = keys.distinct().withColumn("change", F.lit(REMOVED))
-        stored = lookup(self._stored(touched), removals, keys.columns).fillna(KEPT, ["change"])
-        self._commit(write, stored.unionByName(added), reports)
+        inside = F.array_contains(F.split(F.lit(" ".join(touched)), " "), partition)
+        added = self._additions(rows, F.when(inside, partition).otherwise(stray))
+
+        removals = keys.withColumn("role", F.lit(_REMOVED))
+        if sum(touched.values()) <= MAX_BROADCAST_ROWS:
+            stored = lookup(self._stored(touched), F.broadcast(removals), keys.columns)
+        else:
+            # A shuffled join scatters each partition's rows, so they are gathered again.
+            stored = lookup(self._stored(touched), removals, keys.columns).hint("rebalance", "part")
+        self._commit(_REPLACE, stored.fillna(_LIVE, ["role"]).unionByName(added), touched, reports)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Make `rows`, which hold each key once, the table's rows for their keys."""
@@ -122,90 +137,77 @@ class PartitionedTable:
     def recover(self) -> None:
         """Finish a write that stopped half-way. Call this before reading in order to write."""
         for write in sorted(set(self.writes()) - set(self._writes_with("_DONE"))):
-            self._apply(write, resumed=True)
+            self._move_in(write)
 
-    def _commit(self, write: str, staged: DataFrame, reports: Reports | None) -> None:
+    def _commit(
+        self, kind: str, staged: DataFrame, replaced: Collection[str], reports: Reports | None
+    ) -> None:
+        write = f"{len(self._writes_with('_STAGED')):08d}-{uuid.uuid4().hex[:12]}-{kind}"
         folder = self._folder(write)
-        staged.write.partitionBy("change").parquet(f"{folder}/rows")
-        self._write_reports(write, reports)
-        write_marker(self.spark, f"{folder}/_STAGED")
-        self._apply(write, resumed=False)
-        # The unchanged rows staged just above were needed only to repeat the overwrite.
-        file_system, own_copy = hadoop_path(self.spark, f"{folder}/rows/change={KEPT}")
-        file_system.delete(own_copy, True)
-
-    def _apply(self, write: str, resumed: bool) -> None:
-        folder = f"{self._folder(write)}/rows"
-        schema = StructType([*self.schema, *_BOOKKEEPING, _CHANGE])
-        staged = self.spark.read.schema(schema).parquet(folder)
-        if find_paths(self.spark, f"{folder}/change={REMOVED}"):
-            self._overwrite_partitions(staged)
-        else:
-            added = staged.where(F.col("change") == ADDED).drop("change")
-            if resumed:
-                landed = self._stored(self._partitions_of(added)).where(F.col("write_id") == write)
-                added = added.exceptAll(landed)
-            _partition_writer(added).parquet(self.path, mode="append")
-        self._finish(write)
-
-    def _overwrite_partitions(self, staged: DataFrame) -> None:
-        writer = _partition_writer(staged.where(F.col("change") != REMOVED))
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
-        # A dynamic overwrite leaves a partition alone if it has no rows for it.
-        emptied = staged.groupBy("part").agg(F.max("change").alias("change"))
-        nothing = staged.drop("part", "change").limit(0)
-        for part, _ in emptied.where(F.col("change") == REMOVED).collect():
-            nothing.write.parquet(f"{self.path}/part={part}", mode="overwrite")
-
-    def _finish(self, write: str) -> None:
-        write_marker(self.spark, f"{self._folder(write)}/_DONE")
+        part = F.when(F.col("role") == _LIVE, F.col("part")).otherwise("all")
+        staged.withColumn("part", part).write.partitionBy("role", "part").parquet(f"{folder}/rows")
+        filled = set(self._partitions_in(self._live(write)))
+        for emptied in set(replaced) - filled:
+            self._folders.make(f"{self._live(write)}/part={emptied}")
+        for name, report in (reports or {}).items():
+            report.write.parquet(f"{folder}/{name}")
+        self._folders.mark(f"{folder}/_STAGED")
+        self._move_in(write)
+        if kind != _APPEND:
+            self._written_here |= filled
+
+    def _move_in(self, write: str) -> None:
+        """Each rename takes something out of the stage, so repeating this does only what is left."""
+        stored = set(self.partitions())
+        for part in self._partitions_in(self._live(write)):
+            source, target = f"{self._live(write)}/part={part}", f"{self.path}/part={part}"
+            if part in stored and write.endswith(_APPEND):
+                for file in self._folders.find(f"{source}/*.parquet"):
+                    self._folders.move(file, f"{target}/{file.rpartition('/')[2]}")
+                continue
+            if part in stored and part in self._written_here:
+                self._folders.remove(target)
+            elif part in stored:
+                self._folders.move(target, f"{self._folder(write)}/replaced/part={part}")
+            self._folders.move(source, target)
+        self._folders.mark(f"{self._folder(write)}/_DONE")
         for name in self.catalog_names:
             if self.spark.catalog.tableExists(name):
                 self.spark.catalog.refreshTable(name)
 
-    def _write_reports(self, write: str, reports: Reports | None) -> None:
-        for name, report in (reports or {}).items():
-            report.write.parquet(f"{self._folder(write)}/{name}")
+    def _clustered(self, rows: DataFrame, partition: Column) -> DataFrame:
+        """Rebalancing gives small partitions one file each and splits large ones over many tasks."""
+        return rows.to(self.schema).withColumn("part", partition).hint("rebalance", "part")
 
-    def _next_write(self) -> str:
-        self.recover()
-        return _write_id(len(self.writes()))
+    def _additions(self, rows: DataFrame, partition: Column) -> DataFrame:
+        return self._clustered(rows, partition).withColumn("role", F.explode(F.lit([_LIVE, _ADDED])))
 
-    def _folder(self, write: str) -> str:
-        return f"{self.path}/_writes/{write}"
+    def _count_by_partition(self, keys: DataFrame) -> dict[str, int]:
+        """Partitions are few: one per calendar unit, or one per hash bucket."""
+        return dict(keys.groupBy(self.partition()).count().collect())
 
-    def _writes_with(self, entry: str) -> list[str]:
-        found = find_paths(self.spark, f"{self._folder('*')}/{entry}")
-        return [path.removesuffix(f"/{entry}").rpartition("/")[2] for path in found]
+    def _stored(self, parts: Collection[str] | None = None) -> DataFrame:
+        if parts is None:
+            folders = [self.path] if self.exists() else []
+        else:
+            folders = [f"{self.path}/part={part}" for part in self.partitions() if part in parts]
+        reader = self.spark.read.schema(StructType([*self.schema, StructField("part", StringType())]))
+        return read_folders(reader.option("basePath", self.path) if folders else reader, folders)
 
-    def _read_staged(self, writes: Sequence[str], entry: str, schema: StructType) -> DataFrame:
-        present = sorted(set(writes) & set(self._writes_with(entry)))
+    def _read_staged(self, writes: Collection[str], entry: str, schema: StructType) -> DataFrame:
+        present = (write for write in self._writes_with(entry) if write in writes)
         folders = [f"{self._folder(write)}/{entry}" for write in present]
         return read_folders(self.spark.read.schema(schema), folders)
 
-    def _stamped(self, rows: DataFrame, write: str) -> DataFrame:
-        return rows.to(self.schema).withColumns(
-            {"write_id": F.lit(write), "part": self.partition, "change": F.lit(ADDED)}
-        )
-
-    def _partitions_of(self, keys: DataFrame) -> list[str]:
-        """Partition names are few: one per calendar week, or one per hash bucket."""
-        return [part for (part,) in keys.select(self.partition).distinct().collect()]
-
-    def _stored(self, parts: Sequence[str] | None = None) -> DataFrame:
-        folders = find_paths(self.spark, f"{self.path}/part=*")
-        if parts is not None:
-            folders = [folder for folder in folders if folder.rpartition("=")[2] in parts]
-        elif self.exists():
-            folders = [self.path]
-        reader = self.spark.read.schema(StructType([*self.schema, *_BOOKKEEPING]))
-        return read_folders(reader.option("basePath", self.path) if folders else reader, folders)
-
+    def _folder(self, write: str) -> str:
+        return f"{self.path}/_writes/{write}"
 
-def _write_id(number: int) -> str:
-    return f"{number:08d}-{uuid.uuid4().hex[:12]}"
+    def _live(self, write: str) -> str:
+        return f"{self._folder(write)}/rows/role={_LIVE}"
 
+    def _partitions_in(self, folder: str) -> list[str]:
+        return [path.rpartition("=")[2] for path in self._folders.find(f"{folder}/part=*")]
 
-def _partition_writer(rows: DataFrame) -> DataFrameWriter:
-    """Rebalancing merges small partitions into one task and splits large ones over many."""
-    return rows.drop("change").hint("rebalance", "part").write.partitionBy("part")
+    def _writes_with(self, entry: str) -> list[str]:
+        found = self._folders.find(f"{self._folder('*')}/{entry}")
+        return [path.removesuffix(f"/{entry}").rpartition("/")[2] for path in found]

@@ -18,6 +18,37 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
+class Folders:
+    """The few file operations that the jobs need, on the Hadoop file system that holds `root`."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def find(self, pattern: str) -> list[str]:
+        """The paths that match a glob, sorted."""
+        found = self._system.globStatus(self._path(pattern)) or ()
+        return sorted(status.getPath().toString() for status in found)
+
+    def make(self, folder: str) -> None:
+        self._system.mkdirs(self._path(folder))
+
+    def mark(self, file: str) -> None:
+        """Create an empty file, to record that a step has finished."""
+        self._system.create(self._path(file), False).close()
+
+    def move(self, source: str, target: str) -> None:
+        self.make(target.rpartition("/")[0])
+        if not self._system.rename(self._path(source), self._path(target)):
+            raise OSError(f"Could not move {source} to {target}.")
+
+    def remove(self, own_folder: str) -> None:
+        """Remove a folder that the caller has written in this run."""
+        path = self._path(own_folder)
+        if not self._system.delete(path, True) and self._system.exists(path):
+            raise OSError(f"Could not remove {own_folder}.")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
     context = spark.sparkContext
@@ -42,8 +73,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        file_system, path = hadoop_path(spark, folder)
-        file_system.delete(path, True)
+        Folders(spark, folder).remove(folder)
 
 
 def save(rows: DataFrame, path: str) -> DataFrame:
@@ -57,30 +87,21 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return save(rows, new_folder(rows.sparkSession, purpose))
 
 
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Give every core a share of a scan that is costly per row.
+
+    Only an input with fewer splits than there are cores is shuffled; a large one is left as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, key)
+
+
 def read_folders(reader: DataFrameReader, folders: Sequence[str]) -> DataFrame:
     """Read any number of folders. With none, the limit lets the optimizer drop this input."""
     rows = reader.parquet(*folders)
     return rows if folders else rows.limit(0)
 
 
-def hadoop_path(spark: SparkSession, location: str):
-    """The Hadoop file system of `location`, and `location` as a path on it."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
-
-
-def find_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a Hadoop glob, sorted."""
-    file_system, path = hadoop_path(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
-
-
-def write_marker(spark: SparkSession, location: str) -> None:
-    """Create an empty file, to record that a step has finished."""
-    file_system, path = hadoop_path(spark, location)
-    file_system.create(path, False).close()
-
-
 def run_together(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
