@@ -100,7 +100,7 @@ def kpop_abroad_point_in_time(entries: DataFrame, years: int = ROSTER_YEARS) ->
         .groupBy("artist_name", "chart_date")
         .agg(F.min(F.when(at_home, F.col("music_rank"))).alias("home_rank"))
     )
-    so_far = Window.partitionBy("artist").orderBy("chart_date").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("artist").orderBy("chart_date")
     home_date = F.when(F.col("home_rank").isNotNull(), F.col("chart_date"))
     timeline = (
         explode_artists(credit_dates)
@@ -123,9 +123,10 @@ def kpop_abroad_point_in_time(entries: DataFrame, years: int = ROSTER_YEARS) ->
 def home_to_foreign_lag(entries: DataFrame) -> DataFrame:
     """For each home track and foreign market, whether it got there and how many days later."""
     tracks = dated(require_present(entries, "music_id", allow_empty=False))
+    run = F.struct(F.min("chart_date").alias("debut"), F.min("music_rank").alias("peak"))
     reach = (
         tracks.groupBy("music_id", "country_code")
-        .agg(F.struct(F.min("chart_date").alias("debut"), F.min("music_rank").alias("peak")).alias("run"))
+        .agg(run.alias("run"))
         .groupBy("music_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("country_code", "run"))).alias("runs"))
     )

@@ -23,7 +23,7 @@ from chartspark.sites import FEED, SONG
 
 
 def rank_movement(entries: DataFrame) -> DataFrame:
-    """Every placing with its last rank, its movement, its peak so far and its weeks on the chart."""
+    """Every placing with its last rank, movement, peak so far and weeks on the chart."""
     rank, last_rank = F.col("music_rank"), F.col("last_rank")
     movement = (
         F.when(F.col("index") == 0, "new")
@@ -105,9 +105,10 @@ def chart_turnover(entries: DataFrame) -> DataFrame:
 def song_career_summary(entries: DataFrame, rules: DataFrame) -> DataFrame:
     """One profile per reconciled song over all sites and markets: debut, peak, length and reach."""
     # One pass reduces a song's rows to its distinct weeks, charts and sites.
+    facet_names = ("week", "chart_id", "site")
     facets = (
         canonical_names(weekly_entries(entries), rules)
-        .groupingSets([[*SONG, "week"], [*SONG, "chart_id"], [*SONG, "site"]], *SONG, "week", "chart_id", "site")
+        .groupingSets([[*SONG, name] for name in facet_names], *SONG, *facet_names)
         .agg(F.min("music_rank").alias("best"))
     )
     is_week = F.col("week").isNotNull()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from chartspark.functions.text import usable_id
 from chartspark.operators import graph
 from chartspark.operators.entries import dated, require_present
 from chartspark.operators.joins import lookup
-from chartspark.operators.names import RULE_FIELDS, canonical_names, rule_matches
+from chartspark.operators.names import canonical_names, rule_matches
 from chartspark.operators.similarity import similar_sets
 from chartspark.sites import SITES, SONG
 from chartspark.workspace import materialize
@@ -52,9 +54,16 @@ def resolve_alias_chains(entries: DataFrame, rules: DataFrame) -> DataFrame:
         )
     )
     chains = graph.follow_chains(renames).select(
-        "src.*", F.col("dst.artist_name").alias("final_name"), "hops", F.isnull("dst").alias("circular")
+        "src.*",
+        F.col("dst.artist_name").alias("final_name"),
+        "hops",
+        F.isnull("dst").alias("circular"),
+    )
+    credits = (
+        require_present(entries, "artist_name")
+        .groupBy("site", "artist_name")
+        .agg(F.count("*").alias("entries"))
     )
-    credits = require_present(entries, "artist_name").groupBy("site", "artist_name").agg(F.count("*").alias("entries"))
     renamed = F.col("circular").isNotNull()
     return credits.join(chains, ["site", "artist_name"], "left").withColumns(
         {
@@ -100,7 +109,10 @@ def site_id_crosswalk(entries: DataFrame, rules: DataFrame) -> DataFrame:
         .count()
         .groupBy(*SONG)
         .agg(
-            *(_most_frequent(F.col("music_id"), here).alias(f"{s}_id") for s, here in on_site.items()),
+            *(
+                _most_frequent(F.col("music_id"), here).alias(f"{s}_id")
+                for s, here in on_site.items()
+            ),
             (F.array_max(id_counts) > 1).alias("ambiguous"),
             F.size(F.array_remove(id_counts, 0)).alias("sites"),
         )
@@ -171,7 +183,9 @@ def similar_spelling_candidates(entries: DataFrame, threshold: float = 0.7) -> D
         .where((F.col("id_a") != F.col("id_b")) | (one < other))
     )
     sides = {"a": F.least(one, other), "b": F.greatest(one, other)}
-    names = (spelling[name].alias(f"{name}_{side}") for side, spelling in sides.items() for name in SONG)
+    names = (
+        spelling[name].alias(f"{name}_{side}") for side, spelling in sides.items() for name in SONG
+    )
     return pairs.select(*names, "similarity")
 
 
@@ -185,7 +199,7 @@ def _most_frequent(value: Column, among: Column | None = None) -> Column:
     return F.min(order if among is None else F.when(among, order))["value"]
 
 
-def _tie_together(nodes: DataFrame, link) -> DataFrame:
+def _tie_together(nodes: DataFrame, link: Sequence[str]) -> DataFrame:
     hubs = nodes.groupBy(*link).agg(F.min("node").alias("dst"), F.count("*").alias("size"))
     tied = lookup(nodes, hubs.where(F.col("size") > 1), link, "inner")
     return tied.select(F.col("node").alias("src"), "dst")

@@ -30,7 +30,9 @@ def page_layouts(pages: DataFrame, usual_share: float = 0.9) -> DataFrame:
         drop_unavailable_pages(pages)
         .withColumn(
             "names",
-            F.regexp_extract_all(F.regexp_replace("html", _NOT_MARKUP, ""), F.lit(_NAMING_ATTRIBUTE)),
+            F.regexp_extract_all(
+                F.regexp_replace("html", _NOT_MARKUP, ""), F.lit(_NAMING_ATTRIBUTE)
+            ),
         )
         .withColumn("distinct_names", F.array_distinct("names"))
         # The items of a list repeat their names; a page's frame uses each about once.

@@ -27,7 +27,9 @@ PERIOD_GRAINS = ("month", "quarter", "year")
 def period_leaderboard(weekly_chart: DataFrame, k: int = 100) -> DataFrame:
     """The top `k` songs of every month, quarter and year of the weekly cross-site chart."""
     periods = (
-        F.struct(F.lit(grain).alias("grain"), period_start(F.col("basedt"), grain).alias("period_start"))
+        F.struct(
+            F.lit(grain).alias("grain"), period_start(F.col("basedt"), grain).alias("period_start")
+        )
         for grain in PERIOD_GRAINS
     )
     scores = (
@@ -78,7 +80,8 @@ def trending_songs(entries: DataFrame, weeks: int = 4, k: int = 100) -> DataFram
     """Each week's `k` fastest risers: points of the last `weeks` against the `weeks` before."""
     history = Window.partitionBy(*SONG).orderBy(F.unix_date("week"))
     recent, both = (
-        F.sum("week_points").over(history.rangeBetween(1 - 7 * span, 0)) for span in (weeks, 2 * weeks)
+        F.sum("week_points").over(history.rangeBetween(1 - 7 * span, 0))
+        for span in (weeks, 2 * weeks)
     )
     risers = (
         rank_cutoff(weekly_entries(entries))

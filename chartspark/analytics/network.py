@@ -46,7 +46,8 @@ def collaboration_distance(entries: DataFrame) -> DataFrame:
         entries.groupBy("artist_name").agg(F.bool_or(home_number_one).alias("leads")), "credits"
     )
     artists = explode_artists(credits).withColumnRenamed("artist", "node")
-    edges = materialize(graph.both_directions(_partners(credits).select("src", "dst").distinct()), "partners")
+    pairs = _partners(credits).select("src", "dst").distinct()
+    edges = materialize(graph.both_directions(pairs), "partners")
     reached = graph.nearest_sources(edges, artists.where("leads").select("node").distinct())
     return (
         artists.select("node")
@@ -61,7 +62,7 @@ def _joint_credits(rows: DataFrame) -> DataFrame:
 
 
 def _partners(credits: DataFrame) -> DataFrame:
-    """Each two artists of a credit, `src` before `dst`. The width of a credit bounds their number."""
+    """Each two artists of a credit, `src` before `dst`. A credit's width bounds their number."""
     later = F.slice("artists", F.col("index") + 2, F.size("artists"))
     return (
         credits.withColumn("artists", F.sort_array(credit_artists(F.col("artist_name"))))

@@ -20,6 +20,7 @@ _FEED_WEEK = (*FEED, "week")
 def missing_weeks(entries: DataFrame) -> DataFrame:
     """The stretches of Mondays that each feed lacks, with the range that would backfill them."""
     week = F.col("week")
+    week_before = F.lag(week).over(Window.partitionBy(*FEED).orderBy(week))
     gaps = (
         entries.select(*_SNAPSHOT)
         .distinct()
@@ -27,7 +28,7 @@ def missing_weeks(entries: DataFrame) -> DataFrame:
         .where(is_monday(week))
         .select(
             *FEED,
-            F.date_add(F.lag(week).over(Window.partitionBy(*FEED).orderBy(week)), 7).alias("first_missing"),
+            F.date_add(week_before, 7).alias("first_missing"),
             F.date_sub(week, 7).alias("last_missing"),
         )
         .where(F.col("first_missing") <= F.col("last_missing"))
@@ -42,7 +43,7 @@ def missing_weeks(entries: DataFrame) -> DataFrame:
 
 
 def snapshot_audit(entries: DataFrame) -> DataFrame:
-    """Each stored snapshot's repeated rows, missing or contested ranks, blank names and date key."""
+    """Each snapshot's repeated rows, missing or contested ranks, blank names and date key."""
     rank = F.col("music_rank")
     blank = F.coalesce((F.col("music_name") == "") | (F.col("artist_name") == ""), F.lit(True))
     # Telling one rank's few songs apart by digest keeps the aggregation hashed; text would sort.
@@ -128,8 +129,9 @@ def reload_change_log(checked: DataFrame, entries: DataFrame) -> DataFrame:
     )
     staged = materialize(staged, "staged-ranks")
     reloads = staged.select("batch_id", *_SNAPSHOT).distinct()
+    reloaded = reloads.drop("batch_id").distinct()
     stored = (
-        lookup(require_present(entries, "music_rank"), reloads.drop("batch_id").distinct(), _SNAPSHOT, "left_semi")
+        lookup(require_present(entries, "music_rank"), reloaded, _SNAPSHOT, "left_semi")
         .groupBy(*_SNAPSHOT, *SONG)
         .agg(F.min("music_rank").alias("old_rank"))
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartspark.functions.dates import format_chart_date, shift_date
@@ -35,7 +35,7 @@ def monthly_catalog_sketches(entries: DataFrame) -> DataFrame:
 
 
 def catalog_reach(sketches: DataFrame, trailing_months: int = 24) -> DataFrame:
-    """Distinct songs per month and per trailing period, for each site and for all, from sketches."""
+    """Distinct songs per month and trailing period, for each site and for all together."""
     own_month = F.col("months_later") == 0
     month = shift_date(F.col("month_start"), F.col("months_later"), "month")
     return (
@@ -44,8 +44,8 @@ def catalog_reach(sketches: DataFrame, trailing_months: int = 24) -> DataFrame:
         .groupBy("site", format_chart_date(month, "year_month").alias("month"))
         .agg(
             F.sum(F.when(own_month, F.col("entries"))).alias("entries"),
-            F.hll_sketch_estimate(F.hll_union_agg(F.when(own_month, F.col("songs")))).alias("month_songs"),
-            F.hll_sketch_estimate(F.hll_union_agg("songs")).alias("trailing_songs"),
+            _distinct_in(F.when(own_month, F.col("songs"))).alias("month_songs"),
+            _distinct_in(F.col("songs")).alias("trailing_songs"),
         )
         .dropna(subset="entries")
     )
@@ -78,6 +78,15 @@ def dominant_artists(entries: DataFrame, share: float = 0.01) -> DataFrame:
         explode_artists(dated(entries))
         .groupBy("country_code", F.year("chart_date").alias("chart_year"))
         .agg(leaders.alias("leaders"), F.count("*").alias("total_credits"))
-        .select("country_code", "chart_year", F.inline("leaders").alias("artist", "credits"), "total_credits")
+        .select(
+            "country_code",
+            "chart_year",
+            F.inline("leaders").alias("artist", "credits"),
+            "total_credits",
+        )
         .where(F.col("credits") >= cut * F.col("total_credits"))
     )
+
+
+def _distinct_in(sketches: Column) -> Column:
+    return F.hll_sketch_estimate(F.hll_union_agg(sketches))

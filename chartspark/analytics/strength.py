@@ -49,7 +49,8 @@ def consensus_song_strength(
     if large.isEmpty():
         return _fit_in_tasks(placings, updates)
 
-    light, heavy = (lookup(placings, large, ["chart_id"], how) for how in ("left_anti", "left_semi"))
+    light = lookup(placings, large, ["chart_id"], "left_anti")
+    heavy = lookup(placings, large, ["chart_id"], "left_semi")
     return _fit_in_tasks(light, updates).unionByName(
         _fit_across_tasks(lookup(heavy, sizes, _SNAPSHOT), updates, block_size)
     )
@@ -78,8 +79,10 @@ def _fit_in_tasks(placings: DataFrame, updates: int) -> DataFrame:
 
         wins, strength = np.bincount(winner, times, size), np.ones(size)
         for _ in range(updates):
-            strength = _updated(strength, wins, for_both(times / (strength[winner] + strength[loser])))
-        return songs.assign(games=for_both(times).astype(int), wins=wins.astype(int), strength=strength)
+            pressure = for_both(times / (strength[winner] + strength[loser]))
+            strength = _updated(strength, wins, pressure)
+        games = for_both(times)
+        return songs.assign(games=games.astype(int), wins=wins.astype(int), strength=strength)
 
     return placings.groupBy("chart_id").applyInPandas(fit, _RATING_COLUMNS)
 

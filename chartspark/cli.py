@@ -16,6 +16,7 @@ from chartspark.sites import SITES
 from chartspark.sources.tables import read_table
 from chartspark.warehouse.publishing import publish_views
 from chartspark.warehouse.raw import Warehouse
+from chartspark.workspace import release_intermediates
 
 _DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 # Options that are passed on to the queries that have a parameter of that name.
@@ -45,6 +46,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.write.format(args.format).option("header", True).save(args.output)
     else:
         result.show(args.rows, truncate=40)
+    release_intermediates(result.sparkSession)
 
 
 def _run(parser: argparse.ArgumentParser, args: argparse.Namespace) -> DataFrame:
@@ -73,7 +75,9 @@ def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--data-dir", required=True, help="the folder of input tables")
     shared.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-    shared.add_argument("--output", help="write the result to this new folder instead of showing it")
+    shared.add_argument(
+        "--output", help="write the result to this new folder instead of showing it"
+    )
     shared.add_argument("--format", default="parquet", choices=["parquet", "orc", "csv", "json"])
     shared.add_argument("--rows", type=int, default=20, help="how many rows to show")
 
@@ -88,6 +92,8 @@ def _parser() -> argparse.ArgumentParser:
 
     sql = commands.add_parser("sql", parents=[shared], help="query the raw tables and the views")
     sql.add_argument("statement")
-    sql.add_argument("--warehouse", help="read the raw tables of this out-dir, not the data folder's")
+    sql.add_argument(
+        "--warehouse", help="read the raw tables of this out-dir, not the data folder's"
+    )
     sql.add_argument("--as-of", **_QUERY_OPTIONS["as_of"])
     return parser

@@ -69,7 +69,9 @@ def romanize(text: Column) -> Column:
 
 def fold(text: Column) -> Column:
     """Only the letters and digits, in lower case and without accents."""
-    return F.regexp_replace(F.translate(F.lower(text), _ACCENTED, _UNACCENTED), r"[^\p{L}\p{N}]", "")
+    return F.regexp_replace(
+        F.translate(F.lower(text), _ACCENTED, _UNACCENTED), r"[^\p{L}\p{N}]", ""
+    )
 
 
 def title_key(title: Column) -> Column:

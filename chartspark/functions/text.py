@@ -50,9 +50,9 @@ def fit_to_length(text: Column, limit: int) -> Column:
     return F.substring(text, 1, limit)
 
 
-def exceeds_limits(field: Callable[[str], Column], limits: Mapping[str, Column | int]) -> Column:
+def exceeds_limits(record: Column, limits: Mapping[str, Column | int]) -> Column:
     """Whether any field is longer than its limit in code points. A null value always fits."""
-    too_long = (F.length(field(name)) > limit for name, limit in limits.items())
+    too_long = (F.length(record[name]) > limit for name, limit in limits.items())
     return F.coalesce(reduce(or_, too_long), F.lit(False))
 
 

@@ -26,7 +26,8 @@ def foreign_breakout_prediction(entries: DataFrame, cutoff: date, days: int = 56
     tracks = dated(require_present(entries, "music_id", allow_empty=False))
     deadline = F.date_add("home_debut", days)
     went_abroad = F.when(
-        deadline <= F.col("latest_date"), F.coalesce(F.col("foreign_debut") <= deadline, F.lit(False))
+        deadline <= F.col("latest_date"),
+        F.coalesce(F.col("foreign_debut") <= deadline, F.lit(False)),
     )
     described = lookup(_home_debuts(tracks), _artist_records(tracks), ["artist", "home_debut"])
     debuts = materialize(
@@ -53,7 +54,8 @@ def _home_debuts(tracks: DataFrame) -> DataFrame:
             F.min(F.when(at_home, F.col("chart_date"))).alias("home_debut"),
             F.min(F.when(~at_home, F.col("chart_date"))).alias("foreign_debut"),
         )
-        .where(F.coalesce(F.col("foreign_debut") > F.col("home_debut"), F.col("home_debut").isNotNull()))
+        .dropna(subset="home_debut")
+        .where(F.isnull("foreign_debut") | (F.col("foreign_debut") > F.col("home_debut")))
     )
     home = tracks.where(at_home).withColumnRenamed("chart_date", "home_debut")
     depths = home.groupBy("chart_id", "home_debut").agg(F.max("music_rank").alias("depth"))

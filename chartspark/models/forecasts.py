@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartspark.models import training
@@ -36,7 +36,9 @@ def next_week_rank_forecast(entries: DataFrame, cutoff: date) -> Prediction:
     # Ranks move by factors, but errors are counted in places, which weighs low ranks more.
     model = training.fit_value(examples, _features(), F.log(next_rank / rank), weight=rank)
 
-    scored = training.with_value(placings.where(F.col("week") >= cutoff), model, _features(), "move")
+    scored = training.with_value(
+        placings.where(F.col("week") >= cutoff), model, _features(), "move"
+    )
     predicted = F.greatest(F.least(rank * F.exp("move"), F.col("depth")), F.lit(1.0))
     rows = scored.select(*_PLACING, next_rank, predicted.alias("predicted_rank"))
     quality = rows.agg(

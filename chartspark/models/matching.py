@@ -38,7 +38,9 @@ def profiled_pairs(pairs: DataFrame) -> DataFrame:
         listing_profile(F.col(f"{side}_title"), F.col(f"{side}_artist")).alias(side)
         for side in ("left", "right")
     )
-    profiled = spread(pairs, "pair_id").select("pair_id", split.alias("split"), "same_song", *profiles)
+    profiled = spread(pairs, "pair_id").select(
+        "pair_id", split.alias("split"), "same_song", *profiles
+    )
     return materialize(profiled, "pairs")
 
 
@@ -83,8 +85,8 @@ def _features() -> Features:
         "artist_overlap": spelling.jaccard(left["artists"], right["artists"]),
         "lead_likeness": _likeness(F.get(left["artists"], 0), F.get(right["artists"], 0)),
         "all_agree": same_title & same_recording & shared_artist,
-        "title_in_other_script": ~same_title & (left["hangul_title"] != right["hangul_title"]),
-        "credit_in_other_script": ~shared_artist & (left["hangul_credit"] != right["hangul_credit"]),
+        "other_title_script": ~same_title & (left["hangul_title"] != right["hangul_title"]),
+        "other_credit_script": ~shared_artist & (left["hangul_credit"] != right["hangul_credit"]),
         "title_missing": F.least(F.length(left["title"]), F.length(right["title"])) == 0,
         "credit_missing": F.least(F.size(left["artists"]), F.size(right["artists"])) == 0,
     }

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartspark.models import matching
@@ -113,13 +113,14 @@ def matched_listings(
 
 def _listings(placings: DataFrame, rules: DataFrame) -> DataFrame:
     listings = placings.groupBy(*_LISTING).agg(F.count("*").alias("weeks"))
+    profile = matching.listing_profile(F.col("raw.music_name"), F.col("raw.artist_name"))
     return canonical_names(listings.withColumn("raw", F.struct(*SONG)), rules).select(
         F.monotonically_increasing_id().alias("id"),
         "site",
         "raw.*",
         F.struct(*SONG).alias("current"),
         "weeks",
-        matching.listing_profile(F.col("raw.music_name"), F.col("raw.artist_name")).alias("profile"),
+        profile.alias("profile"),
     )
 
 
@@ -149,12 +150,16 @@ def _meetings(placings: DataFrame, house_style: Site) -> DataFrame:
 
 def _labelled_different(pairs: DataFrame, house_style: Site) -> DataFrame:
     def facing(own: str, house: str) -> DataFrame:
-        def names(side: str) -> list:
+        def names(side: str) -> list[Column]:
             return [F.col(f"{side}_{field}").alias(column) for field, column in RULE_FIELDS.items()]
 
-        rejected = pairs.where((F.col("same_song") == 0) & (F.col(f"{house}_site") == house_style.name))
+        rejected = pairs.where(
+            (F.col("same_song") == 0) & (F.col(f"{house}_site") == house_style.name)
+        )
         return rejected.select(
-            F.col(f"{own}_site").alias("site"), *names(own), F.struct(*names(house)).alias("partner")
+            F.col(f"{own}_site").alias("site"),
+            *names(own),
+            F.struct(*names(house)).alias("partner"),
         )
 
     return facing("left", "right").union(facing("right", "left"))

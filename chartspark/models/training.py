@@ -26,7 +26,7 @@ class Prediction(NamedTuple):
 
 def fit_chance(examples: DataFrame, features: Features, outcome: Column) -> LogisticRegressionModel:
     training = _training_rows(examples, features, outcome, F.lit(1), prior_labels=[0.0, 1.0])
-    return LogisticRegression(regParam=_RIDGE, family="binomial").fit(training)
+    return LogisticRegression(regParam=_RIDGE, tol=1e-4, family="binomial").fit(training)
 
 
 def fit_value(
@@ -56,7 +56,9 @@ def chance_quality(rows: DataFrame, chance: str, outcome: Column) -> DataFrame:
 
     The area is null unless both outcomes occur.
     """
-    known = rows.select(F.col(chance).alias("chance"), outcome.cast("double").alias("label")).dropna()
+    known = rows.select(
+        F.col(chance).alias("chance"), outcome.cast("double").alias("label")
+    ).dropna()
     area = None
     if known.select("label").distinct().count() == 2:
         area = BinaryClassificationEvaluator(rawPredictionCol="chance").evaluate(known)
@@ -77,9 +79,13 @@ def _vector(features: Features) -> Column:
 
 
 def _training_rows(
-    examples: DataFrame, features: Features, label: Column, weight: Column, prior_labels: list[float]
+    examples: DataFrame,
+    features: Features,
+    label: Column,
+    weight: Column,
+    prior_labels: list[float],
 ) -> DataFrame:
-    """The examples and a neutral prior, so that a short or one-sided history still gives a model."""
+    """The examples and a neutral prior, so that even a one-sided history gives a model."""
     rows = examples.select(
         _vector(features).alias("features"),
         label.cast("double").alias("label"),

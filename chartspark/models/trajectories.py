@@ -27,7 +27,9 @@ def song_shapes(entries: DataFrame, weeks: int = 12) -> DataFrame:
     debut = F.col("debut_week")
 
     def rank_in(week: Column) -> Column:
-        return F.get("ranks", F.array_position("weeks", F.date_add(debut, 7 * week)).cast("int") - 1)
+        return F.get(
+            "ranks", F.array_position("weeks", F.date_add(debut, 7 * week)).cast("int") - 1
+        )
 
     def height(rank: Column) -> Column:
         return F.coalesce(F.col("peak_rank") / rank, F.lit(0.0))
@@ -42,7 +44,9 @@ def song_shapes(entries: DataFrame, weeks: int = 12) -> DataFrame:
     )
 
 
-def trajectory_clusters(entries: DataFrame, k: int = 5, weeks: int = 12, seed: int = 1) -> Trajectories:
+def trajectory_clusters(
+    entries: DataFrame, k: int = 5, weeks: int = 12, seed: int = 1
+) -> Trajectories:
     """Cluster the shapes by k-means. Also returns each cluster's size and mean shape."""
     shapes = materialize(song_shapes(entries, weeks), "shapes")
     if shapes.isEmpty():
@@ -54,5 +58,7 @@ def trajectory_clusters(entries: DataFrame, k: int = 5, weeks: int = 12, seed: i
     mean_shape = F.array(*(F.avg(F.col("shape")[week]) for week in range(weeks)))
     return Trajectories(
         clustered.select("chart_id", "country_code", *SONG, "debut_week", "peak_rank", "cluster"),
-        clustered.groupBy("cluster").agg(F.count("*").alias("songs"), mean_shape.alias("mean_shape")),
+        clustered.groupBy("cluster").agg(
+            F.count("*").alias("songs"), mean_shape.alias("mean_shape")
+        ),
     )

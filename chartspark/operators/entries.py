@@ -99,6 +99,6 @@ def ranked_songs(entries: DataFrame) -> DataFrame:
 
 
 def weekly_entries(entries: DataFrame) -> DataFrame:
-    """The entries that a week-by-week history can use: ranked songs keyed by a Monday, the `week`."""
+    """What a week-by-week history can use: ranked songs keyed by a Monday, the `week`."""
     week = F.col("chart_date")
     return ranked_songs(entries).where(is_monday(week)).withColumn("week", week)

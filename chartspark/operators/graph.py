@@ -8,19 +8,23 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartspark.operators.joins import lookup
-from chartspark.workspace import materialize, new_folder, save, scratch_folder
+from chartspark.workspace import intermediate_folder, materialize, save, scratch_folder
 
 _PAGERANK_STEPS_PER_SAVE = 4
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
     """Each edge from `src` to `dst`, and the same edge reversed."""
-    ends = F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    return edges.select(F.inline(ends), *(name for name in edges.columns if name not in ("src", "dst")))
+    ends = F.array(
+        F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    )
+    return edges.select(
+        F.inline(ends), *(name for name in edges.columns if name not in ("src", "dst"))
+    )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -57,7 +61,11 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other neighbour."""
-    nodes = both_directions(links).groupBy("src").agg(F.count("*").alias("degree"), F.min("dst").alias("dst"))
+    nodes = (
+        both_directions(links)
+        .groupBy("src")
+        .agg(F.count("*").alias("degree"), F.min("dst").alias("dst"))
+    )
     return nodes.where((F.col("dst") < F.col("src")) & (F.col("degree") > 1)).isEmpty()
 
 
@@ -68,7 +76,7 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     itself or in the next, so the search keeps only two levels at hand.
     """
     spark = edges.sparkSession
-    folder = new_folder(spark, "levels")
+    folder = intermediate_folder(spark, "levels")
     level = save(sources.select("node", F.col("node").alias("source")), f"{folder}/hops=0")
     visited = level
     for hops in count(1):
@@ -112,11 +120,15 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
             scores = save(scores, f"{folder}/{step}")
             residual = F.abs(F.col("score") - F.col("previous"))
             if scores.where(residual > tolerance * (1 - damping)).isEmpty():
-                return materialize(scores.select(F.col("src").alias("node"), "degree", "score"), "pagerank")
+                return materialize(
+                    scores.select(F.col("src").alias("node"), "degree", "score"), "pagerank"
+                )
 
 
-def _pagerank_step(links: DataFrame, scores: DataFrame, damping: float, momentum: float) -> DataFrame:
-    def own(column: str):
+def _pagerank_step(
+    links: DataFrame, scores: DataFrame, damping: float, momentum: float
+) -> DataFrame:
+    def own(column: str) -> Column:
         return F.max(F.when(F.col("src") == F.col("dst"), F.col(column)))
 
     score = 1 - damping + F.sum(F.col("share") * F.col("current"))
@@ -149,7 +161,9 @@ def follow_chains(edges: DataFrame) -> DataFrame:
             if still_open in (0, was_open):
                 ends = (F.when(~F.col("open"), F.col(name)).alias(name) for name in ("dst", "hops"))
                 return materialize(jumps.select("src", *ends), "chains")
-            ahead = jumps.select(F.col("src").alias("dst"), F.struct("dst", "hops", "open").alias("next"))
+            ahead = jumps.select(
+                F.col("src").alias("dst"), F.struct("dst", "hops", "open").alias("next")
+            )
             jumps = lookup(jumps, ahead, ["dst"]).select(
                 "src",
                 F.coalesce("next.dst", "dst").alias("dst"),

@@ -12,7 +12,7 @@ MAX_BROADCAST_ROWS = 750_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `rows` to a table that has one row per key. Null keys match each other.
+    """Join `rows` to a table that has few rows per key. Null keys match each other.
 
     The null-safe condition also makes hot keys safe. Adaptive execution can split a skewed
     partition only if both sides come straight from a shuffle, and a `table` that was just grouped

@@ -36,7 +36,9 @@ def canonical_artists(rows: DataFrame, rules: DataFrame) -> DataFrame:
 def rule_matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per row and rule that matches it, winner or not, with `field` and `rule_id`."""
     hint = broadcast_if_small(rules)
-    fields = (F.struct(F.lit(field), F.col(name).alias("value")) for field, name in RULE_FIELDS.items())
+    fields = (
+        F.struct(F.lit(field), F.col(name).alias("value")) for field, name in RULE_FIELDS.items()
+    )
     values = rows.select("*", F.inline(F.array(*fields)).alias("field", "value"))
     value, wanted, only_title = F.col("value"), F.col("from_value"), F.col("only_title")
     exact, partial = (
@@ -96,7 +98,9 @@ def _substring_offer(rule: Row | Column, column: str) -> Column:
     )
     value = F.col(column)
     title_fits = only_title.isNull() | (only_title == F.col("music_name"))
-    offer = F.struct(rule_id.cast("long").alias("rule_id"), replace_text(value, old, new).alias("to_value"))
+    offer = F.struct(
+        rule_id.cast("long").alias("rule_id"), replace_text(value, old, new).alias("to_value")
+    )
     return F.when((site == F.col("site")) & value.contains(old) & title_fits, offer)
 
 

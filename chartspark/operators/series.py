@@ -20,14 +20,14 @@ def song_series(entries: DataFrame) -> DataFrame:
     """Per feed and song, its `weeks` in order and its best rank in each as `ranks`."""
 
     # A week and a rank are packed into one number, which sorts like the pair and shuffles lighter.
-    def day(placing: Column) -> Column:
-        return F.shiftright(placing, _RANK_BITS).cast("int")
+    def week(placing: Column) -> Column:
+        return F.date_from_unix_date(F.shiftright(placing, _RANK_BITS).cast("int"))
 
     def rank(placing: Column) -> Column:
         return placing.bitwiseAND(2**_RANK_BITS - 1).cast("int")
 
     def first_of_week(placing: Column, index: Column) -> Column:
-        return ~day(placing).eqNullSafe(day(F.get("placings", index - 1)))
+        return ~week(placing).eqNullSafe(week(F.get("placings", index - 1)))
 
     packed = F.shiftleft(F.unix_date("week").cast("long"), _RANK_BITS) + F.col("music_rank")
     return (
@@ -39,7 +39,7 @@ def song_series(entries: DataFrame) -> DataFrame:
         .select(
             *FEED,
             *SONG,
-            F.transform("placings", lambda placing: F.date_from_unix_date(day(placing))).alias("weeks"),
+            F.transform("placings", week).alias("weeks"),
             F.transform("placings", rank).alias("ranks"),
         )
     )

@@ -34,7 +34,9 @@ def similar_sets(
     if threshold < 1:
         bands = math.ceil(math.log(miss_rate) / math.log1p(-(threshold**_HASHES_PER_BAND)))
     banded = materialize(
-        sets.select("id", F.size("grams").alias("size"), F.explode(_band_keys(bands)).alias("bucket")),
+        sets.select(
+            "id", F.size("grams").alias("size"), F.explode(_band_keys(bands)).alias("bucket")
+        ),
         "bands",
     )
     shared = banded.groupBy("bucket").count().where(F.col("count") > 1)
@@ -42,12 +44,15 @@ def similar_sets(
 
     crowded = members.where(F.col("count") > crowd)
     split = crowded.join(_grams_by_rarity(sets.join(crowded, "id", "left_semi")), "id")
-    whole = members.where(F.col("count") <= crowd).withColumns({"gram": F.lit(""), "rest": F.col("size")})
+    whole = members.where(F.col("count") <= crowd).withColumns(
+        {"gram": F.lit(""), "rest": F.col("size")}
+    )
     candidates = _candidates(split.unionByName(whole), Fraction(str(threshold)))
 
     grams = sets.select("id", "grams")
+    with_first = lookup(candidates, grams.toDF("id_a", "a"), ["id_a"])
     return (
-        lookup(lookup(candidates, grams.toDF("id_a", "a"), ["id_a"]), grams.toDF("id_b", "b"), ["id_b"])
+        lookup(with_first, grams.toDF("id_b", "b"), ["id_b"])
         .select("id_a", "id_b", jaccard(F.col("a"), F.col("b")).alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )
@@ -56,7 +61,7 @@ def similar_sets(
 def _band_keys(bands: int) -> Column:
     """One bucket key per band: a digest of the band's minimum hashes."""
     random = np.random.default_rng(_HASH_SEED)
-    multipliers = random.integers(2**64, size=(bands, _HASHES_PER_BAND), dtype=np.uint64) | np.uint64(1)
+    multipliers = 2 * random.integers(2**63, size=(bands, _HASHES_PER_BAND), dtype=np.uint64) + 1
 
     @F.arrow_udf("array<bigint>")
     def keys(hashed_grams: pa.Array) -> pa.Array:

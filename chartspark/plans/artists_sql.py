@@ -53,7 +53,8 @@ FROM home LEFT JOIN reach ON reach.music_id = home.music_id AND reach.country_co
 """
 
 ARTIST_LEADERBOARD = f"""
-SELECT *, rank() OVER (PARTITION BY country_code, chart_year ORDER BY points DESC)::INT AS artist_rank
+SELECT *,
+    rank() OVER (PARTITION BY country_code, chart_year ORDER BY points DESC)::INT AS artist_rank
 FROM (
     SELECT country_code, year(chart_date)::INT AS chart_year, artist, count(*) AS entries,
         count(*) FILTER (music_rank = 1) AS number_ones, count(DISTINCT music_name) AS titles,

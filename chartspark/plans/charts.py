@@ -72,7 +72,9 @@ def consensus_song_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     return strength.consensus_song_strength(read_entries(spark, data_dir))
 
 
-def approx_catalog_reach(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def approx_catalog_reach(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Distinct songs per month and trailing two years, from written monthly summaries."""
     summaries = sketches.monthly_catalog_sketches(read_entries(spark, data_dir))
     path = run_path(job_folder(spark, out_dir), "analytics/catalog_sketches")

@@ -116,8 +116,8 @@ def half_year_label(start: str) -> str:
     return f"strftime({start}, '%Y-%m') || '~' || strftime({start} + INTERVAL 5 MONTH, '%Y-%m')"
 
 
-NEAREST_PERIOD_FIRST = f"""abs(datediff('day', period_start + INTERVAL 3 MONTH, {TODAY})) NULLS LAST,
-    period_start DESC"""
+NEAREST_PERIOD_FIRST = f"""abs(datediff('day', period_start + INTERVAL 3 MONTH, {TODAY}))
+    NULLS LAST, period_start DESC"""
 
 SPINE = f"""(
     SELECT strftime(monday, '%Y%m%d') AS basedt, monday::DATE AS monday,

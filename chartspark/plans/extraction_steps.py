@@ -30,12 +30,16 @@ def validate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's status, with how many items it has and how many of them became rows."""
     found = pages.page_items(read_pages(spark, data_dir))
     judged = pages.validate_rows(found.withColumn("item_count", F.array_size("items")))
-    return judged.select(*pages.PAGE_COLUMNS, "status", "item_count", F.size("rows").alias("row_count"))
+    return judged.select(
+        *pages.PAGE_COLUMNS, "status", "item_count", F.size("rows").alias("row_count")
+    )
 
 
 def first_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The billboard items within the chart's depth, as raw text and before validation."""
-    found = _found(spark, data_dir, BILLBOARD).withColumn("items", pages.first_items(F.col("items")))
+    found = _found(spark, data_dir, BILLBOARD).withColumn(
+        "items", pages.first_items(F.col("items"))
+    )
     return _items(found).select(*_ITEM, "rank", "title", "artist")
 
 

@@ -30,7 +30,7 @@ from chartspark.warehouse import loading, repairs
 from chartspark.warehouse.leaderboard import Leaderboard
 from chartspark.warehouse.publishing import publish_views
 from chartspark.warehouse.raw import RAW_NAMESPACE, ChartTable, Warehouse, period_counts
-from chartspark.workspace import new_folder, run_together
+from chartspark.workspace import intermediate_folder, run_together
 
 
 def create_raw_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -139,7 +139,7 @@ def upsert_by_key(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def upsert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each staged spotify batch inserts and updates."""
     batches = read_table(spark, data_dir, "load_batches")
-    staged = loads.batch_loads(batches, SPOTIFY, new_folder(spark, "batches"))
+    staged = loads.batch_loads(batches, SPOTIFY, intermediate_folder(spark, "batches"))
     counts = loading.upsert_counts(staged, read_table(spark, data_dir, SPOTIFY.table))
     return counts.withColumnRenamed("load_id", "batch_id")
 
@@ -157,7 +157,9 @@ def incremental_summary_refresh(
     return leaderboard.movements()
 
 
-def repair_repeated_loads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def repair_repeated_loads(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Remove the copies that reruns left in the bugs table, and count them per row."""
     table = stored_table(open_warehouse(spark, out_dir), data_dir, BUGS)
     repairs.repair_repeated_loads(table)
@@ -173,7 +175,9 @@ def realign_week_keys(spark: SparkSession, data_dir: str, out_dir: str | None =
         repairs.realign_week_keys(table)
         return table
 
-    return rows_by_site(run_together(spark, realign, (BILLBOARD, BUGS)), repairs.rows_with_source_key)
+    return rows_by_site(
+        run_together(spark, realign, (BILLBOARD, BUGS)), repairs.rows_with_source_key
+    )
 
 
 def _ingest(warehouse: Warehouse, data_dir: str, site: Site, run_date: date | None) -> ChartTable:

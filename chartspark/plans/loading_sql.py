@@ -33,7 +33,8 @@ WITH newest AS (
 SELECT site, {_ROW} FROM {sql.RAW_ROWS} ANTI JOIN newest USING (site, chart_id, basedt)
 WHERE site IN ('billboard', 'genie')
 UNION ALL
-SELECT site, basedt, if(site = 'genie', music_id, NULL), music_name, music_rank, artist_name, chart_id
+SELECT site, basedt, if(site = 'genie', music_id, NULL),
+    music_name, music_rank, artist_name, chart_id
 FROM {sql.VALID_RECORDS} SEMI JOIN newest USING (turn)
 """
 

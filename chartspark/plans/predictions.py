@@ -67,7 +67,9 @@ def foreign_breakout_prediction(
     return rows
 
 
-def trajectory_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def trajectory_clusters(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Group songs by the shape of their first twelve weeks. Reports each cluster's mean shape."""
     songs, clusters = trajectories.trajectory_clusters(read_market_entries(spark, data_dir))
     write_report(job_folder(spark, out_dir), "trajectory_shapes", clusters)

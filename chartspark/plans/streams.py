@@ -28,7 +28,9 @@ from chartspark.warehouse.raw import ChartTable
 from chartspark.workspace import run_together
 
 
-def stream_page_extraction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_page_extraction(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Extract chart rows from all four sites' pages as they arrive."""
     job = PageExtraction(spark, _stream_folder(spark, out_dir, "page_extraction"))
     job.start(stream_table(spark, data_dir, "chart_pages")).awaitTermination()
@@ -41,12 +43,16 @@ def stream_append_once(spark: SparkSession, data_dir: str, out_dir: str | None =
     return table.rows()
 
 
-def stream_replace_period(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_replace_period(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep the billboard and genie tables at each period's newest valid batch."""
     return rows_by_site(_load_arriving_batches(spark, data_dir, out_dir, [BILLBOARD, GENIE]))
 
 
-def stream_upsert_by_key(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_upsert_by_key(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Merge spotify batches as they arrive; a late one never undoes a newer correction."""
     (table,) = _load_arriving_batches(spark, data_dir, out_dir, [SPOTIFY])
     return table.rows()
@@ -59,7 +65,9 @@ def stream_leaderboard(spark: SparkSession, data_dir: str, out_dir: str | None =
     return job.read()
 
 
-def stream_weekly_chart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_weekly_chart(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep each chart's weekly cross-site mean points current as the sites report."""
     job = LiveWeeklyChart(spark, _stream_folder(spark, out_dir, "weekly_chart"))
     job.start(stream_entries(spark, data_dir)).awaitTermination()
@@ -75,7 +83,9 @@ def stream_foreign_hits(
     return job.read()
 
 
-def stream_run_completeness(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_run_completeness(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Tell which runs got all their pages within the three-hour limit."""
     templates = read_table(spark, data_dir, "page_templates")
     job = RunCompleteness(spark, _stream_folder(spark, out_dir, "run_completeness"), templates)
@@ -84,7 +94,9 @@ def stream_run_completeness(spark: SparkSession, data_dir: str, out_dir: str | N
     return job.read()
 
 
-def stream_song_milestones(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_song_milestones(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Track when each song first reaches the top 100, the top 10 and number one in each market."""
     job = SongMilestones(spark, _stream_folder(spark, out_dir, "song_milestones"))
     job.start(stream_entries(spark, data_dir, [SPOTIFY])).awaitTermination()

@@ -1,4 +1,4 @@
-"""The views' intermediate steps, each runnable alone, to trace where a dashboard figure comes from."""
+"""The views' intermediate steps, each runnable alone, to trace a dashboard figure."""
 
 from __future__ import annotations
 
@@ -78,7 +78,9 @@ def canonical_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.canonical_artists(union_sources(spark, data_dir), read_rules(spark, data_dir))
 
 
-def replace_text(spark: SparkSession, data_dir: str, old: str = "feat", new: str = "Feat") -> DataFrame:
+def replace_text(
+    spark: SparkSession, data_dir: str, old: str = "feat", new: str = "Feat"
+) -> DataFrame:
     """What a substring rule would make of every entry's title."""
     replaced = text.replace_text(F.col("music_name"), old, new)
     return read_entries(spark, data_dir).select(*_ENTRY, "music_name", replaced.alias("replaced"))
@@ -98,7 +100,9 @@ def explode_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     return artists.explode_artists(read_market_entries(spark, data_dir)).select(*_ENTRY, "artist")
 
 
-def artist_semi_join(spark: SparkSession, data_dir: str, as_of: date | None = REPORT_DATE) -> DataFrame:
+def artist_semi_join(
+    spark: SparkSession, data_dir: str, as_of: date | None = REPORT_DATE
+) -> DataFrame:
     """The entries of any market that credit an artist of the home roster."""
     rows = read_market_entries(spark, data_dir)
     roster = artists.artist_roster(artists.recent_home_chart(rows, as_of))
@@ -133,7 +137,9 @@ def dense_rank_within(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_k_with_ties(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Each date's `k` best songs over all markets, ties included."""
-    return ranking.top_k_with_ties(weekly_mean_points(spark, data_dir), ["chart_date"], "avg_score", k)
+    return ranking.top_k_with_ties(
+        weekly_mean_points(spark, data_dir), ["chart_date"], "avg_score", k
+    )
 
 
 def monthly_win_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +150,9 @@ def monthly_win_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly wins in calendar order, undated ones last."""
     month = dates.format_chart_date(F.col("month_start"), "year_month").alias("month")
-    return calendar.order_by_month(monthly_win_counts(spark, data_dir).select(month, *SONG, "top1_count"))
+    return calendar.order_by_month(
+        monthly_win_counts(spark, data_dir).select(month, *SONG, "top1_count")
+    )
 
 
 def first_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +171,9 @@ def half_year_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar.half_year_bucket(rows, calendar.first_month(rows))
 
 
-def nearest_period(spark: SparkSession, data_dir: str, as_of: date | None = REPORT_DATE) -> DataFrame:
+def nearest_period(
+    spark: SparkSession, data_dir: str, as_of: date | None = REPORT_DATE
+) -> DataFrame:
     """The half-year that the dashboard opens on."""
     periods = half_year_bucket(spark, data_dir).select("period_start", "month6")
     return calendar.nearest_period(periods, as_of)
@@ -175,17 +185,23 @@ def week_spine(spark: SparkSession, data_dir: str, as_of: date | None = REPORT_D
     return calendar.week_spine(spark, as_of).join(counts, "basedt", "left").fillna(0, ["entries"])
 
 
-def week_of_month(spark: SparkSession, data_dir: str, as_of: date | None = REPORT_DATE) -> DataFrame:
+def week_of_month(
+    spark: SparkSession, data_dir: str, as_of: date | None = REPORT_DATE
+) -> DataFrame:
     """Those Mondays and their counts, numbered within their month."""
     return calendar.week_of_month(week_spine(spark, data_dir, as_of))
 
 
-def calendar_join(spark: SparkSession, data_dir: str, as_of: date | None = REPORT_DATE) -> DataFrame:
+def calendar_join(
+    spark: SparkSession, data_dir: str, as_of: date | None = REPORT_DATE
+) -> DataFrame:
     """The entries of any rank and market that the dashboard's calendar can see."""
     return calendar.calendar_join(union_sources(spark, data_dir), calendar.week_spine(spark, as_of))
 
 
-def display_labels(spark: SparkSession, data_dir: str, as_of: date | None = REPORT_DATE) -> DataFrame:
+def display_labels(
+    spark: SparkSession, data_dir: str, as_of: date | None = REPORT_DATE
+) -> DataFrame:
     """The site, week and rank captions of those entries."""
     spine = calendar.week_of_month(calendar.week_spine(spark, as_of))
     return calendar.calendar_join(union_sources(spark, data_dir), spine).select(
@@ -228,7 +244,9 @@ def shift_date(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def date_distance(spark: SparkSession, data_dir: str, as_of: date | None = REPORT_DATE) -> DataFrame:
+def date_distance(
+    spark: SparkSession, data_dir: str, as_of: date | None = REPORT_DATE
+) -> DataFrame:
     """Every stored period's age in days and in months."""
     day, today = F.col("chart_date"), dates.today(as_of)
     ages = {f"{unit}s_old": dates.date_distance(day, today, unit) for unit in ("day", "month")}

@@ -57,7 +57,9 @@ def kpop_in_foreign_chart(
     return views.kpop_in_foreign_chart(read_market_entries(spark, data_dir), as_of)
 
 
-def publish_views(spark: SparkSession, data_dir: str, as_of: date | None = REPORT_DATE) -> DataFrame:
+def publish_views(
+    spark: SparkSession, data_dir: str, as_of: date | None = REPORT_DATE
+) -> DataFrame:
     """Publish the seven views for SQL, and return each one's columns and row counts."""
     raw_tables = {site: read_table(spark, data_dir, site.table) for site in SITES}
     publishing.publish_views(raw_tables, read_rules(spark, data_dir), as_of)

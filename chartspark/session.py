@@ -26,5 +26,7 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without `master`, the one given to spark-submit is used."""
-    builder = SparkSession.builder.appName("chartspark").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("chartspark").config(
+        map={**SETTINGS, **(settings or {})}
+    )
     return (builder.master(master) if master else builder).getOrCreate()

@@ -30,6 +30,8 @@ class Site:
     on_empty: OnEmpty = "skip"
     has_ids: bool = True
     has_markets: bool = False
+    # The part of an address that marks a link to a track, where song ids are read from links.
+    track_link: str | None = None
 
     @property
     def table(self) -> str:
@@ -53,7 +55,9 @@ class Site:
 BILLBOARD = Site("billboard", 200, 200, "replace", on_empty="fail", has_ids=False)
 BUGS = Site("bugs", 100, 100, "append")
 GENIE = Site("genie", 100, 200, "replace", on_empty="clear")
-SPOTIFY = Site("spotify", 100, 100, "upsert", has_markets=True)
+SPOTIFY = Site(
+    "spotify", 100, 100, "upsert", has_markets=True, track_link="open.stream.example/track/"
+)
 
 SITES = (BILLBOARD, BUGS, GENIE, SPOTIFY)
 SITE_NAMES = tuple(site.name for site in SITES)

@@ -76,5 +76,7 @@ def _requested_weeks(requests: DataFrame) -> DataFrame:
         F.col("run_date") <= F.col("range_end"),
         F.sequence("run_date", "range_end", F.expr("interval 7 days")),
     )
-    weeks = requests.select("run_id", "chart_id", F.posexplode(sundays).alias("index", "chart_date"))
+    weeks = requests.select(
+        "run_id", "chart_id", F.posexplode(sundays).alias("index", "chart_date")
+    )
     return weeks.withColumn("page_no", F.col("index") + 1).drop("index")

@@ -57,7 +57,7 @@ def check_batches(batches: DataFrame) -> DataFrame:
         .when(parse_chart_date(F.col("basedt")).isNull(), "bad_date")
         .when(count == 0, EMPTY)
         .when(F.exists(records, lambda r: parse_rank(r["rank_text"]).isNull()), "bad_rank")
-        .when(F.exists(records, lambda r: exceeds_limits(r.getField, limits)), "too_long")
+        .when(F.exists(records, lambda r: exceeds_limits(r, limits)), "too_long")
         .when(keyed & F.exists(records, lambda r: r["country_code"].isNull()), "null_key")
         .when(keyed & (F.size(F.array_distinct(keys)) < count), "repeated_key")
         .otherwise(OK)
@@ -105,33 +105,30 @@ def run_loads(runs: DataFrame, pages: DataFrame, site: Site, folder: str) -> Loa
     )
     facts = lookup(headers, _page_facts(parsed, site), ["load_id"])
     if site.has_markets:
-        facts = lookup(facts, _key_facts(rows), ["load_id"])
+        facts = lookup(facts, _repeated_keys(rows), ["load_id"])
     judged = facts.fillna(0, ["row_count"]).withColumn("verdict", _run_verdict(site))
     return Loads("run", judged.select(*headers.columns, "verdict", "row_count"), rows)
 
 
 def _page_facts(parsed: DataFrame, site: Site) -> DataFrame:
-    too_long = F.exists("rows", lambda row: exceeds_limits(_field_of(row), site.length_limits))
+    limits = dict(site.length_limits)
+    long_market = F.length("country_code") > limits.pop("country_code")
+    too_long = F.exists("rows", lambda row: exceeds_limits(row, limits))
+    has_rows = F.size("rows") > 0
     first, second = (F.bool_or(F.col("page_no") == number) for number in GENIE_PAGES)
     return parsed.groupBy("load_id").agg(
         F.sum(F.size("rows")).alias("row_count"),
         F.bool_or(too_long).alias("too_long"),
+        F.bool_or(has_rows & long_market).alias("long_market"),
+        F.bool_or(has_rows & F.isnull("country_code")).alias("null_key"),
         F.bool_or(is_broken()).alias("broken"),
         (first & second).alias("both_pages"),
     )
 
 
-def _field_of(row: Column):
-    """A row's fields by name. The market is the page's."""
-    return lambda name: F.col(name) if name == "country_code" else row[name]
-
-
-def _key_facts(rows: DataFrame) -> DataFrame:
+def _repeated_keys(rows: DataFrame) -> DataFrame:
     keys = rows.groupBy("load_id", "country_code", "music_rank").count()
-    return keys.groupBy("load_id").agg(
-        F.bool_or(F.col("country_code").isNull()).alias("null_key"),
-        F.bool_or(F.col("count") > 1).alias("repeated_key"),
-    )
+    return keys.where(F.col("count") > 1).groupBy("load_id").agg(F.lit(True).alias("repeated_key"))
 
 
 def _run_verdict(site: Site) -> Column:
@@ -142,6 +139,7 @@ def _run_verdict(site: Site) -> Column:
     flaws[EMPTY] = F.col("row_count") == 0
     flaws["too_long"] = F.col("too_long")
     if site.has_markets:
+        flaws["too_long"] |= F.col("long_market")
         flaws["null_key"] = F.col("null_key")
         flaws["repeated_key"] = F.col("repeated_key")
     return F.coalesce(*(F.when(found, verdict) for verdict, found in flaws.items()), F.lit(OK))

@@ -7,7 +7,6 @@ incomplete item is dropped, but a bad rank costs the page. On genie any flaw bre
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +18,7 @@ from chartspark.sources import markup
 
 # What spotify shows, in English and in Korean, for a week that it has no chart for.
 NO_DATA_NOTICES = ("No data available", "데이터를 사용할 수 없습니다")
-# The part of an address that marks a link to a track, and the text shown for an unknown name.
-TRACK_LINK = "open.stream.example/track/"
+# What it shows in place of a name that it does not know.
 UNKNOWN_NAME = "N/A"
 
 # The statuses of a page. Only an extracted page has rows.
@@ -34,6 +32,8 @@ UNKNOWN_SITE = "unknown_site"
 
 PAGE_COLUMNS = ("page_id", "run_id", "site", "country_code")
 
+_IdAndNames = tuple[Column, Column, Column]
+
 
 def unavailable_status() -> Column:
     """Why a page is not worth parsing, or null if it is. Only bugs is judged by HTTP status."""
@@ -65,9 +65,9 @@ def first_items(items: Column, count: int = CHART_DEPTH) -> Column:
     return F.slice(items, 1, count)
 
 
-def track_link(links: Column) -> Column:
+def track_link(links: Column, site: Site = SPOTIFY) -> Column:
     """The first of an item's links that leads to a track."""
-    return F.get(F.filter(links, lambda href: href.contains(TRACK_LINK)), 0)
+    return F.get(F.filter(links, lambda href: href.contains(site.track_link)), 0)
 
 
 def parse_pages(pages: DataFrame, site: Site | None = None) -> DataFrame:
@@ -81,16 +81,11 @@ def parse_pages(pages: DataFrame, site: Site | None = None) -> DataFrame:
 def validate_rows(found: DataFrame, sites: Sequence[Site] = SITES) -> DataFrame:
     """Clean each page's raw items and apply its site's rule on what a bad one costs."""
 
-    def by_site(expression: Callable[[_Reading], Column]) -> Column:
-        is_site = (F.col("site") == site.name for site in sites)
-        return F.coalesce(*map(F.when, is_site, (expression(_READINGS[s.name]) for s in sites)))
+    def by_site(expression: Callable[[Site], Column]) -> Column:
+        return F.coalesce(*(F.when(F.col("site") == site.name, expression(site)) for site in sites))
 
-    cleaned = found.withColumn("items", by_site(lambda reading: reading.clean(F.col("items"))))
-    judged = cleaned.withColumns(
-        {
-            "spoiled": by_site(lambda reading: F.exists("items", reading.spoils_page)),
-            "rows": F.filter("items", _is_valid),
-        }
+    judged = found.withColumn("items", by_site(_clean_items)).withColumns(
+        {"spoiled": by_site(_is_spoiled), "rows": F.filter("items", _is_valid)}
     )
     sound = ~F.coalesce("spoiled", F.lit(True))
     status = F.when(~sound, BROKEN).when(F.size("rows") > 0, EXTRACTED).otherwise(NO_ITEMS)
@@ -110,8 +105,9 @@ def page_rows(parsed: DataFrame, *carried: str) -> DataFrame:
 
 def extract_rows(parsed: DataFrame, site: Site) -> DataFrame:
     """One site's chart rows, without the columns that are always null on that site."""
-    unused = {"site": False, "country_code": site.has_markets, "music_id": site.has_ids}
-    return page_rows(parsed).drop(*(name for name, used in unused.items() if not used))
+    rows = page_rows(parsed).drop("site")
+    rows = rows if site.has_markets else rows.drop("country_code")
+    return rows if site.has_ids else rows.drop("music_id")
 
 
 def is_broken() -> Column:
@@ -123,68 +119,68 @@ def broken_pages(parsed: DataFrame) -> DataFrame:
     return parsed.where(is_broken()).drop("rows")
 
 
-def _row(index: Column, rank: Column, music_id: Column, title: Column, artist: Column) -> Column:
-    return F.struct(
-        (index + 1).alias("position"),
-        text.parse_rank(text.strip_text(rank)).alias("music_rank"),
-        music_id.alias("music_id"),
-        title.alias("music_name"),
-        artist.alias("artist_name"),
-        (rank.isNotNull() & title.isNotNull() & artist.isNotNull()).alias("complete"),
-    )
+def _clean_items(site: Site) -> Column:
+    """A page's raw items as numbered rows; `complete` tells whether all three fields were found."""
+
+    def clean(item: Column, index: Column) -> Column:
+        rank = text.field_fallback(item["rank"], item["spare_rank"])
+        music_id, title, artist = _ID_AND_NAMES[site.name](item, site)
+        return F.struct(
+            (index + 1).alias("position"),
+            text.parse_rank(text.strip_text(rank)).alias("music_rank"),
+            music_id.alias("music_id"),
+            title.alias("music_name"),
+            artist.alias("artist_name"),
+            (rank.isNotNull() & title.isNotNull() & artist.isNotNull()).alias("complete"),
+        )
+
+    items = F.col("items")
+    return F.transform(first_items(items) if site.name == BILLBOARD.name else items, clean)
 
 
 def _is_valid(row: Column) -> Column:
     return row["complete"] & row["music_rank"].isNotNull()
 
 
-def _billboard_row(item: Column, index: Column) -> Column:
-    title, artist = text.strip_text(item["title"]), text.strip_text(item["artist"])
-    return _row(index, item["rank"], F.lit(None).cast("string"), title, artist)
+def _is_spoiled(site: Site) -> Column:
+    """Whether a bad item costs the whole page; null for a page whose frame is missing."""
+    fatal_flaws = {
+        BUGS.name: lambda row: row["complete"] & row["music_rank"].isNull(),
+        GENIE.name: lambda row: ~_is_valid(row),
+    }
+    return F.exists("items", fatal_flaws.get(site.name, lambda row: F.lit(False)))
 
 
-def _bugs_row(item: Column, index: Column) -> Column:
-    title, artist = text.strip_text(item["title"]), text.strip_text(item["artist"])
-    music_id = text.id_from_handler(F.get(item["id_sources"], 0))
-    return _row(index, item["rank"], music_id, title, artist)
+def _billboard_fields(item: Column, site: Site) -> _IdAndNames:
+    no_id = F.lit(None).cast("string")
+    return no_id, text.strip_text(item["title"]), text.strip_text(item["artist"])
 
 
-def _genie_row(item: Column, index: Column) -> Column:
-    title = text.strip_text(text.replace_text(item["title"], "\n", ""))
-    artist = text.strip_text(item["artist"])
-    return _row(index, item["rank"], F.get(item["id_sources"], 0), title, artist)
+def _bugs_fields(item: Column, site: Site) -> _IdAndNames:
+    music_id = text.id_from_handler(F.get(item["id_sources"], 0))
+    return music_id, text.strip_text(item["title"]), text.strip_text(item["artist"])
+
 
+def _genie_fields(item: Column, site: Site) -> _IdAndNames:
+    title = text.replace_text(item["title"], "\n", "")
+    return F.get(item["id_sources"], 0), text.strip_text(title), text.strip_text(item["artist"])
 
-def _spotify_row(item: Column, index: Column) -> Column:
-    def stored(value: Column, column: str) -> Column:
-        return text.fit_to_length(value, SPOTIFY.length_limits[column])
 
+def _spotify_fields(item: Column, site: Site) -> _IdAndNames:
+    music_id = text.id_from_url(track_link(item["id_sources"], site))
     title = text.strip_text(text.field_fallback(item["title"], item["spare_title"]))
-    credit = text.field_fallback(text.join_artists(item["artists"]), text.strip_text(item["artist"]))
-    return _row(
-        index,
-        text.field_fallback(item["rank"], item["spare_rank"]),
-        stored(text.id_from_url(track_link(item["id_sources"])), "music_id"),
-        F.nullif(stored(title, "music_name"), F.lit(UNKNOWN_NAME)),
-        F.nullif(F.nullif(stored(credit, "artist_name"), F.lit("")), F.lit(UNKNOWN_NAME)),
+    listed = text.join_artists(item["artists"])
+    credit = text.field_fallback(listed, text.strip_text(item["artist"]))
+    return (
+        text.fit_to_length(music_id, site.length_limits["music_id"]),
+        F.when(title != UNKNOWN_NAME, text.fit_to_length(title, site.title_length)),
+        F.when(~credit.isin("", UNKNOWN_NAME), text.fit_to_length(credit, site.credit_length)),
     )
 
 
-@dataclass(frozen=True)
-class _Reading:
-    """How one site's raw items become rows."""
-
-    row: Callable[[Column, Column], Column]
-    spoils_page: Callable[[Column], Column] = lambda row: F.lit(False)
-    item_limit: int | None = None
-
-    def clean(self, items: Column) -> Column:
-        return F.transform(first_items(items, self.item_limit) if self.item_limit else items, self.row)
-
-
-_READINGS = {
-    BILLBOARD.name: _Reading(_billboard_row, item_limit=CHART_DEPTH),
-    BUGS.name: _Reading(_bugs_row, lambda row: row["complete"] & row["music_rank"].isNull()),
-    GENIE.name: _Reading(_genie_row, lambda row: ~_is_valid(row)),
-    SPOTIFY.name: _Reading(_spotify_row),
+_ID_AND_NAMES = {
+    BILLBOARD.name: _billboard_fields,
+    BUGS.name: _bugs_fields,
+    GENIE.name: _genie_fields,
+    SPOTIFY.name: _spotify_fields,
 }

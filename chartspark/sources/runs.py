@@ -32,7 +32,9 @@ def run_period() -> Column:
     day = F.when(site.isin(BILLBOARD.name, BUGS.name), run_date)
     day = day.when(site == SPOTIFY.name, reporting_week(run_date)[0])
     for grain, unit in GRAIN_UNITS.items():
-        day = day.when((site == GENIE.name) & (F.col("grain") == grain), period_start(run_date, unit))
+        day = day.when(
+            (site == GENIE.name) & (F.col("grain") == grain), period_start(run_date, unit)
+        )
     return format_chart_date(day)
 
 
@@ -73,7 +75,9 @@ def fetch_status(due: DataFrame, parsed: DataFrame, keys: list[str]) -> DataFram
         F.sum(F.size("rows")).alias("row_count"),
         F.bool_or(F.col("status") != FETCH_FAILED).alias("fetched"),
     )
-    status = F.when(F.col("row_count") > 0, SUCCESS).when(F.col("fetched"), FAILURE).otherwise(ERROR)
+    status = (
+        F.when(F.col("row_count") > 0, SUCCESS).when(F.col("fetched"), FAILURE).otherwise(ERROR)
+    )
     return (
         lookup(due, arrived, keys)
         .fillna(0, ["page_count", "row_count"])

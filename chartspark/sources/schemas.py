@@ -24,7 +24,7 @@ def _columns(**types: DataType) -> StructType:
 
 
 def raw_schema(site: Site) -> StructType:
-    """One song at one rank of one chart in one period. `basedt` is text, yyyyMMdd if all is well."""
+    """One song at one rank of one chart in one period. `basedt` is text, normally yyyyMMdd."""
     market = {"country_code": TEXT} if site.has_markets else {}
     return _columns(
         basedt=TEXT,

@@ -50,7 +50,9 @@ class LiveLeaderboard(_CurrentTable):
     columns = "music_name string, artist_name string, entries bigint, total_score bigint"
     key = SONG
 
-    def start(self, entries: DataFrame, rules: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, entries: DataFrame, rules: DataFrame, every: str | None = None
+    ) -> StreamingQuery:
         return self._follow(total_points(integrated_chart(entries, rules)), every)
 
     def read(self) -> DataFrame:

@@ -19,7 +19,9 @@ TIME_LIMIT = timedelta(hours=3)
 
 _PAGE = ["site", "country_code", "page_no"]
 _RUN_COLUMNS = "run_id bigint, site string, started_at timestamp"
-_FETCH_COLUMNS = "run_id bigint, site string, country_code string, page_no int, fetched_at timestamp"
+_FETCH_COLUMNS = (
+    "run_id bigint, site string, country_code string, page_no int, fetched_at timestamp"
+)
 _STATUS_COLUMNS = (
     "run_id bigint, site string, expected int, on_time int, out_of_time int, status string"
 )
@@ -76,7 +78,8 @@ class RunCompleteness:
         new_fetches = self._fetches.write(events.dropna(subset="fetched_at"), delivery)
         touched = new_runs.select("run_id").union(new_fetches.select("run_id")).distinct()
         runs, fetches = (
-            lookup(log.read(), touched, ["run_id"], "left_semi") for log in (self._runs, self._fetches)
+            lookup(log.read(), touched, ["run_id"], "left_semi")
+            for log in (self._runs, self._fetches)
         )
         with scratch_folder(self.spark, "completeness") as scratch:
             statuses = save(run_completeness(runs, fetches, self.templates), scratch)

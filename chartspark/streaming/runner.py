@@ -64,7 +64,7 @@ def keep_current(
 
 
 class DeliveryLog:
-    """An append-only table with one folder per micro-batch, which a repeated one does not add to."""
+    """An append-only table with one folder per micro-batch, each written exactly once."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
         self.spark = spark

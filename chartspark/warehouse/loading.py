@@ -7,6 +7,7 @@ order: an applied load is never applied again, and an older one never overwrites
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,9 @@ from chartspark.sources.runs import is_backfill
 from chartspark.warehouse.raw import ChartTable
 from chartspark.workspace import save, scratch_folder
 
+logger = logging.getLogger(__name__)
+
+# What became of a load. Failed and skipped ones are looked at again if they are offered again.
 LOADED = "loaded"
 CLEARED = "cleared"
 SUPERSEDED = "superseded"
@@ -29,7 +33,8 @@ FAILED = "failed"
 _LOG = "loads"
 _LOG_COLUMNS = (
     "origin string, load_id bigint, issued_at timestamp, chart_id bigint, basedt string,"
-    " verdict string, outcome string, row_count bigint, inserted bigint, updated bigint, attempt int"
+    " verdict string, outcome string, row_count bigint, inserted bigint, updated bigint,"
+    " attempt int"
 )
 
 
@@ -63,12 +68,17 @@ def apply_loads(table: ChartTable, loads: Loads) -> None:
     """Write `loads` in the way that the table's site is loaded."""
     writers = {"append": append_snapshot, "replace": replace_period, "upsert": upsert_by_key}
     writers[table.site.write_mode](table, loads)
+    if logger.isEnabledFor(logging.INFO):
+        latest = _log(table).where(F.col("attempt") == len(table.writes()) - 1)
+        totals = latest.groupBy("outcome", "verdict").agg(F.count("*"), F.sum("row_count"))
+        for total in sorted(totals.collect()):
+            logger.info("%s: %s (%s): %d loads with %d rows", table.name, *total)
 
 
 def append_snapshot(table: ChartTable, loads: Loads) -> None:
-    """Append each valid load. Nothing is deduplicated: a rerun under a new id doubles its period."""
+    """Append each valid load. Rows are not compared: a rerun under a new id doubles them."""
     with scratch_folder(table.spark, "append") as folder:
-        outcomes = save(_pending(table, loads).withColumn("outcome", _outcome("skip")), folder)
+        outcomes = save(_pending(table, loads), folder)
         table.append(_loaded_rows(loads, outcomes), _log_entries(table, loads, outcomes))
 
 
@@ -78,7 +88,7 @@ def replace_period(table: ChartTable, loads: Loads, on_empty: OnEmpty | None = N
     An empty load is logged as failed, is skipped or clears its period, as `on_empty` says. The
     default is the site's own rule.
     """
-    pending = _pending(table, loads).withColumn("outcome", _outcome(on_empty or table.site.on_empty))
+    pending = _pending(table, loads, on_empty or table.site.on_empty)
     takes_effect = F.col("outcome").isin(LOADED, CLEARED)
     newest = (
         pending.unionByName(_log(table), allowMissingColumns=True)
@@ -86,8 +96,9 @@ def replace_period(table: ChartTable, loads: Loads, on_empty: OnEmpty | None = N
         .groupBy(*PERIOD_KEY)
         .agg(F.max(_version()).alias("newest"))
     )
-    outcome = F.when(takes_effect & (_version() < F.col("newest")), SUPERSEDED)
-    judged = lookup(pending, newest, PERIOD_KEY).withColumn("outcome", F.coalesce(outcome, "outcome"))
+    outdated = takes_effect & (_version() < F.col("newest"))
+    outcome = F.when(outdated, SUPERSEDED).otherwise(F.col("outcome"))
+    judged = lookup(pending, newest, PERIOD_KEY).withColumn("outcome", outcome)
     with scratch_folder(table.spark, "replace") as folder:
         outcomes = save(judged.drop("newest"), folder)
         table.replace(
@@ -100,8 +111,7 @@ def replace_period(table: ChartTable, loads: Loads, on_empty: OnEmpty | None = N
 def upsert_by_key(table: ChartTable, loads: Loads) -> None:
     """Merge each valid load on (chart, period, market, rank). The newest load of a key wins."""
     with scratch_folder(table.spark, "upsert") as folder:
-        pending = _pending(table, loads).withColumn("outcome", _outcome("skip"))
-        outcomes = save(pending, f"{folder}/outcomes")
+        outcomes = save(_pending(table, loads), f"{folder}/outcomes")
         stored = table.read_near(outcomes.where(F.col("outcome") == LOADED))
         merged = save(_merge(_loaded_rows(loads, outcomes), stored), f"{folder}/merged")
         newer = F.col("version").isNull() | (F.col("last.version") >= F.col("version"))
@@ -121,7 +131,11 @@ def upsert_counts(loads: Loads, stored: DataFrame) -> DataFrame:
     outcomes = loads.headers.withColumn("outcome", _outcome("skip"))
     merged = _merge(_loaded_rows(loads, outcomes), stored)
     return _count_inserts(outcomes.where(F.col("outcome") != FAILED), merged).select(
-        "load_id", *PERIOD_KEY, "inserted", "updated", F.col("row_count").cast("long").alias("affected")
+        "load_id",
+        *PERIOD_KEY,
+        "inserted",
+        "updated",
+        F.col("row_count").cast("long").alias("affected"),
     )
 
 
@@ -156,9 +170,11 @@ def _applied_ids(table: ChartTable, origin: str) -> DataFrame:
     return _log(table).where((F.col("origin") == origin) & applied).select("load_id")
 
 
-def _pending(table: ChartTable, loads: Loads) -> DataFrame:
+def _pending(table: ChartTable, loads: Loads, on_empty: OnEmpty = "skip") -> DataFrame:
+    """The loads that are not applied yet, with the outcome that their verdict leads to."""
     table.recover()
-    return loads.headers.join(_applied_ids(table, loads.origin), "load_id", "left_anti")
+    waiting = loads.headers.join(_applied_ids(table, loads.origin), "load_id", "left_anti")
+    return waiting.withColumn("outcome", _outcome(on_empty))
 
 
 def _loaded_rows(loads: Loads, outcomes: DataFrame) -> DataFrame:
@@ -182,7 +198,9 @@ def _merge(incoming: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _count_inserts(outcomes: DataFrame, merged: DataFrame) -> DataFrame:
-    inserts = merged.groupBy(F.col("inserted_by").alias("load_id")).agg(F.count("*").alias("inserted"))
+    inserts = merged.groupBy(F.col("inserted_by").alias("load_id")).agg(
+        F.count("*").alias("inserted")
+    )
     applied = F.when(F.col("outcome") == LOADED, F.col("row_count")).otherwise(0)
     counted = outcomes.join(inserts, "load_id", "left").fillna(0, ["inserted"])
     return counted.withColumn("updated", applied - F.col("inserted"))

@@ -115,7 +115,9 @@ class Warehouse:
         widest = max((raw_schema(site) for site in SITES), key=len).add("reason", "string")
         return union_sources(
             *(
-                self.table(site).report("rejected_rows", widest).withColumn("site", F.lit(site.name))
+                self.table(site)
+                .report("rejected_rows", widest)
+                .withColumn("site", F.lit(site.name))
                 for site in SITES
             )
         )

@@ -1,4 +1,4 @@
-"""Repairs of a raw table. They rewrite only the weeks that need it and report what they took out."""
+"""Repairs of a raw table. They rewrite only flawed partitions and report what they took out."""
 
 from __future__ import annotations
 

@@ -24,6 +24,7 @@ from chartspark.workspace import Folders, read_folders
 Reports = Mapping[str, DataFrame]
 
 _HASH_BUCKETS = 16
+_PART = StructField("part", StringType())
 _CREATE, _APPEND, _REPLACE = "create", "append", "replace"
 # Staged rows go into the table, or stay behind as the record of what the write changed.
 _LIVE, _ADDED, _REMOVED = "live", "added", "removed"
@@ -82,7 +83,9 @@ class PartitionedTable:
         return bool(self.writes())
 
     def read(self) -> DataFrame:
-        return self._stored().drop("part")
+        """The whole table. An unwritten one is an empty folder, so views over it fill later."""
+        self._folders.make(self.path)
+        return self.spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
 
     def read_near(self, keys: DataFrame) -> DataFrame:
         """Only the partitions in which rows with these keys can lie."""
@@ -103,8 +106,8 @@ class PartitionedTable:
     def create(self, rows: DataFrame, reports: Reports | None = None) -> None:
         """Start the table anew, in place of any earlier rows and reports."""
         self.recover()
-        staged = self._clustered(rows, self.partition_for_new(rows)).withColumn("role", F.lit(_LIVE))
-        self._commit(_CREATE, staged, self.partitions(), reports)
+        staged = self._clustered(rows, self.partition_for_new(rows))
+        self._commit(_CREATE, staged.withColumn("role", F.lit(_LIVE)), self.partitions(), reports)
 
     def append(self, rows: DataFrame, reports: Reports | None = None) -> None:
         """Add rows by column name, without rewriting any stored file."""
@@ -157,7 +160,7 @@ class PartitionedTable:
             self._written_here |= filled
 
     def _move_in(self, write: str) -> None:
-        """Each rename takes something out of the stage, so repeating this does only what is left."""
+        """Each rename takes something out of the stage, so a repeat does only what is left."""
         stored = set(self.partitions())
         for part in self._partitions_in(self._live(write)):
             source, target = f"{self._live(write)}/part={part}", f"{self.path}/part={part}"
@@ -176,22 +179,20 @@ class PartitionedTable:
                 self.spark.catalog.refreshTable(name)
 
     def _clustered(self, rows: DataFrame, partition: Column) -> DataFrame:
-        """Rebalancing gives small partitions one file each and splits large ones over many tasks."""
+        """Rebalancing gives a small partition one file and spreads a large one over tasks."""
         return rows.to(self.schema).withColumn("part", partition).hint("rebalance", "part")
 
     def _additions(self, rows: DataFrame, partition: Column) -> DataFrame:
-        return self._clustered(rows, partition).withColumn("role", F.explode(F.lit([_LIVE, _ADDED])))
+        both_roles = F.explode(F.lit([_LIVE, _ADDED]))
+        return self._clustered(rows, partition).withColumn("role", both_roles)
 
     def _count_by_partition(self, keys: DataFrame) -> dict[str, int]:
         """Partitions are few: one per calendar unit, or one per hash bucket."""
         return dict(keys.groupBy(self.partition()).count().collect())
 
-    def _stored(self, parts: Collection[str] | None = None) -> DataFrame:
-        if parts is None:
-            folders = [self.path] if self.exists() else []
-        else:
-            folders = [f"{self.path}/part={part}" for part in self.partitions() if part in parts]
-        reader = self.spark.read.schema(StructType([*self.schema, StructField("part", StringType())]))
+    def _stored(self, parts: Collection[str]) -> DataFrame:
+        folders = [f"{self.path}/part={part}" for part in self.partitions() if part in parts]
+        reader = self.spark.read.schema(StructType([*self.schema, _PART]))
         return read_folders(reader.option("basePath", self.path) if folders else reader, folders)
 
     def _read_staged(self, writes: Collection[str], entry: str, schema: StructType) -> DataFrame:

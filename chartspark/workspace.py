@@ -17,6 +17,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_intermediates: list[str] = []
+
 
 class Folders:
     """The few file operations that the jobs need, on the Hadoop file system that holds `root`."""
@@ -66,6 +68,20 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def intermediate_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path for data that a returned DataFrame goes on reading."""
+    folder = new_folder(spark, purpose)
+    _intermediates.append(folder)
+    return folder
+
+
+def release_intermediates(spark: SparkSession) -> None:
+    """Remove the intermediate folders that this process has made, once its results are saved."""
+    while _intermediates:
+        folder = _intermediates.pop()
+        Folders(spark, folder).remove(folder)
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A new folder on shared storage that is removed again when the block ends."""
@@ -84,7 +100,7 @@ def save(rows: DataFrame, path: str) -> DataFrame:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once, into the shared folder, for a result that is read several times."""
-    return save(rows, new_folder(rows.sparkSession, purpose))
+    return save(rows, intermediate_folder(rows.sparkSession, purpose))
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:

@@ -135,7 +135,9 @@ def _runs_and_pages(draw):
                 status = draw.choice([200] * 8 + [None, 503])
                 minute = options["minute"] + draw.choice([0, 5, 180, 181, -1])
                 pages.append(
-                    page(next(page_ids), site, any_html(site), run_id, market, number, status, minute)
+                    page(
+                        next(page_ids), site, any_html(site), run_id, market, number, status, minute
+                    )
                 )
         if draw.random() < 0.05:
             pages.append(page(next(page_ids), "bugs", any_html("bugs"), draw.choice([run_id, -1])))

@@ -1,10 +1,11 @@
 """Building small inputs and comparing results."""
 
+import re
 import uuid
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -54,6 +55,22 @@ def batch(batch_id, site, records, basedt="20250602", minute=0, chart_id=1):
     return dict(zip(SCHEMAS["load_batches"].names, values))
 
 
+def real_date(basedt):
+    try:
+        return date.fromisoformat(basedt) if re.fullmatch("[0-9]{8}", basedt or "") else None
+    except ValueError:
+        return None
+
+
+def monday_of(basedt):
+    day = real_date(basedt)
+    return day and f"{day - timedelta(day.weekday()):%Y%m%d}"
+
+
+def artists_of(credit):
+    return {name.strip(" ").upper() for name in (credit or "").split(",")} - {""}
+
+
 def by_table(entries):
     return {site.table: [row for row in entries if row["site"] == site.name] for site in SITES}
 
@@ -77,7 +94,8 @@ def write_tables(folder, **tables):
         if name in tables or not path.exists():
             path.mkdir(parents=True, exist_ok=True)
             rows = pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(schema))
-            pq.write_table(rows, path / f"{uuid.uuid4().hex}.parquet")
+            pq.write_table(rows, path / "_incoming")
+            (path / "_incoming").rename(path / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 
@@ -85,6 +103,10 @@ def stored(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def stored_entries(data_dir):
+    return [{"site": site.name, **row} for site in SITES for row in stored(data_dir, site.table)]
+
+
 def duck(data_dir, query):
     """The result of DuckDB SQL over a data folder, as an Arrow table."""
     with duckdb.connect() as connection:
@@ -107,7 +129,9 @@ def bag(rows, *columns):
         return [row[name] for name in columns or row] if isinstance(row, dict) else row
 
     return Counter(
-        tuple(float(f"{value:.10g}") if isinstance(value, float) else value for value in values(row))
+        tuple(
+            float(f"{value:.10g}") if isinstance(value, float) else value for value in values(row)
+        )
         for row in dicts(rows)
     )
 

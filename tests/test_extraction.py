@@ -60,7 +60,9 @@ def test_bugs_drops_incomplete_items_and_a_bad_rank_costs_the_page(spark):
 
 
 def test_genie_removes_the_first_badge_and_any_flaw_breaks_the_page(spark):
-    good = html.genie_item(1, "<span>19<span>+</span></span>\n Lo\nng <span>Mix</span>", "Ann", None)
+    good = html.genie_item(
+        1, "<span>19<span>+</span></span>\n Lo\nng <span>Mix</span>", "Ann", None
+    )
     assert parse(
         spark,
         "genie",
@@ -252,5 +254,9 @@ def test_layout_drift_tells_a_redesign_from_an_empty_page_and_from_decoration(sp
     layouts = extraction.page_layout_drift(spark, write_tables(tmp_path, chart_pages=saved))
     assert_rows(
         layouts.select("verdict", "pages", "silent_pages", "row_count", "new_marks"),
-        [("usual", 10, 0, 100, ""), ("redesigned", 2, 2, 0, "class=tile-#"), ("empty", 1, 0, 0, "")],
+        [
+            ("usual", 10, 0, 100, ""),
+            ("redesigned", 2, 2, 0, "class=tile-#"),
+            ("empty", 1, 0, 0, ""),
+        ],
     )
