@@ -21,10 +21,9 @@ def page_layouts(pages: DataFrame, usual_share: float = 0.9) -> DataFrame:
     Optional decoration, such as a badge, is neither and so starts no new layout. `verdict` is:
 
     - `usual` or `variant`: the marks are the usual ones, or differ but rows still come out;
-    - `redesigned`: the marks differ, and the pages hold a list from which nothing is extracted;
+    - `redesigned`: the marks differ, and `silent_pages` hold a list but were taken for empty;
+    - `broken`: the marks differ and the list is lost, but extraction reports these pages itself;
     - `empty`: the marks differ because the pages hold no list.
-
-    `silent_pages` counts the pages that hold a list but were taken for empty, without an error.
     """
     marked = (
         drop_unavailable_pages(pages)
@@ -63,7 +62,8 @@ def page_layouts(pages: DataFrame, usual_share: float = 0.9) -> DataFrame:
     verdict = (
         F.when((F.col("missing_marks") == "") & (F.col("new_marks") == ""), "usual")
         .when(F.col("pages_with_rows") > 0, "variant")
-        .when(F.col("pages_with_list") > 0, "redesigned")
+        .when(F.col("silent_pages") > 0, "redesigned")
+        .when(F.col("pages_with_list") > 0, "broken")
         .otherwise("empty")
     )
     return (

@@ -58,7 +58,7 @@ def chart_exit_prediction(entries: DataFrame, cutoff: date) -> Prediction:
 
     later = placings.where(F.col("week") >= cutoff)
     scored = training.with_chance(later, model, _features(), "exit_chance")
-    rows = scored.select(*_PLACING, "exited", "exit_chance")
+    rows = materialize(scored.select(*_PLACING, "exited", "exit_chance"), "exit-chances")
     return Prediction(rows, training.chance_quality(rows, "exit_chance", F.col("exited")))
 
 

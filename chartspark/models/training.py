@@ -26,7 +26,7 @@ class Prediction(NamedTuple):
 
 def fit_chance(examples: DataFrame, features: Features, outcome: Column) -> LogisticRegressionModel:
     training = _training_rows(examples, features, outcome, F.lit(1), prior_labels=[0.0, 1.0])
-    return LogisticRegression(regParam=_RIDGE, tol=1e-4, family="binomial").fit(training)
+    return LogisticRegression(regParam=_RIDGE, maxIter=30, family="binomial").fit(training)
 
 
 def fit_value(

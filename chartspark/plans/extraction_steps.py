@@ -80,7 +80,7 @@ def field_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_to_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those ranks and titles as the raw table would store them, and whether a title was cut."""
+    """Each spotify item's rank and title as they would be stored, and whether the title was cut."""
     title = text.strip_text(F.col("title"))
     return field_fallback(spark, data_dir).select(
         *_ITEM,

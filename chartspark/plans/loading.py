@@ -25,6 +25,7 @@ from chartspark.plans.common import (
 )
 from chartspark.sites import BILLBOARD, BUGS, GENIE, SITES, SPOTIFY, OnEmpty, Site
 from chartspark.sources import loads
+from chartspark.sources.runs import runs_without_period
 from chartspark.sources.tables import read_pages, read_table
 from chartspark.warehouse import loading, repairs
 from chartspark.warehouse.leaderboard import Leaderboard
@@ -76,11 +77,15 @@ def genie_daily_monthly_ingest(
     run_date: date | None = None,
     grains: Sequence[str] = ("D", "M"),
 ) -> DataFrame:
-    """Load genie's daily and monthly charts, each into a table of its own."""
+    """Load genie's daily and monthly charts, each into a table of its own.
+
+    The cumulative chart has no period: asking for it is an error, and its runs are reported.
+    """
     warehouse = open_warehouse(spark, out_dir)
     tables = [warehouse.table(GENIE, grain) for grain in grains]
     runs, pages = read_table(spark, data_dir, "crawl_runs"), read_pages(spark, data_dir)
     run_together(spark, lambda table: loading.ingest_runs(table, runs, pages, run_date), tables)
+    write_report(warehouse.root, "rejected_runs", runs_without_period(runs))
     return union_sources(*(t.rows().select(F.lit(t.grain).alias("grain"), "*") for t in tables))
 
 

@@ -78,3 +78,14 @@ SELECT coalesce(a.music_name, b.music_name) AS music_name,
 FROM earlier a FULL JOIN later b ON a.music_name IS NOT DISTINCT FROM b.music_name
     AND a.artist_name IS NOT DISTINCT FROM b.artist_name
 """
+
+REPAIR_REPEATED_LOADS = f"""
+SELECT {_ROW}, count(*) - 1 AS removed_copies FROM bugs_weekly_chart GROUP BY ALL
+"""
+
+REALIGN_WEEK_KEYS = f"""
+SELECT site, strftime(week_start, '%Y%m%d') AS basedt, music_id, music_name, music_rank,
+    artist_name, chart_id, e.basedt AS source_basedt
+FROM {sql.ENTRIES} e WHERE site IN ('billboard', 'bugs')
+QUALIFY chart_date = min(chart_date) OVER (PARTITION BY site, chart_id, week_start)
+"""

@@ -125,13 +125,13 @@ def weekly_mean_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_within(spark: SparkSession, data_dir: str, dense: bool = False) -> DataFrame:
-    """The all-market means ranked within their date, with gaps after ties."""
+    """Each date's songs ranked by mean points over all markets, with gaps after ties."""
     means = weekly_mean_points(spark, data_dir)
     return ranking.rank_within(means, ["chart_date"], "avg_score", dense=dense)
 
 
 def dense_rank_within(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The all-market means ranked within their date, without gaps."""
+    """Each date's songs ranked by mean points over all markets, without gaps after ties."""
     return rank_within(spark, data_dir, dense=True)
 
 
@@ -188,7 +188,7 @@ def week_spine(spark: SparkSession, data_dir: str, as_of: date | None = REPORT_D
 def week_of_month(
     spark: SparkSession, data_dir: str, as_of: date | None = REPORT_DATE
 ) -> DataFrame:
-    """Those Mondays and their counts, numbered within their month."""
+    """The dashboard's Mondays with their entry counts, numbered within their month."""
     return calendar.week_of_month(week_spine(spark, data_dir, as_of))
 
 
@@ -202,7 +202,7 @@ def calendar_join(
 def display_labels(
     spark: SparkSession, data_dir: str, as_of: date | None = REPORT_DATE
 ) -> DataFrame:
-    """The site, week and rank captions of those entries."""
+    """The site, week and rank captions of every entry on the dashboard's calendar."""
     spine = calendar.week_of_month(calendar.week_spine(spark, as_of))
     return calendar.calendar_join(union_sources(spark, data_dir), spine).select(
         *_ENTRY,

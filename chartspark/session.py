@@ -19,6 +19,9 @@ SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "2048",
     # Recording the Python call site of every expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loads, streams and iterations run the same few plans again and again: compile each once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

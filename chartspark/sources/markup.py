@@ -14,8 +14,6 @@ from xml.etree.ElementTree import Element, SubElement
 
 import pyarrow as pa
 
-from chartspark.sites import SPOTIFY
-
 Item = dict[str, object]
 
 # A field is null if its element is missing, and empty if the element is.
@@ -33,12 +31,13 @@ ITEMS = pa.list_(
     )
 )
 
-_TAG_BODY = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*"""
-# One piece of markup (a comment, a whole script or style, a tag) and the text that follows it.
-_TOKEN = re.compile(
-    rf"(<!--.*?(?:-->|\Z)|<(script|style)(?=[\s>]).*?(?:</\2\s*>|\Z)|<[/!?a-z]{_TAG_BODY}>?|\A)"
-    r"([^<]*(?:<(?![/!?a-z])[^<]*)*)",
-    re.ASCII | re.DOTALL | re.IGNORECASE,
+_MARKUP = re.compile(
+    r"""(<(?:
+        !--.*?(?:-->|\Z)                                            # a comment
+      | ((?i:script|style))(?=[\s>]).*?(?:</(?i:\2)\s*>|\Z)         # code, which holds no elements
+      | [/!?a-zA-Z][^>=]*+(?:=\s*(?:"[^"]*"|'[^']*')?[^>=]*+)*+>?   # a tag; quotes may hold a >
+    ))""",
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _TAG_NAME = re.compile(r"</?([a-zA-Z][^\s/>]*)")
 _ATTRIBUTE = re.compile(r"""([^\s=/>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
@@ -47,7 +46,6 @@ _COMMENT = "!"
 _CHILDLESS = frozenset(
     "area base br col embed hr img input link meta script source style track wbr".split()
 )
-_STORED_TITLE_LENGTH = SPOTIFY.title_length
 
 
 def _read_tag(markup: str) -> tuple[str, dict[str, str] | None, bool]:
@@ -67,7 +65,8 @@ def _read_tag(markup: str) -> tuple[str, dict[str, str] | None, bool]:
 def element_tree(html: str) -> Element:
     """The page as a tree. A page repeats a few dozen tags, so each is read only once."""
     path, known_tags = [Element("#page")], {}
-    for markup, _, text in _TOKEN.findall(html):
+    pieces = _MARKUP.split(html)
+    for markup, text in zip(pieces[1::3], pieces[3::3]):
         tag = known_tags.get(markup) or known_tags.setdefault(markup, _read_tag(markup))
         name, attributes, opens = tag
         if opens:
@@ -193,8 +192,8 @@ def _track_fields(row: Element, cell: Element) -> Item:
             if node.tag == "a" or (node.tag == "span" and _first(node.iter("a")) is None)
         ]
     else:
-        stored_title = (fields.get("spare_title") or "").strip()[:_STORED_TITLE_LENGTH]
-        fields["artist"] = _line_below(row, cell, stored_title if heading is None else heading)
+        title = (fields["spare_title"] or "").strip() if heading is None else heading
+        fields["artist"] = _line_below(row, cell, title)
     return fields
 
 
@@ -203,7 +202,7 @@ def _line_below(row: Element, cell: Element, title: Element | str) -> str | None
     pending: list[tuple[Element | None, Element | str]] = [(None, cell)]
     while pending:
         holder, node = pending.pop()
-        if node == title:
+        if (node.strip() if isinstance(node, str) else node) == title:
             family = _first(parent for parent in row.iter() if holder in parent)
             later = family[list(family).index(holder) + 1 :]
             return _text(_first(sibling for sibling in later if sibling.tag != _COMMENT))

@@ -38,6 +38,13 @@ def run_period() -> Column:
     return format_chart_date(day)
 
 
+def runs_without_period(runs: DataFrame) -> DataFrame:
+    """The genie runs that no table can take, such as those of the cumulative chart."""
+    reason = F.format_string("grain %s has no period to store a chart under", "grain")
+    refused = runs.where((F.col("site") == GENIE.name) & run_period().isNull())
+    return refused.withColumn("reason", reason)
+
+
 def page_manifest(runs: DataFrame, templates: DataFrame) -> DataFrame:
     """The pages that each run other than a backfill must fetch, with period key and address."""
     site, run_date = F.col("site"), F.col("run_date")

@@ -19,7 +19,7 @@ from chartspark.operators.joins import lookup
 from chartspark.operators.ranking import rank_overall
 from chartspark.sites import SITES, SONG
 from chartspark.warehouse.raw import Warehouse
-from chartspark.warehouse.table import PartitionedTable, by_hash
+from chartspark.warehouse.table import PartitionedTable, by_hash, is_creation
 from chartspark.workspace import save, scratch_folder
 
 # Counting entries tells a song that totals zero from one that is gone, and from one without ranks.
@@ -29,6 +29,8 @@ _COUNTED = "counted"
 
 
 class Leaderboard:
+    """The stored totals per reconciled song, in the warehouse's `analytics` folder."""
+
     def __init__(self, warehouse: Warehouse, rules: DataFrame) -> None:
         self.spark = warehouse.spark
         self.warehouse = warehouse
@@ -52,10 +54,11 @@ class Leaderboard:
         inputs = {self._rules_id(), *(write for table in raw_tables for write in table.writes())}
         log = self.table.report(_COUNTED, StructType.fromDDL("input string"))
         counted = {row.input for row in log.collect()}
-        if not counted or not counted <= inputs:
+        fresh = inputs - counted
+        if not counted or not counted <= inputs or any(map(is_creation, fresh)):
             totals = _sum_by_song(self._tally(self.warehouse.raw_tables().values()))
             self.table.create(totals, self._as_counted(inputs))
-        elif fresh := inputs - counted:
+        elif fresh:
             added, removed = zip(*(table.changes(fresh) for table in raw_tables))
             self._add(_sum_by_song(self._tally(added), _negated(self._tally(removed))), fresh)
 

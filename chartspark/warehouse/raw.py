@@ -37,9 +37,9 @@ def unversioned(history: DataFrame) -> DataFrame:
 class ChartTable(PartitionedTable):
     """One site's raw table, partitioned by time so that a load rewrites only what it touches.
 
-    A large table has one partition per week; a small one has fewer, to avoid tiny files. The
-    partition is derived from `basedt` and is not `basedt` itself, because folder names cannot tell
-    null from empty text and because every malformed key would get a folder of its own.
+    A large table has one partition per week; a small one has fewer, to avoid tiny files, until it
+    has grown and is compacted. The partition is derived from `basedt` and is not `basedt` itself,
+    because folder names cannot tell null from empty text and every bad key would get its own.
     """
 
     def __init__(self, spark: SparkSession, root: str, site: Site, grain: str = "W") -> None:
@@ -74,6 +74,8 @@ class ChartTable(PartitionedTable):
 
 
 class Warehouse:
+    """The tables under `root`. Opening one changes nothing."""
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
@@ -128,8 +130,8 @@ class Warehouse:
         The tables are external, so declaring one again never deletes its files.
         """
         for namespace in NAMESPACES:
-            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION :location",
-                           {"location": f"{self.root}/{namespace}"})
+            statement = f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION :location"
+            self.spark.sql(statement, {"location": f"{self.root}/{namespace}"})
         for site in sites:
             name = f"{RAW_NAMESPACE}.{site.table}"
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")

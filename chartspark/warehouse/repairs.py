@@ -28,8 +28,12 @@ def repair_repeated_loads(table: ChartTable) -> None:
     counted = table.read().groupBy(*columns).agg((F.count("*") - 1).alias("removed_copies"))
     with scratch_folder(table.spark, "repair") as folder:
         repeated = save(counted.where(F.col("removed_copies") > 0), folder)
-        copies = lookup(table.read_near(repeated), repeated, columns, "left_semi")
-        survivors = copies.groupBy(*columns).agg(F.max("version").alias("version"))
+        survivors = (
+            table.read_near(repeated)
+            .groupBy(*columns)
+            .agg(F.max("version").alias("version"), F.count("*").alias("copies"))
+            .where(F.col("copies") > 1)
+        )
         table.replace(repeated.select(*columns), survivors, {"removed_copies": repeated})
 
 

@@ -41,6 +41,11 @@ def by_hash(*keys: str) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(_HASH_BUCKETS)).cast("string")
 
 
+def is_creation(write: str) -> bool:
+    """Whether a write started its table anew. Such a write records no changes."""
+    return write.endswith(_CREATE)
+
+
 class PartitionedTable:
     """The table at `path`. `partition` computes a row's partition name from its columns.
 
@@ -61,7 +66,9 @@ class PartitionedTable:
         self.catalog_names = catalog_names
         self._partition = partition
         self._folders = Folders(spark, path)
+        # The partitions that this object wrote whole, as long as nobody else has written since.
         self._written_here: set[str] = set()
+        self._last_write: str | None = None
 
     def partition(self) -> Column:
         return self._partition
@@ -76,7 +83,7 @@ class PartitionedTable:
     def writes(self) -> list[str]:
         """The ids of the writes since the table was last created, oldest first."""
         staged = self._writes_with("_STAGED")
-        created = max((write for write in staged if write.endswith(_CREATE)), default="")
+        created = max(filter(is_creation, staged), default="")
         return [write for write in staged if write >= created]
 
     def exists(self) -> bool:
@@ -137,47 +144,69 @@ class PartitionedTable:
         """Make `rows`, which hold each key once, the table's rows for their keys."""
         self.replace(rows.select(*key), rows)
 
+    def compact(self) -> None:
+        """Rewrite all rows into well-sized files and partitions. Rows and reports stay the same."""
+        self.recover()
+        staged = self._clustered(self.read(), self.partition_for_new(self.read()))
+        self._commit(_REPLACE, staged.withColumn("role", F.lit(_LIVE)), self.partitions(), None)
+
     def recover(self) -> None:
         """Finish a write that stopped half-way. Call this before reading in order to write."""
         for write in sorted(set(self.writes()) - set(self._writes_with("_DONE"))):
+            self._written_here.clear()
             self._move_in(write)
 
     def _commit(
         self, kind: str, staged: DataFrame, replaced: Collection[str], reports: Reports | None
     ) -> None:
-        write = f"{len(self._writes_with('_STAGED')):08d}-{uuid.uuid4().hex[:12]}-{kind}"
+        earlier = self._writes_with("_STAGED")
+        if self._last_write not in earlier[-1:]:
+            self._written_here.clear()
+        write = f"{len(earlier):08d}-{uuid.uuid4().hex[:12]}-{kind}"
         folder = self._folder(write)
         part = F.when(F.col("role") == _LIVE, F.col("part")).otherwise("all")
         staged.withColumn("part", part).write.partitionBy("role", "part").parquet(f"{folder}/rows")
         filled = set(self._partitions_in(self._live(write)))
         for emptied in set(replaced) - filled:
-            self._folders.make(f"{self._live(write)}/part={emptied}")
+            self._folders.mark(f"{folder}/emptied/part={emptied}")
         for name, report in (reports or {}).items():
             report.write.parquet(f"{folder}/{name}")
+        if self._writes_with("_STAGED") != earlier:
+            raise RuntimeError(f"Another job wrote to {self.path} meanwhile. Run this one again.")
         self._folders.mark(f"{folder}/_STAGED")
         self._move_in(write)
+        self._last_write = write
         if kind != _APPEND:
             self._written_here |= filled
 
     def _move_in(self, write: str) -> None:
-        """Each rename takes something out of the stage, so a repeat does only what is left."""
+        """Each step takes something out of the stage or the table, so a repeat does the rest."""
         stored = set(self.partitions())
+        for part in stored.intersection(self._partitions_in(f"{self._folder(write)}/emptied")):
+            self._retire(part, write)
         for part in self._partitions_in(self._live(write)):
             source, target = f"{self._live(write)}/part={part}", f"{self.path}/part={part}"
-            if part in stored and write.endswith(_APPEND):
+            if part not in stored:
+                self._folders.move(source, target)
+            elif write.endswith(_APPEND):
                 for file in self._folders.find(f"{source}/*.parquet"):
                     self._folders.move(file, f"{target}/{file.rpartition('/')[2]}")
-                continue
-            if part in stored and part in self._written_here:
-                self._folders.remove(target)
-            elif part in stored:
-                self._folders.move(target, f"{self._folder(write)}/replaced/part={part}")
-            self._folders.move(source, target)
+            else:
+                self._retire(part, write)
+                self._folders.move(source, target)
         self._folders.mark(f"{self._folder(write)}/_DONE")
         for name in self.catalog_names:
             if self.spark.catalog.tableExists(name):
                 self.spark.catalog.refreshTable(name)
 
+    def _retire(self, part: str, write: str) -> None:
+        """Keep an earlier run's partition; remove one that this very object has written."""
+        folder = f"{self.path}/part={part}"
+        if part in self._written_here:
+            self._folders.remove(folder)
+        else:
+            self._folders.move(folder, f"{self._folder(write)}/replaced/part={part}")
+
     def _clustered(self, rows: DataFrame, partition: Column) -> DataFrame:
         """Rebalancing gives a small partition one file and spreads a large one over tasks."""
         return rows.to(self.schema).withColumn("part", partition).hint("rebalance", "part")

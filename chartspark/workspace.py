@@ -57,7 +57,7 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="chartspark-"))
     return context.getCheckpointDir()

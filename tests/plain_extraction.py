@@ -136,16 +136,16 @@ def _spotify_names(track):
     titles = headings + track.all("strong") + track.all("div", Node.text)
     if not titles:
         return None
-    title = titles[0].text()[:100]
+    title = titles[0].text()
     credit = track.first("div", lambda node: "StyledArtistsTruncatedDiv" in node.get("class"))
     if credit:
         parts = credit.all("", lambda n: n.tag == "a" or n.tag == "span" and not n.first("a"))
     else:
         holders = [heading.parent for heading in headings]
-        holders += [parent for parent, part in track.walk() if part == title]
+        holders += [parent for parent, part in track.walk() if str(part).strip() == title]
         family = holders[0].parent.children() if holders else []
         parts = [after for node, after in zip(family, family[1:]) if node is holders[0]]
-    return title, ", ".join(dict.fromkeys(filter(None, map(Node.text, parts))))[:100]
+    return title[:100], ", ".join(dict.fromkeys(filter(None, map(Node.text, parts))))[:100]
 
 
 _SITES = {"billboard": _billboard, "bugs": _bugs, "genie": _genie, "spotify": _spotify}

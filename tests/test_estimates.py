@@ -32,10 +32,12 @@ def trigrams(text):
 
 
 def similar_pairs(grams):
-    for a, b in combinations(sorted(grams), 2):
-        shared = len(grams[a] & grams[b])
-        either = len(grams[a]) + len(grams[b]) - shared
-        if 10 * shared >= 7 * either:
+    """All pairs, compared as bit sets."""
+    bits = {gram: 1 << index for index, gram in enumerate(set().union(*grams.values()))}
+    sets = [(key, sum(map(bits.get, grams[key])), len(grams[key])) for key in sorted(grams)]
+    for (a, bits_a, size_a), (b, bits_b, size_b) in combinations(sets, 2):
+        shared = (bits_a & bits_b).bit_count()
+        if 10 * shared >= 7 * (either := size_a + size_b - shared):
             yield a, b, shared / either
 
 

@@ -92,7 +92,9 @@ def test_spotify_fallbacks(spark):
         title("D") + "<!-- note --><p> Bo </p>": ("D", "Bo"),
         "<strong>E</strong><p>Cy</p>": ("E", "Cy"),
         title("&amp;" + "x" * 119) + ann: ("&" + "x" * 99, "Ann"),
-        "<strong> Padded </strong><p>Cy</p>": None,
+        "<strong> Padded </strong><p>Cy</p>": ("Padded", "Cy"),
+        f"<strong>{'y' * 120}</strong><p>Cy</p>": ("y" * 100, "Cy"),
+        "<strong>Two <i>nodes</i></strong><p>Cy</p>": None,
         title("F") + credit("") + "<p>Bo</p>": None,
         title("N/A") + ann: None,
         title("G"): None,

@@ -43,9 +43,12 @@ def test_daily_and_monthly_charts_get_tables_of_their_own(spark, data_dir, tmp_p
     assert not Warehouse(spark, str(tmp_path)).table(GENIE).exists()
 
 
-def test_the_cumulative_chart_is_rejected(spark, awkward_dir):
+def test_the_cumulative_chart_is_rejected(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", crawl_runs=[run(1, "genie", grain="S")])
     with pytest.raises(ValueError, match="cumulative"):
-        loading.genie_daily_monthly_ingest(spark, awkward_dir, grains=["S"])
+        loading.genie_daily_monthly_ingest(spark, data_dir, grains=["S"])
+    loading.genie_daily_monthly_ingest(spark, data_dir, str(tmp_path))
+    assert_rows(spark.read.parquet(f"{tmp_path}/reports/rejected_runs/*").select("run_id"), [(1,)])
 
 
 def test_one_run_date_at_a_time_and_a_run_whose_page_comes_late(spark, tmp_path):

@@ -2,6 +2,7 @@
 
 from itertools import count
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,6 +83,24 @@ def test_a_long_run_does_not_pile_up_copies_of_its_own_partitions(spark, tmp_pat
     assert not data_files(tmp_path, "_writes/*/replaced/*/*.parquet")
 
 
+def test_a_partition_that_another_job_has_added_to_is_kept(spark, tmp_path):
+    table = open_table(spark, tmp_path)
+    table.create(frame(spark, COLUMNS, HISTORY))
+    append_some(open_table(spark, tmp_path))
+    before = data_files(tmp_path)
+    replace_some(table)
+    assert before <= data_files(tmp_path) | data_files(tmp_path, "_writes/*/replaced/*/*.parquet")
+
+
+def test_a_write_that_another_has_overtaken_is_refused(spark, tmp_path):
+    table = started_table(spark, tmp_path)
+    overtaken = Mock()
+    overtaken.write.parquet.side_effect = lambda _: append_some(open_table(spark, tmp_path))
+    with pytest.raises(RuntimeError, match="Another job"):
+        table.append(frame(spark, COLUMNS, HISTORY), {"slow_report": overtaken})
+    assert_rows(table.read(), APPENDED)
+
+
 def test_creating_again_replaces_rows_and_reports(spark, tmp_path):
     table = started_table(spark, tmp_path)
     append_some(table)
@@ -101,14 +120,17 @@ def test_a_row_outside_the_replaced_partitions_fails_the_write(spark, tmp_path):
 def test_a_stop_at_any_file_operation_leaves_all_or_nothing(
     spark, tmp_path, monkeypatch, write, expected
 ):
+    done = []
+
     def stop_after(allowed, patch):
-        calls = count()
+        done.clear()
         for name in ("mark", "move"):
 
-            def guarded(*args, operation=getattr(Folders, name)):
-                if next(calls) >= allowed:
+            def guarded(folders, path, *more, operation=getattr(Folders, name)):
+                if len(done) == allowed:
                     raise Stopped
-                operation(*args)
+                operation(folders, path, *more)
+                done.append(Path(path).name)
 
             patch.setattr(Folders, name, guarded)
 
@@ -123,6 +145,6 @@ def test_a_stop_at_any_file_operation_leaves_all_or_nothing(
             restarted = open_table(spark, table.path)
             restarted.recover()
             logged = not restarted.report("log", table.schema).isEmpty()
-            assert logged == (allowed > 0)
+            assert logged == ("_STAGED" in done)
             assert bag(restarted.read()) == bag(expected if logged else HISTORY)
     assert allowed >= 5

@@ -74,6 +74,16 @@ def test_a_large_table_is_partitioned_by_week_and_later_loads_keep_to_that(wareh
     )
 
 
+def test_compacting_a_grown_table_refines_its_partitions_and_keeps_its_log(warehouse, monkeypatch):
+    table, staged = start(warehouse, BUGS), batch(1, "bugs", [record(1, "A"), record(2, "B")])
+    load(table, staged)
+    monkeypatch.setitem(raw._ROWS_FOR_UNIT, "week", 2)
+    table.compact()
+    load(table, staged)
+    assert table.partitions() == ["week-2025-06-02"]
+    assert_rows(table.rows().select("music_name"), [("A",), ("B",)])
+
+
 @pytest.mark.parametrize(
     ("on_empty", "outcome", "charts_left"),
     [("fail", "failed", [1, 2]), ("skip", "skipped", [1, 2]), ("clear", "cleared", [2])],
@@ -181,4 +191,7 @@ def test_stored_leaderboard_equals_a_recomputation_after_every_kind_of_change(sp
             ("New", None, 99, "added"),
         ],
     )
+
+    start(warehouse, BILLBOARD, entry("billboard", "20250602", 1, "Moved in later", "Ann"))
+    assert_current([])
     assert_current([rule(1, "genie", "title", "New", "Twice")])
