@@ -41,7 +41,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in all_queries().items():
             print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
         return
-    result = _run(parser, args) if args.command == "run" else _sql(args)
+    try:
+        result = _run(args) if args.command == "run" else _sql(args)
+    except ValueError as error:
+        parser.error(str(error))
+    if args.order_by:
+        result = result.orderBy(*args.order_by)
     if args.output:
         result.write.format(args.format).option("header", True).save(args.output)
     else:
@@ -49,18 +54,21 @@ def main(argv: Sequence[str] | None = None) -> None:
     release_intermediates(result.sparkSession)
 
 
-def _run(parser: argparse.ArgumentParser, args: argparse.Namespace) -> DataFrame:
+def _run(args: argparse.Namespace) -> DataFrame:
     query = all_queries()[args.query]
     given = {name: value for name in _QUERY_OPTIONS if (value := getattr(args, name)) is not None}
-    for name in given.keys() - inspect.signature(query).parameters.keys():
-        parser.error(f"{args.query} does not take {_flag(name)}")
+    if unknown := given.keys() - inspect.signature(query).parameters.keys():
+        raise ValueError(f"{args.query} does not take {', '.join(map(_flag, sorted(unknown)))}.")
     return query(build_session(args.master), args.data_dir, **given)
 
 
 def _sql(args: argparse.Namespace) -> DataFrame:
     spark = build_session(args.master)
     if args.warehouse:
-        raw_tables = Warehouse(spark, args.warehouse).raw_tables()
+        warehouse = Warehouse(spark, args.warehouse)
+        if not any(warehouse.table(site).exists() for site in SITES):
+            raise ValueError(f"There are no raw tables in {args.warehouse}.")
+        raw_tables = warehouse.raw_tables()
     else:
         raw_tables = {site: read_table(spark, args.data_dir, site.table) for site in SITES}
     publish_views(raw_tables, read_table(spark, args.data_dir, "name_rules"), args.as_of)
@@ -79,6 +87,7 @@ def _parser() -> argparse.ArgumentParser:
         "--output", help="write the result to this new folder instead of showing it"
     )
     shared.add_argument("--format", default="parquet", choices=["parquet", "orc", "csv", "json"])
+    shared.add_argument("--order-by", nargs="+", metavar="COLUMN", help="sort the result")
     shared.add_argument("--rows", type=int, default=20, help="how many rows to show")
 
     parser = argparse.ArgumentParser(prog="chartspark", description=__doc__)

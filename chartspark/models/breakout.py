@@ -39,9 +39,8 @@ def foreign_breakout_prediction(entries: DataFrame, cutoff: date, days: int = 56
     examples = debuts.where((deadline <= cutoff) & F.col("went_abroad").isNotNull())
     model = training.fit_chance(examples, _features(), F.col("went_abroad"))
     later = debuts.where(F.col("home_debut") >= cutoff)
-    rows = training.with_chance(later, model, _features(), "breakout_chance").select(
-        "music_id", "home_debut", "went_abroad", "breakout_chance"
-    )
+    chance = training.predicted_chance(model, _features()).alias("breakout_chance")
+    rows = later.select("music_id", "home_debut", "went_abroad", chance)
     return Prediction(rows, training.chance_quality(rows, "breakout_chance", F.col("went_abroad")))
 
 

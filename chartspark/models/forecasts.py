@@ -36,11 +36,10 @@ def next_week_rank_forecast(entries: DataFrame, cutoff: date) -> Prediction:
     # Ranks move by factors, but errors are counted in places, which weighs low ranks more.
     model = training.fit_value(examples, _features(), F.log(next_rank / rank), weight=rank)
 
-    scored = training.with_value(
-        placings.where(F.col("week") >= cutoff), model, _features(), "move"
-    )
-    predicted = F.greatest(F.least(rank * F.exp("move"), F.col("depth")), F.lit(1.0))
-    rows = scored.select(*_PLACING, next_rank, predicted.alias("predicted_rank"))
+    factor = F.exp(training.predicted_value(model, _features()))
+    predicted = F.greatest(F.least(rank * factor, F.col("depth")), F.lit(1.0))
+    later = placings.where(F.col("week") >= cutoff)
+    rows = later.select(*_PLACING, next_rank, predicted.alias("predicted_rank"))
     quality = rows.agg(
         F.count(next_rank).alias("cases"),
         F.avg(F.abs(F.col("predicted_rank") - next_rank)).alias("mean_error"),
@@ -57,8 +56,8 @@ def chart_exit_prediction(entries: DataFrame, cutoff: date) -> Prediction:
     model = training.fit_chance(examples, _features(), F.col("exited"))
 
     later = placings.where(F.col("week") >= cutoff)
-    scored = training.with_chance(later, model, _features(), "exit_chance")
-    rows = materialize(scored.select(*_PLACING, "exited", "exit_chance"), "exit-chances")
+    chance = training.predicted_chance(model, _features()).alias("exit_chance")
+    rows = materialize(later.select(*_PLACING, "exited", chance), "exit-chances")
     return Prediction(rows, training.chance_quality(rows, "exit_chance", F.col("exited")))
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartspark.functions import spelling
-from chartspark.models.training import Features, Prediction, chance_quality, fit_chance, with_chance
+from chartspark.models import training
+from chartspark.models.training import Features, Prediction
 from chartspark.workspace import materialize, spread
 
 MATCH_THRESHOLD = 0.5
@@ -46,12 +47,13 @@ def profiled_pairs(pairs: DataFrame) -> DataFrame:
 
 def train_matcher(profiled: DataFrame) -> LogisticRegressionModel:
     """Fit on the training split alone."""
-    return fit_chance(profiled.where(F.col("split") == "train"), _features(), F.col("same_song"))
+    examples = profiled.where(F.col("split") == "train")
+    return training.fit_chance(examples, _features(), F.col("same_song"))
 
 
 def with_match_score(profiled: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     """Add `score`, the chance that the profiles `left` and `right` are of one song."""
-    return with_chance(profiled, model, _features(), "score")
+    return profiled.withColumn("score", training.predicted_chance(model, _features()))
 
 
 def song_match_model(pairs: DataFrame, model_path: str) -> Prediction:
@@ -60,9 +62,10 @@ def song_match_model(pairs: DataFrame, model_path: str) -> Prediction:
     train_matcher(profiled).save(model_path)
     scored = with_match_score(profiled, LogisticRegressionModel.load(model_path))
     is_match = (F.col("score") >= MATCH_THRESHOLD).alias("is_match")
+    held_out = scored.where(F.col("split") == "test")
     return Prediction(
         scored.select("pair_id", "split", "score", is_match),
-        chance_quality(scored.where(F.col("split") == "test"), "score", F.col("same_song")),
+        training.chance_quality(held_out, "score", F.col("same_song")),
     )
 
 

@@ -1,4 +1,4 @@
-"""Fitting, saving, applying and judging the linear models that the predictions use."""
+"""Fitting, applying and judging the linear models that the predictions use."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 Features = Mapping[str, Column]
 
 _RIDGE = 1e-3
+_WEIGHT_DIGITS = 5
 
 
 class Prediction(NamedTuple):
@@ -37,18 +38,21 @@ def fit_value(
     return LinearRegression(regParam=_RIDGE, weightCol="weight", solver="normal").fit(training)
 
 
-def with_chance(
-    rows: DataFrame, model: LogisticRegressionModel, features: Features, name: str
-) -> DataFrame:
-    scored = model.transform(rows.withColumn("features", _vector(features)))
-    return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))
+def predicted_value(
+    model: LinearRegressionModel | LogisticRegressionModel, features: Features
+) -> Column:
+    """The model's weighted sum as a plain expression, which needs no vectors and stays in codegen.
+
+    The weights are rounded so that a rerun gives the very same scores, in whatever order the
+    executors happened to add up their parts of the fit.
+    """
+    weights = (round(float(weight), _WEIGHT_DIGITS) for weight in model.coefficients)
+    terms = (value * weight for value, weight in zip(_values(features), weights, strict=True))
+    return sum(terms, F.lit(round(model.intercept, _WEIGHT_DIGITS)))
 
 
-def with_value(
-    rows: DataFrame, model: LinearRegressionModel, features: Features, name: str
-) -> DataFrame:
-    scored = model.transform(rows.withColumn("features", _vector(features)))
-    return scored.select(*rows.columns, F.col("prediction").alias(name))
+def predicted_chance(model: LogisticRegressionModel, features: Features) -> Column:
+    return 1 / (1 + F.exp(-predicted_value(model, features)))
 
 
 def chance_quality(rows: DataFrame, chance: str, outcome: Column) -> DataFrame:
@@ -72,10 +76,9 @@ def chance_quality(rows: DataFrame, chance: str, outcome: Column) -> DataFrame:
     )
 
 
-def _vector(features: Features) -> Column:
-    """The features as a vector, with 0 for one that a row does not have yet."""
-    values = (F.coalesce(value.cast("double"), F.lit(0.0)) for value in features.values())
-    return array_to_vector(F.array(*values))
+def _values(features: Features) -> list[Column]:
+    """The features as numbers, with 0 for one that a row does not have yet."""
+    return [F.coalesce(value.cast("double"), F.lit(0.0)) for value in features.values()]
 
 
 def _training_rows(
@@ -87,7 +90,7 @@ def _training_rows(
 ) -> DataFrame:
     """The examples and a neutral prior, so that even a one-sided history gives a model."""
     rows = examples.select(
-        _vector(features).alias("features"),
+        array_to_vector(F.array(*_values(features))).alias("features"),
         label.cast("double").alias("label"),
         weight.cast("double").alias("weight"),
     )

@@ -16,6 +16,22 @@ import pyarrow as pa
 
 Item = dict[str, object]
 
+# Where each site keeps its chart items and their fields.
+BILLBOARD_ITEM = "div.o-chart-results-list-row-container"
+BILLBOARD_FIELDS = {
+    "rank": "span.c-label.a-font-primary-bold-l",
+    "title": "h3.c-title",
+    "artist": "span.c-label.a-no-trucate.a-font-primary-s",
+}
+BUGS_TABLE = "table.list.trackList"
+BUGS_FIELDS = {"rank": "div.ranking > strong", "title": "p.title > a", "artist": "p.artist > a"}
+GENIE_DATE = ".//*[@id='inc_date']"
+GENIE_BODY = ".//*[@id='body-content']/div[4]/div/table/tbody"
+SPOTIFY_CHART = ".//div[@data-testid='charts-table']"
+SPOTIFY_RANK_LABEL = "Current position"
+SPOTIFY_TITLE_CLASS = "StyledTruncatedTitle"
+SPOTIFY_CREDIT_CLASS = "StyledArtistsTruncatedDiv"
+
 # A field is null if its element is missing, and empty if the element is.
 ITEMS = pa.list_(
     pa.struct(
@@ -85,14 +101,23 @@ def element_tree(html: str) -> Element:
     return path[0]
 
 
-def _inside(scope: Element | None, tag: str | None, *classes: str) -> Iterator[Element]:
-    """The elements below `scope` with that tag and all of those classes, in document order."""
-    wanted = set(classes)
-    for node in () if scope is None else scope.iter(tag):
-        if node is not scope and (not wanted or wanted.issubset(node.get("class", "").split())):
+def _all(scope: Element | None, selector: str) -> Iterator[Element]:
+    """The elements below `scope` that match `tag.class.class`, in document order."""
+    tag, *classes = selector.split(".")
+    for node in () if scope is None else scope.iter(tag or None):
+        if node is not scope and set(classes).issubset(node.get("class", "").split()):
             yield node
 
 
+def _find(scope: Element | None, selector: str) -> Element | None:
+    """The first match of such a selector, or of `parent > child`."""
+    parent, _, own = selector.rpartition(" > ")
+    if not parent:
+        return _first(_all(scope, own))
+    children = set(chain.from_iterable(_all(scope, parent)))
+    return _first(node for node in _all(scope, own) if node in children)
+
+
 def _first(nodes: Iterable[Element]) -> Element | None:
     return next(iter(nodes), None)
 
@@ -101,58 +126,37 @@ def _text(node: Element | None) -> str | None:
     return None if node is None else "".join(node.itertext())
 
 
-def _own_texts(node: Element) -> list[str]:
-    """The text nodes directly in `node`."""
-    return [text for text in (node.text, *(child.tail for child in node)) if text]
-
-
 def _billboard_items(page: Element) -> list[Item]:
     return [
-        {
-            "rank": _text(_first(_inside(item, "span", "c-label", "a-font-primary-bold-l"))),
-            "title": _text(_first(_inside(item, "h3", "c-title"))),
-            "artist": _text(
-                _first(_inside(item, "span", "c-label", "a-no-trucate", "a-font-primary-s"))
-            ),
-        }
-        for item in _inside(page, "div", "o-chart-results-list-row-container")
+        {field: _text(_find(item, selector)) for field, selector in BILLBOARD_FIELDS.items()}
+        for item in _all(page, BILLBOARD_ITEM)
     ]
 
 
 def _bugs_items(page: Element) -> list[Item]:
-    def child_of(row: Element, parent_tag: str, parent_class: str, tag: str) -> Element | None:
-        children = {child for parent in _inside(row, parent_tag, parent_class) for child in parent}
-        return _first(node for node in row.iter(tag) if node in children)
-
     def item(row: Element) -> Item:
-        title = child_of(row, "p", "title", "a")
-        return {
-            "rank": _text(child_of(row, "div", "ranking", "strong")),
-            "title": _text(title),
-            "artist": _text(child_of(row, "p", "artist", "a")),
-            "id_sources": [] if title is None else [title.get("onclick")],
-        }
+        found = {field: _find(row, selector) for field, selector in BUGS_FIELDS.items()}
+        handler = None if found["title"] is None else found["title"].get("onclick")
+        return {"id_sources": [handler], **{field: _text(node) for field, node in found.items()}}
 
-    tables = _inside(page, "table", "list", "trackList")
-    rows = dict.fromkeys(row for table in tables for row in table.iterfind(".//tbody//tr"))
-    return [item(row) for row in rows]
+    rows = (row for table in _all(page, BUGS_TABLE) for row in table.iterfind(".//tbody//tr"))
+    return [item(row) for row in dict.fromkeys(rows)]
 
 
 def _genie_items(page: Element) -> list[Item] | None:
     def item(row: Element) -> Item:
-        number, info = _first(_inside(row, None, "number")), _first(_inside(row, None, "info"))
-        found = {
-            "rank": None if number is None else _first(_own_texts(number)),
-            "artist": _text(_first(_inside(info, None, "artist"))),
-            "id_sources": [row.get("songid")],
-        }
-        title = _first(_inside(info, None, "title"))
-        if (age_badge := _first(_inside(title, "span"))) is not None:
+        info = _find(row, ".info")
+        fields = {"artist": _text(_find(info, ".artist")), "id_sources": [row.get("songid")]}
+        if (number := _find(row, ".number")) is not None:
+            own_texts = (number.text, *(child.tail for child in number))
+            fields["rank"] = next(filter(None, own_texts), None)
+        title = _find(info, ".title")
+        if (age_badge := _find(title, "span")) is not None:
             age_badge.text, age_badge[:] = None, []
-        return {**found, "title": _text(title)}
+        return {**fields, "title": _text(title)}
 
-    body = page.find(".//*[@id='body-content']/div[4]/div/table/tbody")
-    if body is None or page.find(".//*[@id='inc_date']") is None:
+    body = page.find(GENIE_BODY)
+    if body is None or page.find(GENIE_DATE) is None:
         return None
     return [item(row) for row in body.iter("tr")]
 
@@ -164,23 +168,22 @@ def _spotify_items(page: Element) -> list[Item]:
             return {}
         return {**_position_fields(_first(cells[1].iter("div"))), **_track_fields(row, cells[2])}
 
-    table = _first(_inside(page.find(".//div[@data-testid='charts-table']"), "table"))
-    return [item(row) for row in _inside(_first(_inside(table, "tbody")), "tr")]
+    body = _find(_find(page.find(SPOTIFY_CHART), "table"), "tbody")
+    return [item(row) for row in _all(body, "tr")]
 
 
 def _position_fields(box: Element | None) -> Item:
     if box is None:
         return {}
-    current = (span for span in box.iter("span") if span.get("aria-label") == "Current position")
-    return {"rank": _text(_first(current)), "spare_rank": _text(box.find("span"))}
+    labelled = (span for span in box.iter("span") if span.get("aria-label") == SPOTIFY_RANK_LABEL)
+    return {"rank": _text(_first(labelled)), "spare_rank": _text(box.find("span"))}
 
 
 def _track_fields(row: Element, cell: Element) -> Item:
     def styled(tag: str, class_part: str) -> Element | None:
         return _first(node for node in cell.iter(tag) if class_part in node.get("class", ""))
 
-    heading = styled("span", "StyledTruncatedTitle")
-    credit = styled("div", "StyledArtistsTruncatedDiv")
+    heading, credit = styled("span", SPOTIFY_TITLE_CLASS), styled("div", SPOTIFY_CREDIT_CLASS)
     fields = {"title": _text(heading), "id_sources": [link.get("href") for link in cell.iter("a")]}
     if heading is None:
         blocks = (div for div in cell.iter("div") if _text(div).strip())

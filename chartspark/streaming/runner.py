@@ -88,4 +88,4 @@ class DeliveryLog:
             for folder in self._folders.find(f"{self.path}/delivery=*")
             if before is None or int(folder.rpartition("=")[2]) < before
         ]
-        return read_folders(self.spark.read.schema(self.schema), folders)
+        return read_folders(self.spark, self.schema, folders)

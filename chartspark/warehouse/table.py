@@ -127,22 +127,15 @@ class PartitionedTable:
         Only the partitions of `keys` are read and rewritten, so `rows` must lie in them too.
         """
         self.recover()
-        touched, partition = self._count_by_partition(keys), self.partition()
-        stray = F.raise_error(F.lit("A new row lies outside the partitions that are replaced."))
-        inside = F.array_contains(F.split(F.lit(" ".join(touched)), " "), partition)
-        added = self._additions(rows, F.when(inside, partition).otherwise(stray))
-
-        removals = keys.withColumn("role", F.lit(_REMOVED))
-        if sum(touched.values()) <= MAX_BROADCAST_ROWS:
-            stored = lookup(self._stored(touched), F.broadcast(removals), keys.columns)
-        else:
-            # A shuffled join scatters each partition's rows, so they are gathered again.
-            stored = lookup(self._stored(touched), removals, keys.columns).hint("rebalance", "part")
-        self._commit(_REPLACE, stored.fillna(_LIVE, ["role"]).unionByName(added), touched, reports)
+        touched = self._count_by_partition(keys)
+        self._commit(_REPLACE, self._replacement(keys, rows, touched), touched, reports)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Make `rows`, which hold each key once, the table's rows for their keys."""
-        self.replace(rows.select(*key), rows)
+        """Make `rows`, which hold each key once, the rows for their keys. Records no changes."""
+        self.recover()
+        touched = self._count_by_partition(rows)
+        staged = self._replacement(rows.select(*key), rows, touched)
+        self._commit(_REPLACE, staged.where(F.col("role") == _LIVE), touched, None)
 
     def compact(self) -> None:
         """Rewrite all rows into well-sized files and partitions. Rows and reports stay the same."""
@@ -215,19 +208,34 @@ class PartitionedTable:
         both_roles = F.explode(F.lit([_LIVE, _ADDED]))
         return self._clustered(rows, partition).withColumn("role", both_roles)
 
+    def _replacement(self, keys: DataFrame, rows: DataFrame, touched: dict[str, int]) -> DataFrame:
+        partition = self.partition()
+        stray = F.raise_error(F.lit("A new row lies outside the partitions that are replaced."))
+        added = self._additions(
+            rows, F.when(partition.isin(list(touched)), partition).otherwise(stray)
+        )
+
+        removals = keys.withColumn("role", F.lit(_REMOVED))
+        if sum(touched.values()) <= MAX_BROADCAST_ROWS:
+            stored = lookup(self._stored(touched), F.broadcast(removals), keys.columns)
+        else:
+            # A shuffled join scatters each partition's rows, so they are gathered again.
+            stored = lookup(self._stored(touched), removals, keys.columns).hint("rebalance", "part")
+        return stored.fillna(_LIVE, ["role"]).unionByName(added)
+
     def _count_by_partition(self, keys: DataFrame) -> dict[str, int]:
         """Partitions are few: one per calendar unit, or one per hash bucket."""
         return dict(keys.groupBy(self.partition()).count().collect())
 
     def _stored(self, parts: Collection[str]) -> DataFrame:
         folders = [f"{self.path}/part={part}" for part in self.partitions() if part in parts]
-        reader = self.spark.read.schema(StructType([*self.schema, _PART]))
-        return read_folders(reader.option("basePath", self.path) if folders else reader, folders)
+        schema = StructType([*self.schema, _PART])
+        return read_folders(self.spark, schema, folders, basePath=self.path)
 
     def _read_staged(self, writes: Collection[str], entry: str, schema: StructType) -> DataFrame:
         present = (write for write in self._writes_with(entry) if write in writes)
         folders = [f"{self._folder(write)}/{entry}" for write in present]
-        return read_folders(self.spark.read.schema(schema), folders)
+        return read_folders(self.spark, schema, folders)
 
     def _folder(self, write: str) -> str:
         return f"{self.path}/_writes/{write}"

@@ -10,7 +10,8 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -112,10 +113,13 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, key)
 
 
-def read_folders(reader: DataFrameReader, folders: Sequence[str]) -> DataFrame:
+def read_folders(
+    spark: SparkSession, schema: StructType, folders: Sequence[str], **options: str
+) -> DataFrame:
     """Read any number of folders. With none, the limit lets the optimizer drop this input."""
-    rows = reader.parquet(*folders)
-    return rows if folders else rows.limit(0)
+    if not folders:
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).options(**options).parquet(*folders)
 
 
 def run_together(
