@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chartspark.functions.spelling import jaccard
 from chartspark.operators.joins import lookup
-from chartspark.workspace import materialize
+from chartspark.workspace import materialize, spread
 
 _HASHES_PER_BAND = 5
 _HASH_SEED = 20230102
@@ -33,12 +33,8 @@ def similar_sets(
     bands = 1
     if threshold < 1:
         bands = math.ceil(math.log(miss_rate) / math.log1p(-(threshold**_HASHES_PER_BAND)))
-    banded = materialize(
-        sets.select(
-            "id", F.size("grams").alias("size"), F.explode(_band_keys(bands)).alias("bucket")
-        ),
-        "bands",
-    )
+    size, bucket = F.size("grams").alias("size"), F.explode(_band_keys(bands)).alias("bucket")
+    banded = materialize(spread(sets, "id").select("id", size, bucket), "bands")
     shared = banded.groupBy("bucket").count().where(F.col("count") > 1)
     members = materialize(lookup(banded, shared, ["bucket"], "inner"), "buckets")
 

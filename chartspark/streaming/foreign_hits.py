@@ -12,11 +12,14 @@ from chartspark.operators.artists import (
     artist_roster,
     artist_semi_join,
     recent_home_chart,
+    roster_credits,
 )
 from chartspark.operators.entries import foreign_markets, require_present
+from chartspark.operators.joins import lookup
 from chartspark.sites import SPOTIFY
 from chartspark.sources.schemas import raw_schema
 from chartspark.streaming.runner import DeliveryLog, for_each_delivery
+from chartspark.workspace import save, scratch_folder
 
 
 class ForeignHits:
@@ -34,7 +37,8 @@ class ForeignHits:
         self._hits = DeliveryLog(spark, f"{folder}/hits", raw_schema(SPOTIFY))
 
     def start(self, entries: DataFrame, every: str | None = None) -> StreamingQuery:
-        return for_each_delivery(entries, self._announce, self.folder, every)
+        needed = entries.select(*self._hits.schema.names, "chart_date")
+        return for_each_delivery(needed, self._announce, self.folder, every)
 
     def read(self) -> DataFrame:
         return self._hits.read()
@@ -43,14 +47,16 @@ class ForeignHits:
         known = self._roster.read(before=delivery)
         seen = artist_roster(recent_home_chart(entries, self.as_of))
         newcomers = self._roster.write(seen.join(known, "artist", "left_anti"), delivery)
-        roster = known.unionByName(newcomers)
 
         candidates = require_present(foreign_markets(entries), "music_id", "artist_name")
-        candidates = candidates.select(*self._hits.schema.names)
-        hits = artist_semi_join(candidates, roster)
-        if not newcomers.isEmpty():
-            # A waiting entry that also credits a known artist was announced when that one joined.
-            woken = artist_semi_join(self._waiting.read(before=delivery), newcomers)
-            hits = hits.unionByName(artist_anti_join(woken, known))
-        self._hits.write(hits, delivery)
-        self._waiting.write(artist_anti_join(candidates, roster), delivery)
+        candidates = candidates.drop("chart_date")
+        with scratch_folder(entries.sparkSession, "credits") as scratch:
+            matching = save(roster_credits(candidates, known.union(newcomers)), scratch)
+            hits = lookup(candidates, matching, ["artist_name"], "left_semi")
+            if not newcomers.isEmpty():
+                # An entry that also credits a known artist was announced when that one joined.
+                woken = artist_semi_join(self._waiting.read(before=delivery), newcomers)
+                hits = hits.unionByName(artist_anti_join(woken, known))
+            self._hits.write(hits, delivery)
+            unmatched = lookup(candidates, matching, ["artist_name"], "left_anti")
+            self._waiting.write(unmatched, delivery)
