@@ -56,7 +56,7 @@ def song_chart_runs(entries: DataFrame) -> DataFrame:
     return (
         with_feed_calendar(song_series(entries), entries)
         .withColumn("starts", starts)
-        .select("*", F.posexplode("starts").alias("nth", "start"))
+        .select("*", F.posexplode_outer("starts").alias("nth", "start"))
         .withColumn("ranks", F.slice("ranks", start + 1, end - start))
         .select(
             *FEED,

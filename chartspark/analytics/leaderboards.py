@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartspark.analytics.views import all_chart_byperiod
 from chartspark.functions.dates import format_chart_date, half_year_start, period_start
 from chartspark.functions.labels import half_year_label
 from chartspark.functions.text import credit_artists
@@ -24,7 +25,7 @@ from chartspark.workspace import materialize
 PERIOD_GRAINS = ("month", "quarter", "year")
 
 
-def period_leaderboard(weekly_chart: DataFrame, k: int = 100) -> DataFrame:
+def period_leaderboard(entries: DataFrame, k: int = 100) -> DataFrame:
     """The top `k` songs of every month, quarter and year of the weekly cross-site chart."""
     periods = (
         F.struct(
@@ -33,7 +34,7 @@ def period_leaderboard(weekly_chart: DataFrame, k: int = 100) -> DataFrame:
         for grain in PERIOD_GRAINS
     )
     scores = (
-        weekly_chart.where(F.col("basedt").isNotNull())
+        all_chart_byperiod(dated(entries))
         .select("*", F.inline(F.array(*periods)))
         .groupBy("grain", "period_start", *SONG)
         .agg(
@@ -97,21 +98,25 @@ def trending_songs(entries: DataFrame, weeks: int = 4, k: int = 100) -> DataFram
 def dashboard_rollup(entries: DataFrame) -> DataFrame:
     """Entries, points, songs and credits for every combination of site, market and month.
 
-    `rolled_up` adds 4 if the site is left out, 2 for the market and 1 for the month. Rows are
-    summed per song before the cube multiplies them, and songs per credit after it, which gives
-    both distinct counts without expanding the rows again.
+    `rolled_up` adds 4 if the site is left out, 2 for the market and 1 for the month. A song's rows
+    are summed and brought together before the cube multiplies them. Summing songs per credit after
+    it gives both distinct counts without expanding the rows again.
     """
-    dimensions = ["site", "country_code", "month"]
+    dimensions = {"site": 4, "country_code": 2, "month": 1}
+    kept = {
+        name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name))
+        for name, bit in dimensions.items()
+    }
     sums = [F.sum("entries").alias("entries"), F.sum("points").alias("points")]
-    subsets = [
-        [name for bit, name in enumerate(dimensions) if not mask >> bit & 1] for mask in range(8)
-    ]
     return (
         dated(rank_cutoff(require_present(entries, *SONG)))
         .groupBy("site", "country_code", F.col("month_start").alias("month"), *SONG)
         .agg(F.count("*").alias("entries"), F.sum("points").alias("points"))
-        .groupingSets([[*SONG, *subset] for subset in subsets], *SONG, *dimensions)
-        .agg(F.grouping_id().cast("int").alias("rolled_up"), *sums)
+        .repartition(*SONG)
+        .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(7))))
+        .withColumns(kept)
+        .groupBy("rolled_up", *dimensions, *SONG)
+        .agg(*sums)
         .groupBy("rolled_up", *dimensions, "artist_name")
         .agg(*sums, F.count("*").alias("songs"))
         .groupBy("rolled_up", *dimensions)

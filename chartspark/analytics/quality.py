@@ -101,6 +101,7 @@ def stale_snapshots(entries: DataFrame, percent: int = 80) -> DataFrame:
         .where(enough("shared_placings"))
     )
 
+    suspects = materialize(suspects, "suspects")
     unsettled = suspects.where(~F.col("settled")).select(*_FEED_WEEK, "placings")
     best_match = (
         lookup(placings.where(F.col("times_before") > 0), unsettled, _FEED_WEEK, "inner")

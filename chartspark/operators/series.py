@@ -62,7 +62,8 @@ def with_feed_calendar(series: DataFrame, entries: DataFrame) -> DataFrame:
 
 def each_week(series: DataFrame) -> DataFrame:
     """One row per series and `week`, with its `music_rank` and its `index` in the series."""
-    rows = series.select("*", F.posexplode("weeks").alias("index", "week"))
+    # No series is empty, and the outer form keeps Spark from building the array twice to check.
+    rows = series.select("*", F.posexplode_outer("weeks").alias("index", "week"))
     return rows.withColumn("music_rank", along("ranks", 0))
 
 

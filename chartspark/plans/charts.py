@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartspark.analytics import agreement, history, leaderboards, sketches, strength, views
+from chartspark.analytics import agreement, history, leaderboards, sketches, strength
 from chartspark.plans.common import job_folder, read_rules, run_path
 from chartspark.sources.tables import read_entries
 from chartspark.workspace import save
@@ -12,7 +12,7 @@ from chartspark.workspace import save
 
 def period_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top 100 songs of every month, quarter and year."""
-    return leaderboards.period_leaderboard(views.all_chart_byperiod(read_entries(spark, data_dir)))
+    return leaderboards.period_leaderboard(read_entries(spark, data_dir))
 
 
 def canonical_weekly_chart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,6 +62,8 @@ _COMMENT = "!"
 _CHILDLESS = frozenset(
     "area base br col embed hr img input link meta script source style track wbr".split()
 )
+# Bounds how many items are held as Python objects, whatever the session's batch size.
+_PAGES_AT_ONCE = 64
 
 
 def _read_tag(markup: str) -> tuple[str, dict[str, str] | None, bool]:
@@ -226,8 +228,10 @@ _FINDERS = {
 def find_items(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each page's `html` by its `items`: null without markup or without a page frame."""
     for batch in batches:
-        items = [
-            _FINDERS[site](element_tree(html.as_py())) if html.is_valid else None
-            for site, html in zip(batch["site"].to_pylist(), batch["html"])
-        ]
-        yield batch.drop_columns("html").append_column("items", pa.array(items, ITEMS))
+        for start in range(0, batch.num_rows, _PAGES_AT_ONCE):
+            pages = batch.slice(start, _PAGES_AT_ONCE)
+            items = [
+                _FINDERS[site](element_tree(html.as_py())) if html.is_valid else None
+                for site, html in zip(pages["site"].to_pylist(), pages["html"])
+            ]
+            yield pages.drop_columns("html").append_column("items", pa.array(items, ITEMS))

@@ -99,8 +99,9 @@ def validate_rows(found: DataFrame, sites: Sequence[Site] = SITES) -> DataFrame:
 
 def page_rows(parsed: DataFrame, *carried: str) -> DataFrame:
     """The chart rows of parsed pages, with the `carried` columns (by default, the page's ids)."""
-    carried = carried or PAGE_COLUMNS
-    return parsed.select(*carried, F.inline("rows")).drop("complete")
+    # From a plain inline Spark would infer a filter that repeats all the cleaning.
+    rows = parsed.select(*(carried or PAGE_COLUMNS), F.inline_outer("rows"))
+    return rows.dropna(subset="position").drop("complete")
 
 
 def extract_rows(parsed: DataFrame, site: Site) -> DataFrame:

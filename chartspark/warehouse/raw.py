@@ -92,6 +92,7 @@ class Warehouse:
     def start_from(self, site: Site, history: DataFrame) -> ChartTable:
         """The site's table. If it was never written, it starts as an exact copy of `history`."""
         table = self.table(site)
+        table.recover()
         if not table.exists():
             table.create(unversioned(history))
         return table

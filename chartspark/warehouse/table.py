@@ -71,6 +71,7 @@ class PartitionedTable:
         self._last_write: str | None = None
 
     def partition(self) -> Column:
+        """The name of the partition that a row belongs in."""
         return self._partition
 
     def partition_for_new(self, rows: DataFrame) -> Column:
@@ -91,6 +92,8 @@ class PartitionedTable:
 
     def read(self) -> DataFrame:
         """The whole table. An unwritten one is an empty folder, so views over it fill later."""
+        if self._unfinished():
+            raise RuntimeError(f"A write to {self.path} is unfinished. Wait for it, or rerun it.")
         self._folders.make(self.path)
         return self.spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
 
@@ -145,10 +148,13 @@ class PartitionedTable:
 
     def recover(self) -> None:
         """Finish a write that stopped half-way. Call this before reading in order to write."""
-        for write in sorted(set(self.writes()) - set(self._writes_with("_DONE"))):
+        for write in self._unfinished():
             self._written_here.clear()
             self._move_in(write)
 
+    def _unfinished(self) -> list[str]:
+        return sorted(set(self.writes()) - set(self._writes_with("_DONE")))
+
     def _commit(
         self, kind: str, staged: DataFrame, replaced: Collection[str], reports: Reports | None
     ) -> None:
@@ -211,9 +217,8 @@ class PartitionedTable:
     def _replacement(self, keys: DataFrame, rows: DataFrame, touched: dict[str, int]) -> DataFrame:
         partition = self.partition()
         stray = F.raise_error(F.lit("A new row lies outside the partitions that are replaced."))
-        added = self._additions(
-            rows, F.when(partition.isin(list(touched)), partition).otherwise(stray)
-        )
+        checked = F.when(partition.isin(list(touched)), partition).otherwise(stray)
+        added = self._additions(rows, checked)
 
         removals = keys.withColumn("role", F.lit(_REMOVED))
         if sum(touched.values()) <= MAX_BROADCAST_ROWS:
@@ -233,7 +238,7 @@ class PartitionedTable:
         return read_folders(self.spark, schema, folders, basePath=self.path)
 
     def _read_staged(self, writes: Collection[str], entry: str, schema: StructType) -> DataFrame:
-        present = (write for write in self._writes_with(entry) if write in writes)
+        present = sorted(set(writes).intersection(self._writes_with(entry)))
         folders = [f"{self._folder(write)}/{entry}" for write in present]
         return read_folders(self.spark, schema, folders)
 

@@ -143,6 +143,9 @@ def test_a_stop_at_any_file_operation_leaves_all_or_nothing(
             break
         except Stopped:
             restarted = open_table(spark, table.path)
+            if "_STAGED" in done:
+                with pytest.raises(RuntimeError, match="unfinished"):
+                    restarted.read()
             restarted.recover()
             logged = not restarted.report("log", table.schema).isEmpty()
             assert logged == ("_STAGED" in done)
