@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chartspark.functions.dates import is_monday, parse_chart_date
 from chartspark.functions.text import parse_rank
 from chartspark.operators.entries import has_markets, require_present, weekly_entries
-from chartspark.operators.joins import lookup
+from chartspark.operators.joins import lookup, narrow_to
 from chartspark.sites import FEED, SONG
 from chartspark.sources.loads import OK
 from chartspark.workspace import materialize
@@ -130,9 +130,8 @@ def reload_change_log(checked: DataFrame, entries: DataFrame) -> DataFrame:
     )
     staged = materialize(staged, "staged-ranks")
     reloads = staged.select("batch_id", *_SNAPSHOT).distinct()
-    reloaded = reloads.drop("batch_id").distinct()
     stored = (
-        lookup(require_present(entries, "music_rank"), reloaded, _SNAPSHOT, "left_semi")
+        narrow_to(require_present(entries, "music_rank"), reloads.drop("batch_id"))
         .groupBy(*_SNAPSHOT, *SONG)
         .agg(F.min("music_rank").alias("old_rank"))
     )

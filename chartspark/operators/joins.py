@@ -31,11 +31,24 @@ def broadcast_if_small(
 
     Up to `max_rows` the hint is a broadcast; beyond that Spark is left to shuffle.
     """
-    small = source.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast if small else lambda table: table
+    return F.broadcast if _has_at_most(source, max_rows) else lambda table: table
+
+
+def narrow_to(rows: DataFrame, keys: DataFrame, max_keys: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Ahead of a shuffle and a join, drop the rows that match none of `keys`, if those are few.
+
+    With more than `max_keys` this would take a shuffle of its own, so all rows go on to the join.
+    """
+    if not _has_at_most(keys, max_keys):
+        return rows
+    return lookup(rows, F.broadcast(keys), keys.columns, "left_semi")
 
 
 def attach_scalar(rows: DataFrame, one_value: DataFrame) -> DataFrame:
     """Add the only column of a frame with at most one row to all `rows`, as a scalar subquery."""
     (name,) = one_value.columns
     return rows.withColumn(name, one_value.scalar())
+
+
+def _has_at_most(table: DataFrame, rows: int) -> bool:
+    return table.limit(rows + 1).count() <= rows

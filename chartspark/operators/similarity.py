@@ -15,6 +15,7 @@ from chartspark.operators.joins import lookup
 from chartspark.workspace import materialize, spread
 
 _HASHES_PER_BAND = 5
+_BITMAP_WORDS = 4
 _HASH_SEED = 20230102
 
 
@@ -43,7 +44,9 @@ def similar_sets(
     whole = members.where(F.col("count") <= crowd).withColumns(
         {"gram": F.lit(""), "rest": F.col("size")}
     )
-    candidates = _candidates(split.unionByName(whole), Fraction(str(threshold)))
+    bitmaps = materialize(_bitmaps(sets.join(members, "id", "left_semi")), "bitmaps")
+    keyed = split.unionByName(whole).join(bitmaps, "id")
+    candidates = _candidates(keyed, Fraction(str(threshold)))
 
     grams = sets.select("id", "grams")
     with_first = lookup(candidates, grams.toDF("id_a", "a"), ["id_a"])
@@ -81,11 +84,26 @@ def _grams_by_rarity(sets: DataFrame) -> DataFrame:
     return counted.select("id", "gram", F.row_number().over(commonest_first).alias("rest"))
 
 
+def _bitmaps(sets: DataFrame) -> DataFrame:
+    """Each set's `bits`, in which every gram flips one.
+
+    Shared grams cancel out, so two sets differ in at least as many grams as their bitmaps in bits.
+    """
+    word, bit = F.shiftright("position", 6), F.expr("shiftleft(1L, position % 64)")
+    words = (F.bit_xor(F.when(word == n, bit).otherwise(0)) for n in range(_BITMAP_WORDS))
+    return (
+        sets.select("id", F.explode("grams").alias("gram"))
+        .withColumn("position", F.pmod(F.hash("gram"), F.lit(64 * _BITMAP_WORDS)))
+        .groupBy("id")
+        .agg(F.array(*words).alias("bits"))
+    )
+
+
 def _candidates(keyed: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs that meet on a key early enough for the grams that follow to reach the threshold.
+    """Pairs that meet on a key early enough, and differ in few enough bits, to reach the threshold.
 
-    This is the prefix filter of Xiao et al., "Efficient Similarity Joins for Near Duplicate
-    Detection" (2008), in which the smaller set needs a shorter prefix than the larger.
+    The first test is the prefix filter of Xiao et al., "Efficient Similarity Joins for Near
+    Duplicate Detection" (2008). The second runs inside the join, so near misses never become rows.
     """
 
     def covers(part: Column, whole: Column, share: Fraction) -> Column:
@@ -93,12 +111,20 @@ def _candidates(keyed: DataFrame, threshold: Fraction) -> DataFrame:
 
     def side(name: str, share: Fraction) -> DataFrame:
         prefix = keyed.where(covers(F.col("rest"), F.col("size"), share))
-        return prefix.select("bucket", "gram", F.struct("size", "id").alias(name))
-
+        own = F.struct("size", "id").alias(name)
+        return prefix.select("bucket", "gram", own, F.col("bits").alias(f"{name}_bits"))
+
+    # At the threshold, this share of the two sets' grams, counted in both, is common to them.
+    common = 2 * threshold / (1 + threshold)
+    grams = F.col("a.size") + F.col("b.size")
+    differing = sum(
+        F.bit_count(F.col("a_bits")[n].bitwiseXOR(F.col("b_bits")[n])) for n in range(_BITMAP_WORDS)
+    )
     return (
-        side("a", 2 * threshold / (1 + threshold))
+        side("a", common)
         .join(side("b", threshold), ["bucket", "gram"])
         .where((F.col("a") < F.col("b")) & covers(F.col("a.size"), F.col("b.size"), threshold))
+        .where(covers(grams - differing, grams, common))
         .select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"))
         .distinct()
     )

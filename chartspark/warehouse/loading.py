@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chartspark.operators.joins import lookup
+from chartspark.operators.joins import lookup, narrow_to
 from chartspark.sites import BILLBOARD, GENIE, PERIOD_KEY, PLACING_KEY, SONG, OnEmpty
 from chartspark.sources.loads import EMPTY, OK, Loads, batch_loads, run_loads
 from chartspark.sources.runs import is_backfill
@@ -113,7 +113,7 @@ def upsert_by_key(table: ChartTable, loads: Loads) -> None:
     with scratch_folder(table.spark, "upsert") as folder:
         outcomes = save(_pending(table, loads), f"{folder}/outcomes")
         stored = table.read_near(outcomes.where(F.col("outcome") == LOADED))
-        merged = save(_merge(_loaded_rows(loads, outcomes), stored), f"{folder}/merged")
+        merged = save(_merge(loads, outcomes, stored), f"{folder}/merged")
         newer = F.col("version").isNull() | (F.col("last.version") >= F.col("version"))
         winners = merged.where(newer).select(*PLACING_KEY, "last.*")
         table.replace(
@@ -129,7 +129,7 @@ def upsert_counts(loads: Loads, stored: DataFrame) -> DataFrame:
     A key that is already there counts as updated even if no value changes.
     """
     outcomes = loads.headers.withColumn("outcome", _outcome("skip"))
-    merged = _merge(_loaded_rows(loads, outcomes), stored)
+    merged = _merge(loads, outcomes, stored)
     return _count_inserts(outcomes.where(F.col("outcome") != FAILED), merged).select(
         "load_id",
         *PERIOD_KEY,
@@ -183,13 +183,15 @@ def _loaded_rows(loads: Loads, outcomes: DataFrame) -> DataFrame:
     return lookup(loads.rows, stamps, ["load_id"], "inner")
 
 
-def _merge(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+def _merge(loads: Loads, outcomes: DataFrame, stored: DataFrame) -> DataFrame:
     """Per incoming key: its `last` row, and the load that inserts it if it is not stored."""
+    incoming = _loaded_rows(loads, outcomes)
     per_key = incoming.groupBy(*PLACING_KEY).agg(
         F.max(F.struct("version", "music_id", *SONG)).alias("last"),
         F.min("version")["load_id"].alias("first_load"),
     )
-    present = stored.drop("music_id", *SONG).withColumn("stored", F.lit(True))
+    reloaded = narrow_to(stored, outcomes.select(*PERIOD_KEY))
+    present = reloaded.drop("music_id", *SONG).withColumn("stored", F.lit(True))
     return (
         per_key.join(present, list(PLACING_KEY), "left")
         .withColumn("inserted_by", F.when(F.col("stored").isNull(), F.col("first_load")))

@@ -69,6 +69,7 @@ class PartitionedTable:
         # The partitions that this object wrote whole, as long as nobody else has written since.
         self._written_here: set[str] = set()
         self._last_write: str | None = None
+        self._last_upsert: str | None = None
 
     def partition(self) -> Column:
         """The name of the partition that a row belongs in."""
@@ -139,6 +140,10 @@ class PartitionedTable:
         touched = self._count_by_partition(rows)
         staged = self._replacement(rows.select(*key), rows, touched)
         self._commit(_REPLACE, staged.where(F.col("role") == _LIVE), touched, None)
+        # A stream upserts without end, so this object clears away its last upsert's empty stage.
+        spent, self._last_upsert = self._last_upsert, self._last_write
+        if spent and spent not in self._writes_with("replaced"):
+            self._folders.remove(self._folder(spent))
 
     def compact(self) -> None:
         """Rewrite all rows into well-sized files and partitions. Rows and reports stay the same."""
@@ -161,7 +166,8 @@ class PartitionedTable:
         earlier = self._writes_with("_STAGED")
         if self._last_write not in earlier[-1:]:
             self._written_here.clear()
-        write = f"{len(earlier):08d}-{uuid.uuid4().hex[:12]}-{kind}"
+        number = int(earlier[-1].partition("-")[0]) + 1 if earlier else 0
+        write = f"{number:08d}-{uuid.uuid4().hex[:12]}-{kind}"
         folder = self._folder(write)
         part = F.when(F.col("role") == _LIVE, F.col("part")).otherwise("all")
         staged.withColumn("part", part).write.partitionBy("role", "part").parquet(f"{folder}/rows")

@@ -80,7 +80,16 @@ def test_a_long_run_does_not_pile_up_copies_of_its_own_partitions(spark, tmp_pat
     for title in ("First", "Second", "Third"):
         table.upsert(frame(spark, COLUMNS, [("a", 1, title)]), ["week", "rank"])
     assert_rows(table.read(), [("a", 1, "Third")])
-    assert not data_files(tmp_path, "_writes/*/replaced/*/*.parquet")
+    assert not data_files(tmp_path, "_writes/**/*.parquet")
+    assert len(table.writes()) == 1
+
+
+def test_upserts_keep_the_partitions_of_an_earlier_run(spark, tmp_path):
+    table = started_table(spark, tmp_path)
+    before = data_files(tmp_path, "part=a/*.parquet")
+    for title in ("First", "Second", "Third"):
+        table.upsert(frame(spark, COLUMNS, [("a", 1, title)]), ["week", "rank"])
+    assert data_files(tmp_path, "_writes/*/replaced/*/*.parquet") == before
 
 
 def test_a_partition_that_another_job_has_added_to_is_kept(spark, tmp_path):
