@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,6 +21,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _intermediates: list[str] = []
+_block_intermediates: ContextVar[list[str]] = ContextVar("intermediates", default=_intermediates)
 
 
 class Folders:
@@ -58,7 +61,7 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*])?", context.master):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="chartspark-"))
     return context.getCheckpointDir()
@@ -72,7 +75,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def intermediate_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path for data that a returned DataFrame goes on reading."""
     folder = new_folder(spark, purpose)
-    _intermediates.append(folder)
+    _block_intermediates.get().append(folder)
     return folder
 
 
@@ -83,6 +86,19 @@ def release_intermediates(spark: SparkSession) -> None:
         Folders(spark, folder).remove(folder)
 
 
+@contextmanager
+def own_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate folders made within a block that saves its result elsewhere."""
+    made: list[str] = []
+    token = _block_intermediates.set(made)
+    try:
+        yield
+    finally:
+        _block_intermediates.reset(token)
+        for folder in made:
+            Folders(spark, folder).remove(folder)
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A new folder on shared storage that is removed again when the block ends."""
