@@ -25,6 +25,10 @@ _NOTICES = """array<struct<
     license_id: string, start: int, end: int, wording: string, saved_bytes: int,
     similarity: double, missing: array<string>, added: array<string>>>"""
 _WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
+_DENIAL = re.compile(r"\b(?:not|never)[ \t]+(?:\w+[ \t]+)?\Z", re.IGNORECASE)
+_DENIAL_REACH = 40
+# Faster levels encode short blocks so unevenly that a three-word template may save nothing.
+_LEVEL = 19
 _WINNERS = 3
 _CACHED_BLOCKS = 256
 
@@ -55,7 +59,7 @@ def _normal(word: str) -> str:
 
 def _compressor(dictionary: bytes | None = None) -> zstandard.ZstdCompressor:
     raw = dictionary and zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
-    return zstandard.ZstdCompressor(level=5, dict_data=raw, write_dict_id=False)
+    return zstandard.ZstdCompressor(level=_LEVEL, dict_data=raw, write_dict_id=False)
 
 
 class _Dictionary:
@@ -91,8 +95,7 @@ class _Dictionary:
             if change != "equal":
                 missing += self.words[a:b]
                 added += wording[c:d]
-        is_denied = NEGATIONS.intersection([*block[:start][-1:], *added])
-        if is_denied or self._required.intersection(missing) or LICENSE_WORDS.intersection(added):
+        if self._required.intersection(missing) or (LICENSE_WORDS | NEGATIONS).intersection(added):
             return None
         return _Alignment(start - cue, end - 1 - cue, len(wording) - len(added), missing, added)
 
@@ -119,7 +122,8 @@ class _Scanner:
                 found, saved, license_id = best
                 start, end = spans[cue + found.first][0], spans[cue + found.last][1]
                 differences = (found.similarity, found.missing, found.added)
-                notices.append((license_id, start, end, text[start:end], saved, *differences))
+                if not _DENIAL.search(text, max(start - _DENIAL_REACH, 0), start):
+                    notices.append((license_id, start, end, text[start:end], saved, *differences))
                 unclaimed = cue + found.last + 1
         return notices
 
