@@ -11,7 +11,6 @@ from __future__ import annotations
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,112 +18,63 @@ from pyspark.sql import functions as F
 from chartspark.operators.aggregates import weekly_ranks
 from chartspark.operators.entries import rank_cutoff
 from chartspark.operators.joins import lookup
-from chartspark.sites import CHART_DEPTH, SONG
+from chartspark.sites import FEED, SONG
 from chartspark.workspace import materialize, save, scratch_folder
 
-_SNAPSHOT = ["chart_id", "snapshot"]
+_SNAPSHOT = [*FEED, "week"]
 _CHART_SONG = ["chart_id", *SONG]
-_RATING_COLUMNS = (
-    "chart_id long, music_name string, artist_name string, games long, wins long, strength double"
-)
+_UPDATES_PER_SAVE = 4
 
 
 def consensus_song_strength(
-    entries: DataFrame, updates: int = 20, task_budget: int = 20_000_000, block_size: int = 500
+    entries: DataFrame, updates: int = 20, block_size: int = 500
 ) -> DataFrame:
     """Each chart's songs with their `games`, `wins` and `strength` after `updates` updates.
 
-    A chart whose update takes at most `task_budget` comparisons is fitted in one task, which saves
-    all shuffles but one. A larger chart is spread over the cluster, and so is any snapshot of more
-    than `block_size` songs in it. Both ways give the same result.
+    The unit of work is a snapshot, or two blocks of one with more than `block_size` songs, so a
+    chart of any size is spread over the cluster. The updates exchange numbers only.
     """
-    snapshot = F.concat_ws(" ", "site", "week", "country_code").alias("snapshot")
-    placings = materialize(
-        weekly_ranks(rank_cutoff(entries)).select(*_CHART_SONG, snapshot, "music_rank"), "placings"
-    )
-    sizes = placings.groupBy(*_SNAPSHOT).agg(F.count("*").alias("size"))
-    # Counting a full chart's rivals for every placing makes the budget a bound on rows as well.
-    work = F.sum(F.col("size") * F.greatest("size", F.lit(CHART_DEPTH))).alias("work")
-    large = sizes.groupBy("chart_id").agg(work).where(F.col("work") > task_budget).drop("work")
-    if large.isEmpty():
-        return _fit_in_tasks(placings, updates)
-
-    light = lookup(placings, large, ["chart_id"], "left_anti")
-    heavy = lookup(placings, large, ["chart_id"], "left_semi")
-    return _fit_in_tasks(light, updates).unionByName(
-        _fit_across_tasks(lookup(heavy, sizes, _SNAPSHOT), updates, block_size)
-    )
-
-
-def _updated(strength, wins, pressure):
-    """The next strengths, for arrays and columns alike. `pressure` sums 1 / (own + rival's)."""
-    return (wins + 1) / (2 / (strength + 1) + pressure)
-
-
-def _fit_in_tasks(placings: DataFrame, updates: int) -> DataFrame:
-    def fit(chart: pd.DataFrame) -> pd.DataFrame:
-        song = chart.groupby(list(SONG)).ngroup().to_numpy()
-        songs = chart[_CHART_SONG].iloc[np.unique(song, return_index=True)[1]]
-        rank, size = chart["music_rank"].to_numpy(), len(songs)
-        results = [
-            np.add.outer(song[rows] * size, song[rows])[np.less.outer(rank[rows], rank[rows])]
-            for rows in chart.groupby("snapshot").indices.values()
-        ]
-        # The same two songs meet week after week, so equal results are counted only once.
-        result, times = np.unique(np.concatenate(results), return_counts=True)
-        winner, loser = np.divmod(result, size)
-
-        def for_both(values: np.ndarray) -> np.ndarray:
-            return np.bincount(winner, values, size) + np.bincount(loser, values, size)
-
-        wins, strength = np.bincount(winner, times, size), np.ones(size)
-        for _ in range(updates):
-            pressure = for_both(times / (strength[winner] + strength[loser]))
-            strength = _updated(strength, wins, pressure)
-        games = for_both(times)
-        return songs.assign(games=games.astype(int), wins=wins.astype(int), strength=strength)
-
-    return placings.groupBy("chart_id").applyInPandas(fit, _RATING_COLUMNS)
-
-
-def _fit_across_tasks(placings: DataFrame, updates: int, block_size: int) -> DataFrame:
-    """Cut each snapshot into blocks of songs; every two blocks meet at a table of their own."""
-    blocks = F.ceil(F.col("size") / block_size)
-    block, other = F.col("block"), F.col("other")
-    seats = placings.withColumn("block", F.pmod(F.xxhash64(*SONG), blocks)).select(
-        "*", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other")
-    )
-    seats = seats.select(
-        *_CHART_SONG,
-        "music_rank",
-        F.struct("snapshot", F.least(block, other), F.greatest(block, other)).alias("table"),
-        F.signum(block - other).cast("int").alias("side"),
+    with scratch_folder(entries.sparkSession, "strength") as folder:
+        placings = save(weekly_ranks(rank_cutoff(entries)), f"{folder}/placings")
+        songs = placings.select(*_CHART_SONG).distinct()
+        songs = save(songs.withColumn("song", F.monotonically_increasing_id()), f"{folder}/songs")
+        seats = save(_seats(lookup(placings, songs, _CHART_SONG), block_size), f"{folder}/seats")
+        ratings = songs.withColumn("strength", F.lit(1.0))
+        for update in range(1, updates + 1):
+            ratings = _play_tables(lookup(seats, ratings.select("song", "strength"), ["song"]))
+            if update % _UPDATES_PER_SAVE == 0:
+                ratings = save(ratings, f"{folder}/{update}")
+        return materialize(songs.join(ratings, "song").drop("song"), "strengths")
+
+
+def _seats(placings: DataFrame, block_size: int) -> DataFrame:
+    """Cut each snapshot into blocks of songs; every two blocks meet at a `table` of their own."""
+    blocks = F.ceil(F.col("count") / block_size)
+    block, other = F.pmod(F.xxhash64("song"), blocks), F.col("other")
+    seat = F.struct("song", "music_rank", F.signum(block - other).cast("int").alias("side"))
+    return (
+        lookup(placings, placings.groupBy(*_SNAPSHOT).count(), _SNAPSHOT)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .groupBy(*_SNAPSHOT, F.least(block, other), F.greatest(block, other))
+        .agg(F.collect_list(seat).alias("seats"))
+        .withColumn("table", F.monotonically_increasing_id())
+        .select("table", F.inline("seats"))
     )
-    with scratch_folder(placings.sparkSession, "strength") as folder:
-        seats = save(seats, f"{folder}/seats")
-        seated = seats.withColumn("strength", F.lit(1.0))
-        for update in range(updates):
-            ratings = save(_play_tables(seated), f"{folder}/{update}")
-            seated = lookup(seats, ratings.drop("games", "wins"), _CHART_SONG)
-        return materialize(ratings, "strengths")
 
 
 def _play_tables(seated: DataFrame) -> DataFrame:
-    tables = seated.groupBy("chart_id", "table").agg(
-        F.collect_list(F.struct(*SONG, "music_rank", "side", "strength")).alias("seat")
+    """One update. A song's `pressure` sums 1 / (own + rival's strength) over its games."""
+    tables = seated.groupBy("table").agg(
+        F.collect_list(F.struct("song", "music_rank", "side", "strength")).alias("seat")
     )
     results = _table_results(F.col("seat.music_rank"), F.col("seat.side"), F.col("seat.strength"))
-    wins = F.sum("wins")
+    strength = (F.sum("wins") + 1) / (2 / (F.max("strength") + 1) + F.sum("pressure"))
     return (
         tables.withColumn("result", results)
-        .select("chart_id", F.inline(F.arrays_zip("seat", "result")))
-        .select("chart_id", "seat.*", "result.*")
-        .groupBy(*_CHART_SONG)
-        .agg(
-            F.sum("games").alias("games"),
-            wins.alias("wins"),
-            _updated(F.max("strength"), wins, F.sum("pressure")).alias("strength"),
-        )
+        .select(F.inline(F.arrays_zip("seat", "result")))
+        .select("seat.*", "result.*")
+        .groupBy("song")
+        .agg(F.sum("games").alias("games"), F.sum("wins").alias("wins"), strength.alias("strength"))
     )
 
 

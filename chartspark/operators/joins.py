@@ -44,6 +44,32 @@ def narrow_to(rows: DataFrame, keys: DataFrame, max_keys: int = MAX_BROADCAST_RO
     return lookup(rows, F.broadcast(keys), keys.columns, "left_semi")
 
 
+def in_tiles(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], row_id: str, block_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """Add a `tile` to both sides of a many-to-many join, to be joined on together with `keys`.
+
+    Each side of a key is cut into blocks of about `block_size` rows, and every left block meets
+    every right one in a tile of its own. The pairs stay the same, but no row is compared with more
+    than a block, so a task's comparisons are bounded by its size, which Spark does balance.
+    """
+    marked = left.select(*keys, F.lit(0).alias("side")).union(right.select(*keys, F.lit(1)))
+    counts = (F.ceil(F.count_if(F.col("side") == side) / block_size) for side in (0, 1))
+    blocks = marked.groupBy(*keys).agg(F.array(*counts).alias("_blocks"))
+    crowded = blocks.where(F.array_max("_blocks") > 1)
+
+    def tiled(rows: DataFrame, side: int) -> DataFrame:
+        own, others = (F.greatest(F.col("_blocks")[n], F.lit(1)) for n in (side, 1 - side))
+        places = {side: F.pmod(F.xxhash64(row_id), own), 1 - side: F.col("_other")}
+        return (
+            lookup(rows, crowded, keys)
+            .withColumn("_other", F.explode(F.sequence(F.lit(0), others - 1)))
+            .select(*rows.columns, (F.shiftleft(places[0], 32) + places[1]).alias("tile"))
+        )
+
+    return tiled(left, 0), tiled(right, 1)
+
+
 def attach_scalar(rows: DataFrame, one_value: DataFrame) -> DataFrame:
     """Add the only column of a frame with at most one row to all `rows`, as a scalar subquery."""
     (name,) = one_value.columns

@@ -11,16 +11,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartspark.functions.spelling import jaccard
-from chartspark.operators.joins import lookup
+from chartspark.operators.joins import in_tiles, lookup
 from chartspark.workspace import materialize, spread
 
 _HASHES_PER_BAND = 5
 _BITMAP_WORDS = 4
 _HASH_SEED = 20230102
+_KEY = ["bucket", "gram"]
 
 
 def similar_sets(
-    sets: DataFrame, threshold: float, miss_rate: float = 0.003, crowd: int = 32
+    sets: DataFrame,
+    threshold: float,
+    miss_rate: float = 0.003,
+    crowd: int = 32,
+    block_size: int = 512,
 ) -> DataFrame:
     """Pairs `id_a`, `id_b` whose `grams` have a Jaccard `similarity` of at least `threshold`.
 
@@ -29,7 +34,8 @@ def similar_sets(
     `miss_rate`, a more similar one far less often. Every pair is then verified exactly.
 
     A bucket of more than `crowd` sets, such as one artist's catalogue, is split by its members'
-    rarest grams. That loses nothing: two sets that reach the threshold must share one of them.
+    rarest grams. That loses nothing: two sets that reach the threshold must share one of them. Sets
+    that still share a key are compared in blocks of about `block_size`.
     """
     bands = 1
     if threshold < 1:
@@ -45,8 +51,9 @@ def similar_sets(
         {"gram": F.lit(""), "rest": F.col("size")}
     )
     bitmaps = materialize(_bitmaps(sets.join(members, "id", "left_semi")), "bitmaps")
-    keyed = split.unionByName(whole).join(bitmaps, "id")
-    candidates = _candidates(keyed, Fraction(str(threshold)))
+    share = Fraction(str(threshold))
+    prefixes = split.unionByName(whole).where(_covers(F.col("rest"), F.col("size"), share))
+    candidates = _candidates(materialize(prefixes, "prefixes"), bitmaps, share, block_size)
 
     grams = sets.select("id", "grams")
     with_first = lookup(candidates, grams.toDF("id_a", "a"), ["id_a"])
@@ -99,20 +106,22 @@ def _bitmaps(sets: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(keyed: DataFrame, threshold: Fraction) -> DataFrame:
+def _covers(part: Column, whole: Column, share: Fraction) -> Column:
+    return part.cast("long") * share.denominator >= whole.cast("long") * share.numerator
+
+
+def _candidates(
+    keyed: DataFrame, bitmaps: DataFrame, threshold: Fraction, block_size: int
+) -> DataFrame:
     """Pairs that meet on a key early enough, and differ in few enough bits, to reach the threshold.
 
     The first test is the prefix filter of Xiao et al., "Efficient Similarity Joins for Near
     Duplicate Detection" (2008). The second runs inside the join, so near misses never become rows.
     """
 
-    def covers(part: Column, whole: Column, share: Fraction) -> Column:
-        return part.cast("long") * share.denominator >= whole.cast("long") * share.numerator
-
-    def side(name: str, share: Fraction) -> DataFrame:
-        prefix = keyed.where(covers(F.col("rest"), F.col("size"), share))
-        own = F.struct("size", "id").alias(name)
-        return prefix.select("bucket", "gram", own, F.col("bits").alias(f"{name}_bits"))
+    def side(name: str, rows: DataFrame) -> DataFrame:
+        own, bits = F.struct("size", "id").alias(name), F.col("bits").alias(f"{name}_bits")
+        return rows.join(bitmaps, "id").select(*_KEY, "tile", own, bits)
 
     # At the threshold, this share of the two sets' grams, counted in both, is common to them.
     common = 2 * threshold / (1 + threshold)
@@ -120,11 +129,13 @@ def _candidates(keyed: DataFrame, threshold: Fraction) -> DataFrame:
     differing = sum(
         F.bit_count(F.col("a_bits")[n].bitwiseXOR(F.col("b_bits")[n])) for n in range(_BITMAP_WORDS)
     )
+    smaller = keyed.where(_covers(F.col("rest"), F.col("size"), common))
+    left, right = in_tiles(smaller, keyed, _KEY, "id", block_size)
     return (
-        side("a", common)
-        .join(side("b", threshold), ["bucket", "gram"])
-        .where((F.col("a") < F.col("b")) & covers(F.col("a.size"), F.col("b.size"), threshold))
-        .where(covers(grams - differing, grams, common))
+        side("a", left)
+        .join(side("b", right), [*_KEY, "tile"])
+        .where((F.col("a") < F.col("b")) & _covers(F.col("a.size"), F.col("b.size"), threshold))
+        .where(_covers(grams - differing, grams, common))
         .select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"))
         .distinct()
     )

@@ -61,6 +61,7 @@ def test_splitting_crowded_buckets_loses_no_pair(spark):
     unsplit = similar_sets(sets, 0.7, crowd=len(grams)).toArrow()
     assert unsplit.num_rows >= 0.99 * len(list(similar_pairs(grams)))
     assert_rows(similar_sets(sets, 0.7, crowd=2), unsplit)
+    assert_rows(similar_sets(sets, 0.7, crowd=2, block_size=16), unsplit)
 
 
 def strengths_from_every_game(data_dir, updates):
@@ -92,10 +93,9 @@ def test_strengths_equal_playing_every_game(spark, data_dir):
     assert_strengths(charts.consensus_song_strength(spark, data_dir), expected)
 
 
-def test_a_chart_too_large_for_one_task_gets_the_same_strengths(spark, awkward_dir):
-    entries = read_entries(spark, awkward_dir)
-    spread = strength.consensus_song_strength(entries, updates=3, task_budget=30_000, block_size=3)
-    assert_strengths(spread, strengths_from_every_game(awkward_dir, 3))
+def test_snapshots_cut_into_blocks_give_the_same_strengths(spark, awkward_dir):
+    spread = strength.consensus_song_strength(read_entries(spark, awkward_dir), block_size=3)
+    assert_strengths(spread, strengths_from_every_game(awkward_dir, 20))
 
 
 def test_catalog_reach_is_close_to_the_true_counts(spark, data_dir):
