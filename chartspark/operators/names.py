@@ -6,7 +6,7 @@ A rule belongs to one site and one field. It matches a whole value (`exact`) or
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartspark.functions.text import replace_text
@@ -15,10 +15,6 @@ from chartspark.operators.joins import broadcast_if_small
 # The column that each rule field rewrites.
 RULE_FIELDS = {"title": "music_name", "artist": "artist_name"}
 
-# Substring rules have no join key. Up to this many become part of the generated code; more are
-# joined as one list per site and tried by the interpreter, which is several times slower.
-MAX_INLINED_RULES = 16
-
 
 def canonical_names(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Rewrite title and credit, each at most once. Both are matched on the raw text."""
@@ -54,19 +50,17 @@ def _of_kind(rules: DataFrame, kind: str) -> DataFrame:
 
 
 def _rewrite(rows: DataFrame, rules: DataFrame, *fields: str) -> DataFrame:
-    """Every matching rule offers its id and a new value, and the lowest offer is taken."""
+    """Every matching rule offers its id and a new value, and the lowest offer is taken.
+
+    Substring rules have no join key but the site, so each row gets its site's as one list.
+    """
     hint, partial = broadcast_if_small(rules), _of_kind(rules, "substring")
-    inlined = partial.take(MAX_INLINED_RULES + 1)
-    joined, rewritten = rows, {}
+    joined, rewritten = rows.join(hint(_rules_by_site(partial, *fields)), "site", "left"), {}
     for field in fields:
         column = RULE_FIELDS[field]
         joined = joined.join(hint(_exact_rules(rules, field)), ["site", column], "left")
         offers = _exact_offers(F.col(f"_exact_{field}"))
-        if len(inlined) <= MAX_INLINED_RULES:
-            offers += [_substring_offer(rule, column) for rule in inlined if rule.field == field]
-        else:
-            joined = joined.join(hint(_rules_by_site(partial, field)), "site", "left")
-            offers.append(_best_substring_offer(F.col(f"_partial_{field}"), column))
+        offers.append(_best_substring_offer(F.col(f"_partial_{field}"), F.col(column)))
         rewritten[column] = F.coalesce(F.least(*offers)["to_value"], column)
     return joined.withColumns(rewritten).select(*rows.columns)
 
@@ -92,22 +86,20 @@ def _exact_offers(folded: Column) -> list[Column]:
     return [folded["general"], F.get(limited["offer"], position - 1)]
 
 
-def _substring_offer(rule: Row | Column, column: str) -> Column:
-    site, rule_id, old, new, only_title = (
-        F.lit(rule[name]) for name in ("site", "rule_id", "from_value", "to_value", "only_title")
+def _rules_by_site(rules: DataFrame, *fields: str) -> DataFrame:
+    rule = F.struct("rule_id", "from_value", "only_title", "to_value")
+    lists = (
+        F.collect_list(F.when(F.col("field") == field, rule)).alias(f"_partial_{field}")
+        for field in fields
     )
-    value = F.col(column)
-    title_fits = only_title.isNull() | (only_title == F.col("music_name"))
-    offer = F.struct(
-        rule_id.cast("long").alias("rule_id"), replace_text(value, old, new).alias("to_value")
-    )
-    return F.when((site == F.col("site")) & value.contains(old) & title_fits, offer)
-
+    return rules.groupBy("site").agg(*lists)
 
-def _rules_by_site(rules: DataFrame, field: str) -> DataFrame:
-    listed = F.collect_list(F.struct(*rules.columns)).alias(f"_partial_{field}")
-    return rules.where(F.col("field") == field).groupBy("site").agg(listed)
 
+def _best_substring_offer(listed: Column, value: Column) -> Column:
+    def offer(rule: Column) -> Column:
+        title_fits = rule.only_title.isNull() | (rule.only_title == F.col("music_name"))
+        new_value = replace_text(value, rule.from_value, rule.to_value).alias("to_value")
+        offered = F.struct(rule.rule_id.alias("rule_id"), new_value)
+        return F.when(value.contains(rule.from_value) & title_fits, offered)
 
-def _best_substring_offer(listed: Column, column: str) -> Column:
-    return F.array_min(F.transform(listed, lambda rule: _substring_offer(rule, column)))
+    return F.array_min(F.transform(listed, offer))
