@@ -6,21 +6,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartspark.operators.joins import lookup
-from chartspark.sources.pages import EXTRACTED, NO_ITEMS, drop_unavailable_pages, parse_pages
+from chartspark.sources.pages import (
+    EXTRACTED,
+    NO_ITEMS,
+    drop_unavailable_pages,
+    item_count,
+    page_items,
+    validate_rows,
+)
 from chartspark.workspace import materialize
 
 _NOT_MARKUP = r"(?is)<!--.*?-->|<(script|style)\b.*?</\1\s*>"
 _NAMING_ATTRIBUTE = r"""(?i)\s((?:class|id|data-testid)\s*=\s*(?:"[^"]*"|'[^']*'|[^\s>]+))"""
 
 
-def page_layouts(pages: DataFrame, usual_share: float = 0.9) -> DataFrame:
-    """Group each site's pages by how their markup differs from that of the pages that give rows.
+def page_layouts(pages: DataFrame, usual_share: float = 0.9, max_loss: float = 0.3) -> DataFrame:
+    """Group each site's pages by how their markup differs from that of its healthy pages.
 
-    A page's marks are its class names and ids. `missing_marks` are those that `usual_share` of the
-    site's productive pages have and these lack; `new_marks` are those that no productive page has.
-    Optional decoration, such as a badge, is neither and so starts no new layout. `verdict` is:
+    A page is healthy if it gives rows and loses at most `max_loss` of its items. Its marks are its
+    class names and ids. `missing_marks` are those that `usual_share` of the site's healthy pages
+    have and these lack; `new_marks` are those that no healthy page has. Optional decoration, such
+    as a badge, is neither and so starts no new layout. `lost_items` counts the items that were
+    found but gave no row. `verdict` is:
 
-    - `usual` or `variant`: the marks are the usual ones, or differ but rows still come out;
+    - `usual` or `variant`: the marks are the usual ones, or differ but the rows still come out;
+    - `lossy`: the marks differ, and `lossy_pages` give some rows but lose too many;
     - `redesigned`: the marks differ, and `silent_pages` hold a list but were taken for empty;
     - `broken`: the marks differ and the list is lost, but extraction reports these pages itself;
     - `empty`: the marks differ because the pages hold no list.
@@ -39,17 +49,19 @@ def page_layouts(pages: DataFrame, usual_share: float = 0.9) -> DataFrame:
         .withColumn("marks", _marks(F.col("distinct_names")))
         .drop("names", "distinct_names")
     )
+    parsed = validate_rows(page_items(marked).withColumn("item_count", item_count()))
+    has_rows, lost = F.col("status") == EXTRACTED, F.col("item_count") - F.size("rows")
     counts = {
         "pages": F.count("*"),
-        "pages_with_rows": F.count_if(F.col("status") == EXTRACTED),
+        "pages_with_rows": F.count_if(has_rows),
+        "lossy_pages": F.count_if(has_rows & (lost > max_loss * F.col("item_count"))),
         "pages_with_list": F.count_if("has_list"),
         "silent_pages": F.count_if(F.col("has_list") & (F.col("status") == NO_ITEMS)),
         "row_count": F.sum(F.size("rows")),
+        "lost_items": F.sum(lost),
     }
     markups = materialize(
-        parse_pages(marked)
-        .groupBy("site", "marks")
-        .agg(
+        parsed.groupBy("site", "marks").agg(
             *(count.alias(name) for name, count in counts.items()),
             F.min("fetched_at").alias("first_seen"),
             F.max("fetched_at").alias("last_seen"),
@@ -61,6 +73,7 @@ def page_layouts(pages: DataFrame, usual_share: float = 0.9) -> DataFrame:
     differences = ["site", "missing_marks", "new_marks"]
     verdict = (
         F.when((F.col("missing_marks") == "") & (F.col("new_marks") == ""), "usual")
+        .when(F.col("lossy_pages") > 0, "lossy")
         .when(F.col("pages_with_rows") > 0, "variant")
         .when(F.col("silent_pages") > 0, "redesigned")
         .when(F.col("pages_with_list") > 0, "broken")
@@ -93,15 +106,12 @@ def _marks(attributes: Column) -> Column:
 
 def _with_differences(markups: DataFrame, usual_share: float) -> DataFrame:
     marks = markups.withColumn("mark", F.explode("marks")).drop("marks")
-    known = (
-        marks.where(F.col("pages_with_rows") > 0)
-        .groupBy("site", "mark")
-        .agg(F.sum("pages_with_rows").alias("seen"))
-    )
-    productive = markups.groupBy("site").agg(F.sum("pages_with_rows").alias("productive"))
+    healthy = F.col("pages_with_rows") - F.col("lossy_pages")
+    known = marks.where(healthy > 0).groupBy("site", "mark").agg(F.sum(healthy).alias("seen"))
+    per_site = markups.groupBy("site").agg(F.sum(healthy).alias("healthy"))
     usual = (
-        lookup(known, productive, ["site"])
-        .where(F.col("seen") >= usual_share * F.col("productive"))
+        lookup(known, per_site, ["site"])
+        .where(F.col("seen") >= usual_share * F.col("healthy"))
         .groupBy("site")
         .agg(F.collect_list("mark").alias("usual"))
     )

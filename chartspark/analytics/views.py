@@ -17,7 +17,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartspark.functions.dates import format_chart_date, period_start, shift_date, today
+from chartspark.functions.dates import format_chart_date
 from chartspark.functions.labels import rank_label, site_label, week_label
 from chartspark.operators import calendar
 from chartspark.operators.aggregates import monthly_win_counts, total_points, weekly_mean_points
@@ -57,6 +57,12 @@ def integrated_chart_summary(integrated: DataFrame) -> DataFrame:
     return rank_overall(total_points(integrated).drop("entries"), "total_score", "total_rank")
 
 
+def reconciled_totals(entries: DataFrame, rules: DataFrame, home: str = HOME_MARKET) -> DataFrame:
+    """The `score` of `integrated_chart`, summed first so that a spelling meets the rules once."""
+    spellings = leaderboard_entries(entries, home).groupBy("site", *SONG)
+    return canonical_names(spellings.agg(F.sum("points").alias("score")), rules)
+
+
 def all_chart_byperiod(entries: DataFrame, home: str = HOME_MARKET) -> DataFrame:
     """The weekly cross-site chart: each date's songs ranked by their mean points."""
     means = weekly_mean_points(rank_cutoff(home_market(entries, home)))
@@ -75,9 +81,7 @@ def rank_summary(
     captions = spine.select(
         "basedt", week_label(F.col("monday"), F.col("week_of_month")).alias("base_dt_str")
     )
-    # The join alone would give the same rows, but this bound lets the scan skip older files.
-    first_monday = period_start(shift_date(today(as_of), -months, "month"), "week")
-    recent = entries.where(F.col("basedt") >= format_chart_date(first_monday))
+    recent = calendar.spine_entries(entries, as_of, months)
     return calendar.calendar_join(rank_cutoff(home_market(recent, home)), captions).select(
         site_label(F.col("site")).alias("data_source"),
         "basedt",

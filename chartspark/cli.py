@@ -11,12 +11,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from chartspark.plans.catalog import all_queries
+from chartspark.plans.common import read_rules, stored_tables
 from chartspark.session import build_session
 from chartspark.sites import SITES
-from chartspark.sources.tables import read_table
 from chartspark.warehouse.publishing import publish_views
 from chartspark.warehouse.raw import Warehouse
-from chartspark.workspace import release_intermediates
+from chartspark.workspace import intermediate_folder, release_intermediates
 
 _DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 # Options that are passed on to the queries that have a parameter of that name.
@@ -29,6 +29,7 @@ _QUERY_OPTIONS = {
     "cutoff": {"help": "the last day that a model learns from", **_DATE},
     "grains": {"help": "the genie grains to load", "nargs": "+"},
     "on_empty": {"help": "what an empty batch does", "choices": ["fail", "skip", "clear"]},
+    "track_link": {"help": "the part of an address that marks a track, like host/track/"},
 }
 
 
@@ -64,14 +65,15 @@ def _run(args: argparse.Namespace) -> DataFrame:
 
 def _sql(args: argparse.Namespace) -> DataFrame:
     spark = build_session(args.master)
-    if args.warehouse:
-        warehouse = Warehouse(spark, args.warehouse)
-        if not any(warehouse.table(site).exists() for site in SITES):
-            raise ValueError(f"There are no raw tables in {args.warehouse}.")
-        raw_tables = warehouse.raw_tables()
-    else:
-        raw_tables = {site: read_table(spark, args.data_dir, site.table) for site in SITES}
-    publish_views(raw_tables, read_table(spark, args.data_dir, "name_rules"), args.as_of)
+    warehouse = Warehouse(spark, args.warehouse or intermediate_folder(spark, "warehouse"))
+    if not args.warehouse:
+        stored_tables(warehouse, args.data_dir)
+    elif not any(warehouse.table(site).exists() for site in SITES):
+        raise ValueError(f"There are no raw tables in {args.warehouse}.")
+    if warehouse.rules().read().isEmpty():
+        warehouse.rules().replace(read_rules(spark, args.data_dir))
+    warehouse.register()
+    publish_views(warehouse, args.as_of)
     return spark.sql(args.statement)
 
 

@@ -50,6 +50,12 @@ def period_start(day: Column, unit: str) -> Column:
     return day if unit == "day" else F.trunc(day, unit)
 
 
+def week_key(basedt: Column) -> Column:
+    """The key of the Monday on or before a period key, or `undated` if that is no real date."""
+    monday = period_start(parse_chart_date(basedt), "week")
+    return F.coalesce(F.replace(monday.cast("string"), F.lit("-")), F.lit("undated"))
+
+
 def is_monday(day: Column) -> Column:
     return F.weekday(day) == 0
 

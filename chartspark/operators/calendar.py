@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartspark.functions.dates import (
@@ -16,17 +16,26 @@ from chartspark.functions.dates import (
     today,
 )
 from chartspark.functions.labels import half_year_label
+from chartspark.operators.entries import date_window
 from chartspark.operators.joins import attach_scalar
 
 
 def week_spine(spark: SparkSession, as_of: date | None = None, months: int = 6) -> DataFrame:
     """Every Monday from the week of `months` ago through the week of `as_of`, with its key."""
-    first = period_start(shift_date(today(as_of), -months, "month"), "week")
-    mondays = F.sequence(first, today(as_of), F.expr("interval 7 days"))
+    mondays = F.sequence(*_spine_range(as_of, months), F.expr("interval 7 days"))
     spine = spark.range(1, numPartitions=1).select(F.explode(mondays).alias("monday"))
     return spine.withColumn("basedt", format_chart_date(F.col("monday")))
 
 
+def spine_entries(entries: DataFrame, as_of: date | None = None, months: int = 6) -> DataFrame:
+    """The entries within the range of `week_spine`. Unlike a join with it, this prunes the scan."""
+    return date_window(entries, *_spine_range(as_of, months))
+
+
+def _spine_range(as_of: date | None, months: int) -> tuple[Column, Column]:
+    return period_start(shift_date(today(as_of), -months, "month"), "week"), today(as_of)
+
+
 def week_of_month(spine: DataFrame) -> DataFrame:
     """Number a spine's Mondays within each month. Its first is week 1, even in mid-month."""
     month = Window.partitionBy(period_start(F.col("monday"), "month")).orderBy("monday")

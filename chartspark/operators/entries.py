@@ -11,13 +11,19 @@ from pyspark.sql import functions as F
 
 from chartspark.functions.dates import format_chart_date, is_monday, parse_chart_date, period_start
 from chartspark.functions.points import rank_points
-from chartspark.sites import CHART_DEPTH, HOME_MARKET, SITES, SONG, Site
+from chartspark.sites import CHART_DEPTH, DEFAULT_CHART_ID, HOME_MARKET, SITES, SONG, WEEK_KEY, Site
 
 
-def conform_source(raw: DataFrame, site: Site) -> DataFrame:
+def with_chart_id(rows: DataFrame, default: int = DEFAULT_CHART_ID) -> DataFrame:
+    """Take rows without a `chart_id` for one chart."""
+    own = F.col("chart_id") if "chart_id" in map(str.lower, rows.columns) else F.lit(None)
+    return rows.withColumn("chart_id", F.coalesce(own, F.lit(default).cast("long")))
+
+
+def conform_source(raw: DataFrame, site: Site, *more: Column) -> DataFrame:
     """A raw table in the columns that all sites share, tagged with its site."""
     market = F.col("country_code") if site.has_markets else F.lit(None).cast("string")
-    return raw.select(
+    return with_chart_id(raw).select(
         F.lit(site.name).alias("site"),
         "chart_id",
         market.alias("country_code"),
@@ -26,6 +32,7 @@ def conform_source(raw: DataFrame, site: Site) -> DataFrame:
         "music_name",
         "music_rank",
         "artist_name",
+        *more,
     )
 
 
@@ -35,16 +42,24 @@ def union_sources(*frames: DataFrame) -> DataFrame:
 
 
 def conform_entries(raw_tables: Mapping[Site, DataFrame]) -> DataFrame:
-    """One typed row per raw row, with its calendar and points. A bad date becomes null."""
+    """One typed row per raw row, with its calendar and points. A bad date becomes null.
+
+    If the tables are partitioned by week, `week_start` is read from the partition, so that a filter
+    on it skips the other weeks.
+    """
     chart_date = parse_chart_date(F.col("basedt"))
-    rows = union_sources(*(conform_source(raw, site) for site, raw in raw_tables.items()))
+    if all(WEEK_KEY in raw.columns for raw in raw_tables.values()):
+        week_start, carried = parse_chart_date(F.col(WEEK_KEY)), [F.col(WEEK_KEY)]
+    else:
+        week_start, carried = period_start(chart_date, "week"), []
+    rows = union_sources(*(conform_source(raw, site, *carried) for site, raw in raw_tables.items()))
     return rows.select(
         "site",
         "chart_id",
         "country_code",
         "basedt",
         chart_date.alias("chart_date"),
-        period_start(chart_date, "week").alias("week_start"),
+        week_start.alias("week_start"),
         period_start(chart_date, "month").alias("month_start"),
         "music_id",
         "music_name",
@@ -81,10 +96,10 @@ def date_window(entries: DataFrame, start: Column, end: Column) -> DataFrame:
     """The entries dated from `start` through `end`.
 
     Real keys sort like their dates, so the range is put on the stored text, where it reaches the
-    scan and skips whole files.
+    scan and skips whole files. The range of weeks drops undated rows and prunes partitions.
     """
     in_range = F.col("basedt").between(format_chart_date(start), format_chart_date(end))
-    return dated(entries.where(in_range))
+    return entries.where(in_range & F.col("week_start").between(period_start(start, "week"), end))
 
 
 def require_present(rows: DataFrame, *columns: str, allow_empty: bool = True) -> DataFrame:

@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 import logging
-import uuid
 from collections.abc import Callable, Iterable
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartspark.operators.entries import union_sources
-from chartspark.sites import SPOTIFY, Site
+from chartspark.sites import SITES, SPOTIFY, Site
 from chartspark.sources.tables import read_entries, read_table
 from chartspark.warehouse.raw import ChartTable, Warehouse
-from chartspark.workspace import new_folder
+from chartspark.workspace import new_folder, run_stamp, run_together
 
 logger = logging.getLogger(__name__)
 
@@ -30,7 +29,7 @@ def job_folder(spark: SparkSession, out_dir: str | None) -> str:
 
 def run_path(folder: str, name: str) -> str:
     """A new path for one run's output. Earlier runs keep theirs, and the latest sorts last."""
-    return f"{folder}/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:6]}"
+    return f"{folder}/{name}/{run_stamp()}"
 
 
 def write_report(folder: str, name: str, report: DataFrame) -> None:
@@ -57,6 +56,16 @@ def stored_table(warehouse: Warehouse, data_dir: str, site: Site) -> ChartTable:
     return warehouse.start_from(site, read_table(warehouse.spark, data_dir, site.table))
 
 
+def stored_tables(
+    warehouse: Warehouse, data_dir: str, sites: Iterable[Site] = SITES
+) -> list[ChartTable]:
+    return run_together(warehouse.spark, lambda s: stored_table(warehouse, data_dir, s), sites)
+
+
+def read_history(spark: SparkSession, data_dir: str) -> dict[Site, DataFrame]:
+    return {site: read_table(spark, data_dir, site.table) for site in SITES}
+
+
 def rows_by_site(
     tables: Iterable[ChartTable], read: Callable[[ChartTable], DataFrame] = ChartTable.rows
 ) -> DataFrame:

@@ -18,28 +18,29 @@ from chartspark.plans.common import (
     REPORT_DATE,
     job_folder,
     open_warehouse,
+    read_history,
     read_rules,
     rows_by_site,
     stored_table,
+    stored_tables,
     write_report,
 )
-from chartspark.sites import BILLBOARD, BUGS, GENIE, SITES, SPOTIFY, OnEmpty, Site
+from chartspark.sites import BILLBOARD, BUGS, GENIE, SITES, SPOTIFY, OnEmpty, Site, with_track_link
 from chartspark.sources import loads
 from chartspark.sources.runs import runs_without_period
-from chartspark.sources.tables import read_pages, read_table
-from chartspark.warehouse import loading, repairs
+from chartspark.sources.tables import read_table, read_templates
+from chartspark.warehouse import catch_up, loading, repairs
 from chartspark.warehouse.leaderboard import Leaderboard
-from chartspark.warehouse.publishing import publish_views
+from chartspark.warehouse.publishing import control_totals, publish_views
 from chartspark.warehouse.raw import RAW_NAMESPACE, ChartTable, Warehouse, period_counts
-from chartspark.workspace import intermediate_folder, run_together
+from chartspark.workspace import intermediate_folder, materialize, run_together
 
 
 def create_raw_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Set up the warehouse, move the checked history in, and count what each period holds."""
-    history = {site: read_table(spark, data_dir, site.table) for site in SITES}
-    open_warehouse(spark, out_dir).create_raw_tables(history)
+    open_warehouse(spark, out_dir).create_raw_tables(read_history(spark, data_dir))
     by_name = {site: spark.table(f"{RAW_NAMESPACE}.{site.table}") for site in SITES}
-    return period_counts(conform_entries(by_name))
+    return materialize(period_counts(conform_entries(by_name)), "periods")
 
 
 def billboard_weekly_ingest(
@@ -64,10 +65,15 @@ def genie_weekly_ingest(
 
 
 def spotify_weekly_ingest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_date: date | None = None,
+    track_link: str | None = None,
 ) -> DataFrame:
     """Extract every market's page of the spotify runs and merge the rows by key."""
-    return _ingest(open_warehouse(spark, out_dir), data_dir, SPOTIFY, run_date).rows()
+    site = with_track_link(SPOTIFY, track_link)
+    return _ingest(open_warehouse(spark, out_dir), data_dir, site, run_date).rows()
 
 
 def genie_daily_monthly_ingest(
@@ -83,19 +89,23 @@ def genie_daily_monthly_ingest(
     """
     warehouse = open_warehouse(spark, out_dir)
     tables = [warehouse.table(GENIE, grain) for grain in grains]
-    runs, pages = read_table(spark, data_dir, "crawl_runs"), read_pages(spark, data_dir)
+    runs, pages = _runs_and_pages(spark, data_dir)
     run_together(spark, lambda table: loading.ingest_runs(table, runs, pages, run_date), tables)
     write_report(warehouse.root, "rejected_runs", runs_without_period(runs))
     return union_sources(*(t.rows().select(F.lit(t.grain).alias("grain"), "*") for t in tables))
 
 
 def weekly_ingest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_date: date | None = None,
+    track_link: str | None = None,
 ) -> DataFrame:
     """Run all four sites' weekly jobs and return the outcome of every run."""
-    tables = _ingest_all(open_warehouse(spark, out_dir), data_dir, run_date)
+    tables = _ingest_all(open_warehouse(spark, out_dir), data_dir, run_date, track_link)
     outcomes = rows_by_site(tables, loading.load_outcomes).where(F.col("origin") == "run")
-    return outcomes.withColumnRenamed("load_id", "run_id").drop("origin", "issued_at", "attempt")
+    return outcomes.withColumnRenamed("load_id", "run_id").drop("origin", "issued_at", "logged_at")
 
 
 def weekly_refresh(
@@ -104,12 +114,29 @@ def weekly_refresh(
     out_dir: str | None = None,
     run_date: date | None = None,
     as_of: date | None = REPORT_DATE,
+    track_link: str | None = None,
 ) -> DataFrame:
     """From saved pages to dashboard: load all sites, publish the views, return the leaderboard."""
     warehouse = open_warehouse(spark, out_dir)
-    _ingest_all(warehouse, data_dir, run_date)
-    publish_views(warehouse.raw_tables(), read_rules(spark, data_dir), as_of)
-    return spark.sql("SELECT * FROM integrated_chart_summary")
+    _ingest_all(warehouse, data_dir, run_date, track_link)
+    warehouse.rules().replace(read_rules(spark, data_dir))
+    warehouse.register()
+    publish_views(warehouse, as_of)
+    return materialize(spark.sql("SELECT * FROM analytics.integrated_chart_summary"), "leaderboard")
+
+
+def fill_missing_weeks(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, track_link: str | None = None
+) -> DataFrame:
+    """Load each feed's missing weeks from saved runs, and list the pages still to fetch."""
+    warehouse = open_warehouse(spark, out_dir)
+
+    def fill(site: Site) -> DataFrame:
+        table = stored_table(warehouse, data_dir, with_track_link(site, track_link))
+        return catch_up.fill_missing_weeks(table, *_runs_and_pages(spark, data_dir))
+
+    weeks = union_sources(*run_together(spark, fill, SITES))
+    return catch_up.with_requests(weeks, read_templates(spark, data_dir))
 
 
 def validate_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -154,7 +181,7 @@ def incremental_summary_refresh(
 ) -> DataFrame:
     """Store the leaderboard, load the staged batches, and update it from their changes alone."""
     warehouse = open_warehouse(spark, out_dir)
-    run_together(spark, partial(stored_table, warehouse, data_dir), SITES)
+    stored_tables(warehouse, data_dir)
     leaderboard = Leaderboard(warehouse, read_rules(spark, data_dir))
     leaderboard.refresh()
     run_together(spark, partial(_load_batches, warehouse, data_dir), SITES)
@@ -162,6 +189,26 @@ def incremental_summary_refresh(
     return leaderboard.movements()
 
 
+def stored_analytics_views(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date | None = REPORT_DATE
+) -> DataFrame:
+    """Deploy the views once, and total them from another session before and after a load."""
+    warehouse, rules = open_warehouse(spark, out_dir), read_rules(spark, data_dir)
+    warehouse.create_raw_tables(read_history(spark, data_dir))
+    warehouse.rules().replace(rules.limit(0))
+    publish_views(warehouse, as_of)
+    dashboard = spark.newSession()
+
+    def look(stage: str) -> DataFrame:
+        totals = control_totals(dashboard).select(F.lit(stage).alias("stage"), "*")
+        return spark.createDataFrame(totals.toArrow())
+
+    before = look("before")
+    warehouse.rules().replace(rules)
+    run_together(spark, partial(_load_batches, warehouse, data_dir), SITES)
+    return before.union(look("after"))
+
+
 def repair_repeated_loads(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -185,15 +232,21 @@ def realign_week_keys(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
+def _runs_and_pages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "crawl_runs"), read_table(spark, data_dir, "chart_pages")
+
+
 def _ingest(warehouse: Warehouse, data_dir: str, site: Site, run_date: date | None) -> ChartTable:
-    spark, table = warehouse.spark, stored_table(warehouse, data_dir, site)
-    runs = read_table(spark, data_dir, "crawl_runs")
-    loading.ingest_runs(table, runs, read_pages(spark, data_dir), run_date)
+    table = stored_table(warehouse, data_dir, site)
+    loading.ingest_runs(table, *_runs_and_pages(warehouse.spark, data_dir), run_date)
     return table
 
 
-def _ingest_all(warehouse: Warehouse, data_dir: str, run_date: date | None) -> list[ChartTable]:
-    return run_together(warehouse.spark, lambda s: _ingest(warehouse, data_dir, s, run_date), SITES)
+def _ingest_all(
+    warehouse: Warehouse, data_dir: str, run_date: date | None, track_link: str | None
+) -> list[ChartTable]:
+    sites = (with_track_link(site, track_link) for site in SITES)
+    return run_together(warehouse.spark, lambda s: _ingest(warehouse, data_dir, s, run_date), sites)
 
 
 def _load_batches(warehouse: Warehouse, data_dir: str, site: Site) -> ChartTable:

@@ -6,15 +6,18 @@ from chartspark.plans import views_sql
 _ROW = "basedt, music_id, music_name, music_rank, artist_name, chart_id"
 _KEY = "chart_id, basedt, country_code, music_rank"
 
-CREATE_RAW_TABLES = f"""
-SELECT site, basedt, count(*) AS row_count, count(DISTINCT chart_id) AS chart_count
+_ACCEPTED_ROWS = f"""(
 FROM {sql.RAW_ROWS}
 WHERE (length(basedt) > 8 OR length(country_code) > 10 OR length(music_id) > 50
     OR length(music_name) > if(site = 'billboard', 200, 100)
     OR length(artist_name) > if(site IN ('billboard', 'genie'), 200, 100)
     OR site = 'spotify' AND (basedt IS NULL OR country_code IS NULL OR music_rank IS NULL)
 ) IS NOT TRUE
-GROUP BY site, basedt
+)"""
+
+CREATE_RAW_TABLES = f"""
+SELECT site, basedt, count(*) AS row_count, count(DISTINCT chart_id) AS chart_count
+FROM {_ACCEPTED_ROWS} GROUP BY site, basedt
 """
 
 VALIDATE_BATCHES = f"SELECT batch_id, site, record_count, verdict FROM {sql.BATCHES}"
@@ -59,16 +62,52 @@ WHERE site = 'spotify' AND verdict IN ('ok', 'empty')
 GROUP BY batch_id, chart_id, basedt, record_count
 """
 
-INCREMENTAL_SUMMARY_REFRESH = f"""
-WITH appended AS ({APPEND_SNAPSHOT}), replaced AS ({REPLACE_PERIOD}), merged AS ({UPSERT_BY_KEY}),
-earlier AS ({views_sql.INTEGRATED_CHART_SUMMARY}),
-later AS (
-    WITH billboard_weekly_chart AS (SELECT {_ROW} FROM replaced WHERE site = 'billboard'),
-        bugs_weekly_chart AS (FROM appended),
-        genie_weekly_chart AS (SELECT {_ROW} FROM replaced WHERE site = 'genie'),
-        spotify_weekly_chart AS (FROM merged)
-    {views_sql.INTEGRATED_CHART_SUMMARY}
+
+def _after_loading(query: str) -> str:
+    """A query over the tables as the staged batches leave them."""
+    return f"""
+    WITH appended AS ({APPEND_SNAPSHOT}), replaced AS ({REPLACE_PERIOD}),
+        merged AS ({UPSERT_BY_KEY})
+    FROM (
+        WITH billboard_weekly_chart AS (SELECT {_ROW} FROM replaced WHERE site = 'billboard'),
+            bugs_weekly_chart AS (FROM appended),
+            genie_weekly_chart AS (SELECT {_ROW} FROM replaced WHERE site = 'genie'),
+            spotify_weekly_chart AS (FROM merged)
+        FROM ({query})
+    )"""
+
+
+_CONTROL_TOTALS = " UNION ALL ".join(
+    f"""SELECT '{name}' AS view_name, count(*) AS row_count, count(DISTINCT music_name) AS titles,
+        sum({column})::BIGINT AS total
+    FROM ({getattr(views_sql, name.upper())})"""
+    for name, column in {
+        "integrated_chart": "score",
+        "integrated_chart_summary": "total_rank",
+        "all_chart_byperiod": "integrated_rank",
+        "rank_summary": "music_rank",
+        "top_one_monthly_chart": "top1_count",
+        "top_five_monthly_chart_by_site": "top1_count",
+        "kpop_in_foreign_chart": "music_rank",
+    }.items()
+)
+
+STORED_ANALYTICS_VIEWS = f"""
+WITH accepted AS (FROM {_ACCEPTED_ROWS})
+FROM (
+    WITH billboard_weekly_chart AS (SELECT {_ROW} FROM accepted WHERE site = 'billboard'),
+        bugs_weekly_chart AS (SELECT {_ROW} FROM accepted WHERE site = 'bugs'),
+        genie_weekly_chart AS (SELECT {_ROW} FROM accepted WHERE site = 'genie'),
+        spotify_weekly_chart AS (SELECT {_ROW}, country_code FROM accepted WHERE site = 'spotify')
+    SELECT 'before' AS stage, *
+    FROM (WITH name_rules AS (FROM name_rules LIMIT 0) {_CONTROL_TOTALS})
+    UNION ALL SELECT 'after', * FROM ({_after_loading(_CONTROL_TOTALS)})
 )
+"""
+
+INCREMENTAL_SUMMARY_REFRESH = f"""
+WITH earlier AS ({views_sql.INTEGRATED_CHART_SUMMARY}),
+    later AS ({_after_loading(views_sql.INTEGRATED_CHART_SUMMARY)})
 SELECT coalesce(a.music_name, b.music_name) AS music_name,
     coalesce(a.artist_name, b.artist_name) AS artist_name,
     a.total_score AS old_score, b.total_score AS new_score,

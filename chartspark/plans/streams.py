@@ -16,23 +16,23 @@ from chartspark.plans.common import (
     open_warehouse,
     read_rules,
     rows_by_site,
-    stored_table,
+    stored_tables,
 )
-from chartspark.sites import BILLBOARD, BUGS, GENIE, SPOTIFY, Site
-from chartspark.sources.tables import read_table, stream_entries, stream_table
+from chartspark.sites import BILLBOARD, BUGS, GENIE, SITES, SPOTIFY, Site, with_track_link
+from chartspark.sources.tables import read_templates, stream_entries, stream_table
 from chartspark.streaming.charts import LiveLeaderboard, LiveWeeklyChart, SongMilestones
 from chartspark.streaming.completeness import RunCompleteness
 from chartspark.streaming.foreign_hits import ForeignHits
 from chartspark.streaming.ingest import BatchLoading, PageExtraction
 from chartspark.warehouse.raw import ChartTable
-from chartspark.workspace import run_together
 
 
 def stream_page_extraction(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, track_link: str | None = None
 ) -> DataFrame:
     """Extract chart rows from all four sites' pages as they arrive."""
-    job = PageExtraction(spark, _stream_folder(spark, out_dir, "page_extraction"))
+    sites = [with_track_link(site, track_link) for site in SITES]
+    job = PageExtraction(spark, _stream_folder(spark, out_dir, "page_extraction"), sites)
     job.start(stream_table(spark, data_dir, "chart_pages")).awaitTermination()
     return job.rows()
 
@@ -87,7 +87,7 @@ def stream_run_completeness(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Tell which runs got all their pages within the three-hour limit."""
-    templates = read_table(spark, data_dir, "page_templates")
+    templates = read_templates(spark, data_dir)
     job = RunCompleteness(spark, _stream_folder(spark, out_dir, "run_completeness"), templates)
     runs, pages = (stream_table(spark, data_dir, name) for name in ("crawl_runs", "chart_pages"))
     job.start(runs, pages).awaitTermination()
@@ -111,7 +111,7 @@ def _load_arriving_batches(
     spark: SparkSession, data_dir: str, out_dir: str | None, sites: Sequence[Site]
 ) -> list[ChartTable]:
     warehouse = open_warehouse(spark, out_dir)
-    tables = run_together(spark, lambda site: stored_table(warehouse, data_dir, site), sites)
+    tables = stored_tables(warehouse, data_dir, sites)
     name = "_".join(["batches", *(site.name for site in sites)])
     job = BatchLoading(spark, _stream_folder(spark, warehouse.root, name), tables)
     job.start(stream_table(spark, data_dir, "load_batches")).awaitTermination()

@@ -181,7 +181,7 @@ def nearest_period(
 
 def week_spine(spark: SparkSession, data_dir: str, as_of: date | None = REPORT_DATE) -> DataFrame:
     """The dashboard's Mondays with the number of entries under each, empty weeks too."""
-    counts = union_sources(spark, data_dir).groupBy("basedt").agg(F.count("*").alias("entries"))
+    counts = _recent(spark, data_dir, as_of).groupBy("basedt").agg(F.count("*").alias("entries"))
     return calendar.week_spine(spark, as_of).join(counts, "basedt", "left").fillna(0, ["entries"])
 
 
@@ -196,7 +196,8 @@ def calendar_join(
     spark: SparkSession, data_dir: str, as_of: date | None = REPORT_DATE
 ) -> DataFrame:
     """The entries of any rank and market that the dashboard's calendar can see."""
-    return calendar.calendar_join(union_sources(spark, data_dir), calendar.week_spine(spark, as_of))
+    spine = calendar.week_spine(spark, as_of)
+    return calendar.calendar_join(_recent(spark, data_dir, as_of), spine)
 
 
 def display_labels(
@@ -204,7 +205,7 @@ def display_labels(
 ) -> DataFrame:
     """The site, week and rank captions of every entry on the dashboard's calendar."""
     spine = calendar.week_of_month(calendar.week_spine(spark, as_of))
-    return calendar.calendar_join(union_sources(spark, data_dir), spine).select(
+    return calendar.calendar_join(_recent(spark, data_dir, as_of), spine).select(
         *_ENTRY,
         labels.site_label(F.col("site")).alias("site_label"),
         labels.week_label(F.col("monday"), F.col("week_of_month")).alias("week_label"),
@@ -251,3 +252,8 @@ def date_distance(
     day, today = F.col("chart_date"), dates.today(as_of)
     ages = {f"{unit}s_old": dates.date_distance(day, today, unit) for unit in ("day", "month")}
     return parse_chart_date(spark, data_dir).withColumns(ages)
+
+
+def _recent(spark: SparkSession, data_dir: str, as_of: date | None) -> DataFrame:
+    recent = calendar.spine_entries(read_entries(spark, data_dir), as_of)
+    return recent.drop("chart_date", "week_start", "month_start", "points")

@@ -7,10 +7,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from chartspark.analytics import views
-from chartspark.plans.common import REPORT_DATE, read_market_entries, read_rules
-from chartspark.sites import SITES
-from chartspark.sources.tables import read_entries, read_table
+from chartspark.plans.common import (
+    REPORT_DATE,
+    open_warehouse,
+    read_market_entries,
+    read_rules,
+    stored_tables,
+)
+from chartspark.sources.tables import read_entries
 from chartspark.warehouse import publishing
+from chartspark.workspace import materialize
 
 
 def conform_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +31,8 @@ def integrated_chart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def integrated_chart_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The all-time leaderboard over all sites and weeks."""
-    return views.integrated_chart_summary(integrated_chart(spark, data_dir))
+    totals = views.reconciled_totals(read_entries(spark, data_dir), read_rules(spark, data_dir))
+    return views.integrated_chart_summary(totals)
 
 
 def all_chart_byperiod(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,9 +65,15 @@ def kpop_in_foreign_chart(
 
 
 def publish_views(
-    spark: SparkSession, data_dir: str, as_of: date | None = REPORT_DATE
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date | None = REPORT_DATE
 ) -> DataFrame:
-    """Publish the seven views for SQL, and return each one's columns and row counts."""
-    raw_tables = {site: read_table(spark, data_dir, site.table) for site in SITES}
-    publishing.publish_views(raw_tables, read_rules(spark, data_dir), as_of)
-    return publishing.describe_views(spark)
+    """Publish the seven views for SQL, and return each one's columns and row counts.
+
+    They read the raw tables under `out_dir`, so the jobs that load those show in them.
+    """
+    warehouse = open_warehouse(spark, out_dir)
+    stored_tables(warehouse, data_dir)
+    warehouse.rules().replace(read_rules(spark, data_dir))
+    warehouse.register()
+    publishing.publish_views(warehouse, as_of)
+    return materialize(publishing.describe_views(spark), "views")

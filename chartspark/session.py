@@ -17,6 +17,10 @@ SETTINGS = {
     # Saved pages reach several hundred KB each, so keep the batches that hold them small.
     "spark.sql.execution.arrow.maxBytesPerBatch": "32m",
     "spark.sql.parquet.columnarReaderBatchSize": "2048",
+    # A write fills many weekly folders. Even a small one should do so on several cores, and a read
+    # should not list them with one task each.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     # Recording the Python call site of every expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Loads, streams and iterations run the same few plans again and again: compile each once.

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal
 
 HOME_MARKET = "KR"
 CHART_DEPTH = 100
+# The chart that rows belong to if their table follows a single one and has no `chart_id`.
+DEFAULT_CHART_ID = 0
 
 # A song is its exact title and credit; a feed is one list that one site publishes every week.
 SONG = ("music_name", "artist_name")
@@ -14,6 +16,8 @@ FEED = ("site", "chart_id", "country_code")
 # A period is the unit of loading; a placing is one rank of one market within it.
 PERIOD_KEY = ("chart_id", "basedt")
 PLACING_KEY = (*PERIOD_KEY, "country_code", "music_rank")
+# The column by which written tables are partitioned.
+WEEK_KEY = "week_key"
 
 WriteMode = Literal["append", "replace", "upsert"]
 OnEmpty = Literal["fail", "skip", "clear"]
@@ -61,3 +65,8 @@ SPOTIFY = Site(
 
 SITES = (BILLBOARD, BUGS, GENIE, SPOTIFY)
 SITE_NAMES = tuple(site.name for site in SITES)
+
+
+def with_track_link(site: Site, track_link: str | None) -> Site:
+    """The site with another address for its tracks, if one is given and it reads ids from links."""
+    return replace(site, track_link=track_link) if track_link and site.track_link else site

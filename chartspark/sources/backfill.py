@@ -6,12 +6,13 @@ import calendar
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartspark.functions.dates import format_chart_date
+from chartspark.operators.joins import lookup
 from chartspark.sites import BILLBOARD, SONG
-from chartspark.sources.pages import page_rows, parse_pages
+from chartspark.sources.pages import page_rows, pages_of_runs, parse_pages
 from chartspark.sources.runs import fetch_status, is_backfill
 from chartspark.sources.schemas import raw_schema
 from chartspark.workspace import materialize
@@ -38,23 +39,27 @@ def backfill_range(
     if end is not None and end.weekday() != calendar.SATURDAY:
         raise ValueError(f"A backfill ends on a Saturday, but {end} is a {end:%A}.")
 
-    requests = runs.where((F.col("site") == BILLBOARD.name) & is_backfill())
-    requests = requests.withColumn("reason", _range_flaw())
-    weeks = _requested_weeks(requests.where(F.col("reason").isNull()))
+    weeks = requested_weeks(runs)
     if start is not None:
         weeks = weeks.where(F.col("chart_date") >= start)
     if end is not None:
         weeks = weeks.where(F.col("chart_date") <= end)
 
-    parsed = materialize(parse_pages(pages.join(weeks, _WEEK), BILLBOARD), "backfill-pages")
+    parsed = extract_weeks(weeks, pages)
     week = ("run_id", "chart_id", "chart_date")
     return Backfill(
         rows=page_rows(parsed, *week).select(*week, "music_rank", *SONG),
         weeks=fetch_status(weeks, parsed, _WEEK).select(*week, "status", "row_count"),
-        rejected_ranges=requests.dropna(subset="reason"),
+        rejected_ranges=_requests(runs).dropna(subset="reason"),
     )
 
 
+def extract_weeks(weeks: DataFrame, pages: DataFrame) -> DataFrame:
+    """Each parsed page of some `requested_weeks`, with its week's columns."""
+    parsed = parse_pages(pages_of_runs(pages, weeks.select("run_id").distinct()), BILLBOARD)
+    return materialize(lookup(parsed, weeks, _WEEK, "inner"), "backfill-pages")
+
+
 def as_raw_rows(rows: DataFrame, key_offset_days: int = 1) -> DataFrame:
     """Backfilled rows in the raw table's columns, by default keyed by the Monday that follows."""
     basedt = format_chart_date(F.date_add("chart_date", key_offset_days))
@@ -62,21 +67,24 @@ def as_raw_rows(rows: DataFrame, key_offset_days: int = 1) -> DataFrame:
     return keyed.select(*raw_schema(BILLBOARD).names)
 
 
-def _range_flaw() -> Column:
-    return (
+def _requests(runs: DataFrame) -> DataFrame:
+    """The backfill runs, with the `reason` for which their range is rejected, if any."""
+    flaw = (
         F.when(F.weekday("run_date") != calendar.SUNDAY, "start_not_sunday")
         .when(F.col("range_end").isNull(), "no_end")
         .when(F.weekday("range_end") != calendar.SATURDAY, "end_not_saturday")
     )
+    return runs.where((F.col("site") == BILLBOARD.name) & is_backfill()).withColumn("reason", flaw)
 
 
-def _requested_weeks(requests: DataFrame) -> DataFrame:
-    """One row per week of each range; week n is saved as page n. A reversed range has none."""
+def requested_weeks(runs: DataFrame) -> DataFrame:
+    """One row per week of each valid range; week n is saved as page n. A reversed one has none."""
+    requests = _requests(runs).where(F.col("reason").isNull())
     sundays = F.when(
         F.col("run_date") <= F.col("range_end"),
         F.sequence("run_date", "range_end", F.expr("interval 7 days")),
     )
     weeks = requests.select(
-        "run_id", "chart_id", F.posexplode(sundays).alias("index", "chart_date")
+        "run_id", "chart_id", "started_at", F.posexplode(sundays).alias("index", "chart_date")
     )
     return weeks.withColumn("page_no", F.col("index") + 1).drop("index")

@@ -14,7 +14,7 @@ from chartspark.functions.dates import parse_chart_date
 from chartspark.functions.text import exceeds_limits, parse_rank
 from chartspark.operators.joins import lookup
 from chartspark.sites import GENIE, PERIOD_KEY, SITE_NAMES, SITES, Site
-from chartspark.sources.pages import is_broken, page_rows, parse_pages
+from chartspark.sources.pages import is_broken, page_rows, pages_of_runs, parse_pages
 from chartspark.sources.runs import run_period
 from chartspark.workspace import save
 
@@ -90,7 +90,7 @@ def batch_loads(batches: DataFrame, site: Site, folder: str) -> Loads:
 
 def run_loads(runs: DataFrame, pages: DataFrame, site: Site, folder: str) -> Loads:
     """One load per run of `site`. Only these runs' pages are parsed, once, into `folder`."""
-    wanted = pages.join(runs.select("run_id"), "run_id", "left_semi")
+    wanted = pages_of_runs(pages, runs)
     parsed = save(
         parse_pages(wanted, site).select("run_id", "page_no", "country_code", "status", "rows"),
         f"{folder}/pages",

@@ -14,6 +14,8 @@ from xml.etree.ElementTree import Element, SubElement
 
 import pyarrow as pa
 
+from chartspark.sites import SPOTIFY
+
 Item = dict[str, object]
 
 # Where each site keeps its chart items and their fields.
@@ -197,8 +199,8 @@ def _track_fields(row: Element, cell: Element) -> Item:
             if node.tag == "a" or (node.tag == "span" and _first(node.iter("a")) is None)
         ]
     else:
-        title = (fields["spare_title"] or "").strip() if heading is None else heading
-        fields["artist"] = _line_below(row, cell, title)
+        bare_title = (fields.get("spare_title") or "").strip()[: SPOTIFY.title_length]
+        fields["artist"] = _line_below(row, cell, bare_title if heading is None else heading)
     return fields
 
 
@@ -207,7 +209,7 @@ def _line_below(row: Element, cell: Element, title: Element | str) -> str | None
     pending: list[tuple[Element | None, Element | str]] = [(None, cell)]
     while pending:
         holder, node = pending.pop()
-        if (node.strip() if isinstance(node, str) else node) == title:
+        if node == title:
             family = _first(parent for parent in row.iter() if holder in parent)
             later = family[list(family).index(holder) + 1 :]
             return _text(_first(sibling for sibling in later if sibling.tag != _COMMENT))
@@ -226,12 +228,19 @@ _FINDERS = {
 
 
 def find_items(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each page's `html` by its `items`: null without markup or without a page frame."""
+    """Replace each page's `html` by its `items`: null if it has no frame or cannot be parsed."""
     for batch in batches:
         for start in range(0, batch.num_rows, _PAGES_AT_ONCE):
             pages = batch.slice(start, _PAGES_AT_ONCE)
             items = [
-                _FINDERS[site](element_tree(html.as_py())) if html.is_valid else None
+                _items_of(site, html.as_py()) if html.is_valid else None
                 for site, html in zip(pages["site"].to_pylist(), pages["html"])
             ]
             yield pages.drop_columns("html").append_column("items", pa.array(items, ITEMS))
+
+
+def _items_of(site: str, html: str) -> list[Item] | None:
+    try:
+        return _FINDERS[site](element_tree(html))
+    except (ValueError, TypeError, LookupError, RecursionError):
+        return None

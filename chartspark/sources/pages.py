@@ -8,13 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from chartspark.functions import text
+from chartspark.operators.joins import narrow_to
 from chartspark.sites import BILLBOARD, BUGS, CHART_DEPTH, GENIE, SITES, SPOTIFY, Site
 from chartspark.sources import markup
+from chartspark.workspace import spread
 
 # What spotify shows, in English and in Korean, for a week that it has no chart for.
 NO_DATA_NOTICES = ("No data available", "데이터를 사용할 수 없습니다")
@@ -32,6 +35,8 @@ UNKNOWN_SITE = "unknown_site"
 
 PAGE_COLUMNS = ("page_id", "run_id", "site", "country_code")
 
+_MAX_NAMED_FILES = 20_000
+
 _IdAndNames = tuple[Column, Column, Column]
 
 
@@ -51,6 +56,29 @@ def drop_unavailable_pages(pages: DataFrame) -> DataFrame:
     return pages.where(unavailable_status().isNull())
 
 
+def pages_of_runs(pages: DataFrame, runs: DataFrame) -> DataFrame:
+    """At least the pages of `runs`, picked without shuffling the archive.
+
+    The run ids are broadcast if they are few enough. Otherwise other runs' pages stay in, and fall
+    away in the joins that follow parsing.
+    """
+    ids = runs.select("run_id")
+    return spread(narrow_to(_in_files_of(pages, ids), ids), "page_id", scan=pages)
+
+
+def _in_files_of(pages: DataFrame, run_ids: DataFrame) -> DataFrame:
+    """Find the runs' files from that one column, so that no other file's markup is read."""
+    if len(pages.inputFiles()) < 2:
+        return pages
+    try:
+        file = pages.metadataColumn("_metadata")["file_path"]
+    except AnalysisException:
+        return pages
+    located = pages.select("run_id", file.alias("file")).join(run_ids, "run_id", "left_semi")
+    files = [row.file for row in located.select("file").distinct().take(_MAX_NAMED_FILES + 1)]
+    return pages.where(file.isin(files)) if len(files) <= _MAX_NAMED_FILES else pages
+
+
 def page_items(pages: DataFrame) -> DataFrame:
     """Replace `html` by the raw `items` found in it, and say why a page was `unavailable`."""
     screened = pages.withColumn("unavailable", unavailable_status()).withColumn(
@@ -65,6 +93,12 @@ def first_items(items: Column, count: int = CHART_DEPTH) -> Column:
     return F.slice(items, 1, count)
 
 
+def item_count() -> Column:
+    """How many of a page's raw `items` ought to become rows."""
+    items = F.when(F.col("site") == BILLBOARD.name, first_items(F.col("items")))
+    return F.coalesce(F.array_size(items.otherwise(F.col("items"))), F.lit(0))
+
+
 def track_link(links: Column, site: Site = SPOTIFY) -> Column:
     """The first of an item's links that leads to a track."""
     return F.get(F.filter(links, lambda href: href.contains(site.track_link)), 0)
@@ -72,10 +106,9 @@ def track_link(links: Column, site: Site = SPOTIFY) -> Column:
 
 def parse_pages(pages: DataFrame, site: Site | None = None) -> DataFrame:
     """One row per page of `site` (or of any), with `status` and `rows` in place of `html`."""
-    sites = SITES if site is None else (site,)
-    if site is not None:
-        pages = pages.where(F.col("site") == site.name)
-    return validate_rows(page_items(pages), sites)
+    if site is None:
+        return validate_rows(page_items(pages))
+    return validate_rows(page_items(pages.where(F.col("site") == site.name)), [site])
 
 
 def validate_rows(found: DataFrame, sites: Sequence[Site] = SITES) -> DataFrame:

@@ -6,14 +6,27 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartspark.operators.entries import conform_entries
+from chartspark.operators.entries import conform_entries, with_chart_id
 from chartspark.sites import SITES, Site
+from chartspark.sources.default_templates import default_page_templates
 from chartspark.sources.schemas import SCHEMAS
-from chartspark.workspace import spread
+from chartspark.workspace import Folders, spread
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """A table in its declared columns. Files without a `chart_id` are read as one chart."""
+    return _of_some_chart(spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet"))
+
+
+def _of_some_chart(rows: DataFrame) -> DataFrame:
+    return with_chart_id(rows) if "chart_id" in rows.columns else rows
+
+
+def read_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's page templates, or the starter ones if it has no such table."""
+    if Folders(spark, data_dir).find(f"{data_dir}/page_templates.parquet"):
+        return read_table(spark, data_dir, "page_templates")
+    return default_page_templates(spark)
 
 
 def read_entries(spark: SparkSession, data_dir: str, sites: Iterable[Site] = SITES) -> DataFrame:
@@ -34,7 +47,7 @@ def stream_table(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path has to be a folder; as a glob it may also be a single file.
-    return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
+    return _of_some_chart(reader.parquet(f"{data_dir}/{{{name}}}.parquet"))
 
 
 def stream_entries(

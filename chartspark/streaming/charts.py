@@ -6,10 +6,9 @@ however old that is. Rows combine on the map side, and a group's state is a few
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from chartspark.analytics.views import integrated_chart
 from chartspark.functions.points import rank_points, rounded_mean
@@ -17,8 +16,8 @@ from chartspark.operators.aggregates import total_points
 from chartspark.operators.entries import dated, home_market, rank_cutoff, require_present
 from chartspark.operators.ranking import rank_overall
 from chartspark.sites import SONG
-from chartspark.streaming.runner import keep_current
-from chartspark.warehouse.table import PartitionedTable, by_hash, by_period
+from chartspark.streaming.logs import LatestRows
+from chartspark.streaming.runner import for_each_delivery
 
 MILESTONES = (100, 10, 1)
 
@@ -31,17 +30,13 @@ class _CurrentTable:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
-        schema = StructType.fromDDL(self.columns)
-        self.table = PartitionedTable(spark, f"{folder}/table", schema, self._partition())
+        self.table = LatestRows(spark, f"{folder}/table", self.columns, self.key)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _partition(self) -> Column:
-        return by_hash(*self.key)
-
     def _follow(self, aggregate: DataFrame, every: str | None) -> StreamingQuery:
-        return keep_current(aggregate, self.table, self.key, self.folder, every)
+        return for_each_delivery(aggregate, self.table.update, self.folder, every)
 
 
 class LiveLeaderboard(_CurrentTable):
@@ -88,9 +83,6 @@ class LiveWeeklyChart(_CurrentTable):
         )
         return self._follow(weekly, every)
 
-    def _partition(self) -> Column:
-        return by_period(F.col("week"), "month")
-
 
 class SongMilestones(_CurrentTable):
     """When each track first reached the top 100, the top 10 and number one in each market."""

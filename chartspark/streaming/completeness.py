@@ -7,13 +7,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from chartspark.operators.joins import broadcast_if_small, lookup
 from chartspark.sources.runs import is_backfill
-from chartspark.streaming.runner import DeliveryLog, for_each_delivery
-from chartspark.warehouse.table import PartitionedTable, by_hash
-from chartspark.workspace import save, scratch_folder
+from chartspark.streaming.logs import DeliveryLog, LatestRows
+from chartspark.streaming.runner import for_each_delivery
 
 TIME_LIMIT = timedelta(hours=3)
 
@@ -60,9 +58,7 @@ class RunCompleteness:
         self.templates = templates
         self._runs = DeliveryLog(spark, f"{folder}/runs", _RUN_COLUMNS)
         self._fetches = DeliveryLog(spark, f"{folder}/fetches", _FETCH_COLUMNS)
-        self._status = PartitionedTable(
-            spark, f"{folder}/status", StructType.fromDDL(_STATUS_COLUMNS), by_hash("run_id")
-        )
+        self._status = LatestRows(spark, f"{folder}/status", _STATUS_COLUMNS, ["run_id"])
 
     def start(self, runs: DataFrame, pages: DataFrame, every: str | None = None) -> StreamingQuery:
         starts = runs.where(~is_backfill()).select(*self._runs.schema.names)
@@ -74,13 +70,11 @@ class RunCompleteness:
         return self._status.read()
 
     def _update(self, events: DataFrame, delivery: int) -> None:
-        new_runs = self._runs.write(events.dropna(subset="started_at"), delivery)
-        new_fetches = self._fetches.write(events.dropna(subset="fetched_at"), delivery)
-        touched = new_runs.select("run_id").union(new_fetches.select("run_id")).distinct()
+        for log, moment in ((self._runs, "started_at"), (self._fetches, "fetched_at")):
+            log.fold(delivery, lambda rows: rows.distinct())
+            log.write(events.dropna(subset=moment), delivery)
+        touched = broadcast_if_small(events)(events.select("run_id").distinct())
         runs, fetches = (
-            lookup(log.read(), touched, ["run_id"], "left_semi")
-            for log in (self._runs, self._fetches)
+            log.read().join(touched, "run_id", "left_semi") for log in (self._runs, self._fetches)
         )
-        with scratch_folder(self.spark, "completeness") as scratch:
-            statuses = save(run_completeness(runs, fetches, self.templates), scratch)
-            self._status.upsert(statuses, ["run_id"])
+        self._status.update(run_completeness(runs, fetches, self.templates), delivery)

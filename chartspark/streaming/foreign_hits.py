@@ -18,7 +18,8 @@ from chartspark.operators.entries import foreign_markets, require_present
 from chartspark.operators.joins import lookup
 from chartspark.sites import SPOTIFY
 from chartspark.sources.schemas import raw_schema
-from chartspark.streaming.runner import DeliveryLog, for_each_delivery
+from chartspark.streaming.logs import DeliveryLog
+from chartspark.streaming.runner import for_each_delivery
 from chartspark.workspace import save, scratch_folder
 
 
@@ -26,7 +27,8 @@ class ForeignHits:
     """Grows the roster from the stream and appends each matching foreign entry once.
 
     Entries that match nobody yet wait in a table, not in per-artist state, where one prolific
-    artist's backlog would have to fit in one task. They are read again only when the roster grows.
+    artist's backlog would have to fit in one task. They are read again only when the roster grows,
+    and leave that table once they are announced and their folders are merged.
     """
 
     def __init__(self, spark: SparkSession, folder: str, as_of: date | None = None) -> None:
@@ -37,19 +39,22 @@ class ForeignHits:
         self._hits = DeliveryLog(spark, f"{folder}/hits", raw_schema(SPOTIFY))
 
     def start(self, entries: DataFrame, every: str | None = None) -> StreamingQuery:
-        needed = entries.select(*self._hits.schema.names, "chart_date")
+        needed = entries.select(*self._hits.schema.names, "week_start")
         return for_each_delivery(needed, self._announce, self.folder, every)
 
     def read(self) -> DataFrame:
         return self._hits.read()
 
     def _announce(self, entries: DataFrame, delivery: int) -> None:
+        self._roster.fold(delivery)
+        self._hits.fold(delivery)
         known = self._roster.read(before=delivery)
+        self._waiting.fold(delivery, lambda waiting: artist_anti_join(waiting, known))
         seen = artist_roster(recent_home_chart(entries, self.as_of))
         newcomers = self._roster.write(seen.join(known, "artist", "left_anti"), delivery)
 
         candidates = require_present(foreign_markets(entries), "music_id", "artist_name")
-        candidates = candidates.drop("chart_date")
+        candidates = candidates.drop("week_start")
         with scratch_folder(entries.sparkSession, "credits") as scratch:
             matching = save(roster_credits(candidates, known.union(newcomers)), scratch)
             hits = lookup(candidates, matching, ["artist_name"], "left_semi")

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
+from chartspark.sites import SITES, Site
 from chartspark.sources.loads import check_batches, rejected_batches
-from chartspark.sources.pages import EXTRACTED, PAGE_COLUMNS, parse_pages
+from chartspark.sources.pages import EXTRACTED, PAGE_COLUMNS, page_items, validate_rows
 from chartspark.sources.schemas import SCHEMAS
 from chartspark.streaming import runner
+from chartspark.streaming.logs import DeliveryLog
 from chartspark.warehouse.loading import load_batches
 from chartspark.warehouse.raw import ChartTable
 from chartspark.workspace import run_together
@@ -30,13 +32,13 @@ class PageExtraction:
     and both outputs are committed together.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, sites: Sequence[Site] = SITES) -> None:
         self.spark = spark
         self.folder = folder
+        self.sites = sites
 
     def start(self, pages: DataFrame, every: str | None = None) -> StreamingQuery:
-        # A delivery is often a single file, which would be parsed on a single core.
-        parsed = parse_pages(pages.repartition("page_id"))
+        parsed = validate_rows(page_items(pages), self.sites)
         rows = parsed.select(*PAGE_COLUMNS, F.inline_outer("rows"), "status").drop("complete")
         writer = rows.writeStream.partitionBy("status").option("path", f"{self.folder}/pages")
         return runner.start(self.spark, writer.format("parquet"), self.folder, every)
@@ -65,7 +67,7 @@ class BatchLoading:
         self.folder = folder
         self.tables = tables
         schema = StructType([*SCHEMAS["load_batches"], StructField("verdict", StringType())])
-        self._rejected = runner.DeliveryLog(spark, f"{folder}/rejected_batches", schema)
+        self._rejected = DeliveryLog(spark, f"{folder}/rejected_batches", schema)
 
     def start(self, batches: DataFrame, every: str | None = None) -> StreamingQuery:
         return runner.for_each_delivery(batches, self._load, self.folder, every)
@@ -75,5 +77,6 @@ class BatchLoading:
         return self._rejected.read().dropDuplicates(["batch_id"])
 
     def _load(self, batches: DataFrame, delivery: int) -> None:
+        self._rejected.fold(delivery)
         self._rejected.write(rejected_batches(check_batches(batches)), delivery)
         run_together(self.spark, lambda table: load_batches(table, batches), self.tables)

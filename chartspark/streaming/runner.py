@@ -1,16 +1,13 @@
-"""Starting a stream, and the two ways in which streams write their tables."""
+"""Starting and resuming streams."""
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
-from chartspark.warehouse.table import PartitionedTable
-from chartspark.workspace import Folders, read_folders, save, scratch_folder
+from chartspark.workspace import save, scratch_folder
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -42,50 +39,14 @@ def for_each_delivery(
     folder: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Call `handle` with each micro-batch and its number. After a stop one may come again."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
-    return start(stream.sparkSession, writer, folder, every)
-
-
-def keep_current(
-    aggregate: DataFrame,
-    table: PartitionedTable,
-    key: Sequence[str],
-    folder: str,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Merge the groups that each micro-batch changes into `table`. Merging twice does no harm."""
+    """Call `handle` with each micro-batch and its number. After a stop one may come again.
 
-    def merge(changed: DataFrame, _: int) -> None:
-        with scratch_folder(table.spark, "changed") as scratch:
-            table.upsert(save(changed, scratch), key)
-
-    return for_each_delivery(aggregate, merge, folder, every)
-
-
-class DeliveryLog:
-    """An append-only table with one folder per micro-batch, each written exactly once."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
-        self.spark = spark
-        self.path = path
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._folders = Folders(spark, path)
+    The micro-batch is computed exactly once, however often or seldom `handle` reads it.
+    """
 
-    def write(self, rows: DataFrame, delivery: int) -> DataFrame:
-        """Store one micro-batch's rows, unless an earlier attempt has, and read them back."""
-        folder = f"{self.path}/delivery={delivery}"
-        if not self._folders.find(folder):
-            attempt = f"{self.path}/_attempt-{uuid.uuid4().hex}"
-            rows.to(self.schema).write.parquet(attempt)
-            self._folders.move(attempt, folder)
-        return self.spark.read.schema(self.schema).parquet(folder)
+    def deliver(rows: DataFrame, delivery: int) -> None:
+        with scratch_folder(stream.sparkSession, "delivery") as scratch:
+            handle(save(rows, scratch), delivery)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those of the micro-batches before one that is being handled."""
-        folders = [
-            folder
-            for folder in self._folders.find(f"{self.path}/delivery=*")
-            if before is None or int(folder.rpartition("=")[2]) < before
-        ]
-        return read_folders(self.spark, self.schema, folders)
+    writer = stream.writeStream.outputMode("update").foreachBatch(deliver)
+    return start(stream.sparkSession, writer, folder, every)

@@ -1,31 +1,41 @@
 """A stored all-time leaderboard that follows the raw tables without rereading their history.
 
-Every write to a raw table keeps the rows that it added and removed. A refresh scores only those
-and adds the difference to the stored totals. The ids of the writes that it has counted are stored
-in the same step as the totals, so no load is ever counted twice.
+It keeps each week's tallies, and which files of the raw tables they were counted from. A refresh
+counts only the weeks whose files have changed, by a load or by plain SQL, and appends the
+difference to the totals. All three are stored in one step, so nothing is ever counted twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import hashlib
+import re
+from collections import defaultdict
+from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartspark.analytics.views import integrated_chart
-from chartspark.operators.entries import conform_entries, union_sources
-from chartspark.operators.joins import lookup
+from chartspark.functions.dates import format_chart_date, week_key
+from chartspark.operators.entries import union_sources
 from chartspark.operators.ranking import rank_overall
-from chartspark.sites import SITES, SONG
-from chartspark.warehouse.raw import Warehouse
-from chartspark.warehouse.table import PartitionedTable, by_hash, is_creation
+from chartspark.sites import SITES, SONG, WEEK_KEY
+from chartspark.warehouse.raw import VIEW_NAMESPACE, Warehouse
+from chartspark.warehouse.table import PartitionedTable
 from chartspark.workspace import save, scratch_folder
 
 # Counting entries tells a song that totals zero from one that is gone, and from one without ranks.
 _TALLIES = ("entries", "ranked_entries", "points")
 _COLUMNS = "music_name string, artist_name string, entries long, ranked_entries long, points long"
-_COUNTED = "counted"
+_TOTALS, _SOURCES = "totals", "sources"
+_WEEK_OF_FILE = re.compile(f"/{WEEK_KEY}=([^/]+)/[^/]+$")
+
+
+class _WeeklyTallies(PartitionedTable):
+    def _folded(self, name: str, report: DataFrame) -> DataFrame:
+        return _sums(["initial", *SONG], report) if name == _TOTALS else _latest_sources(report)
 
 
 class Leaderboard:
@@ -35,42 +45,46 @@ class Leaderboard:
         self.spark = warehouse.spark
         self.warehouse = warehouse
         self.rules = rules
-        self.table = PartitionedTable(
-            self.spark,
-            f"{warehouse.root}/analytics/leaderboard",
-            StructType.fromDDL(_COLUMNS),
-            by_hash(*SONG),
-        )
+        path = f"{warehouse.root}/{VIEW_NAMESPACE}/leaderboard"
+        schema = StructType.fromDDL(f"week string, {_COLUMNS}")
+        self.table = _WeeklyTallies(self.spark, path, schema, F.col("week"))
 
-    def refresh(self) -> None:
-        """Catch up with the raw tables.
+    def refresh(self) -> list[str]:
+        """Catch up with the raw tables, and return the weeks that had to be counted.
 
-        The whole history is scored only the first time, or after the name rules have changed or a
-        raw table was created anew.
+        Those are all weeks only the first time, or after the name rules have changed.
         """
-        raw_tables = [self.warehouse.table(site) for site in SITES]
-        for table in (*raw_tables, self.table):
+        for table in (*map(self.warehouse.table, SITES), self.table):
             table.recover()
-        inputs = {self._rules_id(), *(write for table in raw_tables for write in table.writes())}
-        log = self.table.report(_COUNTED, StructType.fromDDL("input string"))
-        counted = {row.input for row in log.collect()}
-        fresh = inputs - counted
-        if not counted or not counted <= inputs or any(map(is_creation, fresh)):
-            totals = _sum_by_song(self._tally(self.warehouse.raw_tables().values()))
-            self.table.create(totals, self._as_counted(inputs))
-        elif fresh:
-            added, removed = zip(*(table.changes(fresh) for table in raw_tables))
-            self._add(_sum_by_song(self._tally(added), _negated(self._tally(removed))), fresh)
+        schema = StructType.fromDDL("week string, source string, refresh long")
+        log = _latest_sources(self.table.report(_SOURCES, schema)).collect()
+        counted, current = {row.week: row.source for row in log}, self._sources()
+        weeks = sorted(week for week in counted | current if counted.get(week) != current.get(week))
+        if not weeks and self.table.exists():
+            return []
+
+        number = max((row.refresh for row in log), default=0) + 1
+        sources = [weeks, [current.get(week) for week in weeks], [number] * len(weeks)]
+        with scratch_folder(self.spark, "leaderboard") as folder:
+            tallies = save(_sums(["week", *SONG], self._scored(weeks)), folder)
+            replaced = self.table.read_weeks(weeks).drop(WEEK_KEY)
+            difference = _sums(SONG, tallies, _negated(replaced))
+            changed = difference.where(F.greatest(*map(F.abs, _TALLIES)) > 0)
+            reports = {
+                _TOTALS: changed.select(F.lit(not self.table.exists()).alias("initial"), "*"),
+                _SOURCES: self.spark.createDataFrame(pa.table(sources, schema.names), schema),
+            }
+            self.table.replace_weeks(weeks, tallies, reports)
+        return weeks
 
     def standings(self) -> DataFrame:
         """Each song's `total_score` and `total_rank`."""
-        return rank_overall(_scores(self.table.read()), "total_score", "total_rank")
+        return rank_overall(_scores(self._totals()), "total_score", "total_rank")
 
-    def movements(self, refreshes: int | None = None) -> DataFrame:
-        """Each song's standing now and before the last `refreshes` (by default, all of them)."""
-        added, removed = self.table.changes(self.table.writes()[:0:-1][:refreshes])
-        now = self.table.read()
-        before = _sum_by_song(now, _negated(added), removed).where(F.col("entries") > 0)
+    def movements(self) -> DataFrame:
+        """Each song's standing now and after the first refresh."""
+        now = self._totals()
+        before = now.where("initial")
         both = _scores(before).withColumn("side", F.lit("old"))
         both = both.union(_scores(now).withColumn("side", F.lit("new")))
 
@@ -91,41 +105,44 @@ class Leaderboard:
         )
         return paired.withColumn("change", change)
 
-    def _add(self, difference: DataFrame, inputs: set[str]) -> None:
-        with scratch_folder(self.spark, "leaderboard") as folder:
-            difference = save(difference, folder)
-            songs = difference.select(*SONG)
-            stored = lookup(self.table.read(), songs, SONG, "left_semi")
-            totals = _sum_by_song(stored, difference).where(F.col("entries") > 0)
-            self.table.replace(songs, totals, self._as_counted(inputs))
-
-    def _tally(self, rows_per_site: Iterable[DataFrame]) -> DataFrame:
-        entries = conform_entries(dict(zip(SITES, rows_per_site)))
-        return integrated_chart(entries, self.rules).select(
+    def _totals(self) -> DataFrame:
+        return self.table.report(_TOTALS, StructType.fromDDL(f"initial boolean, {_COLUMNS}"))
+
+    def _scored(self, weeks: list[str]) -> DataFrame:
+        return integrated_chart(self.warehouse.entries(weeks), self.rules).select(
+            week_key(format_chart_date(F.col("basedt"))).alias("week"),
             *SONG,
             F.lit(1).alias("entries"),
             F.col("score").isNotNull().cast("int").alias("ranked_entries"),
             F.coalesce("score", F.lit(0)).alias("points"),
         )
 
-    def _rules_id(self) -> str:
-        digest = F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))
-        return f"rules-{self.rules.agg(digest).first()[0]}"
+    def _sources(self) -> dict[str, str]:
+        """A digest of each week's file names, which Spark never uses twice, and of the rules."""
+        rules = self.rules.agg(F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))).first()[0]
+        digests = defaultdict(lambda: hashlib.sha256(str(rules).encode()))
+        for file in sorted(self.warehouse.entries().inputFiles()):
+            found = _WEEK_OF_FILE.search(file)
+            digests[found[1]].update(found[0].encode())
+        return {week: digest.hexdigest() for week, digest in digests.items()}
+
 
-    def _as_counted(self, inputs: set[str]) -> dict[str, DataFrame]:
-        listed = F.explode(F.lit(sorted(inputs))).alias("input")
-        return {_COUNTED: self.spark.range(1, numPartitions=1).select(listed)}
+def _latest_sources(log: DataFrame) -> DataFrame:
+    return log.groupBy("week").agg(
+        F.max_by("source", "refresh").alias("source"), F.max("refresh").alias("refresh")
+    )
 
 
-def _sum_by_song(*tallies: DataFrame) -> DataFrame:
+def _sums(by: Sequence[str], *tallies: DataFrame) -> DataFrame:
     sums = (F.sum(tally).alias(tally) for tally in _TALLIES)
-    return union_sources(*tallies).groupBy(*SONG).agg(*sums)
+    return union_sources(*tallies).groupBy(*by).agg(*sums)
 
 
 def _negated(tallies: DataFrame) -> DataFrame:
     return tallies.withColumns({tally: -F.col(tally) for tally in _TALLIES})
 
 
-def _scores(totals: DataFrame) -> DataFrame:
+def _scores(differences: DataFrame) -> DataFrame:
+    totals = _sums(SONG, differences).where(F.col("entries") > 0)
     score = F.when(F.col("ranked_entries") > 0, F.col("points"))
     return totals.select(*SONG, score.alias("total_score"))

@@ -8,7 +8,7 @@ order: an applied load is never applied again, and an older one never overwrites
 from __future__ import annotations
 
 import logging
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +34,7 @@ _LOG = "loads"
 _LOG_COLUMNS = (
     "origin string, load_id bigint, issued_at timestamp, chart_id bigint, basedt string,"
     " verdict string, outcome string, row_count bigint, inserted bigint, updated bigint,"
-    " attempt int"
+    " logged_at timestamp"
 )
 
 
@@ -46,16 +46,20 @@ def ingest_runs(
     A run that failed or was empty is tried again next time, since its pages may come late.
     """
     table.recover()
-    due = runs.where(F.col("site") == table.site.name)
-    if table.site.name == BILLBOARD.name:
-        due = due.where(~is_backfill())
-    if table.site.name == GENIE.name:
-        due = due.where(F.col("grain") == table.grain)
+    due = table_runs(table, runs)
     if run_date is not None:
         due = due.where(F.col("run_date") == run_date)
     due = due.join(_applied_ids(table, "run").toDF("run_id"), "run_id", "left_anti")
     with scratch_folder(table.spark, "ingest") as folder:
-        apply_loads(table, run_loads(due, pages, table.site, folder))
+        apply_loads(table, run_loads(save(due, f"{folder}/runs"), pages, table.site, folder))
+
+
+def table_runs(table: ChartTable, runs: DataFrame) -> DataFrame:
+    """The runs that load this table: those of its site and grain, but for backfills."""
+    own = runs.where(F.col("site") == table.site.name)
+    if table.site.name == BILLBOARD.name:
+        return own.where(~is_backfill())
+    return own.where(F.col("grain") == table.grain) if table.site.name == GENIE.name else own
 
 
 def load_batches(table: ChartTable, batches: DataFrame) -> None:
@@ -69,7 +73,8 @@ def apply_loads(table: ChartTable, loads: Loads) -> None:
     writers = {"append": append_snapshot, "replace": replace_period, "upsert": upsert_by_key}
     writers[table.site.write_mode](table, loads)
     if logger.isEnabledFor(logging.INFO):
-        latest = _log(table).where(F.col("attempt") == len(table.writes()) - 1)
+        log = _log(table)
+        latest = log.where(F.col("logged_at") == log.agg(F.max("logged_at")).scalar())
         totals = latest.groupBy("outcome", "verdict").agg(F.count("*"), F.sum("row_count"))
         for total in sorted(totals.collect()):
             logger.info("%s: %s (%s): %d loads with %d rows", table.name, *total)
@@ -79,7 +84,7 @@ def append_snapshot(table: ChartTable, loads: Loads) -> None:
     """Append each valid load. Rows are not compared: a rerun under a new id doubles them."""
     with scratch_folder(table.spark, "append") as folder:
         outcomes = save(_pending(table, loads), folder)
-        table.append(_loaded_rows(loads, outcomes), _log_entries(table, loads, outcomes))
+        table.append(_loaded_rows(loads, outcomes), log_entries(loads.origin, outcomes))
 
 
 def replace_period(table: ChartTable, loads: Loads, on_empty: OnEmpty | None = None) -> None:
@@ -104,7 +109,7 @@ def replace_period(table: ChartTable, loads: Loads, on_empty: OnEmpty | None = N
         table.replace(
             outcomes.where(takes_effect).select(*PERIOD_KEY),
             _loaded_rows(loads, outcomes),
-            _log_entries(table, loads, outcomes),
+            log_entries(loads.origin, outcomes),
         )
 
 
@@ -119,7 +124,7 @@ def upsert_by_key(table: ChartTable, loads: Loads) -> None:
         table.replace(
             winners.select(*PLACING_KEY),
             winners,
-            _log_entries(table, loads, _count_inserts(outcomes, merged)),
+            log_entries(loads.origin, _count_inserts(outcomes, merged)),
         )
 
 
@@ -142,10 +147,16 @@ def upsert_counts(loads: Loads, stored: DataFrame) -> DataFrame:
 def load_outcomes(table: ChartTable) -> DataFrame:
     """The latest outcome of every load that the table was offered, with its verdict and counts."""
     log = _log(table)
-    latest = F.max_by(F.struct(*log.columns), "attempt")
+    latest = F.max_by(F.struct(*log.columns), "logged_at")
     return log.groupBy("origin", "load_id").agg(latest.alias("latest")).select("latest.*")
 
 
+def log_entries(origin: str, outcomes: DataFrame) -> dict[str, DataFrame]:
+    """The report by which a write adds `outcomes` to its table's log of loads."""
+    stamp = {"origin": F.lit(origin), "logged_at": F.lit(datetime.now(UTC))}
+    return {_LOG: outcomes.withColumns(stamp).to(StructType.fromDDL(_LOG_COLUMNS))}
+
+
 def _version() -> Column:
     return F.struct("issued_at", "load_id")
 
@@ -160,11 +171,6 @@ def _log(table: ChartTable) -> DataFrame:
     return table.report(_LOG, StructType.fromDDL(_LOG_COLUMNS))
 
 
-def _log_entries(table: ChartTable, loads: Loads, outcomes: DataFrame) -> dict[str, DataFrame]:
-    stamp = {"origin": F.lit(loads.origin), "attempt": F.lit(len(table.writes()))}
-    return {_LOG: outcomes.withColumns(stamp).to(StructType.fromDDL(_LOG_COLUMNS))}
-
-
 def _applied_ids(table: ChartTable, origin: str) -> DataFrame:
     applied = F.col("outcome").isin(LOADED, CLEARED, SUPERSEDED)
     return _log(table).where((F.col("origin") == origin) & applied).select("load_id")

@@ -1,16 +1,16 @@
-"""Making the raw tables and the seven dashboard views queryable by name in SQL."""
+"""Storing the seven dashboard views in the catalog, where any session reads them by name."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartspark.analytics import views
-from chartspark.operators.entries import conform_entries, union_sources
-from chartspark.sites import Site
+from chartspark.operators.entries import union_sources
+from chartspark.sites import SITES, WEEK_KEY
+from chartspark.warehouse import stored_views
+from chartspark.warehouse.raw import RAW_NAMESPACE, RULE_TABLE, VIEW_NAMESPACE, Warehouse
 
 # Dashboards bind to these columns, in this order.
 VIEW_COLUMNS = {
@@ -25,47 +25,76 @@ VIEW_COLUMNS = {
     " original_artist_name",
 }
 
+# The column whose sum tells most about each view.
+_CONTROL_TOTALS = {
+    "integrated_chart": "score",
+    "integrated_chart_summary": "total_rank",
+    "all_chart_byperiod": "integrated_rank",
+    "rank_summary": "music_rank",
+    "top_one_monthly_chart": "top1_count",
+    "top_five_monthly_chart_by_site": "top1_count",
+    "kpop_in_foreign_chart": "music_rank",
+}
+
 
-def publish_views(
-    raw_tables: Mapping[Site, DataFrame], rules: DataFrame, as_of: date | None = None
-) -> None:
-    """Name the raw tables and the views in this session, in place of any earlier ones.
+def publish_views(warehouse: Warehouse, as_of: date | None = None) -> None:
+    """Store the views in `analytics`, in place of earlier ones, over the registered warehouse.
 
-    A view is a plan over the raw tables' names and holds no data. Loads refresh those names, so
-    they show in the views at once; after a load from another session, run `REFRESH TABLE`.
-    Without `as_of`, the views follow the calendar.
+    A view holds no data, so later loads and name rules show in it. Without `as_of`, the views
+    follow the calendar. This session can also use the views' and the raw tables' bare names.
     """
-    spark = rules.sparkSession
+    spark, today = warehouse.spark, f"DATE '{as_of}'" if as_of else "current_date()"
+    entries = f"{RAW_NAMESPACE}.chart_entries"
+    spark.sql(f"CREATE OR REPLACE VIEW {entries} AS {stored_views.CHART_ENTRIES}")
+    for name, columns in VIEW_COLUMNS.items():
+        view, query = f"{VIEW_NAMESPACE}.{name}", getattr(stored_views, name.upper())
+        listed = ", ".join(columns.split())
+        spark.sql(f"CREATE OR REPLACE VIEW {view} ({listed}) AS {query.format(today=today)}")
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT * FROM {view}")
+    for site in SITES:
+        declared = f"SELECT * EXCEPT ({WEEK_KEY}) FROM {RAW_NAMESPACE}.{site.table}"
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {site.table} AS {declared}")
 
-    def publish(name: str, view: DataFrame) -> DataFrame:
-        view.select(*VIEW_COLUMNS[name].split()).createOrReplaceTempView(name)
-        return spark.table(name)
 
-    for site, raw in raw_tables.items():
-        raw.createOrReplaceTempView(site.table)
-    entries = conform_entries({site: spark.table(site.table) for site in raw_tables})
+def read_views(spark: SparkSession) -> dict[str, DataFrame]:
+    """The dashboard views that the catalog lists, over the tables as they now stand.
 
-    integrated = publish("integrated_chart", views.integrated_chart(entries, rules))
-    publish("integrated_chart_summary", views.integrated_chart_summary(integrated))
-    publish("all_chart_byperiod", views.all_chart_byperiod(entries))
-    publish("rank_summary", views.rank_summary(entries, as_of))
-    publish("top_one_monthly_chart", views.top_one_monthly_chart(entries, as_of))
-    publish("top_five_monthly_chart_by_site", views.top_five_monthly_chart_by_site(entries))
-    publish("kpop_in_foreign_chart", views.kpop_in_foreign_chart(entries, as_of))
+    A session remembers which files a table had, so those are looked up again first.
+    """
+    for table in (RULE_TABLE, *(site.table for site in SITES)):
+        spark.catalog.refreshTable(f"{RAW_NAMESPACE}.{table}")
+    listed = spark.sql(f"SHOW VIEWS IN {VIEW_NAMESPACE}").collect()
+    names = (row.viewName for row in listed if not row.isTemporary and row.viewName in VIEW_COLUMNS)
+    return {name: spark.sql(f"SELECT * FROM {VIEW_NAMESPACE}.{name}") for name in names}
 
 
-def describe_views(spark: SparkSession, names: Iterable[str] = tuple(VIEW_COLUMNS)) -> DataFrame:
-    """Query each published view through SQL, for its columns, rows and distinct rows."""
+def describe_views(spark: SparkSession) -> DataFrame:
+    """Each published view's columns, rows and distinct rows."""
 
-    def describe(name: str) -> DataFrame:
-        copies = spark.sql(
-            "SELECT *, count(*) AS copies FROM IDENTIFIER(:view) GROUP BY ALL", {"view": name}
+    def describe(name: str, view: DataFrame) -> DataFrame:
+        return (
+            view.groupBy(*view.columns)
+            .count()
+            .agg(
+                F.lit(name).alias("view_name"),
+                F.lit(",".join(view.columns)).alias("column_names"),
+                F.coalesce(F.sum("count"), F.lit(0)).alias("row_count"),
+                F.count("*").alias("distinct_row_count"),
+            )
         )
-        return copies.agg(
+
+    return union_sources(*(describe(*named) for named in read_views(spark).items()))
+
+
+def control_totals(spark: SparkSession) -> DataFrame:
+    """Each published view's rows, distinct titles and one sum, to tell whether a load shows."""
+
+    def totals(name: str, view: DataFrame) -> DataFrame:
+        return view.agg(
             F.lit(name).alias("view_name"),
-            F.lit(",".join(copies.columns[:-1])).alias("column_names"),
-            F.coalesce(F.sum("copies"), F.lit(0)).alias("row_count"),
-            F.count("*").alias("distinct_row_count"),
+            F.count("*").alias("row_count"),
+            F.count_distinct("music_name").alias("titles"),
+            F.sum(_CONTROL_TOTALS[name]).alias("total"),
         )
 
-    return union_sources(*map(describe, names))
+    return union_sources(*(totals(*named) for named in read_views(spark).items()))

@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
-from chartspark.functions.dates import parse_chart_date
-from chartspark.operators.entries import conform_entries, union_sources
-from chartspark.sites import SITES, Site
-from chartspark.sources.schemas import raw_schema
-from chartspark.warehouse.table import PartitionedTable, by_period
-from chartspark.workspace import run_together
+from chartspark.functions.dates import week_key
+from chartspark.operators.entries import conform_entries, union_sources, with_chart_id
+from chartspark.sites import SITES, WEEK_KEY, Site
+from chartspark.sources.schemas import SCHEMAS, raw_schema
+from chartspark.warehouse.staging import StagedFolder
+from chartspark.warehouse.table import PartitionedTable
+from chartspark.workspace import Folders, read_folders, run_together
 
 RAW_NAMESPACE = "raw_data"
-NAMESPACES = (RAW_NAMESPACE, "analytics", "adhoc")
+VIEW_NAMESPACE = "analytics"
+NAMESPACES = (RAW_NAMESPACE, VIEW_NAMESPACE, "adhoc")
+RULE_TABLE = "name_rules"
 
 _GRAIN_NAMES = {"D": "daily", "W": "weekly", "M": "monthly"}
 _BASEDT_LENGTH = 8
-# From how many rows of history on a table is partitioned by each calendar unit.
-_ROWS_FOR_UNIT = {"week": 10_000_000, "month": 1_000_000, "quarter": 0}
+# Marks a table that a catalog knows, and which therefore has to hear of its changes.
+_DECLARED = "_DECLARED"
 
 # The load that wrote a row, so that an older load never undoes a newer one. History has none.
 VERSION = StructField(
@@ -31,15 +34,14 @@ VERSION = StructField(
 
 
 def unversioned(history: DataFrame) -> DataFrame:
-    return history.withColumn(VERSION.name, F.lit(None).cast(VERSION.dataType))
+    return with_chart_id(history).withColumn(VERSION.name, F.lit(None).cast(VERSION.dataType))
 
 
 class ChartTable(PartitionedTable):
-    """One site's raw table, partitioned by time so that a load rewrites only what it touches.
+    """One site's raw table, partitioned by week so that a load rewrites only what it touches.
 
-    A large table has one partition per week; a small one has fewer, to avoid tiny files, until it
-    has grown and is compacted. The partition is derived from `basedt` and is not `basedt` itself,
-    because folder names cannot tell null from empty text and every bad key would get its own.
+    The partition, `week_key`, is the Monday of `basedt` and not `basedt` itself, because folder
+    names cannot tell null from empty text and every bad key would get its own.
     """
 
     def __init__(self, spark: SparkSession, root: str, site: Site, grain: str = "W") -> None:
@@ -51,26 +53,64 @@ class ChartTable(PartitionedTable):
         self.site = site
         self.grain = grain
         self.name = f"{site.name}_{_GRAIN_NAMES[grain]}_chart"
-        super().__init__(
-            spark,
-            f"{root}/{RAW_NAMESPACE}/{self.name}",
-            raw_schema(site).add(VERSION),
-            _by_chart_date("month"),
-            catalog_names=(self.name, f"{RAW_NAMESPACE}.{self.name}"),
-        )
+        path, schema = f"{root}/{RAW_NAMESPACE}/{self.name}", raw_schema(site).add(VERSION)
+        super().__init__(spark, path, schema, week_key(F.col("basedt")))
 
     def rows(self) -> DataFrame:
         """The table in its declared columns."""
         return self.read().drop(VERSION.name)
 
-    def partition(self) -> Column:
-        """Every writer keeps to the unit that the stored partitions are named after."""
-        stored = self.partitions()
-        return _by_chart_date(stored[0].partition("-")[0]) if stored else super().partition()
+    def declare(self) -> None:
+        """Name the table `raw_data.<name>`, with `week_key` as its partition column."""
+        self.recover()
+        partitioning = f"PARTITIONED BY ({WEEK_KEY} STRING)"
+        _declare(self.spark, self.name, raw_schema(self.site), self.path, partitioning)
+        self._folders.make(f"{self.path}/{_DECLARED}")
+        self._tell_catalog()
+
+    def _swapped(self) -> None:
+        super()._swapped()
+        self._tell_catalog()
+
+    def _tell_catalog(self) -> None:
+        name = f"{RAW_NAMESPACE}.{self.name}"
+        if self._folders.find(f"{self.path}/{_DECLARED}") and self.spark.catalog.tableExists(name):
+            self.spark.catalog.recoverPartitions(name)
+
+
+class RuleTable:
+    """The name rules that the published views apply, named `raw_data.name_rules`."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark = spark
+        self._staging = StagedFolder(spark, f"{root}/{RAW_NAMESPACE}/{RULE_TABLE}", self._refresh)
+        self._folders, self._path = Folders(spark, root), f"{self._staging.root}/current"
+
+    def read(self) -> DataFrame:
+        return read_folders(self.spark, SCHEMAS[RULE_TABLE], self._folders.find(self._path))
 
-    def partition_for_new(self, rows: DataFrame) -> Column:
-        size = rows.count()
-        return _by_chart_date(next(u for u, least in _ROWS_FOR_UNIT.items() if size >= least))
+    def replace(self, rules: DataFrame) -> None:
+        self._staging.finish()
+        with self._staging.change() as stage:
+            rules.to(SCHEMAS[RULE_TABLE]).write.parquet(f"{stage.replacing}/current")
+
+    def declare(self) -> None:
+        self._staging.finish()
+        _declare(self.spark, RULE_TABLE, SCHEMAS[RULE_TABLE], self._path)
+
+    def _refresh(self) -> None:
+        if self.spark.catalog.tableExists(name := f"{RAW_NAMESPACE}.{RULE_TABLE}"):
+            self.spark.catalog.refreshTable(name)
+
+
+def _declare(
+    spark: SparkSession, table: str, schema: StructType, path: str, partitioning: str = ""
+) -> None:
+    """The table is external, so declaring it again never deletes its files."""
+    name = f"{RAW_NAMESPACE}.{table}"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    statement = f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {partitioning} LOCATION :at"
+    spark.sql(statement, {"at": Folders(spark, path).make(path)})
 
 
 class Warehouse:
@@ -83,11 +123,12 @@ class Warehouse:
     def table(self, site: Site, grain: str = "W") -> ChartTable:
         return ChartTable(self.spark, self.root, site, grain)
 
-    def raw_tables(self) -> dict[Site, DataFrame]:
-        return {site: self.table(site).rows() for site in SITES}
+    def rules(self) -> RuleTable:
+        return RuleTable(self.spark, self.root)
 
-    def entries(self) -> DataFrame:
-        return conform_entries(self.raw_tables())
+    def entries(self, weeks: Collection[str] | None = None) -> DataFrame:
+        """All sites' entries, or those of some weeks. Date windows over them prune partitions."""
+        return conform_entries({site: self.table(site).read_weeks(weeks) for site in SITES})
 
     def start_from(self, site: Site, history: DataFrame) -> ChartTable:
         """The site's table. If it was never written, it starts as an exact copy of `history`."""
@@ -104,14 +145,14 @@ class Warehouse:
         """
 
         def move_in(site: Site) -> None:
-            checked = history[site].withColumn("reason", _broken_constraint(site))
+            checked = with_chart_id(history[site]).withColumn("reason", _broken_constraint(site))
             self.table(site).create(
                 unversioned(checked.where(F.col("reason").isNull())),
                 {"rejected_rows": checked.dropna(subset="reason")},
             )
 
         run_together(self.spark, move_in, history)
-        self.register(*history)
+        self.register()
 
     def rejected_rows(self) -> DataFrame:
         """The history that `create_raw_tables` refused, with its `site` and the `reason`."""
@@ -125,20 +166,14 @@ class Warehouse:
             )
         )
 
-    def register(self, *sites: Site) -> None:
-        """Create the namespaces and declare each site's table as `raw_data.<table>`, for reading.
-
-        The tables are external, so declaring one again never deletes its files.
-        """
+    def register(self) -> None:
+        """Create the namespaces, and declare the raw tables and the rule table in `raw_data`."""
         for namespace in NAMESPACES:
+            location = Folders(self.spark, self.root).make(f"{self.root}/{namespace}")
             statement = f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION :location"
-            self.spark.sql(statement, {"location": f"{self.root}/{namespace}"})
-        for site in sites:
-            name = f"{RAW_NAMESPACE}.{site.table}"
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-            self.spark.catalog.createTable(
-                name, self.table(site).path, "parquet", raw_schema(site), recursiveFileLookup="true"
-            )
+            self.spark.sql(statement, {"location": location})
+        tables = [self.rules(), *map(self.table, SITES)]
+        run_together(self.spark, lambda table: table.declare(), tables)
 
 
 def period_counts(entries: DataFrame) -> DataFrame:
@@ -148,10 +183,6 @@ def period_counts(entries: DataFrame) -> DataFrame:
     )
 
 
-def _by_chart_date(unit: str) -> Column:
-    return by_period(parse_chart_date(F.col("basedt")), unit)
-
-
 def _broken_constraint(site: Site) -> Column:
     limits = {"basedt": _BASEDT_LENGTH, **site.length_limits}
     missing = (F.when(F.col(name).isNull(), f"{name} is null") for name in site.required_columns)

@@ -1,129 +1,89 @@
-"""A partitioned Parquet table that is changed by staging new partitions and swapping them in.
+"""An ordinary Parquet table, partitioned by week, whose writes take effect wholly or not at all.
 
-Parquet has no transactions, so each write puts its rows and its reports in a folder of its own and
-only then renames the rows into the table. A job that stops before the stage is complete has changed
-nothing; one that stops after that is finished by the next writer. A table has one writer at a time.
-
-Partitions left by earlier runs are never deleted. They move to `_writes/<id>/replaced`, which
-nothing reads again and which the storage's retention rules can expire.
+A write can carry reports, such as the log of its loads. They are stored beside the partitions and
+swapped in with them, so a report never tells of rows that the table lacks.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from chartspark.functions.dates import period_start
 from chartspark.operators.joins import MAX_BROADCAST_ROWS, lookup
-from chartspark.workspace import Folders, read_folders
+from chartspark.sites import WEEK_KEY
+from chartspark.warehouse.staging import Stage, StagedFolder
+from chartspark.workspace import Folders, read_folders, run_stamp
 
 Reports = Mapping[str, DataFrame]
 
-_HASH_BUCKETS = 16
-_PART = StructField("part", StringType())
-_CREATE, _APPEND, _REPLACE = "create", "append", "replace"
-# Staged rows go into the table, or stay behind as the record of what the write changed.
-_LIVE, _ADDED, _REMOVED = "live", "added", "removed"
-
-
-def by_period(day: Column, unit: str) -> Column:
-    """Partition by calendar unit, like `week-2025-06-02`, with `week-undated` for the rest."""
-    start = period_start(day, unit).cast("string")
-    return F.concat(F.lit(f"{unit}-"), F.coalesce(start, F.lit("undated")))
-
+# A report is rewritten as one folder once it has this many.
+MAX_REPORT_FOLDERS = 16
 
-def by_hash(*keys: str) -> Column:
-    """Partition evenly by key, for a table that has no time axis."""
-    return F.pmod(F.xxhash64(*keys), F.lit(_HASH_BUCKETS)).cast("string")
-
-
-def is_creation(write: str) -> bool:
-    """Whether a write started its table anew. Such a write records no changes."""
-    return write.endswith(_CREATE)
+_REPORT = "_report-"
+_WRITTEN = "_WRITTEN"
 
 
 class PartitionedTable:
-    """The table at `path`. `partition` computes a row's partition name from its columns.
-
-    `catalog_names` are the tables or views over this path that are refreshed after each write.
-    """
+    """The table at `path`. `partition` computes a row's `week_key` from its columns."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        partition: Column,
-        catalog_names: Sequence[str] = (),
+        self, spark: SparkSession, path: str, schema: StructType, partition: Column
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.catalog_names = catalog_names
         self._partition = partition
+        self._partitioned_schema = StructType(list(schema)).add(WEEK_KEY, "string")
         self._folders = Folders(spark, path)
-        # The partitions that this object wrote whole, as long as nobody else has written since.
-        self._written_here: set[str] = set()
-        self._last_write: str | None = None
-        self._last_upsert: str | None = None
-
-    def partition(self) -> Column:
-        """The name of the partition that a row belongs in."""
-        return self._partition
+        self._staging = StagedFolder(spark, path, self._swapped)
 
-    def partition_for_new(self, rows: DataFrame) -> Column:
-        """How to partition the table when it is created from `rows`."""
-        return self._partition
+    def exists(self) -> bool:
+        return bool(self._folders.find(f"{self.path}/{_WRITTEN}"))
 
     def partitions(self) -> list[str]:
-        return self._partitions_in(self.path)
-
-    def writes(self) -> list[str]:
-        """The ids of the writes since the table was last created, oldest first."""
-        staged = self._writes_with("_STAGED")
-        created = max(filter(is_creation, staged), default="")
-        return [write for write in staged if write >= created]
-
-    def exists(self) -> bool:
-        return bool(self.writes())
+        found = self._folders.children(self.path)
+        return [name.partition("=")[2] for name in found if name.startswith(f"{WEEK_KEY}=")]
 
     def read(self) -> DataFrame:
-        """The whole table. An unwritten one is an empty folder, so views over it fill later."""
-        if self._unfinished():
+        return self.read_weeks().drop(WEEK_KEY)
+
+    def read_weeks(self, weeks: Collection[str] | None = None) -> DataFrame:
+        """The rows with their `week_key`, of all partitions or without listing the others."""
+        if self._staging.is_changing():
             raise RuntimeError(f"A write to {self.path} is unfinished. Wait for it, or rerun it.")
-        self._folders.make(self.path)
-        return self.spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
+        stored = self.partitions()
+        folders = [f"{self.path}/{WEEK_KEY}={week}" for week in stored if week in (weeks or ())]
+        folders = [self.path] if weeks is None and stored else folders
+        return read_folders(self.spark, self._partitioned_schema, folders, basePath=self.path)
 
     def read_near(self, keys: DataFrame) -> DataFrame:
         """Only the partitions in which rows with these keys can lie."""
-        return self._stored(self._count_by_partition(keys)).drop("part")
+        return self.read_weeks(self._count_by_week(keys)).drop(WEEK_KEY)
 
     def report(self, name: str, schema: StructType) -> DataFrame:
-        """Everything that the table's writes have reported under `name`."""
-        return self._read_staged(self.writes(), name, schema)
-
-    def changes(self, writes: Collection[str]) -> tuple[DataFrame, DataFrame]:
-        """The rows that these appends and replacements added, and the rows that they removed."""
-        added, removed = (f"rows/role={role}/part=all" for role in (_ADDED, _REMOVED))
-        return (
-            self._read_staged(writes, added, self.schema),
-            self._read_staged(writes, removed, self.schema),
-        )
+        """Everything that the writes since the table's creation have reported under `name`."""
+        return read_folders(self.spark, schema, self._report_folders(name))
 
     def create(self, rows: DataFrame, reports: Reports | None = None) -> None:
         """Start the table anew, in place of any earlier rows and reports."""
         self.recover()
-        staged = self._clustered(rows, self.partition_for_new(rows))
-        self._commit(_CREATE, staged.withColumn("role", F.lit(_LIVE)), self.partitions(), reports)
+        with self._staging.change() as stage:
+            self._write(self._clustered(rows, self._partition), stage.replacing, self.partitions())
+            for name in self._folders.children(self.path):
+                if name.startswith(_REPORT):
+                    self._folders.make(f"{stage.replacing}/{name}")
+            for name, report in (reports or {}).items():
+                report.write.parquet(f"{stage.replacing}/{_REPORT}{name}/{run_stamp()}")
 
     def append(self, rows: DataFrame, reports: Reports | None = None) -> None:
         """Add rows by column name, without rewriting any stored file."""
         self.recover()
-        self._commit(_APPEND, self._additions(rows, self.partition()), (), reports)
+        with self._staging.change() as stage:
+            self._write(self._clustered(rows, self._partition), stage.adding)
+            self._add_reports(stage, reports or {})
 
     def replace(self, keys: DataFrame, rows: DataFrame, reports: Reports | None = None) -> None:
         """Delete the stored rows that equal one of the distinct `keys`, and add `rows`.
@@ -131,132 +91,54 @@ class PartitionedTable:
         Only the partitions of `keys` are read and rewritten, so `rows` must lie in them too.
         """
         self.recover()
-        touched = self._count_by_partition(keys)
-        self._commit(_REPLACE, self._replacement(keys, rows, touched), touched, reports)
-
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Make `rows`, which hold each key once, the rows for their keys. Records no changes."""
-        self.recover()
-        touched = self._count_by_partition(rows)
-        staged = self._replacement(rows.select(*key), rows, touched)
-        self._commit(_REPLACE, staged.where(F.col("role") == _LIVE), touched, None)
-        # A stream upserts without end, so this object clears away its last upsert's empty stage.
-        spent, self._last_upsert = self._last_upsert, self._last_write
-        if spent and spent not in self._writes_with("replaced"):
-            self._folders.remove(self._folder(spent))
+        touched = self._count_by_week(keys)
+        hinted = F.broadcast(keys) if sum(touched.values()) <= MAX_BROADCAST_ROWS else keys
+        kept = lookup(self.read_weeks(touched), hinted, keys.columns, "left_anti")
+        self.replace_weeks(touched, kept.to(self.schema).union(rows.to(self.schema)), reports)
 
-    def compact(self) -> None:
-        """Rewrite all rows into well-sized files and partitions. Rows and reports stay the same."""
+    def replace_weeks(
+        self, weeks: Collection[str], rows: DataFrame, reports: Reports | None = None
+    ) -> None:
+        """Make `rows` all that these partitions hold."""
         self.recover()
-        staged = self._clustered(self.read(), self.partition_for_new(self.read()))
-        self._commit(_REPLACE, staged.withColumn("role", F.lit(_LIVE)), self.partitions(), None)
+        stray = F.raise_error(F.lit("A new row lies outside the partitions that are replaced."))
+        checked = F.when(self._partition.isin(list(weeks)), self._partition).otherwise(stray)
+        with self._staging.change() as stage:
+            self._write(self._clustered(rows, checked), stage.replacing, weeks)
+            self._add_reports(stage, reports or {})
 
     def recover(self) -> None:
         """Finish a write that stopped half-way. Call this before reading in order to write."""
-        for write in self._unfinished():
-            self._written_here.clear()
-            self._move_in(write)
-
-    def _unfinished(self) -> list[str]:
-        return sorted(set(self.writes()) - set(self._writes_with("_DONE")))
-
-    def _commit(
-        self, kind: str, staged: DataFrame, replaced: Collection[str], reports: Reports | None
-    ) -> None:
-        earlier = self._writes_with("_STAGED")
-        if self._last_write not in earlier[-1:]:
-            self._written_here.clear()
-        number = int(earlier[-1].partition("-")[0]) + 1 if earlier else 0
-        write = f"{number:08d}-{uuid.uuid4().hex[:12]}-{kind}"
-        folder = self._folder(write)
-        part = F.when(F.col("role") == _LIVE, F.col("part")).otherwise("all")
-        staged.withColumn("part", part).write.partitionBy("role", "part").parquet(f"{folder}/rows")
-        filled = set(self._partitions_in(self._live(write)))
-        for emptied in set(replaced) - filled:
-            self._folders.mark(f"{folder}/emptied/part={emptied}")
-        for name, report in (reports or {}).items():
-            report.write.parquet(f"{folder}/{name}")
-        if self._writes_with("_STAGED") != earlier:
-            raise RuntimeError(f"Another job wrote to {self.path} meanwhile. Run this one again.")
-        self._folders.mark(f"{folder}/_STAGED")
-        self._move_in(write)
-        self._last_write = write
-        if kind != _APPEND:
-            self._written_here |= filled
+        self._staging.finish()
 
-    def _move_in(self, write: str) -> None:
-        """Each step takes something out of the stage or the table, so a repeat does the rest."""
-        stored = set(self.partitions())
-        for part in stored.intersection(self._partitions_in(f"{self._folder(write)}/emptied")):
-            self._retire(part, write)
-        for part in self._partitions_in(self._live(write)):
-            source, target = f"{self._live(write)}/part={part}", f"{self.path}/part={part}"
-            if part not in stored:
-                self._folders.move(source, target)
-            elif write.endswith(_APPEND):
-                for file in self._folders.find(f"{source}/*.parquet"):
-                    self._folders.move(file, f"{target}/{file.rpartition('/')[2]}")
-            else:
-                self._retire(part, write)
-                self._folders.move(source, target)
-        self._folders.mark(f"{self._folder(write)}/_DONE")
-        for name in self.catalog_names:
-            if self.spark.catalog.tableExists(name):
-                self.spark.catalog.refreshTable(name)
+    def _swapped(self) -> None:
+        if not self.exists():
+            self._folders.mark(f"{self.path}/{_WRITTEN}")
 
-    def _retire(self, part: str, write: str) -> None:
-        """Keep an earlier run's partition; remove one that this very object has written."""
-        folder = f"{self.path}/part={part}"
-        if part in self._written_here:
-            self._folders.remove(folder)
-        else:
-            self._folders.move(folder, f"{self._folder(write)}/replaced/part={part}")
+    def _folded(self, name: str, report: DataFrame) -> DataFrame:
+        """What is worth keeping of a whole report when its folders are merged."""
+        return report
 
     def _clustered(self, rows: DataFrame, partition: Column) -> DataFrame:
         """Rebalancing gives a small partition one file and spreads a large one over tasks."""
-        return rows.to(self.schema).withColumn("part", partition).hint("rebalance", "part")
-
-    def _additions(self, rows: DataFrame, partition: Column) -> DataFrame:
-        both_roles = F.explode(F.lit([_LIVE, _ADDED]))
-        return self._clustered(rows, partition).withColumn("role", both_roles)
-
-    def _replacement(self, keys: DataFrame, rows: DataFrame, touched: dict[str, int]) -> DataFrame:
-        partition = self.partition()
-        stray = F.raise_error(F.lit("A new row lies outside the partitions that are replaced."))
-        checked = F.when(partition.isin(list(touched)), partition).otherwise(stray)
-        added = self._additions(rows, checked)
-
-        removals = keys.withColumn("role", F.lit(_REMOVED))
-        if sum(touched.values()) <= MAX_BROADCAST_ROWS:
-            stored = lookup(self._stored(touched), F.broadcast(removals), keys.columns)
-        else:
-            # A shuffled join scatters each partition's rows, so they are gathered again.
-            stored = lookup(self._stored(touched), removals, keys.columns).hint("rebalance", "part")
-        return stored.fillna(_LIVE, ["role"]).unionByName(added)
-
-    def _count_by_partition(self, keys: DataFrame) -> dict[str, int]:
-        """Partitions are few: one per calendar unit, or one per hash bucket."""
-        return dict(keys.groupBy(self.partition()).count().collect())
-
-    def _stored(self, parts: Collection[str]) -> DataFrame:
-        folders = [f"{self.path}/part={part}" for part in self.partitions() if part in parts]
-        schema = StructType([*self.schema, _PART])
-        return read_folders(self.spark, schema, folders, basePath=self.path)
-
-    def _read_staged(self, writes: Collection[str], entry: str, schema: StructType) -> DataFrame:
-        present = sorted(set(writes).intersection(self._writes_with(entry)))
-        folders = [f"{self._folder(write)}/{entry}" for write in present]
-        return read_folders(self.spark, schema, folders)
-
-    def _folder(self, write: str) -> str:
-        return f"{self.path}/_writes/{write}"
-
-    def _live(self, write: str) -> str:
-        return f"{self._folder(write)}/rows/role={_LIVE}"
-
-    def _partitions_in(self, folder: str) -> list[str]:
-        return [path.rpartition("=")[2] for path in self._folders.find(f"{folder}/part=*")]
-
-    def _writes_with(self, entry: str) -> list[str]:
-        found = self._folders.find(f"{self._folder('*')}/{entry}")
-        return [path.removesuffix(f"/{entry}").rpartition("/")[2] for path in found]
+        return rows.to(self.schema).withColumn(WEEK_KEY, partition).hint("rebalance", WEEK_KEY)
+
+    def _write(self, rows: DataFrame, folder: str, weeks: Collection[str] = ()) -> None:
+        """Stage `rows`, and an empty partition for each of `weeks` that gets none of them."""
+        rows.write.partitionBy(WEEK_KEY).parquet(folder)
+        for name in {f"{WEEK_KEY}={week}" for week in weeks} - set(self._folders.children(folder)):
+            self._folders.make(f"{folder}/{name}")
+
+    def _add_reports(self, stage: Stage, reports: Reports) -> None:
+        for name, report in reports.items():
+            folder = stage.adding
+            if len(self._report_folders(name)) >= MAX_REPORT_FOLDERS:
+                whole = self.report(name, report.schema).union(report)
+                folder, report = stage.replacing, self._folded(name, whole).hint("rebalance")
+            report.write.parquet(f"{folder}/{_REPORT}{name}/{run_stamp()}")
+
+    def _report_folders(self, name: str) -> list[str]:
+        return self._folders.find(f"{self.path}/{_REPORT}{name}/*")
+
+    def _count_by_week(self, keys: DataFrame) -> dict[str, int]:
+        return dict(keys.groupBy(self._partition).count().collect())

@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
+from datetime import UTC, datetime
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -36,15 +37,23 @@ class Folders:
         found = self._system.globStatus(self._path(pattern)) or ()
         return sorted(status.getPath().toString() for status in found)
 
-    def make(self, folder: str) -> None:
-        self._system.mkdirs(self._path(folder))
+    def children(self, folder: str) -> list[str]:
+        """The names of the folders directly inside one, sorted."""
+        found = self._system.globStatus(self._path(f"{folder}/*")) or ()
+        return sorted(status.getPath().getName() for status in found if status.isDirectory())
+
+    def make(self, folder: str) -> str:
+        """Make sure that a folder exists, and return its full address."""
+        path = self._system.makeQualified(self._path(folder))
+        self._system.mkdirs(path)
+        return path.toString()
 
     def mark(self, file: str) -> None:
         """Create an empty file, to record that a step has finished."""
         self._system.create(self._path(file), False).close()
 
     def move(self, source: str, target: str) -> None:
-        self.make(target.rpartition("/")[0])
+        self._system.mkdirs(self._path(target.rpartition("/")[0]))
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not move {source} to {target}.")
 
@@ -67,6 +76,11 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def run_stamp() -> str:
+    """A unique name that sorts after those made earlier."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:6]}"
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
@@ -120,13 +134,14 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return save(rows, intermediate_folder(rows.sparkSession, purpose))
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a scan that is costly per row.
+def spread(rows: DataFrame, key: str, scan: DataFrame | None = None) -> DataFrame:
+    """Give every core a share of a scan that is costly per row, or of `rows` picked from `scan`.
 
     Only an input with fewer splits than there are cores is shuffled; a large one is left as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, key)
+    splits = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows if splits >= cores else rows.repartition(cores, key)
 
 
 def read_folders(

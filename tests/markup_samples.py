@@ -11,6 +11,9 @@ _DECOYS = (
 )
 TRACK = "https://open.stream.example/track/"
 
+# Made-up markup with a character reference too long to be read as a number.
+UNPARSABLE = f"<p>&#{'9' * 5000};</p>"
+
 
 def billboard_item(rank, title, artist):
     credit = f'<span class="c-label a-no-trucate a-font-primary-s">{artist}</span>'

@@ -142,7 +142,7 @@ def _spotify_names(track):
         parts = credit.all("", lambda n: n.tag == "a" or n.tag == "span" and not n.first("a"))
     else:
         holders = [heading.parent for heading in headings]
-        holders += [parent for parent, part in track.walk() if str(part).strip() == title]
+        holders += [parent for parent, part in track.walk() if part == title[:100]]
         family = holders[0].parent.children() if holders else []
         parts = [after for node, after in zip(family, family[1:]) if node is holders[0]]
     return title[:100], ", ".join(dict.fromkeys(filter(None, map(Node.text, parts))))[:100]

@@ -1,10 +1,11 @@
 """Building small inputs and comparing results."""
 
 import re
+import threading
 import uuid
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
@@ -20,6 +21,8 @@ from chartspark.sites import SITES
 from chartspark.sources.schemas import SCHEMAS
 
 NOON = datetime(2025, 6, 2, 12, tzinfo=UTC)
+# These jobs point the same catalog names at their own tables, so they cannot run side by side.
+CATALOG_JOBS = ("create_raw_tables", "publish_views", "stored_analytics_views", "weekly_refresh")
 
 
 def entry(site, basedt, rank, title, artist, market=None, music_id="id", chart_id=1):
@@ -144,8 +147,24 @@ def assert_rows(actual, expected):
 
 def run_all(jobs):
     """Run named jobs side by side, since each is too small to use all cores. Returns futures."""
+    catalog = threading.Lock()
+
+    def run(name):
+        with catalog if name in CATALOG_JOBS else nullcontext():
+            return jobs[name]()
+
     with ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(job) for name, job in jobs.items()}
+        return {name: pool.submit(run, name) for name in jobs}
+
+
+def data_files(folder, pattern="week_key=*/*.parquet"):
+    return {(path.parent.name, path.name) for path in Path(folder).glob(pattern)}
+
+
+def final_plan(result):
+    with settings(result.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
+        result.toArrow()
+        return result._jdf.queryExecution().executedPlan().toString()
 
 
 @contextmanager

@@ -92,8 +92,9 @@ def test_spotify_fallbacks(spark):
         title("D") + "<!-- note --><p> Bo </p>": ("D", "Bo"),
         "<strong>E</strong><p>Cy</p>": ("E", "Cy"),
         title("&amp;" + "x" * 119) + ann: ("&" + "x" * 99, "Ann"),
-        "<strong> Padded </strong><p>Cy</p>": ("Padded", "Cy"),
-        f"<strong>{'y' * 120}</strong><p>Cy</p>": ("y" * 100, "Cy"),
+        f"<strong>{'y' * 100}</strong><p>Cy</p>": ("y" * 100, "Cy"),
+        "<strong> Padded </strong><p>Cy</p>": None,
+        f"<strong>{'y' * 120}</strong><p>Cy</p>": None,
         "<strong>Two <i>nodes</i></strong><p>Cy</p>": None,
         title("F") + credit("") + "<p>Bo</p>": None,
         title("N/A") + ann: None,
@@ -262,3 +263,30 @@ def test_layout_drift_tells_a_redesign_from_an_empty_page_and_from_decoration(sp
             ("empty", 1, 0, 0, ""),
         ],
     )
+
+
+def test_layout_drift_flags_pages_that_lose_most_of_their_rows(spark, tmp_path):
+    usual = html.render("billboard", [(rank, "Song", "Ann") for rank in range(1, 11)])
+    htmls = [usual] * 10 + [usual.replace("c-title big", "c-heading big", 8)] * 5
+    saved = [html.page(number, "billboard", text) for number, text in enumerate(htmls)]
+    layouts = extraction.page_layout_drift(spark, write_tables(tmp_path, chart_pages=saved))
+    assert_rows(
+        layouts.select("verdict", "lossy_pages", "row_count", "lost_items", "new_marks"),
+        [("usual", 0, 100, 0, ""), ("lossy", 5, 10, 40, "class=c-heading")],
+    )
+
+
+def test_an_unparsable_page_is_broken_and_costs_no_other(spark):
+    sites = ("billboard", "bugs", "genie", "spotify")
+    saved = [html.page(1, site, html.UNPARSABLE) for site in sites]
+    saved += [html.page(2, site, html.render(site, [(1, "Song", "Ann")])) for site in sites]
+    parsed = pages.parse_pages(frame(spark, "chart_pages", saved))
+    assert_rows(parsed.select("page_id", "status"), [(1, "broken"), (2, "extracted")] * 4)
+
+
+def test_starter_templates_serve_a_folder_that_has_none(spark, tmp_path):
+    runs = frame(spark, "crawl_runs", [html.run(1, "genie", date(2025, 6, 4))])
+    runs.write.parquet(f"{tmp_path}/crawl_runs.parquet")
+    address = "https://www.genie.co.kr/chart/top200?ditc=W&rtm=N&ymd=20250602&pg="
+    manifest = extraction.page_manifest(spark, str(tmp_path))
+    assert_rows(manifest.select("url"), [(f"{address}1",), (f"{address}2",)])

@@ -4,13 +4,14 @@ from datetime import date
 
 import pytest
 
-from chartspark.plans import loading, views_sql
-from chartspark.sites import BUGS, GENIE, SITES
+from chartspark import cli
+from chartspark.plans import loading, streams, views_sql
+from chartspark.sites import BUGS, GENIE, SITES, SPOTIFY
 from chartspark.warehouse.loading import load_outcomes
 from chartspark.warehouse.raw import Warehouse
 from tests import plain_extraction as plain
 from tests.markup_samples import page, render, run
-from tests.support import assert_rows, bag, duck, write_tables
+from tests.support import assert_rows, bag, by_table, duck, entry, write_tables
 
 
 def test_weekly_refresh_equals_runs_applied_one_by_one(spark, data_dir, tmp_path):
@@ -69,3 +70,88 @@ def test_one_run_date_at_a_time_and_a_run_whose_page_comes_late(spark, tmp_path)
     assert_rows(ingest(), [("20250602", 1), ("20250602", 2), ("20250610", 3)])
     outcomes = load_outcomes(Warehouse(spark, str(tmp_path)).table(BUGS))
     assert_rows(outcomes.select("load_id", "outcome"), [(n, "loaded") for n in (1, 2, 3)])
+
+
+def test_the_address_of_track_links_is_an_option(spark, tmp_path):
+    link = "play.elsewhere.example/track/"
+    markup = render("spotify", [(1, "Song", "Ann")]).replace(SPOTIFY.track_link, link)
+    data_dir = write_tables(
+        tmp_path / "in",
+        crawl_runs=[run(1, "spotify")],
+        chart_pages=[{**page(1, "spotify", markup, run_id=1), "country_code": "KR"}],
+    )
+    options = ["--data-dir", data_dir, "--track-link", link, "--output", f"{tmp_path}/rows"]
+    cli.main(["run", "extract_spotify", *options])
+    results = (
+        loading.spotify_weekly_ingest(spark, data_dir),
+        loading.spotify_weekly_ingest(spark, data_dir, track_link=link),
+        streams.stream_page_extraction(spark, data_dir, track_link=link),
+        spark.read.parquet(f"{tmp_path}/rows"),
+    )
+    assert [rows.dropna(subset="music_id").count() for rows in results] == [0, 1, 1, 1]
+
+
+def test_missing_weeks_are_filled_by_the_newest_valid_run_or_requested(spark, tmp_path):
+    def saved(run_id, site, *titles, page_no=1, market=None):
+        markup = render(site, [(rank, title, "Ann") for rank, title in enumerate(titles, 1)])
+        return {**page(0, site, markup, run_id=run_id), "page_no": page_no, "country_code": market}
+
+    def template(number, site, market, url):
+        place = {"template_id": number, "site": site, "country_code": market, "page_no": number}
+        return {**place, "url_template": url}
+
+    first, second, third = (date(2025, 5, day) for day in (12, 19, 26))
+    feeds = [("bugs", None), ("genie", None), ("spotify", "KR"), ("spotify", "US")]
+    history = [
+        *(entry("billboard", key, 1, "Old", "Ann") for key in ("20250505", "20250526")),
+        *(
+            entry(site, key, 1, "Old", "Ann", market)
+            for site, market in feeds
+            for key in ("20250505", "20250519")
+        ),
+        entry("spotify", "20250512", 1, "Old", "Ann", "GB"),
+    ]
+    backfill = {"run_kind": "backfill", "range_end": date(2025, 5, 24)}
+    data_dir = write_tables(
+        tmp_path / "in",
+        **by_table(history),
+        crawl_runs=[
+            *(run(number, "bugs", first) for number in (1, 2, 3)),
+            run(4, "bugs", third),
+            run(5, "genie", first),
+            run(6, "spotify", second),
+            {**run(7, "billboard", date(2025, 5, 11)), **backfill},
+        ],
+        chart_pages=[
+            saved(1, "bugs", "Outdated"),
+            saved(2, "bugs", "New", "New"),
+            saved(3, "bugs", "x" * 101),
+            saved(4, "bugs", "Not in a gap"),
+            saved(5, "genie", "Half a chart"),
+            saved(6, "spotify", "New", market="KR"),
+            saved(6, "spotify", "Already stored", market="GB"),
+            saved(7, "billboard", "New"),
+            saved(7, "billboard", "Spoiled", "x" * 201, page_no=2),
+        ],
+        page_templates=[
+            template(2, "genie", None, "g/{grain}/{date}/2"),
+            template(1, "genie", None, "g/{grain}/{date}/1"),
+            template(3, "spotify", "US", "s/{chart}/{date}"),
+        ],
+    )
+    for _ in range(2):
+        assert_rows(
+            loading.fill_missing_weeks(spark, data_dir, str(tmp_path)).drop("chart_id"),
+            [
+                ("billboard", None, first, 7, 1, None, None),
+                ("billboard", None, second, None, 0, second, None),
+                ("bugs", None, first, 2, 2, None, None),
+                ("genie", None, first, None, 0, first, "g/W/20250512/1 g/W/20250512/2"),
+                ("spotify", "KR", first, 6, 1, None, None),
+                ("spotify", "US", first, None, 0, second, "s/1/2025-05-15"),
+            ],
+        )
+    titles = bag(Warehouse(spark, str(tmp_path)).entries(), "music_name")
+    assert titles == {("Old",): len(history), ("New",): 4}
+    after_the_weekly_job = loading.bugs_weekly_ingest(spark, data_dir, str(tmp_path))
+    assert after_the_weekly_job.where("music_name = 'New'").count() == 2

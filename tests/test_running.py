@@ -11,7 +11,13 @@ from chartspark.plans.catalog import all_queries
 from tests.support import run_all, write_tables
 
 # Queries that describe a fixed list of views or weeks, or return a single aggregate.
-ROWS_WITHOUT_INPUT = {"publish_views": 7, "first_month": 1, "week_spine": 27, "week_of_month": 27}
+ROWS_WITHOUT_INPUT = {
+    "publish_views": 7,
+    "stored_analytics_views": 14,
+    "first_month": 1,
+    "week_spine": 27,
+    "week_of_month": 27,
+}
 
 
 def test_intermediates_go_to_the_configured_folder_and_only_they_are_released(spark):
@@ -23,9 +29,18 @@ def test_intermediates_go_to_the_configured_folder_and_only_they_are_released(sp
     assert [path.name for path in shared.glob("numbers-*")] == ["numbers-of-another-job"]
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
+def test_a_block_removes_only_the_intermediates_made_within_it(spark):
+    earlier = workspace.materialize(spark.range(3), "earlier")
+    with workspace.own_intermediates(spark):
+        workspace.materialize(spark.range(3), "within")
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("within-*"))
+    assert earlier.count() == 3
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
     session = Mock(**{"conf.get.return_value": None})
-    session.sparkContext = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
+    session.sparkContext = Mock(master=master, **{"getCheckpointDir.return_value": None})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_root(session)
 

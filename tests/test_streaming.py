@@ -4,22 +4,25 @@ import random
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from chartspark.plans import streams, streams_sql
 from chartspark.sites import BUGS, SITES
 from chartspark.sources.tables import stream_table
+from chartspark.streaming import logs
 from chartspark.streaming.ingest import BatchLoading, PageExtraction
 from chartspark.warehouse.raw import Warehouse
 from tests import awkward
 from tests import plain_extraction as plain
-from tests.markup_samples import page, render
+from tests.markup_samples import UNPARSABLE, page, render
 from tests.support import (
     assert_rows,
     batch,
     by_table,
     duck,
     entry,
+    frame,
     record,
     run_all,
     stored,
@@ -65,9 +68,11 @@ def results(spark, tmp_path_factory):
                 forget_last_commit(out_dir)
         return result.toArrow()
 
-    return run_all(
-        {job: partial(deliver_in_thirds, job, tmp_path_factory.mktemp(job)) for job in JOBS}
-    )
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(logs, "FOLD_WIDTH", 2)
+        return run_all(
+            {job: partial(deliver_in_thirds, job, tmp_path_factory.mktemp(job)) for job in JOBS}
+        )
 
 
 @pytest.mark.parametrize("job", JOBS)
@@ -79,6 +84,24 @@ def test_final_result_is_that_of_one_batch(results, awkward_dir, job):
     assert_rows(results[job].result(), expected)
 
 
+def test_small_deliveries_write_little_and_leave_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(logs, "FOLD_WIDTH", 3)
+    columns, expected, written = "key int, value int", {}, {}
+    for delivery in range(26):
+        if delivery % 10 == 0:
+            table = logs.LatestRows(spark, str(tmp_path), columns, ["key"])
+        keys = [None, delivery % 7] if delivery else range(1000)
+        expected |= (changed := dict.fromkeys(keys, delivery if delivery % 5 else None))
+        for _ in range(2):
+            table.update(frame(spark, columns, changed.items()), delivery)
+        files = list(tmp_path.glob("[0-9]*/*.parquet"))
+        written |= {file: pq.read_metadata(file).num_rows for file in files}
+        assert len({file.parent for file in files}) <= 7
+    assert_rows(table.read(), expected.items())
+    # A row is written once, and once more for each of the two sizes of merged folder.
+    assert sum(written.values()) <= 3 * (1000 + 2 * 25)
+
+
 def test_a_waiting_entry_is_announced_once_when_its_first_artist_joins(spark, tmp_path):
     deliveries = [
         (entry("spotify", "20250602", 1, "Duet", "Ann, Bo", "US"), 0),
@@ -111,9 +134,11 @@ def test_pages_without_rows_are_recorded_with_the_reason(spark, tmp_path):
         page(1, "bugs", render("bugs", [(1, "A", "Ann")])),
         page(2, "bugs", None),
         page(3, "radio", "<p>"),
+        page(4, "billboard", UNPARSABLE),
     ]
     job = PageExtraction(spark, str(tmp_path / "stream"))
     arriving = stream_table(spark, write_tables(tmp_path / "in", chart_pages=pages), "chart_pages")
     job.start(arriving).awaitTermination()
     barren = job.barren_pages().select("page_id", "status")
-    assert_rows(barren, [(2, "fetch_failed"), (3, "unknown_site")])
+    assert_rows(barren, [(2, "fetch_failed"), (3, "unknown_site"), (4, "broken")])
+    assert job.rows().count() == 1

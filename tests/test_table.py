@@ -2,7 +2,6 @@
 
 from itertools import count
 from pathlib import Path
-from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql.types import StructType
 from chartspark.warehouse import table as table_module
 from chartspark.warehouse.table import PartitionedTable
 from chartspark.workspace import Folders
-from tests.support import assert_rows, bag, frame
+from tests.support import assert_rows, bag, data_files, frame
 
 COLUMNS = "week string, rank int, title string"
 HISTORY = [("a", 1, "Kept"), ("a", 2, "Old"), ("b", 1, "Cleared"), ("c", 1, "Untouched")]
@@ -46,25 +45,18 @@ REPLACED = [("a", 1, "Kept"), ("a", 2, "New"), ("c", 1, "Untouched"), ("d", 1, "
 APPENDED = [*HISTORY, ("a", 2, "Old"), ("b", 2, "New"), ("d", 1, "Added")]
 
 
-def data_files(folder, pattern="part=*/*.parquet"):
-    return {(path.parent.name, path.name) for path in Path(folder).glob(pattern)}
-
-
 @pytest.mark.parametrize("broadcast_limit", [1000, 0])
 def test_replace_rewrites_only_the_partitions_of_its_keys(
     spark, tmp_path, monkeypatch, broadcast_limit
 ):
     monkeypatch.setattr(table_module, "MAX_BROADCAST_ROWS", broadcast_limit)
     table = started_table(spark, tmp_path)
-    before, untouched = data_files(tmp_path), data_files(tmp_path, "part=c/*.parquet")
+    before, untouched = data_files(tmp_path), data_files(tmp_path, "week_key=c/*.parquet")
     replace_some(table)
 
     assert_rows(table.read(), REPLACED)
     assert data_files(tmp_path) & before == untouched
-    assert data_files(tmp_path, "_writes/*/replaced/*/*.parquet") == before - untouched
-    added, removed = table.changes(table.writes())
-    assert_rows(added, [("a", 2, "New"), ("d", 1, "Added")])
-    assert_rows(removed, [("a", 2, "Old"), ("b", 1, "Cleared")])
+    assert data_files(tmp_path, "_replaced/*/*/*.parquet") == before - untouched
 
 
 def test_append_goes_by_column_name_and_keeps_every_stored_file(spark, tmp_path):
@@ -75,21 +67,14 @@ def test_append_goes_by_column_name_and_keeps_every_stored_file(spark, tmp_path)
     assert before < data_files(tmp_path)
 
 
-def test_a_long_run_does_not_pile_up_copies_of_its_own_partitions(spark, tmp_path):
+def test_a_report_is_folded_without_losing_a_row(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_REPORT_FOLDERS", 2)
     table = open_table(spark, tmp_path)
-    for title in ("First", "Second", "Third"):
-        table.upsert(frame(spark, COLUMNS, [("a", 1, title)]), ["week", "rank"])
-    assert_rows(table.read(), [("a", 1, "Third")])
-    assert not data_files(tmp_path, "_writes/**/*.parquet")
-    assert len(table.writes()) == 1
-
-
-def test_upserts_keep_the_partitions_of_an_earlier_run(spark, tmp_path):
-    table = started_table(spark, tmp_path)
-    before = data_files(tmp_path, "part=a/*.parquet")
-    for title in ("First", "Second", "Third"):
-        table.upsert(frame(spark, COLUMNS, [("a", 1, title)]), ["week", "rank"])
-    assert data_files(tmp_path, "_writes/*/replaced/*/*.parquet") == before
+    for _ in range(5):
+        append_some(table)
+        files = table.report("log", table.schema).inputFiles()
+        assert len({Path(file).parent for file in files}) <= 2
+    assert_rows(table.report("log", table.schema), table.read())
 
 
 def test_a_partition_that_another_job_has_added_to_is_kept(spark, tmp_path):
@@ -98,16 +83,7 @@ def test_a_partition_that_another_job_has_added_to_is_kept(spark, tmp_path):
     append_some(open_table(spark, tmp_path))
     before = data_files(tmp_path)
     replace_some(table)
-    assert before <= data_files(tmp_path) | data_files(tmp_path, "_writes/*/replaced/*/*.parquet")
-
-
-def test_a_write_that_another_has_overtaken_is_refused(spark, tmp_path):
-    table = started_table(spark, tmp_path)
-    overtaken = Mock()
-    overtaken.write.parquet.side_effect = lambda _: append_some(open_table(spark, tmp_path))
-    with pytest.raises(RuntimeError, match="Another job"):
-        table.append(frame(spark, COLUMNS, HISTORY), {"slow_report": overtaken})
-    assert_rows(table.read(), APPENDED)
+    assert before <= data_files(tmp_path) | data_files(tmp_path, "_replaced/*/*/*.parquet")
 
 
 def test_creating_again_replaces_rows_and_reports(spark, tmp_path):

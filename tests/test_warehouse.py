@@ -2,22 +2,28 @@
 
 from collections import Counter
 from dataclasses import replace
-from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from chartspark.analytics import views
+from chartspark.operators.entries import conform_entries
 from chartspark.plans import loading as jobs
+from chartspark.plans import views as view_jobs
+from chartspark.plans import views_sql
 from chartspark.sites import BILLBOARD, BUGS, GENIE, SITES, SPOTIFY
 from chartspark.warehouse import raw, repairs
 from chartspark.warehouse.leaderboard import Leaderboard
 from chartspark.warehouse.loading import load_batches, load_outcomes
-from chartspark.warehouse.publishing import VIEW_COLUMNS, publish_views
+from chartspark.warehouse.publishing import VIEW_COLUMNS, read_views
 from chartspark.warehouse.raw import Warehouse
 from tests.support import (
     assert_rows,
     batch,
     by_table,
+    data_files,
+    duck,
     entry,
     frame,
     monday_of,
@@ -54,8 +60,9 @@ def test_creating_tables_checks_constraints_and_keeps_null_and_empty_apart(
 
     assert all(spark.catalog.databaseExists(name) for name in raw.NAMESPACES)
     for site in SITES:
-        assert spark.table(f"raw_data.{site.table}").schema == frame(spark, site.table, []).schema
-    assert_rows(spark.table("raw_data.bugs_weekly_chart"), good)
+        declared = frame(spark, site.table, []).schema.add("week_key", "string")
+        assert spark.table(f"raw_data.{site.table}").schema == declared
+    assert_rows(spark.table("raw_data.bugs_weekly_chart").drop("week_key"), good)
     assert_rows(
         warehouse.rejected_rows().select("site", "reason"),
         [("bugs", "music_name is longer than 100"), ("spotify", "music_rank is null")],
@@ -64,24 +71,36 @@ def test_creating_tables_checks_constraints_and_keeps_null_and_empty_apart(
     assert spark.table("raw_data.bugs_weekly_chart").count() == len(good) + 1
 
 
-def test_a_large_table_is_partitioned_by_week_and_later_loads_keep_to_that(warehouse, monkeypatch):
-    with monkeypatch.context() as patch:
-        patch.setitem(raw._ROWS_FOR_UNIT, "week", 2)
-        start(warehouse, BUGS, *(entry("bugs", key, 1, "A", "Ann") for key in ("20250528", None)))
+def test_a_table_of_any_size_is_partitioned_by_week(warehouse):
+    start(warehouse, BUGS, *(entry("bugs", key, 1, "A", "Ann") for key in ("20250528", None)))
     load(warehouse.table(BUGS), batch(1, "bugs", [record(1, "New")]))
-    assert (
-        warehouse.table(BUGS).partitions() == ["week-2025-05-26", "week-2025-06-02", "week-undated"]
+    assert warehouse.table(BUGS).partitions() == ["20250526", "20250602", "undated"]
+
+
+def test_a_row_inserted_by_sql_is_replaced_like_any_other(spark, tmp_path, warehouse):
+    data_dir, name = write_tables(tmp_path / "in"), "raw_data.genie_weekly_chart"
+    jobs.create_raw_tables(spark, data_dir, warehouse.root)
+    for week in ("20250526", "20250602"):
+        spark.sql(f"INSERT INTO {name} VALUES ('{week}', 'id', 'By hand', 1, 'Ann', 1, '{week}')")
+    load(warehouse.table(GENIE), batch(1, "genie", [record(1, "Loaded")]))
+    assert_rows(
+        spark.table(name).select("basedt", "music_name"),
+        [("20250526", "By hand"), ("20250602", "Loaded")],
     )
+    assert jobs.create_raw_tables(spark, data_dir, warehouse.root).isEmpty()
 
 
-def test_compacting_a_grown_table_refines_its_partitions_and_keeps_its_log(warehouse, monkeypatch):
-    table, staged = start(warehouse, BUGS), batch(1, "bugs", [record(1, "A"), record(2, "B")])
-    load(table, staged)
-    monkeypatch.setitem(raw._ROWS_FOR_UNIT, "week", 2)
-    table.compact()
-    load(table, staged)
-    assert table.partitions() == ["week-2025-06-02"]
-    assert_rows(table.rows().select("music_name"), [("A",), ("B",)])
+def test_repairs_cross_a_new_year_and_leave_other_weeks_files_alone(warehouse):
+    keys = ("20250101", "20241223", "20250106", "20250106")
+    table = start(warehouse, BILLBOARD, *(entry("billboard", key, 1, "A", "Ann") for key in keys))
+    for repair, week in (
+        (repairs.realign_week_keys, "week_key=20241230"),
+        (repairs.repair_repeated_loads, "week_key=20250106"),
+    ):
+        before = data_files(table.path)
+        repair(table)
+        assert {folder for folder, _ in before ^ data_files(table.path)} == {week}
+    assert_rows(table.rows().select("basedt"), [("20241223",), ("20241230",), ("20250106",)])
 
 
 @pytest.mark.parametrize(
@@ -148,21 +167,63 @@ def test_realigning_keeps_or_sets_aside_every_row(spark, data_dir, warehouse):
         assert_rows(repairs.set_aside_rows(warehouse.table(site)), expected)
 
 
-def test_published_views_follow_later_loads(spark, warehouse):
-    start(warehouse, GENIE, entry("genie", "20250602", 1, "A", "Ann"))
+def test_published_views_follow_later_loads_and_rules_in_any_session(spark, tmp_path, warehouse):
+    history = by_table([entry("genie", "20250602", 1, "A", "Ann")])
+    data_dir = write_tables(tmp_path / "in", **history)
     for _ in range(2):
-        publish_views(warehouse.raw_tables(), frame(spark, "name_rules", []), date(2025, 6, 11))
-    assert all(spark.table(name).columns == cols.split() for name, cols in VIEW_COLUMNS.items())
-    for number, basedt in enumerate(["20250602", "20240101"], 2):
-        load(warehouse.table(BUGS), batch(number, "bugs", [record(1, "A")], basedt))
-        total = spark.sql("SELECT total_score FROM integrated_chart_summary")
-        assert_rows(total, [(100 * number,)])
+        view_jobs.publish_views(spark, data_dir, warehouse.root)
+    dashboard = spark.newSession()
+    listed = {name: " ".join(view.columns) for name, view in read_views(dashboard).items()}
+    assert listed == VIEW_COLUMNS
+
+    def assert_totals(*expected):
+        name = "integrated_chart_summary"
+        for view in (spark.table(name), read_views(dashboard)[name]):
+            assert_rows(view.select("music_name", "total_score"), expected)
+
+    assert_totals(("A", 100))
+    staged = [batch(1, "bugs", [record(1, "A")], "20240101"), batch(2, "genie", [record(2, "B")])]
+    jobs.append_snapshot(spark, write_tables(data_dir, load_batches=staged), warehouse.root)
+    assert_totals(("A", 200))
+    jobs.replace_period(spark, data_dir, warehouse.root)
+    assert_totals(("A", 100), ("B", 99))
+    frame(spark, "name_rules", [rule(1, "genie", "title", "B", "A")]).write.insertInto(
+        "raw_data.name_rules"
+    )
+    assert_totals(("A", 199))
+
+
+def test_stored_views_hold_the_rows_of_the_queries(spark, data_dir):
+    view_jobs.publish_views(spark, data_dir)
+    for name, view in read_views(spark.newSession()).items():
+        actual, expected = view.toArrow(), duck(data_dir, getattr(views_sql, name.upper()))
+        assert actual.schema.types == expected.schema.types
+        assert_rows(actual, expected)
 
 
-def test_stored_leaderboard_equals_a_recomputation_after_every_kind_of_change(spark, warehouse):
-    def assert_current(rules):
+def test_tables_without_a_chart_id_are_one_chart(spark, tmp_path, warehouse):
+    old, new = entry("genie", "20250602", 1, "Old", "Ann"), batch(1, "genie", [record(1, "New")])
+    data_dir = write_tables(tmp_path / "in", **by_table([old]), load_batches=[new])
+    for file in Path(data_dir).glob("*/*.parquet"):
+        if "chart_id" in pq.read_schema(file).names:
+            pq.write_table(pq.read_table(file).drop_columns("chart_id"), file)
+    loaded = jobs.replace_period(spark, data_dir)
+    assert_rows(loaded.select("music_name", "chart_id"), [("New", 0)])
+
+    history = frame(spark, GENIE.table, [old]).drop("chart_id")
+    warehouse.create_raw_tables({GENIE: history})
+    for entries in (warehouse.entries(), conform_entries({GENIE: history})):
+        assert_rows(entries.select("music_name", "chart_id"), [("Old", 0)])
+
+
+def test_stored_leaderboard_equals_a_recomputation_after_every_kind_of_change(
+    spark, warehouse, monkeypatch
+):
+    monkeypatch.setattr("chartspark.warehouse.table.MAX_REPORT_FOLDERS", 1)
+
+    def assert_current(rules, *recounted):
         board = Leaderboard(warehouse, frame(spark, "name_rules", rules))
-        board.refresh()
+        assert board.refresh() == list(recounted)
         integrated = views.integrated_chart(warehouse.entries(), board.rules)
         assert_rows(board.standings(), views.integrated_chart_summary(integrated))
         return board
@@ -174,13 +235,12 @@ def test_stored_leaderboard_equals_a_recomputation_after_every_kind_of_change(sp
         entry("genie", "20250526", None, "Unranked", "Ann"),
     )
     bugs = start(warehouse, BUGS, *[entry("bugs", "20250602", 1, "Twice", "Ann")] * 2)
-    assert_current([])
+    assert_current([], "20250526", "20250602")
 
     load(genie, batch(1, "genie", [record(101, "Zero"), record(2, "New")]))
     repairs.repair_repeated_loads(bugs)
+    assert_current([], "20250602")
     board = assert_current([])
-    board.refresh()
-    assert len(board.table.writes()) == 2
     assert_rows(
         board.movements().select("music_name", "old_score", "new_score", "change"),
         [
@@ -193,5 +253,8 @@ def test_stored_leaderboard_equals_a_recomputation_after_every_kind_of_change(sp
     )
 
     start(warehouse, BILLBOARD, entry("billboard", "20250602", 1, "Moved in later", "Ann"))
-    assert_current([])
-    assert_current([rule(1, "genie", "title", "New", "Twice")])
+    assert_current([], "20250602")
+    renamed = [rule(1, "genie", "title", "New", "Twice")]
+    assert_current(renamed, "20250526", "20250602")
+    load(genie, batch(2, "genie", [], "20250526"))
+    assert_current(renamed, "20250526")
