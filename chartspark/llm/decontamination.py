@@ -20,18 +20,22 @@ from itertools import combinations, pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartspark.llm.frames import stow, unstow
-from chartspark.llm.tasks import array_of, map_texts, term_hashes
+from chartspark.llm.tasks import array_of, by_weight, map_text_lists, map_texts, ranges
+from chartspark.llm.words import Terms, powers
 from chartspark.workspace import Folders, intermediate_folder, materialize, save
 
 _BLOCK_EDGES = (0, 22, 43, 64)
-# Together these two keep a window's total weight within 16 bits.
-_MAX_WEIGHT, _MAX_WINDOW = 31, 2048
+# Together these two keep a window's total weight within 15 bits.
+_MAX_WEIGHT, _MAX_WINDOW = 15, 2048
+_EACH_LANE = 0x0001_0001_0001_0001
 _MAX_WEIGHTED_WORDS = 100_000
-_WORDS_AT_ONCE = 1 << 13
+_WORDS_AT_ONCE = 1 << 11
+_WINDOWS_AT_ONCE = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -57,7 +61,9 @@ class HammingIndex:
             keys = ((fingerprints >> low & mask)[:, None] ^ flips).astype(np.int32).ravel()
             starts = np.bincount(keys + 1, minlength=mask + 2).cumsum(dtype=np.int32)
             entries = (np.argsort(keys) // len(flips)).astype(np.int32)
-            self._tables.append((low, mask, starts, entries))
+            # Most lookups find nothing, which this bitmap tells without leaving the CPU's cache.
+            filled = np.packbits(starts[1:] > starts[:-1], bitorder="little")
+            self._tables.append((low, mask, filled, starts, entries))
 
     @classmethod
     def entries_each(cls, radius: int) -> int:
@@ -71,13 +77,14 @@ class HammingIndex:
 
     def search(self, queries: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """The distance, query and entry of each hit, once for each block that finds it."""
-        for low, mask, starts, entries in self._tables:
+        for low, mask, filled, starts, entries in self._tables:
             keys = queries >> low & mask
-            ends = starts[1:][keys]
-            sizes = ends - starts[keys]
-            asked = np.repeat(np.arange(len(queries)), sizes)
-            found = entries[(ends - sizes.cumsum())[asked] + np.arange(len(asked))]
-            distances = np.bitwise_count((queries[asked] ^ self._fingerprints[found]).view("u8"))
+            asked = np.flatnonzero((filled.take(keys >> 3) >> (keys.astype("u1") & 7) & 1) > 0)
+            firsts = starts.take(keys := keys.take(asked))
+            sizes = starts.take(keys + 1) - firsts
+            asked, found = asked.repeat(sizes), entries.take(ranges(firsts, sizes))
+            differences = queries.take(asked) ^ self._fingerprints.take(found)
+            distances = np.bitwise_count(differences.view(np.uint64))
             if (near := distances <= self._radius).any():
                 yield from zip(*(column[near].tolist() for column in (distances, asked, found)))
 
@@ -94,17 +101,21 @@ class Passage:
     """Weighted words, with running sums from which any window's SimHash is one subtraction."""
 
     def __init__(self, words: np.ndarray, weights: np.ndarray) -> None:
-        ones = np.unpackbits(words.view(np.uint8)).reshape(-1, 64) * weights[:, None]
-        # Four 16-bit sums are added as one word. Carries between them cancel in the subtraction.
-        self._ones = np.zeros((len(words) + 1, 16), np.uint64)
-        self._weights = np.zeros(len(words) + 1, np.uint16)
-        np.cumsum(ones.view(np.uint64), axis=0, out=self._ones[1:])
-        np.cumsum(weights, dtype=np.uint16, out=self._weights[1:])
-
-    def fingerprints(self, size: int, stride: int) -> np.ndarray:
-        ones = (self._ones[size::stride] - self._ones[:-size:stride]).view(np.uint16)
-        half = (self._weights[size::stride] - self._weights[:-size:stride]) >> 1
-        return np.packbits(ones > half[:, None]).view(np.int64)
+        # A word votes for or against each bit with its weight. Four 16-bit tallies are added as
+        # one number, and the carries between them cancel in the subtraction.
+        votes = np.unpackbits(words.view(np.uint8)).astype(np.uint16).view(np.int64).reshape(-1, 16)
+        self._sums = np.zeros((len(words) + 1, 16), np.int64)
+        votes *= 2
+        votes -= _EACH_LANE
+        votes *= weights[:, None]
+        votes.cumsum(axis=0, out=self._sums[1:])
+
+    def fingerprints(self, size: int, starts: np.ndarray) -> np.ndarray:
+        tallies = self._sums.take(starts + size, axis=0)
+        tallies -= self._sums.take(starts, axis=0)
+        # With this offset, a tally's top bit is set just if the tally is positive.
+        tallies += 0x7FFF * _EACH_LANE
+        return np.packbits(tallies.view(np.int16) < 0).view(np.int64)
 
 
 class _Matcher:
@@ -113,65 +124,97 @@ class _Matcher:
     def __init__(
         self, items: pa.Table, weights: pd.Series, rarest: int, matching: Matching
     ) -> None:
-        self._matching, self._weighted = matching, weights.index
-        self._weights = np.append(weights.to_numpy(), rarest).astype(np.uint16)
+        self._matching, self._terms, self._weighted = matching, Terms(), weights.index
+        self._weights = np.append(weights.to_numpy(), rarest).astype(np.int64)
         self._ids, self._items = items["item_id"].to_pylist(), array_of(items["words"])
         self._shapes = sorted({window_shape(len(words)) for words in self._items})
-        windows = [
-            Passage(words, self._weigh(words)).fingerprints(window_shape(len(words))[0], 1)
-            for words in self._items
-        ]
-        self._origins = [(i, start) for i, item in enumerate(windows) for start in range(len(item))]
+        windows, self._origins = [], []
+        for item, words in enumerate(self._items):
+            size = window_shape(len(words))[0]
+            starts = np.arange(len(words) - size + 1)
+            windows.append(Passage(words, self._weigh(words)).fingerprints(size, starts))
+            self._origins += [(item, start) for start in starts.tolist()]
         self._index = HammingIndex(np.concatenate(windows), matching.radius)
 
-    def __call__(self, text: str) -> list[tuple]:
-        words, candidates = term_hashes(text), defaultdict(list)
-        for _, start, item in sorted(set(self._candidates(words))):
-            candidates[item].append(start)
-        best = ((self._ids[i], *self._verify(words, i, starts)) for i, starts in candidates.items())
-        return [match for match in best if match[-1] >= self._matching.min_similarity]
+    def __call__(self, texts: list[str]) -> list[list[tuple]]:
+        docs = [self._terms(text) for text in texts]
+        edges = np.cumsum([0, *map(len, docs)])
+        candidates, matches = defaultdict(set), [[] for _ in docs]
+        windows = self._windows(np.concatenate(docs), edges.tolist())
+        for part in by_weight(windows, lambda found: len(found[0]), _WINDOWS_AT_ONCE):
+            starts, fingerprints = map(np.concatenate, zip(*part))
+            for _, window, entry in self._index.search(fingerprints):
+                doc = edges.searchsorted(starts[window], "right") - 1
+                item, within_item = self._origins[entry]
+                candidates[doc, item].add(starts[window] - edges[doc] - within_item)
+        for (doc, item), starts in candidates.items():
+            if match := self._verify(docs[doc], item, starts):
+                matches[doc].append((self._ids[item], *match))
+        return matches
 
     def _weigh(self, words: np.ndarray) -> np.ndarray:
-        return self._weights[self._weighted.get_indexer(words)]
-
-    def _candidates(self, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Each hit's distance, the word at which its item would start, and the item."""
-        overlap = sum(self._shapes[-1])
-        for offset in range(0, len(words), _WORDS_AT_ONCE):
-            section = words[offset : offset + _WORDS_AT_ONCE + overlap]
-            passage = Passage(section, self._weigh(section))
-            windows = [passage.fingerprints(*shape) for shape in self._shapes]
-            if not (hits := list(self._index.search(np.concatenate(windows)))):
-                continue
-            strides = (stride for _, stride in self._shapes)
-            starts = np.concatenate([np.arange(len(w)) * step for w, step in zip(windows, strides)])
-            for distance, window, entry in hits:
-                item, within_item = self._origins[entry]
-                yield distance, offset + int(starts[window]) - within_item, item
-
-    def _verify(self, words: np.ndarray, item: int, starts: list[int]) -> tuple[int, int, float]:
-        """The first word, end and similarity of the best item-sized window near any of `starts`."""
-        size, wanted = len(self._items[item]), self._shingles(self._items[item])
-        slack, last = window_shape(size)[1], max(len(words) - size, 0)
-        shifts = sorted(range(-slack, slack + 1), key=abs)
-        nearby = (min(max(start + shift, 0), last) for shift in shifts for start in starts)
-        best = (0, 0, 0.0)
-        for start in dict.fromkeys(nearby):
-            found = self._shingles(window := words[start : start + size])
-            common = (wanted & found).total()
-            if (similarity := common / (wanted.total() + found.total() - common)) > best[-1]:
-                best = (start, start + len(window), similarity)
-            if similarity == 1:
+        return self._weights.take(self._weighted.get_indexer(words))
+
+    def _windows(self, words: np.ndarray, edges: list[int]) -> Iterator[tuple[np.ndarray, ...]]:
+        """The starts and fingerprints of all windows that lie between two `edges` of documents.
+
+        Short documents are summed together and long ones in sections, to fit the CPU's cache.
+        """
+        weights, longest = self._weigh(words), self._shapes[-1][0]
+        sections = (
+            (start, min(start + _WORDS_AT_ONCE, end), end)
+            for first, end in pairwise(edges)
+            for start in range(first, end, _WORDS_AT_ONCE)
+        )
+        for part in by_weight(sections, lambda section: section[1] - section[0], _WORDS_AT_ONCE):
+            firsts, stops, ends = np.array(part).T
+            covered = slice(firsts[0], min(stops[-1] + longest, ends[-1]))
+            passage = Passage(words[covered], weights[covered])
+            for size, stride in self._shapes:
+                counts = (np.minimum(stops - 1, ends - size) - firsts) // stride + 1
+                starts = ranges(firsts, np.maximum(counts, 0), stride)
+                yield starts, passage.fingerprints(size, starts - firsts[0])
+
+    def _verify(self, words: np.ndarray, item: int, starts: set[int]) -> tuple | None:
+        """The first word, end and similarity of the best item-sized window around `starts`.
+
+        Counting a shared shingle as often as the window has it bounds all similarities at once.
+        Only windows whose bound could still win are then compared in full.
+        """
+        size = len(self._items[item])
+        slack, length = window_shape(size)[1], min(size, len(words))
+        first, last = np.clip([min(starts) - slack, max(starts) + slack], 0, len(words) - length)
+        if (span := length - self._matching.shingle_words + 1) < 1:
+            return None
+        wanted = _bag(*self._shingles(self._items[item]))
+        shingles, weights = self._shingles(words[first : last + length])
+        sums = np.cumulative_sum(
+            [weights * np.isin(shingles, list(wanted)), weights], axis=1, include_initial=True
+        )
+        shared, own = sums[:, span:] - sums[:, :-span]
+        shared, both = np.minimum(shared, wanted.total()), own + wanted.total()
+        bounds, best = shared / (both - shared), None
+        for at in np.argsort(-bounds, kind="stable"):
+            if bounds[at] < self._matching.min_similarity or (best and bounds[at] <= best[-1]):
                 break
+            common = (wanted & _bag(shingles[at : at + span], weights[at : at + span])).total()
+            similarity = common / (both[at] - common)
+            if similarity >= self._matching.min_similarity and (not best or similarity > best[-1]):
+                best = (first + at, first + at + length, similarity)
         return best
 
-    def _shingles(self, words: np.ndarray) -> Counter:
-        """Each shingle's weight: that of its words, for every time that it occurs."""
-        width, shingles = self._matching.shingle_words, Counter()
-        tokens, weights = words.tolist(), self._weigh(words).tolist()
-        for start in range(len(tokens) - width + 1):
-            shingles[tuple(tokens[start : start + width])] += sum(weights[start : start + width])
-        return shingles
+    def _shingles(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each shingle's hash and its weight, which is that of its words."""
+        width = self._matching.shingle_words
+        hashes = sliding_window_view(words, width) @ powers(width)
+        return hashes, sliding_window_view(self._weigh(words), width).sum(axis=1)
+
+
+def _bag(shingles: np.ndarray, weights: np.ndarray) -> Counter:
+    bag = Counter()
+    for shingle, weight in zip(shingles.tolist(), weights.tolist()):
+        bag[shingle] += weight
+    return bag
 
 
 def find_contamination(
@@ -210,7 +253,7 @@ def _with_matches(
     docs: DataFrame, benchmark: DataFrame, matching: Matching, max_index_entries: int
 ) -> DataFrame:
     items = materialize(
-        benchmark.select("item_id", map_texts("text", "array<long>", lambda: term_hashes))
+        benchmark.select("item_id", map_texts("text", "array<long>", Terms))
         .toDF("item_id", "words")
         .groupBy("words")
         .agg(F.min("item_id").alias("item_id")),
@@ -229,7 +272,8 @@ def _with_matches(
         block = items.where(F.pmod(F.xxhash64("words"), F.lit(blocks)) == number).toArrow()
         if not len(block):
             continue
-        found = map_texts("row.text", kind, partial(_Matcher, block, weights, rarest, matching))
+        matcher = partial(_Matcher, block, weights, rarest, matching)
+        found = map_text_lists("row.text", kind, matcher)
         rows = rows.withColumn("matches", F.concat("matches", found))
         if number < blocks - 1:
             # Writing between passes keeps a task from holding the indexes of all blocks at once.

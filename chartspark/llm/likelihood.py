@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from chartspark.llm.frames import stow, unstow
 from chartspark.llm.lattice import END, Lattice, PieceTrie, Vocabulary
-from chartspark.llm.tasks import Batches, array_of, by_weight, map_texts, spaced_words
+from chartspark.llm.tasks import Batches, array_of, by_weight, map_texts
+from chartspark.llm.words import spaced_words
 from chartspark.workspace import materialize
 
 _WORDS_HELD = 500_000

@@ -12,8 +12,9 @@ from xxhash import xxh64_intdigest
 
 from chartspark.llm.frames import stow, unstow
 from chartspark.llm.groups import with_component_ids
-from chartspark.llm.tasks import map_texts, spaced_words
+from chartspark.llm.tasks import map_texts
 from chartspark.llm.vantage import hamming_links
+from chartspark.llm.words import spaced_words
 from chartspark.operators.graph import connected_components
 from chartspark.operators.joins import broadcast_if_small, lookup
 from chartspark.workspace import materialize

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import re
-import unicodedata
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -14,19 +13,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
-from xxhash import xxh3_64_intdigest
 
 Batches = Iterator[pa.RecordBatch]
 
 _CHARACTERS_PER_BATCH = 1 << 22
-_TERM = re.compile(r"\w+")
 
 
 def map_texts(text: str, returns: str, prepare: Callable[[], Callable[[str], object]]) -> Column:
-    """Apply a function to each whole text of a column. `prepare` builds it, once per task.
+    """Apply a function to each whole text of a column. `prepare` builds it, once per task."""
+    return map_text_lists(text, returns, lambda: partial(map, prepare()))
+
+
+def map_text_lists(
+    text: str, returns: str, prepare: Callable[[], Callable[[list[str]], Iterable]]
+) -> Column:
+    """Like `map_texts`, for a function from a list of texts, a few MB in all, to their results.
 
     Texts cross to Python in Arrow batches. A null arrives as the empty text and invalid UTF-8 as
-    replacement characters. Results go back in batches cut by the amount of text behind them.
+    replacement characters.
     """
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
@@ -38,7 +42,7 @@ def map_texts(text: str, returns: str, prepare: Callable[[], Callable[[str], obj
             compute = compute or prepare()
             texts = (value.as_py() for value in batch)
             for part in by_weight(texts, len, _CHARACTERS_PER_BATCH):
-                yield pa.array([compute(text) for text in part], arrow_type)
+                yield pa.array(list(compute(part)), arrow_type)
 
     return over_texts(F.coalesce(F.make_valid_utf8(F.col(text).cast("string")), F.lit("")))
 
@@ -70,6 +74,12 @@ def runs(batches: Batches, keys: Sequence[str]) -> Iterator[tuple[tuple, Batches
         yield key, map(itemgetter(1), group)
 
 
+def ranges(starts: np.ndarray, counts: np.ndarray, step: int = 1) -> np.ndarray:
+    """From each start on, so many numbers `step` apart, all in one array."""
+    earlier = counts.cumsum() - counts
+    return (starts - earlier * step).repeat(counts) + np.arange(0, counts.sum() * step, step)
+
+
 def array_of(column: pa.Array) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False)
 
@@ -77,15 +87,3 @@ def array_of(column: pa.Array) -> np.ndarray:
 def matrix_of(lists: pa.ListArray) -> np.ndarray:
     """Lists of one length as the rows of a matrix."""
     return array_of(lists.flatten()).reshape(len(lists), -1)
-
-
-def spaced_words(text: str) -> list[bytes]:
-    """The runs between ASCII white space, in UTF-8, with only A to Z lower-cased."""
-    return text.encode().lower().split()
-
-
-def term_hashes(text: str) -> np.ndarray:
-    """A 64-bit hash of each run of letters and digits, whatever its case or Unicode form."""
-    terms = _TERM.findall(unicodedata.normalize("NFKC", text).casefold())
-    hashes = map(xxh3_64_intdigest, map(str.encode, terms))
-    return np.fromiter(hashes, np.uint64, len(terms)).view(np.int64)

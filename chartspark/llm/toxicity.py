@@ -9,7 +9,7 @@ a backoff distribution that both models share, where they cancel out of the comp
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import add
 
 import numpy as np
@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartspark.llm.frames import with_fields
-from chartspark.llm.tasks import Batches, array_of, by_weight, map_texts, term_hashes
+from chartspark.llm.tasks import Batches, array_of, by_weight, map_texts
+from chartspark.llm.words import Terms
 from chartspark.workspace import materialize
 
 # In the order of their labels.
@@ -44,9 +45,9 @@ class ToxicityModel:
         pairs = self.pairs.get_indexer(_pair_keys(contexts, words))
         return self.pair_mass[pairs] + self.backoff[contexts] * self.continuation[words]
 
-    def log_likelihoods(self, text: str) -> np.ndarray:
+    def log_likelihoods(self, terms: np.ndarray) -> np.ndarray:
         """The mean natural log probability per token, the end included, under each model."""
-        places = self.words.get_indexer(np.concatenate([term_hashes(text), [_BOUNDARY]]))
+        places = self.words.get_indexer(np.concatenate([terms, [_BOUNDARY]]))
         return np.log(self.probabilities(np.roll(places, 1), places)).mean(axis=0)
 
 
@@ -64,14 +65,14 @@ def score_toxicity(
     gives no evidence and is not toxic. Nothing is shuffled.
     """
 
-    def judge(text: str) -> tuple:
-        ordinary, toxic = model.log_likelihoods(text).tolist()
-        lead = toxic - ordinary if any(map(str.isalnum, text)) else 0.0
+    def judge(terms_of: Terms, text: str) -> tuple:
+        ordinary, toxic = model.log_likelihoods(terms := terms_of(text)).tolist()
+        lead = toxic - ordinary if len(terms) else 0.0
         score = float(np.exp(-np.logaddexp(0, sharpness * (margin - lead))))
         return ordinary, toxic, score, score >= 0.5
 
     fields = "ordinary_loglik double, toxic_loglik double, score double, toxic boolean"
-    return with_fields(docs, map_texts("text", fields, lambda: judge))
+    return with_fields(docs, map_texts("text", fields, lambda: partial(judge, Terms())))
 
 
 def fit_toxicity(
@@ -140,9 +141,10 @@ def fit_toxicity(
 
 def _trigrams(batches: Batches) -> Batches:
     """Every trigram. `debut` is 2 where a text first uses the word, 1 where first the pair."""
+    terms_of = Terms()
 
     def of_text(label: int, text: str | None) -> pa.RecordBatch:
-        tokens = np.concatenate([[_BOUNDARY] * 2, term_hashes(text or ""), [_BOUNDARY]])
+        tokens = np.concatenate([[_BOUNDARY] * 2, terms_of(text or ""), [_BOUNDARY]])
         places = pd.factorize(tokens)[0]
         debut = np.zeros(len(tokens) - 2, np.int32)
         debut[np.unique(_pair_keys(places[1:-1], places[2:]), return_index=True)[1]] = 1
