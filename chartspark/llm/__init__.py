@@ -2,5 +2,6 @@
 
 Documents are rows with `doc_id` and `text`. Unless an operator says otherwise, it returns every
 input row, repeated ones and those without an id included, with its result columns added. A result
-column replaces an input column of the same name, and a null text counts as an empty one.
+column replaces an input column of the same name, and all others pass through. A null text counts
+as an empty one, a text of any length is read whole, and an empty table gives an empty result.
 """

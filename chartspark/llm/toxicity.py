@@ -4,10 +4,14 @@ Two models trained apart disagree by chance on every rare word, which drowns the
 matter. Here a class keeps its own discounted count only for a *telling* word or word pair, one
 whose use clearly differs between the classes. All other counts, and the discounts, are pooled in
 a backoff distribution that both models share, where they cancel out of the comparison.
+
+Words that are too rare to tell alone may do so together, like the forms of one insult. Rare words
+with such a telling *stem* count as one word, and so do unseen ones.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from operator import add
@@ -25,8 +29,15 @@ from chartspark.workspace import materialize
 
 # In the order of their labels.
 _CLASSES = ("ordinary", "toxic")
+_COUNTS = (*_CLASSES, "ordinary_docs", "toxic_docs")
 # Stands before the first word of a text and after the last.
 _BOUNDARY = 0
+_STEM_LETTERS = 5
+# A token's upper half is the hash of its stem. With the lower half zero, it is that stem's token.
+_STEM_HALF = -(1 << 32)
+_RARE_BELOW_DOCS = 5
+# The words of one text are not independent witnesses, so a stem needs more evidence than a word.
+_STEM_EVIDENCE_FACTOR = 3
 _ROWS_PER_BATCH = 1 << 17
 
 
@@ -47,10 +58,18 @@ class ToxicityModel:
 
     def log_likelihoods(self, terms: np.ndarray) -> np.ndarray:
         """The mean natural log probability per token, the end included, under each model."""
-        places = self.words.get_indexer(np.concatenate([terms, [_BOUNDARY]]))
+        tokens = np.concatenate([terms, [_BOUNDARY]])
+        found = self.words.get_indexer(np.concatenate([tokens, tokens & _STEM_HALF]))
+        own, of_stem = found.reshape(2, -1)
+        places = np.where(own < 0, of_stem, own)
         return np.log(self.probabilities(np.roll(places, 1), places)).mean(axis=0)
 
 
+def _tokens(terms: Terms, text: str) -> np.ndarray:
+    words, stems = terms.with_stems(text, _STEM_LETTERS)
+    return stems & _STEM_HALF | words & ~_STEM_HALF
+
+
 def _pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
     return (contexts + 1 << 32) + words + 1
 
@@ -66,7 +85,7 @@ def score_toxicity(
     """
 
     def judge(terms_of: Terms, text: str) -> tuple:
-        ordinary, toxic = model.log_likelihoods(terms := terms_of(text)).tolist()
+        ordinary, toxic = model.log_likelihoods(terms := _tokens(terms_of, text)).tolist()
         lead = toxic - ordinary if len(terms) else 0.0
         score = float(np.exp(-np.logaddexp(0, sharpness * (margin - lead))))
         return ordinary, toxic, score, score >= 0.5
@@ -114,21 +133,23 @@ def fit_toxicity(
         "continuations",
     )
     documents = examples.agg(*map(F.count_if, in_class.values())).first()
-    word_totals, pair_totals = _totals(words), _totals(pairs)
+    word_totals, debuts = _totals(words)
     uses = F.col("ordinary") + F.col("toxic")
 
-    def telling(totals: np.ndarray) -> Column:
-        rates = [F.col(name) / max(int(total), 1) for name, total in zip(_CLASSES, totals)]
+    def telling(totals: Sequence[int], witnesses: Sequence[int], evidence: float) -> Column:
+        rates = [F.col(name) / max(total, 1) for name, total in zip(_CLASSES, totals)]
         is_lopsided = F.greatest(*rates) >= min_ratio * F.least(*rates)
-        return (_g_statistic(documents) >= min_evidence) & is_lopsided & F.lit(all(documents))
+        return (_g_statistic(witnesses) >= evidence) & is_lopsided & F.lit(all(witnesses))
 
+    words = words.withColumn("telling", telling(word_totals, documents, min_evidence))
+    stem_tells = telling(word_totals, debuts, _STEM_EVIDENCE_FACTOR * min_evidence)
     vocabulary = (
-        words.withColumn("telling", telling(word_totals))
+        _pool_rare_words(words, stem_tells)
         .where(F.col("telling") | (uses > 1) | (F.col("word") == _BOUNDARY))
         .orderBy(F.desc("telling"), F.desc(uses), "word")
         .limit(max_entries)
     )
-    expressions = pairs.where(telling(pair_totals))
+    expressions = pairs.where(telling(_totals(pairs)[0], documents, min_evidence))
     expressions = expressions.orderBy(F.desc(uses), "context", "word").limit(max_entries)
     contexts = (
         pairs.join(F.broadcast(expressions), "context", "left_semi")
@@ -136,7 +157,7 @@ def fit_toxicity(
         .agg(*(F.sum(name).alias(f"{name}_total") for name in _CLASSES))
     )
     expressions = contexts.join(F.broadcast(expressions), "context")
-    return _smooth(vocabulary.toArrow(), word_totals, expressions.toArrow(), discount)
+    return _smooth(vocabulary.toArrow(), np.array(word_totals), expressions.toArrow(), discount)
 
 
 def _trigrams(batches: Batches) -> Batches:
@@ -144,7 +165,7 @@ def _trigrams(batches: Batches) -> Batches:
     terms_of = Terms()
 
     def of_text(label: int, text: str | None) -> pa.RecordBatch:
-        tokens = np.concatenate([[_BOUNDARY] * 2, terms_of(text or ""), [_BOUNDARY]])
+        tokens = np.concatenate([[_BOUNDARY] * 2, _tokens(terms_of, text or ""), [_BOUNDARY]])
         places = pd.factorize(tokens)[0]
         debut = np.zeros(len(tokens) - 2, np.int32)
         debut[np.unique(_pair_keys(places[1:-1], places[2:]), return_index=True)[1]] = 1
@@ -157,11 +178,27 @@ def _trigrams(batches: Batches) -> Batches:
         yield from map(pa.concat_batches, by_weight(texts, len, _ROWS_PER_BATCH))
 
 
-def _totals(counts: DataFrame) -> np.ndarray:
-    return np.array([total or 0 for total in counts.agg(*map(F.sum, _CLASSES)).first()])
+def _totals(counts: DataFrame) -> tuple[Sequence[int], Sequence[int]]:
+    """Each class's summed counts, and its summed numbers of documents."""
+    totals = counts.agg(*(F.sum(name).alias(name) for name in _COUNTS)).fillna(0).first()
+    return totals[: len(_CLASSES)], totals[len(_CLASSES) :]
+
+
+def _pool_rare_words(words: DataFrame, stem_tells: Column) -> DataFrame:
+    """Replace the rare words of each stem that tells by one word with their summed counts."""
+    is_rare = ~F.col("telling") & (F.col("ordinary_docs") + F.col("toxic_docs") < _RARE_BELOW_DOCS)
+    marked = words.withColumn("stem", F.when(is_rare, F.col("word").bitwiseAND(_STEM_HALF)))
+    stems = (
+        marked.dropna(subset="stem")
+        .groupBy("stem")
+        .agg(*(F.sum(name).alias(name) for name in _COUNTS), F.lit(True).alias("telling"))
+        .where(stem_tells)
+    )
+    others = marked.join(stems, "stem", "left_anti").drop("stem")
+    return others.unionByName(stems.withColumnRenamed("stem", "word"))
 
 
-def _g_statistic(documents: tuple[int, int]) -> Column:
+def _g_statistic(documents: Sequence[int]) -> Column:
     """How strongly using an expression depends on the class, given each class's documents."""
     using = [F.col(f"{name}_docs") for name in _CLASSES]
     lacking = [size - used for size, used in zip(documents, using)]

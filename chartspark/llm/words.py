@@ -50,13 +50,25 @@ class Terms:
         self._rising = self._falling = powers(0)
 
     def __call__(self, text: str) -> np.ndarray:
+        return self._hashes(*self._split(text))
+
+    def with_stems(self, text: str, letters: int) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of each word, and that of its first `letters`, which only longer words share."""
+        sums, before, last = self._split(text)
+        stems = self._hashes(sums, before, np.minimum(last, before + letters))
+        return self._hashes(sums, before, last), np.where(last - before > letters, ~stems, stems)
+
+    def _split(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text's running hash, and the places just before and at the end of each word."""
         points = code_points(f" {unicodedata.normalize('NFKC', text).casefold()} ")
         if len(points) > len(self._rising):
             self._rising = powers(len(points))
             self._falling = powers(len(points), pow(_BASE, -1, 2**64))
         in_word = self._in_word(points)
         before, last = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2).T
-        sums = (points * self._rising[: len(points)]).cumsum()
+        return (points * self._rising[: len(points)]).cumsum(), before, last
+
+    def _hashes(self, sums: np.ndarray, before: np.ndarray, last: np.ndarray) -> np.ndarray:
         hashes = ((sums[last] - sums[before]) * self._falling[before]).view(np.uint64)
         for shift, factor in _MIXERS:
             hashes = (hashes ^ hashes >> shift) * np.uint64(factor)
