@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,10 +12,14 @@ from chartspark.operators.aggregates import weekly_ranks
 from chartspark.operators.entries import home_market, require_present
 from chartspark.operators.joins import lookup
 from chartspark.operators.names import RULE_FIELDS, canonical_names
-from chartspark.sites import GENIE, SONG, Site
+from chartspark.sites import BILLBOARD, BUGS, GENIE, SONG, SPOTIFY, Site
 from chartspark.workspace import materialize
 
+# Whose spelling to adopt, best first. Bugs comes last because it names only the first artist.
+HOUSE_STYLE = (GENIE, SPOTIFY, BILLBOARD, BUGS)
+
 _LISTING = ["site", *SONG]
+_PARTNER = ["partner_site", "partner"]
 _RULE_SOURCE = ["site", "field", "from_value"]
 
 
@@ -21,10 +27,10 @@ def suggest_name_rules(
     entries: DataFrame,
     rules: DataFrame,
     labelled_pairs: DataFrame,
-    house_style: Site = GENIE,
+    house_style: Sequence[Site] = HOUSE_STYLE,
     min_weeks: int = 3,
 ) -> DataFrame:
-    """New exact rules, in the rule table's columns, that lead to `house_style`'s spelling.
+    """New exact rules that spell each song like the first site of `house_style` that lists it.
 
     A credit that leads to the same spelling on several songs, and to no other, gets one general
     rule; otherwise each song gets a rule limited to its title. A title rule hits every song of that
@@ -72,10 +78,10 @@ def matched_listings(
     entries: DataFrame,
     rules: DataFrame,
     labelled_pairs: DataFrame,
-    house_style: Site = GENIE,
+    house_style: Sequence[Site] = HOUSE_STYLE,
     min_weeks: int = 3,
 ) -> DataFrame:
-    """Each other site's listing with its `partner` on `house_style`, where it has a clear one.
+    """Each listing with its `partner` on the earliest site of `house_style` that has a clear one.
 
     Partners shared at least `min_weeks` chart weeks and half of the shorter history, the matcher
     takes their names for one song, and nobody has labelled them different. `current` and `target`
@@ -87,6 +93,7 @@ def matched_listings(
 
     partners = listings.select(
         F.col("id").alias("partner_id"),
+        F.col("site").alias("partner_site"),
         F.struct(*SONG).alias("partner"),
         F.col("current").alias("target"),
         F.col("weeks").alias("partner_weeks"),
@@ -98,17 +105,28 @@ def matched_listings(
         .join(listings.withColumnRenamed("profile", "left"), "id")
         .withColumn("overlap", F.col("shared_weeks") / F.least("weeks", "partner_weeks"))
         .where(F.col("overlap") >= 0.5)
-        .join(_labelled_different(labelled_pairs, house_style), [*_LISTING, "partner"], "left_anti")
+        .join(_labelled_different(labelled_pairs), [*_LISTING, *_PARTNER], "left_anti")
     )
     matcher = matching.train_matcher(matching.profiled_pairs(labelled_pairs))
     confidence = (F.col("score") * F.col("overlap")).alias("confidence")
-    return (
+    preference = _preference(F.col("partner_site"), house_style).alias("preference")
+    offer = F.struct(preference, "shared_weeks", confidence, *_PARTNER, "target", "partner_id")
+    matches = materialize(
         matching.with_match_score(candidates, matcher)
         .where(F.col("score") >= matching.MATCH_THRESHOLD)
-        .groupBy(*_LISTING, "current")
-        .agg(F.max(F.struct("shared_weeks", confidence, "partner", "target")).alias("best"))
-        .select(*_LISTING, "current", "best.*")
+        .groupBy("id", *_LISTING, "current")
+        .agg(F.max(offer).alias("best"))
+        .select("id", *_LISTING, "current", "best.*"),
+        "matches",
     )
+    # Rules do not chain, so a listing that follows another's spelling is no example itself.
+    followers = matches.select(F.col("id").alias("partner_id"))
+    return matches.join(followers, "partner_id", "left_anti").drop("id", "partner_id", "preference")
+
+
+def _preference(site: Column, house_style: Sequence[Site]) -> Column:
+    """Higher for an earlier site of `house_style`, and zero for one that it leaves out."""
+    return F.array_position(F.lit([known.name for known in reversed(house_style)]), site)
 
 
 def _listings(placings: DataFrame, rules: DataFrame) -> DataFrame:
@@ -124,8 +142,8 @@ def _listings(placings: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def _meetings(placings: DataFrame, house_style: Site) -> DataFrame:
-    """In how many chart weeks each listing lines up with each listing of the house style.
+def _meetings(placings: DataFrame, house_style: Sequence[Site]) -> DataFrame:
+    """In how many chart weeks each listing lines up with each listing of a preferred site.
 
     Within a chart's week, the best song with some title, or by some lead artist, lines up with the
     other site's best, the second with the second, and so on. That is a join of one row to one row,
@@ -134,31 +152,30 @@ def _meetings(placings: DataFrame, house_style: Site) -> DataFrame:
     clues = F.array(F.col("profile.title"), F.get("profile.artists", 0))
     slot = ["chart_id", "week", "kind", "clue"]
     place = F.row_number().over(Window.partitionBy("site", *slot).orderBy("music_rank", *SONG))
+    preference = _preference(F.col("site"), house_style)
     seats = (
         placings.select("*", F.posexplode(clues).alias("kind", "clue"))
         .where(F.col("clue") != "")
-        .select(*slot, place.alias("place"), "site", "id")
+        .select(*slot, place.alias("place"), "id", preference.alias("own"))
     )
-    in_house = F.col("site") == house_style.name
+    partners = seats.withColumnsRenamed({"id": "partner_id", "own": "other"})
     return (
-        seats.where(~in_house)
-        .join(seats.where(in_house).withColumnRenamed("id", "partner_id"), [*slot, "place"])
+        seats.join(partners, [*slot, "place"])
+        .where(F.col("own") < F.col("other"))
         .groupBy("id", "partner_id")
         .agg(F.count_distinct("chart_id", "week").alias("shared_weeks"))
     )
 
 
-def _labelled_different(pairs: DataFrame, house_style: Site) -> DataFrame:
+def _labelled_different(pairs: DataFrame) -> DataFrame:
     def facing(own: str, house: str) -> DataFrame:
         def names(side: str) -> list[Column]:
             return [F.col(f"{side}_{field}").alias(column) for field, column in RULE_FIELDS.items()]
 
-        rejected = pairs.where(
-            (F.col("same_song") == 0) & (F.col(f"{house}_site") == house_style.name)
-        )
-        return rejected.select(
+        return pairs.where(F.col("same_song") == 0).select(
             F.col(f"{own}_site").alias("site"),
             *names(own),
+            F.col(f"{house}_site").alias("partner_site"),
             F.struct(*names(house)).alias("partner"),
         )
 

@@ -213,6 +213,8 @@ def test_rules_are_suggested_across_scripts_but_not_for_other_recordings(spark,
         ("spotify", 3, "Lantern", "Ann, Bo"),
         ("bugs", 3, "Lantern", "Ann"),
         ("bugs", 4, "Meadow (Remix)", "Cy"),
+        ("spotify", 5, "Orchard", "Di, Ed"),
+        ("billboard", 5, "Orchard", "Di & Ed"),
     ]
     weeks = ("20250519", "20250526", "20250602")
     suggested = rule_suggestions.suggest_name_rules(
@@ -226,6 +228,7 @@ def test_rules_are_suggested_across_scripts_but_not_for_other_recordings(spark,
             ("spotify", "title", "Deondom", None, "던돔"),
             ("spotify", "artist", "Tingmeun", None, "팅믄 (Tingmeun)"),
             ("bugs", "artist", "Ann", "Lantern", "Ann & Bo"),
+            ("billboard", "artist", "Di & Ed", "Orchard", "Di, Ed"),
         ],
     )
 
