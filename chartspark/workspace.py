@@ -29,18 +29,20 @@ class Folders:
     """The few file operations that the jobs need, on the Hadoop file system that holds `root`."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._paths_of = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        self._join = getattr(spark._jvm, "org.apache.commons.lang3.StringUtils").join
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def find(self, pattern: str) -> list[str]:
-        """The paths that match a glob, sorted."""
-        found = self._system.globStatus(self._path(pattern)) or ()
-        return sorted(status.getPath().toString() for status in found)
+        """The paths that match a glob, sorted. They leave the JVM in one piece, not one by one."""
+        found = self._system.globStatus(self._path(pattern))
+        return sorted(self._join(self._paths_of(found), "\n").split("\n")) if found else []
 
     def children(self, folder: str) -> list[str]:
-        """The names of the folders directly inside one, sorted."""
-        found = self._system.globStatus(self._path(f"{folder}/*")) or ()
-        return sorted(status.getPath().getName() for status in found if status.isDirectory())
+        """The names directly inside a folder, sorted, but for the mark of a finished write."""
+        names = (path.rpartition("/")[2] for path in self.find(f"{folder}/*"))
+        return [name for name in names if name != "_SUCCESS"]
 
     def make(self, folder: str) -> str:
         """Make sure that a folder exists, and return its full address."""
