@@ -31,13 +31,14 @@ class Folders:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._paths_of = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
-        self._join = getattr(spark._jvm, "org.apache.commons.lang3.StringUtils").join
+        self._sequence_of = getattr(spark._jvm, "scala.Predef").genericWrapArray
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def find(self, pattern: str) -> list[str]:
         """The paths that match a glob, sorted. They leave the JVM in one piece, not one by one."""
-        found = self._system.globStatus(self._path(pattern))
-        return sorted(self._join(self._paths_of(found), "\n").split("\n")) if found else []
+        if not (found := self._system.globStatus(self._path(pattern))):
+            return []
+        return sorted(self._sequence_of(self._paths_of(found)).mkString("\n").split("\n"))
 
     def children(self, folder: str) -> list[str]:
         """The names directly inside a folder, sorted, but for the mark of a finished write."""
