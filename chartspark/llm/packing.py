@@ -6,33 +6,18 @@ Token ids are kept as binary, four bytes each: unsigned and little-endian.
 from __future__ import annotations
 
 import math
-import re
-import struct
-from collections.abc import Callable
-from functools import lru_cache, partial
-from pathlib import Path
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from chartspark.llm.frames import stow, unstow
 from chartspark.llm.tasks import Batches, map_texts, runs
+from chartspark.llm.tokens import ID_BYTES, Encoder, as_bytes
 from chartspark.workspace import materialize
 
-_ID_BYTES = 4
-_CACHED_CHUNKS = 1 << 19
-_LONGEST_CACHED_CHUNK = 64
-# A byte-level tokenizer never joins a visible character to the white space after it, nor an ASCII
-# letter or digit to the full stop or comma after it, so a text can be encoded in such chunks.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_CHUNK = re.compile(
-    rf"[{_SPACE}]*+[^{_SPACE}](?:[^{_SPACE}.,]++|(?<![A-Za-z0-9])[.,])*+|[{_SPACE}]++"
-)
-
 
 def cut_documents(
     docs: DataFrame, tokenizer_file: str, end_id: int, window: int = 2048
@@ -43,51 +28,21 @@ def cut_documents(
     document's tokens before the piece), `length` and `ids`. A document that fits a window is never
     cut, and a null or empty text is the end id alone. Only this process reads `tokenizer_file`.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    encoder = Encoder(tokenizer_file)
     pieces = map_texts(
         "text",
         "array<struct<doc_tokens: long, start: long, length: long, ids: binary>>",
-        lambda: partial(_pieces, _encoder(definition), _as_bytes([end_id]), window),
+        lambda: partial(_pieces, encoder, as_bytes([end_id]), window),
     )
     cut = stow(docs, "text", pieces=pieces).select("row", F.inline_outer("pieces"))
     return unstow(cut, *cut.columns[1:])
 
 
-def _as_bytes(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
-def _pieces(encode: Callable[[str], bytes], end: bytes, window: int, text: str) -> list[tuple]:
+def _pieces(encode: Encoder, end: bytes, window: int, text: str) -> list[tuple]:
     ids = encode(text) + end
-    total = len(ids) // _ID_BYTES
+    total = len(ids) // ID_BYTES
     cuts = ((start, min(start + window, total)) for start in range(0, total, window))
-    return [(total, a, b - a, ids[a * _ID_BYTES : b * _ID_BYTES]) for a, b in cuts]
-
-
-def _encoder(definition: str) -> Callable[[str], bytes]:
-    """The tokenizer's own ids. Where that gives the same, each distinct word is encoded once."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    splitter = tokenizer.pre_tokenizer
-    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-
-    def encode(text: str) -> bytes:
-        return _as_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
-
-    remembered = lru_cache(_CACHED_CHUNKS)(encode)
-
-    def encode_by_chunks(text: str) -> bytes:
-        if any(token in text for token in added):
-            return encode(text)
-        chunks = _CHUNK.findall(text)
-        return b"".join(
-            [remembered(c) if len(c) <= _LONGEST_CACHED_CHUNK else encode(c) for c in chunks]
-        )
-
-    by_words = isinstance(splitter, ByteLevel) and splitter.use_regex
-    is_plain = by_words and not splitter.add_prefix_space and tokenizer.normalizer is None
-    return encode_by_chunks if is_plain else encode
+    return [(total, a, b - a, ids[a * ID_BYTES : b * ID_BYTES]) for a, b in cuts]
 
 
 class OpenWindows:
@@ -166,7 +121,7 @@ def assemble_sequences(packed: DataFrame, pad_id: int, window: int = 2048) -> Da
     """
     pieces = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     tokens = F.col("n_tokens")
-    padded_to = F.when(F.bit_count(tokens) == 1, tokens).otherwise(window) * _ID_BYTES
+    padded_to = F.when(F.bit_count(tokens) == 1, tokens).otherwise(window) * ID_BYTES
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda left, right: F.concat(left, right))
     return (
         packed.groupBy("sequence_id")
@@ -175,6 +130,6 @@ def assemble_sequences(packed: DataFrame, pad_id: int, window: int = 2048) -> Da
             "sequence_id",
             "n_tokens",
             F.col("pieces.offset").alias("boundaries"),
-            F.rpad(ids, padded_to.cast("int"), F.lit(_as_bytes([pad_id]))).alias("ids"),
+            F.rpad(ids, padded_to.cast("int"), F.lit(as_bytes([pad_id]))).alias("ids"),
         )
     )
