@@ -91,12 +91,12 @@ def with_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     return quality.grade(docs, ranker, examples=examples)
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of any `docs` lies in sequences of 2048 tokens, and its ids' checksum."""
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Any `docs` cut into pieces of at most 2048 tokens, with their `ids` and a checksum."""
     tokenizer_file = _vocabulary_file(tokenizer_dir, "byte_bpe_50k.json")
     pieces = packing.cut_documents(docs.select("doc_id", "text"), tokenizer_file, END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return packing.pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -155,7 +155,7 @@ def best_fit_packing(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """All documents packed into sequences of 2048 tokens, a row per piece."""
-    return packing_plan(_texts(spark, data_dir), tokenizer_dir)
+    return packing.pack_pieces(token_pieces(_texts(spark, data_dir), tokenizer_dir).drop("ids"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
