@@ -11,7 +11,7 @@ _DECOYS = (
 )
 TRACK = "https://open.stream.example/track/"
 
-# Made-up markup with a character reference too long to be read as a number.
+# Made-up markup with a numeric entity too long to be read as a number.
 UNPARSABLE = f"<p>&#{'9' * 5000};</p>"
 
 
