@@ -192,3 +192,17 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "verdict",
         F.when(~by_site, F.col("rule")).alias("pattern"),
     )
+
+
+QUERIES = (
+    warc_round_trip,
+    simhash_near_duplicates,
+    embedding_near_duplicates,
+    lattice_likelihood,
+    quality_ranking,
+    license_scan,
+    best_fit_packing,
+    toxicity_scores,
+    benchmark_contamination,
+    url_verdicts,
+)

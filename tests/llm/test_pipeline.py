@@ -18,6 +18,7 @@ from chartspark.llm import (
     url_filters,
     warc,
 )
+from chartspark.llm.__main__ import main
 from tests.llm.support import (
     DOCS,
     ODD_DOCS,
@@ -44,19 +45,7 @@ ALL_PLANTED = [row for rows in PLANTED.values() for row in rows]
 # Names that the operators use for their own working columns.
 CLASHING = "row id node serial word count shard result split digest key a.b `odd`".split()
 RESULT_NAMES = "score toxic kept strength matches fingerprint length offset".split()
-QUERIES = [
-    queries.warc_round_trip,
-    queries.simhash_near_duplicates,
-    queries.embedding_near_duplicates,
-    queries.lattice_likelihood,
-    queries.quality_ranking,
-    queries.license_scan,
-    queries.best_fit_packing,
-    queries.toxicity_scores,
-    queries.benchmark_contamination,
-    queries.url_verdicts,
-    corpus_pipeline.run,
-]
+QUERIES = [*queries.QUERIES, corpus_pipeline.run]
 
 
 @pytest.fixture(scope="module")
@@ -133,3 +122,9 @@ def empty_results(spark, sample_dir, tmp_path_factory):
 @pytest.mark.parametrize("query", QUERIES)
 def test_empty_tables_give_empty_results(empty_results, query):
     assert empty_results[query].result() == 0
+
+
+def test_the_command_line_writes_a_querys_result(spark, corpus_dir, tmp_path):
+    main(["benchmark_contamination", "--data-dir", corpus_dir, "--output", f"{tmp_path}/found"])
+    found = spark.read.parquet(f"{tmp_path}/found").where("contaminated")
+    assert_rows(found.select("doc_id"), [(1006,)])
