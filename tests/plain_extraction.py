@@ -165,9 +165,8 @@ def rows_of(pages):
     return [row for page in pages for row in page_rows(page) or []]
 
 
-def ingest(data_dir, site, grain="W"):
-    """The site's table after its runs were applied one by one."""
-    table = stored(data_dir, f"{site}_weekly_chart") if grain == "W" else []
+def valid_runs(data_dir, site, grain="W"):
+    """The runs that change the site's table, oldest first, each with its period and rows."""
     pages = [page for page in stored(data_dir, "chart_pages") if page["site"] == site]
     runs = [run for run in stored(data_dir, "crawl_runs") if run["site"] == site]
     for run in sorted(runs, key=lambda run: (run["started_at"], run["run_id"])):
@@ -179,18 +178,43 @@ def ingest(data_dir, site, grain="W"):
         period = {"chart_id": run["chart_id"], "basedt": f"{day:%Y%m%d}"}
         own = [page for page in pages if page["run_id"] == run["run_id"]]
         rows = [{**row, **period} for row in rows_of(own)]
-        others = [row for row in table if not period.items() <= row.items()]
-        if not all(_fits(row, site) for row in rows):
-            continue
+        valid = all(_fits(row, site) for row in rows)
+        if site == "billboard":
+            valid &= bool(rows) and run["run_kind"] != "backfill"
+        elif site == "genie":
+            whole = {1, 2} <= {page["page_no"] for page in own} and None not in map(page_rows, own)
+            valid &= whole and run["grain"] == grain
+        elif site == "spotify":
+            valid &= len(_by_key(rows)) == len(rows)
+        if valid:
+            yield run, period, rows
+
+
+def valid_backfills(data_dir):
+    """Likewise each week of each backfill, under the Monday after its Sunday."""
+    pages = [page for page in stored(data_dir, "chart_pages") if page["site"] == "billboard"]
+    for run in stored(data_dir, "crawl_runs"):
+        start, end = run["run_date"], run["range_end"]
+        if run["run_kind"] == "backfill" and end and (start.weekday(), end.weekday()) == (6, 5):
+            for number, days in enumerate(range(0, (end - start).days, 7), 1):
+                own = [p for p in pages if (p["run_id"], p["page_no"]) == (run["run_id"], number)]
+                monday = start + timedelta(days + 1)
+                period = {"chart_id": run["chart_id"], "basedt": f"{monday:%Y%m%d}"}
+                rows = [{**row, **period} for row in rows_of(own)]
+                if all(_fits(row, "billboard") for row in rows):
+                    yield run, period, rows
+
+
+def ingest(data_dir, site, grain="W"):
+    """The site's table after its runs were applied one by one."""
+    table = stored(data_dir, f"{site}_weekly_chart") if grain == "W" else []
+    for _, period, rows in valid_runs(data_dir, site, grain):
         if site == "bugs":
             table += rows
-        elif site == "billboard" and rows and run["run_kind"] != "backfill":
-            table = others + rows
-        elif site == "genie" and run["grain"] == grain:
-            whole = {1, 2} <= {page["page_no"] for page in own} and None not in map(page_rows, own)
-            table = others + rows if whole else table
-        elif site == "spotify" and len(_by_key(rows)) == len(rows):
+        elif site == "spotify":
             table = list(_by_key(table + rows).values())
+        else:
+            table = [row for row in table if not period.items() <= row.items()] + rows
     return table
 
 

@@ -1,17 +1,18 @@
 """The weekly jobs, from saved pages to tables and views, against runs applied one by one."""
 
-from datetime import date
+from collections import defaultdict
+from datetime import date, timedelta
 
 import pytest
 
 from chartspark import cli
-from chartspark.plans import loading, streams, views_sql
-from chartspark.sites import BUGS, GENIE, SITES, SPOTIFY
+from chartspark.plans import loading, quality_sql, streams, views_sql
+from chartspark.sites import BUGS, FEED, GENIE, SITES, SPOTIFY
 from chartspark.warehouse.loading import load_outcomes
 from chartspark.warehouse.raw import Warehouse
 from tests import plain_extraction as plain
 from tests.markup_samples import page, render, run
-from tests.support import assert_rows, bag, by_table, duck, entry, write_tables
+from tests.support import assert_rows, bag, by_table, dicts, duck, entry, stored_entries, write_tables
 
 
 def test_weekly_refresh_equals_runs_applied_one_by_one(spark, data_dir, tmp_path):
@@ -91,6 +92,28 @@ def test_the_address_of_track_links_is_an_option(spark, tmp_path):
     assert [rows.dropna(subset="music_id").count() for rows in results] == [0, 1, 1, 1]
 
 
+def test_filling_equals_trying_every_run_on_every_gap(spark, data_dir, tmp_path):
+    offers = defaultdict(lambda: defaultdict(list))
+    weekly = (load for site in SITES for load in plain.valid_runs(data_dir, site.name))
+    for source, _, rows in (*weekly, *plain.valid_backfills(data_dir)):
+        for row in rows:
+            market = row["country_code"] if row["site"] == "spotify" else None
+            by_run = offers[row["site"], row["chart_id"], market, row["basedt"]]
+            by_run[source["started_at"], source["run_id"]].append({**row, "country_code": market})
+
+    weeks, table = [], [{"country_code": None, **row} for row in stored_entries(data_dir)]
+    for gap in dicts(duck(data_dir, quality_sql.MISSING_WEEKS)):
+        feed = [gap[name] for name in FEED]
+        for week in (gap["first_missing"] + timedelta(weeks=n) for n in range(gap["weeks"])):
+            found = offers[*feed, f"{week:%Y%m%d}"].items()
+            (_, run_id), rows = max(found, default=((None, None), []))
+            weeks.append((*feed, week, run_id, len(rows)))
+            table += rows
+    filled = loading.fill_missing_weeks(spark, data_dir, str(tmp_path))
+    assert_rows(filled.drop("run_date", "urls"), weeks)
+    assert_rows(Warehouse(spark, str(tmp_path)).entries().select(*table[0]), table)
+
+
 def test_missing_weeks_are_filled_by_the_newest_valid_run_or_requested(spark, tmp_path):
     def saved(run_id, site, *titles, page_no=1, market=None):
         markup = render(site, [(rank, title, "Ann") for rank, title in enumerate(titles, 1)])
