@@ -67,11 +67,11 @@ class ToxicityModel:
 
 def _tokens(terms: Terms, text: str) -> np.ndarray:
     words, stems = terms.with_stems(text, _STEM_LETTERS)
-    return stems & _STEM_HALF | words & ~_STEM_HALF
+    return (stems & _STEM_HALF) | (words & ~_STEM_HALF)
 
 
 def _pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return (contexts + 1 << 32) + words + 1
+    return ((contexts + 1) << 32) + words + 1
 
 
 def score_toxicity(
@@ -109,30 +109,9 @@ def fit_toxicity(
     and as many pairs; what is left out backs off. If a class has no example, nothing is telling,
     the models are equal and no text is toxic.
     """
-    in_class = {name: F.col("label") == label for label, name in enumerate(_CLASSES)}
-    pairs = materialize(
-        examples.select("label", F.make_valid_utf8("text").alias("text"))
-        .mapInArrow(_trigrams, "label int, before long, context long, word long, debut int")
-        .groupBy("label", "before", "context", "word")
-        .agg(F.max("debut").alias("debut"))
-        .groupBy("context", "word")
-        .agg(
-            *(
-                F.count_if(in_class[name] & (F.col("debut") >= debut)).alias(name + suffix)
-                for debut, suffix in enumerate(("", "_docs", "_word_docs"))
-                for name in _CLASSES
-            )
-        ),
-        "word-pairs",
-    )
-    words = materialize(
-        pairs.groupBy("word").agg(
-            *(F.count_if(F.col(name) > 0).alias(name) for name in _CLASSES),
-            *(F.sum(f"{name}_word_docs").alias(f"{name}_docs") for name in _CLASSES),
-        ),
-        "continuations",
-    )
-    documents = examples.agg(*map(F.count_if, in_class.values())).first()
+    pairs = materialize(_pair_counts(examples), "word-pairs")
+    words = materialize(_continuation_counts(pairs), "continuations")
+    documents = examples.agg(*(F.count_if(_in_class(name)) for name in _CLASSES)).first()
     word_totals, debuts = _totals(words)
     uses = F.col("ordinary") + F.col("toxic")
 
@@ -160,6 +139,35 @@ def fit_toxicity(
     return _smooth(vocabulary.toArrow(), np.array(word_totals), expressions.toArrow(), discount)
 
 
+def _in_class(name: str) -> Column:
+    return F.col("label") == _CLASSES.index(name)
+
+
+def _pair_counts(examples: DataFrame) -> DataFrame:
+    """Per pair and class: its count, its documents, and those in which it introduces its word."""
+    counts = (
+        F.count_if(_in_class(name) & (F.col("debut") >= debut)).alias(name + suffix)
+        for debut, suffix in enumerate(("", "_docs", "_word_docs"))
+        for name in _CLASSES
+    )
+    return (
+        examples.select("label", F.make_valid_utf8("text").alias("text"))
+        .mapInArrow(_trigrams, "label int, before long, context long, word long, debut int")
+        .groupBy("label", "before", "context", "word")
+        .agg(F.max("debut").alias("debut"))
+        .groupBy("context", "word")
+        .agg(*counts)
+    )
+
+
+def _continuation_counts(pairs: DataFrame) -> DataFrame:
+    """Per word and class: how many different words it follows, and in how many documents it is."""
+    return pairs.groupBy("word").agg(
+        *(F.count_if(F.col(name) > 0).alias(name) for name in _CLASSES),
+        *(F.sum(f"{name}_word_docs").alias(f"{name}_docs") for name in _CLASSES),
+    )
+
+
 def _trigrams(batches: Batches) -> Batches:
     """Every trigram. `debut` is 2 where a text first uses the word, 1 where first the pair."""
     terms_of = Terms()
