@@ -12,7 +12,16 @@ from chartspark.warehouse.loading import load_outcomes
 from chartspark.warehouse.raw import Warehouse
 from tests import plain_extraction as plain
 from tests.markup_samples import page, render, run
-from tests.support import assert_rows, bag, by_table, dicts, duck, entry, stored_entries, write_tables
+from tests.support import (
+    assert_rows,
+    bag,
+    by_table,
+    dicts,
+    duck,
+    entry,
+    stored_entries,
+    write_tables,
+)
 
 
 def test_weekly_refresh_equals_runs_applied_one_by_one(spark, data_dir, tmp_path):
