@@ -16,9 +16,11 @@ from chartspark.streaming.runner import for_each_delivery
 TIME_LIMIT = timedelta(hours=3)
 
 _PAGE = ["site", "country_code", "page_no"]
-_RUN_COLUMNS = "run_id bigint, site string, started_at timestamp"
-_FETCH_COLUMNS = (
-    "run_id bigint, site string, country_code string, page_no int, fetched_at timestamp"
+_RUN = ["run_id", "site", "started_at"]
+_FETCH = ["run_id", *_PAGE, "fetched_at"]
+_EVENT_COLUMNS = (
+    "run_id bigint, site string, started_at timestamp, country_code string, page_no int,"
+    " fetched_at timestamp"
 )
 _STATUS_COLUMNS = (
     "run_id bigint, site string, expected int, on_time int, out_of_time int, status string"
@@ -50,19 +52,21 @@ def run_completeness(runs: DataFrame, fetches: DataFrame, templates: DataFrame)
 
 
 class RunCompleteness:
-    """Keeps each run's status current. A page may arrive before its run, or any time after."""
+    """Keeps each run's status current. A page may arrive before its run, or any time after.
+
+    No later page can change a complete run, so its events are dropped when the log is folded.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, templates: DataFrame) -> None:
         self.spark = spark
         self.folder = folder
         self.templates = templates
-        self._runs = DeliveryLog(spark, f"{folder}/runs", _RUN_COLUMNS)
-        self._fetches = DeliveryLog(spark, f"{folder}/fetches", _FETCH_COLUMNS)
+        self._events = DeliveryLog(spark, f"{folder}/events", _EVENT_COLUMNS)
         self._status = LatestRows(spark, f"{folder}/status", _STATUS_COLUMNS, ["run_id"])
 
     def start(self, runs: DataFrame, pages: DataFrame, every: str | None = None) -> StreamingQuery:
-        starts = runs.where(~is_backfill()).select(*self._runs.schema.names)
-        fetches = pages.where(F.col("html").isNotNull()).select(*self._fetches.schema.names)
+        starts = runs.where(~is_backfill()).select(*_RUN)
+        fetches = pages.where(F.col("html").isNotNull()).select(*_FETCH)
         events = starts.unionByName(fetches, allowMissingColumns=True)
         return for_each_delivery(events, self._update, self.folder, every)
 
@@ -70,11 +74,17 @@ class RunCompleteness:
         return self._status.read()
 
     def _update(self, events: DataFrame, delivery: int) -> None:
-        for log, moment in ((self._runs, "started_at"), (self._fetches, "fetched_at")):
-            log.fold(delivery, lambda rows: rows.distinct())
-            log.write(events.dropna(subset=moment), delivery)
+        self._events.fold(delivery, self._of_open_runs)
         touched = broadcast_if_small(events)(events.select("run_id").distinct())
-        runs, fetches = (
-            log.read().join(touched, "run_id", "left_semi") for log in (self._runs, self._fetches)
-        )
-        self._status.update(run_completeness(runs, fetches, self.templates), delivery)
+        earlier = self._events.read(before=delivery).join(touched, "run_id", "left_semi")
+        known = earlier.union(self._events.write(events, delivery))
+        self._status.update(self._statuses(known), delivery)
+
+    def _statuses(self, events: DataFrame) -> DataFrame:
+        runs = events.select(*_RUN).dropna(subset="started_at")
+        fetches = events.select(*_FETCH).dropna(subset="fetched_at")
+        return run_completeness(runs, fetches, self.templates)
+
+    def _of_open_runs(self, events: DataFrame) -> DataFrame:
+        complete = self._statuses(events).where(F.col("status") == "complete")
+        return lookup(events, complete.select("run_id"), ["run_id"], "left_anti")

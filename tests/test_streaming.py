@@ -1,6 +1,7 @@
 """Arrival order, grouping into deliveries and restarts do not change a stream's final result."""
 
 import random
+from datetime import timedelta
 from functools import partial
 from pathlib import Path
 
@@ -15,7 +16,7 @@ from chartspark.streaming.ingest import BatchLoading, PageExtraction
 from chartspark.warehouse.raw import Warehouse
 from tests import awkward
 from tests import plain_extraction as plain
-from tests.markup_samples import UNPARSABLE, page, render
+from tests.markup_samples import UNPARSABLE, page, render, run
 from tests.support import (
     assert_rows,
     batch,
@@ -102,6 +103,24 @@ def test_small_deliveries_write_little_and_leave_few_folders(spark, tmp_path, mo
     assert sum(written.values()) <= 3 * (1000 + 2 * 25)
 
 
+def test_a_complete_run_leaves_the_log_and_stays_complete(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(logs, "FOLD_WIDTH", 2)
+    runs = [run(number, "bugs") for number in (1, 2)]
+
+    def fetch(run_id, hours):
+        moment = runs[0]["started_at"] + timedelta(hours=hours)
+        return {"chart_pages": [{**page(1, "bugs", "<p>", run_id=run_id), "fetched_at": moment}]}
+
+    template = {"template_id": 1, "site": "bugs", "page_no": 1}
+    deliveries = [{"crawl_runs": runs, "page_templates": [template]}, fetch(1, 1)]
+    for tables in (*deliveries, fetch(1, 9), fetch(2, 9)):
+        data_dir = write_tables(tmp_path / "in", **tables)
+        statuses = streams.stream_run_completeness(spark, data_dir, str(tmp_path))
+    assert_rows(statuses.select("status", "out_of_time"), [("complete", 0), ("missing", 1)])
+    folded = spark.read.parquet(f"{tmp_path}/streams/run_completeness/events/0-2")
+    assert_rows(folded.select("run_id"), [(2,)])
+
+
 def test_a_waiting_entry_is_announced_once_when_its_first_artist_joins(spark, tmp_path):
     deliveries = [
         (entry("spotify", "20250602", 1, "Duet", "Ann, Bo", "US"), 0),
