@@ -17,6 +17,8 @@ ID_BYTES = 4
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The bytes that stand for themselves in their vocabularies. The others follow from U+0100 on.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+# Without any special token, `tiktoken` would stop to look for one at every character.
+_NEVER_USED = {"<|never used|>": 2**32 - 1}
 _LONG_BLANK = 1 << 14
 
 
@@ -44,7 +46,7 @@ class Encoder:
         is_special = any(token in text for token in self._added) or any(map(str.isspace, stretches))
         if self._ranks and not is_special:
             self._fast = self._fast or tiktoken.Encoding(
-                "byte-level", pat_str=_SPLIT, mergeable_ranks=self._ranks, special_tokens={}
+                "bytes", pat_str=_SPLIT, mergeable_ranks=self._ranks, special_tokens=_NEVER_USED
             )
             return as_bytes(self._fast.encode_to_numpy(text, disallowed_special=()))
         if self._general is None:

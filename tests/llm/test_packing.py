@@ -55,7 +55,7 @@ def test_the_encoder_gives_the_tokenizers_own_ids(name):
     for _ in range(4000):
         text = "".join(draw.choices(parts + draw.sample(spaces, 4), k=draw.randint(0, 14)))
         assert encode(text) == plain_ids(tokenizer, text), repr(text)
-    for text in ("a <|endoftext|>. b", "x" * 100_000, f"a{' ' * 1_100_000}b"):
+    for text in ("a <|endoftext|>. b", "<|never used|>", "x" * 100_000, f"a{' ' * 1_100_000}b"):
         assert encode(text) == plain_ids(tokenizer, text)
 
 
