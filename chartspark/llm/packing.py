@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartspark.llm.frames import stow, unstow
-from chartspark.llm.tasks import Batches, map_texts, runs
+from chartspark.llm.tasks import Batches, keep_batches_small, map_texts, runs
 from chartspark.llm.tokens import ID_BYTES, Encoder, as_bytes
 from chartspark.workspace import materialize
 
@@ -90,6 +90,7 @@ def pack_pieces(pieces: DataFrame, window: int = 2048, shard_size: int = 20_000)
     each shard is packed longest first, with ties in input order. A shard wastes under one window
     more than a single packing would. Sequence ids are unique but need not be consecutive.
     """
+    keep_batches_small()
     rows = stow(pieces, length=F.col("length"), serial=F.monotonically_increasing_id())
     rows = materialize(rows, "pieces")
     shards = max(math.ceil(rows.count() / shard_size), 1)

@@ -9,14 +9,26 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 Batches = Iterator[pa.RecordBatch]
 
-_CHARACTERS_PER_BATCH = 1 << 22
+_CHARACTERS_PER_BATCH = 1 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def keep_batches_small() -> None:
+    """Limit the session's Arrow batches to 2 MB, unless it has set a limit of its own.
+
+    A batch is held outside the heap several times over, in the JVM and in Python, and both keep
+    that memory afterwards. Batches of whole texts would always reach Spark's default of 64 MB.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, "2m")
 
 
 def map_texts(text: str, returns: str, prepare: Callable[[], Callable[[str], object]]) -> Column:
@@ -32,6 +44,7 @@ def map_text_lists(
     Texts cross to Python in Arrow batches. A null arrives as the empty text and invalid UTF-8 as
     replacement characters.
     """
+    keep_batches_small()
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 

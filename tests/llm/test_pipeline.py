@@ -31,7 +31,7 @@ from tests.llm.support import (
 from tests.llm.test_likelihood import VOCABULARY
 from tests.llm.test_packing import tokenizer_file
 from tests.llm.test_url_filters import compiled
-from tests.support import assert_rows, bag, frame, run_all
+from tests.support import assert_rows, bag, frame, run_all, settings
 
 ITEM = prose(5000, 40)
 PLANTED = {
@@ -128,3 +128,13 @@ def test_the_command_line_writes_a_querys_result(spark, corpus_dir, tmp_path):
     main(["benchmark_contamination", "--data-dir", corpus_dir, "--output", f"{tmp_path}/found"])
     found = spark.read.parquet(f"{tmp_path}/found").where("contaminated")
     assert_rows(found.select("doc_id"), [(1006,)])
+
+
+@pytest.mark.parametrize(("own", "expected"), [(None, "2m"), ("48m", "48m")])
+def test_arrow_batches_are_limited_unless_the_session_has_its_own_limit(spark, own, expected):
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    with settings(spark, {name: own or "1"}):
+        if own is None:
+            spark.conf.unset(name)
+        licenses.scan_licenses(frame(spark, DOCS, []))
+        assert spark.conf.get(name) == expected
