@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from chartspark.llm.frames import with_fields
 from chartspark.llm.tasks import Batches, array_of, by_weight, map_texts
 from chartspark.llm.words import Terms
+from chartspark.operators.joins import lookup
 from chartspark.workspace import materialize
 
 # In the order of their labels.
@@ -195,14 +196,13 @@ def _totals(counts: DataFrame) -> tuple[Sequence[int], Sequence[int]]:
 def _pool_rare_words(words: DataFrame, stem_tells: Column) -> DataFrame:
     """Replace the rare words of each stem that tells by one word with their summed counts."""
     is_rare = ~F.col("telling") & (F.col("ordinary_docs") + F.col("toxic_docs") < _RARE_BELOW_DOCS)
-    marked = words.withColumn("stem", F.when(is_rare, F.col("word").bitwiseAND(_STEM_HALF)))
+    rare = words.where(is_rare).withColumn("stem", F.col("word").bitwiseAND(_STEM_HALF))
     stems = (
-        marked.dropna(subset="stem")
-        .groupBy("stem")
+        rare.groupBy("stem")
         .agg(*(F.sum(name).alias(name) for name in _COUNTS), F.lit(True).alias("telling"))
         .where(stem_tells)
     )
-    others = marked.join(stems, "stem", "left_anti").drop("stem")
+    others = lookup(rare, stems, ["stem"], "left_anti").drop("stem").union(words.where(~is_rare))
     return others.unionByName(stems.withColumnRenamed("stem", "word"))
 
 
