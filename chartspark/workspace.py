@@ -128,7 +128,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
 
 def save(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` to a path that must not exist yet and read them back, without their lineage."""
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
