@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations, pairwise
@@ -21,19 +21,19 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartspark.llm.frames import stow, unstow
 from chartspark.llm.tasks import array_of, by_weight, map_text_lists, map_texts, ranges
 from chartspark.llm.words import Terms, powers
-from chartspark.workspace import Folders, intermediate_folder, materialize, save
+from chartspark.operators.joins import broadcast_if_small, lookup
+from chartspark.workspace import intermediate_folder, materialize, read_folders, save
 
 _BLOCK_EDGES = (0, 22, 43, 64)
 # Together these two keep a window's total weight within 15 bits.
 _MAX_WEIGHT, _MAX_WINDOW = 15, 2048
 _EACH_LANE = 0x0001_0001_0001_0001
-_MAX_WEIGHTED_WORDS = 100_000
 _WORDS_AT_ONCE = 1 << 11
 _WINDOWS_AT_ONCE = 1 << 15
 
@@ -230,8 +230,8 @@ def find_contamination(
     edited ones if a window stays within the radius. Items with equal words go by their smallest
     id. Null items and those shorter than a shingle are no evidence and match nothing.
 
-    Documents are never shuffled. The benchmark travels to the tasks in blocks whose index has
-    about `max_index_entries` entries at most, and each further block costs another pass.
+    The benchmark travels to the tasks in blocks whose index has about `max_index_entries` entries
+    at most. Each further block costs another scan of the texts, of which only the hits are written.
     """
     rows = _with_matches(docs, benchmark, matching, max_index_entries)
     results = {"contaminated": F.size("matches") > 0, "matches": F.sort_array("matches")}
@@ -261,42 +261,50 @@ def _with_matches(
     ).where(F.size("words") >= matching.shingle_words)
     total, windows = items.agg(F.count("*"), F.sum(F.size("words") / 3 + 1)).first()
     entries = (windows or 0) * HammingIndex.entries_each(matching.radius)
-    blocks = math.ceil(entries / max_index_entries)
+    blocks = max(math.ceil(entries / max_index_entries), 1)
     weights, rarest = _word_weights(items, total)
 
     id_type = items.schema["item_id"].dataType.simpleString()
     kind = f"array<struct<item_id: {id_type}, first_word: int, end_word: int, similarity: double>>"
-    rows = stow(docs, matches=F.array().cast(kind))
-    spark, previous = docs.sparkSession, None
-    for number in range(blocks):
+
+    def search(number: int) -> Column:
         block = items.where(F.pmod(F.xxhash64("words"), F.lit(blocks)) == number).toArrow()
         if not len(block):
-            continue
-        matcher = partial(_Matcher, block, weights, rarest, matching)
-        found = map_text_lists("row.text", kind, matcher)
-        rows = rows.withColumn("matches", F.concat("matches", found))
-        if number < blocks - 1:
-            # Writing between passes keeps a task from holding the indexes of all blocks at once.
-            rows = save(rows, folder := intermediate_folder(spark, "matches"))
-            if previous:
-                Folders(spark, previous).remove(previous)
-            previous = folder
-    return rows
+            return F.array().cast(kind)
+        return map_text_lists("text", kind, partial(_Matcher, block, weights, rarest, matching))
+
+    rows = stow(docs, matches=search(0))
+    return rows if blocks == 1 else _add_hits(rows, docs, map(search, range(1, blocks)))
+
+
+def _add_hits(rows: DataFrame, docs: DataFrame, searches: Iterable[Column]) -> DataFrame:
+    """Extend `matches` by further searches, run one by one so that a task holds a single index."""
+    folder, parts = intermediate_folder(docs.sparkSession, "hits"), []
+    for number, found in enumerate(searches):
+        hits = docs.select(F.sha2("text", 256).alias("digest"), F.explode_outer(found).alias("hit"))
+        parts.append(f"{folder}/block-{number}")
+        schema = save(hits.dropna(), parts[-1]).schema
+    hits = save(read_folders(docs.sparkSession, schema, parts).distinct(), f"{folder}/all")
+    per_text = hits.groupBy("digest").agg(F.collect_list("hit").alias("hits"))
+    return (
+        rows.withColumn("digest", F.sha2("row.text", 256))
+        .transform(lookup, broadcast_if_small(hits)(per_text), ["digest"])
+        .select("row", F.coalesce(F.concat("matches", "hits"), "matches").alias("matches"))
+    )
 
 
 def _word_weights(items: DataFrame, total: int) -> tuple[pd.Series, int]:
-    """Inverse item frequency in whole bits for the commonest words, and the weight of the rest."""
-
-    def weight(uses: np.ndarray | int) -> np.ndarray:
-        return np.minimum(1 + np.log2(max(total, 1) / uses).round(), _MAX_WEIGHT)
+    """Inverse item frequency in whole bits: the words below the greatest weight, and that weight.
 
+    Such a word is in about one of 2**14 items or more. However many items there are, the list is
+    therefore no longer than 2**14 average items.
+    """
+    rarest = min(1 + round(math.log2(max(total, 1))), _MAX_WEIGHT)
     common = (
         items.select(F.explode(F.array_distinct("words")).alias("word"))
         .groupBy("word")
-        .count()
-        .where(F.col("count") > 1)
-        .orderBy(F.desc("count"), "word")
-        .limit(_MAX_WEIGHTED_WORDS)
+        .agg((1 + F.round(F.log2(total / F.count("*")))).alias("weight"))
+        .where(F.col("weight") < rarest)
         .toArrow()
     )
-    return pd.Series(weight(array_of(common["count"])), array_of(common["word"])), int(weight(1))
+    return pd.Series(array_of(common["weight"]), array_of(common["word"])), rarest

@@ -92,6 +92,17 @@ def test_odd_items_match_nothing_and_equal_ones_count_once(spark):
     )
 
 
+def test_the_blocks_of_a_benchmark_change_no_row_and_no_similarity(spark):
+    items = [words(2000 + n, 90) for n in range(12)]
+    listed = frame(spark, ITEMS, [(n, " ".join(item)) for n, item in enumerate(items)])
+    edited = " ".join(word for item in items for word in [*item[:-1], items[0][0]])
+    docs = documents(spark, [(1, edited), (1, edited), (1, prose(1)), (None, edited), *ODD_DOCS])
+    at_once = find_contamination(docs, listed).selectExpr("doc_id", "inline_outer(matches)")
+    in_blocks = find_contamination(docs, listed, max_index_entries=100_000)
+    assert at_once.where("similarity < 1").count() > len(items)
+    assert_rows(in_blocks.selectExpr("doc_id", "inline_outer(matches)"), at_once)
+
+
 def test_the_query_finds_the_items_in_the_sample(spark, sample_dir):
     items = [row["text"] for row in stored(sample_dir, "benchmark")]
     docs = stored(sample_dir, "documents")
