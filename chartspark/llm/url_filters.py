@@ -42,13 +42,16 @@ def pattern_rules(rules: DataFrame) -> DataFrame:
 
     `*` stands for any text and `^` for either end or one character that is no letter or digit.
     Case is ignored, and so is a null or empty pattern.
+
+    Each part between stars takes its earliest fit for good, which loses no match. Matching thus
+    stays linear in the URL's length, where backtracking would multiply it with every star.
     """
     pattern = F.col("pattern")
     expression = _quoted(pattern, r"[\p{Punct}&&[^*^]]")
-    for wildcard, meaning in (("^", r"(?:[^a-z0-9]|\A|\z)"), ("*", ".*?")):
+    for wildcard, meaning in (("^", r"(?:\A|[^a-z0-9]|\z)"), ("*", ")(?>.*?")):
         expression = F.replace(expression, F.lit(wildcard), F.lit(meaning))
     tokens = _tokens(pattern, "(?<=[^a-z0-9*])[a-z0-9]++(?=[^*])")
-    expression = F.concat(F.lit("(?is)"), expression)
+    expression = F.concat(F.lit(r"(?is)\A(?>.*?"), expression, F.lit(")"))
     return _compiled(rules.where(pattern != ""), "pattern", pattern, expression, tokens)
 
 

@@ -74,6 +74,13 @@ def test_the_index_loses_no_rule_that_fits(spark):
     assert_rows(judged.select("url", "rule", "verdict"), expected)
 
 
+def test_many_stars_do_not_stall_on_a_long_url_that_almost_fits(spark):
+    almost = f"http://end.example{'/a/b/c' * 20_000}"
+    pages = frame(spark, PAGES, [(1, almost), (2, f"{almost}/end")])
+    judged = url_filters.judge_urls(pages, compiled(spark, patterns=[("block", "/a*/b*/c*^end^")]))
+    assert_rows(judged.select("page_id", "verdict"), [(1, "allow"), (2, "block")])
+
+
 def test_a_rule_is_indexed_under_its_rarest_whole_token(spark):
     urls = ["http://shop.example.com/x/", "http://example.com/x/", "http://example.org/tr"]
     sites = [("shop.example.com", "/x/"), ("example.com", "/zz"), (None, "")]
