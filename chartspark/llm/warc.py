@@ -18,7 +18,7 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -132,7 +132,9 @@ def _encode_page(page: dict, date: str, compress: bool) -> bytes:
     return encode_record(headers, block, compress)
 
 
-def read_archives(spark: SparkSession, path: str, max_record_bytes: int = 1 << 29) -> DataFrame:
+def read_archives(
+    spark: SparkSession, path: str, max_record_bytes: int = 1 << 29, split_bytes: int = 1 << 31
+) -> DataFrame:
     """The records and the quarantined gaps of all files under a folder or glob, as `SPANS`.
 
     A record must pass every check: gzip framing and checksum, version line, mandatory headers,
@@ -140,26 +142,66 @@ def read_archives(spark: SparkSession, path: str, max_record_bytes: int = 1 << 2
     version line that passes, and reports the bytes between as one row with `damage` and without
     headers. Every byte of a file lies in a record or a gap; what shares a gzip member shares its
     offset and length. A record or member beyond `max_record_bytes` is quarantined too.
+
+    A file beyond `split_bytes` gives the same rows, but is shared among tasks and read twice.
+    """
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    files = listed.select("path", F.lit(0).cast("long"), "length").toDF("path", "start", "end")
+    is_large = F.col("end") > split_bytes
+    sections, large = files.where(~is_large), files.where(is_large)
+    if not large.isEmpty():
+        sections = sections.union(_sections(large, max_record_bytes, split_bytes))
+    return sections.mapInArrow(partial(_read_sections, max_record_bytes), from_arrow_schema(SPANS))
+
+
+def _sections(files: DataFrame, max_record_bytes: int, split_bytes: int) -> DataFrame:
+    """Cut files about every `split_bytes`, at starts of records, so that no span is divided.
+
+    A scan that begins inside a record may take an archive in its payload for records. So each
+    split is read to its end and proposes the next cut, which counts unless an earlier split's last
+    record reaches past it.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return files.select("path").mapInArrow(
-        partial(_read_files, max_record_bytes), from_arrow_schema(SPANS)
+    splits = files.select(
+        "path", F.explode(F.sequence("start", F.col("end") - 1, F.lit(split_bytes))).alias("start")
+    )
+    tasks = splits.count()
+    proposed = splits.repartition(tasks, "path", "start").mapInArrow(
+        partial(_propose_cuts, max_record_bytes, split_bytes), "path string, start long, cut long"
     )
+    in_file = Window.partitionBy("path")
+    cuts = proposed.select("path", F.max("cut").over(in_file.orderBy("start")).alias("end"))
+    ends = materialize(cuts.dropna().union(files.select("path", "end")).distinct(), "cuts")
+    start = F.lag("end", default=0).over(in_file.orderBy("end")).alias("start")
+    return ends.select("path", start, "end").repartition(tasks, "path", "start")
+
+
+def _propose_cuts(max_record_bytes: int, split_bytes: int, batches: Batches) -> Batches:
+    def cut_after(path: str, start: int) -> int | None:
+        with _open(path) as file:
+            return Salvager(file, max_record_bytes).following(start, start + split_bytes)
+
+    for batch in batches:
+        cuts = [cut_after(**split) for split in batch.to_pylist()]
+        yield batch.append_column("cut", pa.array(cuts, pa.int64()))
+
+
+def _open(address: str) -> pa.NativeFile:
+    files, path = _locate(address)
+    return files.open_input_file(path)
 
 
-def _read_files(max_record_bytes: int, batches: Batches) -> Batches:
-    def rows_of(address: str) -> Iterator[dict]:
-        files, path = _locate(address)
-        with files.open_input_file(path) as file:
-            for span in Salvager(file, max_record_bytes):
+def _read_sections(max_record_bytes: int, batches: Batches) -> Batches:
+    def rows_of(path: str, start: int, end: int) -> Iterator[dict]:
+        with _open(path) as file:
+            for span in Salvager(file, max_record_bytes).between(start, end):
                 record = span.record._asdict() if span.record else {}
-                yield {"file": address, **span._asdict(), **record}
+                yield {"file": path, **span._asdict(), **record}
 
     def size(row: dict) -> int:
         return _BYTES_PER_SPAN + len(row.get("payload", b""))
 
-    addresses = (address for batch in batches for address in batch["path"].to_pylist())
-    for rows in by_weight(chain.from_iterable(map(rows_of, addresses)), size, _BYTES_PER_BATCH):
+    sections = (rows_of(**section) for batch in batches for section in batch.to_pylist())
+    for rows in by_weight(chain.from_iterable(sections), size, _BYTES_PER_BATCH):
         yield pa.RecordBatch.from_pylist(rows, SPANS)
 
 

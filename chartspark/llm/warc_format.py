@@ -68,21 +68,35 @@ class Salvager:
         self._buffer, self._buffer_at = b"", 0
 
     def __iter__(self) -> Iterator[Span]:
-        """Records and gaps that together cover the file. A gap names its first failed check."""
-        offset, gap = 0, None
-        while offset < self._size:
+        return self.between(0, self._size)
+
+    def between(self, offset: int, end: int) -> Iterator[Span]:
+        """The records that start in this range, and the gaps that make up the rest of it.
+
+        A gap names its first failed check.
+        """
+        gap, end = None, min(end, self._size)
+        while offset < end:
             try:
                 spans = self._spans_at(offset)
             except _Damage as damage:
                 gap = gap or Span(offset, 0, damage=str(damage))
-                offset = self._next_start(offset + 1)
+                offset = self._next_start(offset + 1, end)
                 continue
             if gap:
                 yield gap._replace(length=offset - gap.offset)
             yield from spans
             offset, gap = offset + spans[0].length, None
         if gap:
-            yield gap._replace(length=self._size - gap.offset)
+            yield gap._replace(length=end - gap.offset)
+
+    def following(self, offset: int, end: int) -> int | None:
+        """Where the first record after those of this range starts. None if the range has none."""
+        ends = (span.offset + span.length for span in self.between(offset, end) if span.record)
+        if (last := max(ends, default=None)) is None:
+            return None
+        onward = self.between(max(last, end), self._size)
+        return next((span.offset for span in onward if span.record), self._size)
 
     def _read(self, offset: int, length: int) -> bytes:
         end = min(offset + length, self._size)
@@ -93,11 +107,11 @@ class Salvager:
             self._buffer_at = offset
         return self._buffer[offset - self._buffer_at : end - self._buffer_at]
 
-    def _next_start(self, offset: int) -> int:
-        for start in range(offset, self._size, _STEP_BYTES):
+    def _next_start(self, offset: int, end: int) -> int:
+        for start in range(offset, end, _STEP_BYTES):
             if found := _POSSIBLE_START.search(self._read(start, _STEP_BYTES + _LONGEST_START)):
                 return start + found.start()
-        return self._size
+        return end
 
     def _spans_at(self, offset: int) -> list[Span]:
         if not self._members or self._read(offset, len(_GZIP_MAGIC)) != _GZIP_MAGIC:

@@ -80,6 +80,29 @@ def test_records_inside_a_payload_stay_there_and_one_member_may_hold_many():
     assert salvage(b"") == []
 
 
+@pytest.mark.parametrize("split_bytes", [700, 3001])
+def test_a_file_that_is_shared_among_tasks_reads_as_in_one_piece(spark, tmp_path, split_bytes):
+    draw = random.Random(split_bytes)
+    inner = b"".join(record(100 + number, number % 2) for number in range(12))
+    parts = [record(number, number % 2) for number in range(16)]
+    parts += [record(50, False, inner), record(51, True)[:-9], draw.randbytes(3500)]
+    data = b"noise" + b"".join(draw.sample(parts, len(parts))) + draw.randbytes(900)
+    files = {"large.warc": data, "small.warc": record(60, True), "ruined.warc": bytes(3500)}
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+
+    spans = warc.read_archives(spark, str(tmp_path), split_bytes=split_bytes)
+    assert_rows(
+        spans.selectExpr("split_part(file, '/', -1)", "offset", "length", "damage", "payload"),
+        [
+            (name, span.offset, span.length, span.damage, span.record and span.record.payload)
+            for name, content in files.items()
+            for span in salvage(content)
+        ],
+    )
+    assert spans.rdd.getNumPartitions() >= len(data) // split_bytes
+
+
 @pytest.mark.parametrize("compress", [True, False])
 def test_payloads_come_back_and_copies_are_stored_once(spark, tmp_path, compress):
     folder, pages = str(tmp_path / "an archive"), frame(spark, PAGES, ODD_PAGES).repartition(3)
