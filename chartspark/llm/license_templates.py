@@ -77,6 +77,7 @@ TEMPLATES = (
         for verb in ("Licensed", "Released")
     ),
     *(Template(license_id, " ".join(text.split())) for license_id, text in _GRANTS.items()),
+    *(Template(name, f"SPDX-License-Identifier: {name}") for name in _NAMES | _GRANTS),
 )
 
 # Beginnings of words near which a notice is looked for. Every template has one.

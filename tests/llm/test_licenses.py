@@ -58,6 +58,13 @@ def test_all_notices_of_a_long_text_are_found_in_order(spark):
     assert [notice["license_id"] for notice in notices] == expected
 
 
+def test_tags_in_source_files_are_notices(spark):
+    tags = ["LGPL-2.1-or-later", "GPL-2.0-only", "CC-BY-NC-SA-4.0", "Apache-1.1", "Zlib"]
+    texts = [f"/* SPDX-License-Identifier: {tag} */\nint main(void);" for tag in tags]
+    found = [[notice["license_id"] for notice in notices] for notices in notices_in(spark, texts)]
+    assert found == [["LGPL-2.1"], ["GPL-2.0"], ["CC-BY-NC-SA-4.0"], [], []]
+
+
 def test_templates_and_cues_are_the_callers(spark):
     own = [Template("Postcard", "Anyone who mails us a postcard may keep this program.")]
     with pytest.raises(ValueError, match="none of the cues"):
