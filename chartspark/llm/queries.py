@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from chartspark.llm import (
     decontamination,
     embeddings,
+    fingerprints,
+    infilling,
     licenses,
     likelihood,
     packing,
@@ -23,10 +25,11 @@ from chartspark.llm import (
     toxicity,
     url_filters,
     warc,
+    whitening,
 )
 from chartspark.llm.frames import labelled_examples
 from chartspark.llm.lattice import Vocabulary
-from chartspark.workspace import intermediate_folder, save, spread
+from chartspark.workspace import intermediate_folder, materialize, save, spread
 
 logger = logging.getLogger(__name__)
 
@@ -194,6 +197,58 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document is cut between lines, with digests of its new form and of its undoing."""
+    indexed = infilling.index_boundaries(_texts(spark, data_dir), unit="line")
+    restored = infilling.restore(F.col("output"), F.col("form"))
+    return infilling.fill_in_middle(indexed, seed=7, percent=100, spm_percent=50).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, sampled from its words by their counts."""
+    return fingerprints.fingerprint_texts(_texts(spark, data_dir)).drop("text")
+
+
+def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each finite vector's first four whitened components, a row per vector and component.
+
+    Vectors are counted in whole steps of 1/256, and those that are then equal count once in the
+    fit, so that copies cannot bend it. `deviation` is the exact squared distance from the mean
+    times the square of `n`, or null if that exceeds 64 bits.
+    """
+    embedding = F.col("embedding")
+    steps = F.transform(embedding, lambda value: F.floor(256 * value.cast("double")))
+    finite = read(spark, data_dir, "embeddings").where(whitening.is_finite(embedding))
+    vectors = finite.select("vec_id", steps.alias("embedding"))
+    fit = whitening.fit_whitening(materialize(vectors.select(embedding).distinct(), "fit"), 4)
+    whitened = whitening.whiten(vectors, fit).dropna(subset="whitened")
+    error = whitening.identity_error(whitened.dropDuplicates(["embedding"]))
+
+    count, sums = F.lit(fit.count).cast("long"), F.lit(fit.sums).try_cast("array<long>")
+    gaps = F.zip_with(embedding, sums, lambda x, s: F.try_subtract(F.try_multiply(count, x), s))
+    deviation = F.aggregate(
+        gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap))
+    )
+    components = whitened.withColumn("deviation", deviation).select("*", F.posexplode("whitened"))
+    return components.select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        count.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(fit.explained), "pos").alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
 QUERIES = (
     warc_round_trip,
     simhash_near_duplicates,
@@ -205,4 +260,7 @@ QUERIES = (
     toxicity_scores,
     benchmark_contamination,
     url_verdicts,
+    fill_in_middle,
+    document_fingerprints,
+    embedding_whitening,
 )

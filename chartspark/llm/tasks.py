@@ -31,6 +31,11 @@ def keep_batches_small() -> None:
         settings.set(_BATCH_BYTES_SETTING, "2m")
 
 
+def whole_text(name: str) -> Column:
+    """A column of texts as the operators read it: never null, and in valid UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
+
+
 def map_texts(text: str, returns: str, prepare: Callable[[], Callable[[str], object]]) -> Column:
     """Apply a function to each whole text of a column. `prepare` builds it, once per task."""
     return map_text_lists(text, returns, lambda: partial(map, prepare()))
@@ -57,7 +62,7 @@ def map_text_lists(
             for part in by_weight(texts, len, _CHARACTERS_PER_BATCH):
                 yield pa.array(list(compute(part)), arrow_type)
 
-    return over_texts(F.coalesce(F.make_valid_utf8(F.col(text).cast("string")), F.lit("")))
+    return over_texts(whole_text(text))
 
 
 def by_weight(items: Iterable, weight: Callable[..., int], limit: int) -> Iterator[list]:

@@ -11,6 +11,9 @@ import numpy as np
 # Odd constants with well-spread bits, from the SplitMix64 generator.
 _BASE = 0x9E3779B97F4A7C15
 _MIXERS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
+# How the Unicode names of characters begin in scripts that put no spaces between words.
+_UNSPACED = ("CJK", "IDEOGRAPHIC", "HIRAGANA", "KATAKANA", "THAI", "LAO", "KHMER", "MYANMAR")
+_BETWEEN_WORDS, _IN_WORD, _OWN_WORD = range(3)
 
 
 def spaced_words(text: str) -> list[bytes]:
@@ -27,6 +30,14 @@ def powers(count: int, base: int = _BASE) -> np.ndarray:
     return np.full(count, base, np.uint64).cumprod().view(np.int64)
 
 
+def mix(values: np.ndarray) -> np.ndarray:
+    """Spread each bit of 64-bit numbers over all bits. Different numbers stay different."""
+    hashes = values.view(np.uint64)
+    for shift, factor in _MIXERS:
+        hashes = (hashes ^ hashes >> shift) * np.uint64(factor)
+    return hashes.view(np.int64)
+
+
 class CharacterKinds:
     """Classifies many code points at once, asking `kind_of` only about those it has not met."""
 
@@ -43,10 +54,19 @@ class CharacterKinds:
 
 
 class Terms:
-    """Hashes each run of letters and digits to 64 bits, whatever its case or Unicode form."""
+    """Hashes each run of letters and digits to 64 bits, whatever its case or Unicode form.
+
+    With `split_unspaced`, each character of Chinese, Japanese, Thai and the like is a word.
+    """
+
+    def __init__(self, split_unspaced: bool = False) -> None:
+        def kind_of(sign: str) -> int:
+            if unicodedata.category(sign)[0] not in "LMN":
+                return _BETWEEN_WORDS
+            alone = split_unspaced and unicodedata.name(sign, "").startswith(_UNSPACED)
+            return _OWN_WORD if alone else _IN_WORD
 
-    def __init__(self) -> None:
-        self._in_word = CharacterKinds(lambda sign: unicodedata.category(sign)[0] in "LMN")
+        self._kinds = CharacterKinds(kind_of)
         self._rising = self._falling = powers(0)
 
     def __call__(self, text: str) -> np.ndarray:
@@ -64,12 +84,10 @@ class Terms:
         if len(points) > len(self._rising):
             self._rising = powers(len(points))
             self._falling = powers(len(points), pow(_BASE, -1, 2**64))
-        in_word = self._in_word(points)
-        before, last = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2).T
+        kinds = self._kinds(points)
+        edges = np.flatnonzero((kinds[1:] != kinds[:-1]) | (kinds[1:] == _OWN_WORD))
+        before, last = (edges[kinds.take(edges + side) != _BETWEEN_WORDS] for side in (1, 0))
         return (points * self._rising[: len(points)]).cumsum(), before, last
 
     def _hashes(self, sums: np.ndarray, before: np.ndarray, last: np.ndarray) -> np.ndarray:
-        hashes = ((sums[last] - sums[before]) * self._falling[before]).view(np.uint64)
-        for shift, factor in _MIXERS:
-            hashes = (hashes ^ hashes >> shift) * np.uint64(factor)
-        return hashes.view(np.int64)
+        return mix((sums[last] - sums[before]) * self._falling[before])
