@@ -34,6 +34,11 @@ def broadcast_if_small(
     return F.broadcast if _has_at_most(source, max_rows) else lambda table: table
 
 
+def broadcast_within(table: DataFrame, counted_rows: int) -> DataFrame:
+    """Broadcast a table if a count that was taken earlier shows it to be small enough."""
+    return F.broadcast(table) if counted_rows <= MAX_BROADCAST_ROWS else table
+
+
 def narrow_to(rows: DataFrame, keys: DataFrame, max_keys: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Ahead of a shuffle and a join, drop the rows that match none of `keys`, if those are few.
 

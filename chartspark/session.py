@@ -6,6 +6,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Without this, a session remembers the files of each week that it has read, and fails after a load.
+FRESH_LISTINGS = {"spark.sql.hive.filesourcePartitionFileCacheSize": "0"}
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -14,8 +17,12 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Saved pages reach several hundred KB each, so keep the batches that hold them small.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "32m",
+    # Every query lists the weeks that it reads anew, and the name rules too. Plain SQL in any
+    # session of the application thus sees a load as soon as it has finished.
+    **FRESH_LISTINGS,
+    "spark.sql.filesourceTableRelationCacheSize": "0",
+    # Pages and documents reach several hundred KB each, so keep the batches that hold them small.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
     "spark.sql.parquet.columnarReaderBatchSize": "2048",
     # A write fills many weekly folders. Even a small one should do so on several cores, and a read
     # should not list them with one task each.

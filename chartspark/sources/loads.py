@@ -23,13 +23,15 @@ EMPTY = "empty"
 # Genie splits one chart over two pages, and half a chart must not replace a whole one.
 GENIE_PAGES = (1, 2)
 
+_HEADER = ("load_id", "issued_at", *PERIOD_KEY, "verdict", "row_count")
+
 
 @dataclass(frozen=True)
 class Loads:
     """Any number of loads for one table.
 
     `headers` has one row per load: `load_id`, `issued_at`, `chart_id`, `basedt`, `verdict` and
-    `row_count`. `rows` has the chart rows of all loads, valid or not, by `load_id`.
+    `row_count`. `rows` has the chart rows of the valid loads, each with its load's header.
     """
 
     origin: str
@@ -81,11 +83,10 @@ def batch_loads(batches: DataFrame, site: Site, folder: str) -> Loads:
     own = save(check_batches(delivered), f"{folder}/batches").withColumnsRenamed(
         {"batch_id": "load_id", "staged_at": "issued_at", "record_count": "row_count"}
     )
-    records = own.select("load_id", F.inline("records"))
+    records = own.where(F.col("verdict") == OK).select(*_HEADER, F.inline("records"))
     music_id = F.col("music_id") if site.has_ids else F.lit(None).cast("string")
     rows = records.withColumns({"music_id": music_id, "music_rank": parse_rank(F.col("rank_text"))})
-    headers = own.select("load_id", "issued_at", *PERIOD_KEY, "verdict", "row_count")
-    return Loads("batch", headers, rows.drop("rank_text"))
+    return Loads("batch", own.select(*_HEADER), rows.drop("rank_text"))
 
 
 def run_loads(runs: DataFrame, pages: DataFrame, site: Site, folder: str) -> Loads:
@@ -107,7 +108,9 @@ def run_loads(runs: DataFrame, pages: DataFrame, site: Site, folder: str) -> Loa
     if site.has_markets:
         facts = lookup(facts, _repeated_keys(rows), ["load_id"])
     judged = facts.fillna(0, ["row_count"]).withColumn("verdict", _run_verdict(site))
-    return Loads("run", judged.select(*headers.columns, "verdict", "row_count"), rows)
+    headers = save(judged.select(*_HEADER), f"{folder}/headers")
+    valid = headers.where(F.col("verdict") == OK)
+    return Loads("run", headers, lookup(rows, valid, ["load_id"], "inner"))
 
 
 def _page_facts(parsed: DataFrame, site: Site) -> DataFrame:

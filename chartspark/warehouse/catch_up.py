@@ -95,19 +95,12 @@ def _run_offers(
     site = table.site
     dated = table_runs(table, runs).withColumn("basedt", run_period())
     candidates = save(lookup(dated, gaps, PERIOD_KEY, "left_semi"), f"{folder}/runs")
-    loads = run_loads(candidates, pages, site, folder)
-    valid = loads.headers.where(F.col("verdict") == OK)
-    return (
-        lookup(loads.rows, valid, ["load_id"], "inner")
-        .withColumns(
-            {
-                "country_code": F.when(F.lit(site.has_markets), F.col("country_code")),
-                "version": F.struct("issued_at", "load_id"),
-                "is_whole_run": F.lit(not site.has_markets),
-            }
-        )
-        .select(*_OFFER)
-    )
+    offer = {
+        "country_code": F.when(F.lit(site.has_markets), F.col("country_code")),
+        "version": F.struct("issued_at", "load_id"),
+        "is_whole_run": F.lit(not site.has_markets),
+    }
+    return run_loads(candidates, pages, site, folder).rows.withColumns(offer).select(*_OFFER)
 
 
 def _backfill_offers(gaps: DataFrame, runs: DataFrame, pages: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ class Leaderboard:
         self.rules = rules
         path = f"{warehouse.root}/{VIEW_NAMESPACE}/leaderboard"
         schema = StructType.fromDDL(f"week string, {_COLUMNS}")
-        self.table = _WeeklyTallies(self.spark, path, schema, F.col("week"))
+        self.table = _WeeklyTallies(self.spark, path, schema, F.col("week"), "music_name")
 
     def refresh(self) -> list[str]:
         """Catch up with the raw tables, and return the weeks that had to be counted.

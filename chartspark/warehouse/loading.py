@@ -3,6 +3,9 @@
 However many loads are waiting, their net effect is worked out by grouping and written in one step.
 Each table logs the outcome of every load. That log makes loading repeatable and independent of
 order: an applied load is never applied again, and an older one never overwrites a newer one.
+
+A load costs what it changes. Its weeks, charts and totals are observed while its outcomes are
+written, and only the files that hold its periods are rewritten.
 """
 
 from __future__ import annotations
@@ -10,15 +13,16 @@ from __future__ import annotations
 import logging
 from datetime import UTC, date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chartspark.operators.joins import lookup, narrow_to
+from chartspark.operators.joins import broadcast_within, lookup, narrow_to
 from chartspark.sites import BILLBOARD, GENIE, PERIOD_KEY, PLACING_KEY, SONG, OnEmpty
 from chartspark.sources.loads import EMPTY, OK, Loads, batch_loads, run_loads
 from chartspark.sources.runs import is_backfill
-from chartspark.warehouse.raw import ChartTable
+from chartspark.warehouse.raw import ChartTable, unversioned
+from chartspark.warehouse.table import Extent
 from chartspark.workspace import save, scratch_folder
 
 logger = logging.getLogger(__name__)
@@ -29,6 +33,10 @@ CLEARED = "cleared"
 SUPERSEDED = "superseded"
 SKIPPED = "skipped"
 FAILED = "failed"
+OUTCOMES = (LOADED, CLEARED, SUPERSEDED, SKIPPED, FAILED)
+
+# How many loads had each outcome, and under `rows` how many rows the loaded ones brought.
+Totals = dict[str, int]
 
 _LOG = "loads"
 _LOG_COLUMNS = (
@@ -40,7 +48,7 @@ _LOG_COLUMNS = (
 
 def ingest_runs(
     table: ChartTable, runs: DataFrame, pages: DataFrame, run_date: date | None = None
-) -> None:
+) -> Totals:
     """A site's whole job: extract its unfinished runs, of one run date or all, and load them.
 
     A run that failed or was empty is tried again next time, since its pages may come late.
@@ -49,9 +57,9 @@ def ingest_runs(
     due = table_runs(table, runs)
     if run_date is not None:
         due = due.where(F.col("run_date") == run_date)
-    due = due.join(_applied_ids(table, "run").toDF("run_id"), "run_id", "left_anti")
     with scratch_folder(table.spark, "ingest") as folder:
-        apply_loads(table, run_loads(save(due, f"{folder}/runs"), pages, table.site, folder))
+        due = save(_not_applied(due, table, "run"), f"{folder}/runs")
+        return apply_loads(table, run_loads(due, pages, table.site, folder))
 
 
 def table_runs(table: ChartTable, runs: DataFrame) -> DataFrame:
@@ -62,70 +70,74 @@ def table_runs(table: ChartTable, runs: DataFrame) -> DataFrame:
     return own.where(F.col("grain") == table.grain) if table.site.name == GENIE.name else own
 
 
-def load_batches(table: ChartTable, batches: DataFrame) -> None:
+def load_batches(table: ChartTable, batches: DataFrame) -> Totals:
     """Check the staged batches of the table's site and load the valid ones, once each."""
+    table.recover()
     with scratch_folder(table.spark, "batches") as folder:
-        apply_loads(table, batch_loads(batches, table.site, folder))
+        due = _not_applied(batches, table, "batch")
+        return apply_loads(table, batch_loads(due, table.site, folder))
 
 
-def apply_loads(table: ChartTable, loads: Loads) -> None:
-    """Write `loads` in the way that the table's site is loaded."""
+def apply_loads(table: ChartTable, loads: Loads) -> Totals:
+    """Write loads that are not applied yet, in the way that the table's site is loaded."""
     writers = {"append": append_snapshot, "replace": replace_period, "upsert": upsert_by_key}
-    writers[table.site.write_mode](table, loads)
-    if logger.isEnabledFor(logging.INFO):
-        log = _log(table)
-        latest = log.where(F.col("logged_at") == log.agg(F.max("logged_at")).scalar())
-        totals = latest.groupBy("outcome", "verdict").agg(F.count("*"), F.sum("row_count"))
-        for total in sorted(totals.collect()):
-            logger.info("%s: %s (%s): %d loads with %d rows", table.name, *total)
+    totals = writers[table.site.write_mode](table, loads)
+    logger.info("%s: %s", table.name, ", ".join(f"{n} {name}" for name, n in totals.items()))
+    return totals
 
 
-def append_snapshot(table: ChartTable, loads: Loads) -> None:
+def append_snapshot(table: ChartTable, loads: Loads) -> Totals:
     """Append each valid load. Rows are not compared: a rerun under a new id doubles them."""
-    with scratch_folder(table.spark, "append") as folder:
-        outcomes = save(_pending(table, loads), folder)
-        table.append(_loaded_rows(loads, outcomes), log_entries(loads.origin, outcomes))
+    watch = _Watch(table, loads.headers.withColumn("outcome", _outcome("skip")))
+    table.append(_versioned(loads.rows), log_entries(loads.origin, watch.outcomes))
+    return watch.totals()
 
 
-def replace_period(table: ChartTable, loads: Loads, on_empty: OnEmpty | None = None) -> None:
+def replace_period(table: ChartTable, loads: Loads, on_empty: OnEmpty | None = None) -> Totals:
     """Replace each chart's period by its newest valid load; a shorter load leaves no old rows.
 
     An empty load is logged as failed, is skipped or clears its period, as `on_empty` says. The
     default is the site's own rule.
     """
-    pending = _pending(table, loads, on_empty or table.site.on_empty)
-    takes_effect = F.col("outcome").isin(LOADED, CLEARED)
+    table.recover()
+    pending = loads.headers.withColumn("outcome", _outcome(on_empty or table.site.on_empty))
     newest = (
         pending.unionByName(_log(table), allowMissingColumns=True)
-        .where(takes_effect)
+        .where(_takes_effect())
         .groupBy(*PERIOD_KEY)
         .agg(F.max(_version()).alias("newest"))
     )
-    outdated = takes_effect & (_version() < F.col("newest"))
+    outdated = _takes_effect() & (_version() < F.col("newest"))
     outcome = F.when(outdated, SUPERSEDED).otherwise(F.col("outcome"))
-    judged = lookup(pending, newest, PERIOD_KEY).withColumn("outcome", outcome)
-    with scratch_folder(table.spark, "replace") as folder:
-        outcomes = save(judged.drop("newest"), folder)
-        table.replace(
-            outcomes.where(takes_effect).select(*PERIOD_KEY),
-            _loaded_rows(loads, outcomes),
-            log_entries(loads.origin, outcomes),
-        )
+    watch = _Watch(table, lookup(pending, newest, PERIOD_KEY).withColumn("outcome", outcome))
+    with table.change() as stage:
+        logged = table.stage_report(stage, _LOG, log_entries(loads.origin, watch.outcomes)[_LOG])
+        winners, extent = logged.where(_takes_effect()), watch.extent()
+        ids = broadcast_within(winners.select("load_id"), extent.size)
+        rows = _versioned(loads.rows.join(ids, "load_id", "left_semi"))
+        table.stage_replacement(stage, winners.select(*PERIOD_KEY), extent, rows)
+    return watch.totals()
 
 
-def upsert_by_key(table: ChartTable, loads: Loads) -> None:
+def upsert_by_key(table: ChartTable, loads: Loads) -> Totals:
     """Merge each valid load on (chart, period, market, rank). The newest load of a key wins."""
+    table.recover()
+    outcomes = loads.headers.withColumn("outcome", _outcome("skip"))
+    watch = _Watch(table, outcomes)
     with scratch_folder(table.spark, "upsert") as folder:
-        outcomes = save(_pending(table, loads), f"{folder}/outcomes")
-        stored = table.read_near(outcomes.where(F.col("outcome") == LOADED))
-        merged = save(_merge(loads, outcomes, stored), f"{folder}/merged")
-        newer = F.col("version").isNull() | (F.col("last.version") >= F.col("version"))
-        winners = merged.where(newer).select(*PLACING_KEY, "last.*")
-        table.replace(
-            winners.select(*PLACING_KEY),
-            winners,
-            log_entries(loads.origin, _count_inserts(outcomes, merged)),
-        )
+        periods = watch.outcomes.where(_takes_effect()).select(*PERIOD_KEY)
+        periods, extent = save(periods, f"{folder}/periods"), watch.extent()
+        files = table.files_holding(periods, extent)
+        stored = table.read_files(files)
+        reloaded = lookup(stored, broadcast_within(periods, extent.size), PERIOD_KEY, "left_semi")
+        merged = save(_merge(loads, reloaded), f"{folder}/merged")
+
+        winners = merged.where("wins").select(*PLACING_KEY, "last.*")
+        keys = broadcast_within(winners.select(*PLACING_KEY), watch.totals()["rows"])
+        kept = lookup(stored, keys, PLACING_KEY, "left_anti")
+        with table.change(log_entries(loads.origin, _count_inserts(outcomes, merged))) as stage:
+            table.stage_rows(stage, kept.unionByName(winners), files)
+    return watch.totals()
 
 
 def upsert_counts(loads: Loads, stored: DataFrame) -> DataFrame:
@@ -134,7 +146,7 @@ def upsert_counts(loads: Loads, stored: DataFrame) -> DataFrame:
     A key that is already there counts as updated even if no value changes.
     """
     outcomes = loads.headers.withColumn("outcome", _outcome("skip"))
-    merged = _merge(loads, outcomes, stored)
+    merged = _merge(loads, narrow_to(unversioned(stored), outcomes.select(*PERIOD_KEY)))
     return _count_inserts(outcomes.where(F.col("outcome") != FAILED), merged).select(
         "load_id",
         *PERIOD_KEY,
@@ -157,10 +169,38 @@ def log_entries(origin: str, outcomes: DataFrame) -> dict[str, DataFrame]:
     return {_LOG: outcomes.withColumns(stamp).to(StructType.fromDDL(_LOG_COLUMNS))}
 
 
+class _Watch:
+    """Takes the figures of some `outcomes` while those are written, without a job of its own."""
+
+    def __init__(self, table: ChartTable, outcomes: DataFrame) -> None:
+        outcome, self._observation = F.col("outcome"), Observation()
+        rows = F.coalesce(F.sum(F.when(outcome == LOADED, F.col("row_count"))), F.lit(0))
+        counts = (F.count_if(outcome == name).alias(name) for name in OUTCOMES)
+        self.outcomes = outcomes.observe(
+            self._observation,
+            F.struct(*counts, rows.alias("rows")).alias("totals"),
+            table.extent(_takes_effect()).alias("extent"),
+        )
+
+    def totals(self) -> Totals:
+        return self._observation.get["totals"].asDict()
+
+    def extent(self) -> Extent:
+        return Extent(*self._observation.get["extent"])
+
+
 def _version() -> Column:
     return F.struct("issued_at", "load_id")
 
 
+def _versioned(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("version", _version())
+
+
+def _takes_effect() -> Column:
+    return F.col("outcome").isin(LOADED, CLEARED)
+
+
 def _outcome(on_empty: OnEmpty) -> Column:
     if_empty = {"fail": FAILED, "skip": SKIPPED, "clear": CLEARED}[on_empty]
     verdict = F.col("verdict")
@@ -171,37 +211,28 @@ def _log(table: ChartTable) -> DataFrame:
     return table.report(_LOG, StructType.fromDDL(_LOG_COLUMNS))
 
 
-def _applied_ids(table: ChartTable, origin: str) -> DataFrame:
-    applied = F.col("outcome").isin(LOADED, CLEARED, SUPERSEDED)
-    return _log(table).where((F.col("origin") == origin) & applied).select("load_id")
+def _not_applied(offered: DataFrame, table: ChartTable, origin: str) -> DataFrame:
+    applied = (F.col("origin") == origin) & F.col("outcome").isin(LOADED, CLEARED, SUPERSEDED)
+    ids = _log(table).where(applied).select(F.col("load_id").alias(f"{origin}_id"))
+    return offered.join(ids, ids.columns, "left_anti")
 
 
-def _pending(table: ChartTable, loads: Loads, on_empty: OnEmpty = "skip") -> DataFrame:
-    """The loads that are not applied yet, with the outcome that their verdict leads to."""
-    table.recover()
-    waiting = loads.headers.join(_applied_ids(table, loads.origin), "load_id", "left_anti")
-    return waiting.withColumn("outcome", _outcome(on_empty))
-
-
-def _loaded_rows(loads: Loads, outcomes: DataFrame) -> DataFrame:
-    loaded = outcomes.where(F.col("outcome") == LOADED)
-    stamps = loaded.select("load_id", *PERIOD_KEY, _version().alias("version"))
-    return lookup(loads.rows, stamps, ["load_id"], "inner")
-
-
-def _merge(loads: Loads, outcomes: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per incoming key: its `last` row, and the load that inserts it if it is not stored."""
-    incoming = _loaded_rows(loads, outcomes)
-    per_key = incoming.groupBy(*PLACING_KEY).agg(
-        F.max(F.struct("version", "music_id", *SONG)).alias("last"),
-        F.min("version")["load_id"].alias("first_load"),
+def _merge(loads: Loads, stored: DataFrame) -> DataFrame:
+    """Per incoming key: its `last` row, whether that `wins`, and the load that inserts the key."""
+    offers = _versioned(loads.rows).select(
+        *PLACING_KEY, F.struct("version", "music_id", *SONG).alias("offer")
     )
-    reloaded = narrow_to(stored, outcomes.select(*PERIOD_KEY))
-    present = reloaded.drop("music_id", *SONG).withColumn("stored", F.lit(True))
+    present = stored.select(*PLACING_KEY, F.struct("version").alias("stored"))
+    last, held = F.max("offer"), F.max("stored")
     return (
-        per_key.join(present, list(PLACING_KEY), "left")
-        .withColumn("inserted_by", F.when(F.col("stored").isNull(), F.col("first_load")))
-        .drop("stored", "first_load")
+        offers.unionByName(present, allowMissingColumns=True)
+        .groupBy(*PLACING_KEY)
+        .agg(
+            last.alias("last"),
+            F.coalesce(last["version"] >= held["version"], F.lit(True)).alias("wins"),
+            F.when(held.isNull(), F.min("offer.version")["load_id"]).alias("inserted_by"),
+        )
+        .where(F.col("last").isNotNull())
     )
 
 

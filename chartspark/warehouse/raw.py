@@ -10,7 +10,8 @@ from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from chartspark.functions.dates import week_key
 from chartspark.operators.entries import conform_entries, union_sources, with_chart_id
-from chartspark.sites import SITES, WEEK_KEY, Site
+from chartspark.operators.joins import lookup
+from chartspark.sites import DEFAULT_CHART_ID, SITES, WEEK_KEY, Site
 from chartspark.sources.schemas import SCHEMAS, raw_schema
 from chartspark.warehouse.staging import StagedFolder
 from chartspark.warehouse.table import PartitionedTable
@@ -25,6 +26,10 @@ _GRAIN_NAMES = {"D": "daily", "W": "weekly", "M": "monthly"}
 _BASEDT_LENGTH = 8
 # Marks a table that a catalog knows, and which therefore has to hear of its changes.
 _DECLARED = "_DECLARED"
+_REJECTED = "rejected_rows"
+_REJECTED_SCHEMA = max(map(raw_schema, SITES), key=len).add("reason", "string")
+# All files of one insert have the same random id in their names.
+_INSERT_ID = r"([0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})[^/]*$"
 
 # The load that wrote a row, so that an older load never undoes a newer one. History has none.
 VERSION = StructField(
@@ -38,7 +43,7 @@ def unversioned(history: DataFrame) -> DataFrame:
 
 
 class ChartTable(PartitionedTable):
-    """One site's raw table, partitioned by week so that a load rewrites only what it touches.
+    """One site's raw table, partitioned by week and clustered by chart.
 
     The partition, `week_key`, is the Monday of `basedt` and not `basedt` itself, because folder
     names cannot tell null from empty text and every bad key would get its own.
@@ -54,17 +59,40 @@ class ChartTable(PartitionedTable):
         self.grain = grain
         self.name = f"{site.name}_{_GRAIN_NAMES[grain]}_chart"
         path, schema = f"{root}/{RAW_NAMESPACE}/{self.name}", raw_schema(site).add(VERSION)
-        super().__init__(spark, path, schema, week_key(F.col("basedt")))
+        super().__init__(spark, path, schema, week_key(F.col("basedt")), "chart_id")
 
     def rows(self) -> DataFrame:
         """The table in its declared columns."""
         return self.read().drop(VERSION.name)
 
+    def recover(self) -> None:
+        """Finish a stopped write, and file the rows of plain SQL inserts under their weeks.
+
+        Spark cannot keep nulls out of a Parquet table. An insert that left a required column null
+        is therefore taken out here, as a whole, and kept with the rejected rows.
+        """
+        super().recover()
+        if not (files := self.unfiled_files()):
+            return
+        insert_id = F.regexp_extract(F.input_file_name(), _INSERT_ID, 1)
+        inserted = unversioned(self.read_files(files)).withColumn("insert_id", insert_id)
+        flaws = inserted.groupBy("insert_id").agg(F.min(broken_constraint(self.site)).alias("flaw"))
+        reason = F.concat(F.lit("in an insert where "), "flaw")
+        judged = lookup(inserted, flaws, ["insert_id"]).withColumn("reason", reason)
+        with self.change({_REJECTED: _rejected(judged)}) as stage:
+            self.stage_rows(stage, judged.where(F.isnull("reason")), files)
+
     def declare(self) -> None:
-        """Name the table `raw_data.<name>`, with `week_key` as its partition column."""
+        """Name the table `raw_data.<name>`, with `week_key` as its partition column.
+
+        Its text columns read as strings, but Spark refuses an insert that is too long for one.
+        """
         self.recover()
-        partitioning = f"PARTITIONED BY ({WEEK_KEY} STRING)"
-        _declare(self.spark, self.name, raw_schema(self.site), self.path, partitioning)
+        types = {field.name: field.dataType.simpleString() for field in raw_schema(self.site)}
+        types |= {name: f"varchar({limit})" for name, limit in _length_limits(self.site).items()}
+        types["chart_id"] += f" DEFAULT {DEFAULT_CHART_ID}"
+        columns = ", ".join(map(" ".join, types.items()))
+        _declare(self.spark, self.name, columns, self.path, f"PARTITIONED BY ({WEEK_KEY} STRING)")
         self._folders.make(f"{self.path}/{_DECLARED}")
         self._tell_catalog()
 
@@ -96,7 +124,7 @@ class RuleTable:
 
     def declare(self) -> None:
         self._staging.finish()
-        _declare(self.spark, RULE_TABLE, SCHEMAS[RULE_TABLE], self._path)
+        _declare(self.spark, RULE_TABLE, SCHEMAS[RULE_TABLE].toDDL(), self._path)
 
     def _refresh(self) -> None:
         if self.spark.catalog.tableExists(name := f"{RAW_NAMESPACE}.{RULE_TABLE}"):
@@ -104,12 +132,12 @@ class RuleTable:
 
 
 def _declare(
-    spark: SparkSession, table: str, schema: StructType, path: str, partitioning: str = ""
+    spark: SparkSession, table: str, columns: str, path: str, partitioning: str = ""
 ) -> None:
     """The table is external, so declaring it again never deletes its files."""
     name = f"{RAW_NAMESPACE}.{table}"
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    statement = f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {partitioning} LOCATION :at"
+    statement = f"CREATE TABLE {name} ({columns}) USING parquet {partitioning} LOCATION :at"
     spark.sql(statement, {"at": Folders(spark, path).make(path)})
 
 
@@ -141,30 +169,21 @@ class Warehouse:
     def create_raw_tables(self, history: Mapping[Site, DataFrame]) -> None:
         """Move the history into new tables, in place of earlier ones, and name them in the catalog.
 
-        Parquet enforces no constraints, so rows that break one are kept aside as `rejected_rows`.
+        Rows that break a constraint are kept aside as `rejected_rows`.
         """
 
         def move_in(site: Site) -> None:
-            checked = with_chart_id(history[site]).withColumn("reason", _broken_constraint(site))
-            self.table(site).create(
-                unversioned(checked.where(F.col("reason").isNull())),
-                {"rejected_rows": checked.dropna(subset="reason")},
-            )
+            checked = with_chart_id(history[site]).withColumn("reason", broken_constraint(site))
+            accepted = unversioned(checked.where(F.isnull("reason")))
+            self.table(site).create(accepted, {_REJECTED: _rejected(checked)})
 
         run_together(self.spark, move_in, history)
         self.register()
 
     def rejected_rows(self) -> DataFrame:
-        """The history that `create_raw_tables` refused, with its `site` and the `reason`."""
-        widest = max((raw_schema(site) for site in SITES), key=len).add("reason", "string")
-        return union_sources(
-            *(
-                self.table(site)
-                .report("rejected_rows", widest)
-                .withColumn("site", F.lit(site.name))
-                for site in SITES
-            )
-        )
+        """The history and the plain inserts that were refused, with `site` and `reason`."""
+        reports = {site: self.table(site).report(_REJECTED, _REJECTED_SCHEMA) for site in SITES}
+        return union_sources(*(reports[s].withColumn("site", F.lit(s.name)) for s in SITES))
 
     def register(self) -> None:
         """Create the namespaces, and declare the raw tables and the rule table in `raw_data`."""
@@ -183,12 +202,20 @@ def period_counts(entries: DataFrame) -> DataFrame:
     )
 
 
-def _broken_constraint(site: Site) -> Column:
-    limits = {"basedt": _BASEDT_LENGTH, **site.length_limits}
+def broken_constraint(site: Site) -> Column:
+    """Why a row does not fit the site's raw table, or null if it does."""
     missing = (F.when(F.col(name).isNull(), f"{name} is null") for name in site.required_columns)
     too_long = (
-        F.when(F.length(name) > limits[name], f"{name} is longer than {limits[name]}")
-        for name in raw_schema(site).names
-        if name in limits
+        F.when(F.length(name) > limit, f"{name} is longer than {limit}")
+        for name, limit in _length_limits(site).items()
     )
     return F.coalesce(*missing, *too_long)
+
+
+def _length_limits(site: Site) -> dict[str, int]:
+    limits = {"basedt": _BASEDT_LENGTH, **site.length_limits}
+    return {name: limits[name] for name in raw_schema(site).names if name in limits}
+
+
+def _rejected(judged: DataFrame) -> DataFrame:
+    return judged.dropna(subset="reason").to(_REJECTED_SCHEMA)

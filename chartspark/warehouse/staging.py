@@ -1,8 +1,8 @@
 """Changing several folders as one step: stage the new files, mark the stage, swap them in.
 
 A job that stops before the mark has changed nothing, and the next writer finishes one that stops
-after it. There is one writer at a time. Replaced folders are never deleted: they move to
-`_replaced`, which nothing reads again and which the storage's retention rules can expire.
+after it. There is one writer at a time. Replaced files are never deleted: they move to `_replaced`,
+which nothing reads again and which the storage's retention rules can expire.
 """
 
 from __future__ import annotations
@@ -17,10 +17,14 @@ from chartspark.workspace import Folders, run_stamp
 
 
 class Stage(NamedTuple):
-    """Where to put the folders that replace those of the same name, and those that add to them."""
+    """Where to put the folders that replace those of the same name, and those that add to them.
+
+    `retiring` takes the single files to be taken out, each as `folder/file`.
+    """
 
     replacing: str
     adding: str
+    retiring: list[str]
 
 
 class StagedFolder:
@@ -35,24 +39,37 @@ class StagedFolder:
 
     @contextmanager
     def change(self) -> Iterator[Stage]:
-        stage = f"{self.root}/_stage/{run_stamp()}"
-        yield Stage(f"{stage}/replacing", f"{stage}/adding")
-        self._folders.mark(f"{stage}/_STAGED")
+        folder = f"{self.root}/_stage/{run_stamp()}"
+        stage = Stage(f"{folder}/replacing", f"{folder}/adding", [])
+        yield stage
+        if stage.retiring:
+            self._folders.write_lines(f"{folder}/_RETIRING", stage.retiring)
+        self._folders.mark(f"{folder}/_STAGED")
         self.finish()
 
     def finish(self) -> None:
         """Swap in what is marked. Each move shrinks the stage, so a repeat does the rest."""
-        folders = self._folders
         for stage in self._marked():
-            stored = set(folders.children(self.root))
-            for name in folders.children(f"{stage}/replacing"):
-                if name in stored:
-                    folders.move(f"{self.root}/{name}", f"{stage}/{name}")
-                folders.move(f"{stage}/replacing/{name}", f"{self.root}/{name}")
-            for added in folders.find(f"{stage}/adding/*/*"):
-                folders.move(added, f"{self.root}/{added.rpartition('/adding/')[2]}")
+            self._take_out(stage)
+            self._put_in(f"{stage}/replacing")
+            self._put_in(f"{stage}/adding")
             self._swapped()
-            folders.move(stage, f"{self.root}/_replaced/{stage.rpartition('/')[2]}")
+            self._folders.move(stage, f"{self.root}/_replaced/{stage.rpartition('/')[2]}")
+
+    def _take_out(self, stage: str) -> None:
+        folders = self._folders
+        replaced = set(folders.children(f"{stage}/replacing")) & set(folders.children(self.root))
+        folders.move_all(replaced, self.root, stage)
+        for listing in folders.find(f"{stage}/_RETIRING"):
+            retiring = set(folders.read_lines(listing)) - set(folders.relative(stage, "*/*"))
+            folders.move_all(retiring, self.root, stage)
+
+    def _put_in(self, staged: str) -> None:
+        """A folder that the root lacks moves as a whole, and any other gives up what it holds."""
+        folders = self._folders
+        if names := set(folders.children(staged)):
+            folders.move_all(names - set(folders.children(self.root)), staged, self.root)
+            folders.move_all(folders.relative(staged, "*/*"), staged, self.root)
 
     def _marked(self) -> list[str]:
         marks = self._folders.find(f"{self.root}/_stage/*/_STAGED")

@@ -1,41 +1,58 @@
 """An ordinary Parquet table, partitioned by week, whose writes take effect wholly or not at all.
 
-A write can carry reports, such as the log of its loads. They are stored beside the partitions and
-swapped in with them, so a report never tells of rows that the table lacks.
+Within a week the files are clustered by one column, and replacing rows rewrites only the files that
+hold them. A write can carry reports, such as the log of its loads. They are stored beside the
+partitions and swapped in with them, so a report never tells of rows that the table lacks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chartspark.operators.joins import MAX_BROADCAST_ROWS, lookup
+from chartspark.operators.joins import broadcast_within, lookup
 from chartspark.sites import WEEK_KEY
 from chartspark.warehouse.staging import Stage, StagedFolder
-from chartspark.workspace import Folders, read_folders, run_stamp
+from chartspark.workspace import Folders, read_folders, run_stamp, save
 
 Reports = Mapping[str, DataFrame]
 
-# A report is rewritten as one folder once it has this many.
+# Some 30 MB. Correcting a few rows rewrites the files that hold them, so this bounds its cost.
+ROWS_PER_FILE = 1_000_000
+# A report's folders are merged once it has this many.
 MAX_REPORT_FOLDERS = 16
 
 _REPORT = "_report-"
 _WRITTEN = "_WRITTEN"
+# Where Spark puts the rows of an SQL insert that names no week.
+_UNFILED = f"{WEEK_KEY}=__HIVE_DEFAULT_PARTITION__"
+
+
+class Extent(NamedTuple):
+    """How many keys there are, their weeks, and their range in the clustering column."""
+
+    size: int
+    weeks: list[str]
+    least: object
+    greatest: object
 
 
 class PartitionedTable:
-    """The table at `path`. `partition` computes a row's `week_key` from its columns."""
+    """The table at `path`. `partition` computes a row's `week_key`; `cluster` orders its files."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partition: Column
+        self, spark: SparkSession, path: str, schema: StructType, partition: Column, cluster: str
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
-        self._partition = partition
+        self._partition, self._cluster = partition, cluster
         self._partitioned_schema = StructType(list(schema)).add(WEEK_KEY, "string")
         self._folders = Folders(spark, path)
         self._staging = StagedFolder(spark, path, self._swapped)
@@ -44,7 +61,7 @@ class PartitionedTable:
         return bool(self._folders.find(f"{self.path}/{_WRITTEN}"))
 
     def partitions(self) -> list[str]:
-        found = self._folders.children(self.path)
+        found = (name for name in self._folders.children(self.path) if name != _UNFILED)
         return [name.partition("=")[2] for name in found if name.startswith(f"{WEEK_KEY}=")]
 
     def read(self) -> DataFrame:
@@ -52,60 +69,107 @@ class PartitionedTable:
 
     def read_weeks(self, weeks: Collection[str] | None = None) -> DataFrame:
         """The rows with their `week_key`, of all partitions or without listing the others."""
-        if self._staging.is_changing():
-            raise RuntimeError(f"A write to {self.path} is unfinished. Wait for it, or rerun it.")
-        stored = self.partitions()
-        folders = [f"{self.path}/{WEEK_KEY}={week}" for week in stored if week in (weeks or ())]
-        folders = [self.path] if weeks is None and stored else folders
-        return read_folders(self.spark, self._partitioned_schema, folders, basePath=self.path)
+        filed = self._read_partitions(weeks)
+        if not (files := self.unfiled_files()):
+            return filed
+        unfiled = self.read_files(files).withColumn(WEEK_KEY, self._partition)
+        wanted = F.col(WEEK_KEY).isNotNull() if weeks is None else F.col(WEEK_KEY).isin(list(weeks))
+        return filed.union(unfiled).where(wanted)
 
     def read_near(self, keys: DataFrame) -> DataFrame:
         """Only the partitions in which rows with these keys can lie."""
-        return self.read_weeks(self._count_by_week(keys)).drop(WEEK_KEY)
+        return self.read_weeks(self._extent_of(keys).weeks).drop(WEEK_KEY)
+
+    def read_files(self, files: Sequence[str]) -> DataFrame:
+        return read_folders(self.spark, self.schema, [f"{self.path}/{file}" for file in files])
 
     def report(self, name: str, schema: StructType) -> DataFrame:
         """Everything that the writes since the table's creation have reported under `name`."""
         return read_folders(self.spark, schema, self._report_folders(name))
 
+    def extent(self, counted: Column) -> Column:
+        """The `Extent` of the `counted` rows as one aggregate, which a write can observe."""
+        week, place = (F.when(counted, part) for part in (self._partition, F.col(self._cluster)))
+        parts = F.count_if(counted), F.collect_set(week), F.min(place), F.max(place)
+        return F.struct(*(part.alias(name) for part, name in zip(parts, Extent._fields)))
+
+    def files_holding(self, keys: DataFrame, extent: Extent) -> list[str]:
+        """The files with a row that equals one of `keys`.
+
+        Only the key columns are read, and only of the weeks and row groups within `extent`.
+        """
+        near = F.col(self._cluster).between(extent.least, extent.greatest)
+        stored = self._read_partitions(extent.weeks).where(near | F.isnull(self._cluster))
+        located, keys = stored.select(*keys.columns, _file()), broadcast_within(keys, extent.size)
+        return _names(lookup(located, keys, keys.columns, "left_semi"))
+
+    def files_where(self, condition: Column) -> list[str]:
+        return _names(self._read_partitions(None).where(condition).select(_file()))
+
+    def unfiled_files(self) -> list[str]:
+        """The files that SQL inserts have left outside the weeks."""
+        return self._folders.relative(self.path, f"{_UNFILED}/*.parquet")
+
     def create(self, rows: DataFrame, reports: Reports | None = None) -> None:
         """Start the table anew, in place of any earlier rows and reports."""
-        self.recover()
-        with self._staging.change() as stage:
-            self._write(self._clustered(rows, self._partition), stage.replacing, self.partitions())
+        with self.change() as stage:
+            self._write(rows, self._partition, stage.adding)
             for name in self._folders.children(self.path):
-                if name.startswith(_REPORT):
+                if name.startswith((f"{WEEK_KEY}=", _REPORT)):
                     self._folders.make(f"{stage.replacing}/{name}")
             for name, report in (reports or {}).items():
-                report.write.parquet(f"{stage.replacing}/{_REPORT}{name}/{run_stamp()}")
+                report.write.parquet(f"{stage.adding}/{_REPORT}{name}/{run_stamp()}")
 
     def append(self, rows: DataFrame, reports: Reports | None = None) -> None:
         """Add rows by column name, without rewriting any stored file."""
-        self.recover()
-        with self._staging.change() as stage:
-            self._write(self._clustered(rows, self._partition), stage.adding)
-            self._add_reports(stage, reports or {})
+        with self.change(reports) as stage:
+            self.stage_rows(stage, rows)
 
     def replace(self, keys: DataFrame, rows: DataFrame, reports: Reports | None = None) -> None:
-        """Delete the stored rows that equal one of the distinct `keys`, and add `rows`.
-
-        Only the partitions of `keys` are read and rewritten, so `rows` must lie in them too.
-        """
+        """Delete the stored rows that equal one of the distinct `keys`, and add `rows`."""
         self.recover()
-        touched = self._count_by_week(keys)
-        hinted = F.broadcast(keys) if sum(touched.values()) <= MAX_BROADCAST_ROWS else keys
-        kept = lookup(self.read_weeks(touched), hinted, keys.columns, "left_anti")
-        self.replace_weeks(touched, kept.to(self.schema).union(rows.to(self.schema)), reports)
+        with self.change(reports) as stage:
+            self.stage_replacement(stage, keys, self._extent_of(keys), rows)
 
     def replace_weeks(
         self, weeks: Collection[str], rows: DataFrame, reports: Reports | None = None
     ) -> None:
         """Make `rows` all that these partitions hold."""
-        self.recover()
         stray = F.raise_error(F.lit("A new row lies outside the partitions that are replaced."))
         checked = F.when(self._partition.isin(list(weeks)), self._partition).otherwise(stray)
+        with self.change(reports) as stage:
+            self._write(rows, checked, stage.adding)
+            for week in set(weeks) & set(self.partitions()):
+                self._folders.make(f"{stage.replacing}/{WEEK_KEY}={week}")
+
+    @contextmanager
+    def change(self, reports: Reports | None = None) -> Iterator[Stage]:
+        """Whatever the block stages takes effect when it ends, together with `reports`."""
+        self._staging.finish()
         with self._staging.change() as stage:
-            self._write(self._clustered(rows, checked), stage.replacing, weeks)
-            self._add_reports(stage, reports or {})
+            yield stage
+            for name, report in (reports or {}).items():
+                self.stage_report(stage, name, report)
+
+    def stage_rows(self, stage: Stage, rows: DataFrame, in_place_of: Sequence[str] = ()) -> None:
+        """Stage all new rows of a change, and the stored files that they make obsolete."""
+        self._write(rows, self._partition, stage.adding)
+        stage.retiring.extend(in_place_of)
+
+    def stage_replacement(
+        self, stage: Stage, keys: DataFrame, extent: Extent, rows: DataFrame
+    ) -> None:
+        files, keys = self.files_holding(keys, extent), broadcast_within(keys, extent.size)
+        kept = lookup(self.read_files(files), keys, keys.columns, "left_anti")
+        self.stage_rows(stage, kept.union(rows.to(self.schema)), files)
+
+    def stage_report(self, stage: Stage, name: str, report: DataFrame) -> DataFrame:
+        """Stage an addition to a report. The rows returned can be read until the change ends."""
+        folder = f"{_REPORT}{name}"
+        if len(self._report_folders(name)) >= MAX_REPORT_FOLDERS:
+            merged = self._folded(name, self.report(name, report.schema)).hint("rebalance")
+            merged.write.parquet(f"{stage.replacing}/{folder}/{run_stamp()}")
+        return save(report, f"{stage.adding}/{folder}/{run_stamp()}")
 
     def recover(self) -> None:
         """Finish a write that stopped half-way. Call this before reading in order to write."""
@@ -119,26 +183,40 @@ class PartitionedTable:
         """What is worth keeping of a whole report when its folders are merged."""
         return report
 
-    def _clustered(self, rows: DataFrame, partition: Column) -> DataFrame:
-        """Rebalancing gives a small partition one file and spreads a large one over tasks."""
-        return rows.to(self.schema).withColumn(WEEK_KEY, partition).hint("rebalance", WEEK_KEY)
+    def _read_partitions(self, weeks: Collection[str] | None) -> DataFrame:
+        if self._staging.is_changing():
+            raise RuntimeError(f"A write to {self.path} is unfinished. Wait for it, or rerun it.")
+        stored = self.partitions()
+        folders = [f"{self.path}/{WEEK_KEY}={week}" for week in stored if week in (weeks or ())]
+        folders = [self.path] if weeks is None and stored else folders
+        return read_folders(self.spark, self._partitioned_schema, folders, basePath=self.path)
 
-    def _write(self, rows: DataFrame, folder: str, weeks: Collection[str] = ()) -> None:
-        """Stage `rows`, and an empty partition for each of `weeks` that gets none of them."""
-        rows.write.partitionBy(WEEK_KEY).parquet(folder)
-        for name in {f"{WEEK_KEY}={week}" for week in weeks} - set(self._folders.children(folder)):
-            self._folders.make(f"{folder}/{name}")
+    def _write(self, rows: DataFrame, partition: Column, folder: str) -> None:
+        """Ranges keep a small week in one file and cut a large one along the clustering column.
 
-    def _add_reports(self, stage: Stage, reports: Reports) -> None:
-        for name, report in reports.items():
-            folder = stage.adding
-            if len(self._report_folders(name)) >= MAX_REPORT_FOLDERS:
-                whole = self.report(name, report.schema).union(report)
-                folder, report = stage.replacing, self._folded(name, whole).hint("rebalance")
-            report.write.parquet(f"{folder}/{_REPORT}{name}/{run_stamp()}")
+        The hash lets a range also end inside a value that is too frequent for one task.
+        """
+        order = WEEK_KEY, self._cluster
+        (
+            rows.to(self.schema)
+            .withColumn(WEEK_KEY, partition)
+            .repartitionByRange(*order, F.hash(*self.schema.names))
+            .sortWithinPartitions(*order)
+            .write.option("maxRecordsPerFile", ROWS_PER_FILE)
+            .parquet(folder, mode="append", partitionBy=WEEK_KEY)
+        )
 
     def _report_folders(self, name: str) -> list[str]:
         return self._folders.find(f"{self.path}/{_REPORT}{name}/*")
 
-    def _count_by_week(self, keys: DataFrame) -> dict[str, int]:
-        return dict(keys.groupBy(self._partition).count().collect())
+    def _extent_of(self, keys: DataFrame) -> Extent:
+        return Extent(*keys.agg(self.extent(F.lit(True))).first()[0])
+
+
+def _file() -> Column:
+    return F.input_file_name().alias("_file")
+
+
+def _names(located: DataFrame) -> list[str]:
+    found = located.select("_file").distinct().collect()
+    return sorted("/".join(unquote(address).split("/")[-2:]) for (address,) in found)

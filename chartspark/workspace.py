@@ -5,9 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from datetime import UTC, datetime
 from typing import TypeVar
@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_MOVES_AT_ONCE = 8
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -45,18 +47,45 @@ class Folders:
         names = (path.rpartition("/")[2] for path in self.find(f"{folder}/*"))
         return [name for name in names if name != "_SUCCESS"]
 
+    def relative(self, folder: str, pattern: str) -> list[str]:
+        """The paths inside a folder that match a glob, without the folder's own."""
+        depth = pattern.count("/") + 1
+        return ["/".join(path.split("/")[-depth:]) for path in self.find(f"{folder}/{pattern}")]
+
+    def address(self, path: str) -> str:
+        """The full address of a path, with its file system."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def make(self, folder: str) -> str:
         """Make sure that a folder exists, and return its full address."""
-        path = self._system.makeQualified(self._path(folder))
-        self._system.mkdirs(path)
-        return path.toString()
+        self._system.mkdirs(self._path(folder))
+        return self.address(folder)
 
     def mark(self, file: str) -> None:
         """Create an empty file, to record that a step has finished."""
         self._system.create(self._path(file), False).close()
 
+    def write_lines(self, file: str, lines: Iterable[str]) -> None:
+        with closing(self._system.create(self._path(file), False)) as stream:
+            stream.write("\n".join(lines).encode())
+
+    def read_lines(self, file: str) -> list[str]:
+        with closing(self._system.open(self._path(file))) as stream:
+            return bytes(stream.readAllBytes()).decode().splitlines()
+
     def move(self, source: str, target: str) -> None:
         self._system.mkdirs(self._path(target.rpartition("/")[0]))
+        self.rename(source, target)
+
+    def move_all(self, names: Collection[str], source: str, target: str) -> None:
+        """Move paths from one folder to another, several at once since remote storage is slow."""
+        for parent in {f"{target}/{name}".rpartition("/")[0] for name in names}:
+            self._system.mkdirs(self._path(parent))
+        sources, targets = ([f"{folder}/{name}" for name in names] for folder in (source, target))
+        with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+            list(pool.map(self.rename, sources, targets))
+
+    def rename(self, source: str, target: str) -> None:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not move {source} to {target}.")
 

@@ -1,16 +1,19 @@
 """The partitioned table: what a write touches, and what is left when it stops half-way."""
 
+import threading
 from itertools import count
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chartspark.operators import joins
 from chartspark.warehouse import table as table_module
 from chartspark.warehouse.table import PartitionedTable
 from chartspark.workspace import Folders
-from tests.support import assert_rows, bag, data_files, frame
+from tests.support import assert_rows, bag, data_files, frame, settings
 
 COLUMNS = "week string, rank int, title string"
 HISTORY = [("a", 1, "Kept"), ("a", 2, "Old"), ("b", 1, "Cleared"), ("c", 1, "Untouched")]
@@ -21,7 +24,7 @@ class Stopped(Exception):
 
 
 def open_table(spark, folder):
-    return PartitionedTable(spark, str(folder), StructType.fromDDL(COLUMNS), F.col("week"))
+    return PartitionedTable(spark, str(folder), StructType.fromDDL(COLUMNS), F.col("week"), "rank")
 
 
 def started_table(spark, folder):
@@ -49,7 +52,7 @@ APPENDED = [*HISTORY, ("a", 2, "Old"), ("b", 2, "New"), ("d", 1, "Added")]
 def test_replace_rewrites_only_the_partitions_of_its_keys(
     spark, tmp_path, monkeypatch, broadcast_limit
 ):
-    monkeypatch.setattr(table_module, "MAX_BROADCAST_ROWS", broadcast_limit)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_limit)
     table = started_table(spark, tmp_path)
     before, untouched = data_files(tmp_path), data_files(tmp_path, "week_key=c/*.parquet")
     replace_some(table)
@@ -97,25 +100,44 @@ def test_creating_again_replaces_rows_and_reports(spark, tmp_path):
 def test_a_row_outside_the_replaced_partitions_fails_the_write(spark, tmp_path):
     table = started_table(spark, tmp_path)
     with pytest.raises(Exception, match="outside the partitions"):
-        table.replace(frame(spark, "week string", [("a",)]), frame(spark, COLUMNS, [("c", 2, "X")]))
+        table.replace_weeks(["a"], frame(spark, COLUMNS, [("c", 2, "X")]))
     assert_rows(table.read(), HISTORY)
 
 
+def test_replaced_rows_may_move_to_another_week_and_null_keys_match(spark, tmp_path):
+    table = started_table(spark, tmp_path / "a folder")
+    table.append(frame(spark, COLUMNS, [("a", None, "Unranked")]))
+    keys = frame(spark, "week string, rank int", [("a", None)])
+    table.replace(keys, frame(spark, COLUMNS, [("c", 2, "Moved")]))
+    assert_rows(table.read(), [*HISTORY, ("c", 2, "Moved")])
+
+
+def test_a_value_with_a_third_of_the_rows_is_written_by_several_tasks(spark, tmp_path):
+    rank = F.when(F.col("id") % 3 == 0, 5).otherwise(F.col("id") % 50).cast("int")
+    rows = spark.range(24_000).select(F.lit("a"), rank, F.col("id").cast("string"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        open_table(spark, tmp_path).create(rows.toDF("week", "rank", "title"))
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("week_key=a/*.parquet")]
+    assert sum(sizes) == 24_000
+    assert max(sizes) < 24_000 / 5
+
+
 @pytest.mark.parametrize(("write", "expected"), [(replace_some, REPLACED), (append_some, APPENDED)])
 def test_a_stop_at_any_file_operation_leaves_all_or_nothing(
     spark, tmp_path, monkeypatch, write, expected
 ):
-    done = []
+    done, in_turn = [], threading.Lock()
 
     def stop_after(allowed, patch):
         done.clear()
-        for name in ("mark", "move"):
+        for name in ("mark", "rename"):
 
             def guarded(folders, path, *more, operation=getattr(Folders, name)):
-                if len(done) == allowed:
-                    raise Stopped
-                operation(folders, path, *more)
-                done.append(Path(path).name)
+                with in_turn:
+                    if len(done) == allowed:
+                        raise Stopped
+                    operation(folders, path, *more)
+                    done.append(Path(path).name)
 
             patch.setattr(Folders, name, guarded)
 

@@ -44,7 +44,7 @@ def start(warehouse, site, *history):
 
 
 def load(table, *batches):
-    load_batches(table, frame(table.spark, "load_batches", batches))
+    return load_batches(table, frame(table.spark, "load_batches", batches))
 
 
 def test_creating_tables_checks_constraints_and_keeps_null_and_empty_apart(
@@ -60,8 +60,8 @@ def test_creating_tables_checks_constraints_and_keeps_null_and_empty_apart(
 
     assert all(spark.catalog.databaseExists(name) for name in raw.NAMESPACES)
     for site in SITES:
-        declared = frame(spark, site.table, []).schema.add("week_key", "string")
-        assert spark.table(f"raw_data.{site.table}").schema == declared
+        declared = [*frame(spark, site.table, []).dtypes, ("week_key", "string")]
+        assert spark.table(f"raw_data.{site.table}").dtypes == declared
     assert_rows(spark.table("raw_data.bugs_weekly_chart").drop("week_key"), good)
     assert_rows(
         warehouse.rejected_rows().select("site", "reason"),
@@ -90,6 +90,52 @@ def test_a_row_inserted_by_sql_is_replaced_like_any_other(spark, tmp_path, wareh
     assert jobs.create_raw_tables(spark, data_dir, warehouse.root).isEmpty()
 
 
+@pytest.mark.parametrize("site", [GENIE, SPOTIFY])
+def test_correcting_one_chart_rewrites_only_the_file_that_holds_it(warehouse, monkeypatch, site):
+    monkeypatch.setattr("chartspark.warehouse.table.ROWS_PER_FILE", 20)
+    history = [
+        entry(site.name, week, rank, "Old", "Ann", chart_id=chart)
+        for rank in range(1, 11)
+        for chart in range(12)
+        for week in ("20250526", "20250602")
+    ]
+    table = start(warehouse, site, *history)
+    before = data_files(table.path)
+    corrected = [record(rank, "New", market="KR") for rank in range(1, 11)]
+    load(table, batch(1, site.name, corrected, chart_id=7))
+
+    (retired,) = Path(table.path).glob("_replaced/*/week_key=*/*.parquet")
+    assert (len(before), len(before ^ data_files(table.path))) == (12, 2)
+    assert set(pq.read_table(retired)["chart_id"].to_pylist()) == {6, 7}
+    for row in history:
+        if (row["basedt"], row["chart_id"]) == ("20250602", 7):
+            row["music_name"] = "New"
+    assert_rows(table.rows(), history)
+
+    before = data_files(table.path)
+    load(table, batch(2, site.name, corrected, chart_id=99))
+    assert before < data_files(table.path)
+
+
+def test_a_load_returns_its_totals_without_a_job_that_counts(spark, warehouse, caplog):
+    staged = [batch(n, "genie", [record(1, "A")] * n) for n in (1, 2)]
+    staged += [batch(3, "genie", [], chart_id=2), batch(4, "genie", [record("NEW", "A")])]
+    genie, bugs = start(warehouse, GENIE), start(warehouse, BUGS)
+    nothing = dict.fromkeys(("loaded", "cleared", "superseded", "skipped", "failed", "rows"), 0)
+    assert load(genie, *staged) == dict.fromkeys(nothing, 1) | {"skipped": 0, "rows": 2}
+    assert load(genie, *staged) == nothing | {"failed": 1}
+    assert load(genie) == nothing
+
+    context = spark.sparkContext
+    with caplog.at_level("INFO", "chartspark"):
+        context.setLocalProperty("spark.jobGroup.id", warehouse.root)
+        load(bugs, batch(1, "bugs", [record(1, "A")]))
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert "bugs_weekly_chart: 1 loaded" in caplog.text
+    # Two jobs drop redeliveries, three cluster and write the rows, and one writes the log.
+    assert len(context.statusTracker().getJobIdsForGroup(warehouse.root)) <= 6
+
+
 def test_repairs_cross_a_new_year_and_leave_other_weeks_files_alone(warehouse):
     keys = ("20250101", "20241223", "20250106", "20250106")
     table = start(warehouse, BILLBOARD, *(entry("billboard", key, 1, "A", "Ann") for key in keys))
