@@ -79,7 +79,7 @@ ON_RECENT_HOME_CHART = f"""country_code = 'KR' AND music_rank <= 200
     AND chart_date BETWEEN {TODAY} - INTERVAL 2 YEAR AND {TODAY}"""
 ROSTER = f"(SELECT DISTINCT artist FROM {CREDITS} WHERE {ON_RECENT_HOME_CHART})"
 
-_ALL_RECORDS = """(
+ALL_RECORDS = """(
     SELECT batch_id, unnest(records, recursive := true) FROM (SELECT DISTINCT * FROM load_batches)
 )"""
 BATCHES = f"""(
@@ -99,12 +99,12 @@ BATCHES = f"""(
             ELSE 'ok' END AS verdict,
         row_number() OVER (ORDER BY staged_at, batch_id) AS turn
     FROM (SELECT DISTINCT * EXCLUDE (records) FROM load_batches)
-    LEFT JOIN {_ALL_RECORDS} r USING (batch_id)
+    LEFT JOIN {ALL_RECORDS} r USING (batch_id)
     GROUP BY batch_id, site, chart_id, basedt, staged_at
 )"""
 VALID_RECORDS = f"""(
     SELECT *, try_cast(rank_text AS INT) AS music_rank
-    FROM {BATCHES} JOIN {_ALL_RECORDS} USING (batch_id) WHERE verdict = 'ok'
+    FROM {BATCHES} JOIN {ALL_RECORDS} USING (batch_id) WHERE verdict = 'ok'
 )"""
 
 

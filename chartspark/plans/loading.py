@@ -5,7 +5,7 @@ What became of every run and batch is logged with the table; see `warehouse.load
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import date
 from functools import partial
@@ -13,6 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartspark.functions.text import parse_rank
 from chartspark.operators.entries import conform_entries, union_sources
 from chartspark.plans.common import (
     REPORT_DATE,
@@ -28,12 +29,28 @@ from chartspark.plans.common import (
 from chartspark.sites import BILLBOARD, BUGS, GENIE, SITES, SPOTIFY, OnEmpty, Site, with_track_link
 from chartspark.sources import loads
 from chartspark.sources.runs import runs_without_period
+from chartspark.sources.schemas import raw_schema
 from chartspark.sources.tables import read_table, read_templates
-from chartspark.warehouse import catch_up, loading, repairs
+from chartspark.warehouse import catch_up, loading, repairs, statements
 from chartspark.warehouse.leaderboard import Leaderboard
-from chartspark.warehouse.publishing import control_totals, publish_views
+from chartspark.warehouse.publishing import (
+    control_totals,
+    dashboard_coverage,
+    dashboard_session,
+    publish_views,
+    read_period,
+)
 from chartspark.warehouse.raw import RAW_NAMESPACE, ChartTable, Warehouse, period_counts
-from chartspark.workspace import intermediate_folder, materialize, run_together
+from chartspark.workspace import intermediate_folder, materialize, read_folders, run_together, save
+
+Periods = Mapping[str, tuple[date | None, date | None]]
+
+# The month up to the report date, and all that lies before and after it.
+DASHBOARD_PERIODS: Periods = {
+    "earlier": (None, date(2025, 5, 10)),
+    "last_month": (date(2025, 5, 11), REPORT_DATE),
+    "later": (date(2025, 6, 12), None),
+}
 
 
 def create_raw_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -209,6 +226,66 @@ def stored_analytics_views(
     return before.union(look("after"))
 
 
+def dashboard_period_filter(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    periods: Periods = DASHBOARD_PERIODS,
+) -> DataFrame:
+    """Ask for periods of the weekly chart by SQL from another session, before and after a load."""
+    warehouse = open_warehouse(spark, out_dir)
+    warehouse.create_raw_tables(read_history(spark, data_dir))
+    publish_views(warehouse, REPORT_DATE)
+    dashboard, folder = dashboard_session(spark), intermediate_folder(spark, "answers")
+
+    def ask(stage: str) -> DataFrame:
+        answers = (
+            read_period(dashboard, "all_chart_byperiod", *bounds).select(
+                F.lit(stage).alias("stage"), F.lit(period).alias("period"), "*"
+            )
+            for period, bounds in periods.items()
+        )
+        return save(union_sources(*answers), f"{folder}/{stage}")
+
+    ask("before")
+    run_together(spark, partial(_load_batches, warehouse, data_dir), SITES)
+    return read_folders(spark, ask("after").schema, [f"{folder}/before", f"{folder}/after"])
+
+
+def load_by_sql(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date | None = REPORT_DATE
+) -> DataFrame:
+    """Insert the staged records by SQL, reload their periods, and count the tables after each step.
+
+    There is one insert per site and verdict. Those that a table refuses are reported.
+    """
+    warehouse = open_warehouse(spark, out_dir)
+    warehouse.create_raw_tables(read_history(spark, data_dir))
+    publish_views(warehouse, as_of)
+    batches = read_table(spark, data_dir, "load_batches").dropDuplicates(["batch_id"])
+    checked = materialize(loads.check_batches(batches), "batches")
+    records = checked.select("site", "verdict", "chart_id", "basedt", F.inline("records"))
+    records = records.withColumn("music_rank", parse_rank(F.col("rank_text")))
+    records.createOrReplaceTempView("staged_records")
+
+    def insert(site: Site, verdict: str) -> str:
+        columns = ", ".join(raw_schema(site).names)
+        return f"""INSERT INTO {RAW_NAMESPACE}.{site.table} ({columns}) SELECT {columns}
+            FROM staged_records WHERE site = '{site.name}' AND verdict = '{verdict}'"""
+
+    def look(stage: str) -> DataFrame:
+        counts = dashboard_coverage(spark).select(F.lit(stage).alias("stage"), "*")
+        return materialize(counts, "periods")
+
+    verdicts = dict(checked.groupBy("site").agg(F.sort_array(F.collect_set("verdict"))).collect())
+    inserts = {f"{s.name} {v}": insert(s, v) for s in SITES for v in verdicts.get(s.name, ())}
+    write_report(warehouse.root, "inserts", statements.run_each(warehouse, inserts))
+    spark.catalog.dropTempView("staged_records")
+    inserted = look("inserted")
+    run_together(spark, partial(_load_batches, warehouse, data_dir), (BILLBOARD, GENIE))
+    return inserted.union(look("reloaded"))
+
+
 def repair_repeated_loads(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -6,14 +6,12 @@ from chartspark.plans import views_sql
 _ROW = "basedt, music_id, music_name, music_rank, artist_name, chart_id"
 _KEY = "chart_id, basedt, country_code, music_rank"
 
-_ACCEPTED_ROWS = f"""(
-FROM {sql.RAW_ROWS}
-WHERE (length(basedt) > 8 OR length(country_code) > 10 OR length(music_id) > 50
+_FITS = """(length(basedt) > 8 OR length(country_code) > 10 OR length(music_id) > 50
     OR length(music_name) > if(site = 'billboard', 200, 100)
     OR length(artist_name) > if(site IN ('billboard', 'genie'), 200, 100)
     OR site = 'spotify' AND (basedt IS NULL OR country_code IS NULL OR music_rank IS NULL)
-) IS NOT TRUE
-)"""
+) IS NOT TRUE"""
+_ACCEPTED_ROWS = f"(FROM {sql.RAW_ROWS} WHERE {_FITS})"
 
 CREATE_RAW_TABLES = f"""
 SELECT site, basedt, count(*) AS row_count, count(DISTINCT chart_id) AS chart_count
@@ -63,6 +61,19 @@ GROUP BY batch_id, chart_id, basedt, record_count
 """
 
 
+def _with_tables_from(rows: str, query: str) -> str:
+    """A query over raw tables that hold these rows of all sites."""
+    return f"""
+    WITH held AS (FROM {rows})
+    FROM (
+        WITH billboard_weekly_chart AS (SELECT {_ROW} FROM held WHERE site = 'billboard'),
+            bugs_weekly_chart AS (SELECT {_ROW} FROM held WHERE site = 'bugs'),
+            genie_weekly_chart AS (SELECT {_ROW} FROM held WHERE site = 'genie'),
+            spotify_weekly_chart AS (SELECT {_ROW}, country_code FROM held WHERE site = 'spotify')
+        FROM ({query})
+    )"""
+
+
 def _after_loading(query: str) -> str:
     """A query over the tables as the staged batches leave them."""
     return f"""
@@ -92,19 +103,50 @@ _CONTROL_TOTALS = " UNION ALL ".join(
     }.items()
 )
 
-STORED_ANALYTICS_VIEWS = f"""
-WITH accepted AS (FROM {_ACCEPTED_ROWS})
-FROM (
-    WITH billboard_weekly_chart AS (SELECT {_ROW} FROM accepted WHERE site = 'billboard'),
-        bugs_weekly_chart AS (SELECT {_ROW} FROM accepted WHERE site = 'bugs'),
-        genie_weekly_chart AS (SELECT {_ROW} FROM accepted WHERE site = 'genie'),
-        spotify_weekly_chart AS (SELECT {_ROW}, country_code FROM accepted WHERE site = 'spotify')
-    SELECT 'before' AS stage, *
+STORED_ANALYTICS_VIEWS = _with_tables_from(
+    _ACCEPTED_ROWS,
+    f"""SELECT 'before' AS stage, *
     FROM (WITH name_rules AS (FROM name_rules LIMIT 0) {_CONTROL_TOTALS})
-    UNION ALL SELECT 'after', * FROM ({_after_loading(_CONTROL_TOTALS)})
+    UNION ALL SELECT 'after', * FROM ({_after_loading(_CONTROL_TOTALS)})""",
 )
+
+_BY_PERIOD = f"""
+SELECT CASE WHEN basedt <= DATE '2025-05-10' THEN 'earlier'
+    WHEN basedt <= {sql.TODAY} THEN 'last_month' ELSE 'later' END AS period, *
+FROM ({views_sql.ALL_CHART_BYPERIOD}) WHERE basedt IS NOT NULL
 """
 
+DASHBOARD_PERIOD_FILTER = _with_tables_from(
+    _ACCEPTED_ROWS,
+    f"""SELECT 'before' AS stage, * FROM ({_BY_PERIOD})
+    UNION ALL SELECT 'after', * FROM ({_after_loading(_BY_PERIOD)})""",
+)
+
+_WITH_INSERTS = f"""(
+    FROM {_ACCEPTED_ROWS} UNION ALL BY NAME
+    FROM (
+        SELECT site, verdict, basedt, music_id, {sql.SONG}, chart_id,
+            if(site = 'spotify', country_code, NULL) AS country_code,
+            try_cast(regexp_extract(rank_text, '^[0-9]{{1,8}}$') AS INT) AS music_rank
+        FROM {sql.BATCHES} JOIN {sql.ALL_RECORDS} USING (batch_id)
+    ) QUALIFY bool_and({_FITS}) OVER (PARTITION BY site, verdict)
+)"""
+
+_COVERAGE = f"""
+SELECT site, basedt, count(*) AS row_count, count(DISTINCT chart_id) AS chart_count,
+    count(monday) FILTER (music_rank <= 100 AND {sql.AT_HOME}) AS dashboard_rows
+FROM {sql.RAW_ROWS} LEFT JOIN {sql.SPINE} USING (basedt) GROUP BY site, basedt
+"""
+_RELOADED = f"""(
+    FROM ({REPLACE_PERIOD}) UNION ALL BY NAME FROM {sql.RAW_ROWS} WHERE site IN ('bugs', 'spotify')
+)"""
+
+LOAD_BY_SQL = _with_tables_from(
+    _WITH_INSERTS,
+    f"""SELECT 'inserted' AS stage, * FROM ({_COVERAGE})
+    UNION ALL SELECT 'reloaded', * FROM ({_with_tables_from(_RELOADED, _COVERAGE)})""",
+)
+
 INCREMENTAL_SUMMARY_REFRESH = f"""
 WITH earlier AS ({views_sql.INTEGRATED_CHART_SUMMARY}),
     later AS ({_after_loading(views_sql.INTEGRATED_CHART_SUMMARY)})

@@ -8,9 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartspark.operators.entries import union_sources
+from chartspark.operators.joins import lookup
+from chartspark.session import FRESH_LISTINGS
 from chartspark.sites import SITES, WEEK_KEY
 from chartspark.warehouse import stored_views
-from chartspark.warehouse.raw import RAW_NAMESPACE, RULE_TABLE, VIEW_NAMESPACE, Warehouse
+from chartspark.warehouse.raw import (
+    RAW_NAMESPACE,
+    RULE_TABLE,
+    VIEW_NAMESPACE,
+    Warehouse,
+    period_counts,
+)
 
 # Dashboards bind to these columns, in this order.
 VIEW_COLUMNS = {
@@ -25,6 +33,9 @@ VIEW_COLUMNS = {
     " original_artist_name",
 }
 
+# The views that also exist as a table function `<view>_between(start_date, end_date)`.
+PERIOD_VIEWS = ("integrated_chart", "integrated_chart_summary", "all_chart_byperiod")
+
 # The column whose sum tells most about each view.
 _CONTROL_TOTALS = {
     "integrated_chart": "score",
@@ -42,24 +53,72 @@ def publish_views(warehouse: Warehouse, as_of: date | None = None) -> None:
 
     A view holds no data, so later loads and name rules show in it. Without `as_of`, the views
     follow the calendar. This session can also use the views' and the raw tables' bare names.
+
+    Spark cannot tell from a filter on a view's date which weeks it needs. So each of `PERIOD_VIEWS`
+    is also stored as a function of two dates, which reads only the weeks between them. Both dates
+    count, a null or omitted one is an open end, and undated entries lie in no period.
     """
     spark, today = warehouse.spark, f"DATE '{as_of}'" if as_of else "current_date()"
-    entries = f"{RAW_NAMESPACE}.chart_entries"
+    entries, integrated = f"{RAW_NAMESPACE}.chart_entries", f"{VIEW_NAMESPACE}.integrated_chart"
     spark.sql(f"CREATE OR REPLACE VIEW {entries} AS {stored_views.CHART_ENTRIES}")
     for name, columns in VIEW_COLUMNS.items():
-        view, query = f"{VIEW_NAMESPACE}.{name}", getattr(stored_views, name.upper())
-        listed = ", ".join(columns.split())
-        spark.sql(f"CREATE OR REPLACE VIEW {view} ({listed}) AS {query.format(today=today)}")
+        view, listed = f"{VIEW_NAMESPACE}.{name}", ", ".join(columns.split())
+        query = _definition(name, today=today, entries=entries, integrated=integrated)
+        spark.sql(f"CREATE OR REPLACE VIEW {view} ({listed}) AS {query}")
         spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT * FROM {view}")
+    _publish_period_functions(spark)
     for site in SITES:
         declared = f"SELECT * EXCEPT ({WEEK_KEY}) FROM {RAW_NAMESPACE}.{site.table}"
         spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {site.table} AS {declared}")
 
 
+def _definition(view: str, **blanks: str) -> str:
+    return getattr(stored_views, view.upper()).format(**blanks)
+
+
+def _publish_period_functions(spark: SparkSession) -> None:
+    entries = f"({stored_views.CHART_ENTRIES_BETWEEN})"
+    integrated = f"({_definition('integrated_chart', entries=entries)})"
+    for name in PERIOD_VIEWS:
+        spark.sql(
+            f"""CREATE OR REPLACE FUNCTION {VIEW_NAMESPACE}.{name}_between(
+                start_date DATE DEFAULT NULL, end_date DATE DEFAULT NULL
+            ) RETURNS TABLE RETURN {_definition(name, entries=entries, integrated=integrated)}"""
+        )
+
+
+def dashboard_session(spark: SparkSession) -> SparkSession:
+    """A further session, set up by the plain SQL that a dashboard would send on connecting.
+
+    Spark finds a table function only in the current namespace. The setting is needed only in an
+    application that was started without `session.SETTINGS`.
+    """
+    session = spark.newSession()
+    for name, value in FRESH_LISTINGS.items():
+        session.sql(f"SET {name} = {value}")
+    session.sql(f"USE {VIEW_NAMESPACE}")
+    return session
+
+
+def read_period(
+    dashboard: SparkSession, view: str, start: date | None, end: date | None
+) -> DataFrame:
+    """One of `PERIOD_VIEWS` over the entries from `start` through `end`, asked for in plain SQL."""
+    return dashboard.sql(f"SELECT * FROM {view}_between(?, ?)", [start, end])
+
+
+def dashboard_coverage(spark: SparkSession) -> DataFrame:
+    """Each stored period's rows and charts, and the `dashboard_rows` that `rank_summary` shows."""
+    shown = spark.table(f"{VIEW_NAMESPACE}.rank_summary").withColumn("site", F.lower("data_source"))
+    counted = shown.groupBy("site", "basedt").agg(F.count("*").alias("dashboard_rows"))
+    stored = period_counts(spark.table(f"{RAW_NAMESPACE}.chart_entries"))
+    return lookup(stored, counted, ["site", "basedt"]).fillna(0, ["dashboard_rows"])
+
+
 def read_views(spark: SparkSession) -> dict[str, DataFrame]:
     """The dashboard views that the catalog lists, over the tables as they now stand.
 
-    A session remembers which files a table had, so those are looked up again first.
+    A session without `session.SETTINGS` remembers a table's files, so those are looked up again.
     """
     for table in (RULE_TABLE, *(site.table for site in SITES)):
         spark.catalog.refreshTable(f"{RAW_NAMESPACE}.{table}")

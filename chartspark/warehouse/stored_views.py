@@ -1,6 +1,7 @@
 """The seven dashboard views in Spark SQL, which is the only form that a catalog can store.
 
 They return what `analytics.views` does. `{today}` stands for the day that they take for today.
+`{entries}` and `{integrated}` stand for what they read: other views, or one period of those.
 """
 
 from chartspark.operators.artists import ROSTER_DEPTH, ROSTER_YEARS
@@ -8,10 +9,13 @@ from chartspark.sites import CHART_DEPTH, HOME_MARKET, SITES
 
 _SONG = "music_name, artist_name"
 
+# A view would cast a varchar column, which keeps filters on it from the scan. An array's element
+# is not cast, and the optimizer then drops the array.
 _RAW_ROWS = " UNION ALL ".join(
     f"""
-    SELECT '{site.name}' AS site, {site.has_markets} AS by_market, week_key, basedt,
-        {"country_code" if site.has_markets else "string(NULL)"} AS country_code,
+    SELECT '{site.name}' AS site, {site.has_markets} AS by_market, week_key,
+        array(basedt)[0] AS basedt,
+        {"array(country_code)[0]" if site.has_markets else "string(NULL)"} AS country_code,
         music_id, music_rank, {_SONG}
     FROM raw_data.{site.table}"""
     for site in SITES
@@ -27,6 +31,22 @@ FROM ({_RAW_ROWS})
 """
 
 
+def _dated(first: str, last: str) -> str:
+    """Entries from one day to another. Only their weeks are read, and inserts not yet filed."""
+    monday, start, end = (
+        f"date_format({day}, 'yyyyMMdd')" for day in (f"trunc({first}, 'week')", first, last)
+    )
+    return f"""(week_key BETWEEN {monday} AND {end} OR week_key IS NULL)
+        AND basedt BETWEEN {start} AND {end} AND chart_date BETWEEN {first} AND {last}"""
+
+
+# `greatest` and `least` skip a null, which leaves that end open.
+CHART_ENTRIES_BETWEEN = f"""
+SELECT * FROM raw_data.chart_entries
+WHERE {_dated("greatest(start_date, DATE '0001-01-01')", "least(end_date, DATE '9999-12-31')")}
+"""
+
+
 def _rule_joins(field: str, column: str) -> str:
     return f"""
     LEFT JOIN rules whole_{field} ON whole_{field}.field = '{field}'
@@ -57,7 +77,7 @@ WITH rules AS (
 )
 SELECT chart_date AS basedt, {_rewritten("title", "music_name")}, music_rank,
     {_rewritten("artist", "artist_name")}, points AS score, e.site AS site_name
-FROM raw_data.chart_entries e
+FROM {{entries}} e
     {_rule_joins("title", "music_name")} {_rule_joins("artist", "artist_name")}
 WHERE at_home AND (NOT by_market OR music_rank <= {CHART_DEPTH})
 """
@@ -65,7 +85,7 @@ WHERE at_home AND (NOT by_market OR music_rank <= {CHART_DEPTH})
 # Ranks follow from counts per total and per band of totals, so no task sorts all the songs.
 INTEGRATED_CHART_SUMMARY = f"""
 WITH totals AS (
-    SELECT {_SONG}, sum(score) AS total_score FROM analytics.integrated_chart GROUP BY ALL
+    SELECT {_SONG}, sum(score) AS total_score FROM {{integrated}} GROUP BY ALL
 ), levels AS (
     SELECT total_score, shiftright(total_score, 16) AS band, count(*) AS tied
     FROM totals GROUP BY total_score
@@ -86,7 +106,7 @@ def _weekly_means(scope: str) -> str:
     return f"""
     SELECT chart_date, {_SONG},
         (sum(points)::DECIMAL(19, 0) / count(points)::DECIMAL(19, 0))::DECIMAL(12, 2) AS avg_score
-    FROM raw_data.chart_entries WHERE music_rank <= {CHART_DEPTH} AND {scope} GROUP BY ALL"""
+    FROM {{entries}} WHERE music_rank <= {CHART_DEPTH} AND {scope} GROUP BY ALL"""
 
 
 ALL_CHART_BYPERIOD = f"""
@@ -99,19 +119,14 @@ SELECT m.chart_date AS basedt, {_SONG}, m.avg_score, int(rank) AS integrated_ran
 FROM means m LEFT JOIN ranks r ON m.chart_date <=> r.chart_date AND m.avg_score <=> r.avg_score
 """
 
-
-def _since(months: int) -> str:
-    """The bounds on the partition column for the last `months`."""
-    first_monday = f"date_format(trunc(add_months({{today}}, -{months}), 'week'), 'yyyyMMdd')"
-    return f"week_key BETWEEN {first_monday} AND date_format({{today}}, 'yyyyMMdd')"
-
+_FIRST_MONDAY = "trunc(add_months({today}, -6), 'week')"
 
 RANK_SUMMARY = f"""
 WITH recent AS (
-    SELECT *,
-        greatest(trunc(chart_date, 'month'), trunc(add_months({{today}}, -6), 'week')) AS start
+    SELECT *, greatest(trunc(chart_date, 'month'), {_FIRST_MONDAY}) AS start
     FROM raw_data.chart_entries
-    WHERE {_since(6)} AND basedt = week_key AND at_home AND music_rank <= {CHART_DEPTH}
+    WHERE {_dated(_FIRST_MONDAY, "{today}")}
+        AND weekday(chart_date) = 0 AND at_home AND music_rank <= {CHART_DEPTH}
 )
 SELECT upper(site) AS data_source, basedt,
     format_string('%s년 %s월 %d주차', left(basedt, 4), substr(basedt, 5, 2),
@@ -159,8 +174,7 @@ KPOP_IN_FOREIGN_CHART = f"""
 WITH home_credits AS (
     SELECT DISTINCT artist_name FROM raw_data.chart_entries
     WHERE country_code = '{HOME_MARKET}' AND music_rank <= {ROSTER_DEPTH}
-        AND {_since(12 * ROSTER_YEARS)}
-        AND chart_date BETWEEN add_months({{today}}, -{12 * ROSTER_YEARS}) AND {{today}}
+        AND {_dated(f"add_months({{today}}, -{12 * ROSTER_YEARS})", "{today}")}
 ), roster AS (
     SELECT DISTINCT upper(trim(name)) AS artist
     FROM home_credits LATERAL VIEW explode(split(artist_name, ',')) AS name WHERE trim(name) <> ''

@@ -22,7 +22,14 @@ from chartspark.sources.schemas import SCHEMAS
 
 NOON = datetime(2025, 6, 2, 12, tzinfo=UTC)
 # These jobs point the same catalog names at their own tables, so they cannot run side by side.
-CATALOG_JOBS = ("create_raw_tables", "publish_views", "stored_analytics_views", "weekly_refresh")
+CATALOG_JOBS = (
+    "create_raw_tables",
+    "dashboard_period_filter",
+    "load_by_sql",
+    "publish_views",
+    "stored_analytics_views",
+    "weekly_refresh",
+)
 
 
 def entry(site, basedt, rank, title, artist, market=None, music_id="id", chart_id=1):
