@@ -10,10 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartspark.functions.text import replace_text
-from chartspark.operators.joins import broadcast_if_small
+from chartspark.operators.joins import broadcast_within, lookup
+from chartspark.operators.substrings import substring_join
+from chartspark.workspace import materialize
 
 # The column that each rule field rewrites.
 RULE_FIELDS = {"title": "music_name", "artist": "artist_name"}
+# Trying this many substring rules on each row costs less than a second pass to look them up.
+MAX_TRIED_RULES = 64
 
 
 def canonical_names(rows: DataFrame, rules: DataFrame) -> DataFrame:
@@ -31,38 +35,57 @@ def canonical_artists(rows: DataFrame, rules: DataFrame) -> DataFrame:
 
 def rule_matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per row and rule that matches it, winner or not, with `field` and `rule_id`."""
-    hint = broadcast_if_small(rules)
-    fields = (
-        F.struct(F.lit(field), F.col(name).alias("value")) for field, name in RULE_FIELDS.items()
-    )
-    values = rows.select("*", F.inline(F.array(*fields)).alias("field", "value"))
-    value, wanted, only_title = F.col("value"), F.col("from_value"), F.col("only_title")
-    exact, partial = (
-        values.join(hint(_of_kind(rules, kind)), ["site", "field"]).where(found)
-        for kind, found in {"exact": value == wanted, "substring": value.contains(wanted)}.items()
-    )
-    matches = exact.union(partial).where(only_title.isNull() | (only_title == F.col("music_name")))
-    return matches.select(*rows.columns, "field", "rule_id")
+    values, scope = _field_values(rows, *RULE_FIELDS), ["site", "field"]
+    wanted = _of_kind(rules, "exact").withColumn("value", F.col("from_value"))
+    exact = lookup(values, wanted, [*scope, "value"], "inner")
+    partial = substring_join(values, "value", _of_kind(rules, "substring"), "from_value", scope)
+    title_fits = F.isnull("only_title") | (F.col("only_title") == F.col("music_name"))
+    return exact.unionByName(partial).where(title_fits).select(*rows.columns, "field", "rule_id")
 
 
 def _of_kind(rules: DataFrame, kind: str) -> DataFrame:
     return rules.where(F.col("match_kind") == kind)
 
 
+def _field_values(rows: DataFrame, *fields: str) -> DataFrame:
+    pairs = (F.struct(F.lit(field), F.col(RULE_FIELDS[field]).alias("value")) for field in fields)
+    return rows.select("*", F.inline(F.array(*pairs)).alias("field", "value"))
+
+
 def _rewrite(rows: DataFrame, rules: DataFrame, *fields: str) -> DataFrame:
     """Every matching rule offers its id and a new value, and the lowest offer is taken.
 
-    Substring rules have no join key but the site, so each row gets its site's as one list.
+    A few substring rules travel with each row as its site's list. Many are first looked up for the
+    distinct values and spelled out as exact rules. The result is the same either way.
     """
-    hint, partial = broadcast_if_small(rules), _of_kind(rules, "substring")
-    joined, rewritten = rows.join(hint(_rules_by_site(partial, *fields)), "site", "left"), {}
+    total, substrings = rules.agg(F.count("*"), F.expr("count_if(match_kind = 'substring')")).first()
+    if substrings > MAX_TRIED_RULES and not rows.isStreaming:
+        spelled_out = _of_kind(rules, "exact").union(_as_exact_rules(rows, rules, *fields))
+        return _rewrite(rows, materialize(spelled_out, "rules"), *fields)
+
+    listed = _rules_by_site(_of_kind(rules, "substring"), *fields)
+    joined, rewritten = rows.join(broadcast_within(listed, substrings), "site", "left"), {}
     for field in fields:
-        column = RULE_FIELDS[field]
-        joined = joined.join(hint(_exact_rules(rules, field)), ["site", column], "left")
+        column, exact = RULE_FIELDS[field], broadcast_within(_exact_rules(rules, field), total)
+        joined = lookup(joined, exact, ["site", column])
         offers = _exact_offers(F.col(f"_exact_{field}"))
         offers.append(_best_substring_offer(F.col(f"_partial_{field}"), F.col(column)))
         rewritten[column] = F.coalesce(F.least(*offers)["to_value"], column)
-    return joined.withColumns(rewritten).select(*rows.columns)
+    # Inside a lambda, Spark would take a new title of the same name for the raw one.
+    return joined.select(*(rewritten.get(name, name) for name in rows.columns)).toDF(*rows.columns)
+
+
+def _as_exact_rules(rows: DataFrame, rules: DataFrame, *fields: str) -> DataFrame:
+    """Each substring rule once for every value of `rows` that it occurs in, under its own id."""
+    values = _field_values(rows, *fields).select("site", "field", "value").distinct()
+    partial = _of_kind(rules, "substring")
+    found = substring_join(values, "value", partial, "from_value", ["site", "field"])
+    spelled_out = {
+        "match_kind": F.lit("exact"),
+        "from_value": F.col("value"),
+        "to_value": replace_text(F.col("value"), F.col("from_value"), F.col("to_value")),
+    }
+    return found.withColumns(spelled_out).select(*rules.columns)
 
 
 def _exact_rules(rules: DataFrame, field: str) -> DataFrame:
@@ -74,7 +97,7 @@ def _exact_rules(rules: DataFrame, field: str) -> DataFrame:
     )
     return (
         _of_kind(rules, "exact")
-        .where(F.col("field") == field)
+        .where((F.col("field") == field) & F.isnotnull("from_value"))
         .groupBy("site", F.col("from_value").alias(RULE_FIELDS[field]))
         .agg(folded.alias(f"_exact_{field}"))
     )
