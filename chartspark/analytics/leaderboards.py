@@ -10,6 +10,7 @@ from chartspark.functions.dates import format_chart_date, half_year_start, perio
 from chartspark.functions.labels import half_year_label
 from chartspark.functions.text import credit_artists
 from chartspark.operators.aggregates import listing_sites, mean_points
+from chartspark.operators.credits import CREDIT, credit_bridge
 from chartspark.operators.entries import (
     dated,
     home_market,
@@ -153,3 +154,23 @@ def artist_leaderboard(entries: DataFrame) -> DataFrame:
         )
     )
     return rank_overall(materialize(artists, "artists"), "points", "artist_rank", by=market_year)
+
+
+def cross_site_artists(entries: DataFrame) -> DataFrame:
+    """Individual artists ranked by their top-100 points at home, on all sites and joint credits."""
+    credits = (
+        rank_cutoff(home_market(entries))
+        .groupBy(CREDIT)
+        .agg(F.count("*").alias("entries"), F.sum("points").alias("points"))
+    )
+    artists = (
+        credits.join(credit_bridge(entries).drop("entries"), CREDIT)
+        .groupBy("artist")
+        .agg(
+            F.count_distinct("site").alias("sites"),
+            F.sum("entries").alias("entries"),
+            F.sum(F.col("entries") * (F.col("position") == 1).cast("int")).alias("lead_entries"),
+            F.sum("points").alias("points"),
+        )
+    )
+    return rank_overall(materialize(artists, "artists"), "points", "artist_rank")

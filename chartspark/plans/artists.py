@@ -7,7 +7,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from chartspark.analytics import abroad, leaderboards, network, sketches
+from chartspark.operators.credits import credit_bridge
 from chartspark.plans.common import REPORT_DATE, read_market_entries
+from chartspark.sources.tables import read_entries
+
+
+def artist_credit_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every site's credits with their individual artists; known names keep their separators."""
+    return credit_bridge(read_entries(spark, data_dir))
+
+
+def cross_site_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Individual artists ranked over all four sites, however each site joins their names."""
+    return leaderboards.cross_site_artists(read_entries(spark, data_dir))
 
 
 def home_artist_roster(

@@ -70,3 +70,43 @@ SELECT artist AS artist_a, artist_b, count(*) AS entries, count(DISTINCT music_n
 FROM (SELECT *, unnest(artists) AS artist_b FROM {sql.CREDITS})
 WHERE artist < artist_b GROUP BY ALL
 """
+
+# Lists every allowed way to cut each credit, and then picks the best.
+ARTIST_CREDIT_BRIDGE = f"""
+WITH RECURSIVE credits AS (
+    SELECT site, artist_name, count(*) AS entries,
+        if(site = 'spotify', ',', ' & | FEATURING ') AS separator,
+        if(site = 'bugs', [upper(artist_name)], string_split_regex(upper(artist_name), separator))
+            AS pieces,
+        regexp_extract_all(upper(artist_name), separator) AS joints
+    FROM {sql.RAW_ROWS} WHERE artist_name IS NOT NULL GROUP BY site, artist_name
+), parts AS (
+    SELECT site, artist_name, low, high, trim(
+        array_to_string([pieces[n] || if(n < high, joints[n], '') FOR n IN range(low, high + 1)], ''),
+        ' ') AS name
+    FROM credits, unnest(range(1, len(pieces) + 1)) a(low), unnest(range(low, len(pieces) + 1)) b(high)
+    WHERE low = high OR name IN (SELECT trim(pieces[1], ' ') FROM credits WHERE len(pieces) = 1)
+), cuts AS (
+    SELECT site, artist_name, [0]::BIGINT[] AS ends, []::VARCHAR[] AS names FROM credits
+    UNION ALL
+    SELECT site, artist_name, ends || [high], names || [name]
+    FROM cuts JOIN parts USING (site, artist_name) WHERE low = ends[-1] + 1
+), best AS (
+    FROM cuts JOIN credits USING (site, artist_name) WHERE ends[-1] = len(pieces)
+    QUALIFY row_number() OVER (PARTITION BY site, artist_name ORDER BY len(ends), ends DESC) = 1
+)
+SELECT site, artist_name,
+    row_number() OVER (PARTITION BY site, artist_name ORDER BY list_position(names, artist))::INT
+        AS position,
+    artist, entries
+FROM (SELECT site, artist_name, entries, names, unnest(list_distinct(names)) AS artist FROM best)
+WHERE artist <> ''
+"""
+
+CROSS_SITE_ARTISTS = f"""
+SELECT artist, count(DISTINCT site) AS sites, count(*) AS entries,
+    count(*) FILTER (position = 1) AS lead_entries, sum(points)::BIGINT AS points,
+    rank() OVER (ORDER BY sum(points) DESC)::INT AS artist_rank
+FROM {sql.ENTRIES} JOIN ({ARTIST_CREDIT_BRIDGE}) USING (site, artist_name)
+WHERE music_rank <= 100 AND {sql.AT_HOME} GROUP BY artist
+"""

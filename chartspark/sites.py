@@ -36,6 +36,8 @@ class Site:
     has_markets: bool = False
     # The part of an address that marks a link to a track, where song ids are read from links.
     track_link: str | None = None
+    # What stands between the names of a joint credit, in upper case.
+    separators: tuple[str, ...] = (" & ", " FEATURING ")
 
     @property
     def table(self) -> str:
@@ -57,10 +59,16 @@ class Site:
 
 
 BILLBOARD = Site("billboard", 200, 200, "replace", on_empty="fail", has_ids=False)
-BUGS = Site("bugs", 100, 100, "append")
+BUGS = Site("bugs", 100, 100, "append", separators=())
 GENIE = Site("genie", 100, 200, "replace", on_empty="clear")
 SPOTIFY = Site(
-    "spotify", 100, 100, "upsert", has_markets=True, track_link="open.stream.example/track/"
+    "spotify",
+    100,
+    100,
+    "upsert",
+    has_markets=True,
+    track_link="open.stream.example/track/",
+    separators=(",",),
 )
 
 SITES = (BILLBOARD, BUGS, GENIE, SPOTIFY)
