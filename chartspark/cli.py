@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +16,7 @@ from chartspark.session import build_session
 from chartspark.sites import SITES
 from chartspark.warehouse.publishing import publish_views
 from chartspark.warehouse.raw import Warehouse
+from chartspark.warehouse.statements import changes_a_raw_table, run_transaction
 from chartspark.workspace import intermediate_folder, release_intermediates
 
 _DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
@@ -30,6 +31,8 @@ _QUERY_OPTIONS = {
     "grains": {"help": "the genie grains to load", "nargs": "+"},
     "on_empty": {"help": "what an empty batch does", "choices": ["fail", "skip", "clear"]},
     "track_link": {"help": "the part of an address that marks a track, like host/track/"},
+    "layout": {"help": "how the paths of saved pages are built, like {site}/{run_date}.html"},
+    "modified_after": {"help": "import only files written later", "type": datetime.fromisoformat},
 }
 
 
@@ -70,11 +73,14 @@ def _sql(args: argparse.Namespace) -> DataFrame:
         stored_tables(warehouse, args.data_dir)
     elif not any(warehouse.table(site).exists() for site in SITES):
         raise ValueError(f"There are no raw tables in {args.warehouse}.")
+    if len(args.statements) > 1 or changes_a_raw_table(args.statements[0]):
+        inserted = run_transaction(warehouse, *args.statements)
+        return spark.createDataFrame([(inserted,)], "rows_inserted bigint")
     if warehouse.rules().read().isEmpty():
         warehouse.rules().replace(read_rules(spark, args.data_dir))
     warehouse.register()
     publish_views(warehouse, args.as_of)
-    return spark.sql(args.statement)
+    return spark.sql(args.statements[0])
 
 
 def _flag(name: str) -> str:
@@ -102,7 +108,9 @@ def _parser() -> argparse.ArgumentParser:
         run.add_argument(_flag(name), **settings)
 
     sql = commands.add_parser("sql", parents=[shared], help="query the raw tables and the views")
-    sql.add_argument("statement")
+    sql.add_argument(
+        "statements", nargs="+", help="a query, or inserts and deletes that take effect together"
+    )
     sql.add_argument(
         "--warehouse", help="read the raw tables of this out-dir, not the data folder's"
     )

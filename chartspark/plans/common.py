@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from chartspark.operators.entries import union_sources
 from chartspark.sites import SITES, SPOTIFY, Site
-from chartspark.sources.tables import read_entries, read_table
+from chartspark.sources.default_rules import default_name_rules
+from chartspark.sources.tables import has_table, holds_only_pages, read_entries, read_table
 from chartspark.warehouse.raw import ChartTable, Warehouse
 from chartspark.workspace import new_folder, run_stamp, run_together
 
@@ -39,6 +40,9 @@ def write_report(folder: str, name: str, report: DataFrame) -> None:
 
 
 def read_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's name rules. One that holds only pages may go without, and gets the starter set."""
+    if holds_only_pages(spark, data_dir) and not has_table(spark, data_dir, "name_rules"):
+        return default_name_rules(spark)
     return read_table(spark, data_dir, "name_rules")
 
 
@@ -53,6 +57,8 @@ def open_warehouse(spark: SparkSession, out_dir: str | None) -> Warehouse:
 
 def stored_table(warehouse: Warehouse, data_dir: str, site: Site) -> ChartTable:
     """The site's writable table, which starts as a copy of its history in the data folder."""
+    if holds_only_pages(warehouse.spark, data_dir):
+        return warehouse.table(site)
     return warehouse.start_from(site, read_table(warehouse.spark, data_dir, site.table))
 
 

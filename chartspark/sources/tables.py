@@ -22,9 +22,18 @@ def _of_some_chart(rows: DataFrame) -> DataFrame:
     return with_chart_id(rows) if "chart_id" in rows.columns else rows
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return bool(Folders(spark, data_dir).find(f"{data_dir}/{name}.parquet"))
+
+
+def holds_only_pages(spark: SparkSession, data_dir: str) -> bool:
+    """Whether a folder has pages but no site's history, as after importing saved pages."""
+    return not has_table(spark, data_dir, "*_chart") and has_table(spark, data_dir, "chart_pages")
+
+
 def read_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder's page templates, or the starter ones if it has no such table."""
-    if Folders(spark, data_dir).find(f"{data_dir}/page_templates.parquet"):
+    if has_table(spark, data_dir, "page_templates"):
         return read_table(spark, data_dir, "page_templates")
     return default_page_templates(spark)
 

@@ -85,3 +85,16 @@ def test_command_line_runs_a_query_with_its_options(spark, awkward_dir, tmp_path
 def test_command_line_answers_sql_from_the_views(spark, awkward_dir, capsys):
     cli.main(["sql", "SELECT DISTINCT site_name FROM integrated_chart", "--data-dir", awkward_dir])
     assert "genie" in capsys.readouterr().out
+
+
+def test_command_line_changes_a_raw_table_by_sql(spark, tmp_path, capsys):
+    folders = ["--data-dir", write_tables(tmp_path / "in")]
+    cli.main(["run", "append_snapshot", *folders, "--out-dir", f"{tmp_path}/out"])
+    statements = [
+        "INSERT INTO bugs_weekly_chart (basedt, music_rank) VALUES ('20250602', 1), ('20250602', 2)",
+        "DELETE FROM bugs_weekly_chart WHERE music_rank = 1",
+    ]
+    cli.main(["sql", *statements, *folders, "--warehouse", f"{tmp_path}/out"])
+    stored = spark.read.parquet(f"{tmp_path}/out/raw_data/bugs_weekly_chart")
+    assert [row.music_rank for row in stored.collect()] == [2]
+    assert "rows_inserted" in capsys.readouterr().out
