@@ -9,16 +9,20 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import partial
 from itertools import accumulate
 from operator import add, itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.mllib.linalg import DenseMatrix
+from pyspark.mllib.common import callMLlibFunc
+from pyspark.mllib.linalg import DenseMatrix, MatrixUDT
 from pyspark.mllib.linalg.distributed import BlockMatrix
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from chartspark.llm.tasks import Batches, array_of, by_weight, keep_batches_small, matrix_of
 
@@ -28,40 +32,32 @@ SLAB_BLOCKS = 4096
 
 # A monotonically increasing id holds its task's number above a counter of this many bits.
 _COUNTER_BITS = 33
+_BLOCKS = StructType().add("number", "long").add("block", MatrixUDT())
+_DENSE = 1
 
 
 class Slab:
-    """So many `rows` with a `vector` and a gapless `index`, centred on `mean` and cut in blocks."""
+    """So many `rows` with a `vector` and a gapless `index`, centred on `mean` and cut in blocks.
+
+    Blocks reach MLlib and return from it as DataFrames, through the calls that `BlockMatrix` itself
+    makes. Its RDD interface would pickle every single number.
+    """
 
     def __init__(self, rows: DataFrame, count: int, mean: np.ndarray) -> None:
         self.rows, self._width, self._context = rows, len(mean), rows.sparkSession.sparkContext
         wanted = max(count * self._width / BLOCK_VALUES, self._context.defaultParallelism)
         self._side = math.ceil(math.sqrt(wanted))
-        self._height = height = math.ceil(count / self._side**2)
-
-        def centred_blocks(batches: Batches) -> Batches:
-            blocks = defaultdict(lambda: np.zeros((height, len(mean))))
-            for batch in filter(len, batches):
-                numbers, places = np.divmod(array_of(batch["index"]), height)
-                centred = matrix_of(batch["vector"]) - mean
-                for number in np.unique(numbers).tolist():
-                    blocks[number][places[numbers == number]] = centred[numbers == number]
-            for number, block in blocks.items():
-                yield pa.record_batch({"number": [number], "columns": [block.tobytes("F")]})
-
+        self._height = math.ceil(count / self._side**2)
         keep_batches_small()
         self._blocks = (
             rows.select("index", "vector")
-            .repartitionById(self._side**2, F.floor(F.col("index") / height).cast("int"))
-            .mapInArrow(centred_blocks, "number long, columns binary")
-            .rdd.mapValues(lambda columns: DenseMatrix(height, len(mean), np.frombuffer(columns)))
+            .repartitionById(self._side**2, F.floor(F.col("index") / self._height).cast("int"))
+            .mapInArrow(partial(_centred_blocks, self._height, mean), _BLOCKS)
         )
 
     def scatter(self) -> np.ndarray:
         """The transpose times the matrix. Each block's share lands in a cell of its own."""
-        side = self._side
-        left = self._placed(side**2, lambda number: (number, number // side))
-        right = self._placed(side**2, lambda number: (number, number % side))
+        left, right = (self._placed(self._side**2, F.col("number"), at) for at in self._cell())
         shares = left.transpose().multiply(right).blocks
         return shares.map(lambda share: share[1].toArray()).treeReduce(add, depth=3)
 
@@ -71,20 +67,40 @@ class Slab:
         factor = DenseMatrix(width, outputs, matrix.ravel("F"))
         copies = self._context.range(side, numSlices=side).map(lambda at: ((at, at), factor))
         diagonal = BlockMatrix(copies, width, outputs, side * width, side * outputs)
-        product = self._placed(side, lambda number: divmod(number, side)).multiply(diagonal)
-
-        def rows_of(placed: tuple) -> Iterator[tuple[int, list[float]]]:
-            (row, column), block = placed
-            return enumerate(block.toArray().tolist(), (row * side + column) * height)
-
-        schema = "index long, product array<double>"
-        spark = self.rows.sparkSession
-        return spark.createDataFrame(product.blocks.flatMap(rows_of), schema, verifySchema=False)
-
-    def _placed(self, grid_rows: int, place: Callable[[int], tuple[int, int]]) -> BlockMatrix:
-        placed = self._blocks.map(lambda block: (place(block[0]), block[1]))
-        shape = grid_rows * self._height, self._side * self._width
-        return BlockMatrix(placed, self._height, self._width, *shape)
+        product = self._placed(side, *self._cell()).multiply(diagonal)
+
+        def rows_of(batches: Batches) -> Batches:
+            for batch in batches:
+                for (row, column), block in zip(map(dict.values, batch[0].to_pylist()), batch[1]):
+                    index = (row * side + column) * height + np.arange(height)
+                    values = array_of(block["values"].values).reshape(outputs, height).T
+                    yield pa.record_batch({"index": index, "product": list(values)})
+
+        blocks = callMLlibFunc("getMatrixBlocks", product._java_matrix_wrapper._java_model)
+        return blocks.mapInArrow(rows_of, "index long, product array<double>")
+
+    def _cell(self) -> tuple[Column, Column]:
+        return F.floor(F.col("number") / self._side), F.col("number") % self._side
+
+    def _placed(self, grid_rows: int, row: Column, column: Column) -> BlockMatrix:
+        placed = self._blocks.select(F.struct(row, column), "block")
+        block = self._height, self._width
+        whole = grid_rows * self._height, self._side * self._width
+        return BlockMatrix(callMLlibFunc("createBlockMatrix", placed, *block, *whole), *block)
+
+
+def _centred_blocks(height: int, mean: np.ndarray, batches: Batches) -> Batches:
+    """The last block is filled up with zeros, which add nothing to a product."""
+    blocks = defaultdict(lambda: np.zeros((height, len(mean))))
+    for batch in filter(len, batches):
+        numbers, places = np.divmod(array_of(batch["index"]), height)
+        centred = matrix_of(batch["vector"]) - mean
+        for number in np.unique(numbers).tolist():
+            blocks[number][places[numbers == number]] = centred[numbers == number]
+    shape = {"type": _DENSE, "numRows": height, "numCols": len(mean), "isTransposed": False}
+    for number, block in blocks.items():
+        matrix = {**shape, "values": block.ravel("F")}
+        yield pa.record_batch([[number], [matrix]], schema=to_arrow_schema(_BLOCKS))
 
 
 def slabs(keyed: DataFrame, mean: np.ndarray) -> Iterator[Slab]:
