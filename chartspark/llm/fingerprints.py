@@ -21,19 +21,19 @@ from chartspark.llm.words import Terms, mix, powers
 
 SAMPLES = 128
 
-_DRAWS = 5
+_DRAWS = 3
 # The draws of so many terms fit the CPU's cache.
-_TERMS_AT_ONCE = 384
-# Covers the rounding of bounds that are computed in single precision.
-_MARGIN = 1.001
+_TERMS_AT_ONCE = 1024
 
 
 class WeightedSampler:
     """Draws `samples` pairs of a term and a level of its weight.
 
-    Per sample, each term draws a step and a scale from Gamma(2, 1), as minus the logarithm of a
-    product of two uniform numbers, and a uniform shift. These give it a key, and the least key wins.
-    The two products bound a key from below, so logarithms are taken only for terms that can win.
+    Per sample, each term draws a step and a scale from Gamma(2, 1) and a uniform shift. These give
+    it a key, and the least key wins. The three are made from exponential numbers: the sum of
+    two such is Gamma(2, 1), and the share of either in it is uniform and independent of the sum.
+    They are combined so that at weight one the key is just the first exponential. Most words of a
+    text have that weight, and only the best of them needs its other draws.
     """
 
     def __init__(self, samples: int = SAMPLES, seed: int = 0) -> None:
@@ -43,34 +43,34 @@ class WeightedSampler:
 
     def __call__(self, terms: np.ndarray, weights: np.ndarray) -> str:
         """The fingerprint of distinct 64-bit term hashes with positive weights."""
-        least, chosen = np.full(len(self._each), np.inf), np.zeros(len(self._each), np.int64)
+        least, chosen = np.inf, np.zeros(len(self._each), np.int64)
         for start in range(0, len(terms), _TERMS_AT_ONCE):
             part = slice(start, start + _TERMS_AT_ONCE)
-            samples, keys, drawn = self._contenders(terms[part], weights[part])
-            np.minimum.at(least, samples, keys)
-            won = keys == least[samples]
-            chosen[samples[won]] = drawn[won]
+            keys, drawn = self._winners(terms[part], weights[part])
+            least, chosen = np.minimum(keys, least), np.where(keys < least, drawn, chosen)
         return mix(chosen * self._by_sample[0]).astype(">u2").tobytes().hex()
 
-    def _contenders(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The sample, the key and the drawn pair wherever a term may have the least key."""
+    def _winners(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per sample, the logarithm of the least key and the pair that has it."""
+        contenders, seeds = self._contenders(terms, weights == 1)
+        first, second, third = -np.log(_uniform(seeds * self._by_sample[:, None]))
+        log_first, log_weights = np.log(first), np.log(weights[contenders[:, :1]])
+        step = third + (np.log(first + second) - log_first)
+        levels = np.floor((third + log_weights.astype(np.float32)) / step)
+        keys = log_first - step * levels
+        won = keys.argmin(axis=0), self._each
+        return keys[won], terms[contenders[won]] + levels[won].astype(np.int64)
+
+    def _contenders(self, terms: np.ndarray, single: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A column per sample: the terms that can win it, and their seeds for each draw."""
         seeds = (terms * self._by_draw >> 32).astype(np.uint32)
-        uniform = _uniform(seeds[:4, None, :] * self._by_sample[:4, :, None])
-        products = uniform[:2] * uniform[2:]
-
-        def draw(sample: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            step, scale = -np.log(products[:, sample, term], dtype=np.float64)
-            shift = _uniform(seeds[4, term] * self._by_sample[4, sample])
-            level = np.floor(np.log(weights[term]) / step + shift)
-            return scale * np.exp(step * (shift - level - 1)), terms[term] + level.astype(np.int64)
-
-        heaviest = weights.max()
-        lightness = np.minimum(heaviest / weights, 1e30).astype(np.float32)
-        bounds = products[0] * (1 - products[1]) * lightness
-        to_beat = draw(self._each, bounds.argmin(axis=1))[0] * heaviest * _MARGIN
-        hopeful = np.flatnonzero(bounds <= to_beat.astype(np.float32)[:, None])
-        sample, term = np.divmod(hopeful, len(terms))
-        return sample, *draw(sample, term)
+        (singles,), (others,) = single.nonzero(), (~single).nonzero()
+        listed = np.concatenate([singles[:1], others])[:, None]
+        contenders, own = (part.repeat(len(self._each), -1) for part in (listed, seeds[:, listed]))
+        if len(singles):
+            contenders[0] = singles[(seeds[0, singles] * self._by_sample[0, :, None]).argmax(1)]
+            own[:, 0] = seeds.take(contenders[0], axis=1)
+        return contenders, own
 
 
 def _uniform(bits: np.ndarray) -> np.ndarray:

@@ -73,10 +73,10 @@ def test_estimates_scatter_like_those_of_independent_samples():
     assert np.std(errors) == pytest.approx(1, abs=0.15)
 
 
-def test_neither_the_bounds_nor_the_order_of_terms_change_a_sample(monkeypatch):
-    weights, sampler = weighted_pair(3000, 2, 1)[0], WeightedSampler()
-    pruned = sampled(sampler, weights)
-    monkeypatch.setattr(fingerprints, "_MARGIN", math.inf)
+def test_neither_the_shortcut_nor_the_order_of_terms_changes_a_sample(monkeypatch):
+    weights, sampler = {term: max(term % 8 - 4, 1) for term in range(3000)}, WeightedSampler()
+    pruned, contenders = sampled(sampler, weights), sampler._contenders
+    monkeypatch.setattr(sampler, "_contenders", lambda terms, single: contenders(terms, single < 0))
     monkeypatch.setattr(fingerprints, "_TERMS_AT_ONCE", len(weights))
     assert sampled(sampler, dict(reversed(weights.items()))) == pruned
     assert sampled(WeightedSampler(seed=1), weights) != pruned
