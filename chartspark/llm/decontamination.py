@@ -1,15 +1,17 @@
 """Finding benchmark items inside documents, by SimHash over item-sized windows.
 
-Words are runs of letters and digits, compared without case and weighted by their rarity in the
-benchmark. Items of nearly equal length share a window size, at least two thirds of their own. All
-such windows of an item are indexed, so a document's windows can advance several words at a time
-and still meet one of them exactly wherever the item is copied. Multi-index hashing (Norouzi,
-Punjani and Fleet, 2012) returns every indexed fingerprint within the radius, and each candidate
-is then compared exactly with the whole item.
+Words are runs of letters and digits, or single characters in scripts without spaces. They are
+compared without case and weighted by their rarity in the benchmark. Items of nearly equal length
+share a window size, at least two thirds of their own up to 2048 words. All such windows of an item
+are indexed, so a document's windows can advance several words at a time and still meet one of them
+exactly wherever the item is copied. Multi-index hashing (Norouzi, Punjani and Fleet, 2012) returns
+every indexed fingerprint within the radius, and each candidate is then compared exactly with the
+whole item.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
@@ -30,21 +32,28 @@ from chartspark.llm.words import Terms, powers
 from chartspark.operators.joins import broadcast_if_small, lookup
 from chartspark.workspace import intermediate_folder, materialize, read_folders, save
 
+logger = logging.getLogger(__name__)
+
 _BLOCK_EDGES = (0, 22, 43, 64)
 # Together these two keep a window's total weight within 15 bits.
 _MAX_WEIGHT, _MAX_WINDOW = 15, 2048
 _EACH_LANE = 0x0001_0001_0001_0001
 _WORDS_AT_ONCE = 1 << 11
 _WINDOWS_AT_ONCE = 1 << 15
+# An item is indexed in sections of so many windows, which may fall in different blocks.
+_SECTION_WINDOWS = 512
 
 
 @dataclass(frozen=True)
 class Matching:
-    """Windows within `radius` bits are candidates; weighted Jaccard similarity decides."""
+    """Windows within `radius` bits are candidates; weighted Jaccard similarity decides.
+
+    With the defaults, an item of some fifteen words is still similar enough after one changed word.
+    """
 
     radius: int = 8
-    shingle_words: int = 5
-    min_similarity: float = 0.8
+    shingle_words: int = 3
+    min_similarity: float = 0.6
 
 
 class HammingIndex:
@@ -124,16 +133,18 @@ class _Matcher:
     def __init__(
         self, items: pa.Table, weights: pd.Series, rarest: int, matching: Matching
     ) -> None:
-        self._matching, self._terms, self._weighted = matching, Terms(), weights.index
+        self._matching, self._terms, self._weighted = matching, _terms(), weights.index
         self._weights = np.append(weights.to_numpy(), rarest).astype(np.int64)
         self._ids, self._items = items["item_id"].to_pylist(), array_of(items["words"])
         self._shapes = sorted({window_shape(len(words)) for words in self._items})
         windows, self._origins = [], []
-        for item, words in enumerate(self._items):
+        for item, (words, sections) in enumerate(zip(self._items, items["sections"].to_pylist())):
             size = window_shape(len(words))[0]
-            starts = np.arange(len(words) - size + 1)
-            windows.append(Passage(words, self._weigh(words)).fingerprints(size, starts))
-            self._origins += [(item, start) for start in starts.tolist()]
+            for first in sections:
+                part = words[first : first + _SECTION_WINDOWS + size - 1]
+                starts = np.arange(len(part) - size + 1)
+                windows.append(Passage(part, self._weigh(part)).fingerprints(size, starts))
+                self._origins += [(item, first + start) for start in starts.tolist()]
         self._index = HammingIndex(np.concatenate(windows), matching.radius)
 
     def __call__(self, texts: list[str]) -> list[list[tuple]]:
@@ -184,10 +195,11 @@ class _Matcher:
         size = len(self._items[item])
         slack, length = window_shape(size)[1], min(size, len(words))
         first, last = np.clip([min(starts) - slack, max(starts) + slack], 0, len(words) - length)
-        if (span := length - self._matching.shingle_words + 1) < 1:
+        width = min(self._matching.shingle_words, size)
+        if (span := length - width + 1) < 1:
             return None
-        wanted = _bag(*self._shingles(self._items[item]))
-        shingles, weights = self._shingles(words[first : last + length])
+        wanted = _bag(*self._shingles(self._items[item], width))
+        shingles, weights = self._shingles(words[first : last + length], width)
         sums = np.cumulative_sum(
             [weights * np.isin(shingles, list(wanted)), weights], axis=1, include_initial=True
         )
@@ -203,13 +215,22 @@ class _Matcher:
                 best = (first + at, first + at + length, similarity)
         return best
 
-    def _shingles(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _shingles(self, words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Each shingle's hash and its weight, which is that of its words."""
-        width = self._matching.shingle_words
         hashes = sliding_window_view(words, width) @ powers(width)
         return hashes, sliding_window_view(self._weigh(words), width).sum(axis=1)
 
 
+def _terms() -> Terms:
+    return Terms(split_unspaced=True)
+
+
+def _measure_item(terms: Terms, text: str) -> tuple[np.ndarray, int]:
+    """An item's words, and how many windows they have."""
+    words = terms(text)
+    return words, len(words) - window_shape(len(words))[0] + 1
+
+
 def _bag(shingles: np.ndarray, weights: np.ndarray) -> Counter:
     bag = Counter()
     for shingle, weight in zip(shingles.tolist(), weights.tolist()):
@@ -217,6 +238,11 @@ def _bag(shingles: np.ndarray, weights: np.ndarray) -> Counter:
     return bag
 
 
+def unindexed_items(benchmark: DataFrame) -> DataFrame:
+    """The rows of a benchmark that no search can find, because they have no word."""
+    return benchmark.where(F.size(map_texts("text", "array<long>", _terms)) == 0)
+
+
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -228,13 +254,22 @@ def find_contamination(
     `benchmark` has `item_id` and `text`. A match has `item_id`, `first_word`, `end_word` and
     `similarity`. Copies that differ only in case, spacing or punctuation are always found, and
     edited ones if a window stays within the radius. Items with equal words go by their smallest
-    id. Null items and those shorter than a shingle are no evidence and match nothing.
+    id, and an item shorter than a shingle is one shingle. Only `unindexed_items`, null and empty
+    ones among them, match nothing; their number is logged.
 
     The benchmark travels to the tasks in blocks whose index has about `max_index_entries` entries
     at most. Each further block costs another scan of the texts, of which only the hits are written.
     """
     rows = _with_matches(docs, benchmark, matching, max_index_entries)
-    results = {"contaminated": F.size("matches") > 0, "matches": F.sort_array("matches")}
+
+    def ranked(match: Column) -> Column:
+        return F.struct(match["item_id"].alias("id"), -match["similarity"], match.alias("match"))
+
+    def is_best(entry: Column, place: Column) -> Column:
+        return (place == 0) | ~entry["id"].eqNullSafe(F.get("ranked", place - 1)["id"])
+
+    rows = rows.withColumn("ranked", F.sort_array(F.transform("matches", ranked)))
+    results = {"contaminated": F.size("ranked") > 0, "matches": F.filter("ranked", is_best)["match"]}
     return unstow(rows.withColumns(results), *results)
 
 
@@ -252,14 +287,22 @@ def drop_contaminated(
 def _with_matches(
     docs: DataFrame, benchmark: DataFrame, matching: Matching, max_index_entries: int
 ) -> DataFrame:
+    measured = map_texts(
+        "text", "words array<long>, windows int", lambda: partial(_measure_item, _terms())
+    )
     items = materialize(
-        benchmark.select("item_id", map_texts("text", "array<long>", Terms))
-        .toDF("item_id", "words")
-        .groupBy("words")
-        .agg(F.min("item_id").alias("item_id")),
+        benchmark.select("item_id", measured.alias("item"))
+        .groupBy("item.words", "item.windows")
+        .agg(F.min("item_id").alias("item_id"), F.count("*").alias("copies")),
         "items",
-    ).where(F.size("words") >= matching.shingle_words)
-    total, windows = items.agg(F.count("*"), F.sum(F.size("words") / 3 + 1)).first()
+    )
+    indexed = F.col("windows") > 0
+    total, windows, wordless = items.agg(
+        F.count_if(indexed), F.sum("windows"), F.sum(F.when(~indexed, F.col("copies")))
+    ).first()
+    if wordless:
+        logger.warning("%d benchmark items have no word and cannot be found", wordless)
+    items = items.where(indexed)
     entries = (windows or 0) * HammingIndex.entries_each(matching.radius)
     blocks = max(math.ceil(entries / max_index_entries), 1)
     weights, rarest = _word_weights(items, total)
@@ -268,7 +311,9 @@ def _with_matches(
     kind = f"array<struct<item_id: {id_type}, first_word: int, end_word: int, similarity: double>>"
 
     def search(number: int) -> Column:
-        block = items.where(F.pmod(F.xxhash64("words"), F.lit(blocks)) == number).toArrow()
+        first = F.pmod(F.hash("words").cast("long") + number, F.lit(blocks)) * _SECTION_WINDOWS
+        sections = F.sequence(first, F.col("windows") - 1, F.lit(blocks * _SECTION_WINDOWS))
+        block = items.where(first < F.col("windows")).withColumn("sections", sections).toArrow()
         if not len(block):
             return F.array().cast(kind)
         return map_text_lists("text", kind, partial(_Matcher, block, weights, rarest, matching))

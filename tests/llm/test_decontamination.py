@@ -1,14 +1,20 @@
 """Benchmark items inside documents: planted copies, and each step against its plain form."""
 
+import math
+import re
+from collections import Counter
+
 import numpy as np
 import pytest
 
-from chartspark.llm import queries
+from chartspark.llm import decontamination, queries
 from chartspark.llm.decontamination import (
     HammingIndex,
+    Matching,
     Passage,
     drop_contaminated,
     find_contamination,
+    unindexed_items,
     window_shape,
 )
 from tests.llm.support import ODD_DOCS, documents, prose, words
@@ -75,23 +81,70 @@ def test_edited_copies_are_judged_by_their_exact_similarity(spark):
     docs = [(n, f"{prose(n)} {edited(item, 40)} {prose(n)}") for n, item in enumerate(items)]
     docs += [(100 + n, edited(item, 20, 60)) for n, item in enumerate(items)]
     docs += [(200 + n, " ".join(reversed(item))) for n, item in enumerate(items)]
-    found = dicts(matches_of(spark, docs, [(n, " ".join(item)) for n, item in enumerate(items)]))
+    listed, strict = enumerate(map(" ".join, items)), Matching(shingle_words=5, min_similarity=0.8)
+    found = dicts(matches_of(spark, docs, listed, matching=strict))
     assert len(found) >= 38
     assert all(row["doc_id"] == row["item_id"] for row in found)
     assert [row["similarity"] for row in found] == pytest.approx([75 / 85] * len(found))
 
 
-def test_odd_items_match_nothing_and_equal_ones_count_once(spark):
+def test_only_wordless_items_match_nothing_and_equal_ones_count_once(spark):
     items = [(1, None), (2, ""), (3, "word"), (5, prose(9009)), (4, prose(9009))]
     items.append((None, prose(9010)))
     found = matches_of(spark, ODD_DOCS, items).select("doc_id", "item_id")
-    assert_rows(found, [(9008, 4), (None, None)])
+    assert_rows(found, [(9004, 3), (9008, 4), (None, None)])
+    assert_rows(unindexed_items(frame(spark, ITEMS, items)), items[:2])
     assert_rows(
         drop_contaminated(documents(spark, ODD_DOCS), frame(spark, ITEMS, items)),
-        [row for row in ODD_DOCS if row[1] not in (prose(9009), prose(9010))],
+        [row for row in ODD_DOCS if row[1] not in ("word", prose(9009), prose(9010))],
     )
 
 
+def test_short_items_and_those_without_spaces_are_found(spark):
+    # The questions are made up for the test.
+    items = ["一列火车每小时行驶六十公里三小时后它行驶了多远", "แมวมีกี่ขา", "Who wrote blue Monday?", "zig zag"]
+    docs = [(n, f"{prose(n)} 题目{item}答案") for n, item in enumerate(items)] + [(0, items[0])]
+    found = matches_of(spark, [*docs, (9, "zag zig, who wrote 火车?")], enumerate(items))
+    assert_rows(found.select("doc_id", "item_id", "similarity"), [(n, n, 1.0) for n, _ in docs])
+
+
+def test_a_very_long_item_is_spread_over_blocks_within_the_limit(spark, monkeypatch):
+    windows, searching = [], decontamination.map_text_lists
+
+    def counted(text, kind, prepare):
+        windows.append(len(prepare()._origins))
+        return searching(text, kind, prepare)
+
+    monkeypatch.setattr(decontamination, "map_text_lists", counted)
+    item, options = prose(1, 100_000), {"matching": Matching(radius=2), "max_index_entries": 80_000}
+    found = matches_of(spark, [(1, f"{prose(2, 7)} {item}"), (2, prose(2))], [(5, item)], **options)
+    assert_rows(found, [(1, 5, 7, 100_007, 1.0)])
+    assert sum(windows) == 100_001 - window_shape(100_000)[0]
+    assert max(windows) * HammingIndex.entries_each(2) <= 80_000
+
+
+def test_one_changed_word_is_found_as_by_comparing_all_windows(spark, sample_dir):
+    items = [re.findall(r"\w+", row["text"].lower()) for row in stored(sample_dir, "benchmark")]
+    holders = Counter(word for item in items for word in set(item))
+
+    def shingles(text):
+        weights = [1 + round(math.log2(len(items) / max(holders[word], 1))) for word in text]
+        grams = enumerate(zip(text, text[1:], text[2:]))
+        return Counter(gram for at, gram in grams for _ in range(sum(weights[at : at + 3])))
+
+    docs, expected = [], {}
+    for n, item in enumerate(items):
+        middle, wanted = len(item) // 2, shingles(item)
+        doc = [*words(n, n % 7), *item[:middle], "changed", *item[middle + 1 :], *words(-n, 3)]
+        windows = (shingles(doc[at : at + len(item)]) for at in range(len(doc) - len(item) + 1))
+        expected[n] = max((own & wanted).total() / (own | wanted).total() for own in windows)
+        docs.append((n, " ".join(doc)))
+    found = dicts(matches_of(spark, docs, enumerate(map(" ".join, items))))
+    assert len(found) >= 0.9 * len(items)
+    assert all(row["doc_id"] == row["item_id"] for row in found)
+    assert all(row["similarity"] == pytest.approx(expected[row["doc_id"]]) for row in found)
+
+
 def test_the_blocks_of_a_benchmark_change_no_row_and_no_similarity(spark):
     items = [words(2000 + n, 90) for n in range(12)]
     listed = frame(spark, ITEMS, [(n, " ".join(item)) for n, item in enumerate(items)])
