@@ -19,7 +19,13 @@ from pyspark.sql import functions as F
 
 from chartspark.llm.frames import sample, stow, unstow
 from chartspark.llm.groups import Forest, with_component_ids
-from chartspark.llm.quantization import Quantizer, fit_quantizer, stack_units, unit_rows
+from chartspark.llm.quantization import (
+    Quantizer,
+    fit_quantizer,
+    stack_units,
+    unit_rows,
+    without_codes,
+)
 from chartspark.llm.tasks import Batches, array_of, matrix_of, runs
 from chartspark.operators.joins import lookup
 from chartspark.workspace import materialize
@@ -27,6 +33,7 @@ from chartspark.workspace import materialize
 _BUCKET = ["space", "table", "key"]
 _TILE = [*_BUCKET, "low", "high"]
 _USUAL_BUCKET = 64
+_HARDEST_VECTORS = 64
 _MIN_KEY_BITS, _MAX_KEY_BITS = 8, 30
 
 
@@ -43,7 +50,8 @@ def near_duplicates(
     Rows link if they agree in the column `within` and in length, and their cosine in double
     precision is at least `threshold`. No link is false, and about `recall` or more are found.
     Exact copies always link and are searched once. The codes are fitted on at most `fit_sample`
-    vectors; all are indexed.
+    vectors; all are indexed. A `recall` of 1 is exact: it compares all vectors that could link,
+    tile by tile, in time that grows with the square of their number.
 
     `n_links` counts the other rows linked directly, `component_id` is the smallest `vec_id`
     reachable, and `kept` says whether that is the row's own. A row links with nothing if `within`
@@ -91,12 +99,25 @@ def _digest(label: Column, vector: Column) -> Column:
 
 
 def _fit(nodes: DataFrame, threshold: float, recall: float, fit_sample: int) -> Quantizer:
+    """Codes serve those vectors worst that lie nearest to the mean, where all their planes meet."""
+    if recall >= 1:
+        return without_codes(1)
     total = nodes.count()
     drawn = sample(nodes.select("digest", "vector"), fit_sample, total).toArrow()
     vectors = list(array_of(drawn["vector"])) or [np.ones(1)]
     usual_width = int(np.bincount([len(vector) for vector in vectors]).argmax())
     bits = min(max((total // _USUAL_BUCKET).bit_length(), _MIN_KEY_BITS), _MAX_KEY_BITS)
-    return fit_quantizer(stack_units(vectors, usual_width), threshold, recall, bits)
+    units = stack_units(vectors, usual_width)
+    mean = units.mean(axis=0)
+
+    @F.arrow_udf("double")
+    def nearness(vectors: pa.Array) -> pa.Array:
+        return pa.array(stack_units(array_of(vectors), usual_width) @ mean)
+
+    rated = nodes.select("vector", nearness("vector").alias("nearness"))
+    nearest = rated.orderBy(F.desc("nearness"), "vector").limit(_HARDEST_VECTORS).toArrow()
+    hardest = stack_units(list(array_of(nearest["vector"])) or vectors, usual_width)
+    return fit_quantizer(units, hardest, threshold, recall, bits)
 
 
 def _links(nodes: DataFrame, quantizer: Quantizer, threshold: float, block_size: int) -> DataFrame:

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 
-_COMPONENTS = 64
+_BITS_PER_ROTATION = 64
 _ITERATIONS = 25
 _MAX_TABLES = 32
-_TRIAL_PAIRS = 4096
+_TRIAL_PAIRS = 2048
 
 
 @dataclass(frozen=True)
@@ -59,40 +59,52 @@ def learn_rotation(projected: np.ndarray, random: np.random.Generator) -> np.nda
     return rotation
 
 
-def fit_quantizer(units: np.ndarray, threshold: float, recall: float, max_bits: int) -> Quantizer:
+def without_codes(width: int) -> Quantizer:
+    """Gives all vectors one key, so that every pair is compared."""
+    return Quantizer(np.zeros(width), np.zeros((width, 1)), bits=1)
+
+
+def fit_quantizer(
+    units: np.ndarray, hardest: np.ndarray, threshold: float, recall: float, max_bits: int
+) -> Quantizer:
     """Learn the codes from a sample, with as many tables as `recall` takes at cosine `threshold`.
 
-    Recall is measured on sample vectors paired with partners at exactly that cosine; closer pairs
-    are found more often. Codes longer than the number of principal components join rotations
-    learned from different starts. Keys are shortened if 32 tables of `max_bits` do not suffice.
+    Each rotation is learned in a random subspace of its own. Principal components would leave out
+    the directions in which the sample hardly varies, and a small group may vary in just those.
+
+    Recall is measured with partners at exactly that cosine; closer pairs are found more often. It
+    must be reached for the sample and, apart from it, for the `hardest` vectors. Keys are shortened
+    if 32 tables of `max_bits` do not suffice.
     """
     random = np.random.default_rng(0)
     mean = units.mean(axis=0)
     centred = units - mean
-    components = np.linalg.eigh(centred.T @ centred)[1][:, -_COMPONENTS:]
-    projected = centred @ components
-    firsts, seconds = _pairs_at(threshold, units, random)
-    projection = components[:, :0]
+    trials = [
+        _pairs_at(threshold, group, noise, random)
+        for group in (hardest, units)
+        for noise in (1e-6, 1e6)
+    ]
+    projection, flipped = np.zeros((len(mean), 0)), np.zeros((len(trials), _TRIAL_PAIRS, 0), bool)
     for bits in range(max_bits, 0, -1):
         for tables in range(1, _MAX_TABLES + 1):
             while projection.shape[1] < bits * tables:
-                rotated = components @ learn_rotation(projected, random)
-                projection = np.hstack([projection, rotated])
-            quantizer = Quantizer(mean, projection[:, : bits * tables], bits)
-            differences = quantizer.keys(firsts) ^ quantizer.keys(seconds)
-            if (differences == 0).any(axis=1).mean() >= recall:
-                farthest = int(np.bitwise_count(differences).sum(axis=1).max())
-                return replace(quantizer, radius=farthest + 1)
-    # The sample is so narrow that no code keeps its neighbours together: compare everything.
-    return Quantizer(mean, np.zeros((len(mean), 1)), bits=1)
+                subspace = np.linalg.qr(random.normal(size=(len(mean), _BITS_PER_ROTATION)))[0]
+                axes = subspace @ learn_rotation(centred @ subspace, random)
+                apart = [((a - mean) @ axes > 0) != ((b - mean) @ axes > 0) for a, b in trials]
+                projection, flipped = np.hstack([projection, axes]), np.dstack([flipped, apart])
+            keys = flipped[..., : bits * tables].reshape(len(trials), _TRIAL_PAIRS, tables, bits)
+            if (~keys.any(axis=3)).any(axis=2).mean(axis=1).min() >= recall:
+                farthest = int(keys.sum(axis=(2, 3)).max())
+                return Quantizer(mean, projection[:, : bits * tables], bits, farthest + 1)
+    # The vectors lie so close together that no code keeps neighbours in one bucket.
+    return without_codes(len(mean))
 
 
 def _pairs_at(
-    cosine: float, units: np.ndarray, random: np.random.Generator
+    cosine: float, units: np.ndarray, noise: float, random: np.random.Generator
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Sample vectors, and each turned away from itself: half towards others, half at random."""
+    """Some vectors, and each turned away from itself: towards another, or with `noise` anywhere."""
     firsts, targets = units[random.integers(len(units), size=(2, _TRIAL_PAIRS))]
-    noise = np.resize([1e-6, 1e6], (_TRIAL_PAIRS, 1))
     targets = targets + noise * random.normal(size=targets.shape)
     aside = unit_rows(targets - (targets * firsts).sum(axis=1, keepdims=True) * firsts)
     return firsts, cosine * firsts + math.sqrt(1 - cosine**2) * aside

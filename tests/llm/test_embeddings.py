@@ -41,6 +41,26 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(spark, dimensio
     assert found.sum() >= 0.97 * wanted.sum() > 0
 
 
+@pytest.mark.parametrize("dimensions", [128, 768])
+def test_a_small_label_that_varies_in_other_directions_keeps_its_links(spark, dimensions):
+    random = np.random.default_rng(dimensions)
+    matrix, labels = np.zeros((1100, dimensions)), (np.arange(1100) < 100).astype(int)
+    matrix[100:, :64] = random.normal(size=(1000, 64))
+    firsts, aside = map(unit_rows, random.normal(size=(2, 50, dimensions - 64)))
+    matrix[:50, 64:], matrix[50:100, 64:] = firsts, 0.985 * firsts
+    matrix[50:100, :64] = math.sqrt(1 - 0.985**2) * unit_rows(aside[:, :64])
+    found, _ = found_result(spark, matrix, labels, fit_sample=200)
+    assert (found <= plain_result(matrix, labels)[0]).all()
+    assert found.sum() >= 96
+
+
+def test_a_recall_of_one_finds_every_link(spark):
+    matrix, labels = np.random.default_rng(3).normal(size=(500, 4)), np.arange(500) % 2
+    found = found_result(spark, matrix, labels, recall=1, block_size=60)
+    np.testing.assert_array_equal(found, plain_result(matrix, labels))
+    assert found[0].sum() > 100
+
+
 def test_a_crowd_spread_over_tiles_counts_each_link_once(spark):
     random = np.random.default_rng(1)
     matrix = random.normal(size=(900, 32))
@@ -91,5 +111,5 @@ def test_the_rotation_lowers_the_quantisation_error_and_bits_are_balanced():
     unlearned = np.linalg.qr(random.normal(size=(16, 16)))[0]
     assert error(data @ rotation) < error(data @ unlearned) < error(data)
     units = unit_rows(data + 1)
-    keys = fit_quantizer(units, 0.98, 0.99, 8).keys(units)
+    keys = fit_quantizer(units, units, 0.98, 0.99, 8).keys(units)
     assert all(abs((keys >> bit & 1).mean(axis=0) - 0.5).max() < 0.08 for bit in range(8))
