@@ -6,7 +6,6 @@ address that both those and Spark can open.
 
 from __future__ import annotations
 
-import os
 import re
 import uuid
 from collections.abc import Iterator
@@ -44,7 +43,6 @@ _HTTP_HEAD = (
     b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 )
 _UNSAFE_IN_HEADER = re.compile(r"[\x00-\x20\x7f]")
-_SCHEME = re.compile(r"\w+:/")
 _BYTES_PER_BATCH = 1 << 23
 _BYTES_PER_SPAN = 1 << 10
 
@@ -66,11 +64,10 @@ def write_archives(
     `folder` must be new or empty. Each partition becomes one file, which takes its final name only
     when complete, so a task that is run again replaces its own file and leaves no duplicate.
     """
-    folder = folder if _SCHEME.match(folder) else f"file://{os.path.abspath(folder)}"
     folders = Folders(pages.sparkSession, folder)
     if folders.find(f"{folder}/*"):
         raise FileExistsError(f"{folder} is not empty.")
-    folders.make(folder)
+    folder = folders.make(folder)
 
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     url = F.make_valid_utf8("url").alias("url")
@@ -141,7 +138,8 @@ def read_archives(
     length, terminator and digest. After a failure the reader searches for the next gzip member or
     version line that passes, and reports the bytes between as one row with `damage` and without
     headers. Every byte of a file lies in a record or a gap; what shares a gzip member shares its
-    offset and length. A record or member beyond `max_record_bytes` is quarantined too.
+    offset and length. Members of any size are streamed, and a damaged one with several records
+    still gives those whose digests hold. A record beyond `max_record_bytes` is quarantined.
 
     A file beyond `split_bytes` gives the same rows, but is shared among tasks and read twice.
     """

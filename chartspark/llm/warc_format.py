@@ -6,7 +6,11 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from bisect import bisect_right
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import suppress
+from itertools import islice
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -18,10 +22,11 @@ _VERSION_LINE = re.compile(rb"WARC/\d\.\d{1,2}\r\n")
 _POSSIBLE_START = re.compile(_GZIP_MAGIC + b"|" + _VERSION_LINE.pattern)
 _LONGEST_START = len(b"WARC/0.18\r\n")
 _FIELD = re.compile(r"([\w!#$%&'*+.^`|~-]+):(.*)")
+_NO_FIELD = re.compile(rb"\r\n[^ \t:\r\n][^:\r\n]*\r\n")
 _FOLD = re.compile(r"\r\n[ \t]+")
 _HTTP_HEAD = re.compile(rb".*?\r?\n\r?\n", re.DOTALL)
 _MANDATORY = ("warc-type", "warc-record-id", "warc-date", "content-length")
-_MAX_HEADER_BYTES = 1 << 20
+_DIGESTS = {"warc-block-digest", "warc-payload-digest"}
 _BUFFER_BYTES = 1 << 22
 _STEP_BYTES = 1 << 14
 
@@ -59,12 +64,72 @@ def encode_record(headers: Mapping[str, object], block: bytes, compress: bool =
     return zlib.compress(record, wbits=_GZIP_FRAMING) if compress else record
 
 
+class _Member:
+    """The content of a gzip member as a file, as far as it inflates.
+
+    A small one is held. Of a large one only bookmarks are, from which any part is inflated again.
+    """
+
+    def __init__(self, read: Callable[[int, int], bytes], offset: int) -> None:
+        self._read, self._size, self._held, self.damage = read, 0, b"", None
+        inflater, end = zlib.decompressobj(_GZIP_FRAMING), offset
+        self._bookmarks = [(0, offset, None)]
+        while not inflater.eof and not self.damage:
+            if self._size - self._bookmarks[-1][0] > _BUFFER_BYTES:
+                self._bookmarks.append((self._size, end, inflater.copy()))
+            packed = read(end, _STEP_BYTES)
+            try:
+                content = inflater.decompress(packed)
+                self.damage = None if packed else "truncated gzip member"
+            except zlib.error:
+                content, self.damage = self._up_to_flaw(end), "corrupt gzip member"
+            self._size, end = self._size + len(content), end + len(packed)
+            self._held = self._held + content if self.is_small else b""
+        self.end = end - len(inflater.unused_data)
+
+    @property
+    def is_small(self) -> bool:
+        return self._size <= _BUFFER_BYTES
+
+    def size(self) -> int:
+        return self._size
+
+    def read_at(self, length: int, offset: int) -> bytes:
+        stop = min(offset + length, self._size)
+        return self._held[offset:stop] if self.is_small else self.inflate(offset, stop)[0]
+
+    def inflate(self, start: int, stop: int) -> tuple[bytes, int]:
+        """A range of the content, and how far into the file it takes to get it."""
+        position, at, inflater = self._resume(start)
+        parts = []
+        while position < stop:
+            packed = self._read(at, _STEP_BYTES)
+            content = inflater.decompress(packed, stop - position)
+            parts.append(content[max(start - position, 0) :])
+            position, at = position + len(content), at + len(packed) - len(inflater.unconsumed_tail)
+        return b"".join(parts), at
+
+    def _resume(self, position: int) -> tuple:
+        nearest = bisect_right(self._bookmarks, position, key=itemgetter(0)) - 1
+        position, at, inflater = self._bookmarks[nearest]
+        return position, at, inflater.copy() if inflater else zlib.decompressobj(_GZIP_FRAMING)
+
+    def _up_to_flaw(self, step: int) -> bytes:
+        """What a failed step gives when it is taken byte by byte. Later reads end at the flaw."""
+        read, (_, at, inflater), parts = self._read, self._resume(self._size), []
+        inflater.decompress(read(at, step - at))
+        with suppress(zlib.error):
+            for flaw in range(step, step + _STEP_BYTES):
+                parts.append(inflater.decompress(read(flaw, 1)))
+        self._read = lambda offset, length: read(offset, min(length, flaw - offset))
+        return b"".join(parts)
+
+
 class Salvager:
     """Reads the records of a plain, gzipped or mixed file, a buffer and one record at a time."""
 
-    def __init__(self, file: pa.NativeFile, max_record_bytes: int, members: bool = True) -> None:
-        self._file, self._size = file, file.size()
-        self._max_bytes, self._members = max_record_bytes, members
+    def __init__(self, file: pa.NativeFile | _Member, max_record_bytes: int) -> None:
+        self._file, self._size, self._max_bytes = file, file.size(), max_record_bytes
         self._buffer, self._buffer_at = b"", 0
 
     def __iter__(self) -> Iterator[Span]:
@@ -78,17 +143,18 @@ class Salvager:
         gap, end = None, min(end, self._size)
         while offset < end:
             try:
-                spans = self._spans_at(offset)
+                spans, length, damage_after = self._spans_at(offset)
             except _Damage as damage:
                 gap = gap or Span(offset, 0, damage=str(damage))
                 offset = self._next_start(offset + 1, end)
                 continue
             if gap:
                 yield gap._replace(length=offset - gap.offset)
-            yield from spans
-            offset, gap = offset + spans[0].length, None
+            yield from (span._replace(offset=offset, length=length) for span in spans)
+            offset += length
+            gap = Span(offset, 0, damage=damage_after) if damage_after else None
         if gap:
-            yield gap._replace(length=end - gap.offset)
+            yield gap._replace(length=max(end - gap.offset, 0))
 
     def following(self, offset: int, end: int) -> int | None:
         """Where the first record after those of this range starts. None if the range has none."""
@@ -113,28 +179,28 @@ class Salvager:
                 return start + found.start()
         return end
 
-    def _spans_at(self, offset: int) -> list[Span]:
-        if not self._members or self._read(offset, len(_GZIP_MAGIC)) != _GZIP_MAGIC:
-            return [self._record_at(offset)]
-        content, length = self._inflate(offset)
-        inner = list(Salvager(pa.BufferReader(content), self._max_bytes, members=False))
-        if not any(span.record for span in inner):
-            raise _Damage(inner[0].damage if inner else "empty gzip member")
-        return [span._replace(offset=offset, length=length) for span in inner]
-
-    def _inflate(self, offset: int) -> tuple[bytearray, int]:
-        inflater, content, end = zlib.decompressobj(_GZIP_FRAMING), bytearray(), offset
-        while not inflater.eof:
-            if not (packed := self._read(end, _STEP_BYTES)):
-                raise _Damage("truncated gzip member")
-            try:
-                content += inflater.decompress(packed)
-            except zlib.error as error:
-                raise _Damage("corrupt gzip member") from error
-            if len(content) > self._max_bytes:
-                raise _Damage("over the size limit")
-            end += len(packed)
-        return content, end - len(inflater.unused_data) - offset
+    def _spans_at(self, offset: int) -> tuple[Iterable[Span], int, str | None]:
+        """What starts here, how many bytes that takes, and the damage that cuts it short."""
+        if isinstance(self._file, _Member) or self._read(offset, len(_GZIP_MAGIC)) != _GZIP_MAGIC:
+            return [span := self._record_at(offset)], span.length, None
+        member = _Member(self._read, offset)
+        inner = Salvager(member, self._max_bytes)
+        inner = list(inner) if member.is_small else inner
+        if not member.damage:
+            if not any(span.record for span in inner):
+                raise _Damage(next((span.damage for span in inner), "empty gzip member"))
+            return inner, member.end - offset, None
+
+        def vouched(span: Span) -> Span:
+            unchecked = span.record and _DIGESTS.isdisjoint(span.record.headers)
+            return span._replace(record=None, damage=member.damage) if unchecked else span
+
+        sound = max((s.offset + s.length for s in map(vouched, inner) if s.record), default=0)
+        # A member's only record is not trusted: the flaw may lie in headers that no digest covers.
+        if not sound or not any(span.record for span in islice(inner, 1, None)):
+            raise _Damage(member.damage)
+        kept = (vouched(span) for span in inner if span.offset < sound)
+        return kept, member.inflate(sound - 1, sound - 1)[1] - offset, member.damage
 
     def _record_at(self, offset: int) -> Span:
         headers, start = self._headers_at(offset)
@@ -163,10 +229,12 @@ class Salvager:
         head = self._read(offset, _STEP_BYTES)
         if not (version := _VERSION_LINE.match(head)):
             raise _Damage("no version line")
-        if _BLANK_LINE not in head:
-            head = self._read(offset, _MAX_HEADER_BYTES)
-        if (end := head.find(_BLANK_LINE)) < 0:
-            raise _Damage("truncated record")
+        while (end := head.find(_BLANK_LINE)) < 0:
+            if offset + len(head) >= self._size or _NO_FIELD.search(head):
+                raise _Damage("truncated record")
+            if len(head) > self._max_bytes:
+                raise _Damage("over the size limit")
+            head = self._read(offset, 4 * len(head))
         lines = _FOLD.sub(" ", head[version.end() : end].decode(errors="replace")).split("\r\n")
         fields = [_FIELD.fullmatch(line) for line in lines]
         names = [field[1].lower() for field in fields if field]

@@ -22,6 +22,7 @@ ODD_PAGES = [
     (11, "", ""),
     # A made-up address and page that try to pass for headers and records.
     (12, "http://a.example/\r\nWARC-Type: revisit", "\r\n\r\nWARC/1.1\r\n\x00🌙"),
+    (13, f"http://a.example/{'a' * 1_100_000}", "<p>"),
     (None, "http://a.example/long", prose(1, 50_000)),
 ]
 
@@ -80,6 +81,24 @@ def test_records_inside_a_payload_stay_there_and_one_member_may_hold_many():
     assert salvage(b"") == []
 
 
+@pytest.mark.parametrize("level", [0, 6])
+@pytest.mark.parametrize("buffer_bytes", [1 << 22, 20_000])
+def test_an_archive_in_one_member_is_streamed_and_salvaged(monkeypatch, level, buffer_bytes):
+    monkeypatch.setattr("chartspark.llm.warc_format._BUFFER_BYTES", buffer_bytes)
+    member = gzip.compress(b"".join(record(number, False) for number in range(900)), level)
+    numbers, after = list(range(900)), record(900, True)
+    assert outline(salvage(member + after, max_record_bytes=1000)) == [*numbers, 900]
+    assert outline(salvage(member[:-20])) == [*numbers[:-1], "truncated gzip member"]
+    spans = salvage(data := member[:-8] + bytes(8) + after)
+    assert outline(spans) == [*numbers, "corrupt gzip member", 900]
+    assert sum(length for _, length in {span[:2] for span in spans}) == len(data)
+
+    *kept, gap, last = outline(salvage(member[: len(member) // 2] + after))
+    assert (kept, last) == (numbers[: len(kept)], 900)
+    assert len(kept) > 400
+    assert "gzip member" in gap
+
+
 @pytest.mark.parametrize("split_bytes", [700, 3001])
 def test_a_file_that_is_shared_among_tasks_reads_as_in_one_piece(spark, tmp_path, split_bytes):
     draw = random.Random(split_bytes)
