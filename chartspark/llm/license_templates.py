@@ -32,6 +32,26 @@ _NAMES = {
     "MPL-2.0": "the Mozilla Public License, Version 2.0",
 }
 
+_COMMONS_TERMS = {
+    "BY": "Attribution",
+    "NC": "NonCommercial",
+    "ND": "NoDerivatives",
+    "SA": "ShareAlike",
+}
+
+
+def _spellings(license_id: str) -> list[str]:
+    """The license's name, and the long form of a Creative Commons or the short of a GNU one."""
+    name, (family, *parts) = _NAMES[license_id], license_id.split("-")
+    if family == "CC":
+        terms = "-".join(map(_COMMONS_TERMS.get, parts[:-1]))
+        return [name, f"a Creative Commons {terms} {parts[-1]} International License"]
+    if family.endswith("GPL"):
+        short = f"{family}v{parts[-1].removesuffix('.0')}"
+        return [name, short, f"the {short}", f"the GNU {short}"]
+    return [name]
+
+
 _GNU_HEADER = """is free software: you can redistribute it and/or modify it under the terms of the
     GNU {} Public License as published by the Free Software Foundation, either version {} of the
     License, or (at your option) any later version."""
@@ -73,20 +93,19 @@ TEMPLATES = (
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved."),
     *(
         Template(license_id, f"{verb} under {name}.")
-        for license_id, name in _NAMES.items()
-        for verb in ("Licensed", "Released")
+        for license_id in _NAMES
+        for name in _spellings(license_id)
+        for verb in ("Licensed", "Released", "Distributed")
     ),
     *(Template(license_id, " ".join(text.split())) for license_id, text in _GRANTS.items()),
     *(Template(name, f"SPDX-License-Identifier: {name}") for name in _NAMES | _GRANTS),
 )
 
-# Beginnings of words near which a notice is looked for. Every template has one.
-CUES = ("licenc", "licens", "permission", "redistribut", "released", "reserved")
-
 # Words that turn a notice into its opposite.
-NEGATIONS = frozenset({"never", "no", "non", "noncommercial", "not"})
+NEGATIONS = frozenset({"never", "no", "non", "not"})
 
 # Words that tell one license from another.
 LICENSE_WORDS = frozenset(
-    "affero apache bsd cc cc0 endorse gnu isc lesser mit mozilla nc nd sa".split()
+    """affero alike apache attribution bsd cc cc0 endorse gnu isc lesser mit mozilla nc nd
+    noderivatives noderivs noncommercial sa sharealike""".split()
 )

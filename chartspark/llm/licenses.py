@@ -1,16 +1,19 @@
 """License notices, found by conditional compression and confirmed by their exact wording.
 
-The words around a cue such as "licensed" form a candidate block. It is compressed with each
-template as a raw zstandard dictionary: the more bytes a template saves, the more of it the block
-repeats. The templates that save most are then aligned with the block word by word.
+A candidate block holds enough of some template's words to match it; nothing that could match is
+passed over. The block is compressed with each such template as a raw zstandard dictionary: the more
+bytes a template saves, the more of it the block repeats. The templates that save most are then
+aligned with the block word by word.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
-from functools import lru_cache, partial
+from functools import cached_property, lru_cache, partial
 from itertools import combinations_with_replacement, islice
 from typing import NamedTuple
 
@@ -18,26 +21,42 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from chartspark.llm.frames import stow, unstow
-from chartspark.llm.license_templates import CUES, LICENSE_WORDS, NEGATIONS, TEMPLATES, Template
+from chartspark.llm.license_templates import LICENSE_WORDS, NEGATIONS, TEMPLATES, Template
 from chartspark.llm.tasks import map_texts
 
 _NOTICES = """array<struct<
     license_id: string, start: int, end: int, wording: string, saved_bytes: int,
     similarity: double, missing: array<string>, added: array<string>>>"""
 _WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
-_DENIAL = re.compile(r"\b(?:not|never)[ \t]+(?:\w+[ \t]+)?\Z", re.IGNORECASE)
-_DENIAL_REACH = 40
+_IDENTIFIER = r"[a-z0-9]+(?:[.-][a-z0-9]+)*\+?"
+_TAG = re.compile(
+    rf"""(?: (?P<spdx> spdx-licen[sc]e-identifier ) | \b licen[sc]e ) : [ \t(]*
+    (?P<terms> {_IDENTIFIER} (?: [ \t)]+ (?: and | or | with ) [ \t(]+ {_IDENTIFIER} )* )""",
+    re.IGNORECASE | re.VERBOSE,
+)
+_TAG_TERM = re.compile(rf"(?:\b(?:and|or|(with))[ \t(]+)?({_IDENTIFIER})", re.IGNORECASE)
+_VERSION_RANGE = re.compile(r"(?:-only|-or-later|\+)\Z", re.IGNORECASE)
+_NEGATION = r"(?:\b(?:not|never|no\s+longer|neither|nor|cannot|formerly|previously)|n['’]t)\b"
+# A denial may be followed by an aside, but not by the end of its clause.
+_DENIED_CLAUSE = re.compile(
+    rf"{_NEGATION}(?:,[^,.]*,)?(?:(?!\b(?:and|but|only)\b|\n\W*\n|\s-\s)[^,.;:!?()–—])*\Z",
+    re.IGNORECASE,
+)
+_DENIED_OUTRIGHT = re.compile(rf"{_NEGATION}[^\w,.;:!?]*\Z", re.IGNORECASE)
+_LONGEST_CLAUSE = 400
 # Faster levels encode short blocks so unevenly that a three-word template may save nothing.
 _LEVEL = 19
 _WINNERS = 3
-_CACHED_BLOCKS = 256
+_CACHED_TAGS = 256
 
 Words = tuple[str, ...]
 
 
 class _Alignment(NamedTuple):
-    """Where a template stands, in words from the cue, and how the wording there differs."""
+    """At which words of a text a template stands, and how the wording there differs."""
 
+    license_id: str
+    saved_bytes: int
     first: int
     last: int
     matched: int
@@ -65,91 +84,137 @@ def _compressor(dictionary: bytes | None = None) -> zstandard.ZstdCompressor:
 class _Dictionary:
     """A template, ready to compress blocks with and to be aligned with them."""
 
-    def __init__(self, template: Template) -> None:
-        self.license_id = template.license_id
+    def __init__(self, template: Template, min_similarity: float) -> None:
+        self.license_id, self._min_similarity = template.license_id, min_similarity
         self.words = tuple(map(_normal, _WORD.findall(template.text)))
-        # Templates of similar length share their block and its size without a dictionary.
-        self.reach = max(16, 1 << len(self.words).bit_length())
-        self.compressor = _compressor(f" {' '.join(self.words)} ".encode())
         names = LICENSE_WORDS | NEGATIONS | set(_WORD.findall(template.license_id.lower()))
-        self._required = {word for word in self.words if word in names or word[0].isdigit()}
+        self._required = {word for word in self.words if word in names or not word.isalpha()}
+        # No matching wording is longer than `reach`, or lacks more than `spare` of the words.
+        self.reach = math.ceil(len(self.words) / min_similarity)
+        self._spare = int(len(self.words) * (1 - min_similarity) + 1e-9)
 
-    def align(self, before: Words, onward: Words) -> _Alignment | None:
-        """The best alignment that covers the cue, unless a difference changes the license."""
-        before = before[-self.reach :]
-        block, cue = before + onward[: self.reach], len(before)
-        if not self._required.issubset(block):
-            return None
+    @property
+    def cues(self) -> set[str]:
+        """Words of which every matching wording has one. Long words are taken for the rarest."""
+        pool, count = (self._required, 1) if self._required else (self.words, self._spare + 1)
+        return set(sorted(pool, key=lambda word: (-len(word), word))[:count])
+
+    @cached_property
+    def compressor(self) -> zstandard.ZstdCompressor:
+        return _compressor(_spaced(self.words))
+
+    def could_match(self, block: set[str]) -> bool:
+        return self._required <= block and sum(w not in block for w in self.words) <= self._spare
+
+    def align(self, words: Words, cue: int, saved_bytes: int) -> _Alignment | None:
+        """The best alignment that covers the cue, if it is close and means the same license."""
+        offset = max(cue - self.reach, 0)
+        block, cue = _around(words, cue, self.reach), cue - offset
         runs = SequenceMatcher(None, self.words, block, autojunk=False).get_matching_blocks()[:-1]
         spans = [
-            (2 * sum(run.size for run in runs[i : j + 1]) - (end - start), start, end)
+            (3 * matched - (end - start), matched, start, end)
             for i, j in combinations_with_replacement(range(len(runs)), 2)
             if (start := runs[i].b) <= cue < (end := runs[j].b + runs[j].size)
+            and (matched := sum(run.size for run in runs[i : j + 1]))
+            and matched / (len(self.words) + end - start - matched) >= self._min_similarity
         ]
         if not spans:
             return None
-        _, start, end = max(spans)
+        *_, start, end = max(spans)
         wording, missing, added = block[start:end], [], []
         differences = SequenceMatcher(None, self.words, wording, autojunk=False).get_opcodes()
         for change, a, b, c, d in differences:
             if change != "equal":
                 missing += self.words[a:b]
                 added += wording[c:d]
+                # A number after a name makes another name, as in MIT-0.
+                if a and c < d and wording[c][0].isdigit() and self.words[a - 1] in self._required:
+                    return None
         if self._required.intersection(missing) or (LICENSE_WORDS | NEGATIONS).intersection(added):
             return None
-        return _Alignment(start - cue, end - 1 - cue, len(wording) - len(added), missing, added)
+        place, matched = (offset + start, offset + end - 1), len(wording) - len(added)
+        found = _Alignment(self.license_id, saved_bytes, *place, matched, missing, added)
+        return found if found.similarity >= self._min_similarity else None
 
 
 class _Scanner:
-    def __init__(self, templates: Sequence[Template], cues: Words, min_similarity: float) -> None:
-        self._dictionaries = [_Dictionary(template) for template in templates]
-        self._reaches = {dictionary.reach for dictionary in self._dictionaries}
-        self._plain, self._cues, self._min_similarity = _compressor(), cues, min_similarity
-        self._best = lru_cache(_CACHED_BLOCKS)(self._best_notice)
+    def __init__(self, templates: Sequence[Template], min_similarity: float) -> None:
+        self._plain, self._by_cue = _compressor(), defaultdict(list)
+        for dictionary in (_Dictionary(template, min_similarity) for template in templates):
+            for cue in dictionary.cues:
+                self._by_cue[cue].append(dictionary)
+        self._tagged = lru_cache(_CACHED_TAGS)(self._tag_template)
 
     def __call__(self, text: str) -> list[tuple]:
-        lowered = text.lower()
-        if not any(cue in lowered for cue in self._cues):
-            return []
+        lowered = _normal(text)
+        notices = list(self._in_tags(text)) if "licens" in lowered else []
+        if not self._by_cue.keys().isdisjoint(_WORD.findall(lowered)):
+            blanked = _TAG.sub(lambda tag: "." * len(tag[0]) if tag["spdx"] else tag[0], text)
+            notices += self._in_prose(blanked)
+        return sorted(notices, key=lambda notice: notice[1])
+
+    def _in_prose(self, text: str) -> Iterator[tuple]:
         spans = [found.span() for found in _WORD.finditer(text)]
-        words = tuple(_normal(text[start:end]) for start, end in spans)
-        notices, unclaimed, reach = [], 0, max(self._reaches, default=0)
+        for found in self._winners(tuple(_normal(text[start:end]) for start, end in spans)):
+            start, end = spans[found.first][0], spans[found.last][1]
+            # A capital begins a sentence of its own, as after a heading without a full stop.
+            denial = _DENIED_OUTRIGHT if text[start : start + 2].istitle() else _DENIED_CLAUSE
+            if not denial.search(text, max(start - _LONGEST_CLAUSE, 0), start):
+                differences = found.similarity, found.missing, found.added
+                yield found.license_id, start, end, text[start:end], found.saved_bytes, *differences
+
+    def _in_tags(self, text: str) -> Iterator[tuple]:
+        for tag in _TAG.finditer(text):
+            for term in _TAG_TERM.finditer(text, *tag.span("terms")):
+                is_exception, name = term.groups()
+                known = self._tagged(_VERSION_RANGE.sub("", name))
+                if not is_exception and (known or tag["spdx"]):
+                    license_id, saved_bytes = known[:2] if known else (name, 0)
+                    yield license_id, *term.span(2), name, saved_bytes, 1.0, [], []
+
+    def _tag_template(self, name: str) -> _Alignment | None:
+        words = tuple(map(_normal, _WORD.findall(f"SPDX-License-Identifier: {name}")))
+        return next((found for found in self._winners(words) if found.merit == len(words)), None)
+
+    def _winners(self, words: Words) -> Iterator[_Alignment]:
+        claimed = set()
+        for found in sorted(self._confirmed(words), key=lambda a: (-a.merit, -a.saved_bytes)):
+            if claimed.isdisjoint(own := range(found.first, found.last + 1)):
+                claimed.update(own)
+                yield found
+
+    def _confirmed(self, words: Words) -> Iterator[_Alignment]:
+        covered = defaultdict(lambda: -1)
         for cue, word in enumerate(words):
-            if cue < unclaimed or not word.startswith(self._cues):
-                continue
-            before = words[max(unclaimed, cue - reach) : cue]
-            if best := self._best(before, words[cue : cue + reach]):
-                found, saved, license_id = best
-                start, end = spans[cue + found.first][0], spans[cue + found.last][1]
-                differences = (found.similarity, found.missing, found.added)
-                if not _DENIAL.search(text, max(start - _DENIAL_REACH, 0), start):
-                    notices.append((license_id, start, end, text[start:end], saved, *differences))
-                unclaimed = cue + found.last + 1
-        return notices
-
-    def _best_notice(self, before: Words, onward: Words) -> tuple[_Alignment, int, str] | None:
-        confirmed = (
-            (found, saved, dictionary.license_id)
-            for saved, dictionary in sorted(self._savings(before, onward), key=lambda s: -s[0])
-            if saved > 0
-            and (found := dictionary.align(before, onward))
-            and found.similarity >= self._min_similarity
-        )
-        return max(islice(confirmed, _WINNERS), key=lambda notice: notice[0].merit, default=None)
-
-    def _savings(self, before: Words, onward: Words) -> Iterator[tuple[int, _Dictionary]]:
-        blocks = {n: f" {' '.join(before[-n:] + onward[:n])} ".encode() for n in self._reaches}
-        sizes = {reach: len(self._plain.compress(block)) for reach, block in blocks.items()}
-        for dictionary in self._dictionaries:
-            packed = dictionary.compressor.compress(blocks[dictionary.reach])
-            yield sizes[dictionary.reach] - len(packed), dictionary
+            if word in self._by_cue:
+                untried = [known for known in self._by_cue[word] if covered[known] < cue]
+                ranked = sorted(self._savings(words, cue, untried), key=lambda pair: -pair[0])
+                aligned = ((known, known.align(words, cue, saved)) for saved, known in ranked)
+                for known, found in islice((pair for pair in aligned if pair[1]), _WINNERS):
+                    covered[known] = found.last
+                    yield found
+
+    def _savings(
+        self, words: Words, cue: int, dictionaries: list[_Dictionary]
+    ) -> list[tuple[int, _Dictionary]]:
+        near = {reach: set(_around(words, cue, reach)) for reach in {d.reach for d in dictionaries}}
+        if not (hopeful := [d for d in dictionaries if d.could_match(near[d.reach])]):
+            return []
+        block = _spaced(_around(words, cue, max(dictionary.reach for dictionary in hopeful)))
+        size = len(self._plain.compress(block))
+        return [(size - len(known.compressor.compress(block)), known) for known in hopeful]
+
+
+def _around(words: Words, cue: int, reach: int) -> Words:
+    return words[max(cue - reach, 0) : cue + reach]
+
+
+def _spaced(words: Words) -> bytes:
+    return f" {' '.join(words)} ".encode()
 
 
 def scan_licenses(
-    docs: DataFrame,
-    templates: Sequence[Template] = TEMPLATES,
-    cues: Sequence[str] = CUES,
-    min_similarity: float = 0.8,
+    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_similarity: float = 0.8
 ) -> DataFrame:
     """Add `notices`: every confirmed notice in the whole text, in order. Nothing is shuffled.
 
@@ -157,12 +222,12 @@ def scan_licenses(
     `saved_bytes`, the template's `missing` words, the `added` ones, and as `similarity` the share
     of all these words that match. Case, punctuation and line breaks are no differences. A notice is
     refused if it is negated or differs in a version or a license's name. Of overlapping notices,
-    that with the most matching words less differences wins, then the greater saving, then the
-    earlier template. A null or empty text has none.
+    that with the most matching words less differences wins, then the greater saving. A null or
+    empty text has none.
+
+    A tag such as `SPDX-License-Identifier: Apache-2.0 AND MIT` or `License: MIT` gives a notice for
+    each identifier that equals a template's exactly. An SPDX tag's other identifiers are reported
+    as they are written, with no saved bytes.
     """
-    cues = tuple(cue.lower() for cue in cues)
-    for template in templates:
-        if not any(word.startswith(cues) for word in _WORD.findall(template.text.lower())):
-            raise ValueError(f"A template of {template.license_id} holds none of the cues.")
-    scanner = partial(_Scanner, tuple(templates), cues, min_similarity)
+    scanner = partial(_Scanner, tuple(templates), min_similarity)
     return unstow(stow(docs, notices=map_texts("text", _NOTICES, scanner)), "notices")

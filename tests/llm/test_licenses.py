@@ -1,10 +1,10 @@
 """License notices planted in made-up prose: exact, reworded, and changed in meaning."""
 
+import random
 import textwrap
+import time
 
-import pytest
-
-from chartspark.llm import queries
+from chartspark.llm import licenses, queries
 from chartspark.llm.license_templates import TEMPLATES, Template
 from chartspark.llm.licenses import scan_licenses
 from tests.llm.support import ODD_DOCS, documents, prose
@@ -62,14 +62,68 @@ def test_tags_in_source_files_are_notices(spark):
     tags = ["LGPL-2.1-or-later", "GPL-2.0-only", "CC-BY-NC-SA-4.0", "Apache-1.1", "Zlib"]
     texts = [f"/* SPDX-License-Identifier: {tag} */\nint main(void);" for tag in tags]
     found = [[notice["license_id"] for notice in notices] for notices in notices_in(spark, texts)]
-    assert found == [["LGPL-2.1"], ["GPL-2.0"], ["CC-BY-NC-SA-4.0"], [], []]
-
-
-def test_templates_and_cues_are_the_callers(spark):
-    own = [Template("Postcard", "Anyone who mails us a postcard may keep this program.")]
-    with pytest.raises(ValueError, match="none of the cues"):
-        notices_in(spark, [], templates=own)
-    ((notice,),) = notices_in(spark, [own[0].text], templates=own, cues=["Postcard"])
+    assert found == [["LGPL-2.1"], ["GPL-2.0"], ["CC-BY-NC-SA-4.0"], ["Apache-1.1"], ["Zlib"]]
+
+
+def test_expressions_denials_and_short_forms_name_the_right_licenses(spark):
+    commons = "licensed under a Creative Commons Attribution-{} 4.0 International License"
+    cases = {
+        "SPDX-License-Identifier: Apache-2.0 AND CC-BY-NC-4.0": ["Apache-2.0", "CC-BY-NC-4.0"],
+        "SPDX-License-Identifier: (GPL-2.0+ WITH Linux-syscall-note) OR MIT": ["GPL-2.0", "MIT"],
+        "SPDX-License-Identifier: MIT-0": ["MIT-0"],
+        "SPDX-License-Identifier: BSD-3-Clause-No-Nuclear": ["BSD-3-Clause-No-Nuclear"],
+        "Licensed under the MIT-0 License.": [],
+        "This isn't licensed under the MIT License.": [],
+        "It is no longer licensed under the MIT License.": [],
+        "# It is not\n# licensed under the MIT License.": [],
+        "It is not, and never was, in any way licensed under the MIT License.": [],
+        "It is not for sale but licensed under the MIT License.": ["MIT"],
+        "Do not copy\nAll rights reserved": ["LicenseRef-All-Rights-Reserved"],
+        commons.format("NonCommercial"): ["CC-BY-NC-4.0"],
+        commons.format("Non-Commercial"): [],
+        "Licensed under the GPLv3.": ["GPL-3.0"],
+        "License: MIT": ["MIT"],
+        "License: ask us. MIT students need no license.": [],
+        "Distributed under CC BY-NC 4.0": ["CC-BY-NC-4.0"],
+        "Shared under CC BY-NC 4.0": ["CC-BY-NC-4.0"],
+    }
+    found = ([n["license_id"] for n in notices] for notices in notices_in(spark, cases))
+    assert dict(zip(cases, found)) == cases
+
+
+def test_the_search_finds_what_aligning_every_template_everywhere_finds():
+    class Exhaustive(licenses._Scanner):
+        def _confirmed(self, words):
+            possible = (known for known in every if known._required <= set(words))
+            aligned = (known.align(words, at, 0) for known in possible for at in range(len(words)))
+            return filter(None, aligned)
+
+    every = [licenses._Dictionary(template, 0.8) for template in TEMPLATES]
+    scanners, draw = (licenses._Scanner(TEMPLATES, 0.8), Exhaustive([], 0.8)), random.Random(0)
+    confirmed = 0
+    for template in every:
+        words = list(template.words)
+        for at in draw.sample(range(len(words)), draw.randint(0, len(words) // 8 + 1)):
+            words[at] = draw.choice(["", "other", f"{words[at]} more"])
+        text = tuple(" ".join(["kalo", *words, "mine"]).split())
+        fast, slow = ([(a.license_id, a.merit) for a in one._winners(text)] for one in scanners)
+        assert fast == slow
+        confirmed += len(slow)
+    assert len(every) / 2 < confirmed < len(every)
+
+
+def test_a_megabyte_of_distinct_cues_takes_seconds():
+    scanner, draw = licenses._Scanner(TEMPLATES, 0.8), random.Random(0)
+    text = " ".join(f"{cue} w{n}" for n, cue in enumerate(draw.choices([*scanner._by_cue], k=70_000)))
+    started = time.process_time()
+    assert scanner(text) == []
+    assert len(text) > 10**6
+    assert time.process_time() - started < 20
+
+
+def test_a_callers_template_needs_no_cue(spark):
+    own = [Template("Postcard", "Anyone who mails us a picture may keep this program.")]
+    ((notice,),) = notices_in(spark, [own[0].text.replace("picture ", "")], templates=own)
     assert notice["license_id"] == "Postcard"
 
 
