@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from itertools import count, pairwise
+from itertools import compress, count, pairwise
 
 import numpy as np
 import pandas as pd
@@ -13,6 +14,9 @@ from sentencepiece import SentencePieceProcessor
 # The piece, and the word, that ends every text.
 END = b""
 
+# A longer word goes through the recursion alone, in sections of this many bytes.
+_SECTION_BYTES = 1 << 12
+
 
 class Vocabulary:
     """A unigram distribution over pieces of UTF-8, in which a space begins a word.
@@ -50,7 +54,7 @@ class PieceTrie:
     """Finds the pieces that start at every byte of many words at once."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self.log_weights = vocabulary.log_weights
+        self.log_weights, self.longest = vocabulary.log_weights, max(map(len, vocabulary.pieces))
         # A piece's node has the piece's own number, and the end, which comes first, is the root.
         nodes = {piece: number for number, piece in enumerate(vocabulary.pieces)}
         for piece in vocabulary.pieces:
@@ -107,3 +111,68 @@ class Lattice:
             np.logaddexp.at(backward, start, onward)
             np.add.at(counts, piece, np.exp(self._forward[start] + onward))
         return counts
+
+
+class LongLattice:
+    """The lattice of one word of any length, of which one section at a time is in memory.
+
+    A section hands on the forward values of the few positions beyond it that its pieces reach.
+    """
+
+    def __init__(self, trie: PieceTrie, word: bytes) -> None:
+        self._trie, self._data, self._entries = trie, np.frombuffer(b" " + word, np.uint8), {}
+        carried = np.zeros(1)
+        for first in range(0, len(self._data), _SECTION_BYTES):
+            self._entries[first] = carried
+            size, _, forward = self._section(first)
+            carried = np.array(forward[size:])
+        self.log_marginal = carried[0]
+
+    def expected_counts(self) -> np.ndarray:
+        counts, carried = np.zeros(len(self._trie.log_weights)), [-self.log_marginal]
+        for first in reversed(self._entries):
+            size, (starts, ends, pieces), forward = self._section(first)
+            weights, backward = self._trie.log_weights[pieces], [-math.inf] * size + carried
+            _spread(backward, ends[::-1], starts[::-1], weights[::-1])
+            chances = np.exp(np.take(forward, starts) + weights + np.take(backward, ends))
+            np.add.at(counts, pieces, chances)
+            carried = backward[: self._trie.longest]
+        return counts
+
+    def _section(self, first: int) -> tuple[int, np.ndarray, list[float]]:
+        """A section's size, the pieces that start in it and its forward values, all from its start."""
+        data = self._data[first:]
+        size = min(_SECTION_BYTES, len(data))
+        edges = self._trie.matches(data, np.arange(size), np.full(size, len(data)))
+        starts, ends, pieces = edges = edges[:, np.argsort(edges[0], kind="stable")]
+        forward = self._entries[first].tolist()
+        forward += [-math.inf] * (size + self._trie.longest - len(forward))
+        _spread(forward, starts, ends, self._trie.log_weights[pieces])
+        return size, edges, forward
+
+
+def _spread(sums: list[float], *edges: np.ndarray) -> None:
+    """Along each edge in turn, add the source's sum times the weight to the target's, in logs."""
+    for source, target, weight in zip(*(column.tolist() for column in edges)):
+        new, old = sums[source] + weight, sums[target]
+        sums[target] = (new if new > old else old) + math.log1p(math.exp(-abs(new - old)))
+
+
+def log_marginals(trie: PieceTrie, words: Sequence[bytes]) -> np.ndarray:
+    """Each word's log probability over all its segmentations, however long it is."""
+    long = np.fromiter(map(len, words), np.int64) > _SECTION_BYTES
+    marginals = np.empty(len(words))
+    marginals[long] = [LongLattice(trie, word).log_marginal for word in compress(words, long)]
+    if not long.all():
+        marginals[~long] = Lattice(trie, list(compress(words, ~long))).log_marginals
+    return marginals
+
+
+def expected_counts(trie: PieceTrie, words: Sequence[bytes], times: np.ndarray) -> np.ndarray:
+    """How often each piece is used in words that occur so many `times`, however long they are."""
+    long = np.fromiter(map(len, words), np.int64) > _SECTION_BYTES
+    each_long = (LongLattice(trie, word).expected_counts() for word in compress(words, long))
+    counts = sum(map(np.multiply, each_long, times[long]))
+    if not long.all():
+        counts += Lattice(trie, list(compress(words, ~long))).expected_counts(times[~long])
+    return counts

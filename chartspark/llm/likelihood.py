@@ -18,15 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartspark.llm.frames import stow, unstow
-from chartspark.llm.lattice import END, Lattice, PieceTrie, Vocabulary
+from chartspark.llm.lattice import END, PieceTrie, Vocabulary, expected_counts, log_marginals
 from chartspark.llm.tasks import Batches, array_of, by_weight, map_texts
 from chartspark.llm.words import spaced_words
 from chartspark.workspace import materialize
 
 _WORDS_HELD = 500_000
 _LATTICE_BYTES = 1 << 17
-_LONGEST_COMMON_WORD = 32
-_SUMS = ("n_known", "base_score", "score")
+_USUAL_WORD_BYTES = 32
 
 
 def count_words(docs: DataFrame, training: Column) -> DataFrame:
@@ -73,18 +72,18 @@ def adapt_vocabulary(vocabulary: Vocabulary, words: DataFrame) -> Vocabulary:
     observation per piece. Without training words they stay as they are.
     """
 
-    def expected_counts(batches: Batches) -> Batches:
+    def count_pieces(batches: Batches) -> Batches:
         trie, used = PieceTrie(vocabulary), np.zeros(len(vocabulary.pieces))
         for batch in batches:
             rows = zip(batch["word"].to_pylist(), batch["count"].to_pylist())
             for part in by_weight(rows, lambda row: len(row[0]), _LATTICE_BYTES):
                 spellings, counts = zip(*part)
-                used += Lattice(trie, spellings).expected_counts(np.array(counts))
+                used += expected_counts(trie, spellings, np.array(counts))
         yield pa.record_batch({"piece": np.flatnonzero(used), "used": used[used > 0]})
 
     totals = (
         words.where(F.col("count") > 0)
-        .mapInArrow(expected_counts, "piece long, used double")
+        .mapInArrow(count_pieces, "piece long, used double")
         .groupBy("piece")
         .agg(F.sum("used").alias("used"))
         .toArrow()
@@ -106,24 +105,30 @@ def score_documents(
     Also adds a baseline from the rows where `training` is true, by default all: `n_tokens`, the
     words and the end; `n_known`, those seen in training; `train_tokens`; and `base_score`, the
     log10 probability under their counts with one half added to each. With `adapt`, the piece
-    weights are first fitted to those rows too. A null or blank text is the end alone.
+    weights are first fitted to those rows too, and `unadapted_score` is the score under the given
+    ones. A null or blank text is the end alone, and a word of any length takes bounded memory.
 
     Words that make up at least one in `max_common_words` tokens, and so cannot be more than that
-    many, are looked up inside the scan. All others, none of them a hot key, are joined.
+    many, are looked up inside the scan; a long one must be that much more frequent, which also
+    bounds their bytes. All others, none of them a hot key, are joined.
     """
     words = materialize(count_words(docs, F.lit(True) if training is None else training), "words")
     totals = words.agg(F.sum("uses"), F.sum("count"), F.count_if(words["count"] > 0))
     tokens, train_tokens, train_words = totals.fillna(0).first()
-    vocabulary = adapt_vocabulary(vocabulary, words) if adapt else vocabulary
+    models = {"score": vocabulary}
+    if adapt:
+        models = {"score": adapt_vocabulary(vocabulary, words), "unadapted_score": vocabulary}
+    summed = ("n_known", "base_score", *models)
     smoothed = (words["count"] + 0.5) / (train_tokens + 0.5 * (train_words + 1))
-    is_common = words["uses"] >= max(2, tokens / max_common_words)
+    bulk = F.greatest(F.length("word") / _USUAL_WORD_BYTES, F.lit(1))
+    is_common = words["uses"] >= bulk * max(2, tokens / max_common_words)
     scored_words = materialize(
         words.select(
             "word",
-            (is_common & (F.length("word") <= _LONGEST_COMMON_WORD)).alias("common"),
+            is_common.alias("common"),
             (words["count"] > 0).cast("long").alias("n_known"),
             F.log10(smoothed).alias("base_score"),
-            _log10_marginal(vocabulary)("word").alias("score"),
+            *(_log10_marginal(model)("word").alias(name) for name, model in models.items()),
         ),
         "word-scores",
     )
@@ -131,7 +136,7 @@ def score_documents(
     split = map_texts(
         "text",
         "n_tokens long, sums array<double>, rare array<struct<word: binary, times: int>>",
-        partial(_common_word_sums, scored_words.where("common").toArrow()),
+        partial(_common_word_sums, scored_words.where("common").drop("common").toArrow()),
     )
     rows = stow(docs, "text", split=split).select("row", "split.*")
     rows = materialize(rows.withColumn("serial", F.monotonically_increasing_id()), "rare-words")
@@ -139,14 +144,14 @@ def score_documents(
         rows.select("serial", F.inline("rare"))
         .join(scored_words.where(~F.col("common")), "word")
         .groupBy("serial")
-        .agg(*(F.sum(F.col("times") * F.col(name)).alias(name) for name in _SUMS))
+        .agg(*(F.sum(F.col("times") * F.col(name)).alias(name) for name in summed))
     )
-    sums = {name: F.col("sums")[i] + F.coalesce(name, F.lit(0)) for i, name in enumerate(_SUMS)}
+    sums = {name: F.col("sums")[i] + F.coalesce(name, F.lit(0)) for i, name in enumerate(summed)}
     sums["n_known"] = sums["n_known"].cast("long")
     scored = rows.join(rare_sums, "serial", "left").withColumns(
         {**sums, "train_tokens": F.lit(train_tokens).cast("long")}
     )
-    return unstow(scored, "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    return unstow(scored, "n_tokens", "n_known", "train_tokens", "base_score", *models)
 
 
 def _log10_marginal(vocabulary: Vocabulary) -> Callable[[str], Column]:
@@ -155,14 +160,14 @@ def _log10_marginal(vocabulary: Vocabulary) -> Callable[[str], Column]:
         trie = PieceTrie(vocabulary)
         for batch in batches:
             for part in by_weight(batch.to_pylist(), len, _LATTICE_BYTES):
-                yield pa.array(Lattice(trie, part).log_marginals / math.log(10))
+                yield pa.array(log_marginals(trie, part) / math.log(10))
 
     return log10_marginal
 
 
 def _common_word_sums(common: pa.Table) -> Callable[[str], tuple]:
     places = {word: place for place, word in enumerate(common["word"].to_pylist())}
-    values = np.column_stack([array_of(common[name]) for name in _SUMS])
+    values = np.column_stack([array_of(column) for column in common.columns[1:]])
 
     def split(text: str) -> tuple:
         tokens = [*spaced_words(text), END]

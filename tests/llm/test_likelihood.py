@@ -2,6 +2,7 @@
 
 import math
 import os
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -9,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from chartspark.llm import likelihood, queries
+from chartspark.llm import lattice, likelihood, queries
 from chartspark.llm.lattice import END, Lattice, PieceTrie, Vocabulary
 from tests.llm.support import ODD_DOCS, SYLLABLES, documents, prose, spaced_words
 from tests.support import dicts, stored
@@ -53,15 +54,35 @@ def plain_baseline(rows, is_training):
 def test_marginals_and_expected_counts_equal_listing_every_segmentation():
     spellings = [word.encode() for word in ("kalomi", "aka", "é漢", "xxxxxxx", "k")]
     times = np.arange(1, len(spellings) + 2)
-    lattice = Lattice(PieceTrie(VOCABULARY), [*spellings, END])
+    whole = Lattice(PieceTrie(VOCABULARY), [*spellings, END])
     expected = Counter({END: times[-1]})
-    for word, count, marginal in zip(spellings, times, np.exp(lattice.log_marginals)):
+    for word, count, marginal in zip(spellings, times, np.exp(whole.log_marginals)):
         ways = list(segmentations(b" " + word))
         assert marginal == pytest.approx(sum(map(chance, ways)), rel=1e-9, abs=0)
         for way in ways:
             for piece in way:
                 expected[piece] += count * chance(way) / marginal
-    assert lattice.expected_counts(times) == pytest.approx([expected[p] for p in VOCABULARY.pieces])
+    assert whole.expected_counts(times) == pytest.approx([expected[p] for p in VOCABULARY.pieces])
+
+
+@pytest.mark.parametrize("section_bytes", [3, 7, 64])
+def test_a_word_in_sections_gets_the_values_of_the_whole_lattice(monkeypatch, section_bytes):
+    monkeypatch.setattr(lattice, "_SECTION_BYTES", section_bytes)
+    spellings = [b"x" * 127, b"ka", END, prose(1).replace(" ", "").encode(), b"kalomi" * 11]
+    trie, times = PieceTrie(VOCABULARY), np.arange(1, 6)
+    whole, counts = Lattice(trie, spellings), lattice.expected_counts(trie, spellings, times)
+    assert lattice.log_marginals(trie, spellings) == pytest.approx(whole.log_marginals)
+    assert counts == pytest.approx(whole.expected_counts(times))
+
+
+def test_a_longer_word_takes_hardly_more_memory_than_its_bytes():
+    trie, peaks = PieceTrie(VOCABULARY), []
+    for word in (b"kalo" * 5000, b"kalo" * 30_000):
+        tracemalloc.start()
+        lattice.log_marginals(trie, [word])
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] - peaks[0] < 3 * 100_000
 
 
 @pytest.mark.parametrize("max_common_words", [1, 200, 10**6])
@@ -82,7 +103,8 @@ def test_adapting_raises_the_likelihood_of_held_out_text(spark):
         likelihood.score_documents(docs, VOCABULARY, training, adapt).where(~training)
         for adapt in (False, True)
     )
-    assert after.agg(F.sum("score")).first()[0] > before.agg(F.sum("score")).first()[0]
+    adapted, unadapted = after.agg(F.sum("score"), F.sum("unadapted_score")).first()
+    assert adapted > unadapted == pytest.approx(before.agg(F.sum("score")).first()[0])
 
 
 def test_merge_ranks_become_a_distribution_that_spells_anything():
