@@ -71,9 +71,10 @@ def _held_out(label: str) -> Column:
     return {"quality": _in_fold(1, 3), "toxic": _in_fold(0, 5)}[label]
 
 
-def _examples(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
+def _examples(spark: SparkSession, data_dir: str, label: str, per_class: int = 5000) -> DataFrame:
     labels = read(spark, data_dir, "labels").select("doc_id", F.col(label).alias("label"))
-    return labelled_examples(read(spark, data_dir, "documents"), labels.where(~_held_out(label)))
+    docs = read(spark, data_dir, "documents")
+    return labelled_examples(docs, labels.where(~_held_out(label)), per_class)
 
 
 def _predictions(scored: DataFrame, label: str, *more: str) -> DataFrame:
@@ -83,7 +84,7 @@ def _predictions(scored: DataFrame, label: str, *more: str) -> DataFrame:
 
 def with_toxicity(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Score any `docs` with the toxicity models that the folder's labelled documents teach."""
-    model = toxicity.fit_toxicity(_examples(spark, data_dir, "toxic"))
+    model = toxicity.fit_toxicity(_examples(spark, data_dir, "toxic", toxicity.EXAMPLES_PER_CLASS))
     return toxicity.score_toxicity(docs, model)
 
 
@@ -91,7 +92,7 @@ def with_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     """Grade any `docs` with the ranker that the folder's labelled documents teach."""
     examples = _examples(spark, data_dir, "quality")
     ranker = quality.fit_ranker(examples, quality.preferences_from_labels(examples))
-    return quality.grade(docs, ranker, examples=examples)
+    return quality.grade(docs, quality.calibrate(ranker, examples))
 
 
 def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -109,10 +110,13 @@ def warc_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     folder = out_dir or intermediate_folder(spark, "warc")
     logger.info("Archives and their logs go to %s", folder)
-    warc.write_archives(spread(read(spark, data_dir, "pages"), "page_id"), f"{folder}/archives")
+    pages = spread(read(spark, data_dir, "pages"), "page_id")
+    written = warc.write_archives(pages, f"{folder}/archives")
     spans = warc.read_archives(spark, f"{folder}/archives")
     entries = save(warc.catalog(spans), f"{folder}/catalog")
     save(warc.quarantined(entries), f"{folder}/quarantine")
+    if (found := entries.where(F.isnull("damage")).count()) != written:
+        raise OSError(f"Wrote {written} records but read {found}. See {folder}/quarantine.")
     return warc.resolve_revisits(entries).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )

@@ -1,20 +1,18 @@
 """Toxicity from two interpolated Kneser-Ney bigram models, one of toxic and one of ordinary text.
 
 Two models trained apart disagree by chance on every rare word, which drowns the few words that
-matter. Here a class keeps its own discounted count only for a *telling* word or word pair, one
-whose use clearly differs between the classes. All other counts, and the discounts, are pooled in
-a backoff distribution that both models share, where they cancel out of the comparison.
-
-Words that are too rare to tell alone may do so together, like the forms of one insult. Rare words
-with such a telling *stem* count as one word, and so do unseen ones.
+matter. So the classes share backoff counts. Of every n-gram's count each class keeps a part, which
+grows with the evidence that the n-gram marks one class. The rest is pooled and dealt back in the
+proportion of the next lower order: a word pair's as its word's count, a word's as that of all words
+with its *stem*, and a stem's as all text. No n-gram is left out. Each class's counts then go
+through the usual absolute discounting, with continuation counts for single words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
 from dataclasses import dataclass
-from functools import partial, reduce
-from operator import add
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -22,29 +20,30 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartspark.llm.frames import with_fields
-from chartspark.llm.tasks import Batches, array_of, by_weight, map_texts
+from chartspark.llm.frames import logistic, with_fields
+from chartspark.llm.tasks import Batches, array_of, by_weight, map_texts, whole_text
 from chartspark.llm.words import Terms
 from chartspark.operators.joins import lookup
 from chartspark.workspace import materialize
 
+# The sample bounds the model, which every task gets: some 25 MB for documents of 500 words.
+EXAMPLES_PER_CLASS = 1500
+
 # In the order of their labels.
 _CLASSES = ("ordinary", "toxic")
-_COUNTS = (*_CLASSES, "ordinary_docs", "toxic_docs")
-# Stands before the first word of a text and after the last.
-_BOUNDARY = 0
 _STEM_LETTERS = 5
-# A token's upper half is the hash of its stem. With the lower half zero, it is that stem's token.
+# A token's upper half is the hash of its stem. With the lower half zero, it stands for any unseen
+# word of that stem, and with both for one of an unseen stem.
 _STEM_HALF = -(1 << 32)
-_RARE_BELOW_DOCS = 5
-# The words of one text are not independent witnesses, so a stem needs more evidence than a word.
-_STEM_EVIDENCE_FACTOR = 3
+_UNKNOWN = 0
+# Stands before the first word of a text and after the last.
+_BOUNDARY = -1
 _ROWS_PER_BATCH = 1 << 17
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Both models, a column each. The last row of every table serves what its index lacks."""
+    """Both models, a column each. The last row of `pair_mass` serves the pairs never seen."""
 
     words: pd.Index
     continuation: np.ndarray
@@ -53,30 +52,28 @@ class ToxicityModel:
     pair_mass: np.ndarray
 
     def probabilities(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """The chance of each word after its context, both given as places in `words` or -1."""
-        pairs = self.pairs.get_indexer(_pair_keys(contexts, words))
-        return self.pair_mass[pairs] + self.backoff[contexts] * self.continuation[words]
+        """The chance of each word after its context, both given as places in `words`."""
+        tokens = self.words.to_numpy()
+        pairs = self.pairs.get_indexer((tokens[contexts] << 1) ^ tokens[words])
+        backed_off = self.backoff.take(contexts, 0) * self.continuation.take(words, 0)
+        return self.pair_mass.take(pairs, 0) + backed_off
 
     def log_likelihoods(self, terms: np.ndarray) -> np.ndarray:
         """The mean natural log probability per token, the end included, under each model."""
-        tokens = np.concatenate([terms, [_BOUNDARY]])
-        found = self.words.get_indexer(np.concatenate([tokens, tokens & _STEM_HALF]))
-        own, of_stem = found.reshape(2, -1)
-        places = np.where(own < 0, of_stem, own)
-        return np.log(self.probabilities(np.roll(places, 1), places)).mean(axis=0)
+        tokens = np.concatenate([[_BOUNDARY], terms, [_BOUNDARY]])
+        places = self.words.get_indexer(tokens)
+        of_stem = self.words.get_indexer(tokens[places < 0] & _STEM_HALF)
+        places[places < 0] = np.where(of_stem < 0, self.words.get_loc(_UNKNOWN), of_stem)
+        return np.log(self.probabilities(places[:-1], places[1:])).mean(axis=0, dtype=np.float64)
 
 
 def _tokens(terms: Terms, text: str) -> np.ndarray:
     words, stems = terms.with_stems(text, _STEM_LETTERS)
-    return (stems & _STEM_HALF) | (words & ~_STEM_HALF)
-
-
-def _pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return ((contexts + 1) << 32) + words + 1
+    return (stems & _STEM_HALF) | (words & ~_STEM_HALF) | 1
 
 
 def score_toxicity(
-    docs: DataFrame, model: ToxicityModel, margin: float = 0.01, sharpness: float = 100.0
+    docs: DataFrame, model: ToxicityModel, margin: float = 0.005, sharpness: float = 100.0
 ) -> DataFrame:
     """Add `ordinary_loglik` and `toxic_loglik`, both per token, a `score` and the verdict `toxic`.
 
@@ -96,149 +93,93 @@ def score_toxicity(
 
 
 def fit_toxicity(
-    examples: DataFrame,
-    discount: float = 0.75,
-    min_evidence: float = 10.83,
-    min_ratio: float = 4.0,
-    max_entries: int = 200_000,
+    examples: DataFrame, discount: float = 0.75, marker_odds: float = 20.0, doubt: float = 9.0
 ) -> ToxicityModel:
-    """Count the n-grams of `examples`, which have `text` and `label`: 1 for toxic, else 0.
+    """Count all n-grams of a bounded sample, which has `text` and `label`: 1 for toxic, else 0.
 
-    A word pair counts once per distinct word before it, so copies and repeated lines count once.
-    An expression is telling if the G statistic of the documents that use it reaches `min_evidence`
-    and one class uses it `min_ratio` times as often. The model holds at most `max_entries` words
-    and as many pairs; what is left out backs off. If a class has no example, nothing is telling,
-    the models are equal and no text is toxic.
+    A word pair counts once per class and distinct word before it, so copies count once. The part of
+    a count that stays with the classes is the posterior chance that the n-gram is a marker, which
+    one class uses `marker_odds` times as often as the lower order says, against prior log odds of
+    minus `doubt`. If a class has no example, the models are equal and no text is toxic.
     """
     pairs = materialize(_pair_counts(examples), "word-pairs")
-    words = materialize(_continuation_counts(pairs), "continuations")
-    documents = examples.agg(*(F.count_if(_in_class(name)) for name in _CLASSES)).first()
-    word_totals, debuts = _totals(words)
-    uses = F.col("ordinary") + F.col("toxic")
-
-    def telling(totals: Sequence[int], witnesses: Sequence[int], evidence: float) -> Column:
-        rates = [F.col(name) / max(total, 1) for name, total in zip(_CLASSES, totals)]
-        is_lopsided = F.greatest(*rates) >= min_ratio * F.least(*rates)
-        return (_g_statistic(witnesses) >= evidence) & is_lopsided & F.lit(all(witnesses))
-
-    words = words.withColumn("telling", telling(word_totals, documents, min_evidence))
-    stem_tells = telling(word_totals, debuts, _STEM_EVIDENCE_FACTOR * min_evidence)
-    vocabulary = (
-        _pool_rare_words(words, stem_tells)
-        .where(F.col("telling") | (uses > 1) | (F.col("word") == _BOUNDARY))
-        .orderBy(F.desc("telling"), F.desc(uses), "word")
-        .limit(max_entries)
-    )
-    expressions = pairs.where(telling(_totals(pairs)[0], documents, min_evidence))
-    expressions = expressions.orderBy(F.desc(uses), "context", "word").limit(max_entries)
-    contexts = (
-        pairs.join(F.broadcast(expressions), "context", "left_semi")
-        .groupBy("context")
-        .agg(*(F.sum(name).alias(f"{name}_total") for name in _CLASSES))
+    uses, toxic_uses, word = F.col("uses"), F.col("toxic_uses"), F.col("word")
+    (overall,) = pairs.agg(F.sum(toxic_uses) / F.sum(uses)).first()
+    if overall in (None, 0, 1):
+        overall, doubt = 0.5, math.inf
+
+    def with_share(counts: DataFrame, lower_order: Column) -> DataFrame:
+        evidence = (
+            toxic_uses * math.log(odds) - uses * F.log1p(lower_order * (odds - 1))
+            for odds in (marker_odds, 1 / marker_odds)
+        )
+        kept = logistic(F.greatest(*evidence) - doubt) * uses / (uses + 1)
+        return counts.withColumn("share", kept * toxic_uses / uses + (1 - kept) * lower_order)
+
+    def over(counts: DataFrame, lower_order: DataFrame, key: str) -> DataFrame:
+        return with_share(lookup(counts, lower_order.select(key, "share"), [key]), F.col("share"))
+
+    words = pairs.groupBy(word, word.bitwiseAND(_STEM_HALF).alias("stem")).agg(
+        F.count("*").alias("uses"), F.sum(toxic_uses / uses).alias("toxic_uses")
     )
-    expressions = contexts.join(F.broadcast(expressions), "context")
-    return _smooth(vocabulary.toArrow(), np.array(word_totals), expressions.toArrow(), discount)
-
-
-def _in_class(name: str) -> Column:
-    return F.col("label") == _CLASSES.index(name)
+    stems = words.groupBy("stem").sum("uses", "toxic_uses").toDF("stem", "uses", "toxic_uses")
+    words = materialize(over(words, with_share(stems, F.lit(overall)), "stem"), "words")
+    return _discounted(words, materialize(over(pairs, words, "word"), "pairs"), discount)
 
 
 def _pair_counts(examples: DataFrame) -> DataFrame:
-    """Per pair and class: its count, its documents, and those in which it introduces its word."""
-    counts = (
-        F.count_if(_in_class(name) & (F.col("debut") >= debut)).alias(name + suffix)
-        for debut, suffix in enumerate(("", "_docs", "_word_docs"))
-        for name in _CLASSES
-    )
     return (
-        examples.select("label", F.make_valid_utf8("text").alias("text"))
-        .mapInArrow(_trigrams, "label int, before long, context long, word long, debut int")
-        .groupBy("label", "before", "context", "word")
-        .agg(F.max("debut").alias("debut"))
+        examples.select("label", whole_text("text").alias("text"))
+        .mapInArrow(_trigrams, "label int, before long, context long, word long")
+        .distinct()
         .groupBy("context", "word")
-        .agg(*counts)
-    )
-
-
-def _continuation_counts(pairs: DataFrame) -> DataFrame:
-    """Per word and class: how many different words it follows, and in how many documents it is."""
-    return pairs.groupBy("word").agg(
-        *(F.count_if(F.col(name) > 0).alias(name) for name in _CLASSES),
-        *(F.sum(f"{name}_word_docs").alias(f"{name}_docs") for name in _CLASSES),
+        .agg(F.count("*").alias("uses"), F.count_if(F.col("label") == 1).alias("toxic_uses"))
     )
 
 
 def _trigrams(batches: Batches) -> Batches:
-    """Every trigram. `debut` is 2 where a text first uses the word, 1 where first the pair."""
     terms_of = Terms()
 
-    def of_text(label: int, text: str | None) -> pa.RecordBatch:
-        tokens = np.concatenate([[_BOUNDARY] * 2, _tokens(terms_of, text or ""), [_BOUNDARY]])
-        places = pd.factorize(tokens)[0]
-        debut = np.zeros(len(tokens) - 2, np.int32)
-        debut[np.unique(_pair_keys(places[1:-1], places[2:]), return_index=True)[1]] = 1
-        debut[np.unique(places[2:], return_index=True)[1]] = 2
-        columns = [np.full_like(debut, label), tokens[:-2], tokens[1:-1], tokens[2:], debut]
-        return pa.record_batch(columns, ["label", "before", "context", "word", "debut"])
+    def of_text(label: int, text: str) -> pa.RecordBatch:
+        tokens = np.concatenate([[_BOUNDARY] * 2, _tokens(terms_of, text), [_BOUNDARY]])
+        columns = [np.full(len(tokens) - 2, label, np.int32), tokens[:-2], tokens[1:-1], tokens[2:]]
+        return pa.record_batch(columns, ["label", "before", "context", "word"])
 
     for batch in batches:
         texts = map(of_text, batch["label"].to_pylist(), batch["text"].to_pylist())
         yield from map(pa.concat_batches, by_weight(texts, len, _ROWS_PER_BATCH))
 
 
-def _totals(counts: DataFrame) -> tuple[Sequence[int], Sequence[int]]:
-    """Each class's summed counts, and its summed numbers of documents."""
-    totals = counts.agg(*(F.sum(name).alias(name) for name in _COUNTS)).fillna(0).first()
-    return totals[: len(_CLASSES)], totals[len(_CLASSES) :]
-
-
-def _pool_rare_words(words: DataFrame, stem_tells: Column) -> DataFrame:
-    """Replace the rare words of each stem that tells by one word with their summed counts."""
-    is_rare = ~F.col("telling") & (F.col("ordinary_docs") + F.col("toxic_docs") < _RARE_BELOW_DOCS)
-    rare = words.where(is_rare).withColumn("stem", F.col("word").bitwiseAND(_STEM_HALF))
-    stems = (
-        rare.groupBy("stem")
-        .agg(*(F.sum(name).alias(name) for name in _COUNTS), F.lit(True).alias("telling"))
-        .where(stem_tells)
-    )
-    others = lookup(rare, stems, ["stem"], "left_anti").drop("stem").union(words.where(~is_rare))
-    return others.unionByName(stems.withColumnRenamed("stem", "word"))
-
-
-def _g_statistic(documents: Sequence[int]) -> Column:
-    """How strongly using an expression depends on the class, given each class's documents."""
-    using = [F.col(f"{name}_docs") for name in _CLASSES]
-    lacking = [size - used for size, used in zip(documents, using)]
-    terms = (
-        F.when(cell > 0, cell * F.log(cell / reduce(add, row) * (sum(documents) / max(size, 1))))
-        for row in (using, lacking)
-        for cell, size in zip(row, documents)
-    )
-    return 2 * reduce(add, (term.otherwise(0.0) for term in terms))
-
+def _discounted(words: DataFrame, pairs: DataFrame, discount: float) -> ToxicityModel:
+    """Kneser-Ney's formulas over each class's part of the `uses`, of which `share` is the toxic.
 
-def _smooth(
-    vocabulary: pa.Table, word_totals: np.ndarray, expressions: pa.Table, discount: float
-) -> ToxicityModel:
-    def per_class(table: pa.Table, suffix: str = "") -> np.ndarray:
-        return np.column_stack([array_of(table[name + suffix]) for name in _CLASSES])
-
-    def with_last(rows: np.ndarray, last: np.ndarray | float = 0.0) -> np.ndarray:
-        return np.vstack([rows, np.broadcast_to(last, len(_CLASSES))])
-
-    words, counts = pd.Index(array_of(vocabulary["word"])), per_class(vocabulary)
-    own = with_last(np.maximum(counts - discount, 0) * array_of(vocabulary["telling"])[:, None])
-    given_up = with_last(counts, word_totals - counts.sum(axis=0) + 1) - own
-    shared = given_up.sum(axis=1, keepdims=True) / given_up.sum()
-    continuation = (own + given_up.sum(axis=0) * shared) / (word_totals + 1)
-
-    expressions = expressions.sort_by([("context", "ascending"), ("word", "ascending")])
-    context, word = (words.get_indexer(array_of(expressions[name])) for name in ("context", "word"))
-    held = (context >= 0) & (word >= 0)
-    discounted = np.maximum(per_class(expressions) - discount, 0)
-    mass = (discounted / np.maximum(per_class(expressions, "_total"), 1))[held]
-    backoff = np.ones_like(continuation)
-    np.subtract.at(backoff, context[held], mass)
-    pairs = pd.Index(_pair_keys(context[held], word[held]))
-    return ToxicityModel(words, continuation, backoff, pairs, with_last(mass))
+    Half of what a word's discount frees goes to unseen words of its stem, and half to all others.
+    """
+    uses, parts = F.col("uses"), dict(zip(_CLASSES, (1 - F.col("share"), F.col("share"))))
+
+    def weighed(rows: DataFrame, key: Column, weight: Column | float) -> DataFrame:
+        return rows.select(key.alias("key"), *((weight * parts[c]).alias(c) for c in _CLASSES))
+
+    def collected(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        key, *values = rows.columns
+        table = rows.select(key, *(F.col(name).cast("float") for name in values)).toArrow()
+        return array_of(table[0]), np.column_stack([array_of(part) for part in table.columns[1:]])
+
+    unseen = weighed(words, F.explode(F.array("stem", F.lit(_UNKNOWN))), discount / 2)
+    seen = weighed(words, F.col("word"), uses - discount)
+    tokens, weights = collected(seen.union(unseen.groupBy("key").sum(*_CLASSES)))
+    if not len(tokens):
+        tokens, weights = np.array([_UNKNOWN]), np.ones((1, len(_CLASSES)), np.float32)
+    index, backoff = pd.Index(tokens), np.ones_like(weights)
+    weights /= weights.sum(axis=0, dtype=np.float64)
+
+    totals = (F.sum(uses * parts[c]).alias(f"{c}_total") for c in _CLASSES)
+    freed = ((discount * F.sum(parts[c]) / F.sum(uses * parts[c])).alias(c) for c in _CLASSES)
+    contexts = materialize(pairs.groupBy("context").agg(*totals, *freed), "contexts")
+    context_tokens, shares = collected(contexts.select("context", *_CLASSES))
+    backoff[index.get_indexer(context_tokens)] = shares
+
+    key = F.shiftleft("context", 1).bitwiseXOR(F.col("word")).alias("key")
+    masses = (((uses - discount) * parts[c] / F.col(f"{c}_total")).alias(c) for c in _CLASSES)
+    keys, mass = collected(lookup(pairs, contexts, ["context"]).select(key, *masses))
+    return ToxicityModel(index, weights, backoff, pd.Index(keys), np.pad(mass, ((0, 1), (0, 0))))

@@ -1,6 +1,9 @@
 """Quality and toxicity: accuracy on held-out documents, and what may not affect a score."""
 
+import math
+import re
 import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -64,7 +67,8 @@ def test_the_ranker_learns_an_order_from_preferences_alone(spark):
     docs = documents(spark, [(n, shouting(n)) for n in range(240)])
     pairs = [(n, n + 1) for n in range(160) if n % 4 < 3] + [(None, 1), (999, 2), (0, 1)]
     ranker = quality.fit_ranker(docs, frame(spark, "winner_id long, loser_id long", pairs))
-    graded = dicts(quality.grade(docs.where("doc_id >= 160"), ranker, 0.25).orderBy("strength"))
+    unseen = docs.where("doc_id >= 160")
+    graded = dicts(quality.grade(unseen, quality.calibrate(ranker, unseen, 0.25)).orderBy("strength"))
     assert [row["doc_id"] % 4 for row in graded] == [n for n in (3, 2, 1, 0) for _ in range(20)]
     assert [row["kept"] for row in graded] == [False] * 20 + [True] * 60
 
@@ -76,12 +80,41 @@ def test_the_fitted_weights_minimise_the_loss():
     np.testing.assert_allclose(slope, 0, atol=1e-4)
 
 
-def test_a_corpus_without_junk_loses_nothing(spark):
-    rows = [(n, n % 2, prose(n) if n % 2 else junk(n)) for n in range(60)]
-    examples = frame(spark, EXAMPLES, rows)
-    ranker = quality.fit_ranker(examples, quality.preferences_from_labels(examples))
+@pytest.fixture(scope="module")
+def ranker(spark):
+    examples = frame(spark, EXAMPLES, [(n, n % 2, prose(n) if n % 2 else junk(n)) for n in range(60)])
+    fitted = quality.fit_ranker(examples, quality.preferences_from_labels(examples))
+    return quality.calibrate(fitted, examples)
+
+
+def test_a_corpus_without_junk_loses_nothing(spark, ranker):
     clean = documents(spark, [(n, prose(n, 40 + n)) for n in range(100, 160)])
-    assert bag(quality.grade(clean, ranker, examples=examples), "kept") == {(True,): 60}
+    assert bag(quality.grade(clean, ranker), "kept") == {(True,): 60}
+
+
+def test_junk_is_rejected_whatever_is_scored_beside_it(spark, ranker):
+    copies = [(1, junk(100))] * 20
+    alone = quality.grade(documents(spark, copies), ranker)
+    beside = quality.grade(documents(spark, [*copies, (2, prose(2)), (3, None), (3, "")]), ranker)
+    assert bag(alone, "kept") == {(False,): 20}
+    assert_rows(beside.where("doc_id = 1"), alone)
+    assert list(bag(beside.where("doc_id = 3 AND score BETWEEN 0 AND 1")).values()) == [2]
+
+
+def test_strengths_equal_a_plain_bradley_terry_fit(spark):
+    texts = [prose(n) if n % 2 else junk(n) for n in range(30)]
+    pairs = [(winner, loser) for winner in range(1, 30, 2) for loser in range(0, 30, 2)]
+    features = np.array([quality.Features()(text) for text in texts])
+    differences = np.array([features[winner] - features[loser] for winner, loser in pairs])
+    scales, weights = np.sqrt((differences**2).mean(axis=0)) + 0.01, np.zeros(features.shape[1])
+    for _ in range(5000):
+        upsets = 1 / (1 + np.exp(differences / scales @ weights))
+        weights += 0.2 * (upsets @ (differences / scales) / len(pairs) - 0.05 * weights)
+
+    docs, preferred = documents(spark, enumerate(texts)), "winner_id long, loser_id long"
+    fitted = quality.fit_ranker(docs, frame(spark, preferred, pairs), ridge=0.05)
+    found = [row["strength"] for row in dicts(quality.grade(docs, fitted).orderBy("doc_id"))]
+    np.testing.assert_allclose(found, features @ (weights / scales), rtol=1e-6)
 
 
 @pytest.mark.parametrize("share", [0, 0.3, 0.75, 1])
@@ -104,13 +137,66 @@ def toxicity_model(spark):
 
 
 def test_both_language_models_are_distributions_after_any_word(toxicity_model):
-    everything = np.arange(-1, len(toxicity_model.words))
+    everything = np.arange(len(toxicity_model.words))
     with_pairs = np.flatnonzero((toxicity_model.backoff < 1).any(axis=1))
     assert len(with_pairs)
     for context in (-1, 50, *with_pairs):
         chances = toxicity_model.probabilities(np.full_like(everything, context), everything)
         assert chances.min() > 0
-        np.testing.assert_allclose(chances.sum(axis=0), 1)
+        # The model is stored in single precision.
+        np.testing.assert_allclose(chances.sum(axis=0, dtype=float), 1, rtol=1e-6)
+
+
+def plain_kneser_ney(examples, label):
+    """One class's mean log likelihood of a text, from dictionaries of words."""
+
+    def tokens(text):
+        return ["#", "#", *re.findall(r"\w+", text.lower()), "#"]
+
+    def stem(word):
+        return word[:5], len(word) > 5
+
+    def toxic_share(ordinary, toxic, lower):
+        total, rates = ordinary + toxic, [n * lower / (n * lower + 1 - lower) for n in (20, 0.05)]
+        odds = (toxic * math.log(r / lower) + ordinary * math.log((1 - r) / (1 - lower)) for r in rates)
+        kept = (1 + math.tanh((max(odds) - 9) / 2)) / 2 * total / (total + 1)
+        return (kept * toxic + (1 - kept) * total * lower) / total
+
+    pairs, words, stems = (defaultdict(lambda: np.zeros(2)) for _ in range(3))
+    grams = {(y, *g) for _, y, text in examples for g in zip(*(tokens(text)[n:] for n in range(3)))}
+    for own_label, _, context, word in grams:
+        pairs[context, word][own_label] += 1
+    overall = np.mean([gram[0] for gram in grams])
+    for (_, word), counts in pairs.items():
+        words[word] += counts / counts.sum()
+        stems[stem(word)] += counts / counts.sum()
+    shares = {w: toxic_share(*words[w], toxic_share(*stems[stem(w)], overall)) for w in words}
+    shares |= {pair: toxic_share(*counts, shares[pair[1]]) for pair, counts in pairs.items()}
+    part = {gram: share if label else 1 - share for gram, share in shares.items()}
+    single, kept, freed, totals = (Counter() for _ in range(4))
+    for word, counts in words.items():
+        spare = 0.375 * part[word]
+        single.update({word: (counts.sum() - 0.75) * part[word], stem(word): spare, None: spare})
+    for pair, counts in pairs.items():
+        kept[pair] = (counts.sum() - 0.75) * part[pair]
+        freed[pair[0]] += 0.75 * part[pair]
+        totals[pair[0]] += counts.sum() * part[pair]
+
+    def chance(before, word):
+        lower = (single[word] or single[stem(word)] or single[None]) / single.total()
+        return (kept[before, word] + freed.get(before, 1) * lower) / totals.get(before, 1)
+
+    return lambda text: np.log([*map(chance, tokens(text)[1:], tokens(text)[2:])]).mean()
+
+
+def test_both_likelihoods_equal_a_plain_implementation(spark):
+    rows = [(n, int(n < 20), insulting(n) if n < 20 else prose(n)) for n in range(70)]
+    texts = [insulting(0), insulting(100), prose(101), "unheard grumblefishes", ""]
+    model = toxicity.fit_toxicity(frame(spark, EXAMPLES, rows))
+    scored = toxicity.score_toxicity(documents(spark, enumerate(texts)), model).orderBy("doc_id")
+    for label, column in enumerate(("ordinary_loglik", "toxic_loglik")):
+        expected = list(map(plain_kneser_ney(rows, label), texts))
+        assert [row[column] for row in dicts(scored)] == pytest.approx(expected)
 
 
 def test_toxicity_minds_word_order_and_not_length(spark, toxicity_model):
@@ -138,4 +224,4 @@ def test_examples_of_one_class_teach_nothing_and_reject_nothing(spark, label):
     model = toxicity.fit_toxicity(examples)
     assert toxicity.score_toxicity(examples, model).where("toxic").isEmpty()
     ranker = quality.fit_ranker(examples, quality.preferences_from_labels(examples))
-    assert bag(quality.grade(examples, ranker, examples=examples), "kept") == {(True,): 9}
+    assert bag(quality.grade(examples, quality.calibrate(ranker, examples)), "kept") == {(True,): 9}

@@ -83,6 +83,34 @@ def test_a_stage_drops_its_own_cases_and_passes_rows_on_unchanged(spark, corpus_
     usual = set(CLEAN + ALL_PLANTED)
     assert usual - set(bag(kept, "doc_id", "text")) == set(PLANTED[name])
 
+    blank, repeated = [*ODD_DOCS[:3], (None, None)], ODD_DOCS[7]
+    counts = bag(kept, "doc_id", "text")
+    expected = {"quality": (0, 2), "near_duplicates": (1, 1)}.get(name, (4, 2))
+    assert (sum(counts[row] for row in blank), counts[repeated]) == expected
+
+
+def test_the_last_stage_packs_every_odd_row(spark, corpus_dir):
+    docs = with_columns(frame(spark, DOCS, ODD_DOCS), CLASHING + RESULT_NAMES)
+    firsts = corpus_pipeline.pack(spark, docs, corpus_dir).where("start = 0")
+    assert_rows(firsts.selectExpr("doc_id", "doc_tokens = 1"), [(n, not t) for n, t in ODD_DOCS])
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, corpus_dir, tmp_path):
+    calls = []
+
+    def halve(spark, docs, folder):
+        calls.append(docs.count())
+        stop = F.assert_true(F.lit(len(calls) != 2) | (F.col("doc_id") < 0), "Stopped by the test.")
+        return docs.where((F.col("doc_id") < calls[-1] // 2) & stop.isNull())
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(corpus_pipeline, "STAGES", [("first", halve), ("second", halve)])
+        with pytest.raises(Exception, match="Stopped by the test"):
+            corpus_pipeline.run(spark, corpus_dir, str(tmp_path))
+        for _ in range(2):
+            assert corpus_pipeline.run(spark, corpus_dir, str(tmp_path)).count() == 91
+    assert calls == [366, 183, 183]
+
 
 def test_other_columns_pass_through_every_operator(spark, tmp_path):
     columns = "doc_id long, text string, vec_id long, embedding array<float>, label int"
