@@ -8,7 +8,7 @@ shuffled. A sample is kept as four hex digits; unequal ones thus agree once in 6
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +16,17 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartspark.llm.tasks import array_of, map_texts
+from chartspark.llm.tasks import array_of, map_text_lists
 from chartspark.llm.words import Terms, mix, powers
 
 SAMPLES = 128
 
 _DRAWS = 3
-# The draws of so many terms fit the CPU's cache.
-_TERMS_AT_ONCE = 1024
+_TERMS_AT_ONCE = 1 << 14
+_SAMPLE_BITS = 16
+
+# Distinct 64-bit hashes of terms, and their positive weights.
+WeightedTerms = tuple[np.ndarray, np.ndarray]
 
 
 class WeightedSampler:
@@ -33,51 +36,57 @@ class WeightedSampler:
     it a key, and the least key wins. The three are made from exponential numbers: the sum of
     two such is Gamma(2, 1), and the share of either in it is uniform and independent of the sum.
     They are combined so that at weight one the key is just the first exponential. Most words of a
-    text have that weight, and only the best of them needs its other draws.
+    text have that weight, and the best of those is found without a logarithm.
     """
 
     def __init__(self, samples: int = SAMPLES, seed: int = 0) -> None:
-        factors = mix(powers(_DRAWS * (samples + 1)) + seed).reshape(_DRAWS, -1) | 1
+        factors = mix(powers(_DRAWS * (samples + 1)) + seed).reshape(_DRAWS, -1, 1) | 1
         self._by_draw, self._by_sample = factors[:, :1], factors[:, 1:].astype(np.uint32)
-        self._each = np.arange(samples)
-
-    def __call__(self, terms: np.ndarray, weights: np.ndarray) -> str:
-        """The fingerprint of distinct 64-bit term hashes with positive weights."""
-        least, chosen = np.inf, np.zeros(len(self._each), np.int64)
-        for start in range(0, len(terms), _TERMS_AT_ONCE):
-            part = slice(start, start + _TERMS_AT_ONCE)
-            keys, drawn = self._winners(terms[part], weights[part])
-            least, chosen = np.minimum(keys, least), np.where(keys < least, drawn, chosen)
-        return mix(chosen * self._by_sample[0]).astype(">u2").tobytes().hex()
-
-    def _winners(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per sample, the logarithm of the least key and the pair that has it."""
-        contenders, seeds = self._contenders(terms, weights == 1)
-        first, second, third = -np.log(_uniform(seeds * self._by_sample[:, None]))
-        log_first, log_weights = np.log(first), np.log(weights[contenders[:, :1]])
+
+    def __call__(self, docs: Sequence[WeightedTerms]) -> list[str]:
+        """The fingerprints of some documents. A term and weight that they share is drawn once."""
+        terms, weights = map(np.concatenate, zip(*docs))
+        owners = np.repeat(np.arange(len(docs)), [len(own) for own, _ in docs])
+        least = np.full((self._by_sample.shape[1], len(docs)), np.inf)
+        for wanted, race in ((weights == 1, self._race_singles), (weights != 1, self._race)):
+            places = np.flatnonzero(wanted)
+            for start in range(0, len(places), _TERMS_AT_ONCE):
+                part = places[start : start + _TERMS_AT_ONCE]
+                present, firsts = np.unique(owners[part], return_index=True)
+                best = race(terms[part], weights[part], firsts)
+                least[:, present] = np.minimum(least[:, present], best)
+        return [row.tobytes().hex() for row in least.view(np.int64).T.astype(">u2")]
+
+    def _race(self, terms: np.ndarray, weights: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+        """Per sample, the least tagged key of each document, whose terms begin at `firsts`."""
+        logs = np.log(weights)
+        _, once, again = np.unique(terms + logs.view(np.int64), True, True)
+        bits = self._bits(terms[once], _DRAWS)
+        first, second, third = -np.log(_uniform(bits))
+        log_first = np.log(first)
         step = third + (np.log(first + second) - log_first)
-        levels = np.floor((third + log_weights.astype(np.float32)) / step)
-        keys = log_first - step * levels
-        won = keys.argmin(axis=0), self._each
-        return keys[won], terms[contenders[won]] + levels[won].astype(np.int64)
-
-    def _contenders(self, terms: np.ndarray, single: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """A column per sample: the terms that can win it, and their seeds for each draw."""
-        seeds = (terms * self._by_draw >> 32).astype(np.uint32)
-        (singles,), (others,) = single.nonzero(), (~single).nonzero()
-        listed = np.concatenate([singles[:1], others])[:, None]
-        contenders, own = (part.repeat(len(self._each), -1) for part in (listed, seeds[:, listed]))
-        if len(singles):
-            contenders[0] = singles[(seeds[0, singles] * self._by_sample[0, :, None]).argmax(1)]
-            own[:, 0] = seeds.take(contenders[0], axis=1)
-        return contenders, own
+        levels = np.floor((third + logs[once].astype(np.float32)) / step)
+        keys = _tagged(log_first - step * levels, bits[0] + levels.astype(np.int32).view("u4"))
+        return np.minimum.reduceat(keys.take(again, axis=1), firsts, axis=1)
+
+    def _race_singles(self, terms: np.ndarray, _: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+        bits = np.maximum.reduceat(self._bits(terms, 1)[0], firsts, axis=1)
+        return _tagged(np.log(-np.log(_uniform(bits))), bits)
+
+    def _bits(self, terms: np.ndarray, draws: int) -> np.ndarray:
+        """32 random bits per draw, sample and term."""
+        return (terms * self._by_draw[:draws] >> 32).astype(np.uint32) * self._by_sample[:draws]
 
 
 def _uniform(bits: np.ndarray) -> np.ndarray:
     """Numbers strictly between 0 and 1, from the upper 23 of 32 bits."""
-    bits >>= 8
-    bits |= 1
-    return bits.view(np.int32).astype(np.float32) * 2.0**-24
+    return (bits >> 8 | 1).view(np.int32).astype(np.float32) * 2.0**-24
+
+
+def _tagged(keys: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Single-precision keys as doubles, whose spare low bits carry a hash of the drawn pair."""
+    tags = (pairs ^ pairs >> _SAMPLE_BITS).astype(np.uint16)
+    return (keys.astype(np.float64).view(np.int64) | tags).view(np.float64)
 
 
 def fingerprint_texts(
@@ -90,18 +99,18 @@ def fingerprint_texts(
     empty ones too, share the fingerprint of zeros. Equal texts have equal fingerprints.
     """
 
-    def prepare() -> Callable[[str], str]:
+    def prepare() -> Callable[[list[str]], list[str]]:
         words_of, sampler = Terms(split_unspaced=True), WeightedSampler(samples, seed)
 
-        def fingerprint(text: str) -> str:
+        def counted(text: str) -> WeightedTerms:
             terms = words_of(text)
             if (width := min(shingle_words, len(terms))) > 1:
                 terms = mix(sliding_window_view(terms, width) @ powers(width))
-            return sampler(*np.unique(terms, return_counts=True))
+            return np.unique(terms, return_counts=True)
 
-        return fingerprint
+        return lambda texts: sampler([counted(text) for text in texts])
 
-    return docs.withColumn("fingerprint", map_texts("text", "string", prepare))
+    return docs.withColumn("fingerprint", map_text_lists("text", "string", prepare))
 
 
 def fingerprint_of_weights(weights: Column, samples: int = SAMPLES, seed: int = 0) -> Column:
@@ -112,8 +121,8 @@ def fingerprint_of_weights(weights: Column, samples: int = SAMPLES, seed: int =
 
     @F.arrow_udf("string")
     def sample(terms: pa.Array, values: pa.Array) -> pa.Array:
-        drawn = map(WeightedSampler(samples, seed), array_of(terms), array_of(values))
-        return pa.array(drawn, pa.string())
+        docs = list(zip(array_of(terms), array_of(values)))
+        return pa.array(docs and WeightedSampler(samples, seed)(docs), pa.string())
 
     usable = F.map_filter(weights, lambda _, weight: (weight > 0) & (weight < float("inf")))
     terms = F.transform(F.map_keys(usable), lambda term: F.xxhash64(term))

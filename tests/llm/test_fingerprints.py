@@ -33,7 +33,7 @@ def agreement(first, second):
 
 
 def sampled(sampler, weights):
-    return sampler(mix(np.array(list(weights)) + 1), np.array(list(weights.values()), float))
+    return sampler([(mix(np.array(list(weights)) + 1), np.array([*weights.values()], float))])[0]
 
 
 def weighted_pair(size, scale, overlap, seed=0):
@@ -75,9 +75,9 @@ def test_estimates_scatter_like_those_of_independent_samples():
 
 def test_neither_the_shortcut_nor_the_order_of_terms_changes_a_sample(monkeypatch):
     weights, sampler = {term: max(term % 8 - 4, 1) for term in range(3000)}, WeightedSampler()
-    pruned, contenders = sampled(sampler, weights), sampler._contenders
-    monkeypatch.setattr(sampler, "_contenders", lambda terms, single: contenders(terms, single < 0))
-    monkeypatch.setattr(fingerprints, "_TERMS_AT_ONCE", len(weights))
+    pruned = sampled(sampler, weights)
+    monkeypatch.setattr(sampler, "_race_singles", sampler._race)
+    monkeypatch.setattr(fingerprints, "_TERMS_AT_ONCE", 100)
     assert sampled(sampler, dict(reversed(weights.items()))) == pruned
     assert sampled(WeightedSampler(seed=1), weights) != pruned
 
