@@ -8,8 +8,6 @@ difference to the totals. All three are stored in one step, so nothing is ever c
 from __future__ import annotations
 
 import hashlib
-import re
-from collections import defaultdict
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -30,7 +28,6 @@ from chartspark.workspace import save, scratch_folder
 _TALLIES = ("entries", "ranked_entries", "points")
 _COLUMNS = "music_name string, artist_name string, entries long, ranked_entries long, points long"
 _TOTALS, _SOURCES = "totals", "sources"
-_WEEK_OF_FILE = re.compile(f"/{WEEK_KEY}=([^/]+)/[^/]+$")
 
 
 class _WeeklyTallies(PartitionedTable):
@@ -120,11 +117,10 @@ class Leaderboard:
     def _sources(self) -> dict[str, str]:
         """A digest of each week's file names, which Spark never uses twice, and of the rules."""
         rules = self.rules.agg(F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))).first()[0]
-        digests = defaultdict(lambda: hashlib.sha256(str(rules).encode()))
-        for file in sorted(self.warehouse.entries().inputFiles()):
-            found = _WEEK_OF_FILE.search(file)
-            digests[found[1]].update(found[0].encode())
-        return {week: digest.hexdigest() for week, digest in digests.items()}
+        return {
+            week: hashlib.sha256(f"{rules} {files}".encode()).hexdigest()
+            for week, files in self.warehouse.files_by_week()
+        }
 
 
 def _latest_sources(log: DataFrame) -> DataFrame:

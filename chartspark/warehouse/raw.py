@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -158,6 +158,14 @@ class Warehouse:
         """All sites' entries, or those of some weeks. Date windows over them prune partitions."""
         return conform_entries({site: self.table(site).read_weeks(weeks) for site in SITES})
 
+    def files_by_week(self) -> Iterator[tuple[str, list[str]]]:
+        """Each stored week with all sites' files of it. Only one week's are listed at a time."""
+        folders, tables = Folders(self.spark, self.root), ",".join(site.table for site in SITES)
+        for week in sorted({week for site in SITES for week in self.table(site).partitions()}):
+            pattern = f"{{{tables}}}/{WEEK_KEY}={week}/*.parquet"
+            if files := folders.relative(f"{self.root}/{RAW_NAMESPACE}", pattern):
+                yield week, files
+
     def start_from(self, site: Site, history: DataFrame) -> ChartTable:
         """The site's table. If it was never written, it starts as an exact copy of `history`."""
         table = self.table(site)

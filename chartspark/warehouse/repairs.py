@@ -8,15 +8,30 @@ from pyspark.sql.types import StructType
 
 from chartspark.functions.dates import format_chart_date, parse_chart_date, period_start
 from chartspark.operators.joins import lookup
-from chartspark.sites import PERIOD_KEY
+from chartspark.sites import PERIOD_KEY, WEEK_KEY
 from chartspark.sources.schemas import raw_schema
 from chartspark.warehouse.raw import ChartTable
+from chartspark.warehouse.table import ROWS_PER_FILE
 from chartspark.workspace import save, scratch_folder
 
 _MOVED = "moved"
 _MOVE_COLUMNS = "chart_id bigint, basedt string, source_basedt string"
 
 
+def merge_small_files(table: ChartTable, spare_files: int = 16) -> list[str]:
+    """Cluster those weeks anew that have more than `spare_files` files beyond what they need.
+
+    Every load of a new chart adds a file to its week. No row changes. Returns the merged weeks.
+    """
+    table.recover()
+    files = table.read_weeks().groupBy(WEEK_KEY, F.input_file_name()).count()
+    spare = (F.count("*") - F.ceil(F.sum("count") / ROWS_PER_FILE)).alias("spare")
+    scattered = files.groupBy(WEEK_KEY).agg(spare).where(F.col("spare") > spare_files)
+    if weeks := sorted(week for week, _ in scattered.collect()):
+        table.replace_weeks(weeks, table.read_weeks(weeks))
+    return weeks
+
+
 def repair_repeated_loads(table: ChartTable) -> None:
     """Keep one of each set of equal rows.
 

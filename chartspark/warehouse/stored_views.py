@@ -16,7 +16,7 @@ _RAW_ROWS = " UNION ALL ".join(
     SELECT '{site.name}' AS site, {site.has_markets} AS by_market, week_key,
         array(basedt)[0] AS basedt,
         {"array(country_code)[0]" if site.has_markets else "string(NULL)"} AS country_code,
-        music_id, music_rank, {_SONG}
+        chart_id, music_id, music_rank, {_SONG}
     FROM raw_data.{site.table}"""
     for site in SITES
 )

@@ -95,7 +95,7 @@ def test_overall_ranks_take_decimals_and_refuse_floats(spark):
         ranking.rank_overall(means.select(F.col("mean").cast("double")), "mean")
 
 
-@pytest.mark.parametrize("further_rules", [0, 40])
+@pytest.mark.parametrize("further_rules", [0, 40, 100])
 def test_the_lowest_matching_rule_rewrites_once_on_raw_text(spark, further_rules):
     rules = [
         rule(1, "bugs", "title", "a.", "x", kind="substring"),

@@ -136,6 +136,16 @@ def test_a_load_returns_its_totals_without_a_job_that_counts(spark, warehouse, c
     assert len(context.statusTracker().getJobIdsForGroup(warehouse.root)) <= 6
 
 
+def test_only_a_week_of_many_small_files_is_merged(warehouse):
+    table = start(warehouse, BUGS, entry("bugs", "20250526", 1, "A", "Ann"))
+    for chart in range(3):
+        load(table, batch(chart, "bugs", [record(1, "B")] * 2, chart_id=chart))
+    rows = table.rows().toArrow()
+    assert [repairs.merge_small_files(table, spare_files=1) for _ in range(2)] == [["20250602"], []]
+    assert len(data_files(table.path)) == 2
+    assert_rows(table.rows(), rows)
+
+
 def test_repairs_cross_a_new_year_and_leave_other_weeks_files_alone(warehouse):
     keys = ("20250101", "20241223", "20250106", "20250106")
     table = start(warehouse, BILLBOARD, *(entry("billboard", key, 1, "A", "Ann") for key in keys))
