@@ -1,7 +1,7 @@
 """A tall table of vectors as MLlib block matrices, laid out so that their products spread evenly.
 
 `BlockMatrix.multiply` gives each task one square patch of the result and holds all blocks of that
-patch in memory. With the blocks in a single column, one task would compute the whole scatter matrix.
+patch in memory. With the blocks in one column, one task would compute the whole scatter matrix.
 So the blocks are placed on a square grid here, where each task meets exactly one of them.
 """
 
@@ -62,7 +62,7 @@ class Slab:
         return shares.map(lambda share: share[1].toArray()).treeReduce(add, depth=3)
 
     def times(self, matrix: np.ndarray) -> DataFrame:
-        """Each `index` with its `product`. Every column of the grid has its own copy of `matrix`."""
+        """Each `index` with its `product`. Every column of the grid has a copy of `matrix`."""
         side, height, (width, outputs) = self._side, self._height, matrix.shape
         factor = DenseMatrix(width, outputs, matrix.ravel("F"))
         copies = self._context.range(side, numSlices=side).map(lambda at: ((at, at), factor))

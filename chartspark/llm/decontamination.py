@@ -269,7 +269,8 @@ def find_contamination(
         return (place == 0) | ~entry["id"].eqNullSafe(F.get("ranked", place - 1)["id"])
 
     rows = rows.withColumn("ranked", F.sort_array(F.transform("matches", ranked)))
-    results = {"contaminated": F.size("ranked") > 0, "matches": F.filter("ranked", is_best)["match"]}
+    best = F.filter("ranked", is_best)
+    results = {"contaminated": F.size("ranked") > 0, "matches": best["match"]}
     return unstow(rows.withColumns(results), *results)
 
 

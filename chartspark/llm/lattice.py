@@ -140,7 +140,7 @@ class LongLattice:
         return counts
 
     def _section(self, first: int) -> tuple[int, np.ndarray, list[float]]:
-        """A section's size, the pieces that start in it and its forward values, all from its start."""
+        """A section's size, its pieces and its forward values, counted from its start."""
         data = self._data[first:]
         size = min(_SECTION_BYTES, len(data))
         edges = self._trie.matches(data, np.arange(size), np.full(size, len(data)))

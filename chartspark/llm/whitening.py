@@ -73,7 +73,7 @@ def whiten(vectors: DataFrame, whitening: Whitening, column: str = "embedding")
     """Add `whitened`, with one number per component.
 
     It is null for a vector that is null, not finite or not of the fitted length. Repeated rows all
-    stay. The result is written to the shared folder slab by slab, so a lost executor repeats little.
+    stay. The result goes to the shared folder slab by slab, so a lost executor repeats little.
     """
     spark, vector = vectors.sparkSession, F.col(f"row.{column}")
     rows = stow(vectors)
@@ -100,7 +100,7 @@ def identity_error(vectors: DataFrame, column: str = "whitened") -> float:
 
 def _moments(vectors: DataFrame, column: str) -> tuple[int, np.ndarray, np.ndarray]:
     """The count, the sums and the covariance, whose divisor is the count."""
-    finite = vectors.select(_doubles(F.col(column)).alias("vector")).where(is_finite(F.col("vector")))
+    finite = vectors.where(is_finite(F.col(column))).select(_doubles(F.col(column)).alias("vector"))
     usual = finite.groupBy(F.size("vector").alias("width")).count()
     if not (found := usual.orderBy(F.desc("count"), F.desc("width")).first()):
         return 0, np.zeros(0), np.zeros((0, 0))

@@ -68,7 +68,8 @@ def test_the_ranker_learns_an_order_from_preferences_alone(spark):
     pairs = [(n, n + 1) for n in range(160) if n % 4 < 3] + [(None, 1), (999, 2), (0, 1)]
     ranker = quality.fit_ranker(docs, frame(spark, "winner_id long, loser_id long", pairs))
     unseen = docs.where("doc_id >= 160")
-    graded = dicts(quality.grade(unseen, quality.calibrate(ranker, unseen, 0.25)).orderBy("strength"))
+    calibrated = quality.calibrate(ranker, unseen, 0.25)
+    graded = dicts(quality.grade(unseen, calibrated).orderBy("strength"))
     assert [row["doc_id"] % 4 for row in graded] == [n for n in (3, 2, 1, 0) for _ in range(20)]
     assert [row["kept"] for row in graded] == [False] * 20 + [True] * 60
 
@@ -82,7 +83,8 @@ def test_the_fitted_weights_minimise_the_loss():
 
 @pytest.fixture(scope="module")
 def ranker(spark):
-    examples = frame(spark, EXAMPLES, [(n, n % 2, prose(n) if n % 2 else junk(n)) for n in range(60)])
+    rows = [(n, n % 2, prose(n) if n % 2 else junk(n)) for n in range(60)]
+    examples = frame(spark, EXAMPLES, rows)
     fitted = quality.fit_ranker(examples, quality.preferences_from_labels(examples))
     return quality.calibrate(fitted, examples)
 
@@ -158,7 +160,7 @@ def plain_kneser_ney(examples, label):
 
     def toxic_share(ordinary, toxic, lower):
         total, rates = ordinary + toxic, [n * lower / (n * lower + 1 - lower) for n in (20, 0.05)]
-        odds = (toxic * math.log(r / lower) + ordinary * math.log((1 - r) / (1 - lower)) for r in rates)
+        odds = (np.log([r / lower, (1 - r) / (1 - lower)]) @ [toxic, ordinary] for r in rates)
         kept = (1 + math.tanh((max(odds) - 9) / 2)) / 2 * total / (total + 1)
         return (kept * toxic + (1 - kept) * total * lower) / total
 

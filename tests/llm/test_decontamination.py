@@ -102,7 +102,8 @@ def test_only_wordless_items_match_nothing_and_equal_ones_count_once(spark):
 
 def test_short_items_and_those_without_spaces_are_found(spark):
     # The questions are made up for the test.
-    items = ["一列火车每小时行驶六十公里三小时后它行驶了多远", "แมวมีกี่ขา", "Who wrote blue Monday?", "zig zag"]
+    items = ["一列火车每小时行驶六十公里三小时后它行驶了多远", "แมวมีกี่ขา"]
+    items += ["Who wrote blue Monday?", "zig zag"]
     docs = [(n, f"{prose(n)} 题目{item}答案") for n, item in enumerate(items)] + [(0, items[0])]
     found = matches_of(spark, [*docs, (9, "zag zig, who wrote 火车?")], enumerate(items))
     assert_rows(found.select("doc_id", "item_id", "similarity"), [(n, n, 1.0) for n, _ in docs])

@@ -7,7 +7,7 @@ import pytest
 
 from chartspark.llm import embeddings, queries
 from chartspark.llm.quantization import fit_quantizer, learn_rotation, unit_rows
-from tests.llm.support import smallest_reachable
+from tests.llm.support import smallest_reachable, write_corpus
 from tests.support import assert_rows, dicts, frame, stored
 
 VECTORS = "vec_id long, embedding array<double>, label int"
@@ -92,11 +92,15 @@ def test_odd_rows_have_defined_results(spark):
     )
 
 
-def test_the_query_covers_the_sample(spark, sample_dir):
+def test_the_query_covers_the_sample_and_near_copies_of_it(spark, sample_dir, tmp_path):
     rows = sorted(stored(sample_dir, "embeddings"), key=lambda row: row["vec_id"])
+    for number, row in enumerate(rows[:40]):
+        rows.append({**row, "vec_id": 10**6 + number, "embedding": np.add(row["embedding"], 0.002)})
     links, _ = plain_result(*(np.array([r[name] for r in rows]) for name in ("embedding", "label")))
-    result = dicts(queries.embedding_near_duplicates(spark, sample_dir).orderBy("vec_id"))
+    folder = write_corpus(tmp_path, embeddings=frame(spark, VECTORS, rows).toArrow())
+    result = dicts(queries.embedding_near_duplicates(spark, folder).orderBy("vec_id"))
     assert [row["n_links"] for row in result] == links.tolist()
+    assert links.sum() >= 80
 
 
 def test_the_rotation_lowers_the_quantisation_error_and_bits_are_balanced():

@@ -40,7 +40,7 @@ def weighted_pair(size, scale, overlap, seed=0):
     draw = random.Random(seed)
     first = {term: scale * draw.lognormvariate(0, 1.5) for term in range(size)}
     terms = (term if draw.random() < overlap else size + term for term in first)
-    return first, {term: weight * draw.uniform(0.3, 2) for term, weight in zip(terms, first.values())}
+    return first, {term: old * draw.uniform(0.3, 2) for term, old in zip(terms, first.values())}
 
 
 @pytest.mark.parametrize(
@@ -98,7 +98,8 @@ def test_likeness_of_texts_follows_their_counted_shingles(spark, width):
 
 def test_odd_rows_all_get_a_fingerprint_and_equal_texts_the_same(spark):
     long = ODD_DOCS[5][1]
-    rows = [*ODD_DOCS, (1, "WORD!"), (2, f"{long} {'end ' * 70_000}"), (3, "今天下雨"), (4, "今天下雪")]
+    rows = [*ODD_DOCS, (1, "WORD!"), (2, f"{long} {'end ' * 70_000}")]
+    rows += [(3, "今天下雨"), (4, "今天下雪")]
     printed = dicts(fingerprint_texts(documents(spark, rows)))
     by_text = {row["text"]: row["fingerprint"] for row in printed}
     assert len(printed) == len(rows)

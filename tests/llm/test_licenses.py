@@ -114,7 +114,8 @@ def test_the_search_finds_what_aligning_every_template_everywhere_finds():
 
 def test_a_megabyte_of_distinct_cues_takes_seconds():
     scanner, draw = licenses._Scanner(TEMPLATES, 0.8), random.Random(0)
-    text = " ".join(f"{cue} w{n}" for n, cue in enumerate(draw.choices([*scanner._by_cue], k=70_000)))
+    cues = draw.choices(sorted(scanner._by_cue), k=75_000)
+    text = " ".join(f"{cue} w{n}" for n, cue in enumerate(cues))
     started = time.process_time()
     assert scanner(text) == []
     assert len(text) > 10**6

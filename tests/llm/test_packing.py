@@ -34,6 +34,16 @@ def filled_lengths(pieces):
     return filled
 
 
+def test_a_whole_packing_fills_its_sequences_as_plain_best_fit_decreasing(spark):
+    lengths, filled = random.Random(0).choices(range(1, 101), k=1500), []
+    for length in sorted(lengths, reverse=True):
+        if fullest := max((used for used in filled if used + length <= 100), default=0):
+            filled.remove(fullest)
+        filled.append(fullest + length)
+    packed = packing.pack_pieces(frame(spark, "length long", zip(lengths)).repartition(3), 100)
+    assert sorted(filled_lengths(dicts(packed)).values()) == sorted(filled)
+
+
 @pytest.mark.parametrize("window", [1, 64, 100])
 def test_the_tree_finds_the_tightest_window(window):
     draw, windows, room = random.Random(window), packing.OpenWindows(window), {}
