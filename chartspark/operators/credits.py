@@ -28,12 +28,12 @@ _MARKS = "|".join(sorted({re.escape(mark.strip()) for site in SITES for mark in
 def credit_bridge(entries: DataFrame, more_names: DataFrame | None = None) -> DataFrame:
     """One row per site, credit and distinct `artist` in it, with `position` and `entries`.
 
-    Artists are trimmed and in upper case. Of all ways to cut a credit, that with the fewest parts is
-    taken, and of those the one whose earlier parts are longest. Null and blank credits have no
+    Artists are trimmed and in upper case. Of all ways to cut a credit, that with the fewest parts
+    is taken, and of those the one whose earlier parts are longest. Null and blank credits have no
     artist. `more_names` has one column of further names to keep whole.
     """
-    counted = entries.dropna(subset="artist_name").groupBy(CREDIT).agg(F.count("*").alias("entries"))
-    credits = materialize(_in_pieces(counted), "credits")
+    counted = entries.groupBy(CREDIT).agg(F.count("*").alias("entries"))
+    credits = materialize(_in_pieces(counted.where(F.isnotnull("artist_name"))), "credits")
     names = credits.where(F.size("pieces") == 1).select("artist_name")
     names = names if more_names is None else names.union(more_names)
     known = names.select(normalize_name(F.col("artist_name")).alias("name"))

@@ -58,7 +58,7 @@ def _rewrite(rows: DataFrame, rules: DataFrame, *fields: str) -> DataFrame:
     A few substring rules travel with each row as its site's list. Many are first looked up for the
     distinct values and spelled out as exact rules. The result is the same either way.
     """
-    total, substrings = rules.agg(F.count("*"), F.expr("count_if(match_kind = 'substring')")).first()
+    total, substrings = rules.selectExpr("count(*)", "count_if(match_kind = 'substring')").first()
     if substrings > MAX_TRIED_RULES and not rows.isStreaming:
         spelled_out = _of_kind(rules, "exact").union(_as_exact_rules(rows, rules, *fields))
         return _rewrite(rows, materialize(spelled_out, "rules"), *fields)

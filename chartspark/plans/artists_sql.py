@@ -81,10 +81,10 @@ WITH RECURSIVE credits AS (
         regexp_extract_all(upper(artist_name), separator) AS joints
     FROM {sql.RAW_ROWS} WHERE artist_name IS NOT NULL GROUP BY site, artist_name
 ), parts AS (
-    SELECT site, artist_name, low, high, trim(
-        array_to_string([pieces[n] || if(n < high, joints[n], '') FOR n IN range(low, high + 1)], ''),
-        ' ') AS name
-    FROM credits, unnest(range(1, len(pieces) + 1)) a(low), unnest(range(low, len(pieces) + 1)) b(high)
+    SELECT site, artist_name, low, high, trim(array_to_string(
+        [pieces[n] || if(n < high, joints[n], '') FOR n IN range(low, high + 1)], ''), ' ') AS name
+    FROM credits, unnest(range(1, len(pieces) + 1)) a(low),
+        unnest(range(low, len(pieces) + 1)) b(high)
     WHERE low = high OR name IN (SELECT trim(pieces[1], ' ') FROM credits WHERE len(pieces) = 1)
 ), cuts AS (
     SELECT site, artist_name, [0]::BIGINT[] AS ends, []::VARCHAR[] AS names FROM credits

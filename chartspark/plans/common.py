@@ -40,7 +40,7 @@ def write_report(folder: str, name: str, report: DataFrame) -> None:
 
 
 def read_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folder's name rules. One that holds only pages may go without, and gets the starter set."""
+    """The folder's name rules, or the starter set if it holds nothing but pages."""
     if holds_only_pages(spark, data_dir) and not has_table(spark, data_dir, "name_rules"):
         return default_name_rules(spark)
     return read_table(spark, data_dir, "name_rules")

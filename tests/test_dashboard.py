@@ -62,7 +62,8 @@ def test_a_period_holds_the_views_rows_between_its_two_days(spark, awkward_dir):
 def test_a_period_opens_only_its_weeks_in_all_four_tables(spark, tmp_path):
     keys = ("20250526", "20250602", "20250604", "20250609", "n/a")
     history = [entry(site.name, key, 1, key, "Ann") for site in SITES for key in keys]
-    view_jobs.publish_views(spark, write_tables(tmp_path / "in", **by_table(history)), str(tmp_path))
+    data_dir = write_tables(tmp_path / "in", **by_table(history))
+    view_jobs.publish_views(spark, data_dir, str(tmp_path))
     for file in tmp_path.glob("raw_data/*/week_key=*/*.parquet"):
         if file.parent.name != "week_key=20250602":
             file.write_text("Spoiled by the test, so that opening it fails.")
@@ -78,7 +79,7 @@ def test_a_period_opens_only_its_weeks_in_all_four_tables(spark, tmp_path):
 
 
 def test_plain_sql_in_a_second_session_sees_each_load_and_rule_at_once(spark, tmp_path):
-    data_dir = write_tables(tmp_path / "in", **by_table([entry("genie", "20250602", 1, "A", "Ann")]))
+    data_dir = write_tables(tmp_path / "in", **by_table([entry("genie", "20250602", 1, "A", "Bo")]))
     view_jobs.publish_views(spark, data_dir, str(tmp_path))
     warehouse, dashboard = Warehouse(spark, str(tmp_path)), spark.newSession()
     dashboard.sql("USE analytics")

@@ -91,7 +91,7 @@ def test_command_line_changes_a_raw_table_by_sql(spark, tmp_path, capsys):
     folders = ["--data-dir", write_tables(tmp_path / "in")]
     cli.main(["run", "append_snapshot", *folders, "--out-dir", f"{tmp_path}/out"])
     statements = [
-        "INSERT INTO bugs_weekly_chart (basedt, music_rank) VALUES ('20250602', 1), ('20250602', 2)",
+        "INSERT INTO bugs_weekly_chart (basedt, music_rank) SELECT '20250602', id FROM range(1, 3)",
         "DELETE FROM bugs_weekly_chart WHERE music_rank = 1",
     ]
     cli.main(["sql", *statements, *folders, "--warehouse", f"{tmp_path}/out"])

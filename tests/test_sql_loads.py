@@ -30,7 +30,7 @@ def test_plain_sql_refuses_a_whole_insert_with_a_value_beyond_any_limit(spark, w
     for site in SITES:
         name = f"raw_data.{site.table}"
         limits = {"basedt": 8, **site.length_limits}
-        limits = {column: limits[column] for column in spark.table(name).columns if column in limits}
+        limits = {own: limits[own] for own in spark.table(name).columns if own in limits}
         for column, limit in limits.items():
             with pytest.raises(Exception, match="EXCEED_LIMIT_LENGTH"):
                 spark.sql(f"INSERT INTO {name} ({column}) VALUES ('a'), ('{'a' * (limit + 1)}')")
@@ -38,15 +38,15 @@ def test_plain_sql_refuses_a_whole_insert_with_a_value_beyond_any_limit(spark, w
         spark.sql(f"INSERT INTO {name} ({', '.join(limits)}) SELECT {longest}")
         assert spark.table(name).count() == 1
     with pytest.raises(Exception, match="EXCEED_LIMIT_LENGTH"):
-        spark.sql(f"{INTO_GENIE} SELECT '20250602', repeat('a', int(id)), 1 FROM range(0, 102, 1, 4)")
+        spark.sql(f"{INTO_GENIE} SELECT '', repeat('a', int(id)), 1 FROM range(0, 102, 1, 4)")
     assert spark.table("raw_data.genie_weekly_chart").count() == 1
 
 
 def test_a_plain_insert_without_a_week_shows_at_once_and_is_replaced_later(spark, warehouse):
     publish_views(warehouse, REPORT_DATE)
     table = warehouse.table(GENIE)
-    rows = "('20250602', 'Replaced', 1), ('20250526', 'Kept', 1), ('', 'Empty', 1), (NULL, 'Null', 1)"
-    spark.newSession().sql(f"{INTO_GENIE} VALUES {rows}")
+    rows = "('20250602', 'Replaced', 1), ('20250526', 'Kept', 1), ('', 'Empty', 1)"
+    spark.newSession().sql(f"{INTO_GENIE} VALUES {rows}, (NULL, 'Null', 1)")
     for shown in (
         spark.table("analytics.rank_summary"),
         read_period(dashboard_session(spark), "all_chart_byperiod", None, REPORT_DATE),
@@ -125,7 +125,7 @@ def test_a_refused_insert_undoes_its_whole_transaction(warehouse, row, reason):
 
 def test_statements_that_cannot_be_one_transaction_change_nothing(warehouse):
     insert = f"{INTO_GENIE} VALUES ('20250602', 'A', 1)"
-    others = ("DROP TABLE x", "DELETE FROM genie_weekly_chart", f"{INTO_SPOTIFY} VALUES ('', '', 1)")
+    others = ("DROP TABLE x", "DELETE FROM genie_weekly_chart", f"{INTO_SPOTIFY} SELECT 1, 1, 1")
     for other in others:
         with pytest.raises(ValueError, match="raw table|one table"):
             run_transaction(warehouse, insert, other)

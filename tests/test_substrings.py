@@ -62,7 +62,7 @@ def test_rules_give_the_same_names_whether_tried_or_looked_up(spark, monkeypatch
 
 
 def test_a_thousand_times_the_patterns_bring_hardly_more_candidates(spark):
-    titles = frame(spark, "site int, text string", [(0, f"Song (feat. Act{n}x)") for n in range(10)])
+    titles = frame(spark, "site int, text string", [(0, f"Up (feat. Act{n}x)") for n in range(10)])
     counts = []
     for size in (10, 10_000):
         rows = [(0, f"(feat. Act{number}x)") for number in range(size)]
