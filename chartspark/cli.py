@@ -15,7 +15,7 @@ from chartspark.plans.common import read_rules, stored_tables
 from chartspark.session import build_session
 from chartspark.sites import SITES
 from chartspark.warehouse.publishing import publish_views
-from chartspark.warehouse.raw import Warehouse
+from chartspark.warehouse.raw import VIEW_NAMESPACE, Warehouse
 from chartspark.warehouse.statements import changes_a_raw_table, run_transaction
 from chartspark.workspace import intermediate_folder, release_intermediates
 
@@ -80,6 +80,7 @@ def _sql(args: argparse.Namespace) -> DataFrame:
         warehouse.rules().replace(read_rules(spark, args.data_dir))
     warehouse.register()
     publish_views(warehouse, args.as_of)
+    spark.catalog.setCurrentDatabase(VIEW_NAMESPACE)
     return spark.sql(args.statements[0])
 
 

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from chartspark.operators.joins import broadcast_within, lookup
 from chartspark.sites import WEEK_KEY
 from chartspark.warehouse.staging import Stage, StagedFolder
-from chartspark.workspace import Folders, read_folders, run_stamp, save
+from chartspark.workspace import Folders, meanwhile, read_folders, run_stamp, save
 
 Reports = Mapping[str, DataFrame]
 
@@ -145,11 +145,13 @@ class PartitionedTable:
     @contextmanager
     def change(self, reports: Reports | None = None) -> Iterator[Stage]:
         """Whatever the block stages takes effect when it ends, together with `reports`."""
+
+        def add_report(name: str) -> None:
+            self.stage_report(stage, name, reports[name])
+
         self._staging.finish()
-        with self._staging.change() as stage:
+        with self._staging.change() as stage, meanwhile(self.spark, add_report, reports or ()):
             yield stage
-            for name, report in (reports or {}).items():
-                self.stage_report(stage, name, report)
 
     def stage_rows(self, stage: Stage, rows: DataFrame, in_place_of: Sequence[str] = ()) -> None:
         """Stage all new rows of a change, and the stored files that they make obsolete."""

@@ -6,7 +6,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from datetime import UTC, datetime
@@ -192,6 +192,17 @@ def run_together(
 
     A failure is raised only after the other jobs have finished.
     """
+    with meanwhile(spark, job, items) as futures:
+        return [future.result() for future in futures]
+
+
+@contextmanager
+def meanwhile(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+) -> Iterator[list[Future[Result]]]:
+    """Run a few Spark jobs beside a block. It ends when they have, and fails if one does."""
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
-    return [future.result() for future in futures]
+        yield futures
+    for future in futures:
+        future.result()

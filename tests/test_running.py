@@ -85,6 +85,9 @@ def test_command_line_runs_a_query_with_its_options(spark, awkward_dir, tmp_path
 def test_command_line_answers_sql_from_the_views(spark, awkward_dir, capsys):
     cli.main(["sql", "SELECT DISTINCT site_name FROM integrated_chart", "--data-dir", awkward_dir])
     assert "genie" in capsys.readouterr().out
+    earliest = "SELECT min(basedt) FROM all_chart_byperiod_between('2025-06-04')"
+    cli.main(["sql", earliest, "--data-dir", awkward_dir])
+    assert "2025-06-09" in capsys.readouterr().out
 
 
 def test_command_line_changes_a_raw_table_by_sql(spark, tmp_path, capsys):
