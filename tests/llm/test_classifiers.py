@@ -100,7 +100,7 @@ def test_junk_is_rejected_whatever_is_scored_beside_it(spark, ranker):
     beside = quality.grade(documents(spark, [*copies, (2, prose(2)), (3, None), (3, "")]), ranker)
     assert bag(alone, "kept") == {(False,): 20}
     assert_rows(beside.where("doc_id = 1"), alone)
-    assert list(bag(beside.where("doc_id = 3 AND score BETWEEN 0 AND 1")).values()) == [2]
+    assert list(bag(beside.where("doc_id = 3 AND score = 0 AND NOT kept")).values()) == [2]
 
 
 def test_strengths_equal_a_plain_bradley_terry_fit(spark):
