@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
-from chartspark.functions.dates import week_key
+from chartspark.functions.dates import format_chart_date, parse_chart_date, week_key
 from chartspark.operators.entries import conform_entries, union_sources, with_chart_id
 from chartspark.operators.joins import lookup
 from chartspark.sites import DEFAULT_CHART_ID, SITES, WEEK_KEY, Site
@@ -96,6 +96,13 @@ class ChartTable(PartitionedTable):
         self._folders.make(f"{self.path}/{_DECLARED}")
         self._tell_catalog()
 
+    def _prunable_parts(self, stored: DataFrame) -> list[DataFrame]:
+        """One part per weekday, in which `basedt` is spelled from the partition's Monday."""
+        monday = parse_chart_date(F.col(WEEK_KEY))
+        days = (format_chart_date(F.date_add(monday, weekday)) for weekday in range(7))
+        dated = (stored.where(F.col("basedt") == day).withColumn("basedt", day) for day in days)
+        return [*dated, stored.where(monday.isNull())]
+
     def _swapped(self) -> None:
         super()._swapped()
         self._tell_catalog()

@@ -10,7 +10,10 @@ from __future__ import annotations
 import logging
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import reduce
+from itertools import groupby
+from operator import or_
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
@@ -59,17 +62,18 @@ def run_transaction(warehouse: Warehouse, *statements: str) -> int:
     table.recover()
     added, deleted, offered = table.read_files([]), None, 0
     with scratch_folder(table.spark, "statements") as folder:
-        for number, found in enumerate(parsed):
-            if found["insert"]:
-                rows = _try_insert(table, found["rest"], f"{folder}/{number}")
+        for inserting, alike in groupby(parsed, lambda found: bool(found["insert"])):
+            clauses = (found["rest"] for found in alike)
+            if inserting:
+                rows = _try_inserts(table, clauses, folder)
                 offered += _checked_count(table, rows)
                 added = added.union(unversioned(rows))
             else:
-                matches = F.expr(found["rest"]).eqNullSafe(True)
-                added = added.where(~matches)
+                matches = reduce(or_, map(F.expr, clauses))
+                added = _without(added, matches)
                 deleted = matches if deleted is None else deleted | matches
         if files := [] if deleted is None else table.files_where(deleted):
-            added = added.union(table.read_files(files).where(~deleted))
+            added = added.union(_without(table.read_files(files), deleted))
         if files or offered:
             with table.change() as stage:
                 table.stage_rows(stage, added, files)
@@ -105,11 +109,17 @@ def _parse(statement: str) -> re.Match:
     return found
 
 
-def _try_insert(table: ChartTable, columns_and_rows: str, folder: str) -> DataFrame:
+def _without(rows: DataFrame, condition: Column) -> DataFrame:
+    return rows.where(~condition.eqNullSafe(True))
+
+
+def _try_inserts(table: ChartTable, clauses: Iterable[str], scratch: str) -> DataFrame:
     spark, schema, trial = table.spark, raw_schema(table.site), f"trial_{uuid.uuid4().hex}"
-    spark.read.schema(schema).parquet(Folders(spark, folder).make(folder)).createTempView(trial)
+    folder = Folders(spark, scratch).make(f"{scratch}/{trial}")
+    spark.read.schema(schema).parquet(folder).createTempView(trial)
     try:
-        spark.sql(f"INSERT INTO {trial} {columns_and_rows}")
+        for columns_and_rows in clauses:
+            spark.sql(f"INSERT INTO {trial} {columns_and_rows}")
     finally:
         spark.catalog.dropTempView(trial)
     return read_folders(spark, schema, [folder])

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chartspark.operators.entries import union_sources
 from chartspark.operators.joins import broadcast_within, lookup
 from chartspark.sites import WEEK_KEY
 from chartspark.warehouse.staging import Stage, StagedFolder
@@ -104,7 +105,9 @@ class PartitionedTable:
         return _names(lookup(located, keys, keys.columns, "left_semi"))
 
     def files_where(self, condition: Column) -> list[str]:
-        return _names(self._read_partitions(None).where(condition).select(_file()))
+        """The files with a row that meets a condition on the table's own columns."""
+        parts = self._prunable_parts(self._read_partitions(None))
+        return _names(union_sources(*(part.where(condition).select(_file()) for part in parts)))
 
     def unfiled_files(self) -> list[str]:
         """The files that SQL inserts have left outside the weeks."""
@@ -185,6 +188,10 @@ class PartitionedTable:
         """What is worth keeping of a whole report when its folders are merged."""
         return report
 
+    def _prunable_parts(self, stored: DataFrame) -> list[DataFrame]:
+        """The rows, divided so that a filter on their own columns can rule out partitions."""
+        return [stored]
+
     def _read_partitions(self, weeks: Collection[str] | None) -> DataFrame:
         if self._staging.is_changing():
             raise RuntimeError(f"A write to {self.path} is unfinished. Wait for it, or rerun it.")

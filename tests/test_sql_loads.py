@@ -1,5 +1,7 @@
 """Changing the raw tables by SQL: in plain Spark SQL, and in checked transactions."""
 
+from pathlib import Path
+
 import pytest
 
 from chartspark.analytics.views import rank_summary
@@ -104,6 +106,16 @@ def test_a_transaction_deletes_and_inserts_in_order_and_keeps_other_files(wareho
     )
 
 
+def test_deleting_a_period_opens_no_file_of_another_week(warehouse):
+    table, keys = warehouse.table(GENIE), ("20250526", "20250603", "20250608", "n/a")
+    run_transaction(warehouse, *(f"{INTO_GENIE} VALUES ('{key}', '{key}', 1)" for key in keys))
+    for file in Path(table.path).glob("week_key=20250526/*.parquet"):
+        file.write_text("Spoiled by the test, so that opening it fails.")
+    delete = "DELETE FROM genie_weekly_chart WHERE basedt = '{}' AND chart_id = 0"
+    run_transaction(warehouse, delete.format("20250608"), delete.format("n/a"))
+    assert_rows(table.read_weeks(["20250602", "undated"]).select("basedt"), [("20250603",)])
+
+
 @pytest.mark.parametrize(
     ("row", "reason"),
     [
