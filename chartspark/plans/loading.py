@@ -327,6 +327,6 @@ def _ingest_all(
 
 
 def _load_batches(warehouse: Warehouse, data_dir: str, site: Site) -> ChartTable:
-    table = stored_table(warehouse, data_dir, site)
-    loading.load_batches(table, read_table(warehouse.spark, data_dir, "load_batches"))
+    table, read = warehouse.table(site), partial(read_table, warehouse.spark, data_dir)
+    loading.load_batches(table, read("load_batches"), history=read(site.table))
     return table

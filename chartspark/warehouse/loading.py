@@ -23,7 +23,7 @@ from chartspark.sources.loads import EMPTY, OK, Loads, batch_loads, run_loads
 from chartspark.sources.runs import is_backfill
 from chartspark.warehouse.raw import ChartTable, unversioned
 from chartspark.warehouse.table import Extent
-from chartspark.workspace import save, scratch_folder
+from chartspark.workspace import meanwhile, save, scratch_folder
 
 logger = logging.getLogger(__name__)
 
@@ -70,12 +70,18 @@ def table_runs(table: ChartTable, runs: DataFrame) -> DataFrame:
     return own.where(F.col("grain") == table.grain) if table.site.name == GENIE.name else own
 
 
-def load_batches(table: ChartTable, batches: DataFrame) -> Totals:
-    """Check the staged batches of the table's site and load the valid ones, once each."""
+def load_batches(table: ChartTable, batches: DataFrame, history: DataFrame | None = None) -> Totals:
+    """Check the staged batches of the table's site and load the valid ones, once each.
+
+    A table that was never written first gets `history`, while the batches are being checked.
+    """
     table.recover()
+    due = _not_applied(batches, table, "batch")
+    first_rows = [] if history is None or table.exists() else [unversioned(history)]
     with scratch_folder(table.spark, "batches") as folder:
-        due = _not_applied(batches, table, "batch")
-        return apply_loads(table, batch_loads(due, table.site, folder))
+        with meanwhile(table.spark, table.create, first_rows):
+            loads = batch_loads(due, table.site, folder)
+        return apply_loads(table, loads)
 
 
 def apply_loads(table: ChartTable, loads: Loads) -> Totals:
