@@ -99,6 +99,8 @@ class PartitionedTable:
 
         Only the key columns are read, and only of the weeks and row groups within `extent`.
         """
+        if set(extent.weeks).isdisjoint(self.partitions()):
+            return []
         near = F.col(self._cluster).between(extent.least, extent.greatest)
         stored = self._read_partitions(extent.weeks).where(near | F.isnull(self._cluster))
         located, keys = stored.select(*keys.columns, _file()), broadcast_within(keys, extent.size)
@@ -106,6 +108,8 @@ class PartitionedTable:
 
     def files_where(self, condition: Column) -> list[str]:
         """The files with a row that meets a condition on the table's own columns."""
+        if not self.partitions():
+            return []
         parts = self._prunable_parts(self._read_partitions(None))
         return _names(union_sources(*(part.where(condition).select(_file()) for part in parts)))
 
@@ -223,7 +227,8 @@ class PartitionedTable:
 
 
 def _file() -> Column:
-    return F.input_file_name().alias("_file")
+    """Unlike `input_file_name`, this is not lost if someone has cached the table."""
+    return F.col("_metadata.file_path").alias("_file")
 
 
 def _names(located: DataFrame) -> list[str]:

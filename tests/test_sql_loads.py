@@ -116,6 +116,16 @@ def test_deleting_a_period_opens_no_file_of_another_week(warehouse):
     assert_rows(table.read_weeks(["20250602", "undated"]).select("basedt"), [("20250603",)])
 
 
+def test_a_delete_finds_its_files_in_an_empty_and_in_a_cached_table(warehouse):
+    table, delete = warehouse.table(GENIE), "DELETE FROM genie_weekly_chart WHERE music_rank = 1"
+    run_transaction(warehouse, delete, f"{INTO_GENIE} SELECT '20250602', 'A', id FROM range(2)")
+    cached = table.read_weeks().cache()
+    assert cached.count() == 2
+    run_transaction(warehouse, delete)
+    cached.unpersist()
+    assert_rows(table.rows().select("music_rank"), [(0,)])
+
+
 @pytest.mark.parametrize(
     ("row", "reason"),
     [
