@@ -39,6 +39,7 @@ from chartspark.warehouse.publishing import (
     dashboard_session,
     publish_views,
     read_period,
+    read_season,
 )
 from chartspark.warehouse.raw import RAW_NAMESPACE, ChartTable, Warehouse, period_counts
 from chartspark.workspace import intermediate_folder, materialize, read_folders, run_together, save
@@ -252,6 +253,17 @@ def dashboard_period_filter(
     return read_folders(spark, ask("after").schema, [f"{folder}/before", f"{folder}/after"])
 
 
+def seasonal_hits(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = REPORT_DATE
+) -> DataFrame:
+    """Each year's top-ten songs in the calendar month of `as_of`, and how often they came back."""
+    warehouse = open_warehouse(spark, out_dir)
+    stored_tables(warehouse, data_dir)
+    warehouse.register()
+    publish_views(warehouse, as_of)
+    return materialize(read_season(spark, as_of.month), "season")
+
+
 def load_by_sql(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date | None = REPORT_DATE
 ) -> DataFrame:

@@ -122,6 +122,16 @@ DASHBOARD_PERIOD_FILTER = _with_tables_from(
     UNION ALL SELECT 'after', * FROM ({_after_loading(_BY_PERIOD)})""",
 )
 
+SEASONAL_HITS = f"""
+SELECT *, row_number() OVER (PARTITION BY {sql.SONG} ORDER BY year) AS seasons
+FROM (
+    SELECT year(basedt)::INT AS year, {sql.SONG}, count(*) AS chart_dates,
+        min(integrated_rank) AS best_rank, max(avg_score) AS best_score
+    FROM ({views_sql.ALL_CHART_BYPERIOD})
+    WHERE month(basedt) = month({sql.TODAY}) AND integrated_rank <= 10 GROUP BY ALL
+)
+"""
+
 _WITH_INSERTS = f"""(
     FROM {_ACCEPTED_ROWS} UNION ALL BY NAME
     FROM (

@@ -36,6 +36,12 @@ VIEW_COLUMNS = {
 # The views that also exist as a table function `<view>_between(start_date, end_date)`.
 PERIOD_VIEWS = ("integrated_chart", "integrated_chart_summary", "all_chart_byperiod")
 
+# The views in which a filter on `basedt` or `month` leaves the other weeks unread.
+CALENDAR_VIEWS = ("integrated_chart", "all_chart_byperiod", "top_five_monthly_chart_by_site")
+
+# What the dashboard views are built on, in `raw_data`.
+_BASE_VIEWS = ("chart_entries", "chart_days", "calendar_entries")
+
 # The column whose sum tells most about each view.
 _CONTROL_TOTALS = {
     "integrated_chart": "score",
@@ -54,15 +60,19 @@ def publish_views(warehouse: Warehouse, as_of: date | None = None) -> None:
     A view holds no data, so later loads and name rules show in it. Without `as_of`, the views
     follow the calendar. This session can also use the views' and the raw tables' bare names.
 
-    Spark cannot tell from a filter on a view's date which weeks it needs. So each of `PERIOD_VIEWS`
-    is also stored as a function of two dates, which reads only the weeks between them. Both dates
-    count, a null or omitted one is an open end, and undated entries lie in no period.
+    Any filter on the date of one of `CALENDAR_VIEWS` reads only the weeks that it can match. Each
+    of `PERIOD_VIEWS` is also stored as a function of two dates, which does not even list the other
+    weeks. Both dates count, a null or omitted one is an open end, and undated entries lie in no
+    period.
     """
     spark, today = warehouse.spark, f"DATE '{as_of}'" if as_of else "current_date()"
-    entries, integrated = f"{RAW_NAMESPACE}.chart_entries", f"{VIEW_NAMESPACE}.integrated_chart"
-    spark.sql(f"CREATE OR REPLACE VIEW {entries} AS {stored_views.CHART_ENTRIES}")
+    integrated = f"{VIEW_NAMESPACE}.integrated_chart"
+    for name in _BASE_VIEWS:
+        query = getattr(stored_views, name.upper())
+        spark.sql(f"CREATE OR REPLACE VIEW {RAW_NAMESPACE}.{name} AS {query}")
     for name, columns in VIEW_COLUMNS.items():
         view, listed = f"{VIEW_NAMESPACE}.{name}", ", ".join(columns.split())
+        entries = f"{RAW_NAMESPACE}.{'calendar' if name in CALENDAR_VIEWS else 'chart'}_entries"
         query = _definition(name, today=today, entries=entries, integrated=integrated)
         spark.sql(f"CREATE OR REPLACE VIEW {view} ({listed}) AS {query}")
         spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT * FROM {view}")
@@ -107,6 +117,24 @@ def read_period(
     return dashboard.sql(f"SELECT * FROM {view}_between(?, ?)", [start, end])
 
 
+def read_season(dashboard: SparkSession, month: int, depth: int = 10) -> DataFrame:
+    """Per year, the songs that reached the top `depth` in one calendar month, and how they fared.
+
+    `seasons` counts the years, up to the row's own, in which the song did so, which sets returning
+    seasonal hits apart. Only that month's weeks are read. Null names count as equal.
+    """
+    return dashboard.sql(
+        f"""SELECT *, count(*) OVER (PARTITION BY music_name, artist_name ORDER BY year) AS seasons
+        FROM (
+            SELECT year(basedt) AS year, music_name, artist_name, count(*) AS chart_dates,
+                min(integrated_rank) AS best_rank, max(avg_score) AS best_score
+            FROM {VIEW_NAMESPACE}.all_chart_byperiod
+            WHERE month(basedt) = :month AND integrated_rank <= :depth GROUP BY ALL
+        )""",
+        {"month": month, "depth": depth},
+    )
+
+
 def dashboard_coverage(spark: SparkSession) -> DataFrame:
     """Each stored period's rows and charts, and the `dashboard_rows` that `rank_summary` shows."""
     shown = spark.table(f"{VIEW_NAMESPACE}.rank_summary").withColumn("site", F.lower("data_source"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,13 +66,17 @@ class ChartTable(PartitionedTable):
         return self.read().drop(VERSION.name)
 
     def recover(self) -> None:
-        """Finish a stopped write, and file the rows of plain SQL inserts under their weeks.
+        """Finish a stopped write, and file the rows of plain SQL inserts under their weeks."""
+        super().recover()
+        self.file_inserts(self.unfiled_files())
+
+    def file_inserts(self, files: Sequence[str]) -> None:
+        """Move the rows of some files that SQL inserts wrote to their weeks.
 
-        Spark cannot keep nulls out of a Parquet table. An insert that left a required column null
-        is therefore taken out here, as a whole, and kept with the rejected rows.
+        Spark cannot keep nulls out of a Parquet table. If an insert left a required column null,
+        all its rows in these files are therefore taken out and kept with the rejected rows.
         """
-        super().recover()
-        if not (files := self.unfiled_files()):
+        if not files:
             return
         insert_id = F.regexp_extract(F.input_file_name(), _INSERT_ID, 1)
         inserted = unversioned(self.read_files(files)).withColumn("insert_id", insert_id)

@@ -32,6 +32,17 @@ def merge_small_files(table: ChartTable, spare_files: int = 16) -> list[str]:
     return weeks
 
 
+def refile_rows(table: ChartTable) -> list[str]:
+    """Move rows that were inserted under a wrong `week_key` to the week of their `basedt`.
+
+    Until then, no reload of their period finds them and the calendar gives them no date. Only
+    `basedt` is read of the other files. Returns the files that were rewritten.
+    """
+    table.recover()
+    table.file_inserts(files := table.misfiled_files())
+    return files
+
+
 def repair_repeated_loads(table: ChartTable) -> None:
     """Keep one of each set of equal rows.
 

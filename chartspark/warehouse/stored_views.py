@@ -4,10 +4,17 @@ They return what `analytics.views` does. `{today}` stands for the day that they
 `{entries}` and `{integrated}` stand for what they read: other views, or one period of those.
 """
 
+from datetime import date
+
 from chartspark.operators.artists import ROSTER_DEPTH, ROSTER_YEARS
 from chartspark.sites import CHART_DEPTH, HOME_MARKET, SITES
 
+# The Monday on which the calendar begins and the Sunday on which it ends: some 52,000 days.
+CALENDAR_START, CALENDAR_END = date(1957, 12, 30), date(2100, 1, 3)
+
 _SONG = "music_name, artist_name"
+# No entry can have this date.
+_NO_DATE = "DATE '0000-01-01'"
 
 # A view would cast a varchar column, which keeps filters on it from the scan. An array's element
 # is not cast, and the optimizer then drops the array.
@@ -30,6 +37,26 @@ SELECT *, {CHART_DEPTH + 1} - music_rank AS points,
 FROM ({_RAW_ROWS})
 """
 
+CHART_DAYS = f"""
+SELECT try_add(DATE '{CALENDAR_START}', int(id)) AS day, date_format(day, 'yyyyMMdd') AS basedt,
+    date_format(trunc(day, 'week'), 'yyyyMMdd') AS week_key
+FROM range(0, {(CALENDAR_END - CALENDAR_START).days + 1}, 1, 1)
+"""
+
+_IN_CALENDAR = f"week_key BETWEEN '{CALENDAR_START:%Y%m%d}' AND '{CALENDAR_END:%Y%m%d}'"
+
+# The same entries, with their date taken from the calendar. Any filter on that date thus picks days
+# there, and dynamic partition pruning reads only their weeks. The few rows outside the calendar,
+# the undated ones and the inserts not yet filed are always read.
+CALENDAR_ENTRIES = f"""
+SELECT /*+ BROADCAST(d) */ e.* EXCEPT (chart_date), d.day AS chart_date
+FROM raw_data.chart_entries e LEFT JOIN raw_data.chart_days d
+    ON e.week_key = d.week_key AND e.basedt = d.basedt
+WHERE e.{_IN_CALENDAR}
+UNION ALL
+SELECT * FROM raw_data.chart_entries WHERE week_key IS NULL OR NOT {_IN_CALENDAR}
+"""
+
 
 def _dated(first: str, last: str) -> str:
     """Entries from one day to another. Only their weeks are read, and inserts not yet filed."""
@@ -109,14 +136,18 @@ def _weekly_means(scope: str) -> str:
     FROM {{entries}} WHERE music_rank <= {CHART_DEPTH} AND {scope} GROUP BY ALL"""
 
 
+# Spark carries a filter across `=` but not across `<=>`, so a stand-in joins the undated rows.
 ALL_CHART_BYPERIOD = f"""
-WITH means AS ({_weekly_means("at_home")}), ranks AS (
-    SELECT chart_date, avg_score,
-        1 + sum(count(*)) OVER (PARTITION BY chart_date ORDER BY avg_score DESC) - count(*) AS rank
-    FROM means GROUP BY chart_date, avg_score
+WITH means AS (
+    SELECT coalesce(chart_date, {_NO_DATE}) AS day, {_SONG}, avg_score
+    FROM ({_weekly_means("at_home")})
+), ranks AS (
+    SELECT day, avg_score,
+        1 + sum(count(*)) OVER (PARTITION BY day ORDER BY avg_score DESC) - count(*) AS rank
+    FROM means GROUP BY day, avg_score
 )
-SELECT m.chart_date AS basedt, {_SONG}, m.avg_score, int(rank) AS integrated_rank
-FROM means m LEFT JOIN ranks r ON m.chart_date <=> r.chart_date AND m.avg_score <=> r.avg_score
+SELECT nullif(m.day, {_NO_DATE}) AS basedt, {_SONG}, m.avg_score, int(rank) AS integrated_rank
+FROM means m LEFT JOIN ranks r ON m.day = r.day AND m.avg_score <=> r.avg_score
 """
 
 _FIRST_MONDAY = "trunc(add_months({today}, -6), 'week')"
@@ -163,7 +194,7 @@ TOP_FIVE_MONTHLY_CHART_BY_SITE = f"""
 WITH wins AS (
     SELECT upper(site) AS site, date_format(chart_date, 'yyyy-MM') AS month, {_SONG},
         count(*) AS top1_count
-    FROM raw_data.chart_entries WHERE music_rank = 1 AND at_home GROUP BY ALL
+    FROM {{entries}} WHERE music_rank = 1 AND at_home GROUP BY ALL
 ), placed AS (
     SELECT *, rank() OVER (PARTITION BY site, month ORDER BY top1_count DESC) AS place FROM wins
 )

@@ -117,6 +117,12 @@ class PartitionedTable:
         """The files that SQL inserts have left outside the weeks."""
         return self._folders.relative(self.path, f"{_UNFILED}/*.parquet")
 
+    def misfiled_files(self) -> list[str]:
+        """The files that SQL inserts have put under a week to which some row does not belong."""
+        stored = self._read_partitions(None)
+        strays = stored.where(F.col(WEEK_KEY) != self._partition)
+        return _names(strays.select(_file())) if self.partitions() else []
+
     def create(self, rows: DataFrame, reports: Reports | None = None) -> None:
         """Start the table anew, in place of any earlier rows and reports."""
         with self.change() as stage:

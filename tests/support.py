@@ -27,6 +27,7 @@ CATALOG_JOBS = (
     "dashboard_period_filter",
     "load_by_sql",
     "publish_views",
+    "seasonal_hits",
     "stored_analytics_views",
     "weekly_refresh",
 )

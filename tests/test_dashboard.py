@@ -3,19 +3,28 @@
 import re
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from chartspark.analytics import views
 from chartspark.plans import views as view_jobs
 from chartspark.plans import views_sql
-from chartspark.sites import GENIE, SITES
+from chartspark.sites import DEFAULT_CHART_ID, GENIE, SITES
 from chartspark.warehouse.loading import load_batches
-from chartspark.warehouse.publishing import PERIOD_VIEWS, dashboard_session, read_period
+from chartspark.warehouse.publishing import (
+    PERIOD_VIEWS,
+    dashboard_session,
+    publish_views,
+    read_period,
+    read_season,
+)
 from chartspark.warehouse.raw import Warehouse
+from chartspark.warehouse.repairs import refile_rows
 from tests.support import (
     assert_rows,
     batch,
     by_table,
+    data_files,
     dicts,
     duck,
     entry,
@@ -78,6 +87,85 @@ def test_a_period_opens_only_its_weeks_in_all_four_tables(spark, tmp_path):
         assert {row["music_name"] for row in dicts(answer)} == {"20250604"}
 
 
+@pytest.fixture
+def only_june_opens(spark, tmp_path):
+    """Published views over weeks of May to July, of which only those of June can be opened."""
+    keys = ("20250519", "20250602", "20250604", "20250609", "20250707", "19400101", "n/a", None)
+    history = by_table([entry(site.name, key, 1, key, "Ann") for site in SITES for key in keys])
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.create_raw_tables({s: frame(spark, s.table, history[s.table]) for s in SITES})
+    publish_views(warehouse)
+    for file in tmp_path.glob("raw_data/*/week_key=20250[57]*/*.parquet"):
+        file.write_text("Spoiled by the test, so that opening it fails.")
+    return dashboard_session(spark)
+
+
+def test_any_filter_on_a_views_date_opens_only_its_weeks(only_june_opens):
+    only_june_opens.sql(
+        "INSERT INTO raw_data.genie_weekly_chart (basedt, music_name, music_rank)"
+        " VALUES ('20250604', 'inserted', 1), ('20250707', 'inserted later', 1)"
+    )
+    june = {"20250602", "20250604", "inserted", "20250609"}
+    by_day = {
+        "basedt BETWEEN '2025-06-03' AND '2025-06-08'": {"20250604", "inserted"},
+        "basedt >= TIMESTAMP '2025-06-01 00:00:00' AND basedt < DATE '2025-07-01'": june,
+        "basedt IN (DATE '2025-06-02', DATE '2025-06-09')": {"20250602", "20250609"},
+        "year(basedt) = 2025 AND month(basedt) = 6": june,
+        "basedt < '2000-01-01'": {"19400101"},
+    }
+    expected = {
+        f"{view} WHERE {condition}": titles
+        for view in ("all_chart_byperiod", "integrated_chart")
+        for condition, titles in by_day.items()
+    }
+    expected["top_five_monthly_chart_by_site WHERE month = '2025-06'"] = june
+
+    def ask(source):
+        return lambda: dicts(only_june_opens.sql(f"SELECT * FROM {source}"))
+
+    for source, answer in run_all({source: ask(source) for source in expected}).items():
+        assert not answer.exception(), source
+        assert {row["music_name"] for row in answer.result()} == expected[source], source
+
+
+def test_a_filtered_view_keeps_the_ranks_of_the_whole_view(spark, awkward_dir):
+    view_jobs.publish_views(spark, awkward_dir)
+    for condition in ("basedt >= DATE '2025-05-21'", "basedt IS NULL", "true"):
+        expected = duck(awkward_dir, f"FROM ({views_sql.ALL_CHART_BYPERIOD}) WHERE {condition}")
+        assert expected.num_rows
+        assert_rows(spark.table("analytics.all_chart_byperiod").where(condition), expected)
+    assert_rows(spark.table("raw_data.calendar_entries"), spark.table("raw_data.chart_entries"))
+
+
+def test_a_season_opens_only_its_month(only_june_opens):
+    hits = [(2025, key, "Ann", 1, 1, 100, 1) for key in ("20250602", "20250604", "20250609")]
+    assert_rows(read_season(only_june_opens, 6), hits)
+
+
+def test_rows_under_a_wrong_week_show_undated_until_they_are_refiled(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", **by_table([entry("genie", "20250526", 1, "A", "Bo")]))
+    view_jobs.publish_views(spark, data_dir, str(tmp_path))
+    table = Warehouse(spark, str(tmp_path)).table(GENIE)
+    history = data_files(table.path)
+    spark.sql(
+        """INSERT INTO raw_data.genie_weekly_chart (basedt, music_name, week_key) VALUES
+        ('20250602', 'B', '20250526'), ('20250526', 'C', '20250526'), ('20250602', 'D', 'June')"""
+    )
+
+    def assert_dates(**dates):
+        shown = spark.sql("SELECT music_name, basedt FROM analytics.integrated_chart")
+        assert_rows(shown, dates.items())
+
+    may, june = date(2025, 5, 26), date(2025, 6, 2)
+    assert_dates(A=may, B=None, C=may, D=june)
+    assert len(refile_rows(table)) == 2
+    assert_dates(A=may, B=june, C=may, D=june)
+    assert refile_rows(table) == [] and history <= data_files(table.path)
+    reload = batch(1, "genie", [record(1, "E")], chart_id=DEFAULT_CHART_ID)
+    load_batches(table, frame(spark, "load_batches", [reload]))
+    assert_dates(A=may, C=may, E=june)
+
+
 def test_plain_sql_in_a_second_session_sees_each_load_and_rule_at_once(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", **by_table([entry("genie", "20250602", 1, "A", "Bo")]))
     view_jobs.publish_views(spark, data_dir, str(tmp_path))
