@@ -24,34 +24,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from chartspark.llm.tasks import Batches, array_of, by_weight, keep_batches_small, matrix_of
+from chartspark.llm.bundles import unpack_values
+from chartspark.llm.tasks import Batches, array_of, by_weight
 
 BLOCK_VALUES = 1 << 20
 # A product lists its blocks on the driver, so one product takes about this many at most.
 SLAB_BLOCKS = 4096
 
-# A monotonically increasing id holds its task's number above a counter of this many bits.
-_COUNTER_BITS = 33
 _BLOCKS = StructType().add("number", "long").add("block", MatrixUDT())
 _DENSE = 1
 
 
 class Slab:
-    """So many `rows` with a `vector` and a gapless `index`, centred on `mean` and cut in blocks.
+    """So many vectors in `bundles` with a gapless `index`, centred on `mean` and cut in blocks.
 
     Blocks reach MLlib and return from it as DataFrames, through the calls that `BlockMatrix` itself
     makes. Its RDD interface would pickle every single number.
     """
 
-    def __init__(self, rows: DataFrame, count: int, mean: np.ndarray) -> None:
-        self.rows, self._width, self._context = rows, len(mean), rows.sparkSession.sparkContext
+    def __init__(self, bundles: DataFrame, count: int, mean: np.ndarray) -> None:
+        self.bundles, self._width = bundles, len(mean)
+        self._context = bundles.sparkSession.sparkContext
         wanted = max(count * self._width / BLOCK_VALUES, self._context.defaultParallelism)
         self._side = math.ceil(math.sqrt(wanted))
         self._height = math.ceil(count / self._side**2)
-        keep_batches_small()
+        self._parts = _parts(bundles, self._height)
+        row_bytes = F.length("values") / F.col("size")
+        values = _rows_in("values", F.col("skipped"), row_bytes).alias("values")
         self._blocks = (
-            rows.select("index", "vector")
-            .repartitionById(self._side**2, F.floor(F.col("index") / self._height).cast("int"))
+            self._parts.select("number", "place", "taken", values)
+            .repartitionById(self._side**2, F.col("number").cast("int"))
             .mapInArrow(partial(_centred_blocks, self._height, mean), _BLOCKS)
         )
 
@@ -62,22 +64,33 @@ class Slab:
         return shares.map(lambda share: share[1].toArray()).treeReduce(add, depth=3)
 
     def times(self, matrix: np.ndarray) -> DataFrame:
-        """Each `index` with its `product`. Every column of the grid has a copy of `matrix`."""
+        """Each bundle's `index` and `product`: packed doubles, in one piece per block.
+
+        Every column of the grid has a copy of `matrix`.
+        """
         side, height, (width, outputs) = self._side, self._height, matrix.shape
         factor = DenseMatrix(width, outputs, matrix.ravel("F"))
         copies = self._context.range(side, numSlices=side).map(lambda at: ((at, at), factor))
         diagonal = BlockMatrix(copies, width, outputs, side * width, side * outputs)
         product = self._placed(side, *self._cell()).multiply(diagonal)
 
-        def rows_of(batches: Batches) -> Batches:
+        def packed(batches: Batches) -> Batches:
             for batch in batches:
                 for (row, column), block in zip(map(dict.values, batch[0].to_pylist()), batch[1]):
-                    index = (row * side + column) * height + np.arange(height)
-                    values = array_of(block["values"].values).reshape(outputs, height).T
-                    yield pa.record_batch({"index": index, "product": list(values)})
+                    values = array_of(block["values"].values).reshape(outputs, height).T.tobytes()
+                    yield pa.record_batch({"number": [row * side + column], "values": [values]})
 
         blocks = callMLlibFunc("getMatrixBlocks", product._java_matrix_wrapper._java_model)
-        return blocks.mapInArrow(rows_of, "index long, product array<double>")
+        values = _rows_in("values", F.col("place"), F.lit(8 * outputs)).alias("values")
+        pieces = F.sort_array(F.collect_list(F.struct("number", "values")))["values"]
+        return (
+            self._parts.select("index", "number", "place", "taken")
+            .join(blocks.mapInArrow(packed, "number long, values binary"), "number")
+            .select("index", "number", values)
+            .repartition(side**2, "index")
+            .groupBy("index")
+            .agg(pieces.alias("product"))
+        )
 
     def _cell(self) -> tuple[Column, Column]:
         return F.floor(F.col("number") / self._side), F.col("number") % self._side
@@ -89,33 +102,50 @@ class Slab:
         return BlockMatrix(callMLlibFunc("createBlockMatrix", placed, *block, *whole), *block)
 
 
+def _parts(bundles: DataFrame, height: int) -> DataFrame:
+    """A bundle once for each block `number` that it reaches into.
+
+    After the `skipped` vectors of the bundle, so many are `taken` to that `place` of the block.
+    """
+    first, end, top = F.col("index"), F.col("index") + F.col("size"), F.col("number") * height
+    numbers = F.sequence(F.floor(first / height), F.floor((end - 1) / height))
+    start = F.greatest(first, top)
+    taken = F.least(end, top + height) - start
+    spans = {"skipped": start - first, "taken": taken, "place": start - top}
+    return bundles.withColumn("number", F.explode(numbers)).withColumns(spans)
+
+
+def _rows_in(packed: str, first: Column, row_bytes: Column) -> Column:
+    start, length = ((rows * row_bytes).cast("int") for rows in (first, F.col("taken")))
+    return F.substr(packed, start + 1, length)
+
+
 def _centred_blocks(height: int, mean: np.ndarray, batches: Batches) -> Batches:
     """The last block is filled up with zeros, which add nothing to a product."""
     blocks = defaultdict(lambda: np.zeros((height, len(mean))))
-    for batch in filter(len, batches):
-        numbers, places = np.divmod(array_of(batch["index"]), height)
-        centred = matrix_of(batch["vector"]) - mean
-        for number in np.unique(numbers).tolist():
-            blocks[number][places[numbers == number]] = centred[numbers == number]
-    shape = {"type": _DENSE, "numRows": height, "numCols": len(mean), "isTransposed": False}
+    for batch in batches:
+        spans = (batch[name].to_pylist() for name in ("number", "place", "taken"))
+        for number, place, taken, values in zip(*spans, batch["values"]):
+            vectors = unpack_values(values, taken, len(mean))
+            np.subtract(vectors, mean, out=blocks[number][place : place + taken])
+    shape = {"type": _DENSE, "numRows": height, "numCols": len(mean), "isTransposed": True}
     for number, block in blocks.items():
-        matrix = {**shape, "values": block.ravel("F")}
+        matrix = {**shape, "values": block.ravel()}
         yield pa.record_batch([[number], [matrix]], schema=to_arrow_schema(_BLOCKS))
 
 
-def slabs(keyed: DataFrame, mean: np.ndarray) -> Iterator[Slab]:
-    """A written table of `vector` and `key`, in consecutive parts of bounded size.
+def slabs(bundles: DataFrame, mean: np.ndarray) -> Iterator[Slab]:
+    """Written bundles of one width, in consecutive parts of bounded size.
 
-    The key is a monotonically increasing id, so one count per writing task turns it into an index.
+    One count per writing task is enough to give each bundle the `index` of its first vector.
     """
-    key = F.col("key")
-    task = F.shiftright(key, _COUNTER_BITS)
-    sizes = sorted(keyed.groupBy(task).count().collect())
+    task = F.col("task")
+    sizes = sorted(bundles.groupBy(task).sum("size").collect())
     for part in by_weight(sizes, itemgetter(1), SLAB_BLOCKS * BLOCK_VALUES // len(mean)):
         tasks, counts = zip(*part)
-        gaps = np.zeros(tasks[-1] - tasks[0] + 1, np.int64)
+        starts = np.zeros(tasks[-1] - tasks[0] + 1, np.int64)
         for number, earlier in zip(tasks, accumulate(counts, initial=0)):
-            gaps[number - tasks[0]] = (number << _COUNTER_BITS) - earlier
-        own = key.between(tasks[0] << _COUNTER_BITS, (tasks[-1] + 1 << _COUNTER_BITS) - 1)
-        index = key - F.get(F.lit(gaps), (task - tasks[0]).cast("int"))
-        yield Slab(keyed.where(own).withColumn("index", index), sum(counts), mean)
+            starts[number - tasks[0]] = earlier
+        own = bundles.where(task.between(tasks[0], tasks[-1]))
+        index = F.get(F.lit(starts), task - tasks[0]) + F.col("before")
+        yield Slab(own.withColumn("index", index), sum(counts), mean)

@@ -29,7 +29,7 @@ from chartspark.llm import (
 )
 from chartspark.llm.frames import labelled_examples
 from chartspark.llm.lattice import Vocabulary
-from chartspark.workspace import intermediate_folder, materialize, save, spread
+from chartspark.workspace import intermediate_folder, save, spread
 
 logger = logging.getLogger(__name__)
 
@@ -229,18 +229,14 @@ def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
     times the square of `n`, or null if that exceeds 64 bits.
     """
     embedding = F.col("embedding")
-    steps = F.transform(embedding, lambda value: F.floor(256 * value.cast("double")))
-    finite = read(spark, data_dir, "embeddings").where(whitening.is_finite(embedding))
-    vectors = finite.select("vec_id", steps.alias("embedding"))
-    fit = whitening.fit_whitening(materialize(vectors.select(embedding).distinct(), "fit"), 4)
+    steps = whitening.in_steps(embedding, 256).alias("embedding")
+    vectors = read(spark, data_dir, "embeddings").select("vec_id", steps)
+    fit = whitening.fit_whitening(vectors.select(embedding).distinct(), 4)
     whitened = whitening.whiten(vectors, fit).dropna(subset="whitened")
-    error = whitening.identity_error(whitened.dropDuplicates(["embedding"]))
+    once = F.array(*(F.first(F.get("whitened", axis)) for axis in range(len(fit.variances))))
+    error = whitening.identity_error(whitened.groupBy(embedding).agg(once.alias("whitened")))
 
-    count, sums = F.lit(fit.count).cast("long"), F.lit(fit.sums).try_cast("array<long>")
-    gaps = F.zip_with(embedding, sums, lambda x, s: F.try_subtract(F.try_multiply(count, x), s))
-    deviation = F.aggregate(
-        gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap))
-    )
+    count, deviation = F.lit(fit.count).cast("long"), whitening.exact_deviation(embedding, fit)
     components = whitened.withColumn("deviation", deviation).select("*", F.posexplode("whitened"))
     return components.select(
         "vec_id",

@@ -6,19 +6,24 @@ matrix of one row and column per dimension reaches the driver, which takes its e
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from chartspark.llm.blocks import slabs
+from chartspark.llm.bundles import bundle, finite_widths, lists_of, save_bundles, unpack_rows
 from chartspark.llm.frames import stow, unstow
-from chartspark.workspace import intermediate_folder, read_folders, save, scratch_folder
+from chartspark.llm.tasks import Batches, array_of, keep_batches_small
+from chartspark.workspace import intermediate_folder, read_folders, scratch_folder
 
 # A variance below this share of the largest cannot be told from rounding error.
 _NOISE = 1e-12
+# The greatest double that fits 64 bits.
+_LONGEST = np.nextafter(2.0**63, 0)
 
 
 @dataclass(frozen=True)
@@ -45,10 +50,42 @@ class Whitening:
         return self.variances / self.total_variance
 
 
-def is_finite(vector: Column) -> Column:
-    """Whether a vector is present, not empty, and holds only finite numbers."""
-    finite = F.forall(vector, lambda value: F.abs(value.cast("double")) < math.inf)
-    return F.coalesce(finite & (F.size(vector) > 0), F.lit(False))
+def in_steps(vector: Column, per_unit: int) -> Column:
+    """A vector in whole steps, rounded down, so that near copies become equal and sums exact.
+
+    It is null if the vector is null, empty or holds a null or non-finite number.
+    """
+    keep_batches_small()
+
+    @F.arrow_udf("array<long>")
+    def steps(vectors: pa.Array) -> pa.Array:
+        widths, reach = finite_widths(vectors), _LONGEST / per_unit
+        values = array_of(vectors.filter(widths > 0).flatten()).clip(-reach, reach)
+        return lists_of(np.floor(per_unit * values).astype(np.int64), widths)
+
+    return steps(vector.cast("array<double>"))
+
+
+def exact_deviation(steps: Column, whitening: Whitening) -> Column:
+    """For a vector of whole numbers, its squared distance from the mean times the count squared.
+
+    It is null if that exceeds 64 bits, or the vector is null or not of the fitted length.
+    """
+    count, sums = whitening.count, whitening.sums
+    whole_sums = np.array([int(total) % 2**64 for total in sums], np.uint64).view(np.int64)
+
+    @F.arrow_udf("long")
+    def deviation(vectors: pa.Array) -> pa.Array:
+        fits = finite_widths(vectors) == (len(sums) or -1)
+        matrix = array_of(vectors.filter(fits).flatten()).reshape(fits.sum(), len(sums))
+        # Integers wrap around at 2**64, and doubles tell where they have.
+        wrapped = np.square(count * matrix - whole_sums).sum(axis=1)
+        rough = np.square(float(count) * matrix - sums).sum(axis=1)
+        exact = np.full(len(vectors), -1, np.int64)
+        exact[fits] = np.where(rough < 1.5 * 2**63, wrapped, -1)
+        return pa.array(exact, mask=exact < 0)
+
+    return deviation(steps.cast("array<long>"))
 
 
 def fit_whitening(
@@ -75,21 +112,20 @@ def whiten(vectors: DataFrame, whitening: Whitening, column: str = "embedding")
     It is null for a vector that is null, not finite or not of the fitted length. Repeated rows all
     stay. The result goes to the shared folder slab by slab, so a lost executor repeats little.
     """
-    spark, vector = vectors.sparkSession, F.col(f"row.{column}")
-    rows = stow(vectors)
-    fits = is_finite(vector) & (F.size(vector) == len(whitening.sums))
-    blank = rows.withColumn("whitened", F.when(fits, F.array().cast("array<double>")))
-    if not len(whitening.variances):
-        return unstow(blank, "whitened")
-
-    folder, parts = intermediate_folder(spark, "whitened"), []
+    spark, rows = vectors.sparkSession, stow(vectors, vector=F.col(column))
+    fits = (F.col("width") == len(whitening.sums)) & (F.col("width") > 0)
+    has_axes = bool(len(whitening.variances))
+    folder = intermediate_folder(spark, "whitened")
     with scratch_folder(spark, "vectors") as scratch:
-        keyed = save(_with_keys(rows.where(fits)), scratch).withColumn("vector", _doubles(vector))
-        for slab in slabs(keyed, whitening.mean):
-            projected = slab.rows.join(slab.times(whitening.matrix), "index")
+        bundles, parts = save_bundles(bundle(rows), scratch), [f"{folder}/unprojected"]
+        blank = F.when(fits, F.array().cast("array<binary>")).alias("product")
+        rest = save_bundles(bundles.where(~(fits & has_axes)).select("rows", blank), parts[0])
+        for slab in slabs(bundles.where(fits), whitening.mean) if has_axes else ():
+            projected = slab.bundles.join(slab.times(whitening.matrix).hint("merge"), "index")
             parts.append(f"{folder}/slab-{len(parts)}")
-            save(projected.select("row", F.col("product").alias("whitened")), parts[-1])
-    return unstow(read_folders(spark, blank.schema, parts).union(blank.where(~fits)), "whitened")
+            save_bundles(projected.select(*rest.columns), parts[-1])
+    schema = StructType([rows.schema["row"]]).add("whitened", ArrayType(DoubleType()))
+    return unstow(read_folders(spark, rest.schema, parts).mapInArrow(_unpacked, schema), "whitened")
 
 
 def identity_error(vectors: DataFrame, column: str = "whitened") -> float:
@@ -100,21 +136,24 @@ def identity_error(vectors: DataFrame, column: str = "whitened") -> float:
 
 def _moments(vectors: DataFrame, column: str) -> tuple[int, np.ndarray, np.ndarray]:
     """The count, the sums and the covariance, whose divisor is the count."""
-    finite = vectors.where(is_finite(F.col(column))).select(_doubles(F.col(column)).alias("vector"))
-    usual = finite.groupBy(F.size("vector").alias("width")).count()
-    if not (found := usual.orderBy(F.desc("count"), F.desc("width")).first()):
-        return 0, np.zeros(0), np.zeros((0, 0))
-    width, count = found
     with scratch_folder(vectors.sparkSession, "vectors") as scratch:
-        keyed = save(_with_keys(finite.where(F.size("vector") == width)), scratch)
-        totals = keyed.select(F.posexplode("vector")).groupBy("pos").sum("col").collect()
+        bundles = save_bundles(bundle(vectors.select(F.col(column).alias("vector"))), scratch)
+        usual = bundles.where(F.col("width") > 0).groupBy("width").agg(F.sum("size").alias("count"))
+        if not (found := usual.orderBy(F.desc("count"), F.desc("width")).first()):
+            return 0, np.zeros(0), np.zeros((0, 0))
+        width, count = found
+        alike = bundles.where(F.col("width") == width)
+        totals = alike.select(F.posexplode("sums")).groupBy("pos").sum("col").collect()
         sums = np.array([total for _, total in sorted(totals)])
-        return count, sums, sum(slab.scatter() for slab in slabs(keyed, sums / count)) / count
-
-
-def _doubles(vector: Column) -> Column:
-    return vector.cast("array<double>")
-
-
-def _with_keys(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("key", F.monotonically_increasing_id())
+        return count, sums, sum(slab.scatter() for slab in slabs(alike, sums / count)) / count
+
+
+def _unpacked(batches: Batches) -> Batches:
+    for batch in batches:
+        for packed, pieces in zip(batch["rows"], batch["product"].to_pylist()):
+            rows, values = unpack_rows(packed), np.frombuffer(b"".join(pieces or ()))
+            if pieces:
+                whitened = lists_of(values, np.full(len(rows), len(values) // len(rows)))
+            else:
+                whitened = pa.array([pieces] * len(rows), pa.list_(pa.float64()))
+            yield rows.append_column("whitened", whitened)
