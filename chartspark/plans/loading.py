@@ -42,7 +42,14 @@ from chartspark.warehouse.publishing import (
     read_season,
 )
 from chartspark.warehouse.raw import RAW_NAMESPACE, ChartTable, Warehouse, period_counts
-from chartspark.workspace import intermediate_folder, materialize, read_folders, run_together, save
+from chartspark.workspace import (
+    intermediate_folder,
+    materialize,
+    read_folders,
+    run_together,
+    save,
+    scratch_folder,
+)
 
 Periods = Mapping[str, tuple[date | None, date | None]]
 
@@ -298,6 +305,25 @@ def load_by_sql(
     return inserted.union(look("reloaded"))
 
 
+def reload_by_sql(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Force billboard's and genie's periods back to their newest staged batch, by SQL.
+
+    Each table gets one transaction of a delete and an insert. Batches that were loaded before
+    count too, so this undoes later edits of their periods.
+    """
+    warehouse = open_warehouse(spark, out_dir)
+    batches = read_table(spark, data_dir, "load_batches")
+
+    def reload(site: Site) -> ChartTable:
+        table = stored_table(warehouse, data_dir, site)
+        with scratch_folder(spark, "batches") as folder:
+            newest = loading.newest_periods(loads.batch_loads(batches, site, folder), site.on_empty)
+            statements.reload_periods(warehouse, site, *newest)
+        return table
+
+    return rows_by_site(run_together(spark, reload, (BILLBOARD, GENIE)))
+
+
 def repair_repeated_loads(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

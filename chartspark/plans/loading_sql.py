@@ -39,6 +39,8 @@ SELECT site, basedt, if(site = 'genie', music_id, NULL),
 FROM {sql.VALID_RECORDS} SEMI JOIN newest USING (turn)
 """
 
+RELOAD_BY_SQL = REPLACE_PERIOD
+
 UPSERT_BY_KEY = f"""
 SELECT basedt, country_code, music_id, music_name, music_rank, artist_name, chart_id
 FROM (

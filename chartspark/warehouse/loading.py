@@ -125,6 +125,14 @@ def replace_period(table: ChartTable, loads: Loads, on_empty: OnEmpty | None = N
     return watch.totals()
 
 
+def newest_periods(loads: Loads, on_empty: OnEmpty) -> tuple[DataFrame, DataFrame]:
+    """The periods that `loads` would replace or clear, and the rows of each one's newest load."""
+    effective = loads.headers.withColumn("outcome", _outcome(on_empty)).where(_takes_effect())
+    newest = effective.groupBy(*PERIOD_KEY).agg(F.max(_version())["load_id"].alias("load_id"))
+    rows = lookup(loads.rows, newest.select("load_id"), ["load_id"], "left_semi")
+    return newest.select(*PERIOD_KEY), rows
+
+
 def upsert_by_key(table: ChartTable, loads: Loads) -> Totals:
     """Merge each valid load on (chart, period, market, rank). The newest load of a key wins."""
     table.recover()

@@ -105,7 +105,7 @@ class ChartTable(PartitionedTable):
         monday = parse_chart_date(F.col(WEEK_KEY))
         days = (format_chart_date(F.date_add(monday, weekday)) for weekday in range(7))
         dated = (stored.where(F.col("basedt") == day).withColumn("basedt", day) for day in days)
-        return [*dated, stored.where(monday.isNull())]
+        return [part.alias(self.name) for part in (*dated, stored.where(monday.isNull()))]
 
     def _swapped(self) -> None:
         super()._swapped()

@@ -10,16 +10,17 @@ from __future__ import annotations
 import logging
 import re
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import reduce
 from itertools import groupby
 from operator import or_
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartspark.sites import SITES
+from chartspark.sites import PERIOD_KEY, SITES, Site
 from chartspark.sources.schemas import raw_schema
 from chartspark.warehouse.raw import (
     RAW_NAMESPACE,
@@ -54,13 +55,16 @@ def run_transaction(warehouse: Warehouse, *statements: str) -> int:
 
     They name the table's own columns and no week. Inserted rows are appended as they are, repeats
     too, and later loads replace them like stored history. Returns how many rows were offered.
+
+    A delete may hold subqueries, in which the table's bare name qualifies the row being judged.
+    Whatever a statement reads from a raw table is that table as it was before the transaction.
     """
     parsed = [_parse(statement) for statement in statements]
     if len(names := {found["table"].lower() for found in parsed}) != 1:
         raise ValueError("A transaction changes exactly one table.")
     table = warehouse.table(_SITE_OF[names.pop()])
     table.recover()
-    added, deleted, offered = table.read_files([]), None, 0
+    added, deleted, offered = table.read_files([]), [], 0
     with scratch_folder(table.spark, "statements") as folder:
         for inserting, alike in groupby(parsed, lambda found: bool(found["insert"])):
             clauses = (found["rest"] for found in alike)
@@ -69,17 +73,37 @@ def run_transaction(warehouse: Warehouse, *statements: str) -> int:
                 offered += _checked_count(table, rows)
                 added = added.union(unversioned(rows))
             else:
-                matches = reduce(or_, map(F.expr, clauses))
-                added = _without(added, matches)
-                deleted = matches if deleted is None else deleted | matches
-        if files := [] if deleted is None else table.files_where(deleted):
-            added = added.union(_without(table.read_files(files), deleted))
+                conditions = list(map(F.expr, clauses))
+                added = _without(added.alias(table.name), conditions)
+                deleted += conditions
+        if files := table.files_where(reduce(or_, deleted)) if deleted else []:
+            added = added.union(_without(table.read_files(files).alias(table.name), deleted))
         if files or offered:
             with table.change() as stage:
                 table.stage_rows(stage, added, files)
     return offered
 
 
+def reload_periods(warehouse: Warehouse, site: Site, periods: DataFrame, rows: DataFrame) -> int:
+    """Delete each `chart_id` and `basedt` of `periods` and insert `rows`, as one transaction.
+
+    A period without rows is cleared, and a null key matches a stored null. Only the weeks of the
+    periods are read. Unlike a load, this is not logged and overrules whatever is stored.
+    """
+    table, columns = f"{RAW_NAMESPACE}.{site.table}", ", ".join(raw_schema(site).names)
+    same = " AND ".join(f"listed.{key} <=> {site.table}.{key}" for key in PERIOD_KEY)
+    # Literal bounds let the delete rule out weeks. In hexadecimal, no key needs quoting.
+    first, last = periods.agg(F.hex(F.min("basedt")), F.hex(F.max("basedt"))).first()
+    within = f"basedt BETWEEN string(X'{first or ''}') AND string(X'{last or ''}')"
+    with _named(periods) as listed, _named(rows) as staged:
+        return run_transaction(
+            warehouse,
+            f"""DELETE FROM {table} WHERE ({within} OR basedt IS NULL)
+                AND EXISTS (SELECT * FROM {listed} listed WHERE {same})""",
+            f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staged}",
+        )
+
+
 def run_each(warehouse: Warehouse, statements: Mapping[str, str]) -> DataFrame:
     """Run named statements as a transaction each, going on after one that is refused or fails.
 
@@ -109,19 +133,27 @@ def _parse(statement: str) -> re.Match:
     return found
 
 
-def _without(rows: DataFrame, condition: Column) -> DataFrame:
-    return rows.where(~condition.eqNullSafe(True))
+def _without(rows: DataFrame, conditions: Iterable[Column]) -> DataFrame:
+    """Each condition is settled on its own. Joined by OR, subqueries can lose their nulls."""
+    return rows.where(~reduce(or_, (condition.eqNullSafe(True) for condition in conditions)))
 
 
-def _try_inserts(table: ChartTable, clauses: Iterable[str], scratch: str) -> DataFrame:
-    spark, schema, trial = table.spark, raw_schema(table.site), f"trial_{uuid.uuid4().hex}"
-    folder = Folders(spark, scratch).make(f"{scratch}/{trial}")
-    spark.read.schema(schema).parquet(folder).createTempView(trial)
+@contextmanager
+def _named(rows: DataFrame) -> Iterator[str]:
+    """A name by which SQL finds `rows` until the block ends."""
+    rows.createTempView(name := f"rows_{uuid.uuid4().hex}")
     try:
+        yield name
+    finally:
+        rows.sparkSession.catalog.dropTempView(name)
+
+
+def _try_inserts(table: ChartTable, clauses: Iterable[str], scratch: str) -> DataFrame:
+    spark, schema = table.spark, raw_schema(table.site)
+    folder = Folders(spark, scratch).make(f"{scratch}/trial_{uuid.uuid4().hex}")
+    with _named(spark.read.schema(schema).parquet(folder)) as trial:
         for columns_and_rows in clauses:
             spark.sql(f"INSERT INTO {trial} {columns_and_rows}")
-    finally:
-        spark.catalog.dropTempView(trial)
     return read_folders(spark, schema, [folder])
 
 

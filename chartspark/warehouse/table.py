@@ -110,8 +110,8 @@ class PartitionedTable:
         """The files with a row that meets a condition on the table's own columns."""
         if not self.partitions():
             return []
-        parts = self._prunable_parts(self._read_partitions(None))
-        return _names(union_sources(*(part.where(condition).select(_file()) for part in parts)))
+        parts = self._prunable_parts(self._read_partitions(None).select("*", _file()))
+        return _names(union_sources(*(part.where(condition) for part in parts)))
 
     def unfiled_files(self) -> list[str]:
         """The files that SQL inserts have left outside the weeks."""

@@ -10,7 +10,7 @@ from chartspark.sites import GENIE, SITES, SPOTIFY
 from chartspark.warehouse.loading import load_batches
 from chartspark.warehouse.publishing import dashboard_session, publish_views, read_period
 from chartspark.warehouse.raw import Warehouse
-from chartspark.warehouse.statements import Refused, run_each, run_transaction
+from chartspark.warehouse.statements import Refused, reload_periods, run_each, run_transaction
 from tests.support import assert_rows, batch, data_files, frame, record
 
 INTO_GENIE = "INSERT INTO raw_data.genie_weekly_chart (basedt, music_name, music_rank)"
@@ -116,6 +116,36 @@ def test_deleting_a_period_opens_no_file_of_another_week(warehouse):
     assert_rows(table.read_weeks(["20250602", "undated"]).select("basedt"), [("20250603",)])
 
 
+def test_a_delete_follows_the_null_rules_of_its_subquery(warehouse):
+    table, delete = warehouse.table(GENIE), "DELETE FROM genie_weekly_chart WHERE music_rank"
+    run_transaction(warehouse, f"{INTO_GENIE} SELECT '20250602', 'A', nullif(id, 0) FROM range(3)")
+    one_and_null = "(SELECT nullif(id, 0) FROM range(2))"
+    run_transaction(warehouse, f"{delete} NOT IN {one_and_null}", f"{delete} IN {one_and_null}")
+    assert_rows(table.rows().select("music_rank"), [(None,), (2,)])
+
+
+def test_a_reload_replaces_or_clears_its_periods_and_opens_no_other_week(spark, warehouse):
+    def rows(title, *periods):
+        values = [(basedt, None, title, 1, "Ann", chart_id) for chart_id, basedt in periods]
+        return frame(spark, GENIE.table, values)
+
+    table, unread = warehouse.table(GENIE), (1, "20250526")
+    replaced, cleared, kept = [(1, "20250602"), (1, None)], (1, "n'a"), (2, "20250602")
+    history = rows("Old", unread, *replaced, cleared, kept)
+    assert reload_periods(warehouse, GENIE, rows("None"), history) == 5
+    for file in Path(table.path).glob("week_key=20250526/*.parquet"):
+        file.write_text("Spoiled by the test, so that opening it fails.")
+
+    periods = rows("Any", *replaced, cleared, cleared)
+    assert reload_periods(warehouse, GENIE, periods, rows("New", *replaced)) == 2
+    with pytest.raises(Refused):
+        reload_periods(warehouse, GENIE, periods, rows("a" * 101, *replaced))
+    assert_rows(
+        table.read_weeks(["20250602", "undated"]).select("chart_id", "basedt", "music_name"),
+        [*((*period, "New") for period in replaced), (*kept, "Old")],
+    )
+
+
 def test_a_delete_finds_its_files_in_an_empty_and_in_a_cached_table(warehouse):
     table, delete = warehouse.table(GENIE), "DELETE FROM genie_weekly_chart WHERE music_rank = 1"
     run_transaction(warehouse, delete, f"{INTO_GENIE} SELECT '20250602', 'A', id FROM range(2)")
