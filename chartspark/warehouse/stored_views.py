@@ -38,8 +38,8 @@ FROM ({_RAW_ROWS})
 """
 
 CHART_DAYS = f"""
-SELECT try_add(DATE '{CALENDAR_START}', int(id)) AS day, date_format(day, 'yyyyMMdd') AS basedt,
-    date_format(trunc(day, 'week'), 'yyyyMMdd') AS week_key
+SELECT try_add(DATE '{CALENDAR_START}', int(id)) AS day, replace(string(day), '-') AS basedt,
+    replace(string(day - weekday(day)), '-') AS week_key
 FROM range(0, {(CALENDAR_END - CALENDAR_START).days + 1}, 1, 1)
 """
 
