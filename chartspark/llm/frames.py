@@ -41,19 +41,27 @@ def sample(distinct_rows: DataFrame, size: int, total: int | None = None) -> Dat
     return distinct_rows.where(draw < share * _HASH_RANGE).orderBy(draw).limit(size)
 
 
-def labelled_examples(docs: DataFrame, labels: DataFrame, per_class: int = 5000) -> DataFrame:
-    """A training sample of at most `per_class` documents per label: `doc_id`, `label`, `text`.
+def document_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """One `label` for each `doc_id` of `docs` that has any.
 
     `labels` has `doc_id` and `label`; anything but 0 and 1 is ignored. Of an id's conflicting
-    labels 1 wins, and of its different texts the first in sort order.
+    labels 1 wins.
     """
-    marks = materialize(
+    return materialize(
         labels.where(F.col("label").isin(0, 1))
         .join(docs.select("doc_id"), "doc_id", "left_semi")
         .groupBy("doc_id")
         .agg(F.max(F.col("label").cast("int")).alias("label")),
         "labels",
     )
+
+
+def labelled_examples(docs: DataFrame, labels: DataFrame, per_class: int = 5000) -> DataFrame:
+    """A training sample of at most `per_class` documents per label: `doc_id`, `label`, `text`.
+
+    Labels count as in `document_labels`. Of an id's different texts the first in sort order wins.
+    """
+    marks = document_labels(docs, labels)
     sizes = marks.select(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first()
     zeros, ones = (
         sample(marks.where(F.col("label") == label), per_class, size)

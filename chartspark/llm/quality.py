@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import math
 import unicodedata
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartspark.functions.text import strip_text
-from chartspark.llm.frames import logistic, sample, stow, unstow
-from chartspark.llm.tasks import array_of, map_texts, whole_text
+from chartspark.llm.frames import document_labels, logistic, stow, unstow
+from chartspark.llm.tasks import Batches, map_texts, matrix_of, whole_text
 from chartspark.llm.words import CharacterKinds, Terms, code_points, powers
-from chartspark.workspace import materialize
+from chartspark.operators.joins import narrow_to
+from chartspark.workspace import materialize, save, scratch_folder
 
 _LOWER, _UPPER, _DIGIT, _SPACE, _LINE_END, _STOP, _COMMA, _EXCLAMATION, _SYMBOL = range(9)
 _KIND_OF_MARK = {"\n": _LINE_END, ".": _STOP, "?": _STOP, ",": _COMMA, "!": _EXCLAMATION}
@@ -26,6 +28,7 @@ _PHRASE_WORDS = 3
 # How many words back a repeat is looked for. Over a whole text, repeats would grow with its length.
 _WORD_REACHES, _PHRASE_REACHES = (1, 32), (32, 512)
 _NEWTON_STEPS = 50
+_WEIGHT_DIGITS = 10
 _HISTOGRAM_BINS = 4096
 
 
@@ -82,12 +85,52 @@ class Ranker:
     def strength(self, text: str = "text") -> Column:
         return map_texts(text, "double", lambda: partial(self._strength, Features()))
 
+    def measured_strength(self, features: str = "features") -> Column:
+        """The same strength, from the `Features` of a text that was measured earlier."""
+
+        @F.arrow_udf("double")
+        def weigh(measures: pa.Array) -> pa.Array:
+            return pa.array(map(self._weigh, matrix_of(measures)), pa.float64())
+
+        return weigh(features)
+
     def _strength(self, features: Features, text: str) -> float:
-        return math.fsum(features(text).clip(self.lowest, self.highest) * self.weights)
+        return self._weigh(features(text))
+
+    def _weigh(self, measures: np.ndarray) -> float:
+        return math.fsum(measures.clip(self.lowest, self.highest) * self.weights)
+
+
+def measured_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every labelled document: `doc_id`, `label`, and `features` and a hash in place of its text.
+
+    Pairing, fitting and calibrating all take these rows as well as texts, so a text is measured
+    once and never shuffled. Labels count as in `document_labels`.
+    """
+    marks = document_labels(docs, labels)
+    return materialize(_measured(docs, marks.select("doc_id")).join(marks, "doc_id"), "examples")
+
+
+def _measured(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The `features` and `draw` of the documents with these ids; the least, if an id repeats."""
+    if "text" in docs.columns:
+        features = map_texts("text", "array<double>", Features).alias("features")
+        docs = (
+            narrow_to(docs.select("doc_id", "text"), ids)
+            .select("doc_id", F.struct(features, _draw(docs)).alias("measures"))
+            .groupBy("doc_id")
+            .agg(F.min("measures").alias("measures"))
+            .select("doc_id", "measures.*")
+        )
+    return docs.join(ids, "doc_id")
+
+
+def _draw(docs: DataFrame) -> Column:
+    return F.xxhash64("text").alias("draw") if "text" in docs.columns else F.col("draw")
 
 
 def preferences_from_labels(examples: DataFrame, turns: int = 8) -> DataFrame:
-    """Pairs of `winner_id`, with label 1, and `loser_id`, with label 0, from `labelled_examples`.
+    """Pairs of `winner_id`, with label 1, and `loser_id`, with label 0, from labelled examples.
 
     In each turn the examples are dealt to small groups, and each meets one of the other label from
     its group. There are no pairs if a label is missing.
@@ -95,7 +138,7 @@ def preferences_from_labels(examples: DataFrame, turns: int = 8) -> DataFrame:
     is_good = F.col("label") == 1
     groups = max(min(examples.agg(F.count_if(is_good), F.count_if(~is_good)).first()) // 2, 1)
     dealt = (
-        examples.select("doc_id", "label", F.xxhash64("text").alias("draw"))
+        examples.select("doc_id", "label", _draw(examples))
         .withColumn("turn", F.explode(F.lit(list(range(turns)))))
         .withColumn("draw", F.xxhash64("draw", "turn"))
         .withColumn("group", F.pmod("draw", F.lit(groups)))
@@ -109,58 +152,81 @@ def preferences_from_labels(examples: DataFrame, turns: int = 8) -> DataFrame:
     )
 
 
-def fit_ranker(
-    docs: DataFrame, preferences: DataFrame, max_pairs: int = 100_000, ridge: float = 1e-3
-) -> Ranker:
-    """Minimise the logistic loss on feature differences, over at most `max_pairs` preferences.
+def fit_ranker(docs: DataFrame, preferences: DataFrame, *, ridge: float = 1e-3) -> Ranker:
+    """Minimise the logistic loss on feature differences, over all preferences.
 
     `preferences` has `winner_id` and `loser_id`. Repeated pairs count once, and pairs with an
     unknown id not at all. Without any pair, all documents are equally strong.
     """
-    distinct = materialize(preferences.select("winner_id", "loser_id").dropna().distinct(), "pairs")
-    pairs = sample(distinct, max_pairs)
-    ids = pairs.select(F.explode(F.array("winner_id", "loser_id")).alias("doc_id"))
-    measured = (
-        docs.join(F.broadcast(ids), "doc_id", "left_semi")
-        .select("doc_id", map_texts("text", "array<double>", Features).alias("features"))
-        .groupBy("doc_id")
-        .agg(F.min("features").alias("features"))
-        .toArrow()
-    )
-    known = pd.Index(array_of(measured["doc_id"]))
-    sides = np.stack([known.get_indexer(array_of(side)) for side in pairs.toArrow().columns])
-    winners, losers = sides[:, (sides >= 0).all(axis=0)]
-    if not len(winners):
-        return Ranker()
-    features = np.stack(array_of(measured["features"]))
-    weights = _fit_logistic(features[winners] - features[losers], ridge)
-    return Ranker(weights, features.min(axis=0), features.max(axis=0))
-
-
-def _fit_logistic(differences: np.ndarray, ridge: float) -> np.ndarray:
-    """Newton's method, on features scaled so that the penalty treats them alike."""
-    scales = np.sqrt((differences**2).mean(axis=0)) + 1e-2
-    scaled, weights = differences / scales, np.zeros(len(scales))
+    sides = "winner_id", "loser_id"
+    with scratch_folder(docs.sparkSession, "ranker") as folder:
+        pairs = save(preferences.select(*sides).dropna().distinct(), f"{folder}/pairs")
+        ids = pairs.select(F.explode(F.array(*sides)).alias("doc_id")).distinct()
+        measured = save(_measured(docs, ids).select("doc_id", "features"), f"{folder}/features")
+        differences = save(
+            pairs.join(measured.toDF("winner_id", "winner"), "winner_id")
+            .join(measured.toDF("loser_id", "loser"), "loser_id")
+            .select(F.zip_with("winner", "loser", lambda won, lost: won - lost).alias("lead")),
+            f"{folder}/differences",
+        )
+        if differences.isEmpty():
+            return Ranker()
+        by_feature = measured.select(F.posexplode("features")).groupBy("pos")
+        _, lowest, highest = zip(*sorted(by_feature.agg(F.min("col"), F.max("col")).collect()))
+        return Ranker(_fit_logistic(differences, ridge), np.array(lowest), np.array(highest))
+
+
+def _fit_logistic(differences: DataFrame | np.ndarray, ridge: float) -> np.ndarray:
+    """Newton's method, on features scaled so that the penalty treats them alike.
+
+    Each step is one pass over all differences. The weights are rounded, so that the order in which
+    the tasks' sums were added does not show in a score.
+    """
+    moments = _summed(differences, lambda rows: np.append((rows**2).sum(axis=0), len(rows)))
+    count = moments[-1]
+    scales = np.sqrt(moments[:-1] / count) + 1e-2
+    weights = np.zeros(len(scales))
     for _ in range(_NEWTON_STEPS):
-        upsets = np.exp(-np.logaddexp(0, scaled @ weights))
-        slope = ridge * weights - upsets @ scaled / len(scaled)
-        curvature = (scaled.T * (upsets * (1 - upsets))) @ scaled / len(scaled)
+        means = _summed(differences, partial(_derivatives, scales, weights)) / count
+        slope, curvature = ridge * weights + means[0], means[1:]
         step = np.linalg.solve(curvature + ridge * np.eye(len(scales)), slope)
         weights -= step / max(1.0, np.linalg.norm(step))
         if np.linalg.norm(step) < 1e-8:
             break
-    return weights / scales
+    return weights.round(_WEIGHT_DIGITS) / scales
+
+
+def _derivatives(scales: np.ndarray, weights: np.ndarray, differences: np.ndarray) -> np.ndarray:
+    """The slope of these pairs' summed loss in the first row, and its curvature in the others."""
+    scaled = differences / scales
+    upsets = np.exp(-np.logaddexp(0, scaled @ weights))
+    return np.vstack([-upsets @ scaled, (scaled.T * (upsets * (1 - upsets))) @ scaled])
+
+
+def _summed(rows: DataFrame | np.ndarray, total: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """A `total` over a matrix, or over a column of arrays of which each task adds up its share."""
+    if isinstance(rows, np.ndarray):
+        return total(rows)
+
+    def add_up(batches: Batches) -> Batches:
+        share = sum(total(matrix_of(batch[0])) for batch in batches if len(batch))
+        if np.ndim(share):
+            yield pa.record_batch({"shape": [share.shape], "share": [share.ravel()]})
+
+    shares = rows.mapInArrow(add_up, "shape array<long>, share array<double>").collect()
+    return np.sum([row.share for row in shares], axis=0).reshape(shares[0].shape)
 
 
 def calibrate(ranker: Ranker, reference: DataFrame, quantile: float | None = None) -> Ranker:
     """The ranker with its threshold at a `quantile` of the strengths of `reference` documents.
 
-    Those may be a whole corpus. Without a quantile they must be the bounded `labelled_examples`,
-    and the quantile is the one that misplaces the fewest of them. The threshold lies midway between
-    the document at the quantile and the next weaker one, so ties are kept together.
+    Those may be a whole corpus. Without a quantile they must have a `label`, and the quantile is
+    the one that misplaces the fewest of them. The threshold lies midway between the document at the
+    quantile and the next weaker one, so ties are kept together.
     """
     labels = ["label"] if quantile is None else []
-    rated = materialize(reference.select(ranker.strength().alias("strength"), *labels), "strengths")
+    strength = ranker.strength() if "text" in reference.columns else ranker.measured_strength()
+    rated = materialize(reference.select(strength.alias("strength"), *labels), "strengths")
     quantile = _separating_quantile(rated) if quantile is None else quantile
     weakest_kept = exact_quantile(rated.select("strength"), quantile)
     (below,) = rated.where(F.col("strength") < weakest_kept).agg(F.max("strength")).first()
@@ -168,10 +234,26 @@ def calibrate(ranker: Ranker, reference: DataFrame, quantile: float | None = Non
 
 
 def _separating_quantile(rated: DataFrame) -> float:
-    strengths, labels = map(array_of, rated.toArrow().columns)
-    _, level, sizes = np.unique(strengths, return_inverse=True, return_counts=True)
-    gains = np.concatenate([[0], np.bincount(level, 1 - 2 * labels).cumsum()[:-1]])
-    return float(sizes[: gains.argmax()].sum() / max(len(labels), 1))
+    """Each range of strengths finds its own best cut, and only those are compared on the driver.
+
+    A cut gains one for each poor document below it and loses one for each good one.
+    """
+    upwards = Window.partitionBy("range").orderBy("strength")
+    gain, size = (F.sum(name).over(upwards) - F.col(name) for name in ("gain", "size"))
+    ranges = (
+        rated.groupBy("strength")
+        .agg(F.sum(1 - 2 * F.col("label")).alias("gain"), F.count("*").alias("size"))
+        .repartitionByRange("strength")
+        .withColumn("range", F.spark_partition_id())
+        .withColumn("cut", F.struct((-gain).alias("loss"), size.alias("below")))
+        .groupBy("range")
+        .agg(F.min("cut"), F.sum("gain"), F.sum("size"))
+    )
+    best, gained, passed = (0, 0), 0, 0
+    for _, cut, range_gain, range_size in sorted(ranges.collect()):
+        best = min(best, (cut.loss - gained, cut.below + passed))
+        gained, passed = gained + range_gain, passed + range_size
+    return best[1] / max(passed, 1)
 
 
 def grade(docs: DataFrame, ranker: Ranker) -> DataFrame:

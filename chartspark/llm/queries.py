@@ -71,10 +71,9 @@ def _held_out(label: str) -> Column:
     return {"quality": _in_fold(1, 3), "toxic": _in_fold(0, 5)}[label]
 
 
-def _examples(spark: SparkSession, data_dir: str, label: str, per_class: int = 5000) -> DataFrame:
+def _training_labels(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
     labels = read(spark, data_dir, "labels").select("doc_id", F.col(label).alias("label"))
-    docs = read(spark, data_dir, "documents")
-    return labelled_examples(docs, labels.where(~_held_out(label)), per_class)
+    return labels.where(~_held_out(label))
 
 
 def _predictions(scored: DataFrame, label: str, *more: str) -> DataFrame:
@@ -84,13 +83,15 @@ def _predictions(scored: DataFrame, label: str, *more: str) -> DataFrame:
 
 def with_toxicity(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Score any `docs` with the toxicity models that the folder's labelled documents teach."""
-    model = toxicity.fit_toxicity(_examples(spark, data_dir, "toxic", toxicity.EXAMPLES_PER_CLASS))
+    corpus, labels = read(spark, data_dir, "documents"), _training_labels(spark, data_dir, "toxic")
+    model = toxicity.fit_toxicity(labelled_examples(corpus, labels, toxicity.EXAMPLES_PER_CLASS))
     return toxicity.score_toxicity(docs, model)
 
 
 def with_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Grade any `docs` with the ranker that the folder's labelled documents teach."""
-    examples = _examples(spark, data_dir, "quality")
+    """Grade any `docs` with the ranker that all of the folder's training labels teach."""
+    labels = _training_labels(spark, data_dir, "quality")
+    examples = quality.measured_examples(_texts(spark, data_dir), labels)
     ranker = quality.fit_ranker(examples, quality.preferences_from_labels(examples))
     return quality.grade(docs, quality.calibrate(ranker, examples))
 

@@ -21,7 +21,7 @@ from tests.llm.support import (
     prose,
     write_corpus,
 )
-from tests.support import assert_rows, bag, dicts, frame, stored
+from tests.support import assert_rows, bag, dicts, frame, settings, stored
 
 EXAMPLES = "doc_id long, label int, text string"
 CLASSIFIERS = {"quality": (queries.quality_ranking, 3, 1), "toxic": (queries.toxicity_scores, 5, 0)}
@@ -119,6 +119,27 @@ def test_strengths_equal_a_plain_bradley_terry_fit(spark):
     np.testing.assert_allclose(found, features @ (weights / scales), rtol=1e-6)
 
 
+def test_every_one_of_many_preferences_counts(spark):
+    texts = [prose(n, 30) if n % 2 else junk(n) for n in range(700)]
+    features = np.array(list(map(quality.Features(), texts)))
+    differences = (features[1::2, None] - features[None, ::2]).reshape(350 * 350, -1)
+    winners, losers = spark.range(1, 700, 2, 2), spark.range(0, 700, 2, 1)
+    pairs = winners.crossJoin(losers).toDF("winner_id", "loser_id")
+    fitted = quality.fit_ranker(documents(spark, enumerate(texts)), pairs)
+    np.testing.assert_allclose(fitted.weights, quality._fit_logistic(differences, 1e-3), atol=1e-7)
+
+
+@pytest.mark.parametrize("poor_below", [-1, 60, 200])
+def test_the_best_cut_is_found_across_ranges_of_strengths(spark, poor_below):
+    random = np.random.default_rng(0)
+    strengths = random.integers(0, 150, 1000).astype(float)
+    labels = ((strengths >= poor_below) ^ (random.random(1000) < 0.3)).astype(int)
+    cut = min(np.unique(strengths), key=lambda cut: np.sum((strengths >= cut) != labels))
+    rated = frame(spark, "strength double, label int", zip(strengths.tolist(), labels.tolist()))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert quality._separating_quantile(rated) == np.mean(strengths < cut)
+
+
 @pytest.mark.parametrize("share", [0, 0.3, 0.75, 1])
 def test_quantiles_are_exact_among_ties_and_outliers(spark, share):
     values = sorted([*np.random.default_rng(0).normal(size=600).tolist(), *[0.25] * 398, 1e6, -1e5])
