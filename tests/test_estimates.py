@@ -24,6 +24,7 @@ from tests.support import (
     real_date,
     stored,
     stored_entries,
+    write_tables,
 )
 
 
@@ -98,6 +99,25 @@ def test_snapshots_cut_into_blocks_give_the_same_strengths(spark, awkward_dir):
     assert_strengths(spread, strengths_from_every_game(awkward_dir, 20))
 
 
+def test_charts_that_fit_a_task_and_larger_ones_are_rated_alike(spark, tmp_path, monkeypatch):
+    rows = [
+        entry("bugs", week, (song * step) % 7 + 1, f"Song {song}", "Ann", chart_id=chart)
+        for chart, songs in ((1, 1), (2, 9), (3, 30))
+        for step, week in enumerate(("20250526", "20250602"), 2)
+        for song in range(songs)
+    ]
+    folder, seated, seats = write_tables(tmp_path, bugs_weekly_chart=rows), set(), strength._seats
+
+    def watched_seats(placings, block_size):
+        seated.update(*bag(placings, "chart_id"))
+        return seats(placings, block_size)
+
+    monkeypatch.setattr(strength, "_seats", watched_seats)
+    rated = strength.consensus_song_strength(read_entries(spark, folder), 3, games_per_task=100)
+    assert_strengths(rated, strengths_from_every_game(folder, 3))
+    assert seated == {3}
+
+
 def test_catalog_reach_is_close_to_the_true_counts(spark, data_dir):
     listed = defaultdict(list)
     for row in stored_entries(data_dir):
