@@ -21,7 +21,7 @@ from chartspark.operators.entries import (
 from chartspark.operators.names import canonical_names
 from chartspark.operators.ranking import rank_overall, top_k_with_ties, window_rank
 from chartspark.sites import SONG
-from chartspark.workspace import materialize
+from chartspark.workspace import materialize, tasks_for
 
 PERIOD_GRAINS = ("month", "quarter", "year")
 
@@ -101,7 +101,8 @@ def dashboard_rollup(entries: DataFrame) -> DataFrame:
 
     `rolled_up` adds 4 if the site is left out, 2 for the market and 1 for the month. A song's rows
     are summed and brought together before the cube multiplies them. Summing songs per credit after
-    it gives both distinct counts without expanding the rows again.
+    it gives both distinct counts without expanding the rows again. Both steps take more tasks as
+    the input grows, since a task holds all its groups in memory.
     """
     dimensions = {"site": 4, "country_code": 2, "month": 1}
     kept = {
@@ -109,15 +110,17 @@ def dashboard_rollup(entries: DataFrame) -> DataFrame:
         for name, bit in dimensions.items()
     }
     sums = [F.sum("entries").alias("entries"), F.sum("points").alias("points")]
+    tasks = tasks_for(entries, weight=2)
     return (
         dated(rank_cutoff(require_present(entries, *SONG)))
         .groupBy("site", "country_code", F.col("month_start").alias("month"), *SONG)
         .agg(F.count("*").alias("entries"), F.sum("points").alias("points"))
-        .repartition(*SONG)
+        .repartition(tasks, *SONG)
         .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(7))))
         .withColumns(kept)
         .groupBy("rolled_up", *dimensions, *SONG)
         .agg(*sums)
+        .repartition(tasks, "month", "artist_name")
         .groupBy("rolled_up", *dimensions, "artist_name")
         .agg(*sums, F.count("*").alias("songs"))
         .groupBy("rolled_up", *dimensions)
