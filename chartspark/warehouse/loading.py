@@ -134,7 +134,10 @@ def newest_periods(loads: Loads, on_empty: OnEmpty) -> tuple[DataFrame, DataFram
 
 
 def upsert_by_key(table: ChartTable, loads: Loads) -> Totals:
-    """Merge each valid load on (chart, period, market, rank). The newest load of a key wins."""
+    """Merge each valid load on (chart, period, market, rank). The newest load of a key wins.
+
+    Only the stored rows of the loads' own periods meet the new keys, however many those are.
+    """
     table.recover()
     outcomes = loads.headers.withColumn("outcome", _outcome("skip"))
     watch = _Watch(table, outcomes)
@@ -148,9 +151,9 @@ def upsert_by_key(table: ChartTable, loads: Loads) -> Totals:
 
         winners = merged.where("wins").select(*PLACING_KEY, "last.*")
         keys = broadcast_within(winners.select(*PLACING_KEY), watch.totals()["rows"])
-        kept = lookup(stored, keys, PLACING_KEY, "left_anti")
+        kept = lookup(reloaded, keys, PLACING_KEY, "left_anti")
         with table.change(log_entries(loads.origin, _count_inserts(outcomes, merged))) as stage:
-            table.stage_rows(stage, kept.unionByName(winners), files)
+            table.stage_replacement(stage, periods, extent, kept.unionByName(winners), files)
     return watch.totals()
 
 

@@ -62,6 +62,15 @@ def test_replace_rewrites_only_the_partitions_of_its_keys(
     assert data_files(tmp_path, "_replaced/*/*/*.parquet") == before - untouched
 
 
+def test_what_stays_of_a_large_file_is_copied_beside_the_new_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_module, "SMALL_FILE_BYTES", 0)
+    table = started_table(spark, tmp_path / "a folder")
+    replace_some(table)
+    assert_rows(table.read(), REPLACED)
+    assert len(data_files(table.path, "week_key=a/*.parquet")) == 2
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_append_goes_by_column_name_and_keeps_every_stored_file(spark, tmp_path):
     table = started_table(spark, tmp_path)
     before = data_files(tmp_path)

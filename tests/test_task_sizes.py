@@ -36,3 +36,13 @@ def test_the_rollup_of_a_larger_input_takes_more_tasks(spark, awkward_dir, monke
     partitions = dict(shuffles(rollup))
     assert min(partitions["music_name, artist_name"], partitions["month, artist_name"]) >= 20
     assert_rows(rollup, expected)
+
+
+def test_a_large_table_is_sorted_in_more_ranges_than_the_session_has(spark, tmp_path, monkeypatch):
+    rows = spark.range(4000).select(F.lit("a").alias("week"), "id")
+    rows = workspace.save(rows, str(tmp_path / "a history"))
+    as_if_filling(40, tmp_path / "a history", monkeypatch)
+    table = PartitionedTable(spark, str(tmp_path / "table"), rows.schema, F.col("week"), "id")
+    table.create(rows)
+    assert len(data_files(table.path)) >= 40
+    assert_rows(table.read(), rows)
