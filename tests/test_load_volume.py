@@ -11,6 +11,7 @@ from tests.support import data_files, entry, real_date, write_tables
 OTHER_CHART = 987_654
 JOBS = (
     loading.stored_analytics_views,
+    loading.incremental_summary_refresh,
 )
 
 
