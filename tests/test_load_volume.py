@@ -12,6 +12,7 @@ OTHER_CHART = 987_654
 JOBS = (
     loading.stored_analytics_views,
     loading.incremental_summary_refresh,
+    loading.dashboard_period_filter,
 )
 
 
