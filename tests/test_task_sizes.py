@@ -46,3 +46,13 @@ def test_a_large_table_is_sorted_in_more_ranges_than_the_session_has(spark, tmp_
     table.create(rows)
     assert len(data_files(table.path)) >= 40
     assert_rows(table.read(), rows)
+
+
+def test_small_saved_pages_share_their_tasks(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    (folder := tmp_path / "bugs" / "20250602").mkdir(parents=True)
+    for number in range(100 * cores):
+        (folder / f"{number}.html").write_text("<p>")
+    files = saved_pages.list_saved_pages(spark, str(tmp_path), saved_pages.Layout())
+    assert files.rdd.getNumPartitions() == cores
+    assert_rows(files.where("usable").select("page_no"), [(n,) for n in range(100 * cores)])
