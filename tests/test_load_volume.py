@@ -13,6 +13,7 @@ JOBS = (
     loading.stored_analytics_views,
     loading.incremental_summary_refresh,
     loading.dashboard_period_filter,
+    streams.stream_upsert_by_key,
 )
 
 
