@@ -14,6 +14,7 @@ JOBS = (
     loading.incremental_summary_refresh,
     loading.dashboard_period_filter,
     streams.stream_upsert_by_key,
+    loading.upsert_by_key,
 )
 
 
