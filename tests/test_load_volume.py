@@ -15,6 +15,7 @@ JOBS = (
     loading.dashboard_period_filter,
     streams.stream_upsert_by_key,
     loading.upsert_by_key,
+    loading.weekly_refresh,
 )
 
 
