@@ -16,6 +16,7 @@ JOBS = (
     streams.stream_upsert_by_key,
     loading.upsert_by_key,
     loading.weekly_refresh,
+    loading.spotify_weekly_ingest,
 )
 
 
