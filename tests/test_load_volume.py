@@ -17,6 +17,7 @@ JOBS = (
     loading.upsert_by_key,
     loading.weekly_refresh,
     loading.spotify_weekly_ingest,
+    loading.weekly_ingest,
 )
 
 
