@@ -201,6 +201,7 @@ WITH wins AS (
 SELECT site, month, {_SONG}, top1_count FROM placed WHERE place <= 5
 """
 
+# Joining by track also brings equal entries together, so they are shuffled only once.
 KPOP_IN_FOREIGN_CHART = f"""
 WITH home_credits AS (
     SELECT DISTINCT artist_name FROM raw_data.chart_entries
@@ -212,12 +213,12 @@ WITH home_credits AS (
 ), abroad AS (
     SELECT basedt, country_code, music_id, music_name, music_rank, artist_name
     FROM raw_data.chart_entries WHERE country_code <> '{HOME_MARKET}' AND music_id IS NOT NULL
-), credits AS (
-    SELECT DISTINCT artist_name FROM (SELECT DISTINCT artist_name FROM abroad)
+), tracks AS (
+    SELECT DISTINCT artist_name, music_id FROM (SELECT DISTINCT artist_name, music_id FROM abroad)
         LATERAL VIEW explode(split(artist_name, ',')) AS name
     WHERE upper(trim(name)) IN (SELECT artist FROM roster)
 )
 SELECT DISTINCT basedt, country_code, music_id, music_name, music_rank,
     artist_name AS original_artist_name
-FROM abroad a LEFT SEMI JOIN credits c ON a.artist_name <=> c.artist_name
+FROM abroad JOIN tracks USING (artist_name, music_id)
 """

@@ -56,3 +56,11 @@ def test_small_saved_pages_share_their_tasks(spark, tmp_path):
     files = saved_pages.list_saved_pages(spark, str(tmp_path), saved_pages.Layout())
     assert files.rdd.getNumPartitions() == cores
     assert_rows(files.where("usable").select("page_no"), [(n,) for n in range(100 * cores)])
+
+
+def test_the_stored_view_shuffles_foreign_entries_once(spark, awkward_dir, tmp_path):
+    views.publish_views(spark, awkward_dir, str(tmp_path))
+    with settings(spark, NO_BROADCASTS):
+        keys = dict(shuffles(read_views(spark)["kpop_in_foreign_chart"]))
+    assert "artist_name, music_id" in keys
+    assert not any("music_rank" in key for key in keys)
