@@ -64,3 +64,13 @@ def test_the_stored_view_shuffles_foreign_entries_once(spark, awkward_dir, tmp_p
         keys = dict(shuffles(read_views(spark)["kpop_in_foreign_chart"]))
     assert "artist_name, music_id" in keys
     assert not any("music_rank" in key for key in keys)
+
+
+def test_a_fit_holds_a_bounded_number_of_examples_per_task(spark, monkeypatch):
+    examples = spark.range(4000, numPartitions=1).withColumn("rank", F.col("id") % 10)
+    features, outcome = {"rank": F.col("rank")}, F.col("rank") > F.col("id") % 7
+    whole = training.fit_chance(examples, features, outcome)
+    monkeypatch.setattr(training, "EXAMPLES_PER_TASK", 1000)
+    dealt = training.fit_chance(examples, features, outcome)
+    assert max(bag(dealt.summary.predictions.select(F.spark_partition_id())).values()) < 1200
+    assert abs(dealt.coefficients[0] - whole.coefficients[0]) < 1e-7
