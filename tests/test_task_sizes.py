@@ -74,3 +74,20 @@ def test_a_fit_holds_a_bounded_number_of_examples_per_task(spark, monkeypatch):
     dealt = training.fit_chance(examples, features, outcome)
     assert max(bag(dealt.summary.predictions.select(F.spark_partition_id())).values()) < 1200
     assert abs(dealt.coefficients[0] - whole.coefficients[0]) < 1e-7
+
+
+def test_listings_are_lined_up_in_one_shuffle(spark):
+    columns = (
+        "site string, chart_id long, week int, music_name string, artist_name string,"
+        " music_rank int, id long, profile struct<title: string, artists: array<string>>"
+    )
+    listings = [("bugs", "A", 1), ("bugs", "B", 2), ("genie", "A", 5), ("genie", "C", 6)]
+    rows = [
+        (site, 1, week, title, "Ann", rank, number, {"title": title, "artists": ["ANN"]})
+        for number, (site, title, rank) in enumerate(listings)
+        for week in range(3)
+    ]
+    with settings(spark, NO_BROADCASTS):
+        met = rule_suggestions._meetings(frame(spark, columns, rows), rule_suggestions.HOUSE_STYLE)
+        assert [keys for keys, _ in shuffles(met)] == ["id, partner_id", "chart_id, week"]
+    assert_rows(met, [(0, 2, 3), (1, 3, 3)])
