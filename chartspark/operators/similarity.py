@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chartspark.functions.spelling import jaccard
 from chartspark.operators.joins import in_tiles, lookup
-from chartspark.workspace import materialize, spread
+from chartspark.workspace import materialize, spread, tasks_for
 
 _HASHES_PER_BAND = 5
 _BITMAP_WORDS = 4
@@ -41,9 +41,8 @@ def similar_sets(
     if threshold < 1:
         bands = math.ceil(math.log(miss_rate) / math.log1p(-(threshold**_HASHES_PER_BAND)))
     size, bucket = F.size("grams").alias("size"), F.explode(_band_keys(bands)).alias("bucket")
-    banded = materialize(spread(sets, "id").select("id", size, bucket), "bands")
-    shared = banded.groupBy("bucket").count().where(F.col("count") > 1)
-    members = materialize(lookup(banded, shared, ["bucket"], "inner"), "buckets")
+    banded, tasks = spread(sets, "id").select("id", size, bucket), tasks_for(sets, weight=4)
+    members = materialize(_sharing(banded, ["bucket"], tasks), "buckets")
 
     crowded = members.where(F.col("count") > crowd)
     split = crowded.join(_grams_by_rarity(sets.join(crowded, "id", "left_semi")), "id")
@@ -53,7 +52,8 @@ def similar_sets(
     bitmaps = materialize(_bitmaps(sets.join(members, "id", "left_semi")), "bitmaps")
     share = Fraction(str(threshold))
     prefixes = split.unionByName(whole).where(_covers(F.col("rest"), F.col("size"), share))
-    candidates = _candidates(materialize(prefixes, "prefixes"), bitmaps, share, block_size)
+    prefixes = materialize(_sharing(prefixes, _KEY, tasks), "prefixes")
+    candidates = _candidates(prefixes, bitmaps, share, block_size)
 
     grams = sets.select("id", "grams")
     with_first = lookup(candidates, grams.toDF("id_a", "a"), ["id_a"])
@@ -64,6 +64,12 @@ def similar_sets(
     )
 
 
+def _sharing(rows: DataFrame, key: list[str], tasks: int) -> DataFrame:
+    """The rows whose `key` another has too, with the `count` of all that do, in one shuffle."""
+    holders = F.count("*").over(Window.partitionBy(*key))
+    return rows.repartition(tasks, *key).withColumn("count", holders).where(F.col("count") > 1)
+
+
 def _band_keys(bands: int) -> Column:
     """One bucket key per band: a digest of the band's minimum hashes."""
     random = np.random.default_rng(_HASH_SEED)

@@ -91,3 +91,18 @@ def test_listings_are_lined_up_in_one_shuffle(spark):
         met = rule_suggestions._meetings(frame(spark, columns, rows), rule_suggestions.HOUSE_STYLE)
         assert [keys for keys, _ in shuffles(met)] == ["id, partner_id", "chart_id, week"]
     assert_rows(met, [(0, 2, 3), (1, 3, 3)])
+
+
+def test_a_key_of_one_set_alone_never_reaches_the_comparisons(spark, monkeypatch):
+    common = [f"c{n}" for n in range(8)]
+    rows = [(n, [*common, *(f"{n % 20}-{own}" for own in range(4))]) for n in range(21)]
+    holders, candidates = [], similarity._candidates
+
+    def watched_candidates(keyed, *more):
+        holders.extend(bag(keyed, "bucket", "gram").values())
+        return candidates(keyed, *more)
+
+    monkeypatch.setattr(similarity, "_candidates", watched_candidates)
+    sets = frame(spark, "id long, grams array<string>", rows)
+    assert_rows(similarity.similar_sets(sets, 0.7, crowd=2), [(0, 20, 1.0)])
+    assert min(holders) > 1
