@@ -33,6 +33,7 @@ from chartspark.operators.joins import attach_scalar
 from chartspark.operators.names import canonical_names
 from chartspark.operators.ranking import rank_overall, rank_within, top_k_with_ties
 from chartspark.sites import CHART_DEPTH, HOME_MARKET, SONG
+from chartspark.workspace import tasks_for
 
 
 def leaderboard_entries(entries: DataFrame, home: str = HOME_MARKET) -> DataFrame:
@@ -138,11 +139,18 @@ def top_five_monthly_chart_by_site(
 def kpop_in_foreign_chart(
     entries: DataFrame, as_of: date | None = None, home: str = HOME_MARKET
 ) -> DataFrame:
-    """Foreign entries that credit an artist seen on the home chart in the last two years."""
+    """Foreign entries that credit an artist seen on the home chart in the last two years.
+
+    Artists are matched once per track. The entries are shuffled once, by track, which both spreads
+    a popular artist over many tasks and brings equal entries together.
+    """
     roster = artist_roster(recent_home_chart(entries, as_of, home))
     candidates = require_present(foreign_markets(entries, home), "music_id")
+    track = ["artist_name", "music_id"]
+    tracks = artist_semi_join(candidates.select(*track).distinct(), roster)
     return (
-        artist_semi_join(candidates, roster)
+        candidates.repartition(tasks_for(entries, weight=2), *track)
+        .join(tracks, track)
         .select(
             "basedt",
             "country_code",

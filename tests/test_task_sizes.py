@@ -106,3 +106,11 @@ def test_a_key_of_one_set_alone_never_reaches_the_comparisons(spark, monkeypatch
     sets = frame(spark, "id long, grams array<string>", rows)
     assert_rows(similarity.similar_sets(sets, 0.7, crowd=2), [(0, 20, 1.0)])
     assert min(holders) > 1
+
+
+def test_foreign_entries_are_shuffled_once_and_by_track(spark, awkward_dir, monkeypatch):
+    as_if_filling(20, f"{awkward_dir}/spotify_weekly_chart.parquet", monkeypatch)
+    with settings(spark, NO_BROADCASTS):
+        found = shuffles(views.kpop_in_foreign_chart(spark, awkward_dir))
+    assert any(keys == "artist_name, music_id" and tasks >= 20 for keys, tasks in found)
+    assert not any("music_rank" in keys for keys, _ in found)
