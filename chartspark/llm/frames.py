@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartspark.workspace import materialize
+from chartspark.workspace import intermediate_folder, materialize, save_and_free
 
 _HASH_RANGE = 2**62
 
@@ -56,6 +56,17 @@ def document_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every labelled document: `doc_id`, `label`, `text`.
+
+    Labels count as in `document_labels`. Of an id's different texts the first in sort order wins.
+    """
+    marks = document_labels(docs, labels).hint("shuffle_hash")
+    labelled = docs.select("doc_id", "text").join(marks, "doc_id")
+    texts = labelled.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    return save_and_free(texts, intermediate_folder(docs.sparkSession, "labelled"))
+
+
 def labelled_examples(docs: DataFrame, labels: DataFrame, per_class: int = 5000) -> DataFrame:
     """A training sample of at most `per_class` documents per label: `doc_id`, `label`, `text`.
 

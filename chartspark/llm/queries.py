@@ -27,7 +27,7 @@ from chartspark.llm import (
     warc,
     whitening,
 )
-from chartspark.llm.frames import labelled_examples
+from chartspark.llm.frames import labelled_examples, labelled_texts
 from chartspark.llm.lattice import Vocabulary
 from chartspark.workspace import intermediate_folder, save, spread
 
@@ -81,11 +81,19 @@ def _predictions(scored: DataFrame, label: str, *more: str) -> DataFrame:
     return scored.select("doc_id", _held_out(label).alias("held_out"), "score", predicted, *more)
 
 
-def with_toxicity(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Score any `docs` with the toxicity models that the folder's labelled documents teach."""
+def with_toxicity(
+    spark: SparkSession, docs: DataFrame, data_dir: str, per_class: int | None = None
+) -> DataFrame:
+    """Score any `docs` with the toxicity models that all of the folder's training labels teach.
+
+    With `per_class`, they learn from at most so many documents of each label instead.
+    """
     corpus, labels = read(spark, data_dir, "documents"), _training_labels(spark, data_dir, "toxic")
-    model = toxicity.fit_toxicity(labelled_examples(corpus, labels, toxicity.EXAMPLES_PER_CLASS))
-    return toxicity.score_toxicity(docs, model)
+    if per_class is None:
+        examples = labelled_texts(corpus, labels)
+    else:
+        examples = labelled_examples(corpus, labels, per_class)
+    return toxicity.score_toxicity(docs, toxicity.fit_toxicity(examples))
 
 
 def with_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -168,7 +176,7 @@ def best_fit_packing(
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, learned from four fifths of the labels."""
-    scored = with_toxicity(spark, _texts(spark, data_dir), data_dir)
+    scored = with_toxicity(spark, _texts(spark, data_dir), data_dir, toxicity.EXAMPLES_PER_CLASS)
     return _predictions(scored, "toxic", "toxic_loglik", "ordinary_loglik")
 
 
