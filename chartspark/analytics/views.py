@@ -41,8 +41,13 @@ def leaderboard_entries(entries: DataFrame, home: str = HOME_MARKET) -> DataFram
     return home_market(entries, home).where(~has_markets() | (F.col("music_rank") <= CHART_DEPTH))
 
 
-def integrated_chart(entries: DataFrame, rules: DataFrame, home: str = HOME_MARKET) -> DataFrame:
-    """All sites in one table, with names reconciled and ranks turned into points."""
+def integrated_chart(
+    entries: DataFrame, rules: DataFrame, home: str = HOME_MARKET, carried: tuple[str, ...] = ()
+) -> DataFrame:
+    """All sites in one table, with names reconciled and ranks turned into points.
+
+    The `carried` columns of the entries follow unchanged.
+    """
     return canonical_names(leaderboard_entries(entries, home), rules).select(
         F.col("chart_date").alias("basedt"),
         "music_name",
@@ -50,6 +55,7 @@ def integrated_chart(entries: DataFrame, rules: DataFrame, home: str = HOME_MARK
         "artist_name",
         F.col("points").alias("score"),
         F.col("site").alias("site_name"),
+        *carried,
     )
 
 

@@ -1,8 +1,9 @@
 """A stored all-time leaderboard that follows the raw tables without rereading their history.
 
-It keeps each week's tallies, and which files of the raw tables they were counted from. A refresh
-counts only the weeks whose files have changed, by a load or by plain SQL, and appends the
-difference to the totals. All three are stored in one step, so nothing is ever counted twice.
+It keeps the tallies of each chart's weeks, and which files of the raw tables they were counted
+from. A refresh reads only the weeks whose files have changed, by a load or by plain SQL. Of those
+it recounts the charts that differ, and appends the difference to the totals. All three are stored
+in one step, so nothing is ever counted twice.
 """
 
 from __future__ import annotations
@@ -18,9 +19,11 @@ from pyspark.sql.types import StructType
 from chartspark.analytics.views import integrated_chart
 from chartspark.functions.dates import format_chart_date, week_key
 from chartspark.operators.entries import union_sources
+from chartspark.operators.joins import broadcast_within, lookup
 from chartspark.operators.ranking import rank_overall
 from chartspark.sites import SITES, SONG, WEEK_KEY
 from chartspark.warehouse.raw import VIEW_NAMESPACE, Warehouse
+from chartspark.warehouse.staging import Stage
 from chartspark.warehouse.table import PartitionedTable
 from chartspark.workspace import save, scratch_folder
 
@@ -28,6 +31,7 @@ from chartspark.workspace import save, scratch_folder
 _TALLIES = ("entries", "ranked_entries", "points")
 _COLUMNS = "music_name string, artist_name string, entries long, ranked_entries long, points long"
 _TOTALS, _SOURCES = "totals", "sources"
+_CHART_WEEK = ("week", "chart_id")
 
 
 class _WeeklyTallies(PartitionedTable):
@@ -43,8 +47,8 @@ class Leaderboard:
         self.warehouse = warehouse
         self.rules = rules
         path = f"{warehouse.root}/{VIEW_NAMESPACE}/leaderboard"
-        schema = StructType.fromDDL(f"week string, {_COLUMNS}")
-        self.table = _WeeklyTallies(self.spark, path, schema, F.col("week"), "music_name")
+        schema = StructType.fromDDL(f"week string, chart_id long, {_COLUMNS}")
+        self.table = _WeeklyTallies(self.spark, path, schema, F.col("week"), "chart_id")
 
     def refresh(self) -> list[str]:
         """Catch up with the raw tables, and return the weeks that had to be counted.
@@ -62,16 +66,15 @@ class Leaderboard:
 
         number = max((row.refresh for row in log), default=0) + 1
         sources = [weeks, [current.get(week) for week in weeks], [number] * len(weeks)]
-        with scratch_folder(self.spark, "leaderboard") as folder:
-            tallies = save(_sums(["week", *SONG], self._scored(weeks)), folder)
-            replaced = self.table.read_weeks(weeks).drop(WEEK_KEY)
-            difference = _sums(SONG, tallies, _negated(replaced))
+        with scratch_folder(self.spark, "leaderboard") as folder, self.table.change() as stage:
+            difference = _sums(SONG, self._stage_tallies(stage, weeks, folder))
             changed = difference.where(F.greatest(*map(F.abs, _TALLIES)) > 0)
             reports = {
                 _TOTALS: changed.select(F.lit(not self.table.exists()).alias("initial"), "*"),
                 _SOURCES: self.spark.createDataFrame(pa.table(sources, schema.names), schema),
             }
-            self.table.replace_weeks(weeks, tallies, reports)
+            for name, report in reports.items():
+                self.table.stage_report(stage, name, report)
         return weeks
 
     def standings(self) -> DataFrame:
@@ -105,9 +108,27 @@ class Leaderboard:
     def _totals(self) -> DataFrame:
         return self.table.report(_TOTALS, StructType.fromDDL(f"initial boolean, {_COLUMNS}"))
 
+    def _stage_tallies(self, stage: Stage, weeks: list[str], folder: str) -> DataFrame:
+        """Stage what has changed in some weeks. Return its new tallies and the old ones negated."""
+        tallies = self._scored(weeks).to(self.table.schema)
+        if not self.table.exists():
+            return self.table.stage_clustered(stage, tallies)
+        replaced = _negated(self.table.read_weeks(weeks).drop(WEEK_KEY))
+        charts = save(_unbalanced_charts(union_sources(tallies, replaced)), f"{folder}/charts")
+        extent = self.table.extent_of(charts)
+        tallies, replaced = (
+            lookup(rows, broadcast_within(charts, extent.size), _CHART_WEEK, "left_semi")
+            for rows in (tallies, replaced)
+        )
+        tallies = save(tallies, f"{folder}/tallies")
+        self.table.stage_replacement(stage, charts, extent, tallies)
+        return union_sources(tallies, replaced)
+
     def _scored(self, weeks: list[str]) -> DataFrame:
-        return integrated_chart(self.warehouse.entries(weeks), self.rules).select(
-            week_key(format_chart_date(F.col("basedt"))).alias("week"),
+        entries = self.warehouse.entries(weeks)
+        return integrated_chart(entries, self.rules, carried=("week_start", "chart_id")).select(
+            week_key(format_chart_date(F.col("week_start"))).alias("week"),
+            "chart_id",
             *SONG,
             F.lit(1).alias("entries"),
             F.col("score").isNotNull().cast("int").alias("ranked_entries"),
@@ -129,6 +150,14 @@ def _latest_sources(log: DataFrame) -> DataFrame:
     )
 
 
+def _unbalanced_charts(signed: DataFrame) -> DataFrame:
+    """The charts' weeks whose new and negated old entries do not cancel out, by summed hashes."""
+    sign = F.col("entries")
+    content = F.xxhash64(*SONG, *map(F.isnull, SONG), *(sign * F.col(name) for name in _TALLIES))
+    balance = F.sum(content.cast("decimal(20, 0)") * sign).alias("balance")
+    return signed.groupBy(*_CHART_WEEK).agg(balance).where("balance <> 0").drop("balance")
+
+
 def _sums(by: Sequence[str], *tallies: DataFrame) -> DataFrame:
     sums = (F.sum(tally).alias(tally) for tally in _TALLIES)
     return union_sources(*tallies).groupBy(*by).agg(*sums)

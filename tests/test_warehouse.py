@@ -13,7 +13,7 @@ from chartspark.plans import loading as jobs
 from chartspark.plans import views as view_jobs
 from chartspark.plans import views_sql
 from chartspark.sites import BILLBOARD, BUGS, GENIE, SITES, SPOTIFY
-from chartspark.warehouse import raw, repairs
+from chartspark.warehouse import leaderboard, raw, repairs
 from chartspark.warehouse.leaderboard import Leaderboard
 from chartspark.warehouse.loading import load_batches, load_outcomes
 from chartspark.warehouse.publishing import VIEW_COLUMNS, read_views
@@ -314,3 +314,21 @@ def test_stored_leaderboard_equals_a_recomputation_after_every_kind_of_change(
     assert_current(renamed, "20250526", "20250602")
     load(genie, batch(2, "genie", [], "20250526"))
     assert_current(renamed, "20250526")
+
+
+def test_the_leaderboard_recounts_only_the_charts_that_changed(spark, warehouse, monkeypatch):
+    others = [entry("genie", "20250602", 1, "Stays", "Ann", chart_id=n) for n in range(2, 12)]
+    genie = start(warehouse, GENIE, entry("genie", "20250602", 1, None, "Ann"), *others)
+    board = Leaderboard(warehouse, frame(spark, "name_rules", []))
+    board.refresh()
+    load(genie, batch(1, "genie", [record(1, "Ann", None)]))
+    summed, sums = [], leaderboard._sums
+
+    def watched_sums(by, *tallies):
+        summed.extend(rows.count() for rows in tallies)
+        return sums(by, *tallies)
+
+    monkeypatch.setattr(leaderboard, "_sums", watched_sums)
+    assert board.refresh() == ["20250602"]
+    assert sum(summed) == 2
+    assert_rows(board.standings(), [("Stays", "Ann", 1000, 1), ("Ann", None, 100, 2)])
