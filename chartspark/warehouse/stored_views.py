@@ -137,6 +137,8 @@ def _weekly_means(scope: str) -> str:
 
 
 # Spark carries a filter across `=` but not across `<=>`, so a stand-in joins the undated rows.
+# Means of 1 to 100 points take under 10,000 values a day, however many songs there are. So their
+# ranks are broadcast, and the songs are shuffled only once.
 ALL_CHART_BYPERIOD = f"""
 WITH means AS (
     SELECT coalesce(chart_date, {_NO_DATE}) AS day, {_SONG}, avg_score
@@ -146,7 +148,8 @@ WITH means AS (
         1 + sum(count(*)) OVER (PARTITION BY day ORDER BY avg_score DESC) - count(*) AS rank
     FROM means GROUP BY day, avg_score
 )
-SELECT nullif(m.day, {_NO_DATE}) AS basedt, {_SONG}, m.avg_score, int(rank) AS integrated_rank
+SELECT /*+ BROADCAST(r) */
+    nullif(m.day, {_NO_DATE}) AS basedt, {_SONG}, m.avg_score, int(rank) AS integrated_rank
 FROM means m LEFT JOIN ranks r ON m.day = r.day AND m.avg_score <=> r.avg_score
 """
 

@@ -8,9 +8,15 @@ from pyspark.sql import functions as F
 from chartspark import workspace
 from chartspark.models import rule_suggestions, training
 from chartspark.operators import similarity
-from chartspark.plans import charts, views
+from chartspark.plans import charts, loading, views
 from chartspark.sources import saved_pages
-from chartspark.warehouse.publishing import read_views
+from chartspark.warehouse.publishing import (
+    dashboard_session,
+    publish_views,
+    read_period,
+    read_views,
+)
+from chartspark.warehouse.raw import Warehouse
 from chartspark.warehouse.table import PartitionedTable
 from tests.support import assert_rows, bag, data_files, final_plan, frame, settings
 
@@ -48,6 +54,15 @@ def test_a_large_table_is_sorted_in_more_ranges_than_the_session_has(spark, tmp_
     assert_rows(table.read(), rows)
 
 
+def test_the_stored_weekly_chart_shuffles_no_song_to_rank_it(spark, awkward_dir, tmp_path):
+    loading.create_raw_tables(spark, awkward_dir, str(tmp_path))
+    publish_views(Warehouse(spark, str(tmp_path)))
+    dashboard = dashboard_session(spark)
+    with settings(dashboard, NO_BROADCASTS):
+        plan = final_plan(read_period(dashboard, "all_chart_byperiod", None, None))
+    assert set(re.findall(r"\w+Join", plan)) == {"BroadcastHashJoin"}
+
+
 def test_small_saved_pages_share_their_tasks(spark, tmp_path):
     cores = spark.sparkContext.defaultParallelism
     (folder := tmp_path / "bugs" / "20250602").mkdir(parents=True)
