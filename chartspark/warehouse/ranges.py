@@ -28,6 +28,9 @@ _TIE_BREAK = "_tie_break"
 
 def bundled_by_range(rows: DataFrame, ranges: int, order: Sequence[str]) -> DataFrame:
     """All `rows`, like `repartitionByRange`. A range can end inside a very frequent value."""
+    # Parquet refuses a null struct whose fields are declared never to be null.
+    nullable = rows.schema.toNullable()
+    rows = rows.withColumns({part.name: rows[part.name].cast(part.dataType) for part in nullable})
     keyed, keys = rows.withColumn(_TIE_BREAK, F.hash(*rows.columns)), [*order, _TIE_BREAK]
     share = min(_SAMPLES_PER_RANGE * ranges / max(rows.count(), 1), 1.0)
     drawn = keyed.sample(share, seed=0).select(*keys).toArrow()
@@ -39,7 +42,8 @@ def bundled_by_range(rows: DataFrame, ranges: int, order: Sequence[str]) -> Data
 
 
 def _ordering(keys: pa.Table) -> np.ndarray:
-    return pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]).to_numpy()
+    upwards = [(name, "ascending") for name in keys.column_names]
+    return pc.sort_indices(keys, upwards, null_placement="at_start").to_numpy()
 
 
 def _range_numbers(rows: pa.Table, limits: pa.Table) -> np.ndarray:
