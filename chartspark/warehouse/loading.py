@@ -23,7 +23,7 @@ from chartspark.sources.loads import EMPTY, OK, Loads, batch_loads, run_loads
 from chartspark.sources.runs import is_backfill
 from chartspark.warehouse.raw import ChartTable, unversioned
 from chartspark.warehouse.table import Extent
-from chartspark.workspace import meanwhile, save, scratch_folder
+from chartspark.workspace import meanwhile, save, scratch_folder, tasks_for
 
 logger = logging.getLogger(__name__)
 
@@ -38,6 +38,7 @@ OUTCOMES = (LOADED, CLEARED, SUPERSEDED, SKIPPED, FAILED)
 # How many loads had each outcome, and under `rows` how many rows the loaded ones brought.
 Totals = dict[str, int]
 
+_MERGE_ORDER = ("basedt", "chart_id", "country_code", "music_rank")
 _LOG = "loads"
 _LOG_COLUMNS = (
     "origin string, load_id bigint, issued_at timestamp, chart_id bigint, basedt string,"
@@ -136,7 +137,8 @@ def newest_periods(loads: Loads, on_empty: OnEmpty) -> tuple[DataFrame, DataFram
 def upsert_by_key(table: ChartTable, loads: Loads) -> Totals:
     """Merge each valid load on (chart, period, market, rank). The newest load of a key wins.
 
-    Only the stored rows of the loads' own periods meet the new keys, however many those are.
+    Only the stored rows of the loads' own periods meet the new keys, in one shuffle however many
+    those are. It goes by ranges, since the rows of one period compress best together.
     """
     table.recover()
     outcomes = loads.headers.withColumn("outcome", _outcome("skip"))
@@ -147,13 +149,12 @@ def upsert_by_key(table: ChartTable, loads: Loads) -> Totals:
         files = table.files_holding(periods, extent)
         stored = table.read_files(files)
         reloaded = lookup(stored, broadcast_within(periods, extent.size), PERIOD_KEY, "left_semi")
-        merged = save(_merge(loads, reloaded), f"{folder}/merged")
-
-        winners = merged.where("wins").select(*PLACING_KEY, "last.*")
-        keys = broadcast_within(winners.select(*PLACING_KEY), watch.totals()["rows"])
-        kept = lookup(reloaded, keys, PLACING_KEY, "left_anti")
+        met = _offered_and_stored(loads, reloaded)
+        met = met.repartitionByRange(tasks_for(met), *_MERGE_ORDER)
+        merged = _merge(met).select(*PLACING_KEY, "inserted_by", F.inline("rows"))
+        merged = save(merged, f"{folder}/merged")
         with table.change(log_entries(loads.origin, _count_inserts(outcomes, merged))) as stage:
-            table.stage_replacement(stage, periods, extent, kept.unionByName(winners), files)
+            table.stage_replacement(stage, periods, extent, merged, files)
     return watch.totals()
 
 
@@ -163,7 +164,8 @@ def upsert_counts(loads: Loads, stored: DataFrame) -> DataFrame:
     A key that is already there counts as updated even if no value changes.
     """
     outcomes = loads.headers.withColumn("outcome", _outcome("skip"))
-    merged = _merge(loads, narrow_to(unversioned(stored), outcomes.select(*PERIOD_KEY)))
+    reloaded = narrow_to(unversioned(stored), outcomes.select(*PERIOD_KEY))
+    merged = _merge(_offered_and_stored(loads, reloaded))
     return _count_inserts(outcomes.where(F.col("outcome") != FAILED), merged).select(
         "load_id",
         *PERIOD_KEY,
@@ -234,22 +236,25 @@ def _not_applied(offered: DataFrame, table: ChartTable, origin: str) -> DataFram
     return offered.join(ids, ids.columns, "left_anti")
 
 
-def _merge(loads: Loads, stored: DataFrame) -> DataFrame:
-    """Per incoming key: its `last` row, whether that `wins`, and the load that inserts the key."""
-    offers = _versioned(loads.rows).select(
-        *PLACING_KEY, F.struct("version", "music_id", *SONG).alias("offer")
-    )
-    present = stored.select(*PLACING_KEY, F.struct("version").alias("stored"))
-    last, held = F.max("offer"), F.max("stored")
-    return (
-        offers.unionByName(present, allowMissingColumns=True)
-        .groupBy(*PLACING_KEY)
-        .agg(
-            last.alias("last"),
-            F.coalesce(last["version"] >= held["version"], F.lit(True)).alias("wins"),
-            F.when(held.isNull(), F.min("offer.version")["load_id"]).alias("inserted_by"),
-        )
-        .where(F.col("last").isNotNull())
+def _offered_and_stored(loads: Loads, stored: DataFrame) -> DataFrame:
+    """Each `row` of both under its key, and whether it `is_stored`."""
+    row = F.struct("version", "music_id", *SONG).alias("row")
+    offers = _versioned(loads.rows).select(*PLACING_KEY, row, F.lit(False).alias("is_stored"))
+    return offers.union(stored.select(*PLACING_KEY, row, F.lit(True)))
+
+
+def _merge(met: DataFrame) -> DataFrame:
+    """Per key: the `rows` that it holds after the merge, and the load that inserts it, if any.
+
+    SQL inserts can leave several rows under one key. They all stay unless an offer wins.
+    """
+    is_stored, row = F.col("is_stored"), F.col("row")
+    offer, held = F.when(~is_stored, row), F.when(is_stored, row)
+    last = F.max(offer)
+    wins = F.coalesce(last["version"] >= F.max(held["version"]), last.isNotNull())
+    return met.groupBy(*PLACING_KEY).agg(
+        F.when(wins, F.array(last)).otherwise(F.collect_list(held)).alias("rows"),
+        F.when(~F.bool_or(is_stored), F.min(offer["version"])["load_id"]).alias("inserted_by"),
     )
 
 
