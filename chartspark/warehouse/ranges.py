@@ -69,7 +69,9 @@ def _portions(batches: Batches) -> Iterator[pa.Table]:
 def _bundles(limits: pa.Table, batches: Batches) -> Batches:
     for rows in _portions(batches):
         numbers = _range_numbers(rows, limits)
-        dealt, sizes = rows.take(numbers.argsort(kind="stable")), np.bincount(numbers)
+        # The tie-break is a hash, which does not compress, and nothing reads it after this.
+        dealt = rows.drop_columns(_TIE_BREAK).take(numbers.argsort(kind="stable"))
+        sizes = np.bincount(numbers)
         starts = sizes.cumsum() - sizes
         for number in np.flatnonzero(sizes):
             own, sink = dealt.slice(starts[number], sizes[number]), pa.BufferOutputStream()
